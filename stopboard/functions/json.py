@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 from stopboard.functions import times
@@ -29,16 +28,16 @@ COLUMN_TYPES: dict[str, T.DataType] = {
 }
 TIME_PATTERNS = {"timestamp_ntz": times.PLAIN_DATE_TIME, "timestamp": times.ZONED_DATE_TIME}
 
-# JSON types by the first letters of what `schema_of_variant` reports.
+# JSON types by a pattern for what `schema_of_variant` reports. Spark holds a plain fraction as a decimal.
 _JSON_TYPES = {
-    "ARR": "array",
-    "BIG": "long",
-    "BOO": "boolean",
-    "DEC": "decimal",
-    "DOU": "double",
-    "OBJ": "object",
-    "STR": "string",
-    "VOI": "null",
+    "string": "^STRING",
+    "long": "^BIGINT",
+    "object": "^OBJECT",
+    "array": "^ARRAY",
+    "null": "^VOID",
+    "boolean": "^BOOLEAN",
+    "double": r"^(?:DOUBLE|DECIMAL\(\d+,[1-9])",
+    "decimal": r"^DECIMAL\(\d+,0",
 }
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -49,33 +48,25 @@ def kind_of_column(data_type: T.DataType) -> str:
     return next((kind for kind, stored in COLUMN_TYPES.items() if stored == data_type), data_type.simpleString())
 
 
-def accept_repeated_keys(spark: SparkSession) -> None:
-    """Let the last of two equal keys win, as in most JSON readers. By default Spark rejects the document."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
+def parse_valid(text: str) -> str:
+    """The variant of text that is already known to be one JSON value.
 
-def _mark_fractions(text: str) -> str:
-    """Give every fraction an exponent, so that it is parsed as a double and `2.0` stays distinct from `2`."""
-    any_fraction = r"\.\d++\s*+(?:[,}\]]|\z)"
+    Spark would read `2.0` as the integer 2. So in a document with such a number, fractions first get an exponent.
+    """
+    whole_fraction = r"\.0++\s*+(?:[,}\]]|\z)"
     up_to_next_fraction = rf'\G(?:[^".]++|{_STRING}|\.\d++[eE])*+\.\d++'
     marked = f"regexp_replace({text}, {literal(up_to_next_fraction)}, '$0e0')"
-    return f"IF({text} RLIKE {literal(any_fraction)}, {marked}, {text})"
-
-
-def parse_valid(text: str) -> str:
-    """The variant of text that is already known to be one JSON value."""
-    return f"try_parse_json({_mark_fractions(text)})"
+    return f"try_parse_json(IF(contains({text}, '.0') AND {text} RLIKE {literal(whole_fraction)}, {marked}, {text}))"
 
 
 def parse(text: str) -> str:
     """The variant of `text`, or null unless it is exactly one JSON value.
 
-    Spark's parser stops after the first value and ignores the rest. So the text is parsed as the first element of
-    a pair whose second is the text's own hash; the hash is only reached in that place if nothing trails the value.
+    Spark's parser stops after the first value and ignores the rest. So the text is also skimmed as the first element
+    of a pair whose second is the text's own hash; the hash is only found in that place if nothing trails the value.
     """
-    pair = f"try_parse_json(concat('[', {_mark_fractions(text)}, ',', xxhash64({text}), ']'))"
-    whole = f"try_variant_get(pair, '$[1]', 'bigint') = xxhash64({text})"
-    return f"transform(array({pair}), pair -> IF({whole}, try_variant_get(pair, '$[0]'), NULL))[0]"
+    digest = f"CAST(xxhash64({text}) AS STRING)"
+    return f"IF(get_json_object(concat('[', {text}, ',', {digest}, ']'), '$[1]') = {digest}, {parse_valid(text)}, NULL)"
 
 
 def member(value: str, keys: Sequence[str], sql_type: str = "variant") -> str:
@@ -114,8 +105,8 @@ def is_object(value: str) -> str:
 
 def type_of(value: str) -> str:
     """One of null, object, array, boolean, string, long, decimal (an integer past 64 bits) and double."""
-    names = ", ".join(f"'{prefix}', '{name}'" for prefix, name in _JSON_TYPES.items())
-    return f"map({names})[left(schema_of_variant({value}), 3)]"
+    cases = " ".join(f"WHEN reported RLIKE {literal(pattern)} THEN '{name}'" for name, pattern in _JSON_TYPES.items())
+    return f"transform(array(schema_of_variant({value})), reported -> CASE {cases} END)[0]"
 
 
 def kind_of(value: str, json_type: str) -> str:
@@ -137,8 +128,7 @@ def scalar(value: str, keys: Sequence[str], kind: str) -> str:
     if kind in TIME_PATTERNS:
         fits = f"{member(value, keys, 'string')} RLIKE {literal(TIME_PATTERNS[kind])}"
     else:
-        prefix = next(prefix for prefix, name in _JSON_TYPES.items() if name == kind)
-        fits = f"startswith(schema_of_variant({member(value, keys)}), '{prefix}')"
+        fits = f"schema_of_variant({member(value, keys)}) RLIKE {literal(_JSON_TYPES[kind])}"
     return f"IF({fits}, {member(value, keys, COLUMN_TYPES[kind].simpleString())}, NULL)"
 
 
@@ -162,14 +152,14 @@ def conform(value: str, keys: Sequence[str], data_type: T.DataType) -> str:
     return scalar(value, keys, kind)
 
 
-def walk(text: str) -> str:
-    """Every value of a valid document, at any depth, as an array of `(path, json_type, value)`. The root is first."""
+def walk(document: str, text: str) -> str:
+    """The `document` parsed from `text` and every value in it, as an array of `(path, json_type, value)`."""
 
     def node(path: str, value: str) -> str:
         return f"named_struct('path', {path}, 'json_type', {type_of(value)}, 'value', {value})"
 
     nodes = "ARRAY<STRUCT<path: ARRAY<STRING>, json_type: STRING, value: VARIANT>>"
-    root = f"CAST(transform(array({parse_valid(text)}), root -> {node('array()', 'root')}) AS {nodes})"
+    root = f"CAST(array({node('array()', document)}) AS {nodes})"
     children = f"""
         CASE parent.json_type
             WHEN 'object' THEN transform(map_entries(CAST(parent.value AS MAP<STRING, VARIANT>)),

@@ -8,13 +8,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import (
+    GeneralizedLinearRegression,
+    GeneralizedLinearRegressionModel,
+    LinearRegression,
+    LinearRegressionModel,
+)
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopboard.functions.times import HOUR, seconds_between
+from stopboard.functions.times import HOUR, MINUTE, seconds_between
 from stopboard.storage.scratch import materialize
 from stopboard.warehouse.departures import KEY, MODES, delay, in_sighting_order, is_cancelled, sightings
 from stopboard.warehouse.notices import with_notice_level
@@ -75,11 +79,12 @@ def _with_features(pairs: DataFrame, *, by_lead_time: bool) -> DataFrame:
         f"hour(seen_at) IN {_RUSH_HOURS} AND weekday(seen_at) < 5",
         "weekday(seen_at) >= 5",
     ]
-    minutes_late = "least(20, coalesce(first_delay_s / 60, 0))"
+    minutes_late = "least(20, coalesce(first_delay_s DIV 15 / 4, 0))"
     terms = [f"IF({condition}, 1D, 0D)" for condition in conditions]
     terms += [f"greatest(0, {minutes_late} - {knot}D)" for knot in _DELAY_KNOTS]
     terms += [f"{term} * lead" for term in terms] if by_lead_time else []
-    lead = F.least(F.lit(1.0), F.greatest(F.lit(0.0), seconds_between("seen_at", "scheduled") / (HOUR / 2)))
+    minutes_left = F.floor(seconds_between("seen_at", "scheduled") / MINUTE)
+    lead = F.least(F.lit(30), F.greatest(F.lit(0), minutes_left)) / 30
     return pairs.withColumn("lead", lead).withColumn("features", array_to_vector(F.expr(f"array(lead, {', '.join(terms)})")))
 
 
@@ -115,10 +120,11 @@ def score_cancellations(pairs: Split, model_path: str) -> DataFrame:
     if share in (0.0, 1.0):
         scored = running.recent.withColumn("risk", F.lit(share))
     else:
-        labelled = _with_features(running.training, by_lead_time=False).selectExpr("features", "IF(cancelled, 1D, 0D) AS label")
-        LogisticRegression(regParam=0.001, tol=1e-4).fit(labelled).save(model_path)
-        probabilities = LogisticRegressionModel.load(model_path).transform(_with_features(running.recent, by_lead_time=False))
-        scored = probabilities.withColumn("risk", vector_to_array("probability")[1])
+        # Equal examples become one weighted row, so the repeated passes of the fit do not grow with the history.
+        counted = _with_features(running.training, by_lead_time=False).groupBy("features", F.expr("IF(cancelled, 1D, 0D) AS label")).count()
+        learner = GeneralizedLinearRegression(family="binomial", weightCol="count", predictionCol="risk", regParam=0.01, tol=1e-3)
+        learner.fit(materialize(counted)).save(model_path)
+        scored = GeneralizedLinearRegressionModel.load(model_path).transform(_with_features(running.recent, by_lead_time=False))
     return scored.select(*KEY, "cancelled", "risk")
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopboard.operators.execution import cached
+from stopboard.operators.execution import cached, run_together
 from stopboard.warehouse.departures import is_late
 
 FEATURES = {"late_share": "late_share", "early_share": "early_share", "log_volume": "ln(n_timed)"}
@@ -44,7 +45,8 @@ def fit_centres(profiles: DataFrame, n_clusters: int = 5) -> DataFrame:
             .select(array_to_vector(F.expr(f"array({', '.join(scaled)})")).alias("features"))
         )
         with cached(points):
-            models = [KMeans(k=n_clusters, seed=seed, maxIter=100, tol=0.005).fit(points) for seed in _SEEDS]
+            starts = (KMeans(k=n_clusters, seed=seed, maxIter=100, tol=0.005) for seed in _SEEDS)
+            models = run_together(profiles.sparkSession, (partial(start.fit, points) for start in starts))
         best = min(models, key=lambda model: model.summary.trainingCost)
         centres = sorted(centre.tolist() for centre in best.clusterCenters())
     rows = [

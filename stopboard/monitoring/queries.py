@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stopboard.monitoring import feed, history
-from stopboard.operators.census import object_records
+from stopboard.operators.parsing import object_records
 from stopboard.sources import landed
 from stopboard.storage.store import STAGING, Store
 

@@ -14,49 +14,40 @@ from pyspark.sql import functions as F
 from stopboard.functions import json, names
 from stopboard.functions.quoting import literal
 from stopboard.functions.times import utc_wall_time
-from stopboard.operators.execution import evaluate_once
+from stopboard.operators.parsing import with_parsed
 from stopboard.storage.scratch import materialize
 
 # More pairs of path and type than any table should have columns. A feed gets there by using data as keys.
 MAX_FIELDS = 10_000
 
 
-def line_fault(text: str) -> Column:
-    """Why a line of text is no record: `malformed` or `not_object`. Null for a JSON object."""
-    fault = f"CASE WHEN parsed IS NULL THEN 'malformed' WHEN NOT {json.is_object('parsed')} THEN 'not_object' END"
-    return F.expr(f"transform(array({json.parse(text)}), parsed -> {fault})[0]")
-
-
-def object_records(lines: DataFrame, text: str = "payload") -> DataFrame:
-    """The lines that are JSON objects, with `text` renamed to `record`."""
-    checked = evaluate_once(lines, _is_object=json.is_object(json.parse(text)))
-    return checked.where("_is_object").drop("_is_object").withColumnRenamed(text, "record")
-
-
 def shape_values(records: DataFrame, by: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
     """One row per value of each distinct `shape`, which stands for `n_records` records.
 
     Rows have `path` (empty for the record itself), `json_type` and `kind`, and the `extra` aggregates of those
     records. They are partitioned by shape, and a shape has only as many rows as one record has values.
     """
-    shape = F.expr(f"sha2({json.outline('record')}, 256)").alias("shape")
-    shapes = records.groupBy(shape, *by).agg(F.count("*").alias("n_records"), F.first("record").alias("record"), *extra)
-    # The examples are few bytes but much work, so they must not be coalesced into one task.
-    shapes = shapes.repartition(records.sparkSession.sparkContext.defaultParallelism, "shape")
-    values = shapes.selectExpr("* EXCEPT (record)", f"inline({json.walk('record')})")
+    outline = F.expr(f"sha2({json.outline('record')}, 256) AS outline")
+    shapes = (
+        records.groupBy(outline, *by)
+        .agg(F.count("*").alias("n_records"), F.first("record").alias("record"), *extra)
+        .selectExpr("unhex(outline) AS shape", "* EXCEPT (outline)")
+        # The examples are few bytes but much work, so they must not be coalesced into one task.
+        .repartition(records.sparkSession.sparkContext.defaultParallelism, "shape")
+    )
+    values = with_parsed(shapes, "record", checked=True).selectExpr("* EXCEPT (record, parsed)", f"inline({json.walk('parsed', 'record')})")
     return values.withColumn("kind", F.expr(json.kind_of("value", "json_type"))).drop("value")
 
 
 def with_names(values: DataFrame, *, inside_arrays: bool) -> DataFrame:
-    """Keep the `shape_values` that need a column or table, with its `name` and whether another path `clashes`."""
-    named = values.where("json_type <> 'object'")
+    """Add to `shape_values` the `name` of their column or table (null for objects), and whether another path `clashes`."""
     if not inside_arrays:
-        named = named.where("forall(path, key -> key IS NOT NULL)")
+        values = values.where("forall(path, key -> key IS NOT NULL)")
     same_name = Window.partitionBy("shape", "name")
     return (
-        named.withColumn("named_path", names.with_element_keys("path"))
+        values.withColumn("named_path", F.when(F.col("json_type") != "object", names.with_element_keys("path")))
         .withColumn("name", names.full_name("named_path"))
-        .withColumn("clashes", F.min("named_path").over(same_name) != F.max("named_path").over(same_name))
+        .withColumn("clashes", ~F.min("named_path").over(same_name).eqNullSafe(F.max("named_path").over(same_name)))
     )
 
 
@@ -91,8 +82,9 @@ def name_collisions(records: DataFrame) -> DataFrame:
     Of the `n_records` that have such a path, `n_clashing` have the other one too, and cannot be stored whole.
     """
     values = shape_values(records, extra=[F.min("record_id").alias("first_record_id")])
-    paths = (
+    paths = materialize(
         with_names(values, inside_arrays=False)
+        .where("name IS NOT NULL")
         .groupBy(F.col("name").alias("column_name"), names.path_text("path").alias("path"))
         .agg(
             F.sum("n_records").alias("n_records"),
@@ -100,7 +92,7 @@ def name_collisions(records: DataFrame) -> DataFrame:
             F.min("first_record_id").alias("first_record_id"),
         )
     )
-    shared = paths.groupBy("column_name").agg(F.count("first_record_id").alias("n_paths")).where("n_paths > 1")
+    shared = paths.groupBy("column_name").count().where("count > 1")
     return paths.join(shared, "column_name", "left_semi")
 
 
@@ -133,7 +125,7 @@ def _time_ranges(records: DataFrame, fields: Sequence[Row]) -> DataFrame:
         for field in fields
     ]
     none = "CAST(array() AS ARRAY<STRUCT<path: STRING, kind: STRING, text: STRING>>)"
-    found = evaluate_once(records, value=json.parse_valid("record")).selectExpr(
+    found = with_parsed(records, "record", "value", checked=True).selectExpr(
         f"inline(concat({', '.join([none, *texts])}))"
     )
     zoned = utc_wall_time("CAST(text AS TIMESTAMP)")

@@ -22,6 +22,8 @@ class Field:
     kind: str
     column: str
     n_values: int
+    # Every kind of value that occurs under the same keys, objects and nulls included.
+    kinds_present: frozenset[str]
 
 
 def _json_type(kind: str) -> str:
@@ -75,9 +77,8 @@ def flat_columns(
     kinds_under: dict[tuple[str, ...], set[str]] = defaultdict(set)
     counts: dict[str, Counter[str]] = defaultdict(Counter)
     scalars = [field for field in fields if field.kind in json.COLUMN_TYPES]
-    for field in fields:
-        kinds_under[field.keys].add(field.kind)
     for field in scalars:
+        kinds_under[field.keys] |= field.kinds_present
         counts[field.column][field.kind] += field.n_values
     targets = {
         column: choose_columns(column, kinds, stored, counts.keys(), widen_longs=widen_longs)

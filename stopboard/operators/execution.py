@@ -25,9 +25,12 @@ def evaluate_once(rows: DataFrame, **expressions: str) -> DataFrame:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Hash a file scan over all cores if it has fewer splits than that. Large inputs are left alone."""
+    """Share out a file scan over all cores if it has fewer splits than that. Large inputs are left alone.
+
+    Each core gets a range of `key`. Ids rise with time, so a task that writes by date then needs few files.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartitionByRange(cores, key) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -57,9 +60,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> None:
-    """Submit independent Spark jobs side by side. All of them end before the first failure is raised."""
+def run_together[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+    """Submit independent Spark jobs side by side, and return their results. All end before a failure is raised."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         outcomes = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    for outcome in outcomes:
-        outcome.result()
+    return [outcome.result() for outcome in outcomes]

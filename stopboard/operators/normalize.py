@@ -19,7 +19,8 @@ from stopboard.functions import json, names
 from stopboard.functions.quoting import identifier, literal
 from stopboard.operators import census
 from stopboard.operators.columns import Field, flat_columns
-from stopboard.operators.execution import evaluate_once, union_all
+from stopboard.operators.execution import union_all
+from stopboard.operators.parsing import with_parsed
 
 # Working columns: the JSON value that a row stands for, and the paths of a record that collide.
 VALUE = "_json"
@@ -61,7 +62,7 @@ def infer_layout(records: DataFrame, rules: Rules) -> Layout:
     """Find the fields of all `records`. The result depends on neither their order nor their partitioning."""
     values = census.shape_values(records)
     if not rules.type_timestamps:
-        values = values.withColumn("kind", F.col("json_type"))
+        values = values.withColumn("kind", F.expr("IF(json_type = 'string', json_type, kind)"))
     loaded = F.lit(True) if rules.keep_colliding else ~F.max("clashes").over(Window.partitionBy("shape"))
     found = census.collect_fields(
         census.with_names(values, inside_arrays=rules.child_tables)
@@ -73,13 +74,20 @@ def infer_layout(records: DataFrame, rules: Rules) -> Layout:
     fields: dict[str, list[Field]] = defaultdict(list)
     arrays: dict[json.Path, str] = {}
     collisions: dict[str, set[json.Path]] = defaultdict(set)
-    for row in sorted(found, key=lambda row: (len(row.path), row.name, repr(row.path), row.kind)):
+    kinds_at: dict[json.Path, set[str]] = defaultdict(set)
+    for row in found:
+        if row.n_values:
+            kinds_at[tuple(row.path)].add(row.kind)
+
+    named = (row for row in found if row.name is not None)
+    for row in sorted(named, key=lambda row: (len(row.path), row.name, repr(row.path), row.kind)):
         path = tuple(row.path)
         table, column = names.split_full_name(row.name)
         if row.clashes:
             collisions[row.name].add(path)
         if row.n_values:
-            fields[table].append(Field(_split_at_last_array(path)[1], row.kind, column, row.n_values))
+            keys = _split_at_last_array(path)[1]
+            fields[table].append(Field(keys, row.kind, column, row.n_values, frozenset(kinds_at[path])))
             if row.kind == "array" and rules.child_tables:
                 arrays[path] = table + names.SEPARATOR + column
     return Layout(rules, dict(fields), arrays, [sorted(paths, key=repr) for paths in collisions.values()])
@@ -95,7 +103,7 @@ def _split_at_last_array(path: json.Path) -> tuple[json.Path, tuple[str, ...]]:
 
 def parse_records(records: DataFrame, layout: Layout) -> DataFrame:
     """Add the parsed `record`, and the paths in it that collide."""
-    return evaluate_once(records, **{VALUE: json.parse_valid("record")}).withColumn(COLLIDING, _colliding_paths(layout))
+    return with_parsed(records, "record", VALUE, checked=True).withColumn(COLLIDING, _colliding_paths(layout))
 
 
 def _colliding_paths(layout: Layout) -> Column:

@@ -41,13 +41,11 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleranc
     shares = lookup(links, outgoing, ["src"]).selectExpr("src", "dst", f"{damping}D * weight / total AS share")
     loops = nodes.selectExpr("node AS src", "node AS dst", "0D AS share")
     score = f"{1 - damping}D + sum(share * score)"
+    moved = f"abs({score} - max(score) FILTER (WHERE src = dst)) > {settled_below}D"
+    aggregates = (F.expr(f"{score} AS score"), F.expr(f"{moved} AS changed"))
 
     def step(scores: DataFrame, links: DataFrame) -> DataFrame:
-        received = lookup(links, scores.selectExpr("node AS src", "score"), ["src"]).groupBy(F.expr("dst AS node"))
-        return received.agg(
-            F.expr(f"{score} AS score"),
-            F.expr(f"abs({score} - max(score) FILTER (WHERE src = dst)) > {settled_below}D AS changed"),
-        )
+        return lookup(links, scores.selectExpr("node AS src", "score"), ["src"]).groupBy(F.expr("dst AS node")).agg(*aggregates)
 
     scores = _settle(nodes.selectExpr("node", "1D AS score"), shares.unionByName(loops), step)
     return scores.select("node", (F.col("score") / scores.agg(F.sum("score")).scalar()).alias("score"))

@@ -12,6 +12,7 @@ from stopboard.operators import census, normalize
 from stopboard.operators import responses as steps
 from stopboard.operators.columns import typed_columns
 from stopboard.operators.execution import cached, run_together
+from stopboard.operators.parsing import object_records
 from stopboard.sources import landed
 from stopboard.sources.departure_feed import ENVELOPE_SCHEMA
 from stopboard.storage.scratch import materialize
@@ -23,7 +24,7 @@ def _responses(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return census.object_records(landed.record_lines(spark, sf_dir))
+    return object_records(landed.record_lines(spark, sf_dir))
 
 
 def _field(text: str, key: str, kind: str) -> str:

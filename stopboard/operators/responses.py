@@ -17,6 +17,7 @@ from stopboard.functions import json
 from stopboard.functions.quoting import identifier, literal
 from stopboard.functions.times import iso_text
 from stopboard.operators.execution import evaluate_once
+from stopboard.operators.parsing import with_parsed
 
 RECORDS_KEY = "departures"
 INGESTED_AT = "_ingested_at"
@@ -45,7 +46,7 @@ def decode_json(responses: DataFrame, schema: StructType | None = None, *, stric
 
     A body that is not exactly one JSON value fails the job, or gives null with `strict=False`.
     """
-    decoded = evaluate_once(responses, document=json.parse("body"))
+    decoded = with_parsed(responses, "body", "document")
     if strict:
         decoded = _fail_on(decoded, "IF(document IS NULL, 'malformed', NULL)")
     return decoded if schema is None else decoded.withColumn("document", F.expr(json.conform("document", (), schema)))
@@ -81,7 +82,7 @@ def extract_records(responses: DataFrame, records_key: str = RECORDS_KEY) -> Dat
     """Replace the body of valid responses by `records`, the JSON text of each record. Other keys are dropped."""
     key = identifier(records_key)
     records = f"coalesce(from_json(body, {literal(f'{key} ARRAY<STRING>')}).{key}, array())"
-    return responses.withColumn("records", F.expr(records)).drop("body")
+    return evaluate_once(responses, records=records).drop("body")
 
 
 def explode_records(responses: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from stopboard.functions import json
 from stopboard.operators import responses as steps
 from stopboard.operators.execution import evaluate_once, union_all
-from stopboard.operators.normalize import Rules
+from stopboard.operators.normalize import Rules, infer_layout
+from stopboard.operators.parsing import with_parsed
 from stopboard.plans.loading import append_records
 from stopboard.sources.service import Source
 from stopboard.storage.scratch import scratch_space
@@ -60,8 +61,11 @@ def ingest(store: Store, requests: DataFrame, source: Source, feed: Feed = Feed(
 
     A null key, and a request that gets no response, count as bad responses.
     """
-    answers = source(requests).select("request_id", "status", "body", "fetched_at").dropDuplicates(["request_id"])
-    return ingest_responses(store, requests.select("request_id", "load_id", feed.key).join(answers, "request_id", "left"), feed)
+    asked = requests.select("request_id", "load_id", feed.key)
+    answers = source(requests).select("request_id", "status", "body", "fetched_at")
+    # Unlike an outer join, this lets Spark broadcast a short key list and leave the bodies where they are.
+    responses = union_all([answers.join(asked, "request_id"), asked.join(answers, "request_id", "left_anti")])
+    return ingest_responses(store, responses, feed)
 
 
 def ingest_responses(store: Store, responses: DataFrame, feed: Feed = Feed()) -> DataFrame:
@@ -87,7 +91,7 @@ def ingest_responses(store: Store, responses: DataFrame, feed: Feed = Feed()) ->
             def stored_rows(table: Table) -> DataFrame:
                 return table.read().where(in_span).join(accepted.toDF("_load_id"), "_load_id", "left_semi")
 
-            items = keep(_items(responses.join(accepted, "load_id", "left_semi").dropDuplicates(["request_id"]), feed))
+            items = keep(_items(_accepted_once(responses, loads), feed))
             tables = _store_items(store, items, feed, stored_rows)
             counts = _row_counts({name: stored_rows(store.table(feed.layer, name)) for name in tables})
             ledger.append(_report(loads, counts, feed, ingestion_id))
@@ -111,12 +115,13 @@ def _check_loads(responses: DataFrame, feed: Feed) -> DataFrame:
     verdicts = (
         steps.validate_responses(responses, feed.records_key)
         .withColumn("verdict", F.when(F.col(feed.key).isNull(), "null_key").otherwise(F.col("verdict")))
-        .select("load_id", "request_id", feed.key, "verdict", F.col("fetched_at").cast("date").alias("date"))
-        .distinct()
+        .groupBy("load_id", "request_id", feed.key, "verdict", F.col("fetched_at").cast("date").alias("date"))
+        .agg(F.expr("count(*) - 1 AS n_copies"))
     )
     bad_request = F.when(F.col("verdict") != "ok", F.col("request_id"))
     loads = verdicts.groupBy("load_id").agg(
         F.count("*").alias("n_responses"),
+        F.sum("n_copies").alias("n_copies"),
         F.count_distinct(feed.key).alias("n_sites"),
         F.count(bad_request).alias("n_bad"),
         F.min(bad_request).alias("first_bad_request"),
@@ -127,6 +132,15 @@ def _check_loads(responses: DataFrame, feed: Feed) -> DataFrame:
     return loads.withColumn("outcome", F.expr("'loaded'" if feed.record_fault else "IF(n_bad = 0, 'loaded', 'failed')"))
 
 
+def _accepted_once(responses: DataFrame, loads: DataFrame) -> DataFrame:
+    """The responses of accepted loads, without copies. Bodies are only shuffled for the loads that have copies."""
+
+    def of_loads(condition: str) -> DataFrame:
+        return responses.join(loads.where(f"outcome = 'loaded' AND {condition}"), "load_id", "left_semi")
+
+    return of_loads("n_copies = 0").unionByName(of_loads("n_copies > 0").dropDuplicates(["request_id"]))
+
+
 def _items(responses: DataFrame, feed: Feed) -> DataFrame:
     """The stamped records. With a quarantine there is also a row per bad response, and each has a `reason` or null."""
     if feed.record_fault:
@@ -142,15 +156,15 @@ def _items(responses: DataFrame, feed: Feed) -> DataFrame:
 def _judged_items(responses: DataFrame, feed: Feed) -> DataFrame:
     judged = steps.validate_responses(responses, feed.records_key).withColumn("content", F.col("body"))
     mixed_elements = f"transform({json.elements(json.parse_valid('content'), [feed.records_key])}, item -> to_json(item))"
-    records = f"CASE verdict WHEN 'ok' THEN records WHEN 'bad_element' THEN {mixed_elements} ELSE array(content) END"
-    extracted = steps.extract_records(judged, feed.records_key).withColumn("records", F.expr(records)).drop("content")
+    items = f"CASE verdict WHEN 'ok' THEN valid WHEN 'bad_element' THEN {mixed_elements} ELSE array(content) END"
+    extracted = evaluate_once(steps.extract_records(judged, feed.records_key).withColumnRenamed("records", "valid"), records=items)
     reason = f"""
         CASE
             WHEN verdict NOT IN ('ok', 'bad_element') THEN 'bad_response'
             WHEN NOT {json.is_object("parsed")} THEN 'not_object'
             ELSE {feed.record_fault("parsed")}
         END"""
-    return evaluate_once(steps.explode_records(extracted), parsed=json.parse_valid("record")).withColumn("reason", F.expr(reason))
+    return with_parsed(steps.explode_records(extracted), "record", checked=True).withColumn("reason", F.expr(reason))
 
 
 def _store_items(store: Store, items: DataFrame, feed: Feed, stored_rows: Callable[[Table], DataFrame]) -> Sequence[str]:
@@ -166,9 +180,9 @@ def _store_items(store: Store, items: DataFrame, feed: Feed, stored_rows: Callab
         tables.append(feed.quarantine)
         items = items.where("reason IS NULL").drop("list_pos", "reason")
     # Every record gets its row, and one stray fraction does not turn a column of ids into doubles.
-    rules = Rules(widen_longs=False, keep_colliding=True)
+    layout = infer_layout(items, Rules(widen_longs=False, keep_colliding=True))
     return tables + append_records(
-        store, items, feed.table, rules, layer=feed.layer, declared=feed.column_types, append=append_missing
+        store, items, feed.table, layout, layer=feed.layer, declared=feed.column_types, append=append_missing
     )
 
 

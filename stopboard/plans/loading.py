@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopboard.functions.quoting import identifier, literal
-from stopboard.operators import census, normalize
+from stopboard.operators import normalize
 from stopboard.operators.columns import column_types
 from stopboard.operators.execution import cached, run_together, union_all
+from stopboard.operators.parsing import with_line_fault
 from stopboard.operators.responses import add_lineage
 from stopboard.storage.merge import partition_values
 from stopboard.storage.scratch import scratch_space
@@ -32,7 +33,7 @@ def append_records(
     store: Store,
     records: DataFrame,
     table: str,
-    rules: normalize.Rules,
+    layout: normalize.Layout,
     *,
     layer: str = STAGING,
     declared: Mapping[str, str] | None = None,
@@ -48,7 +49,6 @@ def append_records(
         stored = column_types(target.read().schema) if target.exists() else {}
         return {**(declared or {}), **stored} if name == table else stored
 
-    layout = normalize.infer_layout(records, rules)
     parsed = normalize.parse_records(records, layout)
     inherited = [name for name in ("_load_id", INGEST_DATE) if name in records.columns]
     tables = normalize.normalize(parsed, layout, table, stored_types, inherited)
@@ -66,15 +66,12 @@ def load_lines(store: Store, lines: DataFrame, table: str, rules: normalize.Rule
     Lines that are no JSON objects, and records with colliding names, go to the set-aside table with the reason.
     """
     with scratch_space(store.spark) as keep:
-        checked = keep(
-            add_lineage(lines, ["record_id"]).select(
-                "_row_id", "_load_id", F.col("payload").alias("record"), census.line_fault("payload").alias("reason")
-            )
-        )
+        checked = keep(with_line_fault(add_lineage(lines, ["record_id"]).select("_row_id", "_load_id", "payload")))
         unreadable = checked.where("reason IS NOT NULL")
         if not unreadable.isEmpty():
             store.table(STAGING, set_aside_table(table)).append(unreadable)
-        written = append_records(store, checked.where("reason IS NULL").drop("reason"), table, rules)
+        records = checked.where("reason IS NULL").drop("reason")
+        written = append_records(store, records, table, normalize.infer_layout(records, rules))
     return [name for name in written if name != set_aside_table(table)]
 
 
@@ -86,8 +83,11 @@ def append_daily(store: Store, records: DataFrame, table: str, rules: normalize.
     added_on: dict[str, date] = {}
     with scratch_space(store.spark) as keep:
         by_date = keep(records, INGEST_DATE)
-        for day in sorted(partition_values(by_date, INGEST_DATE)) or [None]:
-            append_records(store, by_date.where(F.col(INGEST_DATE) == day), table, rules)
+        days = sorted(partition_values(by_date, INGEST_DATE)) or [None]
+        batches = [by_date.where(F.col(INGEST_DATE) == day) for day in days]
+        layouts = run_together(store.spark, (partial(normalize.infer_layout, batch, rules) for batch in batches))
+        for day, batch, layout in zip(days, batches, layouts, strict=True):
+            append_records(store, batch, table, layout)
             added_on = dict.fromkeys(store.read(STAGING, table).columns, day) | added_on
     return added_on
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopboard.operators.census import object_records
 from stopboard.operators.columns import typed_columns
 from stopboard.operators.execution import union_all
 from stopboard.operators.normalize import Rules
+from stopboard.operators.parsing import object_records
 from stopboard.plans import ingest as ingestion
 from stopboard.plans import layers, loading, project
 from stopboard.plans.ingest import Feed

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stopboard.functions import json
 from stopboard.functions.quoting import identifier
 from stopboard.operators.columns import declared_columns
-from stopboard.operators.execution import cached, evaluate_once
+from stopboard.operators.execution import cached
+from stopboard.operators.parsing import with_parsed
 from stopboard.storage.table import Table
 
 DATE_COLUMN = "extract_date"
@@ -16,8 +18,9 @@ DATE_COLUMN = "extract_date"
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The non-blank lines of plain or compressed files under `folder/extract_date=YYYY-MM-DD/`, with date and file."""
-    text = spark.read.schema(f"line STRING, {DATE_COLUMN} DATE").option("lineSep", "\n").format("text").load(folder)
-    return text.selectExpr("*", "_metadata.file_path AS file_name").where(text.line.rlike(r"\S"))
+    text = spark.read.text(folder, lineSep="\n").where(F.col("value").rlike(r"\S"))
+    date = DATE_COLUMN if DATE_COLUMN in text.columns else "NULL"
+    return text.selectExpr("value AS line", f"CAST({date} AS DATE) AS {DATE_COLUMN}", "_metadata.file_path AS file_name")
 
 
 def load_record_files(folder: str, schema: StructType, records: Table, rejected: Table) -> None:
@@ -26,7 +29,7 @@ def load_record_files(folder: str, schema: StructType, records: Table, rejected:
     A field of another type than declared becomes null. Lines that are no JSON objects go to `rejected`, unchanged.
     Spark's JSON source is not used because it coerces types, and reads a line that holds an array as many records.
     """
-    lines = evaluate_once(read_lines(records.spark, folder), parsed=json.parse("line"))
+    lines = with_parsed(read_lines(records.spark, folder), "line")
     fields = ", ".join(f"{sql} AS {identifier(name)}" for name, sql in declared_columns("parsed", schema).items())
     sorted_out = lines.selectExpr(
         DATE_COLUMN, f"struct({fields}) AS record", f"IF({json.is_object('parsed')}, NULL, (file_name, line)) AS reject"

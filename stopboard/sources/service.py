@@ -114,10 +114,13 @@ def live_source(
     """
 
     def answer(requests: DataFrame) -> DataFrame:
-        unanswered = requests.join(landing.read(), "request_id", "left_anti") if landing.exists() else requests
-        addressed = with_url(unanswered, base_url, template, key)
+        # The range lets Parquet skip the answers of all other runs.
+        in_range = F.col("request_id").between(*requests.agg(F.min("request_id"), F.max("request_id")).first())
+        if landing.exists():
+            requests = requests.join(landing.read().where(in_range), "request_id", "left_anti")
+        addressed = with_url(requests, base_url, template, key)
         landing.append(fetch_by_key(addressed, transport or http_transport(), parallelism=parallelism))
-        return landing.read()
+        return landing.read().where(in_range)
 
     return answer
 

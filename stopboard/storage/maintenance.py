@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> None:
     for date, rows, files in files_per_date(table.read()).collect():
         if not partitioned or files > math.ceil(rows / rows_per_file):
             needed[date], n_rows[date] = math.ceil(rows / rows_per_file), rows
-    if not needed:
+    if partitioned and not needed:
         return
 
     def check_counts(written: DataFrame) -> None:
@@ -44,10 +45,14 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> None:
 
     rows = table.read() if partitioned else table.read().withColumn(INGEST_DATE, F.col("_ingested_at").cast("date"))
     # Each date is dealt out over as many tasks as it needs files, so a large date never lands in one task.
-    large = [F.lit(part) for date, files in needed.items() if date and files > 1 for part in (date, files)]
-    n_files = F.coalesce(F.create_map(*large)[F.col(INGEST_DATE)], F.lit(1)) if large else F.lit(1)
-    packed = rows.where(in_partitions(INGEST_DATE, needed)).repartition(
-        sum(needed.values()), INGEST_DATE, F.pmod(F.xxhash64("_row_id"), n_files)
+    place = F.array_position(F.lit(list(needed)).cast("array<date>"), F.col(INGEST_DATE)).cast("int")
+    first_file, n_files = (
+        F.element_at(F.lit(list(numbers)).cast("array<int>"), place) for numbers in (accumulate(needed.values(), initial=0), needed.values())
+    )
+    packed = (
+        rows.where(in_partitions(INGEST_DATE, needed))
+        .repartitionById(sum(needed.values()) or 1, first_file + F.pmod(F.hash("_row_id"), n_files))
+        .sortWithinPartitions(INGEST_DATE, "_load_id")
     )
     (table.replace_partitions if partitioned else table.replace)(packed, INGEST_DATE, check=check_counts)
 

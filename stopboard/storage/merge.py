@@ -46,5 +46,7 @@ def upsert(
         if partition_by not in keys:
             homes = homes.union(stored.join(changes.select(*keys), list(keys), "left_semi").select(partition_by))
         touched = partition_values(homes, partition_by)
+        if not touched:
+            return
         merged = combine(stored.where(in_partitions(partition_by, touched)).unionByName(changes))
         table.replace_partitions(merged.hint("rebalance", partition_by), partition_by, touched, progress=progress)

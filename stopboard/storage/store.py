@@ -7,6 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stopboard.functions.names import SEPARATOR
 from stopboard.functions.quoting import literal
 from stopboard.storage.files import Files
 from stopboard.storage.scratch import fresh_folder
@@ -22,6 +23,8 @@ LAYERS = (STAGING, WAREHOUSE, MART)
 # The partition column of raw tables: the date of `_ingested_at`.
 INGEST_DATE = "_ingest_date"
 
+_NAME = re.compile(r"[a-z0-9_]+")
+
 
 class Store:
     """The schemas `<prefix>staging`, `<prefix>warehouse` and `<prefix>mart`, with their files under `root`.
@@ -37,7 +40,7 @@ class Store:
         self.root = self.files.absolute(root)
         for layer in LAYERS:
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema(layer)} LOCATION {literal(f'{self.root}/{layer}')}")
-            for name in self.files.names(f"{self.root}/{layer}"):
+            for name in self.table_names(layer):
                 self.table(layer, name).restore()
 
     @classmethod
@@ -55,6 +58,15 @@ class Store:
         catalog_name = f"{self.schema(layer)}.{_checked_name(name)}"
         return Table(self.spark, self.files, catalog_name, f"{self.root}/{layer}/{name}")
 
+    def table_names(self, layer: str) -> list[str]:
+        """The tables that have files in a layer."""
+        return [name for name in self.files.names(f"{self.root}/{layer}") if _NAME.fullmatch(name)]
+
+    def family(self, layer: str, root: str) -> dict[str, Table]:
+        """The table `root` and its child tables at any depth, by name."""
+        names = (name for name in self.table_names(layer) if name == root or name.startswith(root + SEPARATOR))
+        return {name: table for name in names if (table := self.table(layer, name)).exists()}
+
     def read(self, layer: str, name: str) -> DataFrame:
         """The current rows of a table or view."""
         return self.table(layer, name).read()
@@ -68,7 +80,9 @@ class Store:
     def save_view(self, layer: str, name: str, query: str) -> DataFrame:
         """Store a query over catalog tables. It holds no data, and shows rows and columns that they gain later."""
         view = self.table(layer, name)
-        if view.kind() != "VIEW":
+        if view.kind() not in (None, "VIEW"):
+            # The table only gives way to a query that Spark can resolve.
+            self.spark.sql(query)
             view.unregister()
         self.spark.sql(f"CREATE OR REPLACE VIEW {view.name} WITH SCHEMA EVOLUTION AS {query}")
         return view.read()
@@ -80,6 +94,6 @@ class Store:
 
 
 def _checked_name(name: str) -> str:
-    if not re.fullmatch(r"[a-z0-9_]+", name):
+    if not _NAME.fullmatch(name):
         raise ValueError(f"{name!r} is not a valid name: use lower-case letters, digits and underscores")
     return name

@@ -3,7 +3,7 @@
 A failed `mode("overwrite")` leaves a plain Parquet table empty. So a replacement is written to a new folder, and
 only then is the catalog pointed at it. A small description of each such version is saved beside the data first.
 That file is the moment of success, and it lets a session without a lasting metastore register the table again.
-A table has one writer at a time.
+A table has one writer at a time, and at most one partition column, which holds dates or integers.
 """
 
 from __future__ import annotations
@@ -31,11 +31,12 @@ _VERSION_PROPERTY = "'stopboard.version'"
 @dataclass(frozen=True)
 class _Version:
     number: int
-    folder: str
+    # The folder with the files that the version brings; none if it only adds columns.
+    folder: str | None
+    # Whether those replace the whole table, or only the partitions that the folder has.
+    whole: bool
     columns: str
     partition_by: str | None
-    # The partitions that this version replaces, or None if it replaces the whole table.
-    partitions: list[str] | None
     progress: dict[str, Any]
 
 
@@ -98,10 +99,10 @@ class Table:
         """Make `rows` the whole content. They may be read from this table. After a failure the old content stays."""
         previous = self._latest()
         folder = self._write(rows, partition_by, check)
-        version = self._publish(previous, folder, rows.schema, partition_by, None, progress)
+        version = self._publish(previous, folder, True, rows.schema, partition_by, progress)
         same_columns = previous is not None and previous.columns == version.columns
         if same_columns and not (partition_by or previous.partition_by) and self.kind() == "EXTERNAL":
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(self._location(version))}")
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(self._location(folder))}")
             self._mark_registered(version)
         else:
             self._register([version])
@@ -124,18 +125,16 @@ class Table:
             raise ValueError(f"{self.name} is not partitioned by {partition_by}")
         previous = self._add_columns(previous, rows.schema)
         folder = self._write(rows, partition_by, check)
-        written = self._partition_folders(folder)
-        emptied = {_NULL_PARTITION if value is None else str(value) for value in values} - written.keys()
-        replaced = sorted({*written, *emptied})
-        version = self._publish(previous, folder, self.read().schema, partition_by, replaced, progress)
+        for value in values:
+            self._files.make_folder(f"{self._location(folder)}/{partition_by}={_NULL_PARTITION if value is None else value}")
+        version = self._publish(previous, folder, False, self.read().schema, partition_by, progress)
 
+        written = self._partition_folders(folder)
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         registered = {unquote(row.partition.partition("=")[2]) for row in listed}
         for value in written.keys() & registered:
             self.spark.sql(f"ALTER TABLE {self.name} {_spec(partition_by, value)} SET LOCATION {literal(written[value])}")
         self._add_partitions(self.name, partition_by, {value: written[value] for value in written.keys() - registered})
-        for value in emptied & registered:
-            self.spark.sql(f"ALTER TABLE {self.name} DROP {_spec(partition_by, value)}")
         self._mark_registered(version)
 
     def unregister(self) -> None:
@@ -165,12 +164,12 @@ class Table:
             if partitions & in_use or (versions and folder == versions[0].folder):
                 unused.extend(sorted(partitions - in_use))
             else:
-                unused.append(f"{self.folder}/data/{folder}")
+                unused.append(self._location(folder))
         return unused
 
     def _write(self, rows: DataFrame, partition_by: str | None, check: Check | None) -> str:
         folder = uuid4().hex
-        path = f"{self.folder}/data/{folder}"
+        path = self._location(folder)
         rows.write.parquet(path, partitionBy=partition_by)
         if check:
             check(self.spark.read.schema(rows.schema).parquet(path))
@@ -185,7 +184,7 @@ class Table:
         if not added.fields:
             return latest
         widened = T.StructType([*stored, *added])
-        version = self._publish(latest, latest.folder, widened, latest.partition_by, [], None)
+        version = self._publish(latest, None, False, widened, latest.partition_by, None)
         self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toNullable().toDDL()})")
         self._mark_registered(version)
         return version
@@ -193,15 +192,15 @@ class Table:
     def _publish(
         self,
         previous: _Version | None,
-        folder: str,
+        folder: str | None,
+        whole: bool,
         schema: T.StructType,
         partition_by: str | None,
-        partitions: list[str] | None,
         progress: Mapping[str, Any] | None,
     ) -> _Version:
         number = previous.number + 1 if previous else 1
         progress = progress or (previous.progress if previous else {})
-        version = _Version(number, folder, schema.toNullable().toDDL(), partition_by, partitions, dict(progress))
+        version = _Version(number, folder, whole, schema.toNullable().toDDL(), partition_by, dict(progress))
         self._files.create_text(self._version_file(number), json.dumps(asdict(version)))
         return version
 
@@ -219,23 +218,21 @@ class Table:
         """The last version that replaced the whole table, and those after it."""
         latest = self._latest()
         versions = [latest] if latest else []
-        while versions and versions[-1].partitions is not None:
+        while versions and not versions[-1].whole:
             versions.append(self._version(versions[-1].number - 1))
         return versions[::-1]
 
-    def _location(self, version: _Version) -> str:
-        return f"{self.folder}/data/{version.folder}"
+    def _location(self, folder: str) -> str:
+        return f"{self.folder}/data/{folder}"
 
     def _partition_folders(self, folder: str) -> dict[str, str]:
-        path = f"{self.folder}/data/{folder}"
+        path = self._location(folder)
         return {unquote(name.partition("=")[2]): f"{path}/{name}" for name in self._files.names(path) if "=" in name}
 
     def _current_partitions(self, versions: list[_Version]) -> dict[str, str]:
         folders: dict[str, str] = {}
         for version in versions:
-            for value in version.partitions or ():
-                folders.pop(value, None)
-            if version.partitions != []:
+            if version.folder:
                 folders.update(self._partition_folders(version.folder))
         return folders
 
@@ -247,7 +244,7 @@ class Table:
         partition_by = versions[0].partition_by
         name = f"{self.name}_{uuid4().hex[:8]}" if self.exists() else self.name
         partitioning = f"PARTITIONED BY ({identifier(partition_by)})" if partition_by else ""
-        location = literal(self._location(versions[0]))
+        location = literal(self._location(versions[0].folder))
         self.spark.sql(f"CREATE TABLE {name} ({versions[-1].columns}) USING parquet {partitioning} LOCATION {location}")
         if partition_by:
             self._add_partitions(name, partition_by, self._current_partitions(versions))

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from stopboard.functions import json
 from stopboard.functions.quoting import identifier
 from stopboard.operators import responses as steps
 from stopboard.operators.columns import declared_columns
-from stopboard.operators.execution import cached, evaluate_once, run_together, spread
+from stopboard.operators.execution import cached, run_together, spread
+from stopboard.operators.parsing import with_parsed
 from stopboard.storage.store import STAGING, Store
 from stopboard.streaming import runner
 
@@ -41,7 +41,7 @@ def append_batch(store: Store, schema: StructType, table: str, responses: DataFr
         records = steps.explode_records(steps.extract_records(judged.where("verdict = 'ok'")))
         stamped = steps.stamp_ingested_at(steps.tag_source(records)).withColumnRenamed("load_id", "_load_id")
         outputs = {
-            table: evaluate_once(stamped, parsed=json.parse_valid("record")).selectExpr(*metadata, *fields),
+            table: with_parsed(stamped, "record", checked=True).selectExpr(*metadata, *fields),
             quarantine_table(table): judged.where("verdict <> 'ok'").drop("n_records"),
         }
         run_together(

@@ -36,7 +36,7 @@ class Landing:
         """
         files, name = Files(self.spark, self.folder), uuid4().hex
         hidden = f"{self.folder}/_{name}"
-        rows.hint("rebalance", DELIVERY).write.partitionBy(DELIVERY).parquet(hidden)
+        rows.write.partitionBy(DELIVERY).parquet(hidden)
         deliveries = [entry for entry in files.names(hidden) if entry.startswith(DELIVERY)]
         for place, delivery in enumerate(sorted(deliveries, key=lambda entry: (len(entry), entry))):
             files.rename(f"{hidden}/{delivery}", f"{self.folder}/{name}-{place}")

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stopboard.functions.times import HOUR, MINUTE, period_number, period_start, seconds
+from stopboard.operators.execution import run_together
 from stopboard.operators.ordered import label_sessions
 from stopboard.storage.merge import in_partitions, partition_values, upsert
 from stopboard.storage.store import MART, WAREHOUSE, Store
+from stopboard.storage.table import Table
 from stopboard.streaming import runner
 from stopboard.warehouse.departures import delay, is_cancelled, is_late
 
@@ -82,21 +84,28 @@ def close_hours(store: Store, batch: DataFrame, batch_id: int) -> None:
     if state.exists():
         counted = counted.unionByName(state.read())
     counts = counted.groupBy("hour_start", "transport_mode").agg(F.sum("n_rows").alias("n_rows"))
-    runner.append_once(store.table(WAREHOUSE, LATE_ROWS), batch.where(hour < first_open), batch_id)
-    _close_before(store, counts, max(first_open, newest - HOURS_KEPT_OPEN), batch_id)
+    keep_late = partial(runner.append_once, store.table(WAREHOUSE, LATE_ROWS), batch.where(hour < first_open), batch_id)
+    first_open = max(first_open, newest - HOURS_KEPT_OPEN)
+    run_together(store.spark, [keep_late, partial(_publish_before, store, counts, first_open)])
+    _keep_from(state, counts, first_open, batch_id)
 
 
 def close_remaining_hours(store: Store) -> None:
     """At the end of the input, publish the hours that are still open."""
     state = store.table(WAREHOUSE, OPEN_HOURS)
     if last_open := state.read().agg(F.max(period_number("hour_start", HOUR))).first()[0]:
-        _close_before(store, state.read(), last_open + 1, runner.last_step(state))
+        _publish_before(store, state.read(), last_open + 1)
+        _keep_from(state, state.read(), last_open + 1, runner.last_step(state))
 
 
-def _close_before(store: Store, counts: DataFrame, first_open: int, batch_id: int) -> None:
-    is_closed = period_number("hour_start", HOUR) < first_open
-    runner.append_once(store.table(MART, CLOSED_HOURS), counts.where(is_closed), first_open)
-    store.table(WAREHOUSE, OPEN_HOURS).replace(counts.where(~is_closed), progress={"step": batch_id, "first_open": first_open})
+def _publish_before(store: Store, counts: DataFrame, first_open: int) -> None:
+    closed = counts.where(period_number("hour_start", HOUR) < first_open)
+    runner.append_once(store.table(MART, CLOSED_HOURS), closed, first_open)
+
+
+def _keep_from(state: Table, counts: DataFrame, first_open: int, batch_id: int) -> None:
+    still_open = counts.where(period_number("hour_start", HOUR) >= first_open)
+    state.replace(still_open, progress={"step": batch_id, "first_open": first_open})
 
 
 def track_polling_sessions(store: Store, raw: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopboard.functions import json
-from stopboard.operators.execution import evaluate_once
+from stopboard.operators.parsing import with_parsed
 from stopboard.operators.responses import valid_records
 from stopboard.storage.merge import in_partitions, partition_values, upsert
 from stopboard.storage.scratch import scratch_space
@@ -32,7 +32,7 @@ def start_facts(table: Table, raw: DataFrame) -> None:
 
 def fetched_facts(responses: DataFrame) -> DataFrame:
     """The last sighting of each departure in the valid `responses`."""
-    seen = evaluate_once(valid_records(responses), parsed=json.parse_valid("record")).selectExpr(
+    seen = with_parsed(valid_records(responses), "record", checked=True).selectExpr(
         "site_id",
         "request_id",
         "list_pos",
@@ -51,16 +51,14 @@ def merge_facts(table: Table, fetched: DataFrame) -> None:
     """Insert new departures and replace those seen strictly later; `origin` tells which. A repeat changes nothing."""
 
     def keep_newest(rows: DataFrame) -> DataFrame:
-        # Only stored rows have an origin, and they win a tie.
-        newest = F.max(F.struct("seen_at", "origin", *_STATE)).alias("newest")
-        merged = rows.groupBy(*KEY).agg(newest, F.count("origin").alias("n_stored")).selectExpr(
-            *KEY,
-            *(f"newest.{name}" for name in (*_STATE, "seen_at")),
-            "coalesce(newest.origin, IF(n_stored > 0, 'updated', 'inserted')) AS origin",
-        )
-        return _dated(merged)
-
-    upsert(table, _dated(fetched.withColumn("origin", F.lit(None).cast("string"))), KEY, keep_newest, _SEEN_DATE)
+        newest = F.max(F.struct("seen_at", *_STATE, "origin")).alias("newest")
+        columns = (f"newest.{name}" for name in (*_STATE, "seen_at", "origin"))
+        return _dated(rows.groupBy(*KEY).agg(newest).select(*KEY, *columns))
+
+    stored = table.read().selectExpr(*KEY, "seen_at AS stored_at")
+    news = fetched.join(stored, KEY, "left").where("stored_at IS NULL OR seen_at > stored_at")
+    changes = news.selectExpr("* EXCEPT (stored_at)", "IF(stored_at IS NULL, 'inserted', 'updated') AS origin")
+    upsert(table, _dated(changes), KEY, keep_newest, _SEEN_DATE)
 
 
 def refresh_daily_lines(mart: Table, included: Table, raw: DataFrame, finished: DataFrame) -> list[date]:

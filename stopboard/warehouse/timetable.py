@@ -4,9 +4,11 @@
 2. Those place every other journey in time, even if it was seen at one stop only. All journeys together then vote
    on the running times, which adds the stops that the first one missed.
 3. Start times are pooled over the dates of each kind of day. A hole that is a whole number of the usual headway is
-   filled with inferred trips, unless it is long, or polls on several dates looked across it and found nothing.
+   filled with inferred trips, unless polls on several dates looked across it and found nothing. Trips in the small
+   hours count to the day before, so the night's pause is no hole, and nothing is inferred beyond the first and
+   last trip that were seen.
 
-The tables are laid out like a GTFS feed, with times in seconds after midnight.
+The tables are laid out like a GTFS feed, with times in seconds after the midnight that starts the service date.
 """
 
 from __future__ import annotations
@@ -42,7 +44,7 @@ def _commonest(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     return counted.groupBy(*keys).agg(F.expr(f"min(struct(-n, {column})).{column} AS {column}"))
 
 
-def reconstruct(raw: DataFrame, sites: DataFrame, longest_hole_s: int = 3 * HOUR) -> dict[str, DataFrame]:
+def reconstruct(raw: DataFrame, sites: DataFrame, day_starts_s: int = 3 * HOUR) -> dict[str, DataFrame]:
     """The linked tables `lines`, `stops`, `calendar`, `trips` and `stop_times`."""
     calls = materialize(
         latest(raw, "journey_id", *_ROUTE, "scheduled")
@@ -57,11 +59,11 @@ def reconstruct(raw: DataFrame, sites: DataFrame, longest_hole_s: int = 3 * HOUR
 
     starts = lookup(origins, first_stops, _ROUTE).selectExpr(
         *_ROUTE,
-        f"date_add(DATE '0001-01-01', CAST((origin + first_s) DIV {DAY} AS INT)) AS date",
-        f"(origin + first_s) % {DAY} AS start_s",
+        f"date_add(DATE '0001-01-01', CAST((origin + first_s - {day_starts_s}) DIV {DAY} AS INT)) AS date",
+        f"(origin + first_s - {day_starts_s}) % {DAY} + {day_starts_s} AS start_s",
     )
     starts = starts.distinct().withColumn("day_type", F.lit(list(DAY_TYPES.values()))[F.weekday("date")])
-    trips = materialize(_trips(materialize(starts), longest_hole_s))
+    trips = materialize(_trips(materialize(starts)))
     pattern = lookup(offsets, first_stops, _ROUTE).select(
         *_ROUTE,
         F.row_number().over(Window.partitionBy(*_ROUTE).orderBy("offset_s", "site_id")).alias("stop_sequence"),
@@ -96,7 +98,7 @@ def _journey_origins(calls: DataFrame) -> DataFrame:
     return _commonest(placed, journey, "origin")
 
 
-def _trips(starts: DataFrame, longest_hole_s: int) -> DataFrame:
+def _trips(starts: DataFrame) -> DataFrame:
     """Observed and inferred trips, from the distinct start times of each route and date."""
     # Both windows run over the distinct seconds of one day.
     same_date = Window.partitionBy(*_ROUTE, "date").orderBy("start_s")
@@ -109,7 +111,7 @@ def _trips(starts: DataFrame, longest_hole_s: int) -> DataFrame:
         F.max("date").alias("last_date"),
     )
     hole = F.lead("start_s").over(Window.partitionBy(*_SERVICE).orderBy("start_s")) - F.col("start_s")
-    fill = f"hole_s <= {longest_hole_s} AND hole_s % headway_s = 0 AND n_dates_followed < 2"
+    fill = "hole_s % headway_s = 0 AND n_dates_followed < 2"
     return (
         lookup(observed.withColumn("hole_s", hole), headways, _SERVICE, "left")
         .selectExpr("*", f"explode(IF({fill}, sequence(0L, hole_s - headway_s, headway_s), array(0L))) AS later_s")
