@@ -20,6 +20,7 @@ from stopboard.streaming import ingest as streaming
 from stopboard.streaming.landing import Landing
 
 _ROWS_SHOWN = 50
+_BYTES_PER_BATCH = 64 * 2**30
 
 
 def _feed(options: argparse.Namespace) -> ingest.Feed:
@@ -46,11 +47,17 @@ def load(store: Store, options: argparse.Namespace) -> int:
 
 def stream(store: Store, options: argparse.Namespace) -> int:
     """Append the departures of the response files that have landed since the last run."""
-    responses = Landing(store.spark, options.landing, landed.COLUMNS["site_responses"]).stream()
+    responses = Landing(store.spark, options.landing, landed.COLUMNS["site_responses"]).stream(_BYTES_PER_BATCH)
     streaming.ingest_responses(store, responses, RECORD_SCHEMA, every=options.every).awaitTermination()
     return 0
 
 
+def adopt(store: Store, options: argparse.Namespace) -> int:
+    """Take over a raw history that was stored elsewhere, with its notices and its ledger."""
+    project.adopt_history(store, options.folder)
+    return 0
+
+
 def sites(store: Store, options: argparse.Namespace) -> int:
     """Replace the site catalogue, which gives the reports their names and areas."""
     store.save(STAGING, project.SITES_TABLE, store.spark.read.schema(landed.COLUMNS["transit_sites"]).parquet(options.catalogue))
@@ -104,7 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--prefix", default="", help="put in front of the three schema names")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     commands = {}
-    for command in (fetch, load, stream, sites, build, test, tidy, show):
+    for command in (fetch, load, stream, adopt, sites, build, test, tidy, show):
         commands[command] = subparsers.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         commands[command].set_defaults(command=command)
 
@@ -119,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
         commands[command].add_argument("--table", default=project.FEED.table, help="the raw table (default: %(default)s)")
     commands[stream].add_argument("landing", help="the folder in which Parquet files of responses land")
     commands[stream].add_argument("--every", help="keep running, and look for files this often, such as '1 minute'")
+    commands[adopt].add_argument("folder", help="holds departures_raw, departures_raw__notices and load_ledger")
     commands[sites].add_argument("catalogue", help="a Parquet file or folder of sites")
     commands[build].add_argument("--reports", action="store_true", help="also build the histories, dimensions and reports")
     commands[build].add_argument("--network", action="store_true", help="also build the network analyses")

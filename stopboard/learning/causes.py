@@ -32,7 +32,8 @@ KEYWORDS = {
     "open bridge": r"open bridge|bridge opening|broöppning",
     "heavy traffic": r"heavy traffic|congestion|traffic jam|köbildning|köer\b|tät trafik",
     "accident": r"accident|collision|olycka|trafikolycka",
-    "weather": r"ice\b|icy\b|snow|slippery|storms?\b|flood|halka\b|snöfall|snö\b|oväder",
+    "slippery platform": r"slippery|halkrisk",
+    "weather": r"ice\b|icy\b|snow|storms?\b|flood|halka\b|snöfall|snö\b|oväder",
     "lift or escalator": r"lifts?\b|elevator|escalator|hiss(?:en|ar|arna)?\b|rulltrapp",
     "ticket machine": r"ticket (?:machine|office)|biljettautomat",
     "rebuilding": r"rebuilding|renovation|ombyggnad",

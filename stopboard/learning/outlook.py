@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 
 from stopboard.functions.times import HOUR, MINUTE, seconds_between
 from stopboard.storage.scratch import materialize
-from stopboard.warehouse.departures import KEY, MODES, delay, in_sighting_order, is_cancelled, sightings
+from stopboard.warehouse.departures import CROWDING, KEY, MODES, delay, in_sighting_order, is_cancelled, sightings
 from stopboard.warehouse.notices import with_notice_level
 
-_CROWDING = ("EMPTY", "LOW", "MEDIUM", "HIGH", "FULL")
 _DISRUPTION_LEVELS = (3, 4, 5, 6, 7)
 _RUSH_HOURS = (7, 8, 16, 17, 18)
 # Delays, in minutes, at which the fitted curve may bend: small delays tend to grow, and large ones to be made up.
@@ -74,7 +73,7 @@ def _with_features(pairs: DataFrame, *, by_lead_time: bool) -> DataFrame:
     """Add `features`. With `by_lead_time`, each also comes multiplied by the time left, in which it can take effect."""
     conditions = [
         *(f"upper(trim(transport_mode)) = '{mode}'" for mode in MODES),
-        *(f"crowding = '{crowding}'" for crowding in _CROWDING),
+        *(f"crowding = '{crowding}'" for crowding in CROWDING),
         *(f"notice_level = {level}" for level in _DISRUPTION_LEVELS),
         f"hour(seen_at) IN {_RUSH_HOURS} AND weekday(seen_at) < 5",
         "weekday(seen_at) >= 5",

@@ -92,6 +92,18 @@ MISSED_CONNECTIONS = f"""
     )
     SELECT site_id, from_mode, to_mode, count(*) AS n_connections, count(*) FILTER (missed) AS n_missed FROM changes GROUP BY ALL"""
 
+CROWDING_BY_HOUR = f"""
+    WITH {DEPARTURES},
+    reported AS (
+        SELECT *, crowding IN ('HIGH', 'FULL') AS crowded FROM departures
+        WHERE crowding IN ('EMPTY', 'LOW', 'MEDIUM', 'HIGH', 'FULL') AND NOT cancelled
+          AND line_id IS NOT NULL AND direction_code IS NOT NULL AND scheduled IS NOT NULL
+    )
+    SELECT line_id, direction_code, hour(scheduled)::INT AS hour_no, count(*) AS n_reported,
+           avg(crowded::INT) AS crowded_share,
+           avg(delay_s) FILTER (crowded) - avg(delay_s) FILTER (NOT crowded) AS extra_delay_s
+    FROM reported GROUP BY 1, 2, 3"""
+
 PEAK_VEHICLES = f"""
     WITH {DEPARTURES},
     journeys AS (
@@ -131,6 +143,16 @@ CANCELLATION_WARNING = f"""
            count(*) FILTER (warning_s < 300) AS n_short_warning, {percentile("warning_s", 50)} AS median_warning_s
     FROM warned GROUP BY line_id"""
 
+PLATFORM_CHANGES = f"""
+    WITH {DEPARTURES},
+    moves AS (
+        SELECT * FROM sightings WHERE departure_id IS NOT NULL AND platform IS NOT NULL
+        QUALIFY platform <> lag(platform) OVER (PARTITION BY site_id, departure_id ORDER BY seen_at, row_id)
+    )
+    SELECT site_id, count(*) AS n_changes, count(DISTINCT departure_id) AS n_departures,
+           count(*) FILTER ({seconds("seen_at", "due")} < 300) AS n_short_notice
+    FROM moves GROUP BY site_id"""
+
 VANISHED_DEPARTURES = f"""
     WITH {DEPARTURES}
     SELECT d.site_id, d.departure_id, d.line_id, d.seen_at AS last_seen, d.due, min(s.seen_at) AS missing_at

@@ -50,6 +50,22 @@ def cancellation_warning(raw: DataFrame, short_s: int = 5 * MINUTE) -> DataFrame
     return lookup(counts, medians.drop("n"), ["line_id"], "left")
 
 
+def platform_changes(raw: DataFrame, short_s: int = 5 * MINUTE) -> DataFrame:
+    """Per site: how often a departure moved to another platform, and how often that left riders little time."""
+    named = sightings(raw, "platform", "scheduled", "expected").where("platform IS NOT NULL")
+    shown = named.select(*KEY, "seen_at", "row_id", "platform", due().alias("due"))
+    return (
+        with_previous(shown, Series.in_time(KEY, "seen_at", "row_id"), "platform")
+        .where("previous.platform <> platform")
+        .groupBy("site_id")
+        .agg(
+            F.count("*").alias("n_changes"),
+            F.count_distinct("departure_id").alias("n_departures"),
+            F.count_if(seconds_between("seen_at", "due") < short_s).alias("n_short_notice"),
+        )
+    )
+
+
 def vanished_departures(raw: DataFrame, margin_s: int = 2 * MINUTE) -> DataFrame:
     """Departures that were neither cancelled nor nearly due, but were gone when their line was next on the board."""
     polls = raw.where("line__id IS NOT NULL").selectExpr("_site_id AS site_id", "line__id AS line_id", "_ingested_at AS missing_at")

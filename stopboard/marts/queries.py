@@ -50,6 +50,11 @@ def missed_connections(spark: SparkSession, sf_dir: str) -> DataFrame:
     return service.missed_connections(_departures(spark, sf_dir, "transport_mode"))
 
 
+def crowding_by_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """When each line is crowded, and how much later its crowded departures are."""
+    return service.crowding_by_hour(_departures(spark, sf_dir, "line_id", "direction_code", "crowding"))
+
+
 def peak_vehicles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The most journeys under way at once, per mode and day."""
     return service.peak_vehicles(_departures(spark, sf_dir, "transport_mode", "journey_id"))
@@ -65,6 +70,11 @@ def cancellation_warning(spark: SparkSession, sf_dir: str) -> DataFrame:
     return information.cancellation_warning(landed.raw(spark, sf_dir))
 
 
+def platform_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often each site sends riders to another platform, and how often at short notice."""
+    return information.platform_changes(landed.raw(spark, sf_dir))
+
+
 def vanished_departures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Departures that dropped off the board before they were due."""
     return information.vanished_departures(landed.raw(spark, sf_dir))

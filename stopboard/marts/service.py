@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from stopboard.functions.times import HOUR, MINUTE, seconds, seconds_between
 from stopboard.operators.execution import lookup
 from stopboard.operators.ordered import Series, join_next, with_previous, with_running_sum
-from stopboard.warehouse.departures import MODES, due, is_cancelled
+from stopboard.storage.scratch import materialize
+from stopboard.warehouse.departures import CROWDING, MODES, due, is_cancelled
 
 
 def headway_regularity(departures: DataFrame, longest_gap_s: int = HOUR) -> DataFrame:
@@ -54,12 +55,15 @@ def missed_connections(departures: DataFrame, change_s: int = 2 * MINUTE, longes
     A rider plans on the other mode's first departure that leaves `change_s` to make the change. That is found with
     an as-of join, so departures are never paired with all others, not even at the hub.
     """
-    calls = departures.where(F.col("scheduled").isNotNull() & F.col("transport_mode").isin(*MODES)).select(
-        "site_id", "transport_mode", "scheduled", "departure_id", due().alias("due"), is_cancelled().alias("cancelled")
+    usable = departures.where(F.col("scheduled").isNotNull() & F.col("transport_mode").isin(*MODES))
+    calls = materialize(
+        usable.select("site_id", "transport_mode", "scheduled", "departure_id", due().alias("due"), is_cancelled().alias("cancelled"))
     )
     offered = calls.withColumnRenamed("transport_mode", "to_mode")
+    modes = calls.groupBy("site_id").agg(F.collect_set("transport_mode").alias("modes"))
     feeders = (
-        lookup(calls.where("NOT cancelled"), offered.select("site_id", "to_mode").distinct(), ["site_id"])
+        lookup(calls.where("NOT cancelled"), modes, ["site_id"], "left")
+        .withColumn("to_mode", F.explode_outer("modes"))
         .where("transport_mode <> to_mode")
         .select(
             "site_id",
@@ -77,6 +81,21 @@ def missed_connections(departures: DataFrame, change_s: int = 2 * MINUTE, longes
     )
 
 
+def crowding_by_hour(departures: DataFrame) -> DataFrame:
+    """Per line, direction and hour of the day: the share of departures reported crowded, and their extra delay."""
+    crowded = "crowding IN ('HIGH', 'FULL')"
+    return (
+        departures.where(~is_cancelled() & F.col("crowding").isin(*CROWDING))
+        .dropna(subset=["line_id", "direction_code", "scheduled"])
+        .groupBy("line_id", "direction_code", F.hour("scheduled").alias("hour_no"))
+        .agg(
+            F.count("*").alias("n_reported"),
+            F.expr(f"count_if({crowded}) / count(*) AS crowded_share"),
+            F.expr(f"avg(delay_s) FILTER (WHERE {crowded}) - avg(delay_s) FILTER (WHERE NOT {crowded}) AS extra_delay_s"),
+        )
+    )
+
+
 def peak_vehicles(departures: DataFrame) -> DataFrame:
     """The most journeys under way at once per mode and day, from a running total of starts and ends."""
     journeys = (

@@ -1,7 +1,7 @@
 """What the checks return, stated independently in DuckDB SQL over the landed tables. Tests compare the two."""
 
 from stopboard.operators.duckdb_sql import NODES, RESPONSES
-from stopboard.warehouse.duckdb_sql import seconds
+from stopboard.warehouse.duckdb_sql import percentile, seconds
 
 FAILED_REQUESTS = """
     WITH answered AS (SELECT * FROM site_responses WHERE status NOT BETWEEN 400 AND 599)
@@ -94,3 +94,12 @@ SITE_FRESHNESS = f"""
            min({seconds("poll", "newest")}) AS age_s, max({seconds("poll_before", "poll")}) AS longest_gap_s,
            CASE WHEN n_polls = 0 THEN 'never' WHEN age_s > 21600 THEN 'stale' ELSE 'fresh' END AS freshness
     FROM transit_sites s FULL JOIN polls USING (site_id) GROUP BY 1"""
+
+LOAD_LATENESS = f"""
+    WITH lags AS (
+        SELECT max(_ingested_at)::DATE AS ingest_date, {seconds("max(_ingested_at)", "min(finished_at)")} AS lag_s
+        FROM departures_raw JOIN load_ledger ON _load_id = load_id GROUP BY load_id
+    )
+    SELECT ingest_date, count(*) AS n_loads, {percentile("lag_s", 50)} AS median_lag_s,
+           {percentile("lag_s", 99)} AS p99_lag_s, max(lag_s) AS max_lag_s
+    FROM lags GROUP BY ingest_date"""

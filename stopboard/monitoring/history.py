@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from stopboard.functions.quoting import identifier, literal
 from stopboard.functions.times import HOUR, iso_text, period_number, seconds_between
 from stopboard.operators.execution import lookup, union_all
+from stopboard.operators.percentiles import exact_percentiles
 from stopboard.warehouse.departures import MODES, STATES
 
 # Tests that look at one raw row alone, each as the condition under which the row fails.
@@ -133,3 +134,14 @@ def site_freshness(raw: DataFrame, sites: DataFrame, stale_after_s: int = 6 * HO
             f"CASE WHEN age_s IS NULL THEN 'never' WHEN age_s > {stale_after_s} THEN 'stale' ELSE 'fresh' END AS freshness",
         )
     )
+
+
+def load_lateness(raw: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per date of their last poll: how long after it loads finished. That tells how long a period must stay open."""
+    polled = raw.groupBy(F.col("_load_id").alias("load_id")).agg(F.max("_ingested_at").alias("last_poll"))
+    finished = ledger.where("finished_at IS NOT NULL").groupBy("load_id").agg(F.min("finished_at").alias("finished_at"))
+    lags = polled.join(finished, "load_id").select(
+        F.col("last_poll").cast("date").alias("ingest_date"), seconds_between("last_poll", "finished_at").alias("lag_s")
+    )
+    wanted = {"median_lag_s": ("lag_s", 50), "p99_lag_s": ("lag_s", 99), "max_lag_s": ("lag_s", 100)}
+    return exact_percentiles(lags, ["ingest_date"], wanted).withColumnRenamed("n", "n_loads")

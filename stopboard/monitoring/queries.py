@@ -45,3 +45,8 @@ def raw_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 def site_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How fresh and how gappy each site's history is."""
     return history.site_freshness(landed.raw(spark, sf_dir), landed.sites(spark, sf_dir))
+
+
+def load_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long after their last poll each day's loads finished."""
+    return history.load_lateness(landed.raw(spark, sf_dir), landed.ledger(spark, sf_dir))

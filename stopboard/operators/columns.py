@@ -40,16 +40,16 @@ def choose_columns(
 ) -> dict[str, tuple[str, str]]:
     """For each kind of value bound for `column`, the name and type of the column that receives it.
 
-    A `stored` column keeps its type. A new one takes the commonest type, with ties going to the first in the
-    alphabet and with longs counting as doubles beside doubles. Values that do not fit go to a side column
-    `<column>__as_<type>`, whose name avoids those `taken` by other fields. A new text column that receives only
-    one kind of date-time stores timestamps.
+    A `stored` column keeps its type, and takes longs if that is double. A new one takes the commonest type, with
+    ties going to the first in the alphabet; with `widen_longs`, longs beside doubles count as doubles. Values that
+    do not fit go to a side column `<column>__as_<type>`, whose name avoids those `taken` by other fields. A new
+    text column that receives only one kind of date-time stores timestamps.
     """
     widen = widen_longs and column not in stored and "double" in counts
     types = {kind: "double" if widen and kind == "long" else _json_type(kind) for kind in counts}
 
-    def fits(kind: str, column_type: str) -> bool:
-        return column_type in (kind, _json_type(kind)) or (widen_longs and (kind, column_type) == ("long", "double"))
+    def fits(kind: str, name: str, column_type: str) -> bool:
+        return column_type in (kind, types[kind]) or (name in stored and (kind, column_type) == ("long", "double"))
 
     def new_type(json_type: str) -> str:
         kinds = [kind for kind in counts if types[kind] == json_type]
@@ -63,7 +63,7 @@ def choose_columns(
     targets = {}
     for kind in counts:
         name, column_type = column, main_type
-        while not fits(kind, column_type) or (name != column and name in taken):
+        while not fits(kind, name, column_type) or (name != column and name in taken):
             name = names.side_column(name, types[kind])
             column_type = stored.get(name) or (types[kind] if column in stored else new_type(types[kind]))
         targets[kind] = (name, column_type)

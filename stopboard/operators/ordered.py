@@ -14,10 +14,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stopboard.functions.times import MINUTE, period_number, seconds
+from stopboard.operators.execution import union_all
 
 CHUNK_SECONDS = 10 * MINUTE
 
+# Working columns: a row's chunk, and the same but null in the first and last row of the chunk.
 _CHUNK = "_chunk"
+_INNER = "_inner_of_chunk"
 
 
 @dataclass(frozen=True)
@@ -40,35 +43,40 @@ class Series:
     def within_chunk(self) -> WindowSpec:
         return Window.partitionBy(*self.chunk_keys).orderBy(*self.order)
 
-    def across_chunks(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(_CHUNK)
+    def along_edges(self, place_in_chunk: str) -> WindowSpec:
+        """A window in which the edge rows of all chunks of a key meet, while inner rows stay with their chunk."""
+        return Window.partitionBy(*self.keys, _INNER).orderBy(_CHUNK, place_in_chunk)
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _mark_edges(rows: DataFrame, is_edge: str) -> DataFrame:
+    return rows.withColumn(_INNER, F.expr(f"IF({is_edge}, NULL, {_CHUNK})"))
+
+
 def with_previous(rows: DataFrame, series: Series, *columns: str) -> DataFrame:
     """Add `previous`: a struct with the `columns` of the row before, or null in the first row of a key."""
-    value = F.struct(*columns)
-    inside = series.within_chunk()
+    before, inside = F.lag(F.struct(*columns)), series.within_chunk()
     local = rows.withColumn(_CHUNK, series.chunk).withColumns(
-        {"previous": F.lag(value).over(inside), "_is_last": F.lead(F.lit(False), default=True).over(inside)}
+        {"previous": before.over(inside), "_is_last": F.lead(F.lit(False), default=True).over(inside)}
+    )
+    return (
+        _mark_edges(local, "previous IS NULL OR _is_last")
+        .withColumn("previous", F.coalesce("previous", before.over(series.along_edges("_is_last"))))
+        .drop(_CHUNK, _INNER, "_is_last")
     )
-    # The first and last rows of a key's chunks meet in one partition; all others stay with their chunk.
-    is_inner = F.expr("previous IS NOT NULL AND NOT _is_last")
-    edges = Window.partitionBy(*series.keys, F.when(is_inner, F.col(_CHUNK))).orderBy(_CHUNK, "_is_last")
-    return local.withColumn("previous", F.coalesce("previous", F.lag(value).over(edges))).drop(_CHUNK, "_is_last")
 
 
 def with_running_sum(rows: DataFrame, series: Series, value: Column, name: str) -> DataFrame:
     """Add the sum of `value` over the key's rows up to and including this one and its ties. Keys are not null."""
     chunked = rows.withColumn(_CHUNK, series.chunk)
     totals = chunked.groupBy(*series.chunk_keys).agg(F.sum(value).alias("_total"))
-    before = F.coalesce(F.sum("_total").over(_earlier(series.across_chunks())), F.lit(0))
-    carried = totals.select(*series.chunk_keys, before.alias("_carried"))
+    before = F.sum("_total").over(_earlier(Window.partitionBy(*series.keys).orderBy(_CHUNK)))
+    carried = totals.select(*series.chunk_keys, F.coalesce(before, F.lit(0)).alias("_carried"))
     running = F.col("_carried") + F.sum(value).over(series.within_chunk())
-    return chunked.join(carried, series.chunk_keys).withColumn(name, running).drop(_CHUNK, "_carried")
+    return chunked.join(carried, series.chunk_keys, "left").withColumn(name, running).drop(_CHUNK, "_carried")
 
 
 def join_next(probes: DataFrame, events: DataFrame, series: Series, *, inclusive: bool = False) -> DataFrame:
@@ -79,65 +87,86 @@ def join_next(probes: DataFrame, events: DataFrame, series: Series, *, inclusive
     own place counts too.
     """
     others = [name for name in events.columns if name not in (*series.keys, *series.order)]
-    tagged = events.select(*series.keys, *series.order, F.struct(*series.order, *others).alias("_event"))
-    both = probes.unionByName(tagged, allowMissingColumns=True).withColumn(_CHUNK, series.chunk)
+    asking = probes.withColumn(_CHUNK, series.chunk)
+    answering = events.select(
+        *series.keys, *series.order, series.chunk.alias(_CHUNK), F.struct(*series.order, *others).alias("_event")
+    )
 
-    later_chunks = _earlier(Window.partitionBy(*series.keys).orderBy(F.desc(_CHUNK)))
-    firsts = both.groupBy(*series.chunk_keys).agg(F.min("_event").alias("_first"))
-    beyond = firsts.select(*series.chunk_keys, F.min("_first").over(later_chunks).alias("_beyond"))
+    def nearest(asking: DataFrame, answering: DataFrame, backwards: WindowSpec, name: str) -> DataFrame:
+        found = F.last("_event", ignorenulls=True).over(_earlier(backwards))
+        return union_all([asking, answering]).withColumn(name, found).where("_event IS NULL").drop("_event")
 
-    is_probe = F.col("_event").isNull()
-    backwards = Window.partitionBy(*series.chunk_keys).orderBy(
-        *map(F.desc, series.order), is_probe.asc() if inclusive else is_probe.desc()
+    ties = F.desc_nulls_last("_event") if inclusive else F.desc_nulls_first("_event")
+    through_chunk = Window.partitionBy(*series.chunk_keys).orderBy(*map(F.desc, series.order), ties)
+    over_chunks = Window.partitionBy(*series.keys).orderBy(F.desc(_CHUNK), F.desc_nulls_first("_event"))
+    first_events = answering.groupBy(*series.chunk_keys).agg(F.min("_event").alias("_event"))
+    beyond = nearest(asking.select(*series.chunk_keys).distinct(), first_events, over_chunks, "_beyond")
+    return (
+        nearest(asking, answering, through_chunk, "_inside")
+        .join(beyond, series.chunk_keys, "left")
+        .select(*probes.columns, F.coalesce("_inside", "_beyond").alias("next"))
     )
-    nearest = F.coalesce(F.min("_event").over(_earlier(backwards)), "_beyond")
-    return both.join(beyond, series.chunk_keys).withColumn("next", nearest).where(is_probe).select(*probes.columns, "next")
 
 
 def collapse_runs(rows: DataFrame, series: Series, *columns: str) -> DataFrame:
     """One row per longest run of consecutive rows that are equal in `columns`, where null equals null.
 
     It has the keys, the `columns`, `run_no` (from 1) and `n_rows`. `first`, `last` and `next` are structs of the
-    order columns: of the run's two ends, and of the start of the next run. Keys are not null; the order is strict.
+    order columns: of the run's two ends, and of the start of the next run. The order has no ties.
     """
-    inside, across = series.within_chunk(), series.across_chunks()
-    marked = rows.select(
-        *series.keys, *series.order, series.chunk.alias(_CHUNK), F.struct(*columns).alias("value")
-    ).withColumn("starts", ~F.col("value").eqNullSafe(F.lag("value").over(inside)))
-    place = F.struct(*series.order)
-    pieces = (
-        marked.withColumns({"piece_no": F.count_if("starts").over(inside), "next": F.lead(place).over(inside)})
-        .groupBy(*series.chunk_keys, "piece_no", "value")
-        .agg(
-            F.min(place).alias("first"),
-            F.max(place).alias("last"),
-            F.max_by("next", place).alias("next"),
-            F.count("*").alias("n_rows"),
+    pieces = _mark_edges(_runs_within_chunks(rows, series, F.struct(*columns)), "piece_no = 1 OR next IS NULL")
+    edges = series.along_edges("piece_no")
+    so_far = edges.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    linked = pieces.withColumns(
+        {
+            "opens": (F.col("piece_no") > 1) | ~F.col("value").eqNullSafe(F.lag("value").over(edges)),
+            "closes": F.col("next").isNotNull() | ~F.col("value").eqNullSafe(F.lead("value").over(edges)),
+            "following": F.coalesce("next", F.lead("first").over(edges)),
+            "rows_so_far": F.sum("n_rows").over(so_far),
+            "pieces_before": F.sum(F.expr("IF(next IS NULL, piece_no, 0)")).over(_earlier(edges)),
+        }
+    )
+    # The piece that closes a run stands for it, and each chunk's first piece learns how many runs came before.
+    opening = F.last(F.expr("IF(opens, (first, rows_so_far - n_rows AS rows_before), NULL)"), ignorenulls=True)
+    runs_before = F.coalesce("pieces_before", F.lit(0)) - F.count_if(~F.col("opens")).over(so_far)
+    return (
+        linked.withColumns({"opening": opening.over(so_far), "offset": F.when(F.col("piece_no") == 1, runs_before)})
+        .withColumn("offset", F.max("offset").over(Window.partitionBy(*series.chunk_keys)))
+        .where("closes")
+        .selectExpr(
+            *series.keys,
+            "value.*",
+            "offset + piece_no AS run_no",
+            "opening.first",
+            "last",
+            "following AS next",
+            "rows_so_far - opening.rows_before AS n_rows",
         )
     )
 
-    chunks = pieces.groupBy(*series.chunk_keys).agg(
-        F.count("*").alias("n_pieces"),
-        F.min("first").alias("opens_at"),
-        F.min_by("value", "piece_no").alias("opening"),
-        F.max_by("value", "piece_no").alias("closing"),
+
+def _runs_within_chunks(rows: DataFrame, series: Series, value: Column) -> DataFrame:
+    """The runs of each chunk on its own, numbered by `piece_no`. `next` is null in the last."""
+    inside = series.within_chunk()
+    whole_chunk = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = rows.withColumns({_CHUNK: series.chunk, "value": value, "first": F.struct(*series.order)})
+    marked = placed.withColumns(
+        {
+            "starts": ~F.col("value").eqNullSafe(F.lag("value").over(inside)),
+            "row_no": F.row_number().over(inside),
+            "before": F.lag("first").over(inside),
+            "chunk_rows": F.count("*").over(whole_chunk),
+            "chunk_end": F.last("first").over(whole_chunk),
+        }
     )
-    continues = F.col("opening").eqNullSafe(F.lag("closing").over(across)).cast("int")
-    offsets = chunks.withColumn("n_new", F.col("n_pieces") - continues).select(
+    return marked.where("starts").select(
         *series.chunk_keys,
-        (F.sum("n_new").over(across) - F.col("n_pieces")).alias("offset"),
-        F.lead("opens_at").over(across).alias("after_chunk"),
-    )
-    return (
-        pieces.join(offsets, series.chunk_keys)
-        .groupBy(*series.keys, (F.col("offset") + F.col("piece_no")).alias("run_no"), "value")
-        .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.max_by(F.coalesce("next", "after_chunk"), "last").alias("next"),
-            F.sum("n_rows").alias("n_rows"),
-        )
-        .select(*series.keys, "value.*", "run_no", "first", "last", "next", "n_rows")
+        "value",
+        "first",
+        F.row_number().over(inside).alias("piece_no"),
+        F.coalesce(F.lead("before").over(inside), "chunk_end").alias("last"),
+        F.lead("first").over(inside).alias("next"),
+        (F.coalesce(F.lead("row_no").over(inside), F.col("chunk_rows") + 1) - F.col("row_no")).alias("n_rows"),
     )
 
 

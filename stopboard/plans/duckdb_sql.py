@@ -118,10 +118,12 @@ EVOLVED_COLUMNS = f"""
            min(extract_date) AS added_on, count(*) AS n_values, (SELECT count(*) FROM loaded) - count(*) AS n_nulls
     FROM placed GROUP BY 1, 2"""
 
-HISTORY_WITH_REPEATED_LOADS = """
-    SELECT _ingested_at::DATE AS ingest_date,
-           count(*) + count(*) FILTER (_load_id NOT IN (SELECT load_id FROM load_ledger)) AS n_rows, count(*) AS n_row_ids
-    FROM departures_raw GROUP BY 1"""
+ADOPTED_ROWS = """
+    SELECT 'departures_raw' AS table_name, _ingested_at::DATE AS ingest_date, count(*) AS n_rows
+    FROM departures_raw GROUP BY ALL
+    UNION ALL
+    SELECT 'departures_raw__notices', _ingested_at::DATE, count(*)
+    FROM departures_raw__notices LEFT JOIN departures_raw parent ON _parent_id = parent._row_id GROUP BY ALL"""
 
 FINISHED_LOADS = f"""
     WITH {DEPARTURES}

@@ -25,7 +25,7 @@ from stopboard.operators.parsing import with_parsed
 from stopboard.plans.loading import append_records
 from stopboard.sources.service import Source
 from stopboard.storage.scratch import scratch_space
-from stopboard.storage.store import INGEST_DATE, STAGING, Store
+from stopboard.storage.store import INGEST_DATE, STAGING, Store, with_ingest_date
 from stopboard.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -148,9 +148,8 @@ def _items(responses: DataFrame, feed: Feed) -> DataFrame:
     else:
         items, about = steps.explode_records(steps.extract_records(responses, feed.records_key)), []
     stamped = steps.add_lineage(steps.stamp_ingested_at(steps.tag_source(items, feed.key)))
-    date = F.col(steps.INGESTED_AT).cast("date").alias(INGEST_DATE)
     request = F.col("request_id").alias("_request_id")
-    return stamped.select("_row_id", "_load_id", request, f"_{feed.key}", steps.INGESTED_AT, date, "record", *about)
+    return with_ingest_date(stamped.select("_row_id", "_load_id", request, f"_{feed.key}", steps.INGESTED_AT, "record", *about))
 
 
 def _judged_items(responses: DataFrame, feed: Feed) -> DataFrame:

@@ -12,7 +12,8 @@ from stopboard.monitoring import history
 from stopboard.network import incidents, reach, structure
 from stopboard.plans.ingest import Feed
 from stopboard.plans.layers import Model
-from stopboard.storage.store import MART, STAGING, WAREHOUSE, Store
+from stopboard.sources import landed
+from stopboard.storage.store import INGEST_DATE, MART, STAGING, WAREHOUSE, Store, with_ingest_date
 from stopboard.warehouse import boards, departures, dimensions, journeys, notices
 
 # The models read these columns, so they exist with these types whatever the first load happens to hold.
@@ -75,10 +76,13 @@ _REPORT_MODELS = (
     _model(MART, "delay_anomalies", punctuality.anomalies, _FACTS),
     _model(MART, "headway_regularity", service.headway_regularity, _FACTS),
     _model(MART, "missed_connections", service.missed_connections, _FACTS),
+    _model(MART, "crowding_by_hour", service.crowding_by_hour, _FACTS),
     _model(MART, "peak_vehicles", service.peak_vehicles, _FACTS),
     _model(MART, "prediction_accuracy", information.prediction_accuracy, _RAW),
     _model(MART, "cancellation_warning", information.cancellation_warning, _RAW),
     _model(MART, "vanished_departures", information.vanished_departures, _RAW),
+    _model(MART, "platform_changes", information.platform_changes, _RAW),
+    _model(MART, "load_lateness", history.load_lateness, _RAW, (STAGING, FEED.ledger)),
 )
 _MODELS_WITH_NOTICES = (
     STAGED_NOTICES,
@@ -103,6 +107,23 @@ NETWORK_MODELS = (
 )
 
 
+def adopt_history(store: Store, folder: str) -> None:
+    """Append the landed raw history in `folder` to the store, with its notices and, last, its ledger.
+
+    Rows that the store already has are skipped, so this can be run again after a stop.
+    """
+    raw = with_ingest_date(landed.raw(store.spark, folder))
+    dates = raw.selectExpr("_row_id AS _parent_id", INGEST_DATE)
+    children = landed.notices(store.spark, folder).join(dates, "_parent_id", "left").hint("rebalance", INGEST_DATE)
+    for name, rows, key, partition_by in (
+        (FEED.table, raw, "_row_id", INGEST_DATE),
+        (NOTICES_TABLE, children, "_row_id", INGEST_DATE),
+        (FEED.ledger, landed.ledger(store.spark, folder), "load_id", None),
+    ):
+        table = store.table(STAGING, name)
+        table.append(rows.join(table.read(), key, "left_anti") if table.exists() else rows, partition_by)
+
+
 def report_models(store: Store) -> list[Model]:
     """The models on top of `CORE_MODELS`, without those that need notices or a site catalogue that the store lacks."""
     optional = {NOTICES_TABLE: _MODELS_WITH_NOTICES, SITES_TABLE: _MODELS_WITH_SITES}

@@ -15,15 +15,11 @@ from stopboard.plans.ingest import Feed
 from stopboard.sources import landed
 from stopboard.sources.departure_feed import departure_fault
 from stopboard.sources.service import recorded_source
-from stopboard.storage.store import INGEST_DATE, MART, STAGING, Store
+from stopboard.storage.store import INGEST_DATE, MART, STAGING, Store, with_ingest_date
 
 _RAW_TABLE = project.FEED.table
 
 
-def _dated_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return landed.raw(spark, sf_dir).withColumn(INGEST_DATE, F.col("_ingested_at").cast("date"))
-
-
 def _link(store: Store, sf_dir: str, landed_name: str, name: str) -> None:
     store.link(STAGING, name, landed.path(sf_dir, landed_name), landed.COLUMNS[landed_name])
 
@@ -61,7 +57,7 @@ def ingest_departures(spark: SparkSession, sf_dir: str) -> DataFrame:
 def append_to_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ingest the responses twice onto the stored history, and count per site and date what each time added."""
     store = Store.fresh(spark)
-    store.save(STAGING, _RAW_TABLE, _dated_raw(spark, sf_dir), INGEST_DATE)
+    store.save(STAGING, _RAW_TABLE, with_ingest_date(landed.raw(spark, sf_dir)), INGEST_DATE)
     responses = landed.responses(spark, sf_dir)
     reports = [ingestion.ingest_responses(store, ingestion.under_new_load_ids(responses)) for _ in range(2)]
     loads = union_all(report.selectExpr("load_id AS _load_id", f"{number} AS ingestion") for number, report in enumerate(reports, 1))
@@ -122,12 +118,14 @@ def evolve_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def append_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Append the raw history, and then its unfinished loads once more. The counts per date show that both stay."""
-    table, raw = Store.fresh(spark).table(STAGING, _RAW_TABLE), _dated_raw(spark, sf_dir)
-    table.append(raw, INGEST_DATE)
-    table.append(raw.join(landed.ledger(spark, sf_dir), F.expr("_load_id = load_id"), "left_anti"))
-    by_date = table.read().groupBy(F.col(INGEST_DATE).alias("ingest_date"))
-    return by_date.agg(F.count("*").alias("n_rows"), F.count_distinct("_row_id").alias("n_row_ids"))
+    """Append an existing raw history, with its notices and its ledger, to a store; count the stored rows per date."""
+    store = Store.fresh(spark)
+    project.adopt_history(store, sf_dir)
+    rows = union_all(
+        table.read().selectExpr(f"'{name}' AS table_name", f"{INGEST_DATE} AS ingest_date")
+        for name, table in store.family(STAGING, _RAW_TABLE).items()
+    )
+    return rows.groupBy("table_name", "ingest_date").agg(F.count("*").alias("n_rows"))
 
 
 def materialize_view(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stopboard.operators.execution import lookup, union_all
 from stopboard.storage.merge import in_partitions, partition_values
 from stopboard.storage.scratch import materialize
-from stopboard.storage.store import INGEST_DATE
+from stopboard.storage.store import INGEST_DATE, with_ingest_date
 from stopboard.storage.table import Table
 
 ROWS_PER_FILE = 5_000_000
@@ -24,8 +24,7 @@ ROWS_PER_FILE = 5_000_000
 
 def files_per_date(rows: DataFrame) -> DataFrame:
     """`n_rows` and `n_files` per ingestion date of a stored table."""
-    date = INGEST_DATE if INGEST_DATE in rows.columns else F.col("_ingested_at").cast("date").alias(INGEST_DATE)
-    per_file = rows.groupBy(date, F.col("_metadata.file_path")).agg(F.count("*").alias("n_rows"))
+    per_file = with_ingest_date(rows).groupBy(INGEST_DATE, "_metadata.file_path").agg(F.count("*").alias("n_rows"))
     return per_file.groupBy(INGEST_DATE).agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_files"))
 
 
@@ -43,7 +42,7 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> None:
         if dict(written.groupBy(INGEST_DATE).count().collect()) != n_rows:
             raise RuntimeError(f"{table.name} changed while it was being compacted, and keeps its old files")
 
-    rows = table.read() if partitioned else table.read().withColumn(INGEST_DATE, F.col("_ingested_at").cast("date"))
+    rows = with_ingest_date(table.read())
     # Each date is dealt out over as many tasks as it needs files, so a large date never lands in one task.
     place = F.array_position(F.lit(list(needed)).cast("array<date>"), F.col(INGEST_DATE)).cast("int")
     first_file, n_files = (

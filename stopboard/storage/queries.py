@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stopboard.sources import landed
 from stopboard.storage import maintenance
-from stopboard.storage.store import INGEST_DATE, STAGING, Store
+from stopboard.storage.store import INGEST_DATE, STAGING, Store, with_ingest_date
 
 
 def purge_unfinished_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -15,6 +14,6 @@ def purge_unfinished_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
     store = Store.fresh(spark)
     tables = {name: store.table(STAGING, name) for name in ("departures_raw", "departures_raw__notices")}
     raw, notices = tables.values()
-    raw.append(landed.raw(spark, sf_dir).withColumn(INGEST_DATE, F.col("_ingested_at").cast("date")), INGEST_DATE)
+    raw.append(with_ingest_date(landed.raw(spark, sf_dir)), INGEST_DATE)
     notices.append(landed.notices(spark, sf_dir))
     return maintenance.purge_unfinished(tables, landed.ledger(spark, sf_dir))

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopboard.storage.files import Files
 
+# A row group is read by one task. JSON compresses so well that one of the usual size is minutes of parsing.
+SMALL_ROW_GROUPS = {"parquet.block.size": 4 * 2**20}
+
 
 @cache
 def _local_folder() -> str:
@@ -34,7 +37,7 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 def _write_and_read(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
-    rows.write.parquet(folder, partitionBy=partition_by)
+    rows.write.options(**SMALL_ROW_GROUPS).parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

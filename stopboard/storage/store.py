@@ -93,6 +93,11 @@ class Store:
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION {literal(self.files.absolute(path))}")
 
 
+def with_ingest_date(rows: DataFrame) -> DataFrame:
+    """Give raw rows their partition column, unless they have it."""
+    return rows if INGEST_DATE in rows.columns else rows.withColumn(INGEST_DATE, rows["_ingested_at"].cast("date"))
+
+
 def _checked_name(name: str) -> str:
     if not _NAME.fullmatch(name):
         raise ValueError(f"{name!r} is not a valid name: use lower-case letters, digits and underscores")

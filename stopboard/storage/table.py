@@ -256,7 +256,7 @@ class Table:
     def _add_partitions(self, name: str, partition_by: str, folders: Mapping[str, str]) -> None:
         if folders:
             clauses = (f"{_spec(partition_by, value)} LOCATION {literal(path)}" for value, path in folders.items())
-            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(clauses)}")
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}")
 
 
 def _spec(column: str, value: str) -> str:

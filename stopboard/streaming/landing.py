@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from stopboard.functions.times import period_number
 from stopboard.storage.files import Files
+from stopboard.storage.scratch import SMALL_ROW_GROUPS
 
 DELIVERY = "delivery"
 
@@ -24,10 +25,12 @@ class Landing:
     folder: str
     schema: StructType | str
 
-    def stream(self, max_bytes_per_batch: int = 64 * 2**30) -> DataFrame:
-        """The rows of each file, once. A backlog is worked off in batches of bounded size."""
-        options = {"recursiveFileLookup": "true", "maxBytesPerTrigger": max_bytes_per_batch}
-        return self.spark.readStream.schema(self.schema).options(**options).parquet(self.folder)
+    def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
+        """The rows of each file, once. A batch takes all new files, or as many as fit `max_bytes_per_batch`."""
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        if max_bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+        return reader.parquet(self.folder)
 
     def replay(self, rows: DataFrame) -> Iterator[None]:
         """Land `rows` in the order of their date or integer column `delivery`, pausing after each value of it.
@@ -36,7 +39,7 @@ class Landing:
         """
         files, name = Files(self.spark, self.folder), uuid4().hex
         hidden = f"{self.folder}/_{name}"
-        rows.write.partitionBy(DELIVERY).parquet(hidden)
+        rows.write.options(**SMALL_ROW_GROUPS).partitionBy(DELIVERY).parquet(hidden)
         deliveries = [entry for entry in files.names(hidden) if entry.startswith(DELIVERY)]
         for place, delivery in enumerate(sorted(deliveries, key=lambda entry: (len(entry), entry))):
             files.rename(f"{hidden}/{delivery}", f"{self.folder}/{name}-{place}")

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stopboard.operators.execution import lookup, union_all
 from stopboard.functions.times import HOUR, period_start
+from stopboard.operators.execution import lookup, union_all
 from stopboard.sources import landed
 from stopboard.sources.departure_feed import RECORD_SCHEMA
 from stopboard.storage.store import MART, STAGING, WAREHOUSE, Store
@@ -25,11 +25,16 @@ _SIGHTING = ("_row_id", "_site_id", "departure_id", "scheduled", "expected", "st
 
 
 def _replay(track: Callable[..., StreamingQuery], *inputs: DataFrame) -> Store:
-    """Run `track(store, *streams)` once per delivery of the `inputs`."""
+    """Run `track(store, *streams)` once per delivery of the `inputs`, and once more to find that nothing is left."""
     store = Store.fresh(inputs[0].sparkSession)
     landings = [Landing(store.spark, f"{store.root}/landing/{place}", rows.drop(DELIVERY).schema) for place, rows in enumerate(inputs)]
-    for _ in zip_longest(*map(Landing.replay, landings, inputs)):
+
+    def catch_up() -> None:
         track(store, *map(Landing.stream, landings)).awaitTermination()
+
+    for _ in zip_longest(*map(Landing.replay, landings, inputs)):
+        catch_up()
+    catch_up()
     return store
 
 

@@ -34,7 +34,11 @@ def last_step(table: Table) -> int:
 
 def is_applied(table: Table, step: int) -> bool:
     """Whether `table` already shows this step. After a stop, Spark delivers the last batch once more."""
-    return last_step(table) >= step
+    if last_step(table) < step:
+        return False
+    # The stop may have come between saving that step and telling the catalog.
+    table.restore()
+    return True
 
 
 def append_once(table: Table, rows: DataFrame, step: int) -> None:

@@ -18,6 +18,7 @@ KEY = ["site_id", "departure_id"]
 
 STATES = ("EXPECTED", "ATSTOP", "CANCELLED", "UNTRACKED")
 MODES = ("BUS", "METRO", "TRAM", "TRAIN", "SHIP")
+CROWDING = ("EMPTY", "LOW", "MEDIUM", "HIGH", "FULL")
 
 # A departure counts as late beyond this many seconds.
 LATE_AFTER_S = 60
@@ -81,7 +82,8 @@ def latest(raw: DataFrame, *attributes: str, also: Sequence[Column] = ()) -> Dat
     """
     departures = (
         sightings(raw, *attributes)
-        .groupBy(*KEY)
+        # The aggregate sorts by its keys, which is faster with the more selective one first.
+        .groupBy("departure_id", "site_id")
         .agg(
             F.max(in_sighting_order(*attributes)).alias("last"),
             F.min("seen_at").alias("first_seen"),
@@ -95,7 +97,7 @@ def latest(raw: DataFrame, *attributes: str, also: Sequence[Column] = ()) -> Dat
 
 def facts(raw: DataFrame) -> DataFrame:
     """The fact table that the marts are built on: one row per departure, with its final state and delay."""
-    attributes = ("journey_id", "line_id", "direction_code", "transport_mode", "scheduled", "expected", "state", "platform")
+    attributes = ("journey_id", "line_id", "direction_code", "transport_mode", "scheduled", "expected", "state", "platform", "crowding")
     return latest(raw, *attributes).select(*KEY, *attributes, "delay_s", "first_seen", "last_seen", "n_sightings")
 
 

@@ -24,7 +24,7 @@ DEPARTURES = f"""
                journey__id AS journey_id, line__id AS line_id, direction_code, line__transport_mode AS transport_mode,
                scheduled, expected, state, destination, coalesce(platform::VARCHAR, platform__as_string) AS platform,
                {seconds("scheduled", "expected")} AS delay_s, coalesce(expected, scheduled) AS due,
-               state IS NOT DISTINCT FROM 'CANCELLED' AS cancelled
+               state IS NOT DISTINCT FROM 'CANCELLED' AS cancelled, journey__crowding AS crowding
         FROM departures_raw
     ),
     departures AS (

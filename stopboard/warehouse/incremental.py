@@ -12,7 +12,7 @@ from stopboard.operators.parsing import with_parsed
 from stopboard.operators.responses import valid_records
 from stopboard.storage.merge import in_partitions, partition_values, upsert
 from stopboard.storage.scratch import scratch_space
-from stopboard.storage.store import INGEST_DATE
+from stopboard.storage.store import INGEST_DATE, with_ingest_date
 from stopboard.storage.table import Table
 from stopboard.warehouse.departures import KEY, latest
 
@@ -69,7 +69,7 @@ def refresh_daily_lines(mart: Table, included: Table, raw: DataFrame, finished:
     are noted last, so after a stop the same dates are rebuilt once more.
     """
     # Going by the partition column, where there is one, lets Spark skip the other dates.
-    dated = raw.withColumn("ingest_date", F.col(INGEST_DATE if INGEST_DATE in raw.columns else "_ingested_at").cast("date"))
+    dated = with_ingest_date(raw).withColumnRenamed(INGEST_DATE, "ingest_date")
     with scratch_space(mart.spark) as keep:
         loads = keep(finished.selectExpr("load_id AS _load_id").distinct())
         new_loads = keep(loads.join(included.read(), "_load_id", "left_anti")) if included.exists() else loads

@@ -18,7 +18,7 @@ from stopboard.warehouse.departures import latest
 def departure_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store one fact row per departure, with its final state and delay."""
     facts = departures.facts(landed.raw(spark, sf_dir))
-    return Store.fresh(spark).save(WAREHOUSE, "departure_facts", facts).drop("direction_code")
+    return Store.fresh(spark).save(WAREHOUSE, "departure_facts", facts).drop("direction_code", "crowding")
 
 
 def merge_departure_facts(spark: SparkSession, sf_dir: str) -> DataFrame:

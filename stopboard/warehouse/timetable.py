@@ -8,7 +8,8 @@
    hours count to the day before, so the night's pause is no hole, and nothing is inferred beyond the first and
    last trip that were seen.
 
-The tables are laid out like a GTFS feed, with times in seconds after the midnight that starts the service date.
+The tables follow GTFS, with times in seconds after the midnight that starts the service date. But a route's stops
+and running times are stored once, and not again for every trip.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ def _commonest(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
 
 
 def reconstruct(raw: DataFrame, sites: DataFrame, day_starts_s: int = 3 * HOUR) -> dict[str, DataFrame]:
-    """The linked tables `lines`, `stops`, `calendar`, `trips` and `stop_times`."""
+    """The linked tables `lines`, `stops`, `route_stops`, `calendar` and `trips`."""
     calls = materialize(
         latest(raw, "journey_id", *_ROUTE, "scheduled")
         .dropna()
@@ -75,11 +76,9 @@ def reconstruct(raw: DataFrame, sites: DataFrame, day_starts_s: int = 3 * HOUR)
     return {
         "lines": offsets.select("line_id").distinct().join(named, "line_id", "left").select("line_id", "name.*"),
         "stops": offsets.select("site_id").distinct().join(sites, "site_id", "left"),
+        "route_stops": pattern,
         "calendar": _calendar(trips),
         "trips": trips.drop("day_type", "first_date", "last_date"),
-        "stop_times": trips.join(pattern, _ROUTE).selectExpr(
-            "trip_id", "stop_sequence", "site_id", "start_s + after_start_s AS departure_s"
-        ),
     }
 
 
@@ -135,14 +134,11 @@ def _calendar(trips: DataFrame) -> DataFrame:
 
 def overview(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per line, direction and kind of day: its stops, trips, headway and first and last start."""
-    lengths = tables["stop_times"].groupBy("trip_id").agg(F.count("*").alias("n_stops"), F.max("departure_s").alias("end_s"))
+    lengths = tables["route_stops"].groupBy(*_ROUTE).agg(F.count("*").alias("n_stops"), F.max("after_start_s").alias("run_s"))
     return (
         tables["trips"]
-        .join(lengths, "trip_id")
         .groupBy("service_id", *_ROUTE)
         .agg(
-            F.max("n_stops").alias("n_stops"),
-            F.expr("max(end_s - start_s) AS run_s"),
             F.count("*").alias("n_trips"),
             F.expr("count_if(n_dates_seen = 0) AS n_inferred"),
             F.max("headway_s").alias("headway_s"),
@@ -150,6 +146,7 @@ def overview(tables: dict[str, DataFrame]) -> DataFrame:
             F.max("start_s").alias("last_start_s"),
         )
         .join(tables["calendar"].select("service_id", "day_type"), "service_id")
+        .join(lengths, _ROUTE)
         .join(tables["lines"], "line_id")
         .selectExpr(*_SERVICE, "designation", "transport_mode", f"* EXCEPT (service_id, {', '.join(_SERVICE)}, designation, transport_mode)")
     )

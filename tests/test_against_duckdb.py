@@ -41,7 +41,7 @@ EQUIVALENT_SQL = {
     operators.split_child_tables: operators_sql.ARRAY_ELEMENTS,
     plans.ingest: plans_sql.KEY_LIST_OUTCOMES,
     plans.ingest_departures: plans_sql.INGESTED_DEPARTURES,
-    plans.append_table: plans_sql.HISTORY_WITH_REPEATED_LOADS,
+    plans.append_table: plans_sql.ADOPTED_ROWS,
     plans.append_to_history: plans_sql.HISTORY_AFTER_TWO_INGESTIONS,
     plans.load_report: plans_sql.LOAD_REPORT,
     plans.ingest_with_quarantine: plans_sql.QUARANTINE_OUTCOMES,
@@ -58,6 +58,7 @@ EQUIVALENT_SQL = {
     monitoring.schema_drift_report: monitoring_sql.SCHEMA_DRIFT,
     monitoring.raw_quality_tests: monitoring_sql.QUALITY_TESTS,
     monitoring.raw_column_profile: monitoring_sql.COLUMN_PROFILE,
+    monitoring.load_lateness: monitoring_sql.LOAD_LATENESS,
     monitoring.site_freshness: monitoring_sql.SITE_FRESHNESS,
     warehouse.departure_facts: warehouse_sql.DEPARTURE_FACTS,
     warehouse.merge_departure_facts: warehouse_sql.MERGED_FACTS,
@@ -77,9 +78,11 @@ EQUIVALENT_SQL = {
     marts.delay_anomalies: marts_sql.DELAY_ANOMALIES,
     marts.headway_regularity: marts_sql.HEADWAY_REGULARITY,
     marts.missed_connections: marts_sql.MISSED_CONNECTIONS,
+    marts.crowding_by_hour: marts_sql.CROWDING_BY_HOUR,
     marts.peak_vehicles: marts_sql.PEAK_VEHICLES,
     marts.prediction_accuracy: marts_sql.PREDICTION_ACCURACY,
     marts.cancellation_warning: marts_sql.CANCELLATION_WARNING,
+    marts.platform_changes: marts_sql.PLATFORM_CHANGES,
     marts.vanished_departures: marts_sql.VANISHED_DEPARTURES,
     marts.notice_impact: marts_sql.NOTICE_IMPACT,
     streaming.ingest_stream: streaming_sql.STREAMED_DEPARTURES,

@@ -84,8 +84,7 @@ def test_a_timetable_is_pieced_together_from_partial_journeys(spark):
         ("4-saturday", 5, 1),
         *(("4-weekday", minute, n) for minute, n in ((0, 1), (10, 2), (20, 1), (30, 0), (40, 0), (50, 1))),
     ]
-    inferred = tables["stop_times"].where("trip_id = '4-1-weekday-30600'")
-    assert values(inferred, "stop_sequence", "site_id", "departure_s DIV 60 - 510") == [(1, 10, 0), (2, 11, 2), (3, 12, 5), (4, 13, 9)]
+    assert values(tables["route_stops"], "stop_sequence", "site_id", "after_start_s DIV 60") == [(1, 10, 0), (2, 11, 2), (3, 12, 5), (4, 13, 9)]
     assert values(tables["calendar"], "service_id", "friday", "saturday", "sunday") == [("4-saturday", False, True, False), ("4-weekday", True, False, False)]
     assert values(tables["stops"], "site_id", "site_name") == [(10, "First"), (11, None), (12, None), (13, None)]
     assert values(timetable.overview(tables), "day_type", "n_stops", "run_s", "n_trips", "n_inferred", "headway_s") == [("saturday", 4, 540, 1, 0, None), ("weekday", 4, 540, 6, 2, 600)]
@@ -95,8 +94,8 @@ def test_a_timetable_predicts_days_that_it_has_not_seen(spark, medium_dir):
     history = landed.raw(spark, medium_dir)
     held_out = F.expr("CAST(scheduled AS DATE) IN (DATE '2025-03-12', DATE '2025-03-13')")
     tables = timetable.reconstruct(history.where(~held_out), landed.sites(spark, medium_dir))
-    weekdays = tables["trips"].join(tables["calendar"].where("wednesday"), "service_id").join(tables["stop_times"], "trip_id")
-    planned = set(values(weekdays, "line_id", "direction_code", "site_id", "departure_s % 86400"))
+    weekdays = tables["trips"].join(tables["calendar"].where("wednesday"), "service_id").join(tables["route_stops"], ["line_id", "direction_code"])
+    planned = set(values(weekdays, "line_id", "direction_code", "site_id", "(start_s + after_start_s) % 86400"))
     ran = departures.latest(history.where(held_out), "line_id", "direction_code", "scheduled").dropna()
     calls = values(ran, "line_id", "direction_code", "site_id", "hour(scheduled) * 3600 + minute(scheduled) * 60 + second(scheduled)")
     assert sum(call in planned for call in calls) > 0.75 * len(calls) > 500
