@@ -101,7 +101,10 @@ def tidy(store: Store, options: argparse.Namespace) -> int:
 
 def show(store: Store, options: argparse.Namespace) -> int:
     """Print the first rows of a table."""
-    store.read(options.layer, options.name).show(_ROWS_SHOWN, False)
+    table = store.table(options.layer, options.name)
+    if not table.exists():
+        raise SystemExit(f"there is no {table.name}; the tables are: {', '.join(store.table_names(options.layer))}")
+    table.read().show(_ROWS_SHOWN, False)
     return 0
 
 

@@ -6,12 +6,12 @@ wide, and text reaches the JVM in one call where `Column` objects need one call
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import types as T
 
 from stopboard.functions import times
-from stopboard.functions.quoting import literal
+from stopboard.functions.quoting import identifier, literal
 
 # The keys that lead to a value, with None for a step into an array.
 Path = tuple[str | None, ...]
@@ -48,6 +48,11 @@ def kind_of_column(data_type: T.DataType) -> str:
     return next((kind for kind, stored in COLUMN_TYPES.items() if stored == data_type), data_type.simpleString())
 
 
+def sql_type(kind: str) -> str:
+    """The SQL name of the column type that stores a kind of scalar."""
+    return COLUMN_TYPES[kind].simpleString()
+
+
 def parse_valid(text: str) -> str:
     """The variant of text that is already known to be one JSON value.
 
@@ -69,8 +74,8 @@ def parse(text: str) -> str:
     return f"IF(get_json_object(concat('[', {text}, ',', {digest}, ']'), '$[1]') = {digest}, {parse_valid(text)}, NULL)"
 
 
-def member(value: str, keys: Sequence[str], sql_type: str = "variant") -> str:
-    """The value under nested, case-sensitive keys, leniently cast to `sql_type`; SQL null if it is absent."""
+def member(value: str, keys: Sequence[str], as_type: str = "variant") -> str:
+    """The value under nested, case-sensitive keys, leniently cast to `as_type`; SQL null if it is absent."""
     steps = ""
     for key in keys:
         if '"' in key:
@@ -79,9 +84,34 @@ def member(value: str, keys: Sequence[str], sql_type: str = "variant") -> str:
             steps = ""
         else:
             steps += f'["{key}"]'
-    if not steps and sql_type == "variant":
+    if not steps and as_type == "variant":
         return value
-    return f"try_variant_get({value}, {literal('$' + steps)}, '{sql_type}')"
+    return f"try_variant_get({value}, {literal('$' + steps)}, '{as_type}')"
+
+
+def unpack(value: str, wanted: Mapping[tuple[str, ...], str], name: str) -> tuple[str, dict[tuple[str, ...], str]]:
+    """Read many members at once, each leniently as its `wanted` type, which is variant if others lie below it.
+
+    Returns the SQL for a struct, and for each member the SQL that takes it from a column `name` with that struct.
+    This goes over the keys of each object once, whereas `member` searches them again for every column.
+    """
+    reads: dict[tuple[str, ...], str] = {}
+
+    def types(above: tuple[str, ...], field: str) -> tuple[str, str]:
+        below = [keys for keys in wanted if keys[: len(above)] == above]
+        if above in wanted:
+            reads.update({keys: member(field, keys[len(above) :], wanted[keys]) for keys in below} | {above: field})
+            return wanted[above], wanted[above]
+        by_key, by_place = [], []
+        for place, key in enumerate(dict.fromkeys(keys[len(above)] for keys in below)):
+            keyed, placed = types((*above, key), f"{field}.f{place}")
+            by_key.append(f"{identifier(key)}: {keyed}")
+            by_place.append(f"f{place}: {placed}")
+        return f"struct<{', '.join(by_key)}>", f"struct<{', '.join(by_place)}>"
+
+    # Fields are renamed by place, because Spark could not tell `id` from `ID` by name.
+    keyed, placed = types((), name)
+    return f"CAST(try_variant_get({value}, '$', {literal(keyed)}) AS {placed})", reads
 
 
 def elements(value: str, keys: Sequence[str] = ()) -> str:
@@ -129,7 +159,7 @@ def scalar(value: str, keys: Sequence[str], kind: str) -> str:
         fits = f"{member(value, keys, 'string')} RLIKE {literal(TIME_PATTERNS[kind])}"
     else:
         fits = f"schema_of_variant({member(value, keys)}) RLIKE {literal(_JSON_TYPES[kind])}"
-    return f"IF({fits}, {member(value, keys, COLUMN_TYPES[kind].simpleString())}, NULL)"
+    return f"IF({fits}, {member(value, keys, sql_type(kind))}, NULL)"
 
 
 def conform(value: str, keys: Sequence[str], data_type: T.DataType) -> str:
@@ -181,16 +211,15 @@ def walk(document: str, text: str) -> str:
 
 def outline(text: str) -> str:
     """A valid document with its values blanked. Documents with equal outlines have equal paths and kinds."""
-    token = "|".join(
-        [
-            # Keys stay, and so do integers long enough to overflow 64 bits.
-            rf"({_STRING}(?=\s*+:)|\d{{19,}}+)",
-            # Of a date-time, only the T and the form of the zone stay.
-            rf'"{times.ISO_DATE}(T){times.ISO_TIME}(?:(Z)|([+-]){times.ISO_OFFSET})?"',
-            # Of other text, one quote stays. Text with ASCII escapes could spell a date-time, so it stays whole.
-            r'(")(?:[^"\\]++|\\(?!u00[2-5]).)*+"',
-            rf"({_STRING})",
-            r"\d++",
-        ]
-    )
-    return f"regexp_replace({text}, {literal(token)}, '$1$2$3$4$5$6#')"
+    # Punctuation and keys stay, and so do integers long enough to overflow 64 bits.
+    kept = rf'(?:[^"\d]++|{_STRING}\s*+:|\d{{19,}}+)*+'
+    values = [
+        r"\d++",
+        # Of a date-time, only the T and the form of the zone stay.
+        rf'"{times.ISO_DATE}(T){times.ISO_TIME}(?:(Z)|([+-]){times.ISO_OFFSET})?"',
+        # Of other text, one quote stays. Text with ASCII escapes could spell a date-time, so it stays whole.
+        r'(")(?:[^"\\]++|\\(?!u00[2-5]).)*+"',
+        f"({_STRING})",
+    ]
+    up_to_next_value = rf"\G({kept})(?:{'|'.join(values)})"
+    return f"regexp_replace({text}, {literal(up_to_next_value)}, '$1$2$3$4$5$6#')"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -19,9 +19,9 @@ ELEMENT_COLUMN = "value"
 _UNDERSCORE_AT = r"(?<=[a-z0-9])(?=[A-Z])|[^A-Za-z0-9_]"
 
 
-def column_name(keys: Iterable[str]) -> str:
-    """The column for the value under these nested keys."""
-    return re.sub(_UNDERSCORE_AT, "_", SEPARATOR.join(keys)).lower() or "_"
+def column_name(keys: Sequence[str]) -> str:
+    """The column for the value under these nested keys. An array element that is no object has no keys."""
+    return re.sub(_UNDERSCORE_AT, "_", SEPARATOR.join(keys or [ELEMENT_COLUMN])).lower() or "_"
 
 
 def side_column(column: str, value_type: str) -> str:
@@ -45,10 +45,6 @@ def full_name(path: str) -> Column:
     """Table and column for a path in one text, such as `vehicle__cars__[]__car_no`."""
     underscored = f"regexp_replace(key, {literal(_UNDERSCORE_AT)}, '_')"
     keys = f"transform({path}, key -> translate({underscored}, '{ascii_uppercase}', '{ascii_lowercase}'))"
-    return F.expr(f"array_join({keys}, '{SEPARATOR}', '{ARRAY_STEP}')")
-
-
-def split_full_name(name: str) -> tuple[str, str]:
-    """The table suffix (empty for the root table) and the column of a `full_name`."""
-    *arrays, column = name.split(SEPARATOR + ARRAY_STEP + SEPARATOR)
-    return "".join(SEPARATOR + array for array in arrays), column or "_"
+    joined = f"array_join({keys}, '{SEPARATOR}', '{ARRAY_STEP}')"
+    empty_column = rf"(?<=\A|\]{SEPARATOR})\z"
+    return F.expr(f"regexp_replace({joined}, {literal(empty_column)}, '_')")

@@ -22,8 +22,8 @@ class Field:
     kind: str
     column: str
     n_values: int
-    # Every kind of value that occurs under the same keys, objects and nulls included.
-    kinds_present: frozenset[str]
+    # Whether no other kind of value occurs under these keys, apart from null.
+    is_alone: bool
 
 
 def _json_type(kind: str) -> str:
@@ -70,40 +70,43 @@ def choose_columns(
     return targets
 
 
-def flat_columns(
-    value: str, fields: Sequence[Field], stored: Mapping[str, str], *, widen_longs: bool = True
-) -> dict[str, str]:
-    """SQL for each column that the scalars among `fields` need, reading from the variant `value`."""
-    kinds_under: dict[tuple[str, ...], set[str]] = defaultdict(set)
+def flatten(
+    rows: DataFrame, value: str, fields: Sequence[Field], stored: Mapping[str, str], *, widen_longs: bool = True
+) -> DataFrame:
+    """Replace the variant column `value` by the columns that its `fields` need, and all `stored` ones.
+
+    The other columns of `rows` are metadata, and replace payload fields of the same name.
+    """
+    metadata = [name for name in rows.columns if name != value]
+    scalars = [field for field in fields if field.kind in json.COLUMN_TYPES and field.column not in metadata]
     counts: dict[str, Counter[str]] = defaultdict(Counter)
-    scalars = [field for field in fields if field.kind in json.COLUMN_TYPES]
     for field in scalars:
-        kinds_under[field.keys] |= field.kinds_present
         counts[field.column][field.kind] += field.n_values
     targets = {
         column: choose_columns(column, kinds, stored, counts.keys(), widen_longs=widen_longs)
         for column, kinds in counts.items()
     }
 
+    # A path with one kind of value is read as its column's type at once. Elsewhere each value is tested.
+    read_as = {
+        field.keys: json.sql_type(targets[field.column][field.kind][1]) if field.is_alone else "variant"
+        for field in scalars
+    }
+    unpacked, reads = json.unpack(value, read_as, "_members")
+    sources = {
+        name: [f"CAST(NULL AS {json.sql_type(kind)})"]
+        for name, kind in stored.items()
+        if kind in json.COLUMN_TYPES and name not in metadata
+    }
     # Where several paths feed one column, the commonest is read first.
-    sources: dict[tuple[str, str], dict[tuple[str, ...], set[str]]] = defaultdict(lambda: defaultdict(set))
-    for field in sorted(scalars, key=lambda field: (-field.n_values, field.keys)):
-        sources[targets[field.column][field.kind]][field.keys].add(field.kind)
-
-    columns = {}
-    for (name, column_type), paths in sorted(sources.items()):
-        reads = [_read(value, keys, kinds, kinds_under[keys], column_type) for keys, kinds in paths.items()]
-        columns[name] = f"coalesce({', '.join(reads)})"
-    return columns
-
-
-def _read(value: str, keys: Sequence[str], wanted: set[str], present: set[str], column_type: str) -> str:
-    # The type of each value is only tested where the census found others too. An element may always be an object.
-    if keys and present <= wanted | {"null"}:
-        return json.member(value, keys, json.COLUMN_TYPES[column_type].simpleString())
-    if column_type == "double":
-        return f"CAST(coalesce({', '.join(json.scalar(value, keys, kind) for kind in sorted(wanted))}) AS DOUBLE)"
-    return json.scalar(value, keys, column_type)
+    for field in sorted(scalars, key=lambda field: (field.column, -field.n_values, field.keys)):
+        name, column_type = targets[field.column][field.kind]
+        read = reads[field.keys]
+        if not field.is_alone:
+            read = json.scalar(read, (), field.kind if column_type == "double" else column_type)
+        sources.setdefault(name, []).append(f"CAST({read} AS {json.sql_type(column_type)})")
+    columns = (f"coalesce({', '.join(dict.fromkeys(sql))}) AS {identifier(name)}" for name, sql in sources.items())
+    return rows.selectExpr(*metadata, f"{unpacked} AS _members").selectExpr(*metadata, *columns)
 
 
 def declared_columns(value: str, schema: StructType) -> dict[str, str]:
@@ -140,7 +143,7 @@ def typed_columns(table: DataFrame, wanted: Mapping[str, str]) -> list[Column]:
     stored = column_types(table.schema)
     columns = []
     for field, kind in wanted.items():
-        sql_type = json.COLUMN_TYPES[kind].simpleString()
+        sql_type = json.sql_type(kind)
         reads = []
         for name in (field, names.side_column(field, _json_type(kind))):
             if stored.get(name) == kind:

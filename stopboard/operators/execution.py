@@ -24,13 +24,15 @@ def evaluate_once(rows: DataFrame, **expressions: str) -> DataFrame:
     return rows.selectExpr("*", f"inline(array(named_struct({fields})))")
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, key: str | None = None) -> DataFrame:
     """Share out a file scan over all cores if it has fewer splits than that. Large inputs are left alone.
 
-    Each core gets a range of `key`. Ids rise with time, so a task that writes by date then needs few files.
+    With a `key`, each core gets a range of it. Ids rise with time, so a task that writes by date needs few files.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartitionByRange(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+    if rows.rdd.getNumPartitions() >= cores:
+        return rows
+    return rows.repartitionByRange(cores, key) if key else rows.repartition(cores)
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -8,17 +8,17 @@ that is projections and generators, with no shuffle.
 from __future__ import annotations
 
 import hashlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from stopboard.functions import json, names
 from stopboard.functions.quoting import identifier, literal
 from stopboard.operators import census
-from stopboard.operators.columns import Field, flat_columns
+from stopboard.operators.columns import Field, flatten
 from stopboard.operators.execution import union_all
 from stopboard.operators.parsing import with_parsed
 
@@ -70,26 +70,29 @@ def infer_layout(records: DataFrame, rules: Rules) -> Layout:
         .groupBy("name", "path", "kind")
         .agg(F.expr("sum(IF(loaded, n_records, 0)) AS n_values"), F.max("clashes").alias("clashes"))
     )
+    return _describe(found, rules)
 
-    fields: dict[str, list[Field]] = defaultdict(list)
+
+def _describe(found: Sequence[Row], rules: Rules) -> Layout:
+    """Sort the counted paths into tables."""
     arrays: dict[json.Path, str] = {}
     collisions: dict[str, set[json.Path]] = defaultdict(set)
-    kinds_at: dict[json.Path, set[str]] = defaultdict(set)
-    for row in found:
-        if row.n_values:
-            kinds_at[tuple(row.path)].add(row.kind)
-
-    named = (row for row in found if row.name is not None)
-    for row in sorted(named, key=lambda row: (len(row.path), row.name, repr(row.path), row.kind)):
+    counts: dict[tuple[str, tuple[str, ...]], Counter[str]] = defaultdict(Counter)
+    # Shorter paths come first, so an array has its table before its elements need it.
+    for row in sorted(found, key=lambda row: (len(row.path), repr(row.path), row.kind)):
         path = tuple(row.path)
-        table, column = names.split_full_name(row.name)
         if row.clashes:
             collisions[row.name].add(path)
-        if row.n_values:
-            keys = _split_at_last_array(path)[1]
-            fields[table].append(Field(keys, row.kind, column, row.n_values, frozenset(kinds_at[path])))
+        if row.n_values and row.kind != "null":
+            around, keys = _split_at_last_array(path)
+            table = arrays[around] if around else ""
+            counts[table, keys][row.kind] += row.n_values
             if row.kind == "array" and rules.child_tables:
-                arrays[path] = table + names.SEPARATOR + column
+                arrays[path] = table + names.SEPARATOR + names.column_name(keys)
+
+    fields: dict[str, list[Field]] = defaultdict(list)
+    for (table, keys), kinds in counts.items():
+        fields[table] += (Field(keys, kind, names.column_name(keys), n, len(kinds) == 1) for kind, n in kinds.items())
     return Layout(rules, dict(fields), arrays, [sorted(paths, key=repr) for paths in collisions.values()])
 
 
@@ -157,22 +160,6 @@ def explode_arrays(parsed: DataFrame, layout: Layout, inherited: Sequence[str])
     return elements
 
 
-def flatten_rows(rows: DataFrame, fields: Sequence[Field], stored: Mapping[str, str], rules: Rules) -> DataFrame:
-    """Replace the JSON value of each row by flat columns, with all `stored` columns among them.
-
-    The columns that the rows already have are metadata, and replace payload fields of the same name.
-    """
-    metadata = [name for name in rows.columns if name != VALUE]
-    columns = {
-        name: f"CAST(NULL AS {json.COLUMN_TYPES[kind].simpleString()})"
-        for name, kind in stored.items()
-        if kind in json.COLUMN_TYPES and name not in metadata
-    }
-    payload = [field for field in fields if field.column not in metadata]
-    columns |= flat_columns(VALUE, payload, stored, widen_longs=rules.widen_longs)
-    return rows.selectExpr(*metadata, *(f"{sql} AS {identifier(name)}" for name, sql in columns.items()))
-
-
 def normalize(
     parsed: DataFrame,
     layout: Layout,
@@ -189,8 +176,8 @@ def normalize(
         parts[layout.arrays[path]].append(elements.drop("_list_path"))
     tables = {}
     for suffix, rows in parts.items():
-        name = table + suffix
-        tables[name] = flatten_rows(union_all(rows), layout.fields.get(suffix, ()), stored_types(name), layout.rules)
+        name, fields = table + suffix, layout.fields.get(suffix, ())
+        tables[name] = flatten(union_all(rows), VALUE, fields, stored_types(name), widen_longs=layout.rules.widen_longs)
     return tables
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stopboard.functions.quoting import identifier, literal
 from stopboard.operators import normalize
 from stopboard.operators.columns import column_types
-from stopboard.operators.execution import cached, run_together, union_all
+from stopboard.operators.execution import cached, run_together, spread, union_all
 from stopboard.operators.parsing import with_line_fault
 from stopboard.operators.responses import add_lineage
 from stopboard.storage.merge import partition_values
@@ -87,7 +87,7 @@ def append_daily(store: Store, records: DataFrame, table: str, rules: normalize.
         batches = [by_date.where(F.col(INGEST_DATE) == day) for day in days]
         layouts = run_together(store.spark, (partial(normalize.infer_layout, batch, rules) for batch in batches))
         for day, batch, layout in zip(days, batches, layouts, strict=True):
-            append_records(store, batch, table, layout)
+            append_records(store, spread(batch), table, layout)
             added_on = dict.fromkeys(store.read(STAGING, table).columns, day) | added_on
     return added_on
 

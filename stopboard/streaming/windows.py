@@ -12,6 +12,7 @@ from stopboard.functions.times import HOUR, MINUTE, period_number, period_start,
 from stopboard.operators.execution import run_together
 from stopboard.operators.ordered import label_sessions
 from stopboard.storage.merge import in_partitions, partition_values, upsert
+from stopboard.storage.scratch import scratch_space
 from stopboard.storage.store import MART, WAREHOUSE, Store
 from stopboard.storage.table import Table
 from stopboard.streaming import runner
@@ -77,17 +78,27 @@ def close_hours(store: Store, batch: DataFrame, batch_id: int) -> None:
         return
     first_open = state.progress().get("first_open", 0)
     hour = period_number("_ingested_at", HOUR)
-    newest = batch.agg(F.max(hour)).first()[0] or 0
     counted = batch.where(hour >= first_open).select(
-        period_start("_ingested_at", HOUR).alias("hour_start"), F.expr("line__transport_mode AS transport_mode"), F.expr("1L AS n_rows")
+        period_start("_ingested_at", HOUR).alias("hour_start"),
+        F.col("line__transport_mode").alias("transport_mode"),
+        F.lit(1).cast("long").alias("n_rows"),
     )
     if state.exists():
         counted = counted.unionByName(state.read())
-    counts = counted.groupBy("hour_start", "transport_mode").agg(F.sum("n_rows").alias("n_rows"))
-    keep_late = partial(runner.append_once, store.table(WAREHOUSE, LATE_ROWS), batch.where(hour < first_open), batch_id)
-    first_open = max(first_open, newest - HOURS_KEPT_OPEN)
-    run_together(store.spark, [keep_late, partial(_publish_before, store, counts, first_open)])
-    _keep_from(state, counts, first_open, batch_id)
+    totals = counted.groupBy("hour_start", "transport_mode").agg(F.sum("n_rows").alias("n_rows"))
+    late = batch.where(hour < first_open)
+    with scratch_space(store.spark) as keep:
+        counts, (newest,), _ = run_together(
+            store.spark,
+            [
+                partial(keep, totals),
+                batch.agg(F.max(hour)).first,
+                partial(runner.append_once, store.table(WAREHOUSE, LATE_ROWS), late, batch_id),
+            ],
+        )
+        first_open = max(first_open, (newest or 0) - HOURS_KEPT_OPEN)
+        _publish_before(store, counts, first_open)
+        _keep_from(state, counts, first_open, batch_id)
 
 
 def close_remaining_hours(store: Store) -> None:

@@ -16,7 +16,7 @@ from stopboard.sources import landed
 from stopboard.storage.store import STAGING
 from tests.rows import frame, plan, records, values
 
-KEYS = st.sampled_from(["a", "A", "b", "aB", "a_b", "value", "a/b", "[]", "é", '"', "1"])
+KEYS = st.sampled_from(["a", "A", "b", "aB", "a_b", "value", "a/b", "[]", "é", '"', "1", "", "${x}`"])
 SCALARS = st.sampled_from([None, True, 0, 7, 2**63 - 1, 2**63, 2.0, 0.5, 1e30, "", "7", "a: \\", "2025-03-09T02:30:00", "2025-02-30T02:30:00"])
 VALUES = st.recursive(SCALARS, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(KEYS, inner, max_size=3), max_leaves=6)
 BATCHES = st.lists(st.dictionaries(KEYS, VALUES, max_size=3), min_size=12, max_size=12)
