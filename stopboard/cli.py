@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stopboard.monitoring import history
 from stopboard.plans import ingest, layers, project
 from stopboard.session import build_session
-from stopboard.sources import landed, service
-from stopboard.sources.departure_feed import RECORD_SCHEMA, departure_fault
+from stopboard.sources import landed, record_files, service
+from stopboard.sources.departure_feed import RECORD_SCHEMA, STAMPED_RECORD_SCHEMA, departure_fault
 from stopboard.storage import maintenance
 from stopboard.storage.store import LAYERS, STAGING, Store
 from stopboard.streaming import ingest as streaming
@@ -28,7 +28,8 @@ def _feed(options: argparse.Namespace) -> ingest.Feed:
 
 
 def _show_loads(report: DataFrame) -> int:
-    report.select("load_id", "outcome", "cause", "n_responses", "n_bad", "row_counts").orderBy("outcome").show(_ROWS_SHOWN, False)
+    failures_first = report.orderBy("outcome", "load_id")
+    failures_first.select("load_id", "outcome", "cause", "n_responses", "n_bad", "row_counts").show(_ROWS_SHOWN, False)
     return 0 if report.where("outcome = 'failed'").isEmpty() else 1
 
 
@@ -52,6 +53,13 @@ def stream(store: Store, options: argparse.Namespace) -> int:
     return 0
 
 
+def backfill(store: Store, options: argparse.Namespace) -> int:
+    """Append extracted records from JSON-lines files, and keep the unreadable lines apart."""
+    records, rejected = store.table(STAGING, "departures_backfill"), store.table(STAGING, "rejected_lines")
+    record_files.load_record_files(options.folder, STAMPED_RECORD_SCHEMA, records, rejected)
+    return 0
+
+
 def adopt(store: Store, options: argparse.Namespace) -> int:
     """Take over a raw history that was stored elsewhere, with its notices and its ledger."""
     project.adopt_history(store, options.folder)
@@ -60,7 +68,8 @@ def adopt(store: Store, options: argparse.Namespace) -> int:
 
 def sites(store: Store, options: argparse.Namespace) -> int:
     """Replace the site catalogue, which gives the reports their names and areas."""
-    store.save(STAGING, project.SITES_TABLE, store.spark.read.schema(landed.COLUMNS["transit_sites"]).parquet(options.catalogue))
+    catalogue = store.spark.read.schema(landed.COLUMNS["transit_sites"]).parquet(options.catalogue)
+    store.save(STAGING, project.SITES_TABLE, catalogue)
     return 0
 
 
@@ -80,7 +89,9 @@ def test(store: Store, options: argparse.Namespace) -> int:
         return table.read() if table.exists() else store.spark.createDataFrame([], landed.COLUMNS[name])
 
     raw, notices = store.read(STAGING, project.FEED.table), stored_or_empty(project.NOTICES_TABLE)
-    found = history.quality_failures(raw, notices, store.read(STAGING, project.FEED.ledger), stored_or_empty(project.SITES_TABLE))
+    found = history.quality_failures(
+        raw, notices, store.read(STAGING, project.FEED.ledger), stored_or_empty(project.SITES_TABLE)
+    )
     failures = store.save(STAGING, "quality_failures", found)
     history.quality_summary(failures, raw, notices).orderBy("test_name").show(truncate=False)
     return 0 if failures.isEmpty() else 1
@@ -113,28 +124,53 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--root", required=True, help="the folder that holds the tables")
     parser.add_argument("--prefix", default="", help="put in front of the three schema names")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    commands = {}
-    for command in (fetch, load, stream, adopt, sites, build, test, tidy, show):
-        commands[command] = subparsers.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
-        commands[command].set_defaults(command=command)
-
-    commands[fetch].add_argument("base_url", help="the address of the service, up to the path template")
-    commands[fetch].add_argument("sites", nargs="+", type=int, help="the site ids to ask for")
-    commands[fetch].add_argument("--template", default=service.PATH_TEMPLATE, help="default: %(default)s")
-    commands[fetch].add_argument("--parallelism", type=int, help="the most calls under way at once")
-    commands[load].add_argument("responses", help="a Parquet file or folder of responses")
-    for command in (fetch, load):
-        commands[command].add_argument("--quarantine", action="store_true", help="set bad items aside instead of failing the load")
-    for command in (fetch, load, tidy):
-        commands[command].add_argument("--table", default=project.FEED.table, help="the raw table (default: %(default)s)")
-    commands[stream].add_argument("landing", help="the folder in which Parquet files of responses land")
-    commands[stream].add_argument("--every", help="keep running, and look for files this often, such as '1 minute'")
-    commands[adopt].add_argument("folder", help="holds departures_raw, departures_raw__notices and load_ledger")
-    commands[sites].add_argument("catalogue", help="a Parquet file or folder of sites")
-    commands[build].add_argument("--reports", action="store_true", help="also build the histories, dimensions and reports")
-    commands[build].add_argument("--network", action="store_true", help="also build the network analyses")
-    commands[show].add_argument("layer", choices=LAYERS)
-    commands[show].add_argument("name")
+
+    def command(run: Callable[[Store, argparse.Namespace], int]) -> Callable[..., object]:
+        subparser = subparsers.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+        subparser.set_defaults(command=run)
+        return subparser.add_argument
+
+    table = {"default": project.FEED.table, "help": "the raw table (default: %(default)s)"}
+    quarantine = {"action": "store_true", "help": "set bad items aside instead of failing the load"}
+
+    argument = command(fetch)
+    argument("base_url", help="the address of the service, up to the path template")
+    argument("sites", nargs="+", type=int, help="the site ids to ask for")
+    argument("--template", default=service.PATH_TEMPLATE, help="default: %(default)s")
+    argument("--parallelism", type=int, help="the most calls under way at once")
+    argument("--table", **table)
+    argument("--quarantine", **quarantine)
+
+    argument = command(load)
+    argument("responses", help="a Parquet file or folder of responses")
+    argument("--table", **table)
+    argument("--quarantine", **quarantine)
+
+    argument = command(stream)
+    argument("landing", help="the folder in which Parquet files of responses land")
+    argument("--every", help="keep running, and look for files this often, such as '1 minute'")
+
+    argument = command(backfill)
+    argument("folder", help="holds JSON-lines files in subfolders extract_date=YYYY-MM-DD")
+
+    argument = command(adopt)
+    argument("folder", help="holds departures_raw, departures_raw__notices and load_ledger")
+
+    argument = command(sites)
+    argument("catalogue", help="a Parquet file or folder of sites")
+
+    argument = command(build)
+    argument("--reports", action="store_true", help="also build the histories, dimensions and reports")
+    argument("--network", action="store_true", help="also build the network analyses")
+
+    command(test)
+
+    argument = command(tidy)
+    argument("--table", **table)
+
+    argument = command(show)
+    argument("layer", choices=LAYERS)
+    argument("name")
     return parser
 
 

@@ -80,8 +80,8 @@ def member(value: str, keys: Sequence[str], as_type: str = "variant") -> str:
     for key in keys:
         if '"' in key:
             # Variant paths have no escapes, so such a key is looked up in a map instead.
-            value = f"try_element_at(try_variant_get({value}, {literal('$' + steps)}, 'map<string,variant>'), {literal(key)})"
-            steps = ""
+            members = f"try_variant_get({value}, {literal('$' + steps)}, 'map<string,variant>')"
+            value, steps = f"try_element_at({members}, {literal(key)})", ""
         else:
             steps += f'["{key}"]'
     if not steps and as_type == "variant":
@@ -142,7 +142,8 @@ def type_of(value: str) -> str:
 def kind_of(value: str, json_type: str) -> str:
     """`json_type`, but with the two kinds of ISO date-time told from other text, and `empty` for an empty array."""
     times_in_text = " ".join(
-        f"WHEN CAST({value} AS STRING) RLIKE {literal(pattern)} THEN '{kind}'" for kind, pattern in TIME_PATTERNS.items()
+        f"WHEN CAST({value} AS STRING) RLIKE {literal(pattern)} THEN '{kind}'"
+        for kind, pattern in TIME_PATTERNS.items()
     )
     return f"""
         CASE

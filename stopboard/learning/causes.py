@@ -45,7 +45,10 @@ UNEXPLAINED = "unexplained"
 # Notices from this level up concern a line, and not the facilities of a site.
 LINE_LEVEL = 3
 
-_OWN_WORDS = r"(?U)\b(?:because of|caused by|due to|owing to|på grund av|pga) (?:(?:an?|the|en|ett) )?(.+?)(?: (?:at|near|vid) |[.,;:!]|$)"
+_OWN_WORDS = (
+    r"(?U)\b(?:because of|caused by|due to|owing to|på grund av|pga) (?:(?:an?|the|en|ett) )?"
+    r"(.+?)(?: (?:at|near|vid) |[.,;:!]|$)"
+)
 
 
 def stated_cause(message: Column, keywords: Mapping[str, str] = KEYWORDS) -> Column:
@@ -55,18 +58,26 @@ def stated_cause(message: Column, keywords: Mapping[str, str] = KEYWORDS) -> Col
 
 
 def label_notices(notices: DataFrame, raw: DataFrame, keywords: Mapping[str, str] = KEYWORDS) -> DataFrame:
-    """The notices of each departure and hour, with the `wording` (a hash), the `cause`, and whether it is `inferred`."""
+    """The notices of each departure and hour, with a hash of the `wording`, and the `cause`, stated or `inferred`."""
     worded = notices.where("trim(message) <> ''").withColumn("digest", F.sha2("message", 256))
     # Each distinct message is cleaned and matched once, and only its hash travels further.
     messages = materialize(
         worded.select("digest", "message")
         .distinct()
         .withColumn("message", clean_message())
-        .select("digest", F.xxhash64("message").alias("wording"), stated_cause(F.col("message"), keywords).alias("stated"))
+        .select(
+            "digest", F.xxhash64("message").alias("wording"), stated_cause(F.col("message"), keywords).alias("stated")
+        )
     )
     mentions = materialize(
         worded.join(sightings(raw, "line_id"), F.col("_parent_id") == F.col("row_id"))
-        .select(*KEY, "line_id", period_number("seen_at", HOUR).alias("hour"), "digest", (F.col("level") >= LINE_LEVEL).alias("on_line"))
+        .select(
+            *KEY,
+            "line_id",
+            period_number("seen_at", HOUR).alias("hour"),
+            "digest",
+            (F.col("level") >= LINE_LEVEL).alias("on_line"),
+        )
         .distinct()
         .join(messages, "digest")
         .drop("digest")
@@ -81,7 +92,10 @@ def label_notices(notices: DataFrame, raw: DataFrame, keywords: Mapping[str, str
     )
     borrowed = "IF(stated IS NULL AND on_line IS NOT FALSE, likely, NULL)"
     return lookup(mentions, nearby, ["line_id", "hour"], "left").selectExpr(
-        *KEY, "wording", f"coalesce(stated, {borrowed}, '{UNEXPLAINED}') AS cause", f"{borrowed} IS NOT NULL AS inferred"
+        *KEY,
+        "wording",
+        f"coalesce(stated, {borrowed}, '{UNEXPLAINED}') AS cause",
+        f"{borrowed} IS NOT NULL AS inferred",
     )
 
 

@@ -52,7 +52,10 @@ def examples(raw: DataFrame, notices: DataFrame, recent_days: int = 3) -> Split:
             F.max(in_sighting_order("delay_s", "cancelled")).alias("last"),
         )
         .where("first.seen_at < last.seen_at")
-        .withColumn("cutoff", raw.selectExpr(f"CAST(date_sub(CAST(max(_ingested_at) AS DATE), {recent_days}) AS TIMESTAMP_NTZ)").scalar())
+        .withColumn(
+            "cutoff",
+            raw.selectExpr(f"CAST(date_sub(CAST(max(_ingested_at) AS DATE), {recent_days}) AS TIMESTAMP_NTZ)").scalar(),
+        )
         .selectExpr(
             *KEY,
             "first.row_id AS _row_id",
@@ -84,7 +87,9 @@ def _with_features(pairs: DataFrame, *, by_lead_time: bool) -> DataFrame:
     terms += [f"{term} * lead" for term in terms] if by_lead_time else []
     minutes_left = F.floor(seconds_between("seen_at", "scheduled") / MINUTE)
     lead = F.least(F.lit(30), F.greatest(F.lit(0), minutes_left)) / 30
-    return pairs.withColumn("lead", lead).withColumn("features", array_to_vector(F.expr(f"array(lead, {', '.join(terms)})")))
+    return pairs.withColumn("lead", lead).withColumn(
+        "features", array_to_vector(F.expr(f"array(lead, {', '.join(terms)})"))
+    )
 
 
 def forecast_delays(pairs: Split, model_path: str) -> DataFrame:
@@ -120,10 +125,18 @@ def score_cancellations(pairs: Split, model_path: str) -> DataFrame:
         scored = running.recent.withColumn("risk", F.lit(share))
     else:
         # Equal examples become one weighted row, so the repeated passes of the fit do not grow with the history.
-        counted = _with_features(running.training, by_lead_time=False).groupBy("features", F.expr("IF(cancelled, 1D, 0D) AS label")).count()
-        learner = GeneralizedLinearRegression(family="binomial", weightCol="count", predictionCol="risk", regParam=0.01, tol=1e-3)
+        counted = (
+            _with_features(running.training, by_lead_time=False)
+            .groupBy("features", F.expr("IF(cancelled, 1D, 0D) AS label"))
+            .count()
+        )
+        learner = GeneralizedLinearRegression(
+            family="binomial", weightCol="count", predictionCol="risk", regParam=0.01, tol=1e-3
+        )
         learner.fit(materialize(counted)).save(model_path)
-        scored = GeneralizedLinearRegressionModel.load(model_path).transform(_with_features(running.recent, by_lead_time=False))
+        scored = GeneralizedLinearRegressionModel.load(model_path).transform(
+            _with_features(running.recent, by_lead_time=False)
+        )
     return scored.select(*KEY, "cancelled", "risk")
 
 

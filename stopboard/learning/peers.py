@@ -34,7 +34,10 @@ def fit_centres(profiles: DataFrame, n_clusters: int = 5) -> DataFrame:
 
     The best of several seeded starts is kept. The rows are put in a fixed order first, so a repeat gives the same.
     """
-    moments = (f"(avg({sql}) AS mean, IF(min({sql}) = max({sql}), 0, stddev_pop({sql})) AS deviation)" for sql in FEATURES.values())
+    moments = (
+        f"(avg({sql}) AS mean, IF(min({sql}) = max({sql}), 0, stddev_pop({sql})) AS deviation)"
+        for sql in FEATURES.values()
+    )
     n_sites, *scales = profiles.selectExpr("count(*)", *moments).first()
     centres = []
     if n_sites:
@@ -54,7 +57,9 @@ def fit_centres(profiles: DataFrame, n_clusters: int = 5) -> DataFrame:
         for cluster_no, centre in enumerate(centres)
         for feature, coordinate, scale in zip(FEATURES, centre, scales, strict=True)
     ]
-    return profiles.sparkSession.createDataFrame(rows, "cluster_no INT, feature STRING, centre DOUBLE, mean DOUBLE, deviation DOUBLE")
+    return profiles.sparkSession.createDataFrame(
+        rows, "cluster_no INT, feature STRING, centre DOUBLE, mean DOUBLE, deviation DOUBLE"
+    )
 
 
 def _scaled(sql: str, mean: float, deviation: float) -> str:
@@ -65,6 +70,10 @@ def assign_clusters(profiles: DataFrame, centres: DataFrame) -> DataFrame:
     """Add the `cluster_no` of the nearest centre. `centres` is the few rows that `fit_centres` gave."""
     distances: dict[int, list[str]] = {}
     for row in sorted(centres.collect()):
-        distances.setdefault(row.cluster_no, []).append(f"pow({_scaled(FEATURES[row.feature], row.mean, row.deviation)} - {row.centre}D, 2)")
+        distances.setdefault(row.cluster_no, []).append(
+            f"pow({_scaled(FEATURES[row.feature], row.mean, row.deviation)} - {row.centre}D, 2)"
+        )
     choices = ", ".join(f"({' + '.join(terms)} AS distance, {number} AS number)" for number, terms in distances.items())
-    return profiles.withColumn("cluster_no", F.expr(f"array_min(array({choices})).number" if choices else "CAST(NULL AS INT)"))
+    return profiles.withColumn(
+        "cluster_no", F.expr(f"array_min(array({choices})).number" if choices else "CAST(NULL AS INT)")
+    )

@@ -1,4 +1,4 @@
-"""What the marts hold, stated independently in DuckDB SQL over the landed tables. Tests compare the two."""
+"""What the marts hold, stated independently in DuckDB SQL. Tests compare the two."""
 
 from stopboard.warehouse.duckdb_sql import DEPARTURES, percentile, seconds
 
@@ -20,7 +20,8 @@ LINE_TREND = f"""
         SELECT line_id, scheduled::DATE AS service_date, count(*) AS n_timed, count(*) FILTER (delay_s > 60) AS n_late
         FROM departures WHERE {_TIMED} AND line_id IS NOT NULL GROUP BY ALL
     )
-    SELECT d.line_id, d.service_date, d.n_timed, d.n_late / d.n_timed AS late_share, sum(w.n_late) / sum(w.n_timed) AS late_share_7d,
+    SELECT d.line_id, d.service_date, d.n_timed, d.n_late / d.n_timed AS late_share,
+           sum(w.n_late) / sum(w.n_timed) AS late_share_7d,
            d.n_late / d.n_timed - any_value(b.n_late / b.n_timed) AS week_change
     FROM daily d
     JOIN daily w ON w.line_id = d.line_id AND w.service_date BETWEEN d.service_date - 6 AND d.service_date
@@ -30,7 +31,8 @@ LINE_TREND = f"""
 DELAY_PERCENTILES = f"""
     WITH {DEPARTURES}
     SELECT transport_mode, isodow(scheduled)::INT AS weekday_no, hour(scheduled)::INT AS hour_no, count(*) AS n_timed,
-           {percentile("delay_s", 50)} AS p50_s, {percentile("delay_s", 90)} AS p90_s, {percentile("delay_s", 99)} AS p99_s
+           {percentile("delay_s", 50)} AS p50_s, {percentile("delay_s", 90)} AS p90_s,
+           {percentile("delay_s", 99)} AS p99_s
     FROM departures WHERE {_TIMED} GROUP BY 1, 2, 3"""
 
 WORST_SITES = f"""
@@ -41,7 +43,9 @@ WORST_SITES = f"""
         FROM departures WHERE scheduled IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 10
     )
     SELECT service_date,
-           (row_number() OVER (PARTITION BY service_date ORDER BY disrupted_share DESC, n_departures DESC, site_id))::INT AS place,
+           (row_number() OVER (
+               PARTITION BY service_date ORDER BY disrupted_share DESC, n_departures DESC, site_id
+           ))::INT AS place,
            site_id, site_name, n_departures, n_disrupted, disrupted_share
     FROM daily LEFT JOIN transit_sites USING (site_id) QUALIFY place <= 10"""
 
@@ -50,10 +54,12 @@ DELAY_ANOMALIES = f"""
     timed AS (SELECT * FROM departures WHERE {_TIMED} AND line_id IS NOT NULL),
     usual AS (SELECT line_id, {percentile("delay_s", 50)} AS usual_s FROM timed GROUP BY 1),
     spread AS (
-        SELECT line_id, usual_s, {percentile("abs(delay_s - usual_s)", 50)} AS spread_s FROM timed JOIN usual USING (line_id) GROUP BY 1, 2
+        SELECT line_id, usual_s, {percentile("abs(delay_s - usual_s)", 50)} AS spread_s
+        FROM timed JOIN usual USING (line_id) GROUP BY 1, 2
     ),
     hourly AS (
-        SELECT line_id, date_trunc('hour', scheduled) AS hour_start, count(*) AS n_timed, {percentile("delay_s", 50)} AS median_s
+        SELECT line_id, date_trunc('hour', scheduled) AS hour_start, count(*) AS n_timed,
+               {percentile("delay_s", 50)} AS median_s
         FROM timed GROUP BY 1, 2
     )
     SELECT * FROM hourly JOIN spread USING (line_id)
@@ -61,17 +67,20 @@ DELAY_ANOMALIES = f"""
 
 HEADWAY_REGULARITY = f"""
     WITH {DEPARTURES},
-    routed AS (SELECT * FROM departures WHERE line_id IS NOT NULL AND direction_code IS NOT NULL AND scheduled IS NOT NULL),
+    routed AS (
+        SELECT * FROM departures WHERE line_id IS NOT NULL AND direction_code IS NOT NULL AND scheduled IS NOT NULL
+    ),
     planned_gaps AS (
-        SELECT *, {seconds("lag(scheduled) OVER (PARTITION BY site_id, line_id, direction_code ORDER BY scheduled)", "scheduled")} AS gap
-        FROM routed
+        SELECT *, {seconds("lag(scheduled) OVER in_turn", "scheduled")} AS gap
+        FROM routed WINDOW in_turn AS (PARTITION BY site_id, line_id, direction_code ORDER BY scheduled)
     ),
     real_gaps AS (
         SELECT *, {seconds("lag(due) OVER (PARTITION BY site_id, line_id, direction_code ORDER BY due)", "due")} AS gap
         FROM routed WHERE NOT cancelled
     ),
     planned AS (
-        SELECT site_id, line_id, direction_code, avg(gap) AS mean_gap, sum(gap * gap) / nullif(2 * sum(gap), 0) AS planned_wait_s
+        SELECT site_id, line_id, direction_code, avg(gap) AS mean_gap,
+               sum(gap * gap) / nullif(2 * sum(gap), 0) AS planned_wait_s
         FROM planned_gaps WHERE gap <= 3600 GROUP BY ALL
     )
     SELECT site_id, line_id, direction_code, count(*) AS n_gaps, count(*) FILTER (gap < mean_gap / 2) AS n_bunched,
@@ -80,7 +89,10 @@ HEADWAY_REGULARITY = f"""
 
 MISSED_CONNECTIONS = f"""
     WITH {DEPARTURES},
-    usable AS (SELECT * FROM departures WHERE scheduled IS NOT NULL AND transport_mode IN ('BUS', 'METRO', 'TRAM', 'TRAIN', 'SHIP')),
+    usable AS (
+        SELECT * FROM departures
+        WHERE scheduled IS NOT NULL AND transport_mode IN ('BUS', 'METRO', 'TRAM', 'TRAIN', 'SHIP')
+    ),
     changes AS (
         SELECT f.site_id, f.transport_mode AS from_mode, c.transport_mode AS to_mode,
                c.cancelled OR c.due < f.due + INTERVAL 120 SECONDS AS missed
@@ -88,9 +100,12 @@ MISSED_CONNECTIONS = f"""
           ON c.site_id = f.site_id AND c.transport_mode <> f.transport_mode
          AND c.scheduled BETWEEN f.scheduled + INTERVAL 120 SECONDS AND f.scheduled + INTERVAL 900 SECONDS
         WHERE NOT f.cancelled
-        QUALIFY row_number() OVER (PARTITION BY f.site_id, f.departure_id, c.transport_mode ORDER BY c.scheduled, c.departure_id) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY f.site_id, f.departure_id, c.transport_mode ORDER BY c.scheduled, c.departure_id
+        ) = 1
     )
-    SELECT site_id, from_mode, to_mode, count(*) AS n_connections, count(*) FILTER (missed) AS n_missed FROM changes GROUP BY ALL"""
+    SELECT site_id, from_mode, to_mode, count(*) AS n_connections, count(*) FILTER (missed) AS n_missed
+    FROM changes GROUP BY ALL"""
 
 CROWDING_BY_HOUR = f"""
     WITH {DEPARTURES},
@@ -108,7 +123,8 @@ PEAK_VEHICLES = f"""
     WITH {DEPARTURES},
     journeys AS (
         SELECT journey_id, min(transport_mode) AS transport_mode, min(due) AS starts, max(due) AS ends
-        FROM departures d WHERE journey_id IS NOT NULL AND d.transport_mode IS NOT NULL AND due IS NOT NULL AND NOT cancelled
+        FROM departures d
+        WHERE journey_id IS NOT NULL AND d.transport_mode IS NOT NULL AND due IS NOT NULL AND NOT cancelled
         GROUP BY journey_id
     ),
     counted AS (
@@ -134,7 +150,9 @@ PREDICTION_ACCURACY = f"""
 
 CANCELLATION_WARNING = f"""
     WITH {DEPARTURES},
-    announced AS (SELECT site_id, departure_id, min(seen_at) AS announced_at FROM sightings WHERE cancelled GROUP BY ALL),
+    announced AS (
+        SELECT site_id, departure_id, min(seen_at) AS announced_at FROM sightings WHERE cancelled GROUP BY ALL
+    ),
     warned AS (
         SELECT line_id, cancelled, CASE WHEN cancelled THEN {seconds("announced_at", "scheduled")} END AS warning_s
         FROM departures JOIN announced USING (site_id, departure_id)

@@ -20,9 +20,14 @@ def prediction_accuracy(raw: DataFrame) -> DataFrame:
         .where(F.col("expected").isNotNull() & ~is_cancelled() & (F.col("first_seen") < F.col("last_seen")))
         .selectExpr(*KEY, "transport_mode", "last_seen", "expected AS final")
     )
-    forecasts = lookup(sightings(raw, "expected").where("expected IS NOT NULL"), finals, KEY).where("seen_at < last_seen")
+    forecasts = (
+        lookup(sightings(raw, "expected").where("expected IS NOT NULL"), finals, KEY)
+        .where("seen_at < last_seen")
+    )
     return (
-        forecasts.withColumns({"error_s": seconds_between("final", "expected"), "lead_s": seconds_between("seen_at", "expected")})
+        forecasts.withColumns(
+            {"error_s": seconds_between("final", "expected"), "lead_s": seconds_between("seen_at", "expected")}
+        )
         .groupBy("transport_mode", F.expr("CAST(least(30, greatest(0, lead_s DIV 300 * 5)) AS INT) AS lead_min"))
         .agg(
             F.count("*").alias("n_forecasts"),
@@ -46,7 +51,9 @@ def cancellation_warning(raw: DataFrame, short_s: int = 5 * MINUTE) -> DataFrame
         F.count_if(~is_cancelled()).alias("n_withdrawn"),
         F.count_if(F.col("warning_s") < short_s).alias("n_short_warning"),
     )
-    medians = exact_percentiles(announced.where("warning_s IS NOT NULL"), ["line_id"], {"median_warning_s": ("warning_s", 50)})
+    medians = exact_percentiles(
+        announced.where("warning_s IS NOT NULL"), ["line_id"], {"median_warning_s": ("warning_s", 50)}
+    )
     return lookup(counts, medians.drop("n"), ["line_id"], "left")
 
 
@@ -68,9 +75,11 @@ def platform_changes(raw: DataFrame, short_s: int = 5 * MINUTE) -> DataFrame:
 
 def vanished_departures(raw: DataFrame, margin_s: int = 2 * MINUTE) -> DataFrame:
     """Departures that were neither cancelled nor nearly due, but were gone when their line was next on the board."""
-    polls = raw.where("line__id IS NOT NULL").selectExpr("_site_id AS site_id", "line__id AS line_id", "_ingested_at AS missing_at")
+    polls = raw.where("line__id IS NOT NULL").selectExpr(
+        "_site_id AS site_id", "line__id AS line_id", "_ingested_at AS missing_at"
+    )
     successors = with_previous(
-        polls.distinct(), Series.in_time(["site_id", "line_id"], "missing_at", chunk_seconds=MINUTE), "missing_at"
+        polls.distinct(), Series.in_time(["site_id", "line_id"], "missing_at"), "missing_at"
     ).selectExpr("site_id", "line_id", "previous.missing_at AS last_seen", "missing_at")
     pending = (
         latest(raw, "line_id", "scheduled", "expected", "state")

@@ -43,7 +43,9 @@ def cube(departures: DataFrame, sites: DataFrame) -> DataFrame:
         *(F.sum(name).alias(name) for name in counts),
         F.count_distinct("journey_id").alias("n_journeys"),
     )
-    return totals.selectExpr("rolled_up", *dimensions, *counts, "1 - try_divide(n_late, n_timed) AS on_time_share", "n_journeys")
+    return totals.selectExpr(
+        "rolled_up", *dimensions, *counts, "1 - try_divide(n_late, n_timed) AS on_time_share", "n_journeys"
+    )
 
 
 def line_trend(departures: DataFrame) -> DataFrame:
@@ -71,7 +73,10 @@ def percentiles_by_hour(departures: DataFrame) -> DataFrame:
         "transport_mode", "weekday(scheduled) + 1 AS weekday_no", "hour(scheduled) AS hour_no", "delay_s"
     )
     wanted = {f"p{p}_s": ("delay_s", p) for p in (50, 90, 99)}
-    return exact_percentiles(timed, ["transport_mode", "weekday_no", "hour_no"], wanted).withColumnRenamed("n", "n_timed")
+    return (
+        exact_percentiles(timed, ["transport_mode", "weekday_no", "hour_no"], wanted)
+        .withColumnRenamed("n", "n_timed")
+    )
 
 
 def worst_sites(departures: DataFrame, sites: DataFrame, places: int = 10, min_departures: int = 10) -> DataFrame:

@@ -103,4 +103,6 @@ def frequent_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def journey_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw rows of a repeatable tenth of all journeys."""
-    return summaries.journey_sample(landed.raw(spark, sf_dir)).select("_row_id", "journey__id", "_site_id", "_ingested_at")
+    return summaries.journey_sample(landed.raw(spark, sf_dir)).select(
+        "_row_id", "journey__id", "_site_id", "_ingested_at"
+    )

@@ -26,7 +26,7 @@ def headway_regularity(departures: DataFrame, longest_gap_s: int = HOUR) -> Data
     )
     # Counting equal gaps leaves a stop with at most one row per second of the longest gap.
     gaps = (
-        with_previous(times, Series.in_time([*stop, "is_real"], "time", chunk_seconds=MINUTE), "time")
+        with_previous(times, Series.in_time([*stop, "is_real"], "time"), "time")
         .withColumn("gap_s", seconds_between("previous.time", "time"))
         .where(F.col("gap_s") <= longest_gap_s)
         .groupBy(*stop, "gap_s")
@@ -49,7 +49,9 @@ def headway_regularity(departures: DataFrame, longest_gap_s: int = HOUR) -> Data
     )
 
 
-def missed_connections(departures: DataFrame, change_s: int = 2 * MINUTE, longest_wait_s: int = 15 * MINUTE) -> DataFrame:
+def missed_connections(
+    departures: DataFrame, change_s: int = 2 * MINUTE, longest_wait_s: int = 15 * MINUTE
+) -> DataFrame:
     """How often a planned change from one mode to another fails at each site.
 
     A rider plans on the other mode's first departure that leaves `change_s` to make the change. That is found with
@@ -57,7 +59,14 @@ def missed_connections(departures: DataFrame, change_s: int = 2 * MINUTE, longes
     """
     usable = departures.where(F.col("scheduled").isNotNull() & F.col("transport_mode").isin(*MODES))
     calls = materialize(
-        usable.select("site_id", "transport_mode", "scheduled", "departure_id", due().alias("due"), is_cancelled().alias("cancelled"))
+        usable.select(
+            "site_id",
+            "transport_mode",
+            "scheduled",
+            "departure_id",
+            due().alias("due"),
+            is_cancelled().alias("cancelled"),
+        )
     )
     offered = calls.withColumnRenamed("transport_mode", "to_mode")
     modes = calls.groupBy("site_id").agg(F.collect_set("transport_mode").alias("modes"))
@@ -91,7 +100,9 @@ def crowding_by_hour(departures: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_reported"),
             F.expr(f"count_if({crowded}) / count(*) AS crowded_share"),
-            F.expr(f"avg(delay_s) FILTER (WHERE {crowded}) - avg(delay_s) FILTER (WHERE NOT {crowded}) AS extra_delay_s"),
+            F.expr(
+                f"avg(delay_s) FILTER (WHERE {crowded}) - avg(delay_s) FILTER (WHERE NOT {crowded}) AS extra_delay_s"
+            ),
         )
     )
 
@@ -113,7 +124,9 @@ def peak_vehicles(departures: DataFrame) -> DataFrame:
         .agg(F.sum("change").alias("change"), F.expr("count_if(change = 1) AS n_starts"))
     )
     return (
-        with_running_sum(changes, Series.in_time(["transport_mode"], "time", chunk_seconds=HOUR), F.col("change"), "running")
+        with_running_sum(
+            changes, Series.in_time(["transport_mode"], "time", chunk_seconds=HOUR), F.col("change"), "running"
+        )
         .where("n_starts > 0")
         .groupBy("transport_mode", F.expr("CAST(time AS DATE) AS service_date"))
         .agg(

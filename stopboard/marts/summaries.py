@@ -22,7 +22,8 @@ def site_lines(raw: DataFrame) -> DataFrame:
 
 def daily_sketches(raw: DataFrame) -> DataFrame:
     """Per mode and ingestion date: the row count, and mergeable sketches of the journeys and sites seen."""
-    return raw.groupBy(F.expr("line__transport_mode AS transport_mode"), F.expr("CAST(_ingested_at AS DATE) AS ingest_date")).agg(
+    date = F.col("_ingested_at").cast("date").alias("ingest_date")
+    return raw.groupBy(F.col("line__transport_mode").alias("transport_mode"), date).agg(
         F.count("*").alias("n_rows"),
         F.hll_sketch_agg("journey__id", _SKETCH_BITS).alias("journeys"),
         F.hll_sketch_agg("_site_id", _SKETCH_BITS).alias("sites"),

@@ -1,4 +1,4 @@
-"""What the checks return, stated independently in DuckDB SQL over the landed tables. Tests compare the two."""
+"""What the checks return, stated independently in DuckDB SQL. Tests compare the two."""
 
 from stopboard.operators.duckdb_sql import NODES, RESPONSES
 from stopboard.warehouse.duckdb_sql import percentile, seconds
@@ -9,7 +9,8 @@ FAILED_REQUESTS = """
            CASE WHEN request_id NOT IN (SELECT request_id FROM site_responses) THEN 'missing'
                 WHEN request_id IN (SELECT request_id FROM site_responses WHERE status IS NULL) THEN 'timeout'
                 ELSE 'http_error' END AS cause,
-           (SELECT min(fetched_at) FROM answered a WHERE a.site_id = r.site_id AND fetched_at > requested_at) AS recovered_at
+           (SELECT min(fetched_at) FROM answered a WHERE a.site_id = r.site_id
+               AND fetched_at > requested_at) AS recovered_at
     FROM site_requests r WHERE site_id IS NOT NULL AND request_id NOT IN (SELECT request_id FROM answered)"""
 
 FEED_OUTAGES = f"""
@@ -18,7 +19,8 @@ FEED_OUTAGES = f"""
         SELECT *, count(*) FILTER (verdict = 'ok') OVER in_time AS n_good, lead(fetched_at) OVER in_time AS next_at
         FROM judged WINDOW in_time AS (PARTITION BY site_id ORDER BY fetched_at, request_id)
     )
-    SELECT site_id, first(request_id ORDER BY fetched_at, request_id) AS first_request_id, min(fetched_at) AS started_at,
+    SELECT site_id, first(request_id ORDER BY fetched_at, request_id) AS first_request_id,
+           min(fetched_at) AS started_at,
            last(next_at ORDER BY fetched_at, request_id) AS ended_at, count(*) AS n_responses,
            count(*) FILTER (status IS NULL) AS n_timeouts
     FROM numbered WHERE verdict <> 'ok' GROUP BY site_id, n_good"""
@@ -32,7 +34,8 @@ FROZEN_BOARDS = f"""
     )
     SELECT site_id, first(request_id ORDER BY fetched_at, request_id) AS first_request_id, min(fetched_at) AS first_at,
            max(fetched_at) AS last_at, count(*) AS n_responses, max(len(items)) AS n_departures
-    FROM islands GROUP BY site_id, body, island HAVING n_departures > 0 AND last_at >= first_at + INTERVAL 300 SECONDS"""
+    FROM islands
+    GROUP BY site_id, body, island HAVING n_departures > 0 AND last_at >= first_at + INTERVAL 300 SECONDS"""
 
 SCHEMA_DRIFT = f"""
     WITH {NODES},
@@ -46,7 +49,8 @@ SCHEMA_DRIFT = f"""
     ),
     debuts AS (SELECT path, json_type, min(seen_on) AS first_seen FROM seen GROUP BY ALL)
     SELECT extract_date, path, json_type,
-           CASE WHEN max(seen_on) < extract_date THEN 'vanished' WHEN first_seen = extract_date THEN 'new' ELSE 'returned' END AS change_kind,
+           CASE WHEN max(seen_on) < extract_date THEN 'vanished' WHEN first_seen = extract_date THEN 'new'
+                ELSE 'returned' END AS change_kind,
            max(n_records) AS n_records
     FROM steps JOIN seen ON seen_on IN (extract_date, day_before) JOIN debuts USING (path, json_type)
     GROUP BY extract_date, path, json_type, first_seen HAVING count(*) = 1"""
@@ -58,7 +62,9 @@ QUALITY_TESTS = """
                state NOT IN ('EXPECTED', 'ATSTOP', 'CANCELLED', 'UNTRACKED') AS state_unknown,
                line__transport_mode NOT IN ('BUS', 'METRO', 'TRAM', 'TRAIN', 'SHIP') AS mode_unknown,
                abs(epoch_us(expected) - epoch_us(scheduled)) > 21600000000 AS delay_implausible,
-               count(departure_id) OVER (PARTITION BY _load_id, _site_id, _ingested_at, departure_id) > 1 AS sighting_repeated,
+               count(departure_id) OVER (
+                   PARTITION BY _load_id, _site_id, _ingested_at, departure_id
+               ) > 1 AS sighting_repeated,
                _site_id NOT IN (SELECT site_id FROM transit_sites) AS site_unlisted,
                _load_id NOT IN (SELECT load_id FROM load_ledger) AS load_unfinished
         FROM departures_raw
@@ -79,11 +85,14 @@ COLUMN_PROFILE = """
     ),
     counted AS (
         SELECT column_name, text, count(*) AS n
-        FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM timed) ON COLUMNS(*) INTO NAME column_name VALUE text) GROUP BY ALL
+        FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM timed) ON COLUMNS(*) INTO NAME column_name VALUE text)
+        GROUP BY ALL
     )
-    SELECT column_name, ((SELECT count(*) FROM timed) - coalesce(sum(n), 0))::BIGINT AS n_nulls, count(text) AS n_distinct,
+    SELECT column_name, ((SELECT count(*) FROM timed) - coalesce(sum(n), 0))::BIGINT AS n_nulls,
+           count(text) AS n_distinct,
            first(text ORDER BY n DESC, text) AS top_value, coalesce(max(n), 0) AS top_count
-    FROM (SELECT column_name FROM (DESCRIBE departures_raw)) LEFT JOIN counted USING (column_name) GROUP BY column_name"""
+    FROM (SELECT column_name FROM (DESCRIBE departures_raw)) LEFT JOIN counted USING (column_name)
+    GROUP BY column_name"""
 
 SITE_FRESHNESS = f"""
     WITH polls AS (

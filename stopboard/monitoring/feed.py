@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stopboard.functions import json
 from stopboard.functions.times import HOUR, MINUTE, seconds
 from stopboard.operators.census import infer_schema
+from stopboard.operators.execution import lookup
 from stopboard.operators.ordered import Series, collapse_runs, join_next
 from stopboard.operators.responses import RECORDS_KEY, decode_json, is_answered, validate_responses
 from stopboard.storage.merge import partition_values
@@ -17,18 +18,14 @@ from stopboard.storage.scratch import materialize
 def failed_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """The requests without a usable status, their `cause`, and when the site was next fetched; null if not yet."""
     statuses = responses.select("request_id", "status", is_answered().alias("answered")).distinct()
+    cause = "CASE WHEN answered IS NULL THEN 'missing' WHEN status IS NULL THEN 'timeout' ELSE 'http_error' END"
     failed = (
         requests.where("site_id IS NOT NULL")
         .join(statuses, "request_id", "left")
         .where("answered IS NOT TRUE")
-        .selectExpr(
-            "request_id",
-            "site_id",
-            "requested_at AS time",
-            "CASE WHEN answered IS NULL THEN 'missing' WHEN status IS NULL THEN 'timeout' ELSE 'http_error' END AS cause",
-        )
+        .selectExpr("request_id", "site_id", "requested_at AS time", f"{cause} AS cause")
     )
-    fetches = responses.where(is_answered()).selectExpr("site_id", "fetched_at AS time")
+    fetches = responses.where(is_answered()).selectExpr("site_id", "fetched_at AS time").distinct()
     return join_next(failed, fetches, Series.in_time(["site_id"], "time")).selectExpr(
         "request_id", "site_id", "time AS requested_at", "cause", "next.time AS recovered_at"
     )
@@ -37,7 +34,9 @@ def failed_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
 def outages(responses: DataFrame) -> DataFrame:
     """The spells in which a site gave only bad responses. Those of one spell share their next good response."""
     place = ["site_id", "fetched_at", "request_id"]
-    judged = materialize(validate_responses(responses).selectExpr(*place, "status", "verdict = 'ok' AS good").distinct())
+    judged = materialize(
+        validate_responses(responses).selectExpr(*place, "status", "verdict = 'ok' AS good").distinct()
+    )
     in_time = Series.in_time(["site_id"], "fetched_at", "request_id")
     return (
         join_next(judged.where("NOT good"), judged.where("good").select(*place), in_time)
@@ -67,12 +66,14 @@ def frozen_boards(responses: DataFrame, min_seconds: int = 5 * MINUTE) -> DataFr
     digests = answered.selectExpr("site_id", "fetched_at", "request_id", "unhex(sha2(body, 256)) AS digest").distinct()
     spells = (
         collapse_runs(digests, Series.in_time(["site_id"], "fetched_at", "request_id", chunk_seconds=HOUR), "digest")
-        .selectExpr("site_id", "first.request_id", "first.fetched_at AS first_at", "last.fetched_at AS last_at", "n_rows")
+        .selectExpr(
+            "site_id", "first.request_id", "first.fetched_at AS first_at", "last.fetched_at AS last_at", "n_rows"
+        )
         .where(F.col("last_at") >= F.col("first_at") + seconds(min_seconds))
     )
     n_departures = f"CAST(array_size({json.member('document', [RECORDS_KEY], 'array<struct<>>')}) AS BIGINT)"
     return (
-        decode_json(spells.join(answered.select("request_id", "body"), "request_id"), strict=False)
+        decode_json(lookup(answered.select("request_id", "body"), spells, ["request_id"]), strict=False)
         .selectExpr(
             "site_id",
             "request_id AS first_request_id",
@@ -92,7 +93,9 @@ def schema_drift(records: DataFrame) -> DataFrame:
     census = materialize(infer_schema(dated, ["day"], with_root=True))
     days = sorted(partition_values(census, "day"))
     calendar = F.lit(days).cast("array<date>")
-    seen = census.where("path IS NOT NULL AND json_type <> 'null'").withColumn("day_no", F.array_position(calendar, F.col("day")))
+    seen = census.where("path IS NOT NULL AND json_type <> 'null'").withColumn(
+        "day_no", F.array_position(calendar, F.col("day"))
+    )
 
     # A field has one row per day, and each row can tell of the field's arrival and of its departure.
     by_day = Window.partitionBy("path", "json_type").orderBy("day_no")
@@ -103,7 +106,13 @@ def schema_drift(records: DataFrame) -> DataFrame:
             "next_day": F.get(calendar, F.col("day_no").cast("int")),
         }
     )
-    arrival = "CASE WHEN day_no = 1 THEN NULL WHEN before IS NULL THEN 'new' WHEN before < day_no - 1 THEN 'returned' END"
+    arrival = (
+        "CASE WHEN day_no = 1 THEN NULL WHEN before IS NULL THEN 'new' WHEN before < day_no - 1 THEN 'returned' END"
+    )
     departure = "IF(next_day IS NULL OR after <=> day_no + 1, NULL, 'vanished')"
-    changes = neighbours.selectExpr("*", f"stack(2, day, {arrival}, next_day, {departure}) AS (extract_date, change_kind)")
-    return changes.where("change_kind IS NOT NULL").select("extract_date", "path", "json_type", "change_kind", "n_records")
+    changes = neighbours.selectExpr(
+        "*", f"stack(2, day, {arrival}, next_day, {departure}) AS (extract_date, change_kind)"
+    )
+    return changes.where("change_kind IS NOT NULL").select(
+        "extract_date", "path", "json_type", "change_kind", "n_records"
+    )

@@ -131,7 +131,7 @@ def site_freshness(raw: DataFrame, sites: DataFrame, stale_after_s: int = 6 * HO
             "last_poll",
             "age_s",
             "longest_gap_s",
-            f"CASE WHEN age_s IS NULL THEN 'never' WHEN age_s > {stale_after_s} THEN 'stale' ELSE 'fresh' END AS freshness",
+            f"IF(age_s IS NULL, 'never', IF(age_s > {stale_after_s}, 'stale', 'fresh')) AS freshness",
         )
     )
 

@@ -1,4 +1,4 @@
-"""What the network analyses return, stated independently in DuckDB SQL over the landed tables. Tests compare the two."""
+"""What the network analyses return, stated independently in DuckDB SQL. Tests compare the two."""
 
 from stopboard.warehouse.duckdb_sql import CALLS, seconds
 
@@ -19,7 +19,8 @@ def _components(name: str, nodes: str, edges: str) -> str:
         SELECT node, node FROM {nodes}
         UNION ALL
         SELECT dst, min(changed.smallest)
-        FROM {name}_labels changed JOIN {name}_edges ON src = changed.node JOIN recurring.{name}_labels known ON known.node = dst
+        FROM {name}_labels changed JOIN {name}_edges ON src = changed.node
+        JOIN recurring.{name}_labels known ON known.node = dst
         WHERE changed.smallest < known.smallest GROUP BY dst
     ),
     {name} AS (SELECT *, count(*) OVER (PARTITION BY smallest) AS size FROM {name}_labels)"""
@@ -67,7 +68,9 @@ EARLIEST_ARRIVALS = f"""
 DELAY_CHAINS = f"""
     WITH RECURSIVE {CALLS},
     followed AS (
-        SELECT *, lead(departures) OVER (PARTITION BY site_id, line_id, direction_code ORDER BY scheduled, departure_id) AS behind
+        SELECT *, lead(departures) OVER (
+                   PARTITION BY site_id, line_id, direction_code ORDER BY scheduled, departure_id
+               ) AS behind
         FROM departures WHERE scheduled IS NOT NULL AND line_id IS NOT NULL AND direction_code IS NOT NULL
     ),
     knock_ons AS (
@@ -97,5 +100,9 @@ INTERCHANGES = f"""
             sin((a.phi - b.phi) / 2) ** 2 + cos(a.phi) * cos(b.phi) * sin((a.lam - b.lam) / 2) ** 2))) <= 300
     ),
     {_components("clusters", "listed", "walks")},
-    served AS (SELECT smallest, count(DISTINCT line__id) AS n_lines FROM clusters LEFT JOIN departures_raw ON _site_id = node GROUP BY 1)
-    SELECT node AS site_id, smallest AS interchange_id, size AS n_sites, n_lines FROM clusters JOIN served USING (smallest)"""
+    served AS (
+        SELECT smallest, count(DISTINCT line__id) AS n_lines
+        FROM clusters LEFT JOIN departures_raw ON _site_id = node GROUP BY 1
+    )
+    SELECT node AS site_id, smallest AS interchange_id, size AS n_sites, n_lines
+    FROM clusters JOIN served USING (smallest)"""

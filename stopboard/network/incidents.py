@@ -12,7 +12,9 @@ from stopboard.operators.ordered import Series, with_previous
 from stopboard.warehouse.journeys import CALL_ORDER, legs
 
 
-def delay_chains(departures: DataFrame, delayed_after_s: int = 3 * MINUTE, follows_within_s: int = 30 * MINUTE) -> DataFrame:
+def delay_chains(
+    departures: DataFrame, delayed_after_s: int = 3 * MINUTE, follows_within_s: int = 30 * MINUTE
+) -> DataFrame:
     """Groups of badly delayed departures that follow each other in a journey, or on one line at one stop.
 
     A group is named by its first departure. `departures` is read several times.
@@ -24,11 +26,13 @@ def delay_chains(departures: DataFrame, delayed_after_s: int = 3 * MINUTE, follo
     stop = ["site_id", "line_id", "direction_code"]
     followers = with_previous(
         marked.dropna(subset=stop).select(*stop, "scheduled", "departure_id", "node"),
-        Series.in_time(stop, "scheduled", "departure_id", chunk_seconds=MINUTE),
+        Series.in_time(stop, "scheduled", "departure_id"),
         "scheduled",
         "node",
     ).where(F.col("scheduled") <= F.col("previous.scheduled") + seconds(follows_within_s))
-    links = union_all(pairs.selectExpr("previous.node AS src", "node AS dst") for pairs in (legs(marked, "node"), followers))
+    links = union_all(
+        pairs.selectExpr("previous.node AS src", "node AS dst") for pairs in (legs(marked, "node"), followers)
+    )
     return (
         marked.join(connected_components(links), "node")
         .groupBy("component")
@@ -39,5 +43,7 @@ def delay_chains(departures: DataFrame, delayed_after_s: int = 3 * MINUTE, follo
             F.count_distinct("journey_id").alias("n_journeys"),
             F.sum("delay_s").alias("total_delay_s"),
         )
-        .selectExpr("first.site_id", "first.departure_id", "first.scheduled AS starts_at", "* EXCEPT (component, first)")
+        .selectExpr(
+            "first.site_id", "first.departure_id", "first.scheduled AS starts_at", "* EXCEPT (component, first)"
+        )
     )

@@ -16,7 +16,9 @@ from stopboard.warehouse.journeys import legs
 def riding_times(departures: DataFrame) -> DataFrame:
     """The least timetabled riding time from the hub to each site, and the fewest links that achieve it."""
     sites = served_sites(departures)
-    start = sites.where(F.col("node") == busiest_site(departures)).selectExpr("node", "(0L AS ride_s, 0 AS n_links) AS label")
+    start = sites.where(F.col("node") == busiest_site(departures)).selectExpr(
+        "node", "(0L AS ride_s, 0 AS n_links) AS label"
+    )
     one_link_on = F.expr("(label.ride_s + ride_s AS ride_s, label.n_links + 1 AS n_links)")
     reached = best_paths(start, site_links(departures).drop("weight"), one_link_on)
     return sites.join(reached, "node", "left").selectExpr("node AS site_id", "label.*")

@@ -35,10 +35,10 @@ def site_links(departures: DataFrame) -> DataFrame:
     )
 
 
-def _describe_groups(nodes: DataFrame, group: str, id_name: str, size_name: str) -> DataFrame:
-    """Add to each node the smallest node and the size of its `group`."""
-    groups = nodes.groupBy(group).agg(F.min("node").alias(id_name), F.count("*").alias(size_name))
-    return lookup(nodes, groups, [group])
+def _describe(nodes: DataFrame, id_name: str, size_name: str) -> DataFrame:
+    """Add to each node the smallest node and the size of its `component`."""
+    groups = nodes.groupBy("component").agg(F.min("node").alias(id_name), F.count("*").alias(size_name))
+    return lookup(nodes, groups, ["component"])
 
 
 def components(departures: DataFrame) -> DataFrame:
@@ -48,16 +48,14 @@ def components(departures: DataFrame) -> DataFrame:
     """
     hub, links = busiest_site(departures), site_links(departures)
     at_hub = (F.col("src") == hub) | (F.col("dst") == hub)
-    closed = label_nodes(served_sites(departures), links.where(~at_hub))
-    neighbours = links.where(at_hub).selectExpr("explode(array(src, dst)) AS node")
-    rejoined = closed.join(neighbours, "node", "left_semi").select("component", hub.alias("opened")).distinct()
-    both = materialize(lookup(closed, rejoined, ["component"], "left").withColumn("opened", F.coalesce("opened", "component")))
-    described = _describe_groups(both, "opened", "component_id", "component_size").drop("component").join(
-        _describe_groups(both.where(F.col("node") != hub).drop("opened"), "component", "closed_component_id", "closed_component_size"),
-        "node",
-        "left",
-    )
-    return described.withColumnRenamed("node", "site_id").drop("opened", "component")
+    closed = materialize(label_nodes(served_sites(departures), links.where(~at_hub)))
+    neighbours = links.where(at_hub).selectExpr("explode(array(src, dst)) AS node").distinct()
+    rejoined = closed.join(neighbours, "node").select("component", hub.alias("hub")).distinct()
+    opened = lookup(closed, rejoined, ["component"], "left").selectExpr("node", "coalesce(hub, component) AS component")
+
+    with_hub = _describe(opened, "component_id", "component_size")
+    without_hub = _describe(closed.where(F.col("node") != hub), "closed_component_id", "closed_component_size")
+    return with_hub.join(without_hub, "node", "left").withColumnRenamed("node", "site_id").drop("component")
 
 
 def importance(departures: DataFrame) -> DataFrame:
@@ -83,5 +81,5 @@ def interchanges(sites: DataFrame, raw: DataFrame, walk_m: float = 300) -> DataF
         .groupBy("component")
         .agg(F.count_distinct("line__id").alias("n_lines"))
     )
-    described = lookup(_describe_groups(grouped, "component", "interchange_id", "n_sites"), lines, ["component"], "left")
+    described = lookup(_describe(grouped, "interchange_id", "n_sites"), lines, ["component"], "left")
     return described.selectExpr("node AS site_id", "interchange_id", "n_sites", "coalesce(n_lines, 0) AS n_lines")

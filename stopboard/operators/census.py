@@ -35,12 +35,14 @@ def shape_values(records: DataFrame, by: Sequence[str] = (), extra: Sequence[Col
         # The examples are few bytes but much work, so they must not be coalesced into one task.
         .repartition(records.sparkSession.sparkContext.defaultParallelism, "shape")
     )
-    values = with_parsed(shapes, "record", checked=True).selectExpr("* EXCEPT (record, parsed)", f"inline({json.walk('parsed', 'record')})")
+    values = with_parsed(shapes, "record", checked=True).selectExpr(
+        "* EXCEPT (record, parsed)", f"inline({json.walk('parsed', 'record')})"
+    )
     return values.withColumn("kind", F.expr(json.kind_of("value", "json_type"))).drop("value")
 
 
 def with_names(values: DataFrame, *, inside_arrays: bool) -> DataFrame:
-    """Add to `shape_values` the `name` of their column or table (null for objects), and whether another path `clashes`."""
+    """Add to `shape_values` their column `name` (null for objects), and whether another path `clashes` on it."""
     if not inside_arrays:
         values = values.where("forall(path, key -> key IS NOT NULL)")
     same_name = Window.partitionBy("shape", "name")

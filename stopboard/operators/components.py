@@ -44,7 +44,9 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
 
 def label_nodes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add `component` to `nodes`, which has the id in `node`. A node without edges is its own component."""
-    return nodes.join(connected_components(edges), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return nodes.join(connected_components(edges), "node", "left").withColumn(
+        "component", F.coalesce("component", "node")
+    )
 
 
 def _local_stars(edges: DataFrame, seed: int, edges_per_block: int) -> DataFrame:
@@ -67,7 +69,7 @@ def _local_stars(edges: DataFrame, seed: int, edges_per_block: int) -> DataFrame
         nodes = ends.dictionary.take(by_rank)
         return pa.table({"node": nodes, "root": nodes.take(root), "rank": ranks[by_rank][root]}).to_batches(65_536)
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, size = [], 0
         for batch in batches:
             block.append(batch)
@@ -83,4 +85,4 @@ def _local_stars(edges: DataFrame, seed: int, edges_per_block: int) -> DataFrame
     ranked = edges.hint("rebalance", "src").selectExpr(
         "src", "dst", f"xxhash64({seed}, src) AS src_rank", f"xxhash64({seed}, dst) AS dst_rank"
     )
-    return ranked.mapInArrow(contract, f"node {id_type}, root {id_type}, rank BIGINT")
+    return ranked.mapInArrow(in_blocks, f"node {id_type}, root {id_type}, rank BIGINT")

@@ -1,4 +1,4 @@
-"""What the ingestion steps return, stated independently in DuckDB SQL over the landed tables. Tests compare the two."""
+"""What the ingestion steps return, stated independently in DuckDB SQL. Tests compare the two."""
 
 _DATE_TIME = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
 _ZONE = r"(Z|[+-]\d\d:\d\d)"
@@ -26,7 +26,8 @@ def typed(document: str, path: str, kind: str) -> str:
 # Defines `judged`, with one row per request, and `elements`, with one per array element of any response.
 RESPONSES = """
     decoded AS (
-        SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS document FROM (SELECT DISTINCT * FROM site_responses)
+        SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS document
+        FROM (SELECT DISTINCT * FROM site_responses)
     ),
     opened AS (SELECT *, json_extract(document, '$.departures[*]') AS items FROM decoded),
     judged AS (
@@ -69,7 +70,9 @@ OBJECTS = """
         WHERE CASE WHEN json_valid(payload) THEN json_type(payload) END = 'OBJECT'
     )"""
 
-_SNAKE_KEY = r"lower(regexp_replace(regexp_replace(child.key, '([a-z0-9])([A-Z])', '\1_\2', 'g'), '[^A-Za-z0-9_]', '_', 'g'))"
+_SNAKE_KEY = (
+    r"lower(regexp_replace(regexp_replace(child.key, '([a-z0-9])([A-Z])', '\1_\2', 'g'), '[^A-Za-z0-9_]', '_', 'g'))"
+)
 
 # From `objects`, defines `nodes`: every value, with the table, row and column that it belongs to.
 _WALK = f"""
@@ -86,7 +89,8 @@ _WALK = f"""
                address || to_json(child.key),
                if(in_array, address || to_json(child.key), row_address),
                if(in_array, row_address, parent_address)
-        FROM (SELECT *, json_type(value) = 'ARRAY' AS in_array FROM walk WHERE json_type(value) IN ('OBJECT', 'ARRAY')) above,
+        FROM (SELECT *, json_type(value) = 'ARRAY' AS in_array FROM walk
+            WHERE json_type(value) IN ('OBJECT', 'ARRAY')) above,
              json_each(above.value) child
     ),
     nodes AS MATERIALIZED (
@@ -130,14 +134,16 @@ RESPONSE_VERDICTS = f"""
 
 RECORD_ARRAYS = f"""
     WITH {RESPONSES}
-    SELECT request_id, site_id, len(items)::INT AS n_records, {typed("items[1]", "$.departureId", "long")} AS first_departure_id
+    SELECT request_id, site_id, len(items)::INT AS n_records,
+           {typed("items[1]", "$.departureId", "long")} AS first_departure_id
     FROM judged WHERE verdict = 'ok'"""
 
 EXPLODED_RECORDS = f"WITH {FETCHED} SELECT request_id, site_id, list_pos, departure_id FROM fetched"
 
 SOURCE_TAGS = f"""
     WITH {FETCHED}
-    SELECT request_id, list_pos, site_id AS _site_id, {typed("record", "$._site_id", "long")} AS claimed_site_id FROM fetched"""
+    SELECT request_id, list_pos, site_id AS _site_id, {typed("record", "$._site_id", "long")} AS claimed_site_id
+    FROM fetched"""
 
 INGESTION_STAMPS = f"""
     WITH {FETCHED}
@@ -159,7 +165,8 @@ EXTRACTED_RECORD_CENSUS = f"WITH {NODES} {_CENSUS}"
 
 NAME_COLLISIONS = f"""
     WITH {FLAT_VALUES}
-    SELECT column_name, path, count(*) AS n_records, count(*) FILTER (clashes) AS n_clashing, min(record_id) AS first_record_id
+    SELECT column_name, path, count(*) AS n_records, count(*) FILTER (clashes) AS n_clashing,
+           min(record_id) AS first_record_id
     FROM flat_values GROUP BY column_name, path
     QUALIFY count(*) OVER (PARTITION BY column_name) > 1"""
 
@@ -167,8 +174,10 @@ TIME_FIELDS = f"""
     WITH {NODES},
     fields AS (
         SELECT path, count(*) AS n_strings,
-               count(*) FILTER (text_kind = 'timestamp_ntz') AS n_plain, count(*) FILTER (text_kind = 'timestamp') AS n_zoned,
-               CASE n_strings WHEN n_plain THEN 'timestamp_ntz' WHEN n_zoned THEN 'timestamp' ELSE 'string' END AS stored_type,
+               count(*) FILTER (text_kind = 'timestamp_ntz') AS n_plain,
+               count(*) FILTER (text_kind = 'timestamp') AS n_zoned,
+               CASE n_strings WHEN n_plain THEN 'timestamp_ntz' WHEN n_zoned THEN 'timestamp'
+                    ELSE 'string' END AS stored_type,
                list(CASE text_kind WHEN 'timestamp_ntz' THEN text::TIMESTAMP
                                    WHEN 'timestamp' THEN make_timestamp(epoch_us(text::TIMESTAMPTZ)) END) AS times
         FROM nodes WHERE json_type = 'string' GROUP BY path

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from stopboard.functions import json, names
-from stopboard.functions.quoting import identifier, literal
+from stopboard.functions.quoting import literal
 from stopboard.operators import census
 from stopboard.operators.columns import Field, flatten
 from stopboard.operators.execution import union_all
@@ -183,7 +183,9 @@ def normalize(
 
 def list_elements(parsed: DataFrame, layout: Layout, table: str, inherited: Sequence[str]) -> DataFrame:
     """Every array element at any depth: its table, position, number of child rows, and value if text or integer."""
-    nothing = parsed.where("false").selectExpr(*inherited, VALUE, "'' AS table_name", "'' AS index_path", "0L AS n_children")
+    nothing = parsed.where("false").selectExpr(
+        *inherited, VALUE, "'' AS table_name", "'' AS index_path", "0L AS n_children"
+    )
     listed = [nothing]
     for path, elements in explode_arrays(parsed, layout, inherited).items():
         inner = [keys for around, keys in map(_split_at_last_array, layout.arrays) if around == path]

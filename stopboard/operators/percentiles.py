@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -18,8 +18,9 @@ def exact_percentiles(
     `weight` names a column if the rows are such counts already.
     """
     measures = list(dict.fromkeys(column for column, _ in wanted.values()))
+    cells = f"posexplode(array({', '.join(measures)})) AS (_measure, _value)"
     histogram = (
-        rows.selectExpr(*keys, f"{weight} AS _weight", f"posexplode(array({', '.join(measures)})) AS (_measure, _value)")
+        rows.selectExpr(*keys, f"{weight} AS _weight", cells)
         .groupBy(*keys, "_measure", "_value")
         .agg(F.sum("_weight").alias("_weight"))
         .repartition(*keys)
@@ -28,8 +29,10 @@ def exact_percentiles(
     ranked = histogram.withColumns(
         {"_rank": F.sum("_weight").over(group.orderBy("_value")), "_total": F.sum("_weight").over(group)}
     )
-    picks = (
-        F.expr(f"min(_value) FILTER (WHERE _measure = {measures.index(column)} AND _rank * 100 >= _total * {p})").alias(name)
-        for name, (column, p) in wanted.items()
-    )
+
+    def pick(column: str, p: int) -> Column:
+        reached = f"_measure = {measures.index(column)} AND _rank * 100 >= _total * {p}"
+        return F.expr(f"min(_value) FILTER (WHERE {reached})")
+
+    picks = (pick(column, p).alias(name) for name, (column, p) in wanted.items())
     return ranked.groupBy(*keys).agg(F.max("_total").alias("n"), *picks)

@@ -45,7 +45,11 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleranc
     aggregates = (F.expr(f"{score} AS score"), F.expr(f"{moved} AS changed"))
 
     def step(scores: DataFrame, links: DataFrame) -> DataFrame:
-        return lookup(links, scores.selectExpr("node AS src", "score"), ["src"]).groupBy(F.expr("dst AS node")).agg(*aggregates)
+        return (
+            lookup(links, scores.selectExpr("node AS src", "score"), ["src"])
+            .groupBy(F.expr("dst AS node"))
+            .agg(*aggregates)
+        )
 
     scores = _settle(nodes.selectExpr("node", "1D AS score"), shares.unionByName(loops), step)
     return scores.select("node", (F.col("score") / scores.agg(F.sum("score")).scalar()).alias("score"))
@@ -64,7 +68,10 @@ def best_paths(starts: DataFrame, links: DataFrame, extend: Column, scenario: Se
     aggregates = (best.alias("label"), (~best.eqNullSafe(F.min(before))).alias("changed"))
 
     def step(labels: DataFrame, links: DataFrame) -> DataFrame:
-        offers = lookup(links, labels.withColumnRenamed("node", "src"), [*scenario, "src"]).where("changed OR src = dst")
+        offers = (
+            lookup(links, labels.withColumnRenamed("node", "src"), [*scenario, "src"])
+            .where("changed OR src = dst")
+        )
         return offers.groupBy(*scenario, F.expr("dst AS node")).agg(*aggregates).where("label IS NOT NULL")
 
     return _settle(starts.withColumn("changed", F.lit(True)), union_all([links.where("src <> dst"), loops]), step)

@@ -62,9 +62,13 @@ def near_links(places: DataFrame, metres: float) -> DataFrame:
             f"{radius} * sin(radians(lat)) AS z",
         )
         cubes = keep(_cubes(points, 1))
-        links = [points.selectExpr("id AS src", f"{_cube(1)} AS cube").join(cubes.selectExpr("cube", "id AS dst"), "cube")]
+        links = [
+            points.selectExpr("id AS src", f"{_cube(1)} AS cube").join(cubes.selectExpr("cube", "id AS dst"), "cube")
+        ]
 
-        steps = ", ".join(f"({x} AS x, {y} AS y, {z} AS z)" for x, y, z in product(range(-2, 3), repeat=3) if (x, y, z) > (0, 0, 0))
+        steps = ", ".join(
+            f"({x} AS x, {y} AS y, {z} AS z)" for x, y, z in product(range(-2, 3), repeat=3) if (x, y, z) > (0, 0, 0)
+        )
         pairs = (
             cubes.selectExpr("id AS src", "cube AS cube_a", "extent AS a", f"explode(array({steps})) AS step")
             .withColumn("cube_b", F.expr(_point("cube_a.{axis} + step.{axis}")))
@@ -72,7 +76,9 @@ def near_links(places: DataFrame, metres: float) -> DataFrame:
         )
         scale = 1
         while True:
-            possible = pairs.where(_within_reach("greatest(0, a.low.{axis} - b.high.{axis}, b.low.{axis} - a.high.{axis})"))
+            possible = pairs.where(
+                _within_reach("greatest(0, a.low.{axis} - b.high.{axis}, b.low.{axis} - a.high.{axis})")
+            )
             near = _within_reach("a.first.{axis} - b.first.{axis}")
             judged = keep(possible.selectExpr("src", "dst", "cube_a", "cube_b", f"{near} AS near"))
             links.append(judged.where("near"))

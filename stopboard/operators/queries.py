@@ -11,7 +11,7 @@ from stopboard.functions import json
 from stopboard.operators import census, normalize
 from stopboard.operators import responses as steps
 from stopboard.operators.columns import typed_columns
-from stopboard.operators.execution import cached, run_together
+from stopboard.operators.execution import cached, lookup, run_together
 from stopboard.operators.parsing import object_records
 from stopboard.sources import landed
 from stopboard.sources.departure_feed import ENVELOPE_SCHEMA
@@ -33,10 +33,13 @@ def _field(text: str, key: str, kind: str) -> str:
 
 def require_ok(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The responses of the loads that pass the strict status check, which would fail on any of the others."""
-    responses = landed.read(spark, sf_dir, "site_responses").select("request_id", "load_id", "site_id", "status")
-    passing = responses.join(responses.where(~steps.is_answered()), "load_id", "left_anti").distinct()
+    columns = ["request_id", "load_id", "site_id", "status"]
+    statuses = materialize(landed.read(spark, sf_dir, "site_responses").select(*columns).distinct())
+    passing = lookup(
+        statuses, statuses.where(~steps.is_answered()).select("load_id").distinct(), ["load_id"], "left_anti"
+    )
     # Stored first, because the optimiser would otherwise move the check in front of the join.
-    return steps.require_ok(materialize(passing)).select(*responses.columns)
+    return steps.require_ok(materialize(passing))
 
 
 def decode_json(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -61,19 +64,26 @@ def extract_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     valid = steps.validate_responses(landed.responses(spark, sf_dir)).where("verdict = 'ok'")
     first_id = _field("get(records, 0)", "departureId", "long")
     boards = steps.extract_records(valid)
-    return boards.selectExpr("request_id", "site_id", "size(records) AS n_records", f"{first_id} AS first_departure_id").distinct()
+    return (
+        boards.selectExpr("request_id", "site_id", "size(records) AS n_records", f"{first_id} AS first_departure_id")
+        .distinct()
+    )
 
 
 def explode_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per record of each valid response, with its place on the board and its departure id."""
     records = steps.valid_records(_responses(spark, sf_dir))
-    return records.selectExpr("request_id", "site_id", "list_pos", f"{_field('record', 'departureId', 'long')} AS departure_id")
+    return records.selectExpr(
+        "request_id", "site_id", "list_pos", f"{_field('record', 'departureId', 'long')} AS departure_id"
+    )
 
 
 def tag_source(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The site that each record is tagged with, beside the one that its payload claimed and that is overruled."""
     tagged = steps.tag_source(steps.valid_records(_responses(spark, sf_dir)))
-    return tagged.selectExpr("request_id", "list_pos", "_site_id", f"{_field('record', '_site_id', 'long')} AS claimed_site_id")
+    return tagged.selectExpr(
+        "request_id", "list_pos", "_site_id", f"{_field('record', '_site_id', 'long')} AS claimed_site_id"
+    )
 
 
 def stamp_ingested_at(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -92,7 +102,10 @@ def stamp_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def add_lineage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The load id and the repeatable row id under which each extracted line is stored."""
-    return steps.add_lineage(landed.read(spark, sf_dir, "departure_records"), ["record_id"]).select("record_id", "_load_id", "_row_id")
+    return (
+        steps.add_lineage(landed.read(spark, sf_dir, "departure_records"), ["record_id"])
+        .select("record_id", "_load_id", "_row_id")
+    )
 
 
 def infer_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -116,9 +129,11 @@ def type_timestamps(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def flatten_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The main columns of the extracted records as a flat table. Colliding records go to `staging.records_set_aside`."""
+    """The main columns of the flattened records. Those with colliding names go to `staging.records_set_aside`."""
     records = _records(spark, sf_dir).select("record_id", "record")
-    layout = normalize.infer_layout(records, normalize.Rules(child_tables=False, type_timestamps=False, widen_longs=False))
+    layout = normalize.infer_layout(
+        records, normalize.Rules(child_tables=False, type_timestamps=False, widen_longs=False)
+    )
     parsed = normalize.parse_records(records, layout)
     if layout.collisions:
         Store.fresh(spark).save(STAGING, "records_set_aside", normalize.colliding_records(parsed))
@@ -143,12 +158,19 @@ def flatten_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def split_type_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Four fields of the extracted records, split over columns whose types are already stored and side columns."""
-    stored = {"departure_id": "long", "platform": "long", "line__designation": "string", "vehicle__load_factor": "double"}
+    stored = {
+        "departure_id": "long",
+        "platform": "long",
+        "line__designation": "string",
+        "vehicle__load_factor": "double",
+    }
     paths = [("departureId",), ("platform",), ("line", "designation"), ("vehicle", "loadFactor")]
     records = _records(spark, sf_dir).select("record_id", "record")
     rules = normalize.Rules(child_tables=False, type_timestamps=False, keep_colliding=True)
     layout = normalize.infer_layout(records, rules).restricted_to(paths)
-    flat = normalize.normalize(normalize.parse_records(records, layout), layout, "records", lambda table: stored)["records"]
+    flat = normalize.normalize(
+        normalize.parse_records(records, layout), layout, "records", lambda table: stored
+    )["records"]
     shown = {
         "departure_id": "long",
         "departure_id__as_string": "string",
@@ -166,7 +188,9 @@ def split_type_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def split_child_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the extracted records with a child table for every nested array, and list the elements of them all."""
-    records = steps.add_lineage(_records(spark, sf_dir), ["record_id"]).select("record_id", "_row_id", "_load_id", "record")
+    records = steps.add_lineage(_records(spark, sf_dir), ["record_id"]).select(
+        "record_id", "_row_id", "_load_id", "record"
+    )
     layout = normalize.infer_layout(records, normalize.Rules(keep_colliding=True))
     store = Store.fresh(spark)
     with cached(normalize.parse_records(records, layout)) as parsed:

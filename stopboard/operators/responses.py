@@ -7,7 +7,7 @@ an envelope: a JSON object with the records in an array under one key. A record
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,6 +96,26 @@ def valid_records(responses: DataFrame, records_key: str = RECORDS_KEY) -> DataF
     return explode_records(extract_records(valid, records_key))
 
 
+def judge_items(responses: DataFrame, record_fault: Callable[[str], str], records_key: str = RECORDS_KEY) -> DataFrame:
+    """One row per array element, or per response that has no array to read, with the `reason` to reject it or null.
+
+    The reasons are `bad_response` (with the body as `record`), `not_object`, and whatever the SQL gives that
+    `record_fault` makes for a parsed record.
+    """
+    judged = validate_responses(responses, records_key).withColumn("content", F.col("body"))
+    as_text = f"transform({json.elements(json.parse_valid('content'), [records_key])}, item -> to_json(item))"
+    items = f"CASE verdict WHEN 'ok' THEN valid WHEN 'bad_element' THEN {as_text} ELSE array(content) END"
+    extracted = extract_records(judged, records_key).withColumnRenamed("records", "valid")
+    reason = f"""
+        CASE
+            WHEN verdict NOT IN ('ok', 'bad_element') THEN 'bad_response'
+            WHEN NOT {json.is_object("parsed")} THEN 'not_object'
+            ELSE {record_fault("parsed")}
+        END"""
+    parsed = with_parsed(explode_records(evaluate_once(extracted, records=items)), "record", checked=True)
+    return parsed.withColumn("reason", F.expr(reason)).drop("content", "valid", "parsed", "n_records")
+
+
 def tag_source(records: DataFrame, key: str = "site_id") -> DataFrame:
     """Add the key that was asked for, under its name with an underscore in front."""
     return records.withColumn(f"_{key}", F.col(key))
@@ -113,7 +133,9 @@ def add_lineage(records: DataFrame, place: Sequence[str] = ("request_id", "list_
     sightings with one ingestion time the later on the board is the later in the history.
     """
     sortable = (f"lpad(hex(CAST({name} AS BIGINT) ^ shiftleft(1L, 63)), 16, '0')" for name in place)
-    return records.withColumns({"_load_id": F.col("load_id"), "_row_id": F.expr(f"concat_ws('-', {', '.join(sortable)}, load_id)")})
+    return records.withColumns(
+        {"_load_id": F.col("load_id"), "_row_id": F.expr(f"concat_ws('-', {', '.join(sortable)}, load_id)")}
+    )
 
 
 def embed_fields(records: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What ingestion and the builds store, stated independently in DuckDB SQL over the landed tables. Tests compare the two."""
+"""What ingestion and the builds store, stated independently in DuckDB SQL. Tests compare the two."""
 
 from stopboard.operators.duckdb_sql import FETCHED, FLAT_VALUES, NODES, typed
 from stopboard.warehouse.duckdb_sql import DEPARTURES, seconds
@@ -9,7 +9,8 @@ ACCEPTED = f"""{FETCHED},
 
 _ASKED = f"""{FETCHED},
     asked AS (
-        SELECT r.*, if(r.site_id IS NULL, 'null_key', coalesce(verdict, 'no_answer')) AS verdict, len(items) AS n_records
+        SELECT r.*, if(r.site_id IS NULL, 'null_key', coalesce(verdict, 'no_answer')) AS verdict,
+               len(items) AS n_records
         FROM site_requests r LEFT JOIN judged USING (request_id)
     )"""
 
@@ -38,12 +39,14 @@ INGESTED_DEPARTURES = f"""
 HISTORY_AFTER_TWO_INGESTIONS = f"""
     WITH {ACCEPTED},
     history AS (
-        SELECT _site_id AS site_id, _ingested_at::DATE AS ingest_date, platform__as_string, 0 AS ingestion FROM departures_raw
+        SELECT _site_id AS site_id, _ingested_at::DATE AS ingest_date, platform__as_string, 0 AS ingestion
+        FROM departures_raw
         UNION ALL
         SELECT site_id, fetched_at::DATE, {typed("record", "$.platform", "string")}, unnest([1, 2]) FROM accepted
     )
     SELECT site_id, ingest_date, count(*) FILTER (ingestion = 0) AS n_old, count(*) FILTER (ingestion = 1) AS n_first,
-           count(*) FILTER (ingestion = 2) AS n_second, count(*) AS n_row_ids, count(platform__as_string) AS n_text_platform
+           count(*) FILTER (ingestion = 2) AS n_second, count(*) AS n_row_ids,
+           count(platform__as_string) AS n_text_platform
     FROM history GROUP BY ALL"""
 
 LOAD_REPORT = f"""
@@ -54,7 +57,9 @@ LOAD_REPORT = f"""
                min(request_id) FILTER (verdict <> 'ok') AS first_bad_request
         FROM judged GROUP BY load_id
     ),
-    counted AS (SELECT load_id, count(*) AS n_departures, sum(n_notices)::BIGINT AS n_notices FROM accepted GROUP BY load_id)
+    counted AS (
+        SELECT load_id, count(*) AS n_departures, sum(n_notices)::BIGINT AS n_notices FROM accepted GROUP BY load_id
+    )
     SELECT loads.*, coalesce(n_departures, 0) AS n_departure_rows, coalesce(n_notices, 0) AS n_notice_rows
     FROM loads LEFT JOIN counted USING (load_id)"""
 
@@ -67,12 +72,14 @@ QUARANTINE_OUTCOMES = f"""
             WHEN json_type(record) IS DISTINCT FROM 'OBJECT' THEN 'not_object'
             WHEN {typed("record", "$.departureId", "long")} IS NULL THEN 'no_id'
             WHEN {typed("record", "$.scheduled", "timestamp")} IS NULL THEN 'bad_time'
-            WHEN {typed("record", "$.expected", "timestamp")} IS NULL AND json_type(record, '$.expected') <> 'NULL' THEN 'bad_time'
+            WHEN {typed("record", "$.expected", "timestamp")} IS NULL AND json_type(record, '$.expected') <> 'NULL'
+                THEN 'bad_time'
             ELSE 'loaded'
         END
         FROM elements WHERE verdict IN ('ok', 'bad_element')
     )
-    SELECT site_id, outcome, count(*) AS n_items, count(DISTINCT request_id) AS n_responses FROM sorted_out GROUP BY ALL"""
+    SELECT site_id, outcome, count(*) AS n_items, count(DISTINCT request_id) AS n_responses
+    FROM sorted_out GROUP BY ALL"""
 
 NORMALIZED_COLUMNS = f"""
     WITH {NODES},
@@ -103,7 +110,8 @@ EVOLVED_COLUMNS = f"""
     cells AS (
         SELECT column_name, extract_date, json_type,
                if(json_type = 'long' AND extract_date = min(extract_date) OVER (PARTITION BY column_name)
-                  AND bool_or(json_type = 'double') OVER (PARTITION BY column_name, extract_date), 'double', json_type) AS value_type
+                  AND bool_or(json_type = 'double') OVER (PARTITION BY column_name, extract_date), 'double',
+                  json_type) AS value_type
         FROM flat_values JOIN loaded USING (record_id) WHERE {_SCALAR}
     ),
     mains AS (
@@ -114,7 +122,8 @@ EVOLVED_COLUMNS = f"""
         SELECT *, value_type = main_type OR (value_type = 'long' AND main_type = 'double') AS fits
         FROM cells JOIN mains USING (column_name)
     )
-    SELECT if(fits, column_name, column_name || '__as_' || value_type) AS column_name, if(fits, main_type, value_type) AS data_type,
+    SELECT if(fits, column_name, column_name || '__as_' || value_type) AS column_name,
+           if(fits, main_type, value_type) AS data_type,
            min(extract_date) AS added_on, count(*) AS n_values, (SELECT count(*) FROM loaded) - count(*) AS n_nulls
     FROM placed GROUP BY 1, 2"""
 
@@ -125,10 +134,10 @@ ADOPTED_ROWS = """
     SELECT 'departures_raw__notices', _ingested_at::DATE, count(*)
     FROM departures_raw__notices LEFT JOIN departures_raw parent ON _parent_id = parent._row_id GROUP BY ALL"""
 
-FINISHED_LOADS = f"""
+FINISHED_ROWS_BY_SITE = f"""
     WITH {DEPARTURES}
-    SELECT load_id, count(*) AS n_rows, max(delay_s) AS max_delay_s
-    FROM sightings WHERE load_id IN (SELECT load_id FROM load_ledger) GROUP BY load_id"""
+    SELECT site_id, count(*) AS n_rows, max(delay_s) AS max_delay_s
+    FROM sightings WHERE load_id IN (SELECT load_id FROM load_ledger) GROUP BY site_id"""
 
 LINE_STATES = "SELECT line__id AS line_id, state, count(*) AS n_sightings FROM departures_raw GROUP BY ALL"
 
@@ -145,6 +154,8 @@ FETCHED_SITE_PUNCTUALITY = f"""
     newest AS (
         SELECT site_id, line__transport_mode AS transport_mode, state, {seconds("scheduled", "expected")} AS delay_s
         FROM accepted WHERE departure_id IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY site_id, departure_id ORDER BY fetched_at DESC, request_id DESC, list_pos DESC) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY site_id, departure_id ORDER BY fetched_at DESC, request_id DESC, list_pos DESC
+        ) = 1
     )
     SELECT {_PUNCTUALITY} FROM newest GROUP BY 1, 2"""

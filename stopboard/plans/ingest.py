@@ -17,34 +17,36 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopboard.functions import json
 from stopboard.operators import responses as steps
-from stopboard.operators.execution import evaluate_once, union_all
+from stopboard.operators.execution import union_all
 from stopboard.operators.normalize import Rules, infer_layout
-from stopboard.operators.parsing import with_parsed
 from stopboard.plans.loading import append_records
 from stopboard.sources.service import Source
 from stopboard.storage.scratch import scratch_space
 from stopboard.storage.store import INGEST_DATE, STAGING, Store, with_ingest_date
-from stopboard.storage.table import Table
 
 log = logging.getLogger(__name__)
 
+# Every record gets its row, and one stray fraction does not turn a column of ids into doubles.
+_RULES = Rules(widen_longs=False, keep_colliding=True)
+
 
 @dataclass(frozen=True)
 class Feed:
     """What is ingested, and where it goes.
 
-    `column_types` fixes the types of columns that models rely on; all other fields are inferred. By default one bad
-    response fails its whole load. With `record_fault`, loads never fail, and bad responses and records go to a
-    quarantine table instead: given SQL for a parsed record, it returns SQL for what is wrong with it, or null.
+    `column_types` fixes the types of columns that models rely on, by table suffix (empty for the root table); all
+    other fields are inferred.
+
+    By default one bad response fails its whole load. With `record_fault`, loads never fail, and bad responses and
+    records go to a quarantine table instead. Given SQL for a parsed record, it returns SQL for its fault or null.
     """
 
     table: str = "departures_raw"
     layer: str = STAGING
     key: str = "site_id"
     records_key: str = steps.RECORDS_KEY
-    column_types: Mapping[str, str] = field(default_factory=dict)
+    column_types: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     record_fault: Callable[[str], str] | None = None
 
     @property
@@ -69,34 +71,30 @@ def ingest(store: Store, requests: DataFrame, source: Source, feed: Feed = Feed(
 
 
 def ingest_responses(store: Store, responses: DataFrame, feed: Feed = Feed()) -> DataFrame:
-    """Store the loads in `responses` that the ledger does not know yet, and return their new ledger entries.
+    """Store the loads that the ledger does not know yet, and return their new entries. `responses` has whole loads.
 
     An entry has the load's `outcome` (`loaded` or `failed`), the `cause` and request of its first bad response, and
     `row_counts` by table. A load that failed is tried again under a new load id.
     """
     ledger = store.table(feed.layer, feed.ledger)
-    ingestion_id = uuid4().hex
     with scratch_space(store.spark) as keep:
         if ledger.exists():
-            known = keep(ledger.read().select("load_id").join(responses.select("load_id").distinct(), "load_id", "left_semi"))
+            offered = responses.select("load_id").distinct()
+            known = keep(ledger.read().select("load_id").join(offered, "load_id", "left_semi"))
             responses = responses.join(known, "load_id", "left_anti")
-        loads = keep(_check_loads(responses, feed))
-        n_loads, n_failed, first_date, last_date = loads.selectExpr(
-            "count(*)", "count_if(outcome = 'failed')", "min(first_date)", "max(last_date)"
-        ).first()
-        if n_loads or not ledger.exists():
-            accepted = loads.where("outcome = 'loaded'").select("load_id")
-            in_span = F.col(INGEST_DATE).between(first_date, last_date)
+        batch = _Batch(store, feed, keep(_check_loads(responses, feed)))
+        # Even without loads, a first ingestion creates the tables and the ledger's columns.
+        if batch.n_loads or not ledger.exists() or "ingestion_id" not in ledger.read().columns:
+            tables = batch.append(keep(_items(batch.accepted_once(responses), feed)))
+            ledger.append(batch.report(tables))
+    if batch.n_failed:
+        log.warning("%d of %d loads failed; see %s", batch.n_failed, batch.n_loads, ledger.name)
+    return ledger.read().where(F.col("ingestion_id") == batch.ingestion_id)
 
-            def stored_rows(table: Table) -> DataFrame:
-                return table.read().where(in_span).join(accepted.toDF("_load_id"), "_load_id", "left_semi")
 
-            items = keep(_items(_accepted_once(responses, loads), feed))
-            tables = _store_items(store, items, feed, stored_rows)
-            counts = _row_counts({name: stored_rows(store.table(feed.layer, name)) for name in tables})
-            ledger.append(_report(loads, counts, feed, ingestion_id))
-    log.log(logging.WARNING if n_failed else logging.INFO, "%d of %d loads failed; see %s", n_failed, n_loads, ledger.name)
-    return ledger.read().where(F.col("ingestion_id") == ingestion_id)
+def rows_loaded(table: str) -> Column:
+    """In a report, the number of rows that a load put into `table`."""
+    return F.coalesce(F.try_element_at("row_counts", F.lit(table)), F.lit(0))
 
 
 def under_new_load_ids(responses: DataFrame) -> DataFrame:
@@ -132,77 +130,69 @@ def _check_loads(responses: DataFrame, feed: Feed) -> DataFrame:
     return loads.withColumn("outcome", F.expr("'loaded'" if feed.record_fault else "IF(n_bad = 0, 'loaded', 'failed')"))
 
 
-def _accepted_once(responses: DataFrame, loads: DataFrame) -> DataFrame:
-    """The responses of accepted loads, without copies. Bodies are only shuffled for the loads that have copies."""
-
-    def of_loads(condition: str) -> DataFrame:
-        return responses.join(loads.where(f"outcome = 'loaded' AND {condition}"), "load_id", "left_semi")
-
-    return of_loads("n_copies = 0").unionByName(of_loads("n_copies > 0").dropDuplicates(["request_id"]))
-
-
 def _items(responses: DataFrame, feed: Feed) -> DataFrame:
     """The stamped records. With a quarantine there is also a row per bad response, and each has a `reason` or null."""
     if feed.record_fault:
-        items, about = _judged_items(responses, feed), ["list_pos", "reason"]
+        items, about = steps.judge_items(responses, feed.record_fault, feed.records_key), ["list_pos", "reason"]
     else:
         items, about = steps.explode_records(steps.extract_records(responses, feed.records_key)), []
-    stamped = steps.add_lineage(steps.stamp_ingested_at(steps.tag_source(items, feed.key)))
-    request = F.col("request_id").alias("_request_id")
-    return with_ingest_date(stamped.select("_row_id", "_load_id", request, f"_{feed.key}", steps.INGESTED_AT, "record", *about))
-
-
-def _judged_items(responses: DataFrame, feed: Feed) -> DataFrame:
-    judged = steps.validate_responses(responses, feed.records_key).withColumn("content", F.col("body"))
-    mixed_elements = f"transform({json.elements(json.parse_valid('content'), [feed.records_key])}, item -> to_json(item))"
-    items = f"CASE verdict WHEN 'ok' THEN valid WHEN 'bad_element' THEN {mixed_elements} ELSE array(content) END"
-    extracted = evaluate_once(steps.extract_records(judged, feed.records_key).withColumnRenamed("records", "valid"), records=items)
-    reason = f"""
-        CASE
-            WHEN verdict NOT IN ('ok', 'bad_element') THEN 'bad_response'
-            WHEN NOT {json.is_object("parsed")} THEN 'not_object'
-            ELSE {feed.record_fault("parsed")}
-        END"""
-    return with_parsed(steps.explode_records(extracted), "record", checked=True).withColumn("reason", F.expr(reason))
-
-
-def _store_items(store: Store, items: DataFrame, feed: Feed, stored_rows: Callable[[Table], DataFrame]) -> Sequence[str]:
-    def append_missing(table: Table, rows: DataFrame) -> None:
-        if table.exists() and not (left_by_stop := stored_rows(table)).isEmpty():
-            rows = rows.join(left_by_stop.select("_row_id"), "_row_id", "left_anti")
+    stamped = with_ingest_date(steps.add_lineage(steps.stamp_ingested_at(steps.tag_source(items, feed.key))))
+    metadata = ("_row_id", "_load_id", "request_id AS _request_id", f"_{feed.key}", steps.INGESTED_AT, INGEST_DATE)
+    return stamped.selectExpr(*metadata, "record", *about)
+
+
+class _Batch:
+    """The checked `loads` of one ingestion, on their way into the store."""
+
+    def __init__(self, store: Store, feed: Feed, loads: DataFrame) -> None:
+        self.store, self.feed, self.loads = store, feed, loads
+        self.ingestion_id = uuid4().hex
+        totals = loads.selectExpr("count(*)", "count_if(outcome = 'failed')", "min(first_date)", "max(last_date)")
+        self.n_loads, self.n_failed, *self._dates = totals.first()
+        self._accepted = loads.where("outcome = 'loaded'")
+
+    def accepted_once(self, responses: DataFrame) -> DataFrame:
+        """The responses of accepted loads, without copies. Bodies are only shuffled for the loads that have copies."""
+        plain = responses.join(self._accepted.where("n_copies = 0"), "load_id", "left_semi")
+        with_copies = responses.join(self._accepted.where("n_copies > 0"), "load_id", "left_semi")
+        return plain.unionByName(with_copies.dropDuplicates(["request_id"]))
+
+    def append(self, items: DataFrame) -> list[str]:
+        """Write the items that are not stored yet, and name the tables that hold any."""
+        feed, tables = self.feed, []
+        if feed.record_fault:
+            rejected = items.where("reason IS NOT NULL").withColumnRenamed("record", "content")
+            self._append_missing(feed.quarantine, rejected)
+            tables.append(feed.quarantine)
+            items = items.where("reason IS NULL").drop("list_pos", "reason")
+        layout = infer_layout(items, _RULES)
+        options = {"layer": feed.layer, "declared": feed.column_types, "append": self._append_missing}
+        return tables + append_records(self.store, items, feed.table, layout, **options)
+
+    def report(self, tables: Sequence[str]) -> DataFrame:
+        """The ledger entries, with row counts taken from the tables as they are stored."""
+        stored = union_all(self._stored(name).selectExpr("_load_id AS load_id", f"'{name}' AS name") for name in tables)
+        entries = ", ".join(f"'{name}', count_if(name = '{name}')" for name in tables)
+        counts = stored.groupBy("load_id").agg(F.expr(f"map({entries}) AS row_counts"))
+        now = F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+        return self.loads.join(counts, "load_id", "left").withColumns(
+            {
+                "dataset": F.lit(self.feed.layer),
+                "ingestion_id": F.lit(self.ingestion_id),
+                "finished_at": F.when(F.col("outcome") == "loaded", now),
+            }
+        )
+
+    def _stored(self, table: str) -> DataFrame:
+        """The partitions of a table that can hold rows of these loads."""
+        date = F.col(INGEST_DATE)
+        return self.store.read(self.feed.layer, table).where(date.between(*self._dates) | date.isNull())
+
+    def _append_missing(self, name: str, rows: DataFrame) -> None:
+        table = self.store.table(self.feed.layer, name)
+        if table.exists():
+            stored, loads = self._stored(name), self._accepted.selectExpr("load_id AS _load_id")
+            begun_before = stored.select("_load_id").distinct().join(loads, "_load_id")
+            if not begun_before.isEmpty():
+                rows = rows.join(stored.select("_row_id"), "_row_id", "left_anti")
         table.append(rows, INGEST_DATE)
-
-    tables = []
-    if feed.record_fault:
-        rejected = items.where("reason IS NOT NULL").withColumnRenamed("record", "content")
-        append_missing(store.table(feed.layer, feed.quarantine), rejected)
-        tables.append(feed.quarantine)
-        items = items.where("reason IS NULL").drop("list_pos", "reason")
-    # Every record gets its row, and one stray fraction does not turn a column of ids into doubles.
-    layout = infer_layout(items, Rules(widen_longs=False, keep_colliding=True))
-    return tables + append_records(
-        store, items, feed.table, layout, layer=feed.layer, declared=feed.column_types, append=append_missing
-    )
-
-
-def _row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    rows = union_all(rows.select("_load_id", F.lit(name).alias("table_name")) for name, rows in tables.items())
-    counts = rows.groupBy(F.col("_load_id").alias("load_id")).pivot("table_name", list(tables)).count()
-    entries = [part for name in tables for part in (F.lit(name), F.coalesce(name, F.lit(0)))]
-    return counts.select("load_id", F.create_map(*entries).alias("row_counts"))
-
-
-def _report(loads: DataFrame, row_counts: DataFrame, feed: Feed, ingestion_id: str) -> DataFrame:
-    now = F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
-    return loads.join(row_counts, "load_id", "left").withColumns(
-        {
-            "dataset": F.lit(feed.layer),
-            "ingestion_id": F.lit(ingestion_id),
-            "finished_at": F.when(F.col("outcome") == "loaded", now),
-        }
-    )
-
-
-def rows_loaded(table: str) -> Column:
-    """In a report, the number of rows that a load put into `table`."""
-    return F.coalesce(F.try_element_at("row_counts", F.lit(table)), F.lit(0))

@@ -19,7 +19,6 @@ from stopboard.operators.responses import add_lineage
 from stopboard.storage.merge import partition_values
 from stopboard.storage.scratch import scratch_space
 from stopboard.storage.store import INGEST_DATE, STAGING, Store
-from stopboard.storage.table import Table
 
 LINEAGE_COLUMNS = ("_row_id", "_load_id", "_parent_id", "_list_idx", INGEST_DATE)
 
@@ -36,18 +35,22 @@ def append_records(
     layout: normalize.Layout,
     *,
     layer: str = STAGING,
-    declared: Mapping[str, str] | None = None,
-    append: Callable[[Table, DataFrame], None] = Table.append,
+    declared: Mapping[str, Mapping[str, str]] | None = None,
+    append: Callable[[str, DataFrame], None] | None = None,
 ) -> list[str]:
     """Normalise `records` against the types that are stored or `declared`, append them, and name the tables written.
 
     `records` has the JSON text in `record`; its other columns are stored as they are. It is read more than once.
+    `declared` has column types by table suffix, and `append` can take over the writing of each table's rows.
     """
 
     def stored_types(name: str) -> dict[str, str]:
         target = store.table(layer, name)
         stored = column_types(target.read().schema) if target.exists() else {}
-        return {**(declared or {}), **stored} if name == table else stored
+        return {**(declared or {}).get(name.removeprefix(table), {}), **stored}
+
+    def append_all(name: str, rows: DataFrame) -> None:
+        store.table(layer, name).append(rows)
 
     parsed = normalize.parse_records(records, layout)
     inherited = [name for name in ("_load_id", INGEST_DATE) if name in records.columns]
@@ -56,7 +59,7 @@ def append_records(
         tables[set_aside_table(table)] = normalize.colliding_records(parsed)
     # Parsing twice is cheaper than caching; parsing for many tables is not.
     with cached(parsed) if len(tables) > 2 else nullcontext():
-        run_together(store.spark, (partial(append, store.table(layer, name), rows) for name, rows in tables.items()))
+        run_together(store.spark, (partial(append or append_all, name, rows) for name, rows in tables.items()))
     return list(tables)
 
 

@@ -17,23 +17,24 @@ from stopboard.storage.store import INGEST_DATE, MART, STAGING, WAREHOUSE, Store
 from stopboard.warehouse import boards, departures, dimensions, journeys, notices
 
 # The models read these columns, so they exist with these types whatever the first load happens to hold.
-FEED = Feed(
-    column_types={
-        "departure_id": "long",
-        "scheduled": "timestamp_ntz",
-        "expected": "timestamp_ntz",
-        "state": "string",
-        "direction_code": "long",
-        "destination": "string",
-        "platform": "long",
-        "platform__as_string": "string",
-        "journey__id": "long",
-        "journey__crowding": "string",
-        "line__id": "long",
-        "line__designation": "string",
-        "line__transport_mode": "string",
-    }
-)
+_DEPARTURE_TYPES = {
+    "departure_id": "long",
+    "scheduled": "timestamp_ntz",
+    "expected": "timestamp_ntz",
+    "state": "string",
+    "direction_code": "long",
+    "destination": "string",
+    "platform": "long",
+    "platform__as_string": "string",
+    "journey__id": "long",
+    "journey__crowding": "string",
+    "line__id": "long",
+    "line__designation": "string",
+    "line__transport_mode": "string",
+}
+_NOTICE_TYPES = {"level": "long", "message": "string"}
+
+FEED = Feed(column_types={"": _DEPARTURE_TYPES, "__notices": _NOTICE_TYPES})
 NOTICES_TABLE = f"{FEED.table}__notices"
 SITES_TABLE = "transit_sites"
 

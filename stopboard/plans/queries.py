@@ -25,13 +25,17 @@ def _link(store: Store, sf_dir: str, landed_name: str, name: str) -> None:
 
 
 def _ingest_key_lists(store: Store, sf_dir: str) -> DataFrame:
-    return ingestion.ingest(store, landed.requests(store.spark, sf_dir), recorded_source(landed.responses(store.spark, sf_dir)))
+    return ingestion.ingest(
+        store, landed.requests(store.spark, sf_dir), recorded_source(landed.responses(store.spark, sf_dir))
+    )
 
 
 def ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run every key list against the recorded service, and report each load with the cause of a failure."""
     report = _ingest_key_lists(Store.fresh(spark), sf_dir)
-    return report.select("load_id", "outcome", "cause", "first_bad_request", ingestion.rows_loaded(_RAW_TABLE).alias("n_rows"))
+    return report.select(
+        "load_id", "outcome", "cause", "first_bad_request", ingestion.rows_loaded(_RAW_TABLE).alias("n_rows")
+    )
 
 
 def ingest_departures(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -60,7 +64,9 @@ def append_to_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     store.save(STAGING, _RAW_TABLE, with_ingest_date(landed.raw(spark, sf_dir)), INGEST_DATE)
     responses = landed.responses(spark, sf_dir)
     reports = [ingestion.ingest_responses(store, ingestion.under_new_load_ids(responses)) for _ in range(2)]
-    loads = union_all(report.selectExpr("load_id AS _load_id", f"{number} AS ingestion") for number, report in enumerate(reports, 1))
+    loads = union_all(
+        report.selectExpr("load_id AS _load_id", f"{number} AS ingestion") for number, report in enumerate(reports, 1)
+    )
     return (
         store.read(STAGING, _RAW_TABLE)
         .join(loads, "_load_id", "left")
@@ -97,7 +103,9 @@ def ingest_with_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
         store.read(STAGING, table).selectExpr("_site_id AS site_id", f"{outcome} AS outcome", "_request_id")
         for table, outcome in ((feed.table, "'loaded'"), (feed.quarantine, "reason"))
     )
-    return items.groupBy("site_id", "outcome").agg(F.count("*").alias("n_items"), F.count_distinct("_request_id").alias("n_responses"))
+    return items.groupBy("site_id", "outcome").agg(
+        F.count("*").alias("n_items"), F.count_distinct("_request_id").alias("n_responses")
+    )
 
 
 def normalize_records(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -110,11 +118,17 @@ def normalize_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 def evolve_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append the extracted records day by day to one table, and list its columns with the day that added each."""
     store = Store.fresh(spark)
-    records = object_records(landed.record_lines(spark, sf_dir)).selectExpr("record", f"CAST(extracted_at AS DATE) AS {INGEST_DATE}")
+    records = object_records(landed.record_lines(spark, sf_dir)).selectExpr(
+        "record", f"CAST(extracted_at AS DATE) AS {INGEST_DATE}"
+    )
     added_on = loading.append_daily(store, records, "records", Rules(child_tables=False, type_timestamps=False))
-    dates = F.map_from_arrays(F.lit(list(added_on)).cast("array<string>"), F.lit(list(added_on.values())).cast("array<date>"))
+    dates = F.map_from_arrays(
+        F.lit(list(added_on)).cast("array<string>"), F.lit(list(added_on.values())).cast("array<date>")
+    )
     columns = loading.describe_columns({"records": store.read(STAGING, "records")})
-    return columns.select("column_name", "data_type", dates[F.col("column_name")].alias("added_on"), "n_values", "n_nulls")
+    return columns.select(
+        "column_name", "data_type", dates[F.col("column_name")].alias("added_on"), "n_values", "n_nulls"
+    )
 
 
 def append_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -136,8 +150,8 @@ def materialize_view(spark: SparkSession, sf_dir: str) -> DataFrame:
     ledger.append(finished.where("false"))
     layers.materialize_view(store, project.STAGED_DEPARTURES)
     ledger.append(finished)
-    by_load = store.read(STAGING, project.STAGED_DEPARTURES.name).groupBy(F.col("_load_id").alias("load_id"))
-    return by_load.agg(F.count("*").alias("n_rows"), F.max("delay_s").alias("max_delay_s"))
+    by_site = store.read(STAGING, project.STAGED_DEPARTURES.name).groupBy(F.col("_site_id").alias("site_id"))
+    return by_site.agg(F.count("*").alias("n_rows"), F.max("delay_s").alias("max_delay_s"))
 
 
 def materialize_table(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -26,7 +26,9 @@ RECORD_SCHEMA = _struct(
 )
 
 # A record that was stamped and written out by an earlier extraction.
-STAMPED_RECORD_SCHEMA = T.StructType([*RECORD_SCHEMA, *_struct(_site_id=T.LongType(), _ingested_at=T.TimestampNTZType())])
+STAMPED_RECORD_SCHEMA = T.StructType(
+    [*RECORD_SCHEMA, *_struct(_site_id=T.LongType(), _ingested_at=T.TimestampNTZType())]
+)
 
 ENVELOPE_SCHEMA = _struct(
     departures=T.ArrayType(_struct(departureId=T.LongType())),
@@ -37,7 +39,8 @@ ENVELOPE_SCHEMA = _struct(
 
 def departure_fault(record: str) -> str:
     """SQL for why a parsed record is of no use as a departure: `no_id` or `bad_time`. Null if it is usable."""
-    has_expected = f"NOT is_variant_null({json.member(record, ['expected'])}) AND {json.member(record, ['expected'])} IS NOT NULL"
+    expected = json.member(record, ["expected"])
+    has_expected = f"{expected} IS NOT NULL AND NOT is_variant_null({expected})"
     return f"""
         CASE
             WHEN {json.scalar(record, ["departureId"], "long")} IS NULL THEN 'no_id'

@@ -1,6 +1,7 @@
-"""What the source jobs return, stated independently in DuckDB SQL over the landed tables. Tests compare the two."""
+"""What the source jobs return, stated independently in DuckDB SQL. Tests compare the two."""
 
 REQUEST_ADDRESSES = """
-    SELECT request_id, load_id, site_id, (row_number() OVER (PARTITION BY load_id ORDER BY request_id) - 1)::INT AS list_pos,
+    SELECT request_id, load_id, site_id,
+           (row_number() OVER (PARTITION BY load_id ORDER BY request_id) - 1)::INT AS list_pos,
            'https://transit.invalid/v1/sites/' || site_id || '/departures' AS url
     FROM site_requests WHERE site_id IS NOT NULL"""

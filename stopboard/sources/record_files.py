@@ -20,7 +20,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The non-blank lines of plain or compressed files under `folder/extract_date=YYYY-MM-DD/`, with date and file."""
     text = spark.read.text(folder, lineSep="\n").where(F.col("value").rlike(r"\S"))
     date = DATE_COLUMN if DATE_COLUMN in text.columns else "NULL"
-    return text.selectExpr("value AS line", f"CAST({date} AS DATE) AS {DATE_COLUMN}", "_metadata.file_path AS file_name")
+    return text.selectExpr(
+        "value AS line", f"CAST({date} AS DATE) AS {DATE_COLUMN}", "_metadata.file_path AS file_name"
+    )
 
 
 def load_record_files(folder: str, schema: StructType, records: Table, rejected: Table) -> None:

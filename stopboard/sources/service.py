@@ -41,7 +41,9 @@ def with_url(requests: DataFrame, base_url: str, template: str = PATH_TEMPLATE,
     return requests.where(F.col(key).isNotNull()).withColumn("url", url)
 
 
-def build_requests(requests: DataFrame, base_url: str, template: str = PATH_TEMPLATE, key: str = "site_id") -> DataFrame:
+def build_requests(
+    requests: DataFrame, base_url: str, template: str = PATH_TEMPLATE, key: str = "site_id"
+) -> DataFrame:
     """Like `with_url`, and with each request's place in its load as `list_pos`, from 0."""
     in_load = Series(["load_id"], ["request_id"], F.expr(f"request_id DIV {_REQUESTS_PER_CHUNK}"))
     counted = with_running_sum(requests.where(F.col(key).isNotNull()), in_load, F.lit(1), "list_pos")

@@ -1,7 +1,9 @@
-"""What the maintenance jobs return, stated independently in DuckDB SQL over the landed tables. Tests compare the two."""
+"""What the maintenance jobs return, stated independently in DuckDB SQL. Tests compare the two."""
 
 PURGE_REPORT = """
-    WITH parents AS (SELECT _row_id, _load_id, _load_id IN (SELECT load_id FROM load_ledger) AS kept FROM departures_raw),
+    WITH parents AS (
+        SELECT _row_id, _load_id, _load_id IN (SELECT load_id FROM load_ledger) AS kept FROM departures_raw
+    ),
     marked AS (
         SELECT 'departures_raw' AS table_name, _load_id, kept FROM parents
         UNION ALL

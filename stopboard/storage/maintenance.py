@@ -1,19 +1,22 @@
 """Upkeep of the raw history: compaction, and removal of what stopped loads left behind.
 
-Both jobs write new files, check them, and only then switch the table over, so they can be stopped and run again at
-any point. Run them while no ingestion is under way.
+Both jobs write new files and only then switch the table over, so they can be stopped and run again at any
+point. Run them while no ingestion is under way.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from datetime import date
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopboard.operators.execution import lookup, union_all
+from stopboard.functions.names import SEPARATOR
+from stopboard.functions.quoting import identifier
+from stopboard.operators.execution import union_all
 from stopboard.storage.merge import in_partitions, partition_values
 from stopboard.storage.scratch import materialize
 from stopboard.storage.store import INGEST_DATE, with_ingest_date
@@ -31,66 +34,62 @@ def files_per_date(rows: DataFrame) -> DataFrame:
 def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Rewrite the dates that have more files than they need. A table without partitions gets them by date."""
     partitioned = table.partition_column() == INGEST_DATE
-    needed, n_rows = {}, {}
-    for date, rows, files in files_per_date(table.read()).collect():
-        if not partitioned or files > math.ceil(rows / rows_per_file):
-            needed[date], n_rows[date] = math.ceil(rows / rows_per_file), rows
-    if partitioned and not needed:
-        return
+    n_files, n_rows = {}, {}
+    for day, rows, files in files_per_date(table.read()).collect():
+        needed = math.ceil(rows / rows_per_file)
+        if files > needed or not partitioned:
+            n_files[day], n_rows[day] = needed, rows
 
     def check_counts(written: DataFrame) -> None:
         if dict(written.groupBy(INGEST_DATE).count().collect()) != n_rows:
             raise RuntimeError(f"{table.name} changed while it was being compacted, and keeps its old files")
 
-    rows = with_ingest_date(table.read())
-    # Each date is dealt out over as many tasks as it needs files, so a large date never lands in one task.
-    place = F.array_position(F.lit(list(needed)).cast("array<date>"), F.col(INGEST_DATE)).cast("int")
-    first_file, n_files = (
-        F.element_at(F.lit(list(numbers)).cast("array<int>"), place) for numbers in (accumulate(needed.values(), initial=0), needed.values())
-    )
-    packed = (
-        rows.where(in_partitions(INGEST_DATE, needed))
-        .repartitionById(sum(needed.values()) or 1, first_file + F.pmod(F.hash("_row_id"), n_files))
-        .sortWithinPartitions(INGEST_DATE, "_load_id")
-    )
-    (table.replace_partitions if partitioned else table.replace)(packed, INGEST_DATE, check=check_counts)
+    packed = _deal_out(with_ingest_date(table.read()).where(in_partitions(INGEST_DATE, n_files)), n_files)
+    if not partitioned:
+        table.replace(packed, INGEST_DATE, check=check_counts)
+    elif n_files:
+        table.replace_partitions(packed, INGEST_DATE, check=check_counts)
+
+
+def _deal_out(rows: DataFrame, n_files: Mapping[date | None, int]) -> DataFrame:
+    """Give each date a task for each of its files, so that a large date never lands in one task."""
+    firsts = accumulate(n_files.values(), initial=0)
+    entries = ", ".join(f"'{day or ''}', array({first}, {n})" for (day, n), first in zip(n_files.items(), firsts))
+    tasks = f"CAST(map({entries}) AS MAP<STRING, ARRAY<INT>>)[coalesce(CAST({INGEST_DATE} AS STRING), '')]"
+    dealt = rows.repartitionById(sum(n_files.values()) or 1, F.expr(f"{tasks}[0] + pmod(hash(_row_id), {tasks}[1])"))
+    return dealt.sortWithinPartitions(INGEST_DATE, "_load_id")
 
 
 def purge_unfinished(tables: Mapping[str, Table], ledger: DataFrame) -> DataFrame:
     """Delete the rows of unfinished loads, and child rows whose parent is gone; report that per table and load.
 
-    `tables` holds a root table and its child tables by name. Only partitions that lose rows are rewritten.
+    `tables` holds a root table and its child tables by name. What is to go is found from the key columns alone.
+    It is usually little, so the rows that stay are rewritten without a shuffle, and only in partitions that lose any.
     """
-    finished = ledger.where("finished_at IS NOT NULL").selectExpr("load_id AS _load_id", "true AS _finished").distinct()
-
-    def mark(rows: DataFrame, parents: list[Table]) -> DataFrame:
-        marked = lookup(rows, finished, ["_load_id"], "left").withColumn("_keep", F.col("_finished").isNotNull())
-        if parents:
-            ids = union_all(parent.read().selectExpr("_row_id AS _parent_id", "true AS _found") for parent in parents)
-            marked = marked.join(ids, "_parent_id", "left").withColumn("_keep", F.expr("_keep AND _found IS NOT NULL"))
-        return marked.select(*rows.columns, "_keep")
-
+    finished = ledger.where("finished_at IS NOT NULL").selectExpr("load_id AS _load_id")
     reports = []
     # A child's name starts with its parent's, so sorting puts parents first.
-    for name in sorted(tables):
-        parents = [table for other, table in tables.items() if name.startswith(f"{other}__")]
-        counts = _delete_unmarked(tables[name], lambda rows, parents=parents: mark(rows, parents))
-        reports.append(counts.select(F.lit(name).alias("table_name"), "*"))
-    return union_all(reports)
-
-
-def _delete_unmarked(table: Table, mark: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    partition_by = table.partition_column()
-    counts = materialize(
-        mark(table.read())
-        .groupBy(F.col("_load_id").alias("load_id"), *filter(None, [partition_by]))
-        .agg(F.count_if(~F.col("_keep")).alias("n_deleted"), F.count_if("_keep").alias("n_kept"))
-    )
-    affected = counts.where("n_deleted > 0")
-    if partition_by:
-        if touched := partition_values(affected, partition_by):
-            kept = mark(table.read().where(in_partitions(partition_by, touched))).where("_keep").drop("_keep")
-            table.replace_partitions(kept.hint("rebalance", partition_by), partition_by, touched)
-    elif not affected.isEmpty():
-        table.replace(mark(table.read()).where("_keep").drop("_keep"))
-    return counts.groupBy("load_id").agg(F.sum("n_deleted").alias("n_deleted"), F.sum("n_kept").alias("n_kept"))
+    for name, table in sorted(tables.items()):
+        parents = [above.read() for other, above in tables.items() if name.startswith(other + SEPARATOR)]
+        keys = ["_load_id", "_parent_id"] if parents else ["_load_id"]
+        groups = materialize(table.read().groupBy(*keys, *filter(None, [table.partition_column()])).count())
+        doomed = groups.join(finished, "_load_id", "left_anti")
+        if parents:
+            alive = union_all(rows.selectExpr("_row_id AS _parent_id") for rows in parents)
+            orphans = groups.join(finished, "_load_id", "left_semi").join(alive, "_parent_id", "left_anti")
+            doomed = doomed.unionByName(orphans)
+        doomed = materialize(doomed)
+        _delete(table, doomed, keys)
+        reports.append(doomed.selectExpr(f"'{name}' AS table_name", "_load_id", "count AS deleted", "0L AS kept"))
+        reports.append(table.read().selectExpr(f"'{name}' AS table_name", "_load_id", "0L AS deleted", "1L AS kept"))
+    by_load = union_all(reports).groupBy("table_name", F.col("_load_id").alias("load_id"))
+    return by_load.agg(F.sum("deleted").alias("n_deleted"), F.sum("kept").alias("n_kept"))
+
+
+def _delete(table: Table, doomed: DataFrame, keys: list[str]) -> None:
+    kept = table.read().join(doomed.select(*keys), keys, "left_anti").select(*map(identifier, table.read().columns))
+    if partition_by := table.partition_column():
+        if touched := partition_values(doomed, partition_by):
+            table.replace_partitions(kept.where(in_partitions(partition_by, touched)), partition_by, touched)
+    elif not doomed.isEmpty():
+        table.replace(kept)

@@ -89,8 +89,8 @@ class Store:
 
     def link(self, layer: str, name: str, path: str, columns: str) -> None:
         """Show Parquet files that lie elsewhere as a read-only table, without copying them."""
-        table = self.table(layer, name).name
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION {literal(self.files.absolute(path))}")
+        table, location = self.table(layer, name).name, literal(self.files.absolute(path))
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION {location}")
 
 
 def with_ingest_date(rows: DataFrame) -> DataFrame:

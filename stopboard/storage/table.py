@@ -116,7 +116,7 @@ class Table:
         check: Check | None = None,
         progress: Mapping[str, Any] | None = None,
     ) -> None:
-        """Replace the partitions that `rows` fall in, and empty any others among `values`. The rest keep their files."""
+        """Replace the partitions that `rows` fall in, and empty any others among `values`. The rest stay."""
         previous = self._latest()
         if previous is None:
             self.replace(rows, partition_by, check=check, progress=progress)
@@ -126,14 +126,18 @@ class Table:
         previous = self._add_columns(previous, rows.schema)
         folder = self._write(rows, partition_by, check)
         for value in values:
-            self._files.make_folder(f"{self._location(folder)}/{partition_by}={_NULL_PARTITION if value is None else value}")
+            self._files.make_folder(
+                f"{self._location(folder)}/{partition_by}={_NULL_PARTITION if value is None else value}"
+            )
         version = self._publish(previous, folder, False, self.read().schema, partition_by, progress)
 
         written = self._partition_folders(folder)
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         registered = {unquote(row.partition.partition("=")[2]) for row in listed}
         for value in written.keys() & registered:
-            self.spark.sql(f"ALTER TABLE {self.name} {_spec(partition_by, value)} SET LOCATION {literal(written[value])}")
+            self.spark.sql(
+                f"ALTER TABLE {self.name} {_spec(partition_by, value)} SET LOCATION {literal(written[value])}"
+            )
         self._add_partitions(self.name, partition_by, {value: written[value] for value in written.keys() - registered})
         self._mark_registered(version)
 
@@ -178,7 +182,7 @@ class Table:
     def _add_columns(self, latest: _Version, schema: T.StructType) -> _Version:
         stored = self.read().schema
         for field in schema:
-            if field.name in stored.names and field.dataType.simpleString() != stored[field.name].dataType.simpleString():
+            if field.name in stored.names and field.simpleString() != stored[field.name].simpleString():
                 raise TypeError(f"{self.name} stores {stored[field.name].simpleString()}, not {field.simpleString()}")
         added = T.StructType([field for field in schema if field.name not in stored.names])
         if not added.fields:

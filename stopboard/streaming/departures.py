@@ -32,7 +32,9 @@ def track_latest(store: Store, raw: DataFrame, every: str | None = None) -> Stre
 
 def merge_latest(store: Store, batch: DataFrame, batch_id: int) -> None:
     def newest(rows: DataFrame) -> DataFrame:
-        merged = rows.groupBy(*KEY).agg(F.max(in_sighting_order(*_SHOWN)).alias("last"), F.sum("n_sightings").alias("n_sightings"))
+        merged = rows.groupBy(*KEY).agg(
+            F.max(in_sighting_order(*_SHOWN)).alias("last"), F.sum("n_sightings").alias("n_sightings")
+        )
         return merged.selectExpr(*KEY, "last.*", "n_sightings", "CAST(last.seen_at AS DATE) AS seen_date")
 
     table = store.table(WAREHOUSE, LATEST)
@@ -73,7 +75,9 @@ def merge_alerts(store: Store, sites: DataFrame, batch: DataFrame, batch_id: int
     alerts, recoveries = store.table(MART, ALERTS), store.table(WAREHOUSE, _RECOVERIES)
     if runner.is_applied(alerts, batch_id):
         return
-    seen = batch.select(*KEY, in_sighting_order("delay_s").alias("sighting"), F.expr("CAST(seen_at AS DATE) AS seen_date"))
+    seen = batch.select(
+        *KEY, in_sighting_order("delay_s").alias("sighting"), F.expr("CAST(seen_at AS DATE) AS seen_date")
+    )
     is_bad = F.col("sighting.delay_s") > ALERT_AFTER_S
     recoveries.append(seen.where(~is_bad), "seen_date")
 
@@ -86,11 +90,18 @@ def merge_alerts(store: Store, sites: DataFrame, batch: DataFrame, batch_id: int
         candidates.append(alerts.read().join(seen.select(*KEY).distinct(), KEY, "left_semi").select(*KEY, "raised"))
     raised = union_all(candidates).groupBy(*KEY).agg(F.min("raised").alias("raised"))
     recent = recoveries.read().where(F.col("seen_date") >= seen.agg(F.min("seen_date")).first()[0])
-    cleared = lookup(recent, raised, KEY).where("sighting > raised").groupBy(*KEY).agg(F.min("sighting.seen_at").alias("cleared_at"))
+    cleared = (
+        lookup(recent, raised, KEY)
+        .where("sighting > raised")
+        .groupBy(*KEY)
+        .agg(F.min("sighting.seen_at").alias("cleared_at"))
+    )
     changes = raised.join(cleared, KEY, "left").join(sites.select("site_id", "site_name"), "site_id", "left")
     upsert(alerts, earliest(changes), KEY, earliest, "raised_date", {"step": batch_id})
 
 
 def current_alerts(store: Store) -> DataFrame:
     """The alert table as readers want it."""
-    return store.read(MART, ALERTS).selectExpr(*KEY, "site_name", "raised.seen_at AS raised_at", "raised.delay_s", "cleared_at")
+    return store.read(MART, ALERTS).selectExpr(
+        *KEY, "site_name", "raised.seen_at AS raised_at", "raised.delay_s", "cleared_at"
+    )

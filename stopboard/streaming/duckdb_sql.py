@@ -9,10 +9,13 @@ STREAMED_DEPARTURES = f"""
            departure_id, scheduled, expected, state, line__id, n_notices
     FROM fetched JOIN (SELECT request_id FROM site_responses) USING (request_id)"""
 
-LATEST_DEPARTURES = f"SELECT site_id, departure_id, scheduled, expected, state, last_seen, n_sightings FROM ({DEPARTURE_FACTS})"
+LATEST_DEPARTURES = (
+    f"SELECT site_id, departure_id, scheduled, expected, state, last_seen, n_sightings FROM ({DEPARTURE_FACTS})"
+)
 
 DISTINCT_OBSERVATIONS = """
-    SELECT DISTINCT _site_id AS site_id, departure_id, scheduled, expected, state FROM departures_raw WHERE departure_id IS NOT NULL"""
+    SELECT DISTINCT _site_id AS site_id, departure_id, scheduled, expected, state
+    FROM departures_raw WHERE departure_id IS NOT NULL"""
 
 DELAY_ALERTS = f"""
     WITH {DEPARTURES},
@@ -20,28 +23,43 @@ DELAY_ALERTS = f"""
         SELECT *, row_number() OVER (PARTITION BY site_id, departure_id ORDER BY seen_at, row_id) AS place
         FROM sightings WHERE departure_id IS NOT NULL
     ),
-    raised AS (SELECT * FROM numbered WHERE delay_s > 300 QUALIFY place = min(place) OVER (PARTITION BY site_id, departure_id))
+    raised AS (
+        SELECT * FROM numbered WHERE delay_s > 300 QUALIFY place = min(place) OVER (PARTITION BY site_id, departure_id)
+    )
     SELECT site_id, departure_id, site_name, seen_at AS raised_at, delay_s,
            (SELECT min(n.seen_at) FROM numbered n
-            WHERE n.site_id = r.site_id AND n.departure_id = r.departure_id AND n.place > r.place AND n.delay_s <= 300) AS cleared_at
+            WHERE n.site_id = r.site_id AND n.departure_id = r.departure_id AND n.place > r.place
+                AND n.delay_s <= 300) AS cleared_at
     FROM raised r LEFT JOIN transit_sites USING (site_id)"""
 
 DELAY_WINDOWS = f"""
     WITH {DEPARTURES},
-    windowed AS (SELECT *, time_bucket(INTERVAL 5 MINUTES, seen_at) - to_minutes(unnest([0, 5, 10])) AS window_start FROM sightings)
+    windowed AS (
+        SELECT *, time_bucket(INTERVAL 5 MINUTES, seen_at) - to_minutes(unnest([0, 5, 10])) AS window_start
+        FROM sightings
+    )
     SELECT window_start, transport_mode, count(*) AS n_rows, count(*) FILTER (cancelled) AS n_cancelled,
            count(*) FILTER (delay_s > 60) AS n_late, avg(delay_s) AS mean_delay_s
     FROM windowed GROUP BY ALL"""
 
 CLOSED_HOURS = """
     WITH arrivals AS (SELECT load_id, min(finished_at)::DATE AS arrived FROM load_ledger GROUP BY load_id),
-    streamed AS (SELECT *, date_trunc('hour', _ingested_at) AS hour_start FROM departures_raw JOIN arrivals ON _load_id = load_id),
+    streamed AS (
+        SELECT *, date_trunc('hour', _ingested_at) AS hour_start FROM departures_raw JOIN arrivals ON _load_id = load_id
+    ),
     batches AS (
-        SELECT arrived, max(max(_ingested_at)) OVER (ORDER BY arrived ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
+        SELECT arrived,
+               max(max(_ingested_at)) OVER (
+                   ORDER BY arrived ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+               ) AS newest_before
         FROM streamed GROUP BY arrived
     ),
-    judged AS (SELECT *, coalesce(hour_start + INTERVAL 3 HOURS <= newest_before, false) AS late FROM streamed JOIN batches USING (arrived))
-    SELECT hour_start, line__transport_mode AS transport_mode, count(*) FILTER (NOT late) AS n_counted, count(*) FILTER (late) AS n_late
+    judged AS (
+        SELECT *, coalesce(hour_start + INTERVAL 3 HOURS <= newest_before, false) AS late
+        FROM streamed JOIN batches USING (arrived)
+    )
+    SELECT hour_start, line__transport_mode AS transport_mode, count(*) FILTER (NOT late) AS n_counted,
+           count(*) FILTER (late) AS n_late
     FROM judged GROUP BY ALL"""
 
 POLLING_SESSIONS = """
@@ -51,7 +69,8 @@ POLLING_SESSIONS = """
         FROM departures_raw
     ),
     numbered AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY site_id ORDER BY poll) AS session_no FROM marked)
-    SELECT site_id, min(poll) AS first_poll, max(poll) AS last_poll, count(*) AS n_rows FROM numbered GROUP BY site_id, session_no"""
+    SELECT site_id, min(poll) AS first_poll, max(poll) AS last_poll, count(*) AS n_rows
+    FROM numbered GROUP BY site_id, session_no"""
 
 REQUEST_OUTCOMES = """
     SELECT r.request_id, site_id, requested_at, status IS NOT NULL AS answered, status,

@@ -36,7 +36,11 @@ def ingest_responses(
 
 def append_batch(store: Store, schema: StructType, table: str, responses: DataFrame, batch_id: int) -> None:
     metadata = ["request_id", "list_pos", "_load_id", "_site_id", steps.INGESTED_AT]
-    fields = [f"{sql} AS {identifier(name)}" for name, sql in declared_columns("parsed", schema).items() if name not in metadata]
+    fields = [
+        f"{sql} AS {identifier(name)}"
+        for name, sql in declared_columns("parsed", schema).items()
+        if name not in metadata
+    ]
     with cached(steps.validate_responses(spread(responses, "request_id"))) as judged:
         records = steps.explode_records(steps.extract_records(judged.where("verdict = 'ok'")))
         stamped = steps.stamp_ingested_at(steps.tag_source(records)).withColumnRenamed("load_id", "_load_id")
@@ -45,5 +49,6 @@ def append_batch(store: Store, schema: StructType, table: str, responses: DataFr
             quarantine_table(table): judged.where("verdict <> 'ok'").drop("n_records"),
         }
         run_together(
-            store.spark, (partial(runner.append_once, store.table(STAGING, name), rows, batch_id) for name, rows in outputs.items())
+            store.spark,
+            (partial(runner.append_once, store.table(STAGING, name), rows, batch_id) for name, rows in outputs.items()),
         )

@@ -27,7 +27,10 @@ _SIGHTING = ("_row_id", "_site_id", "departure_id", "scheduled", "expected", "st
 def _replay(track: Callable[..., StreamingQuery], *inputs: DataFrame) -> Store:
     """Run `track(store, *streams)` once per delivery of the `inputs`, and once more to find that nothing is left."""
     store = Store.fresh(inputs[0].sparkSession)
-    landings = [Landing(store.spark, f"{store.root}/landing/{place}", rows.drop(DELIVERY).schema) for place, rows in enumerate(inputs)]
+    landings = [
+        Landing(store.spark, f"{store.root}/landing/{place}", rows.drop(DELIVERY).schema)
+        for place, rows in enumerate(inputs)
+    ]
 
     def catch_up() -> None:
         track(store, *map(Landing.stream, landings)).awaitTermination()
@@ -82,16 +85,20 @@ def stream_delay_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_delay_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Delay figures per transport mode over sliding quarter hours."""
-    store = _replay(windows.track_delay_windows, _raw(spark, sf_dir, "line__transport_mode", "scheduled", "expected", "state"))
+    store = _replay(
+        windows.track_delay_windows, _raw(spark, sf_dir, "line__transport_mode", "scheduled", "expected", "state")
+    )
     return store.read(MART, windows.DELAY_WINDOWS).select(
         "window_start", "transport_mode", "n_rows", "n_cancelled", "n_late", "mean_delay_s"
     )
 
 
 def stream_closed_hours(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Hourly counts as they were published, beside the rows that came too late. Loads arrive on the day they finished."""
+    """Hourly counts as published, beside the rows that came too late. Loads arrive on the day they finished."""
     arrivals = landed.ledger(spark, sf_dir).groupBy(F.col("load_id").alias("_load_id"))
-    raw = lookup(landed.raw(spark, sf_dir), arrivals.agg(F.min("finished_at").cast("date").alias(DELIVERY)), ["_load_id"])
+    raw = lookup(
+        landed.raw(spark, sf_dir), arrivals.agg(F.min("finished_at").cast("date").alias(DELIVERY)), ["_load_id"]
+    )
     store = _replay(windows.track_closed_hours, raw)
     windows.close_remaining_hours(store)
     late = store.read(WAREHOUSE, windows.LATE_ROWS).select(

@@ -43,7 +43,9 @@ def pair_up(store: Store, batch: DataFrame, batch_id: int) -> None:
     known = batch.unionByName(state.read()) if state.exists() else batch
     is_paired = F.expr("request IS NOT NULL AND response IS NOT NULL")
     with scratch_space(store.spark) as keep:
-        merged = keep(known.groupBy("request_id").agg(F.max("request").alias("request"), F.max("response").alias("response")))
+        merged = keep(
+            known.groupBy("request_id").agg(F.max("request").alias("request"), F.max("response").alias("response"))
+        )
         runner.append_once(store.table(WAREHOUSE, OUTCOMES), _outcomes(merged.where(is_paired)), 2 * batch_id)
         state.replace(merged.where(~is_paired), progress={"step": batch_id})
 

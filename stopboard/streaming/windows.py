@@ -32,7 +32,9 @@ SESSION_GAP_S = 15 * MINUTE
 
 def track_delay_windows(store: Store, raw: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep `mart.delay_windows`: rows, cancellations and delays per mode in sliding quarter hours."""
-    rows = raw.select("_ingested_at", F.expr("line__transport_mode AS transport_mode"), "state", delay().alias("delay_s"))
+    rows = raw.select(
+        "_ingested_at", F.expr("line__transport_mode AS transport_mode"), "state", delay().alias("delay_s")
+    )
     return runner.start(store, DELAY_WINDOWS, rows, partial(merge_delay_windows, store), every)
 
 
@@ -126,7 +128,7 @@ def track_polling_sessions(store: Store, raw: DataFrame, every: str | None = Non
 
 
 def merge_sessions(store: Store, batch: DataFrame, batch_id: int) -> None:
-    """Sessions are stored by the date on which they end. Those dates are rewritten whose sessions the batch can reach."""
+    """Sessions are stored by their last date. A date is rewritten if the batch can reach one of its sessions."""
     table = store.table(WAREHOUSE, SESSIONS)
     if runner.is_applied(table, batch_id):
         return

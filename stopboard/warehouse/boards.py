@@ -17,7 +17,10 @@ def snapshots(raw: DataFrame, every_seconds: int = 15 * MINUTE, slots: int = 3)
     """The next departures that each site's board showed at every tick `as_of`, from its last poll before the tick."""
     # A poll can only be current at the first tick at or after it, so no join with a calendar is needed.
     tick = period_start("_ingested_at - INTERVAL 1 MICROSECOND", every_seconds) + seconds(every_seconds)
-    current = raw.groupBy(F.col("_site_id").alias("site_id"), tick.alias("as_of")).agg(F.max("_ingested_at").alias("seen_at"))
+    current = (
+        raw.groupBy(F.col("_site_id").alias("site_id"), tick.alias("as_of"))
+        .agg(F.max("_ingested_at").alias("seen_at"))
+    )
     shown = (
         lookup(sightings(raw, "scheduled", "expected", "destination", "state"), current, ["site_id", "seen_at"])
         .groupBy("site_id", "as_of", "departure_id")

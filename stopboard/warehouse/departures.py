@@ -97,7 +97,17 @@ def latest(raw: DataFrame, *attributes: str, also: Sequence[Column] = ()) -> Dat
 
 def facts(raw: DataFrame) -> DataFrame:
     """The fact table that the marts are built on: one row per departure, with its final state and delay."""
-    attributes = ("journey_id", "line_id", "direction_code", "transport_mode", "scheduled", "expected", "state", "platform", "crowding")
+    attributes = (
+        "journey_id",
+        "line_id",
+        "direction_code",
+        "transport_mode",
+        "scheduled",
+        "expected",
+        "state",
+        "platform",
+        "crowding",
+    )
     return latest(raw, *attributes).select(*KEY, *attributes, "delay_s", "first_seen", "last_seen", "n_sightings")
 
 

@@ -1,4 +1,4 @@
-"""What the warehouse models hold, stated independently in DuckDB SQL over the landed tables. Tests compare the two."""
+"""What the warehouse models hold, stated independently in DuckDB SQL. Tests compare the two."""
 
 from stopboard.operators.duckdb_sql import FETCHED
 
@@ -42,7 +42,9 @@ CALLS = f"""{DEPARTURES},
 
 DEPARTURE_FACTS = f"""
     WITH {DEPARTURES},
-    seen AS (SELECT site_id, departure_id, min(seen_at) AS first_seen, count(*) AS n_sightings FROM sightings GROUP BY ALL)
+    seen AS (
+        SELECT site_id, departure_id, min(seen_at) AS first_seen, count(*) AS n_sightings FROM sightings GROUP BY ALL
+    )
     SELECT site_id, departure_id, journey_id, line_id, transport_mode, scheduled, expected, state, platform, delay_s,
            first_seen, seen_at AS last_seen, n_sightings
     FROM departures JOIN seen USING (site_id, departure_id)"""
@@ -51,14 +53,17 @@ MERGED_FACTS = f"""
     WITH {DEPARTURES}, {FETCHED},
     incoming AS (
         SELECT * FROM fetched WHERE departure_id IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY site_id, departure_id ORDER BY fetched_at DESC, request_id DESC, list_pos DESC) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY site_id, departure_id ORDER BY fetched_at DESC, request_id DESC, list_pos DESC
+        ) = 1
     )
     SELECT site_id, departure_id, unnest(if(origin = 'kept', stored, news)), origin
     FROM (
         SELECT site_id, departure_id,
                {{scheduled: d.scheduled, expected: d.expected, state: d.state, seen_at: seen_at}} AS stored,
                {{scheduled: i.scheduled, expected: i.expected, state: i.state, seen_at: fetched_at}} AS news,
-               CASE WHEN seen_at IS NULL THEN 'inserted' WHEN fetched_at > seen_at THEN 'updated' ELSE 'kept' END AS origin
+               CASE WHEN seen_at IS NULL THEN 'inserted' WHEN fetched_at > seen_at THEN 'updated'
+                    ELSE 'kept' END AS origin
         FROM departures d FULL JOIN incoming i USING (site_id, departure_id)
     )"""
 
@@ -68,7 +73,8 @@ REFRESHED_DAILY_LINES = """
         FROM load_ledger GROUP BY load_id
     ),
     dated AS (
-        SELECT *, _ingested_at::DATE AS ingest_date, if(bool_or(is_new) OVER (PARTITION BY _ingested_at::DATE), 2, 1) AS build_no
+        SELECT *, _ingested_at::DATE AS ingest_date,
+               if(bool_or(is_new) OVER (PARTITION BY _ingested_at::DATE), 2, 1) AS build_no
         FROM departures_raw JOIN arrivals ON _load_id = load_id
     )
     SELECT ingest_date, line__id AS line_id, count(*) AS n_rows,
@@ -83,7 +89,9 @@ DEPARTURE_VERSIONS = f"""
     ),
     islands AS (
         SELECT *, row_number() OVER (PARTITION BY site_id, departure_id ORDER BY seen_at)
-                  - row_number() OVER (PARTITION BY site_id, departure_id, expected, state, platform ORDER BY seen_at) AS island
+                  - row_number() OVER (
+                      PARTITION BY site_id, departure_id, expected, state, platform ORDER BY seen_at
+                  ) AS island
         FROM polls
     ),
     runs AS (
@@ -101,7 +109,9 @@ LINE_HISTORY = """
         FROM departures_raw
         WHERE line__id IS NOT NULL AND line__designation IS NOT NULL AND line__transport_mode IS NOT NULL
         GROUP BY 1, 2, 3, 4
-        QUALIFY row_number() OVER (PARTITION BY line_id, valid_from ORDER BY count(*) DESC, designation, transport_mode) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY line_id, valid_from ORDER BY count(*) DESC, designation, transport_mode
+        ) = 1
     ),
     changes AS (
         SELECT * FROM daily
@@ -135,7 +145,8 @@ SEGMENT_RUN_TIMES = f"""
     WITH {CALLS},
     hops AS (
         SELECT site_id AS from_site_id, next_call.site_id AS to_site_id,
-               {seconds("scheduled", "next_call.scheduled")} AS planned, {seconds("expected", "next_call.expected")} AS run
+               {seconds("scheduled", "next_call.scheduled")} AS planned,
+               {seconds("expected", "next_call.expected")} AS run
         FROM calls WHERE NOT cancelled AND NOT next_call.cancelled
     )
     SELECT from_site_id, to_site_id, count(*) AS n_hops, {percentile("planned", 50)} AS median_planned_s,
@@ -151,7 +162,9 @@ ROUTE_PATTERNS = f"""
         FROM calls GROUP BY journey_id
     )
     SELECT *, count(*) AS n_journeys,
-           row_number() OVER (PARTITION BY line_id, direction_code ORDER BY count(*) DESC, n_stops DESC, pattern) = 1 AS is_main
+           row_number() OVER (
+               PARTITION BY line_id, direction_code ORDER BY count(*) DESC, n_stops DESC, pattern
+           ) = 1 AS is_main
     FROM journeys WHERE line_id IS NOT NULL AND direction_code IS NOT NULL AND n_stops >= 3 GROUP BY 1, 2, 3, 4"""
 
 NOTICE_EPISODES = f"""
@@ -161,10 +174,14 @@ NOTICE_EPISODES = f"""
         FROM departures_raw__notices n JOIN sightings ON _parent_id = row_id
     ),
     marked AS (
-        SELECT *, seen_at > lag(seen_at) OVER (PARTITION BY line_id, message ORDER BY seen_at) + INTERVAL 1800 SECONDS AS opens
+        SELECT *, seen_at > lag(seen_at) OVER (
+                   PARTITION BY line_id, message ORDER BY seen_at
+               ) + INTERVAL 1800 SECONDS AS opens
         FROM mentions WHERE line_id IS NOT NULL AND message <> ''
     ),
-    numbered AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY line_id, message ORDER BY seen_at) AS episode FROM marked)
+    numbered AS (
+        SELECT *, count(*) FILTER (opens) OVER (PARTITION BY line_id, message ORDER BY seen_at) AS episode FROM marked
+    )
     SELECT line_id, message, min(seen_at) AS started_at, max(seen_at) AS ended_at, max(level) AS max_level,
            count(DISTINCT site_id) AS n_sites,
            count(DISTINCT (site_id, departure_id)) FILTER (departure_id IS NOT NULL) AS n_departures

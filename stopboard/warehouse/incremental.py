@@ -73,7 +73,8 @@ def refresh_daily_lines(mart: Table, included: Table, raw: DataFrame, finished:
     with scratch_space(mart.spark) as keep:
         loads = keep(finished.selectExpr("load_id AS _load_id").distinct())
         new_loads = keep(loads.join(included.read(), "_load_id", "left_anti")) if included.exists() else loads
-        dates = partition_values(dated.join(new_loads, "_load_id", "left_semi"), "ingest_date")
+        load_dates = dated.select("_load_id", "ingest_date").distinct()
+        dates = partition_values(load_dates.join(new_loads, "_load_id"), "ingest_date")
         if dates or not mart.exists():
             build_no = mart.progress().get("build_no", 0) + 1
             days = (
@@ -83,7 +84,9 @@ def refresh_daily_lines(mart: Table, included: Table, raw: DataFrame, finished:
                 .agg(F.count("*").alias("n_rows"), F.count_distinct("_site_id", "departure_id").alias("n_departures"))
                 .withColumn("build_no", F.lit(build_no))
             )
-            mart.replace_partitions(days.hint("rebalance", "ingest_date"), "ingest_date", progress={"build_no": build_no})
+            mart.replace_partitions(
+                days.hint("rebalance", "ingest_date"), "ingest_date", progress={"build_no": build_no}
+            )
         if not new_loads.isEmpty():
             included.append(new_loads)
     return sorted(dates)

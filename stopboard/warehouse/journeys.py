@@ -22,7 +22,7 @@ def calls(departures: DataFrame) -> DataFrame:
 def legs(departures: DataFrame, *columns: str) -> DataFrame:
     """Each call but the first of its journey, with the call before it as `previous`. Both keep `columns`."""
     kept = (*CALL_ORDER, *columns)
-    in_journey = Series.in_time(["journey_id"], *CALL_ORDER, chunk_seconds=60)
+    in_journey = Series.in_time(["journey_id"], *CALL_ORDER)
     return with_previous(calls(departures).select("journey_id", *kept), in_journey, *kept).where("previous IS NOT NULL")
 
 

@@ -40,7 +40,9 @@ def episodes(notices: DataFrame, raw: DataFrame, gap_seconds: int = EPISODE_GAP_
         .agg(F.min("seen_at").alias("started_at"), F.max("seen_at").alias("ended_at"), F.max("level").alias("level"))
         .withColumn("message", clean_message())
     ).where("message <> ''")
-    spans = label_sessions(mentions.groupBy(*topic, "period").agg(*extent), topic, "started_at", "ended_at", gap_seconds)
+    spans = label_sessions(
+        mentions.groupBy(*topic, "period").agg(*extent), topic, "started_at", "ended_at", gap_seconds
+    )
     return (
         lookup(mentions, spans.select(*topic, "period", "session_start"), [*topic, "period"])
         .groupBy(*topic, "session_start")

@@ -60,7 +60,9 @@ def site_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def journey_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per vehicle journey, with the delay at its start and its end."""
-    return journeys.journey_facts(latest(landed.raw(spark, sf_dir), "journey_id", "line_id", "scheduled", "expected", "state"))
+    return journeys.journey_facts(
+        latest(landed.raw(spark, sf_dir), "journey_id", "line_id", "scheduled", "expected", "state")
+    )
 
 
 def segment_run_times(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -70,7 +72,9 @@ def segment_run_times(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def route_patterns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stop sequences of each line and direction, with the main one marked."""
-    return journeys.route_patterns(latest(landed.raw(spark, sf_dir), "journey_id", "line_id", "direction_code", "scheduled"))
+    return journeys.route_patterns(
+        latest(landed.raw(spark, sf_dir), "journey_id", "line_id", "direction_code", "scheduled")
+    )
 
 
 def notice_episodes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from stopboard.functions.times import DAY, HOUR, period_number
 from stopboard.operators.execution import lookup
 from stopboard.storage.scratch import materialize
-from stopboard.warehouse.departures import latest
+from stopboard.warehouse.departures import latest, sightings
 
 _ROUTE = ["line_id", "direction_code"]
 _SERVICE = [*_ROUTE, "day_type"]
@@ -56,32 +56,42 @@ def reconstruct(raw: DataFrame, sites: DataFrame, day_starts_s: int = 3 * HOUR)
     origins = materialize(_journey_origins(calls))
     timed = lookup(calls, origins, [*_ROUTE, "journey_id"]).withColumn("offset_s", F.expr("second - origin"))
     offsets = materialize(_commonest(timed, [*_ROUTE, "site_id"], "offset_s"))
+    # From here on, times count from the route's first stop.
     first_stops = offsets.groupBy(*_ROUTE).agg(F.min("offset_s").alias("first_s"))
-
-    starts = lookup(origins, first_stops, _ROUTE).selectExpr(
-        *_ROUTE,
-        f"date_add(DATE '0001-01-01', CAST((origin + first_s - {day_starts_s}) DIV {DAY} AS INT)) AS date",
-        f"(origin + first_s - {day_starts_s}) % {DAY} + {day_starts_s} AS start_s",
-    )
-    starts = starts.distinct().withColumn("day_type", F.lit(list(DAY_TYPES.values()))[F.weekday("date")])
-    trips = materialize(_trips(materialize(starts)))
-    pattern = lookup(offsets, first_stops, _ROUTE).select(
+    starts = lookup(origins, first_stops, _ROUTE).withColumn("second", F.expr("origin + first_s"))
+    trips = materialize(_trips(materialize(_by_service_date(starts, day_starts_s))))
+    route_stops = lookup(offsets, first_stops, _ROUTE).select(
         *_ROUTE,
         F.row_number().over(Window.partitionBy(*_ROUTE).orderBy("offset_s", "site_id")).alias("stop_sequence"),
         "site_id",
         F.expr("offset_s - first_s AS after_start_s"),
     )
-    names = raw.selectExpr("line__id AS line_id", "(line__designation AS designation, line__transport_mode AS transport_mode) AS name")
-    named = _commonest(names.where("name.designation IS NOT NULL AND name.transport_mode IS NOT NULL"), ["line_id"], "name")
     return {
-        "lines": offsets.select("line_id").distinct().join(named, "line_id", "left").select("line_id", "name.*"),
+        "lines": offsets.select("line_id").distinct().join(_line_names(raw), "line_id", "left"),
         "stops": offsets.select("site_id").distinct().join(sites, "site_id", "left"),
-        "route_stops": pattern,
+        "route_stops": route_stops,
         "calendar": _calendar(trips),
         "trips": trips.drop("day_type", "first_date", "last_date"),
     }
 
 
+def _line_names(raw: DataFrame) -> DataFrame:
+    shown = sightings(raw, "line_id", "designation", "transport_mode").dropna(subset=["designation", "transport_mode"])
+    named = shown.withColumn("name", F.struct("designation", "transport_mode"))
+    return _commonest(named, ["line_id"], "name").select("line_id", "name.*")
+
+
+def _by_service_date(starts: DataFrame, day_starts_s: int) -> DataFrame:
+    """The distinct starts of each route, as a service `date` with its `day_type`, and `start_s` within it."""
+    day_no = f"(second - {day_starts_s}) DIV {DAY}"
+    dated = starts.selectExpr(
+        *_ROUTE,
+        f"date_add(DATE '0001-01-01', CAST({day_no} AS INT)) AS date",
+        f"second - {DAY} * ({day_no}) AS start_s",
+    )
+    return dated.distinct().withColumn("day_type", F.lit(list(DAY_TYPES.values()))[F.weekday("date")])
+
+
 def _journey_origins(calls: DataFrame) -> DataFrame:
     """When each journey passed, or would have passed, the first stop of its route's best-seen journey."""
     journey = [*_ROUTE, "journey_id"]
@@ -128,13 +138,16 @@ def _trips(starts: DataFrame) -> DataFrame:
 
 
 def _calendar(trips: DataFrame) -> DataFrame:
-    services = trips.groupBy("service_id", "day_type").agg(F.min("first_date").alias("start_date"), F.max("last_date").alias("end_date"))
+    services = trips.groupBy("service_id", "day_type").agg(
+        F.min("first_date").alias("start_date"), F.max("last_date").alias("end_date")
+    )
     return services.selectExpr("*", *(f"day_type = '{day_type}' AS {day}" for day, day_type in DAY_TYPES.items()))
 
 
 def overview(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per line, direction and kind of day: its stops, trips, headway and first and last start."""
-    lengths = tables["route_stops"].groupBy(*_ROUTE).agg(F.count("*").alias("n_stops"), F.max("after_start_s").alias("run_s"))
+    routes = tables["route_stops"].groupBy(*_ROUTE)
+    lengths = routes.agg(F.count("*").alias("n_stops"), F.max("after_start_s").alias("run_s"))
     return (
         tables["trips"]
         .groupBy("service_id", *_ROUTE)
@@ -148,5 +161,5 @@ def overview(tables: dict[str, DataFrame]) -> DataFrame:
         .join(tables["calendar"].select("service_id", "day_type"), "service_id")
         .join(lengths, _ROUTE)
         .join(tables["lines"], "line_id")
-        .selectExpr(*_SERVICE, "designation", "transport_mode", f"* EXCEPT (service_id, {', '.join(_SERVICE)}, designation, transport_mode)")
+        .drop("service_id")
     )

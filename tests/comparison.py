@@ -23,7 +23,12 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
 
 def _ordered(rows: Iterable[Sequence]) -> list[tuple]:
     def exact_values_first(row: tuple) -> list[str]:
-        return sorted((f"~{place}:{value:.6f}" if isinstance(value, float) else f"{place:03}:{value!r}" for place, value in enumerate(row)))
+        return sorted(
+            (
+                f"~{place}:{value:.6f}" if isinstance(value, float) else f"{place:03}:{value!r}"
+                for place, value in enumerate(row)
+            )
+        )
 
     return sorted(map(tuple, rows), key=exact_values_first)
 
@@ -47,7 +52,9 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> int:
     with connect(folder) as connection:
         expected = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(sql_type), str(sql_type).lower()) for sql_type in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types)), f"{result.dtypes} is not {list(zip(expected.columns, types))}"
+        assert result.dtypes == list(
+            zip(expected.columns, types)
+        ), f"{result.dtypes} is not {list(zip(expected.columns, types))}"
         rows = result.collect()
         assert_same_rows(rows, expected.fetchall())
     return len(rows)

@@ -24,13 +24,53 @@ _SITES = [HUB] * 6 + [-3, 0, 1, 2, 3, 4, 5, 6, 8, 9, 50, 2**40]
 _MODES = ["BUS", "BUS", "METRO", "TRAM", "SHIP", "bus", " BUS ", "", None]
 _STATES = ["EXPECTED"] * 5 + ["CANCELLED", "CANCELLED", "ATSTOP", "Cancelled", "", None]
 # Sessions start before midnight, in the hour that New York skips in spring, and exactly a week apart.
-_SESSIONS = [datetime(2025, 3, 2, 1, 30), datetime(2025, 3, 5, 23, 15), datetime(2025, 3, 9, 1, 30), datetime(2025, 3, 10, 8)]
+_SESSIONS = [
+    datetime(2025, 3, 2, 1, 30),
+    datetime(2025, 3, 5, 23, 15),
+    datetime(2025, 3, 9, 1, 30),
+    datetime(2025, 3, 10, 8),
+]
 _MESSAGES = ["Signal fault", " signal\tFAULT\n", "Förseningar", "Förseningar", 'Say "hi" 🚲', "", " ", None]
 
-_BROKEN_TEXT = ["", " ", "null", "[]", "7", '"text"', "{bad", "{'a': 1}", '{"a": 1} x', '{"a": 1}]', "{}{}", '{"a": 01}', "<html>"]
-_BAD_ENVELOPES = ['{"departures": null}', '{"departures": 0}', '{"departures": "[]"}', '{"departures": {"a": 1}}', '[{"departures": []}]']
-_EMPTY_ENVELOPES = ["{}", '{"departures": { }}', '{"departures": ""}', ' {"departures" : [ ]}\n', '{"Departures": [{"a": 1}]}']
-_NOT_TIMES = ["2025-02-30T08:00:00", "2025-03-09T24:00:00", "2025-03-09", "12:05", "2025-03-09T08:00:00Z", "2025-03-09T08:00:00\n", 5, None]
+_BROKEN_TEXT = [
+    "",
+    " ",
+    "null",
+    "[]",
+    "7",
+    '"text"',
+    "{bad",
+    "{'a': 1}",
+    '{"a": 1} x',
+    '{"a": 1}]',
+    "{}{}",
+    '{"a": 01}',
+    "<html>",
+]
+_BAD_ENVELOPES = [
+    '{"departures": null}',
+    '{"departures": 0}',
+    '{"departures": "[]"}',
+    '{"departures": {"a": 1}}',
+    '[{"departures": []}]',
+]
+_EMPTY_ENVELOPES = [
+    "{}",
+    '{"departures": { }}',
+    '{"departures": ""}',
+    ' {"departures" : [ ]}\n',
+    '{"Departures": [{"a": 1}]}',
+]
+_NOT_TIMES = [
+    "2025-02-30T08:00:00",
+    "2025-03-09T24:00:00",
+    "2025-03-09",
+    "12:05",
+    "2025-03-09T08:00:00Z",
+    "2025-03-09T08:00:00\n",
+    5,
+    None,
+]
 
 
 def write(folder: str, tables: dict[str, list[dict]]) -> str:
@@ -43,7 +83,12 @@ def write(folder: str, tables: dict[str, list[dict]]) -> str:
 
 def generate(seed: int = 0) -> dict[str, list[dict]]:
     chance = random.Random(seed)
-    return {**_history(chance), **_fetches(chance), "departure_records": _lines(chance), "transit_sites": _sites(chance)}
+    return {
+        **_history(chance),
+        **_fetches(chance),
+        "departure_records": _lines(chance),
+        "transit_sites": _sites(chance),
+    }
 
 
 def _jitter(chance: random.Random) -> timedelta:
@@ -58,13 +103,24 @@ def _history(chance: random.Random) -> dict[str, list[dict]]:
     raw = []
     for journey in range(150):
         time, line, mode = _moment(chance), chance.randrange(4), chance.choice(_MODES)
-        extra_delay = 3000 if (line, time.day) == (1, 5) else 0
-        sites = [chance.choice(_SITES) for _ in range(chance.randint(1, 6))] if journey % 10 else [HUB, 20 + journey % 3, 30 + journey % 3]
+        extra_delay = 0
+        if journey < 6:
+            # One line has one very bad hour.
+            time, line, extra_delay = _SESSIONS[0] + timedelta(hours=5), 1, 3000
+        sites = (
+            [chance.choice(_SITES) for _ in range(chance.randint(1, 6))]
+            if journey % 10
+            else [HUB, 20 + journey % 3, 30 + journey % 3]
+        )
         for call, site in enumerate(sites if journey % 37 else [40, 41]):
             time += timedelta(minutes=chance.choice([0, 1, 2, 2, 13]))
             for _ in range(chance.randint(1, 5)):
-                seen = time.replace(minute=time.minute // 5 * 5, second=0, microsecond=0) - timedelta(minutes=5 * chance.randrange(4))
-                delay = extra_delay + chance.choice([0, 0, 0, 60, 61, 180, 181, 181, 300, 301, -30] * 3 + [21600, -86400])
+                seen = time.replace(minute=time.minute // 5 * 5, second=0, microsecond=0) - timedelta(
+                    minutes=5 * chance.randrange(4)
+                )
+                delay = extra_delay + chance.choice(
+                    [0, 0, 0, 60, 61, 180, 181, 181, 300, 301, -30] * 3 + [21600, -86400]
+                )
                 row = {
                     "departure_id": journey * 3 + call % 3,
                     "scheduled": time,
@@ -72,16 +128,30 @@ def _history(chance: random.Random) -> dict[str, list[dict]]:
                     "state": chance.choice(_STATES),
                     "direction_code": 1 + journey % 2,
                     "destination": chance.choice(["Södra", "Norra"]),
-                    **chance.choice([{"platform": 1}, {"platform": 1}, {"platform__as_string": "1"}, {"platform__as_string": "1X"}]),
+                    **chance.choice(
+                        [{"platform": 1}, {"platform": 1}, {"platform__as_string": "1"}, {"platform__as_string": "1X"}]
+                    ),
                     "journey__id": journey % 140,
                     "journey__crowding": chance.choice(["LOW", "FULL"]),
                     "line__id": line,
                     "line__designation": chance.choice(["4", "4X"]),
                     "line__transport_mode": mode,
                 }
-                row = {name: value for name, value in row.items() if chance.random() > 0.04} if chance.random() > 0.01 else {}
+                row = (
+                    {name: value for name, value in row.items() if chance.random() > 0.04}
+                    if chance.random() > 0.01
+                    else {}
+                )
                 load = f"{seen:%d%H%M}.{chance.randrange(2)}"
-                raw.append({**row, "_row_id": f"{chance.getrandbits(48):x}", "_load_id": load, "_site_id": site, "_ingested_at": seen + _jitter(chance)})
+                raw.append(
+                    {
+                        **row,
+                        "_row_id": f"{chance.getrandbits(48):x}",
+                        "_load_id": load,
+                        "_site_id": site,
+                        "_ingested_at": seen + _jitter(chance),
+                    }
+                )
 
     notices = [
         {
@@ -97,7 +167,11 @@ def _history(chance: random.Random) -> dict[str, list[dict]]:
     ]
     polled = {row["_load_id"]: row["_ingested_at"] for row in raw}
     ledger = [
-        {"load_id": load, "dataset": "staging", "finished_at": time + timedelta(hours=chance.choice([0, 0, 0, 0, 30, 100]))}
+        {
+            "load_id": load,
+            "dataset": "staging",
+            "finished_at": time + timedelta(hours=chance.choice([0, 0, 0, 0, 30, 100])),
+        }
         for load, time in [*polled.items(), ("no rows", _SESSIONS[0])]
         for _ in range(chance.choice([0, 1, 1, 1, 1, 1, 2]))
     ]
@@ -114,8 +188,12 @@ def _record(chance: random.Random) -> dict:
         "expected": time(),
         "state": chance.choice([*_STATES, 1]),
         "platform": chance.choice([1, 2, 3, "4X", "12", 1.5, 2.0, 1e30, True, None, [1], {"track": 1}]),
-        "line": chance.choice([{"id": 4, "designation": "4X", "transportMode": "BUS"}, {"id": "4", "designation": 4}, {}, "4", None]),
-        "notices": chance.choice([[], None, "none", [{"level": 1, "message": 'a "2.0", \\'}], [{"level": "high"}, {}, None, 3]]),
+        "line": chance.choice(
+            [{"id": 4, "designation": "4X", "transportMode": "BUS"}, {"id": "4", "designation": 4}, {}, "4", None]
+        ),
+        "notices": chance.choice(
+            [[], None, "none", [{"level": 1, "message": 'a "2.0", \\'}], [{"level": "high"}, {}, None, 3]]
+        ),
         "_site_id": chance.choice([1, "x"]),
     }
     return {key: value for key, value in record.items() if chance.random() > 0.12} if chance.random() > 0.03 else {}
@@ -133,8 +211,12 @@ def _fetches(chance: random.Random) -> dict[str, list[dict]]:
             site, fault = chance.choice(_SITES), chance.randrange(9) if faulty else None
             request = {"request_id": 65_400 + len(requests), "load_id": f"0{load}.10", "site_id": site}
             requests.append({**request, "site_id": None if fault == 0 else site, "requested_at": asked_at})
-            board = _dump(chance, {"departures": [_record(chance) for _ in range(chance.randrange(5))], "stopNotices": []})
-            last_body[site] = chance.choice([board, board, last_body.get(site, board), last_body.get(site, board), chance.choice(_EMPTY_ENVELOPES)])
+            board = _dump(
+                chance, {"departures": [_record(chance) for _ in range(chance.randrange(5))], "stopNotices": []}
+            )
+            last_body[site] = chance.choice(
+                [board, board, last_body.get(site, board), last_body.get(site, board), chance.choice(_EMPTY_ENVELOPES)]
+            )
             body = {
                 2: chance.choice([*_BROKEN_TEXT, None]),
                 3: chance.choice(_BAD_ENVELOPES),
@@ -145,7 +227,10 @@ def _fetches(chance: random.Random) -> dict[str, list[dict]]:
             copies = 0 if fault in (0, 1) else chance.choice([1, 1, 1, 2])
             responses += [{**request, "status": status, "body": body, "fetched_at": fetched_at}] * copies
     frozen = {"load_id": "frozen", "site_id": 99, "status": 200, "body": '{"departures": [{}]}'}
-    responses += [{**frozen, "request_id": number, "fetched_at": _SESSIONS[1] + timedelta(minutes=40 * number)} for number in range(4)]
+    responses += [
+        {**frozen, "request_id": number, "fetched_at": _SESSIONS[1] + timedelta(minutes=40 * number)}
+        for number in range(4)
+    ]
     return {"site_requests": requests, "site_responses": responses}
 
 
@@ -158,7 +243,14 @@ def _lines(chance: random.Random) -> list[dict]:
         {"gate no.": 2.5},
         {"updatedAt": "2025-03-09T02:30:00.25+01:00", "serviceDate": "2025-03-09"},
         {"updatedAt": "2024-02-29T23:59:59Z", "boardingAt": "2025-03-09T02:30:00"},
-        {"vehicle": {"lowFloor": True, "loadFactor": 1, "maker": {"modelName": "A"}, "cars": [{"carNo": 1, "doors": [1, 2]}, {"doors": []}]}},
+        {
+            "vehicle": {
+                "lowFloor": True,
+                "loadFactor": 1,
+                "maker": {"modelName": "A"},
+                "cars": [{"carNo": 1, "doors": [1, 2]}, {"doors": []}],
+            }
+        },
         {"vehicle": {"lowFloor": "yes", "loadFactor": 0.5, "cars": [[{"carNo": 2}], None]}, "Vehicle": {"Cars": [5]}},
         {"via": ["a", 7, None, {"value": "b"}], "shape": [[1, 2.5], [], [[3]]]},
         {"journey": {"id": 5, "traceNo": 10**25}, "remark": None, "tags": [], "extras": {}},
@@ -176,9 +268,23 @@ def _lines(chance: random.Random) -> list[dict]:
 
 def _sites(chance: random.Random) -> list[dict]:
     positions = [(59.3 + chance.random() * 0.03, 18.0 + chance.random() * 0.06) for _ in range(110)]
-    positions += [(59.3, 18.0)] * 5 + [(0.0, 180.0), (0.0, -179.999), (90.0, 0.0), (89.999, 120.0), (91.0, 0.0), (0.0, 181.0), (None, 1.0)]
+    positions += [(59.3, 18.0)] * 5 + [
+        (0.0, 180.0),
+        (0.0, -179.999),
+        (90.0, 0.0),
+        (89.999, 120.0),
+        (91.0, 0.0),
+        (0.0, 181.0),
+        (None, 1.0),
+    ]
     names = [" Södra \t torget ", "SÖDRA", "", " ", None]
     return [
-        {"site_id": site, "site_name": chance.choice(names), "area_name": chance.choice(["North", "South", None]), "lat": lat, "lon": lon}
+        {
+            "site_id": site,
+            "site_name": chance.choice(names),
+            "area_name": chance.choice(["North", "South", None]),
+            "lat": lat,
+            "lon": lon,
+        }
         for site, (lat, lon) in enumerate(positions, 2)
     ]

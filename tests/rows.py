@@ -42,7 +42,9 @@ def responses(spark: SparkSession, *answers: str | dict | None, load_id: str = "
 
 def records(spark: SparkSession, *documents: str | dict) -> DataFrame:
     texts = [document if isinstance(document, str) else json.dumps(document) for document in documents]
-    return frame(spark, "_row_id STRING, _load_id STRING, record STRING", [(str(n), "001", text) for n, text in enumerate(texts)])
+    return frame(
+        spark, "_row_id STRING, _load_id STRING, record STRING", [(str(n), "001", text) for n, text in enumerate(texts)]
+    )
 
 
 def sighting(minute: float, delay_s: int = 0, **columns: object) -> dict:

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state gives the same columns and rows as DuckDB, on usual and on odd tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stopboard.marts import duckdb_sql as marts_sql
@@ -47,7 +49,7 @@ EQUIVALENT_SQL = {
     plans.ingest_with_quarantine: plans_sql.QUARANTINE_OUTCOMES,
     plans.normalize_records: plans_sql.NORMALIZED_COLUMNS,
     plans.evolve_schema: plans_sql.EVOLVED_COLUMNS,
-    plans.materialize_view: plans_sql.FINISHED_LOADS,
+    plans.materialize_view: plans_sql.FINISHED_ROWS_BY_SITE,
     plans.materialize_table: plans_sql.LINE_STATES,
     plans.build_layers: plans_sql.STORED_SITE_PUNCTUALITY,
     plans.ingest_to_mart: plans_sql.FETCHED_SITE_PUNCTUALITY,
@@ -100,14 +102,23 @@ EQUIVALENT_SQL = {
     network.knock_on_delay_chains: network_sql.DELAY_CHAINS,
 }
 
-each_job = pytest.mark.parametrize("job", EQUIVALENT_SQL, ids=lambda job: job.__name__)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_dir, odd_dir):
+    """The selected comparisons, under way side by side. On tables this small a job leaves most cores idle."""
+    folders = {"usual": small_dir, "odd": odd_dir}
+
+    def compare(job, tables):
+        return assert_matches_sql(job(spark, folders[tables]), EQUIVALENT_SQL[job], folders[tables])
 
-@each_job
-def test_on_usual_tables(spark, small_dir, job):
-    assert_matches_sql(job(spark, small_dir), EQUIVALENT_SQL[job], small_dir)
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    pool = ThreadPoolExecutor(4)
+    yield {(case["job"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_job
-def test_on_odd_tables(spark, odd_dir, job):
-    assert assert_matches_sql(job(spark, odd_dir), EQUIVALENT_SQL[job], odd_dir) > 0
+@pytest.mark.parametrize("tables", ["usual", "odd"])
+@pytest.mark.parametrize("job", EQUIVALENT_SQL, ids=lambda job: job.__name__)
+def test_same_result(comparisons, job, tables):
+    n_rows = comparisons[job, tables].result()
+    assert n_rows or tables == "usual", "the odd tables should give every job something to find"

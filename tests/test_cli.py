@@ -1,7 +1,7 @@
 import pytest
 
 from stopboard import cli
-from stopboard.plans.duckdb_sql import FETCHED_SITE_PUNCTUALITY
+from stopboard.plans.duckdb_sql import FETCHED_SITE_PUNCTUALITY, STORED_SITE_PUNCTUALITY
 from stopboard.sources import landed, service
 from stopboard.storage.store import MART, STAGING
 from tests.comparison import assert_matches_sql
@@ -26,9 +26,14 @@ def test_from_landed_responses_to_every_report(run, store, small_dir, capsys):
 
 
 def test_fetch_asks_for_each_site(run, store, monkeypatch):
-    monkeypatch.setattr(service, "http_transport", lambda: lambda url, timeout: (200, f'{{"departures": [{{"note": "{url}"}}]}}'))
+    monkeypatch.setattr(
+        service, "http_transport", lambda: lambda url, timeout: (200, f'{{"departures": [{{"note": "{url}"}}]}}')
+    )
     assert run("fetch", "https://transit.invalid", "1", "2", "--template", "/{key}") == 0
-    assert values(store.read(STAGING, "departures_raw"), "_site_id", "note") == [(1, "https://transit.invalid/1"), (2, "https://transit.invalid/2")]
+    assert values(store.read(STAGING, "departures_raw"), "_site_id", "note") == [
+        (1, "https://transit.invalid/1"),
+        (2, "https://transit.invalid/2"),
+    ]
 
 
 def test_stream_takes_each_file_once(run, spark, store):
@@ -36,3 +41,24 @@ def test_stream_takes_each_file_once(run, spark, store):
         responses(spark, board({"departureId": number})).write.parquet(f"{store.root}/landing/{number}")
         assert run("stream", f"{store.root}/landing") == 0
     assert values(store.read(STAGING, "departures_live"), "departure_id") == [1, 2]
+
+
+def test_an_adopted_history_is_stored_once_and_tidied(run, store, odd_dir, odd_rows):
+    assert run("adopt", odd_dir) == run("adopt", odd_dir) == 0
+    assert store.read(STAGING, "departures_raw").count() == len(odd_rows["departures_raw"])
+    assert run("tidy") == run("build") == 0
+    assert assert_matches_sql(store.read(MART, "site_punctuality"), STORED_SITE_PUNCTUALITY, odd_dir)
+    assert run("test") == 1
+    assert not {"load_unfinished", "parent_missing"} & set(values(store.read(STAGING, "quality_failures"), "test_name"))
+
+
+def test_backfill_reads_line_files(run, store, tmp_path):
+    (tmp_path / "extract_date=2025-03-17").mkdir()
+    (tmp_path / "extract_date=2025-03-17" / "a.jsonl").write_text('{"departureId": 1, "_site_id": 9}\n')
+    assert run("backfill", str(tmp_path)) == 0
+    assert values(store.read(STAGING, "departures_backfill"), "departure_id", "_site_id") == [(1, 9)]
+
+
+def test_showing_a_missing_table_says_so(run):
+    with pytest.raises(SystemExit, match="there is no .*mart.absent"):
+        run("show", "mart", "absent")

@@ -16,7 +16,9 @@ def evaluate(spark, sql, texts):
     return [row[1] for row in sorted(rows.selectExpr("place", sql).collect(), key=lambda row: row[0])]
 
 
-@pytest.mark.parametrize("value", ["", "it's", "a\\", "\\'", "${env:HOME}", "\\${x}", "`", "line\nbreak", "🚲", r"A", r"\%\_"])
+@pytest.mark.parametrize(
+    "value", ["", "it's", "a\\", "\\'", "${env:HOME}", "\\${x}", "`", "line\nbreak", "🚲", r"A", r"\%\_"]
+)
 def test_quoting_keeps_any_text(spark, value):
     row = spark.sql(f"SELECT {literal(value)}")
     assert values(row) == [value]
@@ -28,14 +30,20 @@ def test_identifier_may_hold_backticks(spark):
 
 def test_differences_are_truncated_towards_zero_and_ignore_the_session_zone(spark):
     skipped = datetime(2025, 3, 9, 2, 30)
-    rows = frame(spark, "a TIMESTAMP_NTZ, b TIMESTAMP_NTZ", [(skipped, skipped + timedelta(seconds=s)) for s in (-1.9995, 3600.9)])
+    rows = frame(
+        spark,
+        "a TIMESTAMP_NTZ, b TIMESTAMP_NTZ",
+        [(skipped, skipped + timedelta(seconds=s)) for s in (-1.9995, 3600.9)],
+    )
     found = rows.select(times.seconds_between("a", "b").alias("s"), times.milliseconds_between("a", "b").alias("ms"))
     assert values(found) == [(-1, -1999), (3600, 3600900)]
 
 
 def test_periods_start_at_or_before_the_time(spark):
     moments = [datetime(1969, 12, 31, 23, 59, 59, 999999), datetime(2025, 3, 9, 2, 15), datetime(2025, 3, 9, 2, 44, 59)]
-    starts = frame(spark, "t TIMESTAMP_NTZ", [(t,) for t in moments]).select(times.period_start("t", 900).alias("start"))
+    starts = frame(spark, "t TIMESTAMP_NTZ", [(t,) for t in moments]).select(
+        times.period_start("t", 900).alias("start")
+    )
     assert values(starts) == [datetime(1969, 12, 31, 23, 45), datetime(2025, 3, 9, 2, 15), datetime(2025, 3, 9, 2, 30)]
 
 
@@ -53,7 +61,12 @@ def test_date_pattern_accepts_exactly_the_real_dates(spark):
         except ValueError:
             return False
 
-    dates = [f"{year:04}-{month:02}-{day:02}" for year in (0, 1900, 2000, 2024, 2025) for month in range(14) for day in range(33)]
+    dates = [
+        f"{year:04}-{month:02}-{day:02}"
+        for year in (0, 1900, 2000, 2024, 2025)
+        for month in range(14)
+        for day in range(33)
+    ]
     found = evaluate(spark, f"concat(text, 'T08:00:00') RLIKE {literal(times.PLAIN_DATE_TIME)}", dates)
     assert found == [is_real(text) for text in dates]
 
@@ -61,8 +74,25 @@ def test_date_pattern_accepts_exactly_the_real_dates(spark):
 def test_only_exactly_one_json_value_parses(spark):
     good = ["{}", ' {"a": [1, "]"]}\n', "null", '"text"', "2.0"]
     # Broken on purpose.
-    bad = [None, "", " ", "{} x", "{}]", "{}] x", "{},{}", "{}{}", "1 2", "{'a': 1}", '{"a": NaN}', "[1,]", '{"a": 1', '{"a": 1.0.0}']
-    assert evaluate(spark, f"{json_sql.parse('text')} IS NOT NULL", good + bad) == [True] * len(good) + [False] * len(bad)
+    bad = [
+        None,
+        "",
+        " ",
+        "{} x",
+        "{}]",
+        "{}] x",
+        "{},{}",
+        "{}{}",
+        "1 2",
+        "{'a': 1}",
+        '{"a": NaN}',
+        "[1,]",
+        '{"a": 1',
+        '{"a": 1.0.0}',
+    ]
+    assert evaluate(
+        spark, f"{json_sql.parse('text')} IS NOT NULL", good + bad
+    ) == [True] * len(good) + [False] * len(bad)
 
 
 def test_numbers_are_typed_by_how_they_are_written(spark):
@@ -79,7 +109,9 @@ def test_numbers_are_typed_by_how_they_are_written(spark):
         "100000000000000000000000.0": "double",
         '"2.0"': "string",
     }
-    found = evaluate(spark, json_sql.type_of(json_sql.member(json_sql.parse("text"), ["a"])), [f'{{"a": {n} }}' for n in expected])
+    found = evaluate(
+        spark, json_sql.type_of(json_sql.member(json_sql.parse("text"), ["a"])), [f'{{"a": {n} }}' for n in expected]
+    )
     assert found == list(expected.values())
 
 
@@ -97,7 +129,11 @@ def test_any_key_can_be_read(spark, key):
 
 def test_declared_types_coerce_nothing(spark):
     schema = T.StructType.fromDDL("n BIGINT, x DOUBLE, s STRING, tags ARRAY<BIGINT>, open MAP<STRING, BOOLEAN>")
-    documents = ['{"n": 1, "x": 2, "s": "a", "tags": [1, "2"], "open": {"a": true, "b": 1}}', '{"n": 1.0, "x": "2", "s": 3, "N": 1}', "[]"]
+    documents = [
+        '{"n": 1, "x": 2, "s": "a", "tags": [1, "2"], "open": {"a": true, "b": 1}}',
+        '{"n": 1.0, "x": "2", "s": 3, "N": 1}',
+        "[]",
+    ]
     found = evaluate(spark, json_sql.conform(json_sql.parse("text"), (), schema), documents)
     assert found == [(1, 2.0, "a", [1, None], {"a": True, "b": None}), (None,) * 5, None]
 
@@ -125,4 +161,7 @@ def test_python_and_spark_give_the_same_names(spark, keys, name):
 
 def test_text_is_composed_and_only_ascii_space_is_squeezed(spark):
     rows = frame(spark, "text STRING", [(" Södra\t\n torget  ",), (None,)])
-    assert values(rows.select(text.squeeze_spaces(text.composed(F.col("text"))).alias("clean"))) == [None, "Södra torget "]
+    assert values(rows.select(text.squeeze_spaces(text.composed(F.col("text"))).alias("clean"))) == [
+        None,
+        "Södra torget ",
+    ]

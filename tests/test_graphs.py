@@ -35,7 +35,9 @@ def exact_pagerank(nodes, weights):
     for (src, dst), weight in weights.items():
         flow[place[dst], place[src]] = weight
     flow[:, flow.sum(axis=0) == 0] = 1
-    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * flow / flow.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes)))
+    scores = np.linalg.solve(
+        np.eye(len(nodes)) - 0.85 * flow / flow.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes))
+    )
     return dict(zip(nodes, scores))
 
 
@@ -46,11 +48,15 @@ def metres_between(a, b):
 
 
 def test_components_of_a_long_chain_and_a_hub_when_no_task_sees_much_of_them(spark, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
+    configure(
+        {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "20"}
+    )
     chance = random.Random(2)
     edges = [(n, n + 1) for n in range(1500)] + [(-1, -n) for n in range(2, 700)]
     edges += [(chance.randrange(5000, 5600), chance.randrange(5600, 6200)) for _ in range(500)]
-    found = connected_components(frame(spark, "src BIGINT, dst BIGINT", [*edges, (9000, 9000), (None, 1)]), edges_per_block=40)
+    found = connected_components(
+        frame(spark, "src BIGINT, dst BIGINT", [*edges, (9000, 9000), (None, 1)]), edges_per_block=40
+    )
     members = defaultdict(set)
     for node, component in values(found, "node", "component"):
         members[component].add(node)
@@ -59,26 +65,42 @@ def test_components_of_a_long_chain_and_a_hub_when_no_task_sees_much_of_them(spa
 
 
 def test_pagerank_of_a_graph_that_oscillates_and_leaks(spark):
-    weights = {(0, n): n for n in range(1, 30)} | {(n, 0): 1 for n in range(1, 28)} | {(40, 41): 1, (41, 40): 1, (42, 40): 1}
+    weights = {(0, n): n for n in range(1, 30)} | {(n, 0): 1 for n in range(1, 28)} | {
+        (40, 41): 1,
+        (41, 40): 1,
+        (42, 40): 1,
+    }
     nodes = list(range(45))
-    found = pagerank(frame(spark, "node INT", [(n,) for n in nodes]), frame(spark, "src INT, dst INT, weight INT", [(*link, w) for link, w in weights.items()]))
+    found = pagerank(
+        frame(spark, "node INT", [(n,) for n in nodes]),
+        frame(spark, "src INT, dst INT, weight INT", [(*link, w) for link, w in weights.items()]),
+    )
     assert dict(values(found)) == pytest.approx(exact_pagerank(nodes, weights), rel=0.008)
 
 
 def test_site_importance_is_the_fixed_point(spark, odd_dir):
     with connect(odd_dir) as duck:
         sites = [site for (site,) in duck.sql(f"WITH {CALLS} SELECT DISTINCT site_id FROM departures").fetchall()]
-        hops = duck.sql(f"WITH {CALLS} SELECT site_id, next_call.site_id FROM calls WHERE site_id <> next_call.site_id").fetchall()
+        hops = (
+            duck.sql(f"WITH {CALLS} SELECT site_id, next_call.site_id FROM calls WHERE site_id <> next_call.site_id")
+            .fetchall()
+        )
     found = queries.site_importance(spark, odd_dir)
     assert dict(values(found, "site_id", "score")) == pytest.approx(exact_pagerank(sites, Counter(hops)), rel=0.01)
     assert values(found, "sum(score)") == [pytest.approx(1)]
     leaving, arriving = (Counter(ends) for ends in zip(*hops))
-    assert values(found, "site_id", "in_weight", "out_weight") == sorted((site, arriving[site], leaving[site]) for site in sites)
+    assert values(found, "site_id", "in_weight", "out_weight") == sorted(
+        (site, arriving[site], leaving[site]) for site in sites
+    )
 
 
 def test_a_long_cheap_path_overtakes_a_short_dear_one(spark):
     links = [(n, n + 1, 1) for n in range(20)] + [(0, 20, 100), (20, 21, 0), (21, 20, 0), (5, 5, 0), (30, 0, 1)]
-    found = best_paths(frame(spark, "node INT, label INT", [(0, 0)]), frame(spark, "src INT, dst INT, cost INT", links), F.expr("label + cost"))
+    found = best_paths(
+        frame(spark, "node INT, label INT", [(0, 0)]),
+        frame(spark, "src INT, dst INT, cost INT", links),
+        F.expr("label + cost"),
+    )
     assert values(found) == [(n, n) for n in range(21)] + [(21, 20)]
 
 
@@ -86,7 +108,10 @@ def test_near_links_connect_what_all_near_pairs_would(spark):
     chance = random.Random(3)
 
     def scattered(lat, lon, spread_m, count):
-        return [(lat + chance.random() * spread_m / DEGREE_M, lon + chance.random() * spread_m / DEGREE_M) for _ in range(count)]
+        return [
+            (lat + chance.random() * spread_m / DEGREE_M, lon + chance.random() * spread_m / DEGREE_M)
+            for _ in range(count)
+        ]
 
     points = scattered(10, 10, 4000, 150) + [(0, 180), (0, -179.998), (90, 0), (89.998, 77), (-90, 5)]
     # Crowds whose nearest members lie just within, and just beyond, the distance.

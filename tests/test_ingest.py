@@ -18,16 +18,24 @@ def test_from_keys_to_rows_with_a_live_source(spark, store):
 
     source = service.live_source(store.table(STAGING, "responses"), "https://transit.invalid", transport)
     report = ingest.ingest(store, service.key_list(spark, [5, 5], "007"), source, Feed("boards"))
-    assert values(report, "load_id", "outcome", "n_responses", "n_sites", "row_counts.boards") == [("007", "loaded", 2, 1, 4)]
+    assert values(report, "load_id", "outcome", "n_responses", "n_sites", "row_counts.boards") == [
+        ("007", "loaded", 2, 1, 4)
+    ]
     stored = store.read(STAGING, "boards")
-    assert values(stored, "_load_id", "_site_id", "line__transport_mode") == [("007", 5, None)] * 2 + [("007", 5, "BUS")] * 2
+    assert values(
+        stored, "_load_id", "_site_id", "line__transport_mode"
+    ) == [("007", 5, None)] * 2 + [("007", 5, "BUS")] * 2
     assert dict(stored.dtypes)["_ingested_at"] == "timestamp_ntz"
 
 
 def test_a_failed_load_stores_nothing_and_is_reported_with_its_cause(spark, store):
     asked = [(0, "good", 1), (1, "error", 1), (2, "error", 2), (3, "null", 1), (8, "null", None), (9, "silent", 1)]
     answers = responses(spark, board({}), board({}), {"status": 500}, board({}))
-    report = ingest.ingest(store, frame(spark, "request_id BIGINT, load_id STRING, site_id BIGINT", asked), service.recorded_source(answers))
+    report = ingest.ingest(
+        store,
+        frame(spark, "request_id BIGINT, load_id STRING, site_id BIGINT", asked),
+        service.recorded_source(answers),
+    )
     assert values(report, "load_id", "outcome", "cause", "first_bad_request", "finished_at IS NOT NULL") == [
         ("error", "failed", "http_error", 2, False),
         ("good", "loaded", None, None, True),
@@ -52,7 +60,8 @@ def test_drifting_fields_lose_no_value(spark, store):
     for number, record in enumerate(loads):
         ingest_responses(store, responses(spark, board(record), load_id=str(number)))
         assert ("note" in store.read(STAGING, RAW).columns) == (number > 0)
-    assert values(store.read(STAGING, RAW), "departure_id", "platform", "platform__as_string", "platform__as_double", "note") == [
+    columns = ("departure_id", "platform", "platform__as_string", "platform__as_double", "note")
+    assert values(store.read(STAGING, RAW), *columns) == [
         (1, 4, None, None, None),
         (2, None, None, None, "short train"),
         (3, None, "4X", None, None),
@@ -76,26 +85,36 @@ def test_a_stopped_load_is_invisible_and_is_completed_exactly_once(spark, store,
             raise InterruptedError
         append(table, *arguments)
 
-    first, second = (responses(spark, {"request_id": n, "body": board(WITH_NOTICES, WITH_NOTICES)}, load_id=str(n)) for n in (1, 2))
+    first, second = (
+        responses(spark, {"request_id": n, "body": board(WITH_NOTICES, WITH_NOTICES)}, load_id=str(n)) for n in (1, 2)
+    )
     ingest_responses(store, first)
     append = Table.append
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "append", append_or_stop)
         ingest_responses(store, second)
-    assert set(values(finished_rows(store), "_load_id") + values(finished_rows(store, table=NOTICES), "_load_id")) == {"1"}
+    assert set(
+        values(finished_rows(store), "_load_id") + values(finished_rows(store, table=NOTICES), "_load_id")
+    ) == {"1"}
 
     restarted = Store(spark, store.root, f"again_{store.prefix}")
     report = ingest_responses(restarted, first.union(second))
     assert values(report, "load_id", f"row_counts.{RAW}", f"row_counts.{NOTICES}") == [("2", 2, 4)]
     assert values(finished_rows(restarted), "_load_id") == ["1", "1", "2", "2"]
-    assert values(finished_rows(restarted, table=NOTICES), "_parent_id") == sorted(values(finished_rows(restarted), "_row_id") * 2)
+    assert values(finished_rows(restarted, table=NOTICES), "_parent_id") == sorted(
+        values(finished_rows(restarted), "_row_id") * 2
+    )
 
 
 def test_a_quarantine_takes_only_the_bad_items_with_their_content(spark, store):
     usable = {"departureId": 1, "scheduled": START.isoformat()}
-    answers = responses(spark, board(usable, "text", None, {"departureId": "1"}, {**usable, "expected": 5}), "{bad", {"status": None})
+    answers = responses(
+        spark, board(usable, "text", None, {"departureId": "1"}, {**usable, "expected": 5}), "{bad", {"status": None}
+    )
     feed = Feed(record_fault=departure_fault)
-    assert values(ingest_responses(store, answers, feed), "outcome", f"row_counts.{RAW}", f"row_counts.{feed.quarantine}") == [("loaded", 1, 6)]
+    assert values(
+        ingest_responses(store, answers, feed), "outcome", f"row_counts.{RAW}", f"row_counts.{feed.quarantine}"
+    ) == [("loaded", 1, 6)]
     assert values(finished_rows(store), "departure_id", "scheduled") == [(1, START)]
     assert values(store.read(STAGING, feed.quarantine), "_request_id", "list_pos", "reason", "content") == [
         (0, 1, "not_object", '"text"'),

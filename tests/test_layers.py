@@ -24,7 +24,11 @@ def test_models_are_built_in_layer_order_by_the_layer_policy_and_again(store):
 
 
 def test_a_model_overrides_its_layer_which_overrides_the_default(store):
-    models = [Model("a", STAGING, "SELECT 1 AS n"), Model("b", MART, "SELECT 1 AS n"), Model("c", MART, "SELECT 1 AS n", TABLE)]
+    models = [
+        Model("a", STAGING, "SELECT 1 AS n"),
+        Model("b", MART, "SELECT 1 AS n"),
+        Model("c", MART, "SELECT 1 AS n", TABLE),
+    ]
     build_layers(store, models, policy={MART: VIEW})
     assert kinds(store, models) == ["EXTERNAL", "VIEW", "EXTERNAL"]
     build_layers(store, models)

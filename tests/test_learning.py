@@ -14,7 +14,13 @@ RECENT_PAIRS = f"""
         SELECT site_id, departure_id, first(s ORDER BY seen_at, row_id) AS a, last(s ORDER BY seen_at, row_id) AS z
         FROM sightings s WHERE departure_id IS NOT NULL GROUP BY ALL
     ),
-    recent AS (FROM pairs WHERE a.seen_at < z.seen_at AND a.seen_at >= (SELECT max(seen_at)::DATE - 3 FROM sightings))"""
+    recent AS (
+        FROM pairs WHERE a.seen_at < z.seen_at AND a.seen_at >= (SELECT max(seen_at)::DATE - 3 FROM sightings)
+    )"""
+RECENT_DELAYS = f"""{RECENT_PAIRS}
+    SELECT site_id, departure_id, a.delay_s AS first_delay_s, z.delay_s AS final_delay_s
+    FROM recent WHERE abs(a.delay_s) <= 3600 AND abs(z.delay_s) <= 3600"""
+RECENT_OUTCOMES = f"{RECENT_PAIRS} SELECT site_id, departure_id, z.cancelled FROM recent WHERE NOT a.cancelled"
 
 
 def test_the_forecast_beats_the_feed_on_days_it_has_not_seen(spark, large_dir):
@@ -34,9 +40,8 @@ def test_the_risk_ranks_and_is_calibrated_on_days_it_has_not_seen(spark, large_d
 
 def test_every_recent_pair_gets_a_finite_score(spark, odd_dir):
     forecasts, risks = queries.delay_forecast(spark, odd_dir), queries.cancellation_risk(spark, odd_dir)
-    delays = "a.delay_s AS first_delay_s, z.delay_s AS final_delay_s FROM recent WHERE abs(a.delay_s) <= 3600 AND abs(z.delay_s) <= 3600"
-    assert assert_matches_sql(forecasts.drop("predicted_s"), f"{RECENT_PAIRS} SELECT site_id, departure_id, {delays}", odd_dir)
-    assert assert_matches_sql(risks.drop("risk"), f"{RECENT_PAIRS} SELECT site_id, departure_id, z.cancelled FROM recent WHERE NOT a.cancelled", odd_dir)
+    assert assert_matches_sql(forecasts.drop("predicted_s"), RECENT_DELAYS, odd_dir)
+    assert assert_matches_sql(risks.drop("risk"), RECENT_OUTCOMES, odd_dir)
     assert np.isfinite(values(forecasts, "predicted_s")).all()
     assert all(0 <= risk <= 1 for risk in values(risks, "risk"))
 
@@ -45,15 +50,22 @@ def test_later_sightings_do_not_leak_into_a_prediction(spark, store):
     week = 7 * 24 * 60
     past = [sighting(minute, minute * number, departure_id=number) for number in range(20) for minute in (0, 5)]
     same_start = [sighting(week, 30, departure_id=number) for number in (100, 101)]
-    ends = [sighting(week + 5, 0, departure_id=100), sighting(week + 5, 900, departure_id=101, _row_id="later", journey__crowding="FULL")]
+    ends = [
+        sighting(week + 5, 0, departure_id=100),
+        sighting(week + 5, 900, departure_id=101, _row_id="later", journey__crowding="FULL"),
+    ]
     notices = frame(spark, landed.COLUMNS["departures_raw__notices"], [{"_parent_id": "later", "level": 6}])
-    forecasts = outlook.forecast_delays(outlook.examples(raw(spark, *past, *same_start, *ends), notices), f"{store.root}/model")
+    forecasts = outlook.forecast_delays(
+        outlook.examples(raw(spark, *past, *same_start, *ends), notices), f"{store.root}/model"
+    )
     first, second = values(forecasts, "predicted_s")
     assert first == second != 30
 
 
 def test_without_a_past_the_models_fall_back_on_the_feed(spark, store):
-    pairs = outlook.examples(raw(spark, sighting(0, 30), sighting(5, 90)), frame(spark, landed.COLUMNS["departures_raw__notices"], []))
+    pairs = outlook.examples(
+        raw(spark, sighting(0, 30), sighting(5, 90)), frame(spark, landed.COLUMNS["departures_raw__notices"], [])
+    )
     assert values(outlook.forecast_delays(pairs, f"{store.root}/a"), "predicted_s") == [30]
     assert values(outlook.score_cancellations(pairs, f"{store.root}/b"), "risk") == [0]
 
@@ -62,7 +74,10 @@ def test_site_clusters_are_tight_and_repeatable(spark, medium_dir):
     clustered = queries.site_clusters(spark, medium_dir)
     table = np.array(values(clustered, "site_id", "cluster_no", "late_share", "early_share", "ln(n_timed)"))
     labels, points = table[:, 1].astype(int), (table[:, 2:] - table[:, 2:].mean(axis=0)) / table[:, 2:].std(axis=0)
-    distances = ((points[:, None] - np.array([points[labels == label].mean(axis=0) for label in range(5)])) ** 2).sum(axis=2)
+    distances = (
+        ((points[:, None] - np.array([points[labels == label].mean(axis=0) for label in range(5)])) ** 2)
+        .sum(axis=2)
+    )
     assert distances[np.arange(len(points)), labels].sum() <= (points**2).sum() / 2
     assert (distances.argmin(axis=1) == labels).mean() >= 0.95
 
@@ -71,7 +86,11 @@ def test_site_clusters_are_tight_and_repeatable(spark, medium_dir):
 
 
 def test_identical_sites_form_one_cluster(spark):
-    profiles = frame(spark, "site_id BIGINT, n_timed BIGINT, late_share DOUBLE, early_share DOUBLE", [(n, 10, 0.1, 0.0) for n in range(3)])
+    profiles = frame(
+        spark,
+        "site_id BIGINT, n_timed BIGINT, late_share DOUBLE, early_share DOUBLE",
+        [(n, 10, 0.1, 0.0) for n in range(3)],
+    )
     assert values(peers.assign_clusters(profiles, peers.fit_centres(profiles)), "cluster_no") == [0, 0, 0]
 
 
@@ -88,11 +107,23 @@ def test_causes_across_wordings_and_languages(spark):
         (6, 5, "Long waits caused by a royal parade near Torget.", "royal parade"),
         (7, None, "Cancelled due to the royal parade", "royal parade"),
     ]
-    history = raw(spark, *(sighting(0, 100 * n, _row_id=str(n), departure_id=n, line__id=case[0]) for n, case in enumerate(cases)))
-    rows = [{"_parent_id": str(n), "level": level, "message": message} for n, (_, level, message, _) in enumerate(cases)]
-    notices = frame(spark, landed.COLUMNS["departures_raw__notices"], [*rows, *rows, {"_parent_id": "0"}, {"_parent_id": "gone", "message": "snow"}])
-    assert values(causes.label_notices(notices, history), "departure_id", "cause", "inferred") == [(n, case[3], n == 2) for n, case in enumerate(cases)]
-    assert ("signal fault", 3, 3, 100.0) in values(causes.delays_by_cause(notices, history), "cause", "n_messages", "n_departures", "mean_delay_s")
+    history = raw(
+        spark, *(sighting(0, 100 * n, _row_id=str(n), departure_id=n, line__id=case[0]) for n, case in enumerate(cases))
+    )
+    rows = [
+        {"_parent_id": str(n), "level": level, "message": message} for n, (_, level, message, _) in enumerate(cases)
+    ]
+    notices = frame(
+        spark,
+        landed.COLUMNS["departures_raw__notices"],
+        [*rows, *rows, {"_parent_id": "0"}, {"_parent_id": "gone", "message": "snow"}],
+    )
+    assert values(causes.label_notices(notices, history), "departure_id", "cause", "inferred") == [
+        (n, case[3], n == 2) for n, case in enumerate(cases)
+    ]
+    assert ("signal fault", 3, 3, 100.0) in values(
+        causes.delays_by_cause(notices, history), "cause", "n_messages", "n_departures", "mean_delay_s"
+    )
 
 
 def test_nearly_all_noticed_departures_get_a_cause(spark, medium_dir):

@@ -1,4 +1,3 @@
-import json
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
@@ -17,10 +16,21 @@ from stopboard.storage.store import STAGING
 from tests.rows import frame, plan, records, values
 
 KEYS = st.sampled_from(["a", "A", "b", "aB", "a_b", "value", "a/b", "[]", "é", '"', "1", "", "${x}`"])
-SCALARS = st.sampled_from([None, True, 0, 7, 2**63 - 1, 2**63, 2.0, 0.5, 1e30, "", "7", "a: \\", "2025-03-09T02:30:00", "2025-02-30T02:30:00"])
-VALUES = st.recursive(SCALARS, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(KEYS, inner, max_size=3), max_leaves=6)
+SCALARS = st.sampled_from(
+    [None, True, 0, 7, 2**63 - 1, 2**63, 2.0, 0.5, 1e30, "", "7", "a: \\", "2025-03-09T02:30:00", "2025-02-30T02:30:00"]
+)
+VALUES = st.recursive(
+    SCALARS, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(KEYS, inner, max_size=3), max_leaves=6
+)
 BATCHES = st.lists(st.dictionaries(KEYS, VALUES, max_size=3), min_size=12, max_size=12)
-few_batches = settings(max_examples=6, deadline=None, derandomize=True, database=None, phases=[Phase.generate], suppress_health_check=list(HealthCheck))
+few_batches = settings(
+    max_examples=6,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    phases=[Phase.generate],
+    suppress_health_check=list(HealthCheck),
+)
 
 
 def tables_of(rows, rules=Rules(), stored=None):
@@ -29,7 +39,13 @@ def tables_of(rows, rules=Rules(), stored=None):
 
 
 def walk(value, path=""):
-    children = value.items() if isinstance(value, dict) else [("[]", item) for item in value] if isinstance(value, list) else []
+    children = (
+        value.items()
+        if isinstance(value, dict)
+        else [("[]", item) for item in value]
+        if isinstance(value, list)
+        else []
+    )
     for key, child in children:
         yield f"{path}/{key}", child
         yield from walk(child, f"{path}/{key}")
@@ -38,7 +54,14 @@ def walk(value, path=""):
 def json_type(value):
     if type(value) is int:
         return "long" if -(2**63) <= value < 2**63 else "decimal"
-    return {dict: "object", list: "array", bool: "boolean", str: "string", float: "double", type(None): "null"}[type(value)]
+    return {
+        dict: "object",
+        list: "array",
+        bool: "boolean",
+        str: "string",
+        float: "double",
+        type(None): "null",
+    }[type(value)]
 
 
 @few_batches
@@ -47,7 +70,9 @@ def test_census_equals_a_plain_walk(spark, batch):
     found = [[(path, json_type(value)) for path, value in walk(document)] for document in batch]
     n_values = Counter(field for fields in found for field in fields)
     n_records = Counter(field for fields in found for field in set(fields))
-    assert values(census.infer_schema(records(spark, *batch))) == sorted((*field, n, n_records[field]) for field, n in n_values.items())
+    assert values(census.infer_schema(records(spark, *batch))) == sorted(
+        (*field, n, n_records[field]) for field, n in n_values.items()
+    )
 
 
 @few_batches
@@ -70,7 +95,16 @@ def test_every_scalar_is_stored_exactly_once_or_its_record_is_set_aside(spark, b
 
 def test_records_that_differ_only_inside_values_are_still_told_apart(spark):
     spelt_out = '"\\u0032025-03-09T02:30:00"'
-    texts = ["[1]", "[]", '["1"]', "9223372036854775807", "9223372036854775808", spelt_out, '"\\u0032"', '"2025-03-09T02:30:00Z"']
+    texts = [
+        "[1]",
+        "[]",
+        '["1"]',
+        "9223372036854775807",
+        "9223372036854775808",
+        spelt_out,
+        '"\\u0032"',
+        '"2025-03-09T02:30:00Z"',
+    ]
     found = census.shape_values(records(spark, *(f'{{"a":{text}}}' for text in texts))).where("size(path) > 0")
     expected = ["array", "long", "empty", "array", "string", "long", "decimal", "timestamp_ntz", "string", "timestamp"]
     assert values(found, "kind", "n_records") == sorted((kind, 1) for kind in expected)
@@ -110,7 +144,13 @@ def test_a_side_column_never_takes_the_name_of_a_field(spark):
 
 
 def test_only_full_date_times_become_timestamps(spark):
-    document = {"plain": "2025-03-09T02:30:00.5", "zoned": "2025-03-09T03:30:00+01:00", "code": "9192", "clock": "12:05", "day": "2025-03-09"}
+    document = {
+        "plain": "2025-03-09T02:30:00.5",
+        "zoned": "2025-03-09T03:30:00+01:00",
+        "code": "9192",
+        "clock": "12:05",
+        "day": "2025-03-09",
+    }
     flat = tables_of(records(spark, document))["t"]
     assert values(flat, "plain", "unix_seconds(zoned)", "code", "clock", "day") == [
         (datetime(2025, 3, 9, 2, 30, 0, 500000), 1741487400, "9192", "12:05", "2025-03-09")
@@ -118,11 +158,18 @@ def test_only_full_date_times_become_timestamps(spark):
 
 
 def test_an_object_is_never_written_into_a_text_column_of_the_same_path(spark):
-    assert values(tables_of(records(spark, {"line": "4"}, {"line": {"id": 4}}))["t"], "line", "line__id") == [(None, 4), ("4", None)]
+    assert values(tables_of(records(spark, {"line": "4"}, {"line": {"id": 4}}))["t"], "line", "line__id") == [
+        (None, 4),
+        ("4", None),
+    ]
 
 
 def test_arrays_become_linked_tables_and_siblings_do_not_multiply(spark):
-    tables = tables_of(records(spark, {"via": ["a", None], "cars": [{"no": 1, "doors": [5, 6]}, {"no": 2}], "tags": [], "shape": [[1]]}))
+    tables = tables_of(
+        records(
+            spark, {"via": ["a", None], "cars": [{"no": 1, "doors": [5, 6]}, {"no": 2}], "tags": [], "shape": [[1]]}
+        )
+    )
     assert {name: rows.count() for name, rows in tables.items()} == {
         "t": 1,
         "t__via": 2,
@@ -131,7 +178,10 @@ def test_arrays_become_linked_tables_and_siblings_do_not_multiply(spark):
         "t__shape": 1,
         "t__shape__value": 1,
     }
-    assert values(tables["t__via"], "_parent_id", "_list_idx", "_load_id", "value") == [("0", 0, "001", "a"), ("0", 1, "001", None)]
+    assert values(tables["t__via"], "_parent_id", "_list_idx", "_load_id", "value") == [
+        ("0", 0, "001", "a"),
+        ("0", 1, "001", None),
+    ]
     [first_car] = values(tables["t__cars"].where("no = 1"), "_row_id")
     assert values(tables["t__cars__doors"], "_parent_id", "value") == [(first_car, 5), (first_car, 6)]
     assert len({row_id for rows in tables.values() for row_id in values(rows, "_row_id")}) == 9
@@ -145,7 +195,11 @@ def test_a_kept_collision_goes_to_the_commoner_path(spark):
 
 def test_unreadable_and_colliding_lines_are_set_aside_with_the_reason(spark, store):
     payloads = ['{"id": 1}', '{"ID": 2}', '{"id": 3, "ID": "x"}', '{"n": [{"a": 1, "A": 2}]}', "[]", "{bad"]
-    lines = frame(spark, landed.COLUMNS["departure_records"], [(number, "001", None, text) for number, text in enumerate(payloads)])
+    lines = frame(
+        spark,
+        landed.COLUMNS["departure_records"],
+        [(number, "001", None, text) for number, text in enumerate(payloads)],
+    )
     assert loading.load_lines(store, lines, "t") == ["t"]
     assert values(store.read(STAGING, "t").drop(*loading.LINEAGE_COLUMNS)) == [1, 2]
     assert values(store.read(STAGING, "t_set_aside"), "reason", "record", "paths") == [

@@ -33,8 +33,16 @@ def series(request, spark):
 
 
 def test_previous(rows, series):
-    expected = [(*row[:2], before[1:] if before and before[0] == row[0] else None) for before, row in zip([None, *ROWS], ROWS)]
-    assert_same_rows(((key, place, previous and tuple(previous)) for key, place, _, previous in ordered.with_previous(rows, series, "place", "amount").collect()), expected)
+    expected = [
+        (*row[:2], before[1:] if before and before[0] == row[0] else None) for before, row in zip([None, *ROWS], ROWS)
+    ]
+    assert_same_rows(
+        (
+            (key, place, previous and tuple(previous))
+            for key, place, _, previous in ordered.with_previous(rows, series, "place", "amount").collect()
+        ),
+        expected,
+    )
 
 
 def test_running_sum_includes_ties(rows, series):
@@ -64,17 +72,25 @@ def test_runs(rows, series):
 
 
 def test_a_long_span_holds_a_session_open_and_a_pause_of_exactly_the_gap_does_too(spark):
-    spans = frame(spark, "key INT, a TIMESTAMP_NTZ, b TIMESTAMP_NTZ", [(0, at(a), at(b)) for a, b in ((0, 50), (5, 6), (51, 52), (53.01, 54))])
+    spans = frame(
+        spark,
+        "key INT, a TIMESTAMP_NTZ, b TIMESTAMP_NTZ",
+        [(0, at(a), at(b)) for a, b in ((0, 50), (5, 6), (51, 52), (53.01, 54))],
+    )
     assert values(ordered.label_sessions(spans, ["key"], "a", "b", 60), "session_start") == [at(0)] * 3 + [at(53.01)]
 
 
 def test_percentiles_are_taken_by_rank(rows):
-    found = exact_percentiles(rows.withColumn("square", F.expr("place * place")), ["key"], {"p1": ("place", 1), "p90": ("square", 90)})
+    found = exact_percentiles(
+        rows.withColumn("square", F.expr("place * place")), ["key"], {"p1": ("place", 1), "p90": ("square", 90)}
+    )
     expected = []
     for key, of_key in groupby(ROWS, lambda row: row[0]):
         places = [row[1] for row in of_key]
         n = len(places)
-        expected.append((key, n, places[math.ceil(n / 100) - 1], sorted(p * p for p in places)[math.ceil(90 * n / 100) - 1]))
+        expected.append(
+            (key, n, places[math.ceil(n / 100) - 1], sorted(p * p for p in places)[math.ceil(90 * n / 100) - 1])
+        )
     assert values(found) == expected
 
 

@@ -10,13 +10,20 @@ from tests.rows import values
 def test_objects_are_loaded_by_folder_date_and_other_lines_are_kept_unchanged(store, tmp_path):
     # Made-up files; some lines are broken on purpose.
     files = {
-        "2025-03-17/a.jsonl.gz": '{"departureId": 1, "line": {"id": 4}}\n\n \t\n{"departureId": "2", "DepartureId": 2}\r\n {"cut": \n',
-        "2025-03-18/b.jsonl.gz": '[{"departureId": 3}]\n{"destination": "Södra"}',
+        "2025-03-17/a.jsonl.gz": [
+            '{"departureId": 1, "line": {"id": 4}}',
+            "",
+            " \t",
+            '{"departureId": "2", "DepartureId": 2}\r',
+            ' {"cut": ',
+            "",
+        ],
+        "2025-03-18/b.jsonl.gz": ['[{"departureId": 3}]', '{"destination": "Södra"}'],
     }
-    for name, text in files.items():
+    for name, lines in files.items():
         path = tmp_path / f"extract_date={name}"
         path.parent.mkdir()
-        path.write_bytes(gzip.compress(text.encode()))
+        path.write_bytes(gzip.compress("\n".join(lines).encode()))
 
     records, rejected = store.table(STAGING, "records"), store.table(STAGING, "rejected")
     load_record_files(str(tmp_path), RECORD_SCHEMA, records, rejected)
@@ -26,4 +33,7 @@ def test_objects_are_loaded_by_folder_date_and_other_lines_are_kept_unchanged(st
         (date(2025, 3, 17), 1, 4, None),
         (date(2025, 3, 18), None, None, "Södra"),
     ]
-    assert values(rejected.read(), "substring_index(file_name, '/', -1)", "line") == [("a.jsonl.gz", ' {"cut": '), ("b.jsonl.gz", '[{"departureId": 3}]')]
+    assert values(rejected.read(), "substring_index(file_name, '/', -1)", "line") == [
+        ("a.jsonl.gz", ' {"cut": '),
+        ("b.jsonl.gz", '[{"departureId": 3}]'),
+    ]

@@ -61,7 +61,9 @@ def test_strict_checks_name_the_request_even_if_no_column_is_read(spark, check,
 
 
 def test_the_key_of_the_records_is_a_parameter(spark):
-    assert values(steps.valid_records(responses(spark, '{"a `b`": [{"x":1}], "departures": 3}'), "a `b`"), "record") == ['{"x":1}']
+    assert values(
+        steps.valid_records(responses(spark, '{"a `b`": [{"x":1}], "departures": 3}'), "a `b`"), "record"
+    ) == ['{"x":1}']
 
 
 def test_row_ids_are_unique_repeatable_and_in_board_order(spark):
@@ -76,7 +78,9 @@ def test_row_ids_are_unique_repeatable_and_in_board_order(spark):
 def test_stamped_records_keep_every_other_field_with_its_type(spark, odd_dir, odd_rows):
     answers = {row["request_id"]: row for row in odd_rows["site_responses"]}
     stamped = queries.stamp_records(spark, odd_dir).collect()
-    assert sorted((row.request_id, row.list_pos) for row in stamped) == values(queries.explode_records(spark, odd_dir), "request_id", "list_pos")
+    assert sorted((row.request_id, row.list_pos) for row in stamped) == values(
+        queries.explode_records(spark, odd_dir), "request_id", "list_pos"
+    )
     for row in stamped:
         answer = answers[row.request_id]
         stamps = {"_site_id": answer["site_id"], "_ingested_at": answer["fetched_at"].isoformat()}

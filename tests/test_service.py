@@ -26,17 +26,24 @@ def noting_transport(folder):
 @pytest.mark.parametrize("keys", [[], [9192], [9302, 9192], [9192, 9192]])
 def test_each_key_gives_one_request_in_list_order(spark, keys):
     built = service.build_requests(service.key_list(spark, keys), BASE + "/")
-    assert values(built, "list_pos", "url") == [(place, f"{BASE}/sites/{key}/departures") for place, key in enumerate(keys)]
+    assert values(built, "list_pos", "url") == [
+        (place, f"{BASE}/sites/{key}/departures") for place, key in enumerate(keys)
+    ]
 
 
 def test_a_null_key_is_refused_and_never_becomes_an_address(spark):
     keys = service.key_list(spark, [1, None, -2])
-    assert values(service.build_requests(keys, BASE, "/{key}"), "list_pos", "url") == [(0, f"{BASE}/1"), (1, f"{BASE}/-2")]
+    assert values(service.build_requests(keys, BASE, "/{key}"), "list_pos", "url") == [
+        (0, f"{BASE}/1"),
+        (1, f"{BASE}/-2"),
+    ]
     assert values(service.refused_requests(keys), "reason") == ["null_key"]
 
 
 def test_text_keys_are_escaped(spark):
-    assert values(service.with_url(frame(spark, "code STRING", [("a/b?",)]), BASE, "/{key}", "code"), "url") == [f"{BASE}/a%2Fb%3F"]
+    assert values(service.with_url(frame(spark, "code STRING", [("a/b?",)]), BASE, "/{key}", "code"), "url") == [
+        f"{BASE}/a%2Fb%3F"
+    ]
 
 
 def test_a_template_needs_a_place_for_the_key(spark):

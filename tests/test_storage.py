@@ -73,7 +73,10 @@ def test_replacing_partitions_keeps_the_files_of_the_others(store, dated):
     assert values(table.read()) == values(in_new_catalog(store).read(MART, "t")) == expected
     assert {"2025-03-03" in file for file in before & set(table.read().inputFiles())} == {True}
     assert all(on_disk(file).exists() for file in before)
-    assert {on_disk(folder).name for folder in table.unused_folders()} == {"day=2025-03-04", "day=__HIVE_DEFAULT_PARTITION__"}
+    assert {on_disk(folder).name for folder in table.unused_folders()} == {
+        "day=2025-03-04",
+        "day=__HIVE_DEFAULT_PARTITION__",
+    }
 
 
 def test_appending_to_an_emptied_partition_does_not_bring_its_old_rows_back(store, dated):
@@ -143,14 +146,21 @@ def test_compaction_keeps_the_old_files_if_the_counts_differ(spark, store, odd_d
     table = store.table(STAGING, "raw")
     table.append(landed.raw(spark, odd_dir))
     files, count = table.read().inputFiles(), maintenance.files_per_date
-    monkeypatch.setattr(maintenance, "files_per_date", lambda rows: count(rows).withColumn("n_rows", F.col("n_rows") + 1))
+    monkeypatch.setattr(
+        maintenance, "files_per_date", lambda rows: count(rows).withColumn("n_rows", F.col("n_rows") + 1)
+    )
     with pytest.raises(RuntimeError, match="keeps its old files"):
         maintenance.compact(table)
     assert table.read().inputFiles() == files
 
 
 def test_a_purge_keeps_the_other_rows_unchanged_and_can_be_repeated(spark, store, odd_dir, odd_rows):
-    store.save(STAGING, "raw", landed.raw(spark, odd_dir).withColumn(INGEST_DATE, F.col("_ingested_at").cast("date")), INGEST_DATE)
+    store.save(
+        STAGING,
+        "raw",
+        landed.raw(spark, odd_dir).withColumn(INGEST_DATE, F.col("_ingested_at").cast("date")),
+        INGEST_DATE,
+    )
     store.save(STAGING, "raw__notices", landed.notices(spark, odd_dir))
     tables, ledger = store.family(STAGING, "raw"), landed.ledger(spark, odd_dir)
     # The first call stands for a purge that stopped after the parent table.
@@ -177,7 +187,9 @@ def test_scratch_results_lie_in_the_shared_folder_and_only_they_are_removed(spar
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        )
 
     assert scratch.shared_folder(session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared/stopboard"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

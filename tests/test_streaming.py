@@ -10,7 +10,7 @@ from stopboard.sources import landed
 from stopboard.sources.departure_feed import RECORD_SCHEMA
 from stopboard.storage.store import MART, STAGING, WAREHOUSE, Store
 from stopboard.storage.table import Table
-from stopboard.streaming import departures, duckdb_sql, ingest, queries, requests, runner, windows
+from stopboard.streaming import duckdb_sql, ingest, queries, requests, runner, windows
 from stopboard.streaming.landing import DELIVERY, Landing
 from tests.comparison import assert_matches_sql
 from tests.rows import at, board, frame, raw, responses, sighting, values
@@ -32,7 +32,9 @@ def test_rows_in_random_order_with_every_batch_delivered_twice(spark, odd_dir, m
 
     start = runner.start
     monkeypatch.setattr(runner, "start", start_with_repeats)
-    monkeypatch.setattr(queries, "in_deliveries", lambda rows, time: rows.withColumn(DELIVERY, F.floor(F.rand(len(time)) * 3)))
+    monkeypatch.setattr(
+        queries, "in_deliveries", lambda rows, time: rows.withColumn(DELIVERY, F.floor(F.rand(len(time)) * 3))
+    )
     assert_matches_sql(job(spark, odd_dir), ORDER_FREE[job], odd_dir)
 
 
@@ -43,7 +45,9 @@ def test_ingestion_survives_a_stop_between_its_two_tables_and_a_restart_without_
         write(table, *arguments, **options)
 
     landing = Landing(spark, f"{store.root}/landing", landed.COLUMNS["site_responses"])
-    responses(spark, board({"departureId": 1, "_site_id": 0, "notices": [{"level": 2}]}), "{bad").write.parquet(landing.folder)
+    responses(
+        spark, board({"departureId": 1, "_site_id": 0, "notices": [{"level": 2}]}), "{bad"
+    ).write.parquet(landing.folder)
     write = Table.replace_partitions
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Table, "replace_partitions", write_or_stop)
@@ -52,7 +56,9 @@ def test_ingestion_survives_a_stop_between_its_two_tables_and_a_restart_without_
     restarted = Store(spark, store.root, f"again_{store.prefix}")
     for _ in range(2):
         ingest.ingest_responses(restarted, landing.stream(), RECORD_SCHEMA).awaitTermination()
-        assert values(restarted.read(STAGING, ingest.TABLE), "departure_id", "_site_id", "notices.level") == [(1, 9, [2])]
+        assert values(
+            restarted.read(STAGING, ingest.TABLE), "departure_id", "_site_id", "notices.level"
+        ) == [(1, 9, [2])]
         assert values(restarted.read(STAGING, ingest.quarantine_table()), "verdict", "body") == [("malformed", "{bad")]
 
 
@@ -69,27 +75,47 @@ def test_an_hour_is_published_once_and_later_rows_are_kept_apart(spark, store, m
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(Table, "replace", lambda *arguments, **options: 1 / 0)
         last_batch()
-    for step in (last_batch, last_batch, partial(windows.close_remaining_hours, store), partial(windows.close_remaining_hours, store)):
+    for step in (
+        last_batch,
+        last_batch,
+        partial(windows.close_remaining_hours, store),
+        partial(windows.close_remaining_hours, store),
+    ):
         step()
-    assert (hours(MART, windows.CLOSED_HOURS), hours(WAREHOUSE, windows.OPEN_HOURS)) == ([(8, 2), (10, 1), (11, 1), (13, 1)], [])
+    assert (hours(MART, windows.CLOSED_HOURS), hours(WAREHOUSE, windows.OPEN_HOURS)) == (
+        [(8, 2), (10, 1), (11, 1), (13, 1)],
+        [],
+    )
     assert values(store.read(WAREHOUSE, windows.LATE_ROWS), "note") == ["late"]
 
 
 def test_a_late_poll_joins_two_sessions_across_midnight(spark, store):
     midnight = 16 * 60
     for batch_id, minutes in enumerate([(midnight - 20, midnight + 10), (midnight - 5,)]):
-        windows.merge_sessions(store, frame(spark, "site_id BIGINT, poll TIMESTAMP_NTZ", [(9, at(minute)) for minute in minutes]), batch_id)
-    assert values(store.read(WAREHOUSE, windows.SESSIONS), "first_poll", "last_poll", "n_rows") == [(at(midnight - 20), at(midnight + 10), 3)]
+        windows.merge_sessions(
+            store, frame(spark, "site_id BIGINT, poll TIMESTAMP_NTZ", [(9, at(minute)) for minute in minutes]), batch_id
+        )
+    assert values(store.read(WAREHOUSE, windows.SESSIONS), "first_poll", "last_poll", "n_rows") == [
+        (at(midnight - 20), at(midnight + 10), 3)
+    ]
 
 
 def test_only_unpaired_halves_are_kept_and_settling_ends_them(spark, store):
     def batch(asked, answered):
-        sent = frame(spark, landed.COLUMNS["site_requests"], [{"request_id": number, "requested_at": at(0)} for number in asked])
-        return requests.halves(sent, responses(spark, *({"request_id": number, "fetched_at": at(0.5)} for number in answered)))
+        sent = frame(
+            spark, landed.COLUMNS["site_requests"], [{"request_id": number, "requested_at": at(0)} for number in asked]
+        )
+        return requests.halves(
+            sent, responses(spark, *({"request_id": number, "fetched_at": at(0.5)} for number in answered))
+        )
 
     requests.pair_up(store, batch([1, 3], [1, 2]), 0)
     assert values(store.read(WAREHOUSE, requests.UNPAIRED), "request_id") == [2, 3]
     requests.pair_up(store, batch([2], []), 1)
     requests.settle_requests(store)
     requests.settle_requests(store)
-    assert values(store.read(WAREHOUSE, requests.OUTCOMES), "request_id", "answered", "wait_ms") == [(1, True, 30_000), (2, True, 30_000), (3, False, None)]
+    assert values(store.read(WAREHOUSE, requests.OUTCOMES), "request_id", "answered", "wait_ms") == [
+        (1, True, 30_000),
+        (2, True, 30_000),
+        (3, False, None),
+    ]

@@ -9,26 +9,33 @@ from stopboard.warehouse.duckdb_sql import DEPARTURES
 from tests.comparison import connect
 from tests.rows import values
 
+DISTINCT_COUNTS = f"""
+    WITH {DEPARTURES}
+    SELECT transport_mode, seen_at::DATE AS date, count(*), count(DISTINCT journey_id), count(DISTINCT site_id)
+    FROM sightings GROUP BY transport_mode, ROLLUP (date)"""
+SORTED_DELAYS = f"""
+    WITH {DEPARTURES}
+    SELECT site_id, list(delay_s ORDER BY delay_s) FROM sightings WHERE delay_s IS NOT NULL GROUP BY site_id"""
+
 
 def test_distinct_counts_are_close_per_day_and_in_total(spark, large_dir, odd_dir):
     for folder in (large_dir, odd_dir):
         with connect(folder) as duck:
-            exact = duck.sql(
-                f"""WITH {DEPARTURES} SELECT transport_mode, seen_at::DATE AS date, count(*), count(DISTINCT journey_id), count(DISTINCT site_id)
-                FROM sightings GROUP BY transport_mode, ROLLUP (date)"""
-            ).fetchall()
+            exact = duck.sql(DISTINCT_COUNTS).fetchall()
         estimates = {row[:2]: row[2:] for row in queries.approx_distinct_journeys(spark, folder).collect()}
         assert len(estimates) == len(exact)
         for mode, date, n_rows, *counts in exact:
             assert estimates[mode, date][0] == n_rows
-            assert all(abs(estimate - count) <= max(2, 0.05 * count) for estimate, count in zip(estimates[mode, date][1:], counts))
+            assert all(
+                abs(estimate - count) <= max(2, 0.05 * count)
+                for estimate, count in zip(estimates[mode, date][1:], counts)
+            )
 
 
 def test_quantiles_stand_near_their_rank(spark, large_dir, odd_dir):
     for folder in (large_dir, odd_dir):
         with connect(folder) as duck:
-            sql = f"WITH {DEPARTURES} SELECT site_id, list(delay_s ORDER BY delay_s) FROM sightings WHERE delay_s IS NOT NULL GROUP BY 1"
-            shown = dict(duck.sql(sql).fetchall())
+            shown = dict(duck.sql(SORTED_DELAYS).fetchall())
         for site, n, *estimates in queries.approx_delay_quantiles(spark, folder).collect():
             delays = shown.pop(site)
             assert n == len(delays) and estimates == sorted(estimates)
@@ -39,7 +46,7 @@ def test_quantiles_stand_near_their_rank(spark, large_dir, odd_dir):
 
 
 def test_frequent_messages_are_found_among_many_more_than_the_sketch_holds(spark):
-    message = "CASE WHEN id % 100 = 0 THEN 'often' WHEN id % 250 = 1 THEN 'seldom' WHEN id >= 200000 THEN NULL ELSE string(id) END"
+    message = "CASE WHEN id % 100 = 0 THEN 'often' WHEN id % 250 = 1 THEN 'seldom' WHEN id < 200000 THEN string(id) END"
     notices = spark.range(0, 200_050, numPartitions=7).selectExpr(f"{message} AS message")
     [(found, n_estimate, n_total)] = values(summaries.frequent_notices(notices))
     assert (found, n_total) == ("often", notices.dropna().count())

@@ -20,25 +20,38 @@ def test_exported_documents_hold_the_stored_rows_exactly(spark, store, odd_dir,
     notices, expected = defaultdict(list), defaultdict(list)
     for row in sorted(odd_rows["departures_raw__notices"], key=lambda row: row["_list_idx"]):
         notices[row["_parent_id"]].append(without_nulls(level=row["level"], message=row["message"]))
-    for row in sorted(odd_rows["departures_raw"], key=lambda row: ("scheduled" not in row, row.get("scheduled", 0), row["_row_id"])):
+    for row in sorted(
+        odd_rows["departures_raw"], key=lambda row: ("scheduled" not in row, row.get("scheduled", 0), row["_row_id"])
+    ):
         expected[row["_load_id"], row["_site_id"], row["_ingested_at"]].append(
             without_nulls(
                 departureId=row.get("departure_id"),
                 **{name: row[name].isoformat() for name in ("scheduled", "expected") if name in row},
                 state=row.get("state"),
                 platform=row.get("platform", row.get("platform__as_string")),
-                line=without_nulls(id=row.get("line__id"), designation=row.get("line__designation"), transportMode=row.get("line__transport_mode")),
+                line=without_nulls(
+                    id=row.get("line__id"),
+                    designation=row.get("line__designation"),
+                    transportMode=row.get("line__transport_mode"),
+                ),
                 notices=notices[row["_row_id"]],
             )
         )
 
     folder = f"{store.root}/export"
-    exported = boards.export_documents(boards.documents(landed.raw(spark, odd_dir), landed.notices(spark, odd_dir)), folder).collect()
+    exported = (
+        boards.export_documents(boards.documents(landed.raw(spark, odd_dir), landed.notices(spark, odd_dir)), folder)
+        .collect()
+    )
     assert len(exported) == len(expected)
     for row in exported:
         records = expected[row[:3]]
         assert json.loads(row.body) == {"departures": records}
-        assert row[3:6] == (len(records), sum(len(record["notices"]) for record in records), records[0].get("departureId"))
+        assert row[3:6] == (
+            len(records),
+            sum(len(record["notices"]) for record in records),
+            records[0].get("departureId"),
+        )
     assert {f"ingest_date={key[2].date()}" for key in expected} == set(store.files.names(folder)) - {"_SUCCESS"}
 
 
@@ -50,7 +63,12 @@ def test_a_merge_takes_only_strictly_later_sightings_and_a_repeat_writes_nothing
     incremental.merge_facts(table, fetched)
     files = table.read().inputFiles()
     incremental.merge_facts(table, fetched)
-    assert values(table.read(), "departure_id", "state", "origin") == [(4, None, "updated"), (5, "EXPECTED", "kept"), (6, "EXPECTED", "kept"), (7, None, "inserted")]
+    assert values(table.read(), "departure_id", "state", "origin") == [
+        (4, None, "updated"),
+        (5, "EXPECTED", "kept"),
+        (6, "EXPECTED", "kept"),
+        (7, None, "inserted"),
+    ]
     assert table.read().inputFiles() == files
 
 
@@ -72,9 +90,24 @@ def test_a_refresh_rewrites_only_the_days_of_new_loads(spark, store):
 def test_a_timetable_is_pieced_together_from_partial_journeys(spark):
     minutes_to = {10: 0, 11: 2, 12: 5, 13: 9}
     # Journeys as (start in minutes after 08:00 on Monday, the sites at which they were seen). None was seen whole.
-    seen = [(0, [11, 12, 13]), (10, [10, 11]), (DAY + 10, [13]), (DAY + 20, [12]), (2 * DAY + 50, [11]), (5 * DAY + 5, [12])]
+    seen = [
+        (0, [11, 12, 13]),
+        (10, [10, 11]),
+        (DAY + 10, [13]),
+        (DAY + 20, [12]),
+        (2 * DAY + 50, [11]),
+        (5 * DAY + 5, [12]),
+    ]
     calls = [
-        sighting(start, _site_id=site, departure_id=start, journey__id=start, line__id=4, direction_code=1, scheduled=at(start + minutes_to[site]))
+        sighting(
+            start,
+            _site_id=site,
+            departure_id=start,
+            journey__id=start,
+            line__id=4,
+            direction_code=1,
+            scheduled=at(start + minutes_to[site]),
+        )
         for start, sites in seen
         for site in sites
     ]
@@ -84,18 +117,37 @@ def test_a_timetable_is_pieced_together_from_partial_journeys(spark):
         ("4-saturday", 5, 1),
         *(("4-weekday", minute, n) for minute, n in ((0, 1), (10, 2), (20, 1), (30, 0), (40, 0), (50, 1))),
     ]
-    assert values(tables["route_stops"], "stop_sequence", "site_id", "after_start_s DIV 60") == [(1, 10, 0), (2, 11, 2), (3, 12, 5), (4, 13, 9)]
-    assert values(tables["calendar"], "service_id", "friday", "saturday", "sunday") == [("4-saturday", False, True, False), ("4-weekday", True, False, False)]
+    assert values(tables["route_stops"], "stop_sequence", "site_id", "after_start_s DIV 60") == [
+        (1, 10, 0),
+        (2, 11, 2),
+        (3, 12, 5),
+        (4, 13, 9),
+    ]
+    assert values(tables["calendar"], "service_id", "friday", "saturday", "sunday") == [
+        ("4-saturday", False, True, False),
+        ("4-weekday", True, False, False),
+    ]
     assert values(tables["stops"], "site_id", "site_name") == [(10, "First"), (11, None), (12, None), (13, None)]
-    assert values(timetable.overview(tables), "day_type", "n_stops", "run_s", "n_trips", "n_inferred", "headway_s") == [("saturday", 4, 540, 1, 0, None), ("weekday", 4, 540, 6, 2, 600)]
+    assert values(timetable.overview(tables), "day_type", "n_stops", "run_s", "n_trips", "n_inferred", "headway_s") == [
+        ("saturday", 4, 540, 1, 0, None),
+        ("weekday", 4, 540, 6, 2, 600),
+    ]
 
 
 def test_a_timetable_predicts_days_that_it_has_not_seen(spark, medium_dir):
     history = landed.raw(spark, medium_dir)
     held_out = F.expr("CAST(scheduled AS DATE) IN (DATE '2025-03-12', DATE '2025-03-13')")
     tables = timetable.reconstruct(history.where(~held_out), landed.sites(spark, medium_dir))
-    weekdays = tables["trips"].join(tables["calendar"].where("wednesday"), "service_id").join(tables["route_stops"], ["line_id", "direction_code"])
+    weekdays = tables["trips"].join(tables["calendar"].where("wednesday"), "service_id").join(
+        tables["route_stops"], ["line_id", "direction_code"]
+    )
     planned = set(values(weekdays, "line_id", "direction_code", "site_id", "(start_s + after_start_s) % 86400"))
     ran = departures.latest(history.where(held_out), "line_id", "direction_code", "scheduled").dropna()
-    calls = values(ran, "line_id", "direction_code", "site_id", "hour(scheduled) * 3600 + minute(scheduled) * 60 + second(scheduled)")
+    calls = values(
+        ran,
+        "line_id",
+        "direction_code",
+        "site_id",
+        "hour(scheduled) * 3600 + minute(scheduled) * 60 + second(scheduled)",
+    )
     assert sum(call in planned for call in calls) > 0.75 * len(calls) > 500
