@@ -6,15 +6,12 @@ feature comes from the first sighting and its own notices, so nothing that happe
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import (
-    GeneralizedLinearRegression,
-    GeneralizedLinearRegressionModel,
-    LinearRegression,
-    LinearRegressionModel,
-)
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +24,16 @@ _DISRUPTION_LEVELS = (3, 4, 5, 6, 7)
 _RUSH_HOURS = (7, 8, 16, 17, 18)
 # Delays, in minutes, at which the fitted curve may bend: small delays tend to grow, and large ones to be made up.
 _DELAY_KNOTS = (-1, 0, 0.5, 1, 2, 3, 5, 7, 10, 15)
+# The pull towards "no effect" weighs as much as this many examples, so it fades as the history grows.
+_PRIOR_EXAMPLES = 100
+
+# Cancellations are rare and come in bursts, so their model has only a few graded features.
+_RISK_TERMS = (
+    "lead",
+    f"coalesce(nullif(array_position(array{CROWDING}, crowding), 0), 3)",
+    "least(5, greatest(0, notice_level - 2))",
+    "log1p(greatest(0, minutes_late))",
+)
 
 
 @dataclass(frozen=True)
@@ -43,6 +50,7 @@ class Split:
 def examples(raw: DataFrame, notices: DataFrame, recent_days: int = 3) -> Split:
     """The first sighting and the outcome of each departure that was seen at two times, split by date."""
     shown = ("scheduled", "transport_mode", "crowding")
+    cutoff = raw.agg(F.date_sub(F.max("_ingested_at").cast("date"), recent_days).cast("timestamp_ntz"))
     ends = (
         sightings(raw, *shown, "expected", "state")
         .withColumns({"delay_s": delay(), "cancelled": is_cancelled()})
@@ -52,10 +60,7 @@ def examples(raw: DataFrame, notices: DataFrame, recent_days: int = 3) -> Split:
             F.max(in_sighting_order("delay_s", "cancelled")).alias("last"),
         )
         .where("first.seen_at < last.seen_at")
-        .withColumn(
-            "cutoff",
-            raw.selectExpr(f"CAST(date_sub(CAST(max(_ingested_at) AS DATE), {recent_days}) AS TIMESTAMP_NTZ)").scalar(),
-        )
+        .withColumn("cutoff", cutoff.scalar())
         .selectExpr(
             *KEY,
             "first.row_id AS _row_id",
@@ -72,8 +77,20 @@ def examples(raw: DataFrame, notices: DataFrame, recent_days: int = 3) -> Split:
     return Split(pairs.where("is_past"), pairs.where("is_recent"))
 
 
-def _with_features(pairs: DataFrame, *, by_lead_time: bool) -> DataFrame:
-    """Add `features`. With `by_lead_time`, each also comes multiplied by the time left, in which it can take effect."""
+def _with_features(pairs: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """Add the vector `features` from SQL `terms`, which may use `minutes_late` and `lead` (time left, from 0 to 1)."""
+    minutes_left = F.floor(seconds_between("seen_at", "scheduled") / MINUTE)
+    described = pairs.withColumns(
+        {
+            "lead": F.least(F.lit(30), F.greatest(F.lit(0), minutes_left)) / 30,
+            "minutes_late": F.expr("least(20, coalesce(first_delay_s DIV 15 / 4, 0))"),
+        }
+    )
+    return described.withColumn("features", array_to_vector(F.expr(f"array({', '.join(terms)})")))
+
+
+def _delay_terms() -> list[str]:
+    """Each influence on its own, and multiplied by the time that is left for it to take effect."""
     conditions = [
         *(f"upper(trim(transport_mode)) = '{mode}'" for mode in MODES),
         *(f"crowding = '{crowding}'" for crowding in CROWDING),
@@ -81,15 +98,9 @@ def _with_features(pairs: DataFrame, *, by_lead_time: bool) -> DataFrame:
         f"hour(seen_at) IN {_RUSH_HOURS} AND weekday(seen_at) < 5",
         "weekday(seen_at) >= 5",
     ]
-    minutes_late = "least(20, coalesce(first_delay_s DIV 15 / 4, 0))"
     terms = [f"IF({condition}, 1D, 0D)" for condition in conditions]
-    terms += [f"greatest(0, {minutes_late} - {knot}D)" for knot in _DELAY_KNOTS]
-    terms += [f"{term} * lead" for term in terms] if by_lead_time else []
-    minutes_left = F.floor(seconds_between("seen_at", "scheduled") / MINUTE)
-    lead = F.least(F.lit(30), F.greatest(F.lit(0), minutes_left)) / 30
-    return pairs.withColumn("lead", lead).withColumn(
-        "features", array_to_vector(F.expr(f"array(lead, {', '.join(terms)})"))
-    )
+    terms += [f"greatest(0, minutes_late - {knot}D)" for knot in _DELAY_KNOTS]
+    return ["lead", *terms, *(f"{term} * lead" for term in terms)]
 
 
 def forecast_delays(pairs: Split, model_path: str) -> DataFrame:
@@ -98,13 +109,15 @@ def forecast_delays(pairs: Split, model_path: str) -> DataFrame:
     Delays beyond an hour are feed errors, and are left out. With nothing to learn from, the feed's own is kept.
     """
     plausible = pairs.where(f"abs(first_delay_s) <= {HOUR} AND abs(final_delay_s) <= {HOUR}")
-    if plausible.training.isEmpty():
-        scored = plausible.recent.withColumn("prediction", F.lit(0.0))
+    training = plausible.training.withColumn("label", F.expr("CAST(final_delay_s - first_delay_s AS DOUBLE)"))
+    n_examples, spread = training.selectExpr("count(*)", "stddev_pop(label)").first()
+    if n_examples:
+        # Spark divides the penalty by the spread of the label.
+        learner = LinearRegression(solver="normal", regParam=spread * _PRIOR_EXAMPLES / n_examples)
+        learner.fit(_with_features(training, _delay_terms())).save(model_path)
+        scored = LinearRegressionModel.load(model_path).transform(_with_features(plausible.recent, _delay_terms()))
     else:
-        training = _with_features(plausible.training, by_lead_time=True)
-        labelled = training.selectExpr("features", "CAST(final_delay_s - first_delay_s AS DOUBLE) AS label")
-        LinearRegression(solver="normal", regParam=0.1).fit(labelled).save(model_path)
-        scored = LinearRegressionModel.load(model_path).transform(_with_features(plausible.recent, by_lead_time=True))
+        scored = plausible.recent.withColumn("prediction", F.lit(0.0))
     return scored.selectExpr(*KEY, "first_delay_s", "final_delay_s", "first_delay_s + prediction AS predicted_s")
 
 
@@ -125,18 +138,11 @@ def score_cancellations(pairs: Split, model_path: str) -> DataFrame:
         scored = running.recent.withColumn("risk", F.lit(share))
     else:
         # Equal examples become one weighted row, so the repeated passes of the fit do not grow with the history.
-        counted = (
-            _with_features(running.training, by_lead_time=False)
-            .groupBy("features", F.expr("IF(cancelled, 1D, 0D) AS label"))
-            .count()
-        )
-        learner = GeneralizedLinearRegression(
-            family="binomial", weightCol="count", predictionCol="risk", regParam=0.01, tol=1e-3
-        )
-        learner.fit(materialize(counted)).save(model_path)
-        scored = GeneralizedLinearRegressionModel.load(model_path).transform(
-            _with_features(running.recent, by_lead_time=False)
-        )
+        labelled = _with_features(running.training, _RISK_TERMS).withColumn("label", F.col("cancelled").cast("double"))
+        learner = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-5)
+        learner.fit(materialize(labelled.groupBy("features", "label").count())).save(model_path)
+        scored = LogisticRegressionModel.load(model_path).transform(_with_features(running.recent, _RISK_TERMS))
+        scored = scored.withColumn("risk", vector_to_array("probability")[1])
     return scored.select(*KEY, "cancelled", "risk")
 
 

@@ -42,6 +42,8 @@ def earliest_arrivals(departures: DataFrame, budget_s: int = HOUR) -> DataFrame:
         )
         .where(F.col("arrives_at") <= F.col("start_at") + seconds(budget_s))
     )
-    starts = hops.where(F.col("src") == hub).selectExpr("start_at", "src AS node", "start_at AS label").distinct()
-    reached = best_paths(starts, hops, F.expr("IF(leaves_at >= label, arrives_at, NULL)"), ["start_at"])
-    return reached.where(F.col("node") != hub).selectExpr("start_at", "node AS site_id", "label AS arrives_at")
+    # A node is a site within one start's search.
+    links = hops.withColumns({end: F.struct("start_at", F.col(end).alias("site_id")) for end in ("src", "dst")})
+    starts = links.where(F.col("src.site_id") == hub).selectExpr("src AS node", "start_at AS label").distinct()
+    reached = best_paths(starts, links.drop("start_at"), F.expr("IF(leaves_at >= label, arrives_at, NULL)"))
+    return reached.selectExpr("node.*", "label AS arrives_at").where(F.col("site_id") != hub)

@@ -1,12 +1,13 @@
 """Values that spread along directed links until they settle: PageRank and best paths.
 
-A step is one join and one aggregation. Every node has a link to itself that carries its old value, so a step reads
+A step is one join and one aggregation. Every node has a link to itself that keeps it in the result, so a step reads
 the step before only once, and several can run as one Spark job. The lineage is cut after each such job.
+The join is null-safe for the reason given in `lookup`: it lets Spark split the links of a hub.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,17 +17,16 @@ from stopboard.storage.scratch import materialize, scratch_space
 
 STEPS_PER_JOB = 8
 
+Step = Callable[[DataFrame], DataFrame]
 
-def _settle(values: DataFrame, links: DataFrame, step: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-    """Apply `step(values, links)` until it marks no value as `changed`."""
-    with scratch_space(values.sparkSession) as keep:
-        links = keep(links)
-        while True:
-            for _ in range(STEPS_PER_JOB):
-                values = step(values, links)
-            values = keep(values)
-            if values.where("changed").isEmpty():
-                return materialize(values.drop("changed"))
+
+def _advance(values: DataFrame, step: Step, keep: Step) -> Iterator[DataFrame]:
+    """The values after every `STEPS_PER_JOB` steps, without end."""
+    while True:
+        for _ in range(STEPS_PER_JOB):
+            values = step(values)
+        values = keep(values)
+        yield values
 
 
 def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 0.008) -> DataFrame:
@@ -34,44 +34,57 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleranc
 
     Scores sum to 1, and each is within the share `tolerance` of its limit. A node without outgoing links shares its
     score among all nodes. That only scales the solution, so it is left to the final division, and no step needs a
-    global sum. Once no unscaled score moves by more than `e * (1 - damping)`, each is within the share `e`.
+    global sum.
+
+    What one job changes is what the job before changed, passed along the links. The limit is made in the same way
+    from `base`, the scores that one job would reach from zero. So once no score changes by more than some share of
+    its base, none is further than that share from its limit, and even a hub needs no more steps than other nodes.
     """
-    settled_below = tolerance / 2 * (1 - damping)
     outgoing = links.groupBy("src").agg(F.sum("weight").alias("total"))
     shares = lookup(links, outgoing, ["src"]).selectExpr("src", "dst", f"{damping}D * weight / total AS share")
     loops = nodes.selectExpr("node AS src", "node AS dst", "0D AS share")
-    score = f"{1 - damping}D + sum(share * score)"
-    moved = f"abs({score} - max(score) FILTER (WHERE src = dst)) > {settled_below}D"
-    aggregates = (F.expr(f"{score} AS score"), F.expr(f"{moved} AS changed"))
-
-    def step(scores: DataFrame, links: DataFrame) -> DataFrame:
-        return (
-            lookup(links, scores.selectExpr("node AS src", "score"), ["src"])
-            .groupBy(F.expr("dst AS node"))
-            .agg(*aggregates)
+    sends, receiver = F.expr("src <=> node"), F.expr("dst AS node")
+    received = [F.expr(f"{1 - damping}D + sum(share * {name}) AS {name}") for name in ("score", "base")]
+
+    with scratch_space(nodes.sparkSession) as keep:
+        flows = keep(shares.unionByName(loops))
+        jobs = _advance(
+            nodes.selectExpr("node", "1D AS score", "0D AS base"),
+            lambda scores: flows.join(scores, sends).groupBy(receiver).agg(*received),
+            keep,
         )
-
-    scores = _settle(nodes.selectExpr("node", "1D AS score"), shares.unionByName(loops), step)
-    return scores.select("node", (F.col("score") / scores.agg(F.sum("score")).scalar()).alias("score"))
-
-
-def best_paths(starts: DataFrame, links: DataFrame, extend: Column, scenario: Sequence[str] = ()) -> DataFrame:
+        before = next(jobs)
+        bases = before.select("node", "base")
+        for scores in jobs:
+            changes = scores.drop("base").join(before.selectExpr("node", "score AS before"), "node").join(bases, "node")
+            # Half of the tolerance is left for the error of the total.
+            if changes.where(f"abs(score - before) > {tolerance / 2}D * base").isEmpty():
+                break
+            before = scores
+        total = scores.agg(F.sum("score")).scalar()
+        return materialize(scores.select("node", (F.col("score") / total).alias("score")))
+
+
+def best_paths(starts: DataFrame, links: DataFrame, extend: Column) -> DataFrame:
     """The smallest `label` with which each `node` can be reached from `starts` (`node`, `label`) over any links.
 
     `extend` gives the label at `dst` from the `label` at `src` and the link's own columns, or null if the link
-    cannot be taken. It never gives a smaller label. Searches that differ in the `scenario` columns run side by side.
+    cannot be taken. It never gives a smaller label. Nodes may be structs, to run several searches side by side.
     """
-    ends = union_all([starts.selectExpr(*scenario, "node AS dst"), links.select(*scenario, "dst")]).distinct()
+    ends = union_all([starts.selectExpr("node AS dst"), links.select("dst")]).distinct()
     loops = ends.selectExpr("*", "dst AS src")
     before = F.when(F.expr("src = dst"), F.col("label"))
-    best = F.min(F.coalesce(before, extend))
+    offer = F.coalesce(before, F.when(F.col("changed"), extend))
+    offers, receiver = F.expr("src <=> node") & offer.isNotNull(), F.expr("dst AS node")
+    best = F.min(offer)
     aggregates = (best.alias("label"), (~best.eqNullSafe(F.min(before))).alias("changed"))
 
-    def step(labels: DataFrame, links: DataFrame) -> DataFrame:
-        offers = (
-            lookup(links, labels.withColumnRenamed("node", "src"), [*scenario, "src"])
-            .where("changed OR src = dst")
-        )
-        return offers.groupBy(*scenario, F.expr("dst AS node")).agg(*aggregates).where("label IS NOT NULL")
+    with scratch_space(starts.sparkSession) as keep:
+        ways = keep(union_all([links.where("src <> dst"), loops]))
+
+        def step(labels: DataFrame) -> DataFrame:
+            return ways.join(labels, offers).groupBy(receiver).agg(*aggregates)
 
-    return _settle(starts.withColumn("changed", F.lit(True)), union_all([links.where("src <> dst"), loops]), step)
+        jobs = _advance(starts.withColumn("changed", F.lit(True)), step, keep)
+        settled = next(labels for labels in jobs if labels.where("changed").isEmpty())
+        return materialize(settled.drop("changed"))
