@@ -17,6 +17,7 @@ from stopboard.sources.departure_feed import RECORD_SCHEMA, STAMPED_RECORD_SCHEM
 from stopboard.storage import maintenance
 from stopboard.storage.store import LAYERS, STAGING, Store
 from stopboard.streaming import ingest as streaming
+from stopboard.streaming import runner
 from stopboard.streaming.landing import Landing
 
 _ROWS_SHOWN = 50
@@ -49,7 +50,9 @@ def load(store: Store, options: argparse.Namespace) -> int:
 def stream(store: Store, options: argparse.Namespace) -> int:
     """Append the departures of the response files that have landed since the last run."""
     responses = Landing(store.spark, options.landing, landed.COLUMNS["site_responses"]).stream(_BYTES_PER_BATCH)
-    streaming.ingest_responses(store, responses, RECORD_SCHEMA, every=options.every).awaitTermination()
+    runner.wait(streaming.ingest_responses(store, responses, RECORD_SCHEMA, every=options.every))
+    table = store.table(STAGING, streaming.TABLE)
+    print(f"{table.name} holds {table.read().count()} rows")
     return 0
 
 

@@ -20,7 +20,7 @@ from stopboard.marts.information import outcomes
 from stopboard.operators.execution import lookup
 from stopboard.storage.scratch import materialize
 from stopboard.warehouse.departures import KEY, latest, sightings
-from stopboard.warehouse.notices import clean_message
+from stopboard.warehouse.notices import LINE_LEVEL, clean_message
 
 # Known causes, each with the words that name it in lower-case text. A keyword must start a word.
 KEYWORDS = {
@@ -42,9 +42,6 @@ KEYWORDS = {
 }
 UNEXPLAINED = "unexplained"
 
-# Notices from this level up concern a line, and not the facilities of a site.
-LINE_LEVEL = 3
-
 _OWN_WORDS = (
     r"(?U)\b(?:because of|caused by|due to|owing to|på grund av|pga) (?:(?:an?|the|en|ett) )?"
     r"(.+?)(?: (?:at|near|vid) |[.,;:!]|$)"

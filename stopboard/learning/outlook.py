@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -18,22 +19,16 @@ from pyspark.sql import functions as F
 from stopboard.functions.times import HOUR, MINUTE, seconds_between
 from stopboard.storage.scratch import materialize
 from stopboard.warehouse.departures import CROWDING, KEY, MODES, delay, in_sighting_order, is_cancelled, sightings
-from stopboard.warehouse.notices import with_notice_level
+from stopboard.warehouse.notices import LINE_LEVEL, with_notice_level
 
-_DISRUPTION_LEVELS = (3, 4, 5, 6, 7)
 _RUSH_HOURS = (7, 8, 16, 17, 18)
 # Delays, in minutes, at which the fitted curve may bend: small delays tend to grow, and large ones to be made up.
-_DELAY_KNOTS = (-1, 0, 0.5, 1, 2, 3, 5, 7, 10, 15)
-# The pull towards "no effect" weighs as much as this many examples, so it fades as the history grows.
-_PRIOR_EXAMPLES = 100
+_DELAY_KNOTS = (-1, 0, 1, 3, 6, 12)
+# Trust in the feed's own prediction weighs as much as this many examples, so it fades as the history grows.
+_PRIOR_EXAMPLES = 2000
 
-# Cancellations are rare and come in bursts, so their model has only a few graded features.
-_RISK_TERMS = (
-    "lead",
-    f"coalesce(nullif(array_position(array{CROWDING}, crowding), 0), 3)",
-    "least(5, greatest(0, notice_level - 2))",
-    "log1p(greatest(0, minutes_late))",
-)
+# Cancellations are rare and come in bursts, so their model has few features.
+_RISK_TERMS = ("lead", "crowding_grade", "disruption_grade", "log1p(greatest(0, minutes_late))")
 
 
 @dataclass(frozen=True)
@@ -78,28 +73,32 @@ def examples(raw: DataFrame, notices: DataFrame, recent_days: int = 3) -> Split:
 
 
 def _with_features(pairs: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """Add the vector `features` from SQL `terms`, which may use `minutes_late` and `lead` (time left, from 0 to 1)."""
+    """Add the vector `features` from SQL `terms` over the measures below, which are bounded and never null."""
     minutes_left = F.floor(seconds_between("seen_at", "scheduled") / MINUTE)
-    described = pairs.withColumns(
+    measured = pairs.withColumns(
         {
             "lead": F.least(F.lit(30), F.greatest(F.lit(0), minutes_left)) / 30,
             "minutes_late": F.expr("least(20, coalesce(first_delay_s DIV 15 / 4, 0))"),
+            "crowding_grade": F.expr(f"coalesce(nullif(array_position(array{CROWDING}, crowding), 0), 3)"),
+            "disruption_grade": F.expr(f"least(7, greatest({LINE_LEVEL - 1}, notice_level)) - {LINE_LEVEL - 1}"),
         }
     )
-    return described.withColumn("features", array_to_vector(F.expr(f"array({', '.join(terms)})")))
+    return measured.withColumn("features", array_to_vector(F.expr(f"array({', '.join(terms)})")))
 
 
 def _delay_terms() -> list[str]:
     """Each influence on its own, and multiplied by the time that is left for it to take effect."""
     conditions = [
         *(f"upper(trim(transport_mode)) = '{mode}'" for mode in MODES),
-        *(f"crowding = '{crowding}'" for crowding in CROWDING),
-        *(f"notice_level = {level}" for level in _DISRUPTION_LEVELS),
         f"hour(seen_at) IN {_RUSH_HOURS} AND weekday(seen_at) < 5",
         "weekday(seen_at) >= 5",
     ]
-    terms = [f"IF({condition}, 1D, 0D)" for condition in conditions]
-    terms += [f"greatest(0, minutes_late - {knot}D)" for knot in _DELAY_KNOTS]
+    terms = [
+        "crowding_grade",
+        "disruption_grade",
+        *(f"IF({condition}, 1, 0)" for condition in conditions),
+        *(f"(least({high}, greatest({low}, minutes_late)) - ({low}))" for low, high in pairwise(_DELAY_KNOTS)),
+    ]
     return ["lead", *terms, *(f"{term} * lead" for term in terms)]
 
 
@@ -109,12 +108,13 @@ def forecast_delays(pairs: Split, model_path: str) -> DataFrame:
     Delays beyond an hour are feed errors, and are left out. With nothing to learn from, the feed's own is kept.
     """
     plausible = pairs.where(f"abs(first_delay_s) <= {HOUR} AND abs(final_delay_s) <= {HOUR}")
-    training = plausible.training.withColumn("label", F.expr("CAST(final_delay_s - first_delay_s AS DOUBLE)"))
-    n_examples, spread = training.selectExpr("count(*)", "stddev_pop(label)").first()
+    gain = F.expr("final_delay_s - first_delay_s")
+    n_examples, spread = plausible.training.agg(F.count("*"), F.stddev_pop(gain)).first()
     if n_examples:
+        credibility = n_examples / (n_examples + _PRIOR_EXAMPLES)
+        training = _with_features(plausible.training, _delay_terms()).withColumn("label", gain * credibility)
         # Spark divides the penalty by the spread of the label.
-        learner = LinearRegression(solver="normal", regParam=spread * _PRIOR_EXAMPLES / n_examples)
-        learner.fit(_with_features(training, _delay_terms())).save(model_path)
+        LinearRegression(solver="normal", regParam=spread * (1 - credibility)).fit(training).save(model_path)
         scored = LinearRegressionModel.load(model_path).transform(_with_features(plausible.recent, _delay_terms()))
     else:
         scored = plausible.recent.withColumn("prediction", F.lit(0.0))

@@ -20,9 +20,12 @@ class Files:
     def absolute(self, path: str) -> str:
         return self._system.makeQualified(self._path(path)).toString()
 
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in `folder`; none if it does not exist."""
-        if not self._system.exists(self._path(folder)):
+        if not self.exists(folder):
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
 
@@ -31,7 +34,7 @@ class Files:
 
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not taken yet."""
-        if self._system.exists(self._path(target)):
+        if self.exists(target):
             raise FileExistsError(target)
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot rename {source} to {target}")

@@ -91,6 +91,7 @@ class Store:
         """Show Parquet files that lie elsewhere as a read-only table, without copying them."""
         table, location = self.table(layer, name).name, literal(self.files.absolute(path))
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION {location}")
+        self.spark.catalog.refreshTable(table)
 
 
 def with_ingest_date(rows: DataFrame) -> DataFrame:

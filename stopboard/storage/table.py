@@ -9,8 +9,10 @@ A table has one writer at a time, and at most one partition column, which holds
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass
+from itertools import count
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -97,11 +99,11 @@ class Table:
         progress: Mapping[str, Any] | None = None,
     ) -> None:
         """Make `rows` the whole content. They may be read from this table. After a failure the old content stays."""
-        previous = self._latest()
+        previous, kind = self._latest(), self._unmanaged_kind()
         folder = self._write(rows, partition_by, check)
-        version = self._publish(previous, folder, True, rows.schema, partition_by, progress)
+        version = self._publish(previous, folder, rows.schema, partition_by, progress, whole=True)
         same_columns = previous is not None and previous.columns == version.columns
-        if same_columns and not (partition_by or previous.partition_by) and self.kind() == "EXTERNAL":
+        if same_columns and not (partition_by or previous.partition_by) and kind == "EXTERNAL":
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(self._location(folder))}")
             self._mark_registered(version)
         else:
@@ -126,27 +128,18 @@ class Table:
         previous = self._add_columns(previous, rows.schema)
         folder = self._write(rows, partition_by, check)
         for value in values:
-            self._files.make_folder(
-                f"{self._location(folder)}/{partition_by}={_NULL_PARTITION if value is None else value}"
-            )
-        version = self._publish(previous, folder, False, self.read().schema, partition_by, progress)
-
+            text = _NULL_PARTITION if value is None else value
+            self._files.make_folder(f"{self._location(folder)}/{partition_by}={text}")
+        version = self._publish(previous, folder, self.read().schema, partition_by, progress, whole=False)
         written = self._partition_folders(folder)
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        registered = {unquote(row.partition.partition("=")[2]) for row in listed}
-        for value in written.keys() & registered:
-            self.spark.sql(
-                f"ALTER TABLE {self.name} {_spec(partition_by, value)} SET LOCATION {literal(written[value])}"
-            )
-        self._add_partitions(self.name, partition_by, {value: written[value] for value in written.keys() - registered})
+        self._add_partitions(self.name, partition_by, written)
+        for value, path in written.items():
+            self.spark.sql(f"ALTER TABLE {self.name} {_spec(partition_by, value)} SET LOCATION {literal(path)}")
         self._mark_registered(version)
 
     def unregister(self) -> None:
         """Take the view or table of this name out of the catalog. Its files stay."""
-        kind = self.kind()
-        if kind == "MANAGED":
-            raise ValueError(f"{self.name} is a managed table, and dropping it would delete its files")
-        if kind:
+        if kind := self._unmanaged_kind():
             self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {self.name}")
 
     def restore(self) -> None:
@@ -171,6 +164,12 @@ class Table:
                 unused.append(self._location(folder))
         return unused
 
+    def _unmanaged_kind(self) -> str | None:
+        kind = self.kind()
+        if kind == "MANAGED":
+            raise ValueError(f"{self.name} is a managed table, and dropping it would delete its files")
+        return kind
+
     def _write(self, rows: DataFrame, partition_by: str | None, check: Check | None) -> str:
         folder = uuid4().hex
         path = self._location(folder)
@@ -188,7 +187,7 @@ class Table:
         if not added.fields:
             return latest
         widened = T.StructType([*stored, *added])
-        version = self._publish(latest, None, False, widened, latest.partition_by, None)
+        version = self._publish(latest, None, widened, latest.partition_by, None, whole=False)
         self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toNullable().toDDL()})")
         self._mark_registered(version)
         return version
@@ -197,10 +196,11 @@ class Table:
         self,
         previous: _Version | None,
         folder: str | None,
-        whole: bool,
         schema: T.StructType,
         partition_by: str | None,
         progress: Mapping[str, Any] | None,
+        *,
+        whole: bool,
     ) -> _Version:
         number = previous.number + 1 if previous else 1
         progress = progress or (previous.progress if previous else {})
@@ -215,8 +215,13 @@ class Table:
         return _Version(**json.loads(self._files.read_text(self._version_file(number))))
 
     def _latest(self) -> _Version | None:
-        saved = [name for name in self._files.names(f"{self.folder}/versions") if name.endswith(".json")]
-        return self._version(int(saved[-1].removesuffix(".json"))) if saved else None
+        # Numbers have no gaps, so the last is found by bisection however many a stream has left.
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(self._version_file(number))
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        return self._version(last) if last else None
 
     def _current_versions(self) -> list[_Version]:
         """The last version that replaced the whole table, and those after it."""

@@ -1,9 +1,7 @@
-"""Continuous ingestion of landed responses."""
+"""Continuous ingestion of landed responses. It keeps no state, so Spark's own file sink makes it exactly-once."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -11,13 +9,14 @@ from pyspark.sql.types import StructType
 from stopboard.functions.quoting import identifier
 from stopboard.operators import responses as steps
 from stopboard.operators.columns import declared_columns
-from stopboard.operators.execution import cached, run_together, spread
 from stopboard.operators.parsing import with_parsed
-from stopboard.storage.store import STAGING, Store
+from stopboard.storage.store import INGEST_DATE, STAGING, Store, with_ingest_date
 from stopboard.streaming import runner
 
 TABLE = "departures_live"
 
+_METADATA = ("request_id", "list_pos", "_load_id", "_site_id", steps.INGESTED_AT, INGEST_DATE)
+
 
 def quarantine_table(table: str = TABLE) -> str:
     return f"{table}_quarantine"
@@ -25,30 +24,19 @@ def quarantine_table(table: str = TABLE) -> str:
 
 def ingest_responses(
     store: Store, responses: DataFrame, schema: StructType, table: str = TABLE, every: str | None = None
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Append the records of a stream of responses to a staging table, flattened by `schema` with arrays left nested.
 
-    Each landed row counts exactly once, across restarts too. A bad response stops nothing: it goes to the
-    quarantine table with its verdict.
+    Each landed row counts exactly once, across restarts too. A bad response stops nothing: a second query puts it
+    into the quarantine table with its verdict.
     """
-    return runner.start(store, table, responses, partial(append_batch, store, schema, table), every)
-
-
-def append_batch(store: Store, schema: StructType, table: str, responses: DataFrame, batch_id: int) -> None:
-    metadata = ["request_id", "list_pos", "_load_id", "_site_id", steps.INGESTED_AT]
-    fields = [
-        f"{sql} AS {identifier(name)}"
-        for name, sql in declared_columns("parsed", schema).items()
-        if name not in metadata
-    ]
-    with cached(steps.validate_responses(spread(responses, "request_id"))) as judged:
-        records = steps.explode_records(steps.extract_records(judged.where("verdict = 'ok'")))
-        stamped = steps.stamp_ingested_at(steps.tag_source(records)).withColumnRenamed("load_id", "_load_id")
-        outputs = {
-            table: with_parsed(stamped, "record", checked=True).selectExpr(*metadata, *fields),
-            quarantine_table(table): judged.where("verdict <> 'ok'").drop("n_records"),
-        }
-        run_together(
-            store.spark,
-            (partial(runner.append_once, store.table(STAGING, name), rows, batch_id) for name, rows in outputs.items()),
-        )
+    stamped = with_ingest_date(steps.stamp_ingested_at(steps.tag_source(responses)))
+    records = with_parsed(steps.valid_records(stamped), "record", checked=True).withColumnRenamed("load_id", "_load_id")
+    columns = declared_columns("parsed", schema)
+    payload = (f"{sql} AS {identifier(name)}" for name, sql in columns.items() if name not in _METADATA)
+    bad = steps.validate_responses(stamped).where("verdict <> 'ok'")
+    outputs = {
+        table: records.selectExpr(*_METADATA, *payload),
+        quarantine_table(table): bad.select(*responses.columns, "verdict", INGEST_DATE),
+    }
+    return [runner.start_appending(store, STAGING, name, rows, INGEST_DATE, every) for name, rows in outputs.items()]

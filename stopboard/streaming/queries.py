@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stopboard.functions.times import HOUR, period_start
-from stopboard.operators.execution import lookup, union_all
+from stopboard.operators.execution import lookup, spread, union_all
 from stopboard.sources import landed
 from stopboard.sources.departure_feed import RECORD_SCHEMA
 from stopboard.storage.store import MART, STAGING, WAREHOUSE, Store
@@ -24,7 +24,7 @@ from stopboard.streaming.landing import DELIVERY, Landing, in_deliveries
 _SIGHTING = ("_row_id", "_site_id", "departure_id", "scheduled", "expected", "state")
 
 
-def _replay(track: Callable[..., StreamingQuery], *inputs: DataFrame) -> Store:
+def _replay(track: Callable[..., StreamingQuery | list[StreamingQuery]], *inputs: DataFrame) -> Store:
     """Run `track(store, *streams)` once per delivery of the `inputs`, and once more to find that nothing is left."""
     store = Store.fresh(inputs[0].sparkSession)
     landings = [
@@ -33,7 +33,7 @@ def _replay(track: Callable[..., StreamingQuery], *inputs: DataFrame) -> Store:
     ]
 
     def catch_up() -> None:
-        track(store, *map(Landing.stream, landings)).awaitTermination()
+        runner.wait(track(store, *map(Landing.stream, landings)))
 
     for _ in zip_longest(*map(Landing.replay, landings, inputs)):
         catch_up()
@@ -47,7 +47,7 @@ def _raw(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
 
 def ingest_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The departures of every landed response, appended exactly once by the streaming ingestion."""
-    responses = in_deliveries(landed.read(spark, sf_dir, "site_responses"), "fetched_at", 2)
+    responses = spread(in_deliveries(landed.read(spark, sf_dir, "site_responses"), "fetched_at", 2))
     store = _replay(partial(ingest.ingest_responses, schema=RECORD_SCHEMA), responses)
     return store.read(STAGING, ingest.TABLE).selectExpr(
         "request_id",

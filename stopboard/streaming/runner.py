@@ -1,12 +1,17 @@
-"""Running a function on each micro-batch so that it takes effect exactly once."""
+"""Starting streams so that each micro-batch takes effect exactly once.
+
+A stream goes on from where it last stopped. It ends when the input at hand is used up, or keeps looking for more
+`every` so often, such as "1 minute". Its progress is saved inside the store, because batch numbers only mean
+something together with the store's tables.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stopboard.storage.store import Store
 from stopboard.storage.table import Table
@@ -14,17 +19,37 @@ from stopboard.storage.table import Table
 STEP = "_step"
 
 
+def _writer(store: Store, name: str, stream: DataFrame, every: str | None) -> DataStreamWriter:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return stream.writeStream.option("checkpointLocation", f"{store.root}/checkpoints/{name}").trigger(**trigger)
+
+
 def start(
     store: Store, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None], every: str | None = None
 ) -> StreamingQuery:
-    """Hand each micro-batch and its number to `handle`, going on from where the stream `name` last stopped.
+    """Hand each micro-batch and its number to `handle`."""
+    return _writer(store, name, stream, every).foreachBatch(handle).start()
 
-    The query ends when the input at hand is used up, or looks for more `every` so often, such as "1 minute". Its
-    progress is saved inside the store, because batch numbers only mean something together with the store's tables.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{store.root}/checkpoints/{name}")
-    return writer.trigger(**trigger).start()
+
+def start_appending(
+    store: Store, layer: str, name: str, stream: DataFrame, partition_by: str, every: str | None = None
+) -> StreamingQuery:
+    """Append a stream to a table of its own. A session that has read it sees later batches after `REFRESH TABLE`."""
+    folder = f"{store.root}/streamed/{name}"
+    query = _writer(store, name, stream, every).start(folder, "parquet", partitionBy=partition_by)
+    store.link(layer, name, folder, stream.schema.toNullable().toDDL())
+    return query
+
+
+def wait(started: StreamingQuery | Iterable[StreamingQuery]) -> None:
+    """Wait for one or more queries to end. If one fails, the others are stopped."""
+    queries = [started] if isinstance(started, StreamingQuery) else list(started)
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def last_step(table: Table) -> int:

@@ -13,6 +13,9 @@ from stopboard.storage.scratch import materialize
 
 EPISODE_GAP_S = 30 * MINUTE
 
+# Notices from this level up concern a line, and not the facilities of a site.
+LINE_LEVEL = 3
+
 
 def clean_message() -> Column:
     """The message without differences in Unicode form, case and white space."""

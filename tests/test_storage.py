@@ -57,6 +57,13 @@ def test_a_failed_replacement_leaves_the_old_rows(store, dated, partition_by):
     assert len(table.unused_folders()) == 2
 
 
+def test_the_last_of_many_versions_is_found(store, dated):
+    table = store.table(MART, "t")
+    for step in range(9):
+        table.replace(dated(), progress={"step": step})
+        assert table.progress() == {"step": step}
+
+
 def test_a_replacement_may_change_the_columns(spark, store, dated):
     store.save(MART, "t", dated((1, MONDAY)))
     assert values(store.save(MART, "t", frame(spark, "n STRING", [("one",)]))) == ["one"]
@@ -101,6 +108,8 @@ def test_tables_that_others_own_are_left_alone(spark, store, dated, small_dir):
     dated((1, MONDAY)).write.saveAsTable(store.table(MART, "managed").name)
     with pytest.raises(ValueError, match="managed table"):
         store.save_view(MART, "managed", "SELECT 1 AS n")
+    with pytest.raises(ValueError, match="managed table"):
+        store.save(MART, "managed", dated())
     assert values(store.read(MART, "managed")) == [(1, MONDAY)]
 
     store.link(STAGING, "sites", landed.path(small_dir, "transit_sites"), landed.COLUMNS["transit_sites"])

@@ -1,6 +1,8 @@
 """Arrival order, batches that are delivered again, and stops in the middle of a batch."""
 
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -38,28 +40,23 @@ def test_rows_in_random_order_with_every_batch_delivered_twice(spark, odd_dir, m
     assert_matches_sql(job(spark, odd_dir), ORDER_FREE[job], odd_dir)
 
 
-def test_ingestion_survives_a_stop_between_its_two_tables_and_a_restart_without_files(spark, store, monkeypatch):
-    def write_or_stop(table, *arguments, **options):
-        if table.name.endswith(ingest.quarantine_table()):
-            raise InterruptedError
-        write(table, *arguments, **options)
-
+def test_ingestion_takes_each_file_once_after_a_failed_batch_and_an_idle_restart(spark, store):
     landing = Landing(spark, f"{store.root}/landing", landed.COLUMNS["site_responses"])
-    responses(
-        spark, board({"departureId": 1, "_site_id": 0, "notices": [{"level": 2}]}), "{bad"
-    ).write.parquet(landing.folder)
-    write = Table.replace_partitions
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Table, "replace_partitions", write_or_stop)
-        ingest.ingest_responses(store, landing.stream(), RECORD_SCHEMA).awaitTermination()
+    record = {"departureId": 1, "_site_id": 0, "notices": [{"level": 2}]}
+    responses(spark, board(record), "{bad", board(record)).write.parquet(landing.folder)
+    with pytest.raises(StreamingQueryException):
+        breaking = landing.stream().where("IF(request_id = 2, raise_error('stopped'), true)")
+        runner.wait(ingest.ingest_responses(store, breaking, RECORD_SCHEMA))
 
     restarted = Store(spark, store.root, f"again_{store.prefix}")
     for _ in range(2):
-        ingest.ingest_responses(restarted, landing.stream(), RECORD_SCHEMA).awaitTermination()
-        assert values(
-            restarted.read(STAGING, ingest.TABLE), "departure_id", "_site_id", "notices.level"
-        ) == [(1, 9, [2])]
+        runner.wait(ingest.ingest_responses(restarted, landing.stream(), RECORD_SCHEMA))
+        stored = restarted.read(STAGING, ingest.TABLE)
+        assert values(stored, "departure_id", "_site_id", "notices.level", "day(_ingest_date)") == [(1, 9, [2], 3)] * 2
         assert values(restarted.read(STAGING, ingest.quarantine_table()), "verdict", "body") == [("malformed", "{bad")]
+        # A file that no batch committed stands for the output of a lost task.
+        written = Path(urlparse(stored.inputFiles()[0]).path)
+        written.with_name("part-stray.parquet").write_bytes(written.read_bytes())
 
 
 def test_an_hour_is_published_once_and_later_rows_are_kept_apart(spark, store, monkeypatch):
