@@ -27,7 +27,7 @@ ROWS_PER_FILE = 5_000_000
 
 def files_per_date(rows: DataFrame) -> DataFrame:
     """`n_rows` and `n_files` per ingestion date of a stored table."""
-    per_file = with_ingest_date(rows).groupBy(INGEST_DATE, "_metadata.file_path").agg(F.count("*").alias("n_rows"))
+    per_file = with_ingest_date(rows).groupBy(INGEST_DATE, F.input_file_name()).agg(F.count("*").alias("n_rows"))
     return per_file.groupBy(INGEST_DATE).agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_files"))
 
 

@@ -75,29 +75,23 @@ def merge_alerts(store: Store, sites: DataFrame, batch: DataFrame, batch_id: int
     alerts, recoveries = store.table(MART, ALERTS), store.table(WAREHOUSE, _RECOVERIES)
     if runner.is_applied(alerts, batch_id):
         return
-    seen = batch.select(
-        *KEY, in_sighting_order("delay_s").alias("sighting"), F.expr("CAST(seen_at AS DATE) AS seen_date")
-    )
-    is_bad = F.col("sighting.delay_s") > ALERT_AFTER_S
-    recoveries.append(seen.where(~is_bad), "seen_date")
-
-    def earliest(rows: DataFrame) -> DataFrame:
-        merged = rows.groupBy(*KEY).agg(*(F.min(name).alias(name) for name in ("raised", "cleared_at", "site_name")))
-        return merged.withColumn("raised_date", F.col("raised.seen_at").cast("date"))
+    is_bad, seen_date = F.col("delay_s") > ALERT_AFTER_S, F.col("seen_at").cast("date")
+    recoveries.append(batch.where(~is_bad).select(*KEY, "seen_at", "row_id", seen_date.alias("seen_date")), "seen_date")
 
-    candidates = [seen.where(is_bad).selectExpr(*KEY, "sighting AS raised")]
+    candidates = [batch.where(is_bad).select(*KEY, in_sighting_order("delay_s").alias("raised"))]
     if alerts.exists():
-        candidates.append(alerts.read().join(seen.select(*KEY).distinct(), KEY, "left_semi").select(*KEY, "raised"))
+        candidates.append(alerts.read().join(batch.select(*KEY).distinct(), KEY, "left_semi").select(*KEY, "raised"))
     raised = union_all(candidates).groupBy(*KEY).agg(F.min("raised").alias("raised"))
-    recent = recoveries.read().where(F.col("seen_date") >= seen.agg(F.min("seen_date")).first()[0])
-    cleared = (
-        lookup(recent, raised, KEY)
-        .where("sighting > raised")
-        .groupBy(*KEY)
-        .agg(F.min("sighting.seen_at").alias("cleared_at"))
-    )
-    changes = raised.join(cleared, KEY, "left").join(sites.select("site_id", "site_name"), "site_id", "left")
-    upsert(alerts, earliest(changes), KEY, earliest, "raised_date", {"step": batch_id})
+    recent = recoveries.read().where(F.col("seen_date") >= batch.agg(F.min(seen_date)).first()[0])
+    clearing = lookup(recent, raised, KEY).where("(seen_at, row_id) > (raised.seen_at, raised.row_id)")
+    changes = _earliest(union_all([raised, clearing.selectExpr(*KEY, "seen_at AS cleared_at")]))
+    named = changes.join(sites.select("site_id", "site_name"), "site_id", "left")
+    upsert(alerts, named, KEY, _earliest, "raised_date", {"step": batch_id})
+
+
+def _earliest(alerts: DataFrame) -> DataFrame:
+    merged = alerts.groupBy(*KEY).agg(*(F.min(name).alias(name) for name in alerts.columns if name not in KEY))
+    return merged.withColumn("raised_date", F.col("raised.seen_at").cast("date"))
 
 
 def current_alerts(store: Store) -> DataFrame:

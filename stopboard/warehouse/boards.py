@@ -10,7 +10,13 @@ from stopboard.operators.execution import lookup
 from stopboard.warehouse.departures import due, sightings
 
 _BOARD = ["_load_id", "_site_id", "_ingested_at"]
-_JSON_LINES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "lineSep": "\n"}
+_JSON_LINES = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "lineSep": "\n",
+    # By default the reader takes a document of over 20 million characters for broken, and gives a row of nulls.
+    "maxStringLen": 2**31 - 1,
+    "mode": "FAILFAST",
+}
 
 
 def snapshots(raw: DataFrame, every_seconds: int = 15 * MINUTE, slots: int = 3) -> DataFrame:
