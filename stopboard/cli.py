@@ -6,9 +6,11 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stopboard.learning import outlook, training
 from stopboard.monitoring import history
 from stopboard.plans import ingest, layers, project
 from stopboard.session import build_session
@@ -16,9 +18,10 @@ from stopboard.sources import landed, record_files, service
 from stopboard.sources.departure_feed import RECORD_SCHEMA, STAMPED_RECORD_SCHEMA, departure_fault
 from stopboard.storage import maintenance
 from stopboard.storage.store import LAYERS, STAGING, Store
+from stopboard.streaming import departures, runner, windows
 from stopboard.streaming import ingest as streaming
-from stopboard.streaming import runner
 from stopboard.streaming.landing import Landing
+from stopboard.warehouse.departures import latest
 
 _ROWS_SHOWN = 50
 _BYTES_PER_BATCH = 64 * 2**30
@@ -28,6 +31,11 @@ def _feed(options: argparse.Namespace) -> ingest.Feed:
     return replace(project.FEED, table=options.table, record_fault=departure_fault if options.quarantine else None)
 
 
+def _stored_or_empty(store: Store, name: str) -> DataFrame:
+    table = store.table(STAGING, name)
+    return table.read() if table.exists() else store.spark.createDataFrame([], landed.COLUMNS[name])
+
+
 def _show_loads(report: DataFrame) -> int:
     failures_first = report.orderBy("outcome", "load_id")
     failures_first.select("load_id", "outcome", "cause", "n_responses", "n_bad", "row_counts").show(_ROWS_SHOWN, False)
@@ -56,6 +64,21 @@ def stream(store: Store, options: argparse.Namespace) -> int:
     return 0
 
 
+def live(store: Store, options: argparse.Namespace) -> int:
+    """Bring the live tables up to date from the files of raw rows that have landed since the last run."""
+    raw = Landing(store.spark, options.landing, landed.COLUMNS["departures_raw"]).stream(_BYTES_PER_BATCH)
+    trackers = (
+        departures.track_latest,
+        departures.track_observations,
+        partial(departures.track_alerts, sites=_stored_or_empty(store, project.SITES_TABLE)),
+        windows.track_delay_windows,
+        windows.track_closed_hours,
+        windows.track_polling_sessions,
+    )
+    runner.wait(track(store, raw, every=options.every) for track in trackers)
+    return 0
+
+
 def backfill(store: Store, options: argparse.Namespace) -> int:
     """Append extracted records from JSON-lines files, and keep the unreadable lines apart."""
     records, rejected = store.table(STAGING, "departures_backfill"), store.table(STAGING, "rejected_lines")
@@ -84,17 +107,21 @@ def build(store: Store, options: argparse.Namespace) -> int:
     return 0
 
 
-def test(store: Store, options: argparse.Namespace) -> int:
-    """Run the data tests on the raw tables, and store the failing rows."""
+def learn(store: Store, options: argparse.Namespace) -> int:
+    """Train the delay forecast, the cancellation risk and the site clusters on the finished loads."""
+    raw = ingest.finished_rows(store)
+    pairs = outlook.examples(raw, _stored_or_empty(store, project.NOTICES_TABLE))
+    training.delay_forecast(store, pairs)
+    training.cancellation_risk(store, pairs)
+    training.site_clusters(store, latest(raw, "scheduled", "expected"))
+    return 0
 
-    def stored_or_empty(name: str) -> DataFrame:
-        table = store.table(STAGING, name)
-        return table.read() if table.exists() else store.spark.createDataFrame([], landed.COLUMNS[name])
 
-    raw, notices = store.read(STAGING, project.FEED.table), stored_or_empty(project.NOTICES_TABLE)
-    found = history.quality_failures(
-        raw, notices, store.read(STAGING, project.FEED.ledger), stored_or_empty(project.SITES_TABLE)
-    )
+def test(store: Store, options: argparse.Namespace) -> int:
+    """Run the data tests on the raw tables, and store the failing rows."""
+    raw, ledger = store.read(STAGING, project.FEED.table), store.read(STAGING, project.FEED.ledger)
+    notices = _stored_or_empty(store, project.NOTICES_TABLE)
+    found = history.quality_failures(raw, notices, ledger, _stored_or_empty(store, project.SITES_TABLE))
     failures = store.save(STAGING, "quality_failures", found)
     history.quality_summary(failures, raw, notices).orderBy("test_name").show(truncate=False)
     return 0 if failures.isEmpty() else 1
@@ -134,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser.add_argument
 
     table = {"default": project.FEED.table, "help": "the raw table (default: %(default)s)"}
+    every = {"help": "keep running, and look for files this often, such as '1 minute'"}
     quarantine = {"action": "store_true", "help": "set bad items aside instead of failing the load"}
 
     argument = command(fetch)
@@ -151,7 +179,11 @@ def _parser() -> argparse.ArgumentParser:
 
     argument = command(stream)
     argument("landing", help="the folder in which Parquet files of responses land")
-    argument("--every", help="keep running, and look for files this often, such as '1 minute'")
+    argument("--every", **every)
+
+    argument = command(live)
+    argument("landing", help="the folder in which Parquet files of raw rows land")
+    argument("--every", **every)
 
     argument = command(backfill)
     argument("folder", help="holds JSON-lines files in subfolders extract_date=YYYY-MM-DD")
@@ -166,6 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     argument("--reports", action="store_true", help="also build the histories, dimensions and reports")
     argument("--network", action="store_true", help="also build the network analyses")
 
+    command(learn)
     command(test)
 
     argument = command(tidy)
@@ -181,4 +214,5 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command. The exit status is 1 if a load or a data test failed."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("stopboard").setLevel(logging.INFO)
     return options.command(Store(spark or build_session(), options.root, options.prefix), options)

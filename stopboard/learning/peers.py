@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -57,9 +58,8 @@ def fit_centres(profiles: DataFrame, n_clusters: int = 5) -> DataFrame:
         for cluster_no, centre in enumerate(centres)
         for feature, coordinate, scale in zip(FEATURES, centre, scales, strict=True)
     ]
-    return profiles.sparkSession.createDataFrame(
-        rows, "cluster_no INT, feature STRING, centre DOUBLE, mean DOUBLE, deviation DOUBLE"
-    )
+    columns = "cluster_no INT, feature STRING, centre DOUBLE, mean DOUBLE, deviation DOUBLE"
+    return profiles.sparkSession.createDataFrame(rows, columns)
 
 
 def _scaled(sql: str, mean: float, deviation: float) -> str:
@@ -68,12 +68,10 @@ def _scaled(sql: str, mean: float, deviation: float) -> str:
 
 def assign_clusters(profiles: DataFrame, centres: DataFrame) -> DataFrame:
     """Add the `cluster_no` of the nearest centre. `centres` is the few rows that `fit_centres` gave."""
-    distances: dict[int, list[str]] = {}
+    squares: dict[int, list[str]] = defaultdict(list)
     for row in sorted(centres.collect()):
-        distances.setdefault(row.cluster_no, []).append(
-            f"pow({_scaled(FEATURES[row.feature], row.mean, row.deviation)} - {row.centre}D, 2)"
-        )
-    choices = ", ".join(f"({' + '.join(terms)} AS distance, {number} AS number)" for number, terms in distances.items())
-    return profiles.withColumn(
-        "cluster_no", F.expr(f"array_min(array({choices})).number" if choices else "CAST(NULL AS INT)")
-    )
+        position = _scaled(FEATURES[row.feature], row.mean, row.deviation)
+        squares[row.cluster_no].append(f"pow({position} - {row.centre}D, 2)")
+    choices = ", ".join(f"({' + '.join(terms)} AS distance, {number} AS number)" for number, terms in squares.items())
+    nearest = f"array_min(array({choices})).number" if choices else "CAST(NULL AS INT)"
+    return profiles.withColumn("cluster_no", F.expr(nearest))

@@ -2,50 +2,31 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from stopboard.learning import causes, outlook, peers
+from stopboard.learning import causes, outlook, training
 from stopboard.sources import landed
-from stopboard.storage.scratch import materialize
-from stopboard.storage.store import MART, WAREHOUSE, Store
+from stopboard.storage.store import Store
 from stopboard.warehouse.departures import latest
 
-log = logging.getLogger(__name__)
-
 
 def _examples(spark: SparkSession, sf_dir: str) -> outlook.Split:
     return outlook.examples(landed.raw(spark, sf_dir), landed.notices(spark, sf_dir))
 
 
-def _report(store: Store, name: str, quality: DataFrame) -> None:
-    log.info("%s: %s", name, store.save(MART, name, quality).first().asDict())
-
-
 def delay_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Predict the final delay of recent departures. `mart.delay_forecast_quality` compares that with the feed."""
-    store = Store.fresh(spark)
-    forecasts = outlook.forecast_delays(_examples(spark, sf_dir), f"{store.root}/models/delay_forecast")
-    stored = store.save(MART, "delay_forecast", forecasts)
-    _report(store, "delay_forecast_quality", outlook.forecast_quality(stored))
-    return stored
+    """The final delay of the last days' departures, predicted at their first sighting by a model of earlier days."""
+    return training.delay_forecast(Store.fresh(spark), _examples(spark, sf_dir))
 
 
 def cancellation_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Score the cancellation risk of recent departures. `mart.cancellation_risk_quality` tells how good that is."""
-    store = Store.fresh(spark)
-    risks = outlook.score_cancellations(_examples(spark, sf_dir), f"{store.root}/models/cancellation_risk")
-    stored = store.save(MART, "cancellation_risk", risks)
-    _report(store, "cancellation_risk_quality", outlook.risk_quality(stored))
-    return stored
+    """The risk that each of the last days' departures ends up cancelled, judged at its first sighting."""
+    return training.cancellation_risk(Store.fresh(spark), _examples(spark, sf_dir))
 
 
 def site_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Sort sites into five kinds. The centres and the scaling are stored in `warehouse.site_cluster_centres`."""
-    profiles = materialize(peers.site_profiles(latest(landed.raw(spark, sf_dir), "scheduled", "expected")))
-    centres = Store.fresh(spark).save(WAREHOUSE, "site_cluster_centres", peers.fit_centres(profiles))
-    return peers.assign_clusters(profiles, centres)
+    """Sites sorted into five kinds by their volume and timekeeping."""
+    return training.site_clusters(Store.fresh(spark), latest(landed.raw(spark, sf_dir), "scheduled", "expected"))
 
 
 def notice_causes(spark: SparkSession, sf_dir: str) -> DataFrame:

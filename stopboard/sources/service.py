@@ -28,8 +28,12 @@ _REQUESTS_PER_CHUNK = 65_536
 def key_list(spark: SparkSession, keys: Sequence[int | None], load_id: str | None = None) -> DataFrame:
     """The requests of one new load over the sites `keys`, in list order. The load is named after the clock."""
     now = time.time_ns()
-    rows = [(now + place, load_id or f"{now / 1e9:.6f}", key) for place, key in enumerate(keys)]
-    return spark.createDataFrame(rows, "request_id BIGINT, load_id STRING, site_id BIGINT")
+    requests = {
+        "request_id": pa.array(range(now, now + len(keys)), pa.int64()),
+        "load_id": pa.repeat(load_id or f"{now / 1e9:.6f}", len(keys)),
+        "site_id": pa.array(keys, pa.int64()),
+    }
+    return spark.createDataFrame(pa.table(requests))
 
 
 def with_url(requests: DataFrame, base_url: str, template: str = PATH_TEMPLATE, key: str = "site_id") -> DataFrame:

@@ -3,9 +3,9 @@ import pytest
 from stopboard import cli
 from stopboard.plans.duckdb_sql import FETCHED_SITE_PUNCTUALITY, STORED_SITE_PUNCTUALITY
 from stopboard.sources import landed, service
-from stopboard.storage.store import MART, STAGING
+from stopboard.storage.store import MART, STAGING, WAREHOUSE
 from tests.comparison import assert_matches_sql
-from tests.rows import board, responses, values
+from tests.rows import at, board, raw, responses, sighting, values
 
 
 @pytest.fixture
@@ -43,15 +43,25 @@ def test_stream_takes_each_file_once(run, spark, store):
     assert values(store.read(STAGING, "departures_live"), "departure_id") == [1, 2]
 
 
-def test_an_adopted_history_is_stored_once_and_tidied(run, store, odd_dir, odd_rows):
+def test_an_adopted_history_is_stored_once_and_serves_the_other_commands(run, store, odd_dir, odd_rows):
     assert run("adopt", odd_dir) == run("adopt", odd_dir) == 0
     assert store.read(STAGING, "departures_raw").count() == len(odd_rows["departures_raw"])
     assert run("tidy") == run("build") == 0
     assert assert_matches_sql(store.read(MART, "site_punctuality"), STORED_SITE_PUNCTUALITY, odd_dir)
+    assert run("learn") == 0
+    assert values(store.read(MART, "delay_forecast_quality"), "n_departures > 0") == [True]
     assert run("test") == 1
     assert not {"load_unfinished", "parent_missing"} & set(values(store.read(STAGING, "quality_failures"), "test_name"))
 
 
+def test_live_keeps_all_its_tables_from_one_folder(run, spark, store):
+    raw(spark, sighting(0, 400), sighting(200)).write.parquet(f"{store.root}/landing")
+    assert run("live", f"{store.root}/landing") == 0
+    assert values(store.read(MART, "delay_alerts"), "raised.delay_s", "cleared_at") == [(400, at(200))]
+    assert values(store.read(MART, "closed_hours"), "hour_start") == [at(0)]
+    assert values(store.read(WAREHOUSE, "latest_departures"), "n_sightings") == [2]
+
+
 def test_backfill_reads_line_files(run, store, tmp_path):
     (tmp_path / "extract_date=2025-03-17").mkdir()
     (tmp_path / "extract_date=2025-03-17" / "a.jsonl").write_text('{"departureId": 1, "_site_id": 9}\n')
