@@ -47,9 +47,14 @@ def period_number(time: str, length: int) -> Column:
     return F.expr(f"CAST(({time}) - {_ORIGIN} AS BIGINT) DIV {length}")
 
 
+def start_of_period(number: Column | int, length: int) -> Column:
+    """The time at which the period with this `period_number` starts."""
+    return F.expr(_ORIGIN) + seconds(length) * number
+
+
 def period_start(time: str, length: int) -> Column:
     """The start of the period of `length` seconds that holds `time`; periods are aligned to midnight."""
-    return F.expr(_ORIGIN) + seconds(length) * period_number(time, length)
+    return start_of_period(period_number(time, length), length)
 
 
 def utc_wall_time(instant: str) -> Column:

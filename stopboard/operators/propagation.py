@@ -7,8 +7,6 @@ The join is null-safe for the reason given in `lookup`: it lets Spark split the
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,17 +15,6 @@ from stopboard.storage.scratch import materialize, scratch_space
 
 STEPS_PER_JOB = 8
 
-Step = Callable[[DataFrame], DataFrame]
-
-
-def _advance(values: DataFrame, step: Step, keep: Step) -> Iterator[DataFrame]:
-    """The values after every `STEPS_PER_JOB` steps, without end."""
-    while True:
-        for _ in range(STEPS_PER_JOB):
-            values = step(values)
-        values = keep(values)
-        yield values
-
 
 def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 0.008) -> DataFrame:
     """The `score` of each `node` under weighted `links` (`src`, `dst`, `weight`) between different nodes.
@@ -48,19 +35,20 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleranc
 
     with scratch_space(nodes.sparkSession) as keep:
         flows = keep(shares.unionByName(loops))
-        jobs = _advance(
-            nodes.selectExpr("node", "1D AS score", "0D AS base"),
-            lambda scores: flows.join(scores, sends).groupBy(receiver).agg(*received),
-            keep,
-        )
-        before = next(jobs)
-        bases = before.select("node", "base")
-        for scores in jobs:
-            changes = scores.drop("base").join(before.selectExpr("node", "score AS before"), "node").join(bases, "node")
+
+        def advance(scores: DataFrame) -> DataFrame:
+            for _ in range(STEPS_PER_JOB):
+                scores = flows.join(scores, sends).groupBy(receiver).agg(*received)
+            return keep(scores)
+
+        scores = advance(nodes.selectExpr("node", "1D AS score", "0D AS base"))
+        bases = scores.select("node", "base")
+        while True:
+            before, scores = scores.selectExpr("node", "score AS before"), advance(scores)
+            changes = scores.drop("base").join(before, "node").join(bases, "node")
             # Half of the tolerance is left for the error of the total.
             if changes.where(f"abs(score - before) > {tolerance / 2}D * base").isEmpty():
                 break
-            before = scores
         total = scores.agg(F.sum("score")).scalar()
         return materialize(scores.select("node", (F.col("score") / total).alias("score")))
 
@@ -70,6 +58,7 @@ def best_paths(starts: DataFrame, links: DataFrame, extend: Column) -> DataFrame
 
     `extend` gives the label at `dst` from the `label` at `src` and the link's own columns, or null if the link
     cannot be taken. It never gives a smaller label. Nodes may be structs, to run several searches side by side.
+    Each job starts from the labels that last changed, so the settled parts of the graph cost no further work.
     """
     ends = union_all([starts.selectExpr("node AS dst"), links.select("dst")]).distinct()
     loops = ends.selectExpr("*", "dst AS src")
@@ -81,10 +70,11 @@ def best_paths(starts: DataFrame, links: DataFrame, extend: Column) -> DataFrame
 
     with scratch_space(starts.sparkSession) as keep:
         ways = keep(union_all([links.where("src <> dst"), loops]))
-
-        def step(labels: DataFrame) -> DataFrame:
-            return ways.join(labels, offers).groupBy(receiver).agg(*aggregates)
-
-        jobs = _advance(starts.withColumn("changed", F.lit(True)), step, keep)
-        settled = next(labels for labels in jobs if labels.where("changed").isEmpty())
-        return materialize(settled.drop("changed"))
+        known = starts.withColumn("changed", F.lit(True))
+        while not (frontier := known.where("changed")).isEmpty():
+            for _ in range(STEPS_PER_JOB):
+                frontier = ways.join(frontier, offers).groupBy(receiver).agg(*aggregates)
+            # A label that is no better than the known one has been passed on before.
+            by_node = known.withColumn("changed", F.lit(False)).unionByName(frontier).groupBy("node")
+            known = keep(by_node.agg(F.min(F.struct("label", "changed")).alias("best")).select("node", "best.*"))
+        return materialize(known.drop("changed"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stopboard.functions.times import HOUR, MINUTE, period_number, period_start, seconds
+from stopboard.functions.times import HOUR, MINUTE, period_number, period_start, seconds, start_of_period
 from stopboard.operators.execution import run_together
 from stopboard.operators.ordered import label_sessions
 from stopboard.storage.merge import in_partitions, partition_values, upsert
@@ -79,8 +79,8 @@ def close_hours(store: Store, batch: DataFrame, batch_id: int) -> None:
     if runner.is_applied(state, batch_id):
         return
     first_open = state.progress().get("first_open", 0)
-    hour = period_number("_ingested_at", HOUR)
-    counted = batch.where(hour >= first_open).select(
+    is_too_late = F.col("_ingested_at") < start_of_period(first_open, HOUR)
+    counted = batch.where(~is_too_late).select(
         period_start("_ingested_at", HOUR).alias("hour_start"),
         F.col("line__transport_mode").alias("transport_mode"),
         F.lit(1).cast("long").alias("n_rows"),
@@ -88,14 +88,13 @@ def close_hours(store: Store, batch: DataFrame, batch_id: int) -> None:
     if state.exists():
         counted = counted.unionByName(state.read())
     totals = counted.groupBy("hour_start", "transport_mode").agg(F.sum("n_rows").alias("n_rows"))
-    late = batch.where(hour < first_open)
     with scratch_space(store.spark) as keep:
         counts, (newest,), _ = run_together(
             store.spark,
             [
                 partial(keep, totals),
-                batch.agg(F.max(hour)).first,
-                partial(runner.append_once, store.table(WAREHOUSE, LATE_ROWS), late, batch_id),
+                batch.agg(F.max(period_number("_ingested_at", HOUR))).first,
+                partial(runner.append_once, store.table(WAREHOUSE, LATE_ROWS), batch.where(is_too_late), batch_id),
             ],
         )
         first_open = max(first_open, (newest or 0) - HOURS_KEPT_OPEN)
