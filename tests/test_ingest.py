@@ -50,6 +50,12 @@ def test_no_responses_give_empty_tables_that_the_models_can_read(spark, store):
     assert layers.build_layers(store, project.CORE_MODELS)["site_punctuality"].isEmpty()
 
 
+def test_loads_in_a_ledger_from_elsewhere_are_skipped(spark, store):
+    store.save(STAGING, LEDGER, frame(spark, "load_id STRING, finished_at TIMESTAMP_NTZ", [("001", START)]))
+    assert ingest_responses(store, responses(spark, board({}))).isEmpty()
+    assert store.read(STAGING, RAW).isEmpty()
+
+
 def test_drifting_fields_lose_no_value(spark, store):
     loads = [
         {"departureId": 1, "platform": 4, "note": None},

@@ -29,6 +29,11 @@ def test_the_forecast_beats_the_feed_on_days_it_has_not_seen(spark, large_dir):
     assert quality.model_rmse_s < 0.9 * quality.feed_rmse_s
 
 
+def test_a_short_history_does_not_make_the_forecast_much_worse_than_the_feed(spark, small_dir):
+    quality = outlook.forecast_quality(queries.delay_forecast(spark, small_dir)).first()
+    assert quality.model_rmse_s < 1.05 * quality.feed_rmse_s
+
+
 def test_the_risk_ranks_and_is_calibrated_on_days_it_has_not_seen(spark, large_dir):
     risks = queries.cancellation_risk(spark, large_dir)
     quality = outlook.risk_quality(risks).first()

@@ -55,6 +55,12 @@ def test_exported_documents_hold_the_stored_rows_exactly(spark, store, odd_dir,
     assert {f"ingest_date={key[2].date()}" for key in expected} == set(store.files.names(folder)) - {"_SUCCESS"}
 
 
+def test_a_very_large_document_is_read_back_whole(spark, store):
+    history = raw(spark, sighting(0)).withColumn("state", F.expr("repeat(state, 3000000)"))
+    documents = boards.documents(history, frame(spark, landed.COLUMNS["departures_raw__notices"], []))
+    assert values(boards.export_documents(documents, f"{store.root}/export"), "length(body) > 24000000") == [True]
+
+
 def test_a_merge_takes_only_strictly_later_sightings_and_a_repeat_writes_nothing(spark, store):
     table = store.table(WAREHOUSE, "facts")
     incremental.start_facts(table, raw(spark, *(sighting(minute, departure_id=minute) for minute in (4, 5, 6))))
