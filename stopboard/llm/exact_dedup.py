@@ -37,7 +37,7 @@ _ENTRY_BYTES, _MEMBER_BYTES = 256, 128
 
 
 @dataclass(slots=True)
-class _Entry:
+class Entry:
     content: bytes
     members: list
 
@@ -46,11 +46,11 @@ class ContentTable:
     """An open-addressing table with linear probing, which gathers the members of entries with equal content."""
 
     def __init__(self) -> None:
-        self.entries: list[_Entry] = []
-        self._slots: list[_Entry | None] = [None] * 16
+        self.entries: list[Entry] = []
+        self._slots: list[Entry | None] = [None] * 16
         self._bytes = 0
 
-    def fill(self, entries: Iterator[_Entry], max_bytes: int, min_contents: int = 1) -> bool:
+    def fill(self, entries: Iterator[Entry], max_bytes: int, min_contents: int = 1) -> bool:
         """Add entries until they end (true), or until `min_contents` different ones take over `max_bytes` (false)."""
         for entry in entries:
             slot = self._find(entry.content)
@@ -120,7 +120,7 @@ def drop_copies(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
 
 def _fold_locally(batches: Iterable[pa.RecordBatch], table_bytes: int) -> Iterator[pa.RecordBatch]:
     entries = (
-        _Entry(content.as_py(), [doc_id])
+        Entry(content.as_py(), [doc_id])
         for batch in batches
         for doc_id, content in zip(batch["doc_id"].to_pylist(), batch["content"])
     )
@@ -136,24 +136,24 @@ def _fold_locally(batches: Iterable[pa.RecordBatch], table_bytes: int) -> Iterat
 def _resolve(batches: Iterable[pa.RecordBatch], table_bytes: int, spill_folder: str) -> Iterator[pa.RecordBatch]:
     """Tell each record of a partition about the whole group of its content."""
 
-    def verdicts(group: _Entry) -> list[tuple]:
+    def verdicts(group: Entry) -> list[tuple]:
         leader, keep_id, _ = max(group.members, key=lambda member: (member[1] is not None, member[1], member[0]))
         size, digest = sum(copies for _, _, copies in group.members), hashlib.sha256(group.content).hexdigest()
         return [(record, keep_id, size, record == leader, digest) for record, _, _ in group.members]
 
     entries = (
-        _Entry(content.as_py(), [tuple(member)])
+        Entry(content.as_py(), [tuple(member)])
         for batch in batches
         for content, *member in zip(batch["content"], *batch.select(["record", "top_id", "copies"]).to_pydict().values())
     )
     long = pa.int64()
     schema = pa.schema(dict(record=long, keep_id=long, group_size=long, leads=pa.bool_(), text_sha256=pa.string()))
-    rows = chain.from_iterable(map(verdicts, _merge_equal(entries, table_bytes, spill_folder)))
+    rows = chain.from_iterable(map(verdicts, merge_equal(entries, table_bytes, spill_folder)))
     for some in batched(rows, _ROWS_PER_BATCH):
         yield pa.record_batch(list(map(list, zip(*some))), schema)
 
 
-def _merge_equal(entries: Iterator[_Entry], table_bytes: int, spill_folder: str, depth: int = 1) -> Iterator[_Entry]:
+def merge_equal(entries: Iterator[Entry], table_bytes: int, spill_folder: str, depth: int = 1) -> Iterator[Entry]:
     """One entry per content. A bucket with a single content always fits, since no hash could split it."""
     table = ContentTable()
     if table.fill(entries, table_bytes, min_contents=2):
@@ -173,6 +173,6 @@ def _merge_equal(entries: Iterator[_Entry], table_bytes: int, spill_folder: str,
     del table
     for bucket in spills:
         with system.open_input_stream(f"{stem}-{bucket}.zst", buffer_size=shared_files.BUFFER_BYTES) as stream:
-            spilled = (_Entry(*pickle.load(stream)) for _ in range(counts[bucket]))
-            yield from _merge_equal(spilled, table_bytes, spill_folder, depth + 1)
+            spilled = (Entry(*pickle.load(stream)) for _ in range(counts[bucket]))
+            yield from merge_equal(spilled, table_bytes, spill_folder, depth + 1)
         system.delete_file(f"{stem}-{bucket}.zst")
