@@ -23,10 +23,6 @@ class Sample:
     labels: np.ndarray
     weights: np.ndarray
 
-    @property
-    def has_both_labels(self) -> bool:
-        return 0 < self.labels.sum() < len(self.labels)
-
     @property
     def prior_logit(self) -> float:
         """The log odds of label 1, counting one more example of each label."""

@@ -7,7 +7,7 @@ tokenizer or word list is involved, so the model suits any language.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -58,14 +58,14 @@ class ByteNetwork:
     output_bias: np.ndarray
 
     @classmethod
-    def untrained(cls, prior_logit: float, random: np.random.Generator) -> ByteNetwork:
-        """A network that gives every text the prior probability."""
+    def untrained(cls, random: np.random.Generator) -> ByteNetwork:
+        """A network that gives every text the probability one half."""
         return cls(
             random.normal(0, 0.1, (_FILTER_BYTES, 256, _FILTERS)).astype(np.float32),
             random.normal(0, _FILTERS**-0.5, (_FILTERS, _HIDDEN)),
             np.zeros(_HIDDEN),
             np.zeros(2 * _HIDDEN),
-            np.array([prior_logit]),
+            np.zeros(1),
         )
 
     @property
@@ -77,8 +77,8 @@ class ByteNetwork:
         pooled = np.concatenate([self._convolve(some).max(axis=0) for some in _in_steps(chunks)])
         return self._combine(pooled, offsets)[-1]
 
-    def gradients(self, texts: pa.Array, labels: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
-        """The gradients of the weighted sum of cross-entropies, in the order of `parameters`."""
+    def gradients(self, texts: pa.Array, labels: np.ndarray) -> list[np.ndarray]:
+        """The gradients of the sum of cross-entropies, in the order of `parameters`."""
         chunks, offsets = cut_chunks(texts)
         peaks = [(top := some.max(axis=0), (some == top).argmax(axis=0)) for some in map(self._convolve, _in_steps(chunks))]
         pooled, places = map(np.concatenate, zip(*peaks))
@@ -86,7 +86,7 @@ class ByteNetwork:
 
         counts = np.diff(offsets)
         owner = np.repeat(np.arange(len(texts)), counts)
-        at_logit = weights * (probability - labels)
+        at_logit = probability - labels
         is_top = described == summary[owner, _HIDDEN:]
         top_share = is_top / np.add.reduceat(is_top, offsets[:-1])[owner]
         at_described = self.output[:_HIDDEN] / counts[owner, None] + self.output[_HIDDEN:] * top_share
@@ -126,15 +126,19 @@ def _in_steps(chunks: np.ndarray) -> list[np.ndarray]:
 
 
 def fit(sample: Sample, steps: int = TRAINING_STEPS, seed: int = 0) -> ByteNetwork:
-    """Train on random batches of the sample. Without both labels, the network only gives their smoothed share."""
+    """Train on batches with as many texts of each label, and then add the prior odds, which such batches hide.
+
+    Without both labels, the network only gives their smoothed share.
+    """
     random = np.random.default_rng(seed)
-    network = ByteNetwork.untrained(sample.prior_logit, random)
+    network = ByteNetwork.untrained(random)
     optimiser = Adam(network.parameters)
-    for step in range(steps if sample.has_both_labels else 0):
-        rows = random.choice(len(sample.labels), min(_TEXTS_PER_STEP, len(sample.labels)), replace=False)
-        gradients = network.gradients(sample.texts.take(rows), sample.labels[rows], sample.weights[rows])
+    by_label = [np.flatnonzero(sample.labels == label) for label in (0, 1)]
+    for step in range(steps if all(map(len, by_label)) else 0):
+        rows = np.concatenate([random.choice(choices, _TEXTS_PER_STEP // 2) for choices in by_label])
+        gradients = network.gradients(sample.texts.take(rows), sample.labels[rows])
         optimiser.step(gradients, _LEARNING_RATE * min(1, 2 * (1 - step / steps)))
-    return network
+    return replace(network, output_bias=network.output_bias + sample.prior_logit)
 
 
 def train(

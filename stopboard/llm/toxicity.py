@@ -4,7 +4,7 @@ A logistic model scores each sentence by its words, and a document is toxic if a
 the noisy-or 1 - prod(1 - p). Fitting that to document labels puts the blame on the sentences that explain them, so
 the model can point at a single line in a long, otherwise harmless text.
 
-The features of a word are the word itself and its first four and six bytes, which carry over to unseen inflections.
+The features of a word are the word itself and its first 4, 6 and 8 bytes, which carry over to unseen inflections.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ ROWS_PER_LABEL = 4000
 BYTES_PER_LABEL = 12 * 2**20
 MAX_FEATURES = 2048
 
-_STEM_BYTES = (4, 6)
-_STEPS, _LEARNING_RATE, _PENALTY = 400, 0.3, 2.0
+_STEM_BYTES = (4, 6, 8)
+_STEPS, _LEARNING_RATE, _PENALTY = 400, 0.3, 0.15
 _BLOCK_BYTES = 2 * 2**20
 
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
@@ -72,20 +72,20 @@ class Sentences:
         lengths = np.diff(offsets)
         own = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)[np.minimum(lengths, 8)]
         head, tail = eight_bytes[offsets[:-1]] & own, eight_bytes[np.maximum(offsets[1:] - 8, offsets[:-1])] & own
-        stems = [head % 2 ** (8 * n) | (n << 56) for n in _STEM_BYTES]
+        stems = [arrays.scramble(head & (2 ** (8 * n) - 1)) + n for n in _STEM_BYTES]
         return np.stack([arrays.scramble(head) ^ (tail + lengths.astype(np.uint64)), *stems])
 
     def occurrences(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each feature of `vocabulary` in a sentence, once: the sentence, and its place in the vocabulary."""
-        places = pc.index_in(self.features().ravel(), pa.array(vocabulary)).fill_null(-1).to_numpy()
-        found = np.flatnonzero(places >= 0)
-        pairs = self.sentence_of_word[found % max(len(self.words), 1)] * len(vocabulary) + places[found]
-        return np.divmod(np.unique(pairs), max(len(vocabulary), 1))
+        """For each occurrence of a feature of `vocabulary`: its sentence, and its place in the vocabulary."""
+        features = self.features()
+        places = pc.index_in(features.ravel(), pa.array(vocabulary)).fill_null(-1).to_numpy().reshape(features.shape)
+        kind, word = np.nonzero(places >= 0)
+        return self.sentence_of_word[word], places[kind, word]
 
 
 @dataclass(frozen=True)
 class SentenceModel:
-    """A sentence's log odds are `bias` plus the `weights` of the features of `vocabulary` that it has."""
+    """A sentence's log odds are `bias` plus the weight of every occurrence of a feature of `vocabulary`."""
 
     vocabulary: np.ndarray
     weights: np.ndarray
@@ -124,12 +124,14 @@ def fit(sample: Sample, max_features: int = MAX_FEATURES) -> SentenceModel:
 
     weights, bias = np.zeros(len(vocabulary)), np.array([-6.0])
     optimiser = Adam([weights, bias])
+    # The more toxic texts there are, the more features fit a few of them by chance.
+    penalty = _PENALTY * np.log1p(sample.labels.sum())
     for step in range(_STEPS):
         logits = bias + np.bincount(instance, weights[feature], len(bags))
         hazard = np.bincount(bags, repeats * np.logaddexp(0, logits), n_texts).clip(1e-9, 50)
         at_hazard = sample.weights * np.where(sample.labels, -1 / np.expm1(hazard), 1)
         at_logits = at_hazard[bags] * repeats * sigmoid(logits)
-        at_weights = np.bincount(feature, at_logits[instance], len(weights)) + _PENALTY / (1 + weights)
+        at_weights = np.bincount(feature, at_logits[instance], len(weights)) + penalty / (1 + weights)
         optimiser.step([at_weights, at_logits.sum(keepdims=True)], _LEARNING_RATE * min(1, 2 * (1 - step / _STEPS)))
         weights.clip(0, out=weights)
     return SentenceModel(vocabulary[weights > 0], weights[weights > 0], float(bias[0]))

@@ -54,7 +54,7 @@ def test_every_window_of_a_text_lies_in_a_chunk(length):
 
 def test_the_gradients_are_those_of_the_loss():
     random_numbers = np.random.default_rng(0)
-    shapes = quality.ByteNetwork.untrained(0, random_numbers).parameters
+    shapes = quality.ByteNetwork.untrained(random_numbers).parameters
     weights = [random_numbers.normal(0, 0.2, values.shape) for values in shapes]
     texts, labels = pa.array([text for _, text in corpus_rows(3)] + [""]), np.array([1, 0, 1, 0])
 
@@ -62,7 +62,7 @@ def test_the_gradients_are_those_of_the_loss():
         moved = [values + change if number == place else values for number, values in enumerate(weights)]
         return -np.log(np.abs(1 - labels - quality.ByteNetwork(*moved).predict(texts))).sum()
 
-    for place, gradient in enumerate(quality.ByteNetwork(*weights).gradients(texts, labels, np.ones(4))):
+    for place, gradient in enumerate(quality.ByteNetwork(*weights).gradients(texts, labels)):
         change = random_numbers.normal(0, 1e-8, gradient.shape)
         assert (loss(place, change) - loss(place, -change)) / 2 == pytest.approx((gradient * change).sum(), rel=1e-3)
 
