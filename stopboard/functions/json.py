@@ -6,7 +6,8 @@ wide, and text reaches the JVM in one call where `Column` objects need one call
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import types as T
 
@@ -16,7 +17,8 @@ from stopboard.functions.quoting import identifier, literal
 # The keys that lead to a value, with None for a step into an array.
 Path = tuple[str | None, ...]
 
-# The kinds of scalar, and the column type that stores each. The two timestamp kinds are strings in JSON.
+# The kinds of scalar, and the column type that stores each. The two timestamp kinds are strings in JSON, `digits`
+# is an integer too long for a decimal, and `variant` is any value that is stored whole.
 COLUMN_TYPES: dict[str, T.DataType] = {
     "boolean": T.BooleanType(),
     "decimal": T.DecimalType(38, 0),
@@ -25,6 +27,8 @@ COLUMN_TYPES: dict[str, T.DataType] = {
     "string": T.StringType(),
     "timestamp": T.TimestampType(),
     "timestamp_ntz": T.TimestampNTZType(),
+    "digits": T.StringType(),
+    "variant": T.VariantType(),
 }
 TIME_PATTERNS = {"timestamp_ntz": times.PLAIN_DATE_TIME, "timestamp": times.ZONED_DATE_TIME}
 
@@ -42,6 +46,13 @@ _JSON_TYPES = {
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
+# A number that Spark would change passes through it as a string with this prefix, a noncharacter and a word.
+_NUMBER_MARK = "\ufdd0number:"
+_DECIMAL_DIGITS = 38
+
+# Spark handles nested types by recursion, so members that lie deeper than this are read by their paths.
+_DEEPEST_STRUCT = 8
+
 
 def kind_of_column(data_type: T.DataType) -> str:
     """The kind of scalar that a column of `data_type` stores, or the SQL name of any other type."""
@@ -53,25 +64,54 @@ def sql_type(kind: str) -> str:
     return COLUMN_TYPES[kind].simpleString()
 
 
+def _mark_numbers(text: str, harmless: str) -> str:
+    """Valid JSON with each number that does not match `harmless` turned into a marked string."""
+    up_to_next = rf'\G((?:[^"\d-]++|{_STRING}|-?(?:{harmless})(?![\d.eE]))*+)(-?\d[\d.eE+-]*+)'
+    return f"""regexp_replace({text}, {literal(up_to_next)}, '$1"{_NUMBER_MARK}$2"')"""
+
+
+def keeping_numbers(text: str, rewrite: Callable[[str], str]) -> str:
+    """The array of JSON texts that `rewrite` makes from `text`, with long numbers and exponents as they were written.
+
+    Spark writes numbers anew, which loses digits and turns `1e400` into the string `"Infinity"`.
+    """
+    at_risk = literal(r"\d(?:[eE][-+]?\d|[\d.]{15})")
+    marked = f"IF({text} RLIKE {at_risk}, {_mark_numbers(text, r'[\d.]{1,15}+')}, {text})"
+    unmarked = f"""regexp_replace(part, '"{_NUMBER_MARK}([-+.0-9eE]++)"', '$1')"""
+    return f"transform({rewrite(marked)}, part -> IF(contains(part, '{_NUMBER_MARK}'), {unmarked}, part))"
+
+
 def parse_valid(text: str) -> str:
-    """The variant of text that is already known to be one JSON value.
+    """The variant of text that is already known to be one JSON value, with numbers typed by how they are written.
 
-    Spark would read `2.0` as the integer 2. So in a document with such a number, fractions first get an exponent.
+    Spark would read `2.0` as an integer, and an integer of over 38 digits as a double. So in a document with such a
+    number, fractions first get an exponent, and those integers a mark.
     """
-    whole_fraction = r"\.0++\s*+(?:[,}\]]|\z)"
+    misread = rf"\d(?:\.0++\s*+(?:[,}}\]]|\z)|\d{{{_DECIMAL_DIGITS}}})"
     up_to_next_fraction = rf'\G(?:[^".]++|{_STRING}|\.\d++[eE])*+\.\d++'
-    marked = f"regexp_replace({text}, {literal(up_to_next_fraction)}, '$0e0')"
-    return f"try_parse_json(IF(contains({text}, '.0') AND {text} RLIKE {literal(whole_fraction)}, {marked}, {text}))"
+    marked = _mark_numbers(text, rf"\d++[.eE][\d.eE+-]*+|\d{{1,{_DECIMAL_DIGITS}}}+")
+    mended = f"regexp_replace({marked}, {literal(up_to_next_fraction)}, '$0e0')"
+    return f"try_parse_json(IF({text} RLIKE {literal(misread)}, {mended}, {text}))"
 
 
-def parse(text: str) -> str:
-    """The variant of `text`, or null unless it is exactly one JSON value.
+def _if_one_value(text: str, parsed: str) -> str:
+    """Spark's parser stops after the first value and ignores the rest.
 
-    Spark's parser stops after the first value and ignores the rest. So the text is also skimmed as the first element
-    of a pair whose second is the text's own hash; the hash is only found in that place if nothing trails the value.
+    So the text is also skimmed as the first element of a pair whose second is the text's own hash. The hash is only
+    found in that place if nothing trails the value.
     """
     digest = f"CAST(xxhash64({text}) AS STRING)"
-    return f"IF(get_json_object(concat('[', {text}, ',', {digest}, ']'), '$[1]') = {digest}, {parse_valid(text)}, NULL)"
+    return f"IF(get_json_object(concat('[', {text}, ',', {digest}, ']'), '$[1]') = {digest}, {parsed}, NULL)"
+
+
+def parse(text: str) -> str:
+    """The variant of `text`, or null unless it is exactly one JSON value."""
+    return _if_one_value(text, parse_valid(text))
+
+
+def parse_structure(text: str) -> str:
+    """Like `parse`, but faster, for checks to which the types of numbers do not matter."""
+    return _if_one_value(text, f"try_parse_json({text})")
 
 
 def member(value: str, keys: Sequence[str], as_type: str = "variant") -> str:
@@ -97,20 +137,22 @@ def unpack(value: str, wanted: Mapping[tuple[str, ...], str], name: str) -> tupl
     """
     reads: dict[tuple[str, ...], str] = {}
 
-    def types(above: tuple[str, ...], field: str) -> tuple[str, str]:
-        below = [keys for keys in wanted if keys[: len(above)] == above]
-        if above in wanted:
-            reads.update({keys: member(field, keys[len(above) :], wanted[keys]) for keys in below} | {above: field})
-            return wanted[above], wanted[above]
-        by_key, by_place = [], []
-        for place, key in enumerate(dict.fromkeys(keys[len(above)] for keys in below)):
-            keyed, placed = types((*above, key), f"{field}.f{place}")
+    def types(above: tuple[str, ...], below: Sequence[tuple[str, ...]], field: str) -> tuple[str, str]:
+        if above in wanted or len(above) == _DEEPEST_STRUCT:
+            for keys in below:
+                reads[keys] = field if keys == above else member(field, keys[len(above) :], wanted[keys])
+            return (wanted.get(above, "variant"),) * 2
+        branches, by_key, by_place = defaultdict(list), [], []
+        for keys in below:
+            branches[keys[len(above)]].append(keys)
+        for place, (key, branch) in enumerate(branches.items()):
+            keyed, placed = types((*above, key), branch, f"{field}.f{place}")
             by_key.append(f"{identifier(key)}: {keyed}")
             by_place.append(f"f{place}: {placed}")
         return f"struct<{', '.join(by_key)}>", f"struct<{', '.join(by_place)}>"
 
     # Fields are renamed by place, because Spark could not tell `id` from `ID` by name.
-    keyed, placed = types((), name)
+    keyed, placed = types((), list(wanted), name)
     return f"CAST(try_variant_get({value}, '$', {literal(keyed)}) AS {placed})", reads
 
 
@@ -133,14 +175,19 @@ def is_object(value: str) -> str:
     return f"({member(value, (), 'struct<>')} IS NOT NULL)"
 
 
+def _is_marked(text: str) -> str:
+    return f"startswith({text}, '{_NUMBER_MARK}')"
+
+
 def type_of(value: str) -> str:
     """One of null, object, array, boolean, string, long, decimal (an integer past 64 bits) and double."""
+    marked = f"WHEN reported = 'STRING' AND {_is_marked(member(value, (), 'string'))} THEN 'decimal'"
     cases = " ".join(f"WHEN reported RLIKE {literal(pattern)} THEN '{name}'" for name, pattern in _JSON_TYPES.items())
-    return f"transform(array(schema_of_variant({value})), reported -> CASE {cases} END)[0]"
+    return f"transform(array(schema_of_variant({value})), reported -> CASE {marked} {cases} END)[0]"
 
 
 def kind_of(value: str, json_type: str) -> str:
-    """`json_type`, but with the two kinds of ISO date-time told from other text, and `empty` for an empty array."""
+    """`json_type`, but with `digits` and the two kinds of ISO date-time told apart, and `empty` for an empty array."""
     times_in_text = " ".join(
         f"WHEN CAST({value} AS STRING) RLIKE {literal(pattern)} THEN '{kind}'"
         for kind, pattern in TIME_PATTERNS.items()
@@ -148,6 +195,7 @@ def kind_of(value: str, json_type: str) -> str:
     return f"""
         CASE
             WHEN {json_type} = 'array' AND try_variant_get({value}, '$[0]') IS NULL THEN 'empty'
+            WHEN {json_type} = 'decimal' AND schema_of_variant({value}) = 'STRING' THEN 'digits'
             WHEN {json_type} <> 'string' THEN {json_type}
             {times_in_text}
             ELSE 'string'
@@ -156,10 +204,17 @@ def kind_of(value: str, json_type: str) -> str:
 
 def scalar(value: str, keys: Sequence[str], kind: str) -> str:
     """The value under `keys` if it is of `kind`, else null. Nothing is coerced: `"12"` and `1.5` are no longs."""
+    text = member(value, keys, "string")
+    if kind == "variant":
+        return member(value, keys)
+    if kind == "digits":
+        return f"IF({_is_marked(text)}, substring({text}, {len(_NUMBER_MARK) + 1}), NULL)"
     if kind in TIME_PATTERNS:
-        fits = f"{member(value, keys, 'string')} RLIKE {literal(TIME_PATTERNS[kind])}"
+        fits = f"{text} RLIKE {literal(TIME_PATTERNS[kind])}"
     else:
         fits = f"schema_of_variant({member(value, keys)}) RLIKE {literal(_JSON_TYPES[kind])}"
+    if kind == "string":
+        fits += f" AND NOT {_is_marked(text)}"
     return f"IF({fits}, {member(value, keys, sql_type(kind))}, NULL)"
 
 
@@ -210,12 +265,26 @@ def walk(document: str, text: str) -> str:
             found -> found.above)"""
 
 
+def _up_to(limit: int) -> str:
+    """A pattern for the numbers that have as many digits as `limit`, and do not exceed it."""
+    digits = str(limit)
+    smaller = (
+        rf"{digits[:place]}[0-{int(digit) - 1}]\d{{{len(digits) - place - 1}}}"
+        for place, digit in enumerate(digits)
+        if digit != "0"
+    )
+    return "|".join([*smaller, digits])
+
+
 def outline(text: str) -> str:
     """A valid document with its values blanked. Documents with equal outlines have equal paths and kinds."""
-    # Punctuation and keys stay, and so do integers long enough to overflow 64 bits.
-    kept = rf'(?:[^"\d]++|{_STRING}\s*+:|\d{{19,}}+)*+'
+    # Punctuation and keys stay.
+    kept = rf'(?:[^"\d]++|{_STRING}\s*+:)*+'
     values = [
-        r"\d++",
+        # A long is blanked at once. Larger integers take two steps, and the longest three, each leaving its sign.
+        rf"(?:\d{{1,18}}+|(?<=\.)\d++|{_up_to(2**63 - 1)}|(?<=-){2**63})(?!\d)",
+        rf"(?=\d{{{_DECIMAL_DIGITS + 1}}})\d+(?=\d{{20}})",
+        r"\d+(?=\d)",
         # Of a date-time, only the T and the form of the zone stay.
         rf'"{times.ISO_DATE}(T){times.ISO_TIME}(?:(Z)|([+-]){times.ISO_OFFSET})?"',
         # Of other text, one quote stays. Text with ASCII escapes could spell a date-time, so it stays whole.

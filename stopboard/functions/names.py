@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
@@ -29,6 +30,16 @@ def side_column(column: str, value_type: str) -> str:
     return f"{column}{SEPARATOR}as_{value_type}"
 
 
+def shadowed_column(column: str) -> str:
+    """The column for a payload field whose own name, `column`, is that of a metadata column."""
+    return f"{column}{SEPARATOR}in_payload"
+
+
+def tag(keys: Sequence[str]) -> str:
+    """A short, stable text that tells these keys from any others, however alike their names are."""
+    return hashlib.sha256(ascii(keys).encode()).hexdigest()[:12]
+
+
 def path_text(path: str) -> Column:
     """A path (an array of keys, with null for a step into an array) for people to read: `/notices/[]/level`."""
     return F.expr(f"concat('/', array_join({path}, '/', '{ARRAY_STEP}'))")

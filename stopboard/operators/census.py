@@ -17,9 +17,6 @@ from stopboard.functions.times import utc_wall_time
 from stopboard.operators.parsing import with_parsed
 from stopboard.storage.scratch import materialize
 
-# More pairs of path and type than any table should have columns. A feed gets there by using data as keys.
-MAX_FIELDS = 10_000
-
 
 def shape_values(records: DataFrame, by: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
     """One row per value of each distinct `shape`, which stands for `n_records` records.
@@ -53,14 +50,6 @@ def with_names(values: DataFrame, *, inside_arrays: bool) -> DataFrame:
     )
 
 
-def collect_fields(fields: DataFrame) -> list[Row]:
-    """Fetch rows that describe one field each, and refuse a feed with more than `MAX_FIELDS` of them."""
-    rows = fields.head(MAX_FIELDS + 1)
-    if len(rows) > MAX_FIELDS:
-        raise ValueError(f"the records have over {MAX_FIELDS} fields; declare a schema with a map for the open part")
-    return rows
-
-
 def infer_schema(records: DataFrame, by: Sequence[str] = (), *, with_root: bool = False) -> DataFrame:
     """For every `path` and `json_type` at any depth: `n_values`, and the `n_records` that have at least one.
 
@@ -116,7 +105,7 @@ def time_fields(records: DataFrame) -> DataFrame:
         F.expr("sum(IF(kind = 'timestamp', n, 0)) AS n_zoned"),
         F.expr("IF(min(kind) = max(kind), min(kind), 'string') AS stored_type"),
     )
-    converted = collect_fields(census.join(fields.where("stored_type <> 'string'"), "path", "left_semi"))
+    converted = census.join(fields.where("stored_type <> 'string'"), "path", "left_semi").collect()
     return fields.join(_time_ranges(records, converted), "path", "left")
 
 

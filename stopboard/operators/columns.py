@@ -5,14 +5,18 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from stopboard.functions import json, names
 from stopboard.functions.quoting import identifier, literal
 
+# Planning takes time in proportion to a struct's width for each field that is read from it.
+_MEMBERS_PER_STRUCT = 100
+
 
 @dataclass(frozen=True)
 class Field:
@@ -22,12 +26,12 @@ class Field:
     kind: str
     column: str
     n_values: int
-    # Whether no other kind of value occurs under these keys, apart from null.
+    # Whether all values under these keys, apart from null, are of this kind and can be cast to it as they are.
     is_alone: bool
 
 
 def _json_type(kind: str) -> str:
-    return "string" if kind in json.TIME_PATTERNS else kind
+    return "string" if kind in json.TIME_PATTERNS else "decimal" if kind == "digits" else kind
 
 
 def choose_columns(
@@ -43,8 +47,11 @@ def choose_columns(
     A `stored` column keeps its type, and takes longs if that is double. A new one takes the commonest type, with
     ties going to the first in the alphabet; with `widen_longs`, longs beside doubles count as doubles. Values that
     do not fit go to a side column `<column>__as_<type>`, whose name avoids those `taken` by other fields. A new
-    text column that receives only one kind of date-time stores timestamps.
+    text column that receives only one kind of date-time stores timestamps. Integers too long for their decimal column
+    keep their digits in a text column beside it.
     """
+    if "digits" in counts:
+        counts = {"decimal": 0, **counts}
     widen = widen_longs and column not in stored and "double" in counts
     types = {kind: "double" if widen and kind == "long" else _json_type(kind) for kind in counts}
 
@@ -66,6 +73,9 @@ def choose_columns(
         while not fits(kind, name, column_type) or (name != column and name in taken):
             name = names.side_column(name, types[kind])
             column_type = stored.get(name) or (types[kind] if column in stored else new_type(types[kind]))
+        while kind == "digits" and (column_type != "string" or name in taken):
+            name = names.side_column(name, kind)
+            column_type = stored.get(name, "string")
         targets[kind] = (name, column_type)
     return targets
 
@@ -92,21 +102,28 @@ def flatten(
         field.keys: json.sql_type(targets[field.column][field.kind][1]) if field.is_alone else "variant"
         for field in scalars
     }
-    unpacked, reads = json.unpack(value, read_as, "_members")
+    structs, reads = [], {}
+    for number, members in enumerate(batched(sorted(read_as.items()), _MEMBERS_PER_STRUCT)):
+        unpacked, own_reads = json.unpack(value, dict(members), f"_members_{number}")
+        structs.append(f"{unpacked} AS _members_{number}")
+        reads |= own_reads
     sources = {
         name: [f"CAST(NULL AS {json.sql_type(kind)})"]
         for name, kind in stored.items()
         if kind in json.COLUMN_TYPES and name not in metadata
     }
-    # Where several paths feed one column, the commonest is read first.
-    for field in sorted(scalars, key=lambda field: (field.column, -field.n_values, field.keys)):
+    # Where several paths feed one column, the spelling in lower case is read first.
+    for field in sorted(scalars, key=lambda field: (field.column, [key.swapcase() for key in field.keys])):
         name, column_type = targets[field.column][field.kind]
         read = reads[field.keys]
+        if field.kind == "digits":
+            sources.setdefault(targets[field.column]["decimal"][0], [f"CAST(NULL AS {json.sql_type('decimal')})"])
         if not field.is_alone:
-            read = json.scalar(read, (), field.kind if column_type == "double" else column_type)
+            by_own_kind = column_type == "double" or field.kind == "digits"
+            read = json.scalar(read, (), field.kind if by_own_kind else column_type)
         sources.setdefault(name, []).append(f"CAST({read} AS {json.sql_type(column_type)})")
     columns = (f"coalesce({', '.join(dict.fromkeys(sql))}) AS {identifier(name)}" for name, sql in sources.items())
-    return rows.selectExpr(*metadata, f"{unpacked} AS _members").selectExpr(*metadata, *columns)
+    return rows.selectExpr(*metadata, *structs).selectExpr(*metadata, *columns)
 
 
 def declared_columns(value: str, schema: StructType) -> dict[str, str]:
@@ -122,6 +139,14 @@ def declared_columns(value: str, schema: StructType) -> dict[str, str]:
     return columns
 
 
+def declared_paths(schema: StructType) -> Iterator[json.Path]:
+    """The paths of the scalars and arrays in a record schema, and of those in the arrays' elements."""
+    for keys, data_type in _leaves(schema, ()):
+        yield keys
+        if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, StructType):
+            yield from ((*keys, None, *inner) for inner in declared_paths(data_type.elementType))
+
+
 def _leaves(schema: StructType, above: tuple[str, ...]) -> Iterator[tuple[tuple[str, ...], DataType]]:
     for field in schema:
         if isinstance(field.dataType, StructType):

@@ -7,10 +7,9 @@ that is projections and generators, with no shuffle.
 
 from __future__ import annotations
 
-import hashlib
 from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -33,13 +32,23 @@ class Rules:
 
     Without `child_tables`, arrays are left out. Without `type_timestamps`, date-times stay text. Without
     `widen_longs`, integers and fractions in one new column are kept apart like any two types. A record in which two
-    paths give one name is set aside; with `keep_colliding` it is also loaded, and the commoner path wins.
+    paths give one name is set aside; with `keep_colliding` it is also loaded, and the spelling in lower case wins.
+    With `only_scalars_collide`, nulls and arrays cause no collision. A payload field with the name of a metadata
+    column goes to `<name>__in_payload`, or is dropped without `keep_shadowed`.
+
+    A `pinned` path has its column or table to itself, and other spellings get one of their own, `<name>__alt_<tag>`.
+    The value at each of the `open_paths` is stored whole in one variant column, which suits objects that use data as
+    keys.
     """
 
     child_tables: bool = True
     type_timestamps: bool = True
     widen_longs: bool = True
     keep_colliding: bool = False
+    only_scalars_collide: bool = False
+    keep_shadowed: bool = True
+    pinned: Collection[json.Path] = ()
+    open_paths: Collection[json.Path] = ()
 
 
 @dataclass(frozen=True)
@@ -53,31 +62,53 @@ class Layout:
     # Sets of paths that give one name and meet in some record.
     collisions: Sequence[Sequence[json.Path]]
 
-    def restricted_to(self, paths: Collection[json.Path]) -> Layout:
-        """The layout of a root table that takes only the values at exactly these paths."""
-        return Layout(self.rules, {"": [field for field in self.fields.get("", ()) if field.keys in paths]}, {}, [])
 
+def infer_layout(records: DataFrame, rules: Rules, only: Collection[json.Path] | None = None) -> Layout:
+    """Find the fields of all `records`, or `only` those at exactly these paths. Order and partitioning play no part.
 
-def infer_layout(records: DataFrame, rules: Rules) -> Layout:
-    """Find the fields of all `records`. The result depends on neither their order nor their partitioning."""
+    One row comes back for each path and kind, and so about one for each column of the tables.
+    """
     values = census.shape_values(records)
+    if only is not None:
+        values = values.where(f"path IN ({', '.join(map(_path_literal, [(), *only]))})")
     if not rules.type_timestamps:
         values = values.withColumn("kind", F.expr("IF(json_type = 'string', json_type, kind)"))
+    for path in map(_path_literal, rules.open_paths):
+        whole = f"path = {path} AND kind <> 'null'"
+        values = values.where(f"path = {path} OR slice(path, 1, size({path})) <> {path}").withColumns(
+            {name: F.expr(f"IF({whole}, 'variant', {name})") for name in ("json_type", "kind")}
+        )
+    if rules.only_scalars_collide:
+        values = values.withColumn("json_type", F.expr("IF(json_type IN ('null', 'array'), 'object', json_type)"))
     loaded = F.lit(True) if rules.keep_colliding else ~F.max("clashes").over(Window.partitionBy("shape"))
-    found = census.collect_fields(
+    found = (
         census.with_names(values, inside_arrays=rules.child_tables)
         .withColumn("loaded", loaded)
         .groupBy("name", "path", "kind")
         .agg(F.expr("sum(IF(loaded, n_records, 0)) AS n_values"), F.max("clashes").alias("clashes"))
     )
-    return _describe(found, rules)
+    return _describe(found.collect(), rules)
+
+
+def _path_literal(path: json.Path) -> str:
+    return f"CAST(array({', '.join('NULL' if key is None else literal(key) for key in path)}) AS ARRAY<STRING>)"
+
+
+def _name(path: json.Path, pinned: Collection[json.Path]) -> str:
+    """The name of a value within its table. It keeps clear of pinned columns and their side columns."""
+    around, keys = _split_at_last_array(path)
+    name = names.column_name(keys)
+    taken = (names.column_name(own) for table, own in map(_split_at_last_array, pinned) if table == around)
+    if path not in pinned and any(name == column or name.startswith(names.side_column(column, "")) for column in taken):
+        return f"{name}{names.SEPARATOR}alt_{names.tag(keys)}"
+    return name
 
 
 def _describe(found: Sequence[Row], rules: Rules) -> Layout:
     """Sort the counted paths into tables."""
     arrays: dict[json.Path, str] = {}
     collisions: dict[str, set[json.Path]] = defaultdict(set)
-    counts: dict[tuple[str, tuple[str, ...]], Counter[str]] = defaultdict(Counter)
+    counts: dict[tuple[str, tuple[str, ...], str], Counter[str]] = defaultdict(Counter)
     # Shorter paths come first, so an array has its table before its elements need it.
     for row in sorted(found, key=lambda row: (len(row.path), repr(row.path), row.kind)):
         path = tuple(row.path)
@@ -85,14 +116,15 @@ def _describe(found: Sequence[Row], rules: Rules) -> Layout:
             collisions[row.name].add(path)
         if row.n_values and row.kind != "null":
             around, keys = _split_at_last_array(path)
-            table = arrays[around] if around else ""
-            counts[table, keys][row.kind] += row.n_values
+            table, name = arrays[around] if around else "", _name(path, rules.pinned)
+            counts[table, keys, name][row.kind] += row.n_values
             if row.kind == "array" and rules.child_tables:
-                arrays[path] = table + names.SEPARATOR + names.column_name(keys)
+                arrays[path] = table + names.SEPARATOR + name
 
     fields: dict[str, list[Field]] = defaultdict(list)
-    for (table, keys), kinds in counts.items():
-        fields[table] += (Field(keys, kind, names.column_name(keys), n, len(kinds) == 1) for kind, n in kinds.items())
+    for (table, keys, name), kinds in counts.items():
+        is_alone = len(kinds) == 1 and "digits" not in kinds
+        fields[table] += (Field(keys, kind, name, n, is_alone) for kind, n in kinds.items())
     return Layout(rules, dict(fields), arrays, [sorted(paths, key=repr) for paths in collisions.values()])
 
 
@@ -110,9 +142,12 @@ def parse_records(records: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _colliding_paths(layout: Layout) -> Column:
+    harmless = "'object', 'array', 'null'" if layout.rules.only_scalars_collide else "'object'"
+    counts = f"item -> {json.type_of('item')} NOT IN ({harmless})"
+
     def if_present(path: json.Path) -> str:
         text = "/" + "/".join(names.ARRAY_STEP if key is None else key for key in path)
-        return f"IF(exists({json.values_at(VALUE, path)}, item -> NOT {json.is_object('item')}), {literal(text)}, NULL)"
+        return f"IF(exists({json.values_at(VALUE, path)}, {counts}), {literal(text)}, NULL)"
 
     if not layout.collisions:
         return F.expr("CAST(array() AS ARRAY<STRING>)")
@@ -131,11 +166,6 @@ def _loaded_records(parsed: DataFrame, layout: Layout) -> DataFrame:
     return loaded.drop("record", COLLIDING)
 
 
-def _array_tag(keys: Sequence[str]) -> str:
-    """A short, stable text that tells the elements of one array from those of its siblings."""
-    return hashlib.sha256(ascii(keys).encode()).hexdigest()[:12]
-
-
 def explode_arrays(parsed: DataFrame, layout: Layout, inherited: Sequence[str]) -> dict[json.Path, DataFrame]:
     """For each array, one row per element, with `_row_id`, `_parent_id`, `_list_idx` and the `inherited` columns.
 
@@ -153,7 +183,7 @@ def explode_arrays(parsed: DataFrame, layout: Layout, inherited: Sequence[str])
         )
         elements[path] = exploded.withColumns(
             {
-                "_row_id": F.concat_ws("-", "_parent_id", F.lit(_array_tag(keys)), "_list_idx"),
+                "_row_id": F.concat_ws("-", "_parent_id", F.lit(names.tag(keys)), "_list_idx"),
                 "_list_path": F.expr("array_append(_list_path, _list_idx)"),
             }
         )
@@ -177,6 +207,9 @@ def normalize(
     tables = {}
     for suffix, rows in parts.items():
         name, fields = table + suffix, layout.fields.get(suffix, ())
+        if layout.rules.keep_shadowed:
+            aliases = {column: names.shadowed_column(column) for column in rows[0].columns if column != VALUE}
+            fields = [replace(field, column=aliases.get(field.column, field.column)) for field in fields]
         tables[name] = flatten(union_all(rows), VALUE, fields, stored_types(name), widen_longs=layout.rules.widen_longs)
     return tables
 

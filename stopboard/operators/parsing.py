@@ -9,19 +9,19 @@ from stopboard.operators.execution import evaluate_once
 
 
 def with_parsed(rows: DataFrame, text: str, name: str = "parsed", *, checked: bool = False) -> DataFrame:
-    """Add the variant of the column `text`, or null if that is not one JSON value. `checked` says that it always is.
-
-    This also sets the session to let the last of two equal keys win, as most JSON readers do. Spark has no way to
-    say that for a single call, and by default rejects such a document.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Add the variant of the column `text`, or null if that is not one JSON value. `checked` says that it always is."""
     return evaluate_once(rows, **{name: json.parse_valid(text) if checked else json.parse(text)})
 
 
+def line_fault(parsed: str) -> str:
+    """SQL for why a parsed line is no record: `malformed`, `not_object`, or else null."""
+    return f"CASE WHEN {parsed} IS NULL THEN 'malformed' WHEN NOT {json.is_object(parsed)} THEN 'not_object' END"
+
+
 def with_line_fault(lines: DataFrame, text: str = "payload") -> DataFrame:
-    """Rename `text` to `record`, and add the `reason` why it is none: `malformed`, `not_object`, or else null."""
-    reason = f"CASE WHEN parsed IS NULL THEN 'malformed' WHEN NOT {json.is_object('parsed')} THEN 'not_object' END"
-    return with_parsed(lines, text).selectExpr(f"* EXCEPT ({text}, parsed)", f"{text} AS record", f"{reason} AS reason")
+    """Rename `text` to `record`, and add its `line_fault` as `reason`."""
+    parsed = evaluate_once(lines, parsed=json.parse_structure(text))
+    return parsed.selectExpr(f"* EXCEPT ({text}, parsed)", f"{text} AS record", f"{line_fault('parsed')} AS reason")
 
 
 def object_records(lines: DataFrame, text: str = "payload") -> DataFrame:

@@ -167,7 +167,7 @@ def split_type_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     paths = [("departureId",), ("platform",), ("line", "designation"), ("vehicle", "loadFactor")]
     records = _records(spark, sf_dir).select("record_id", "record")
     rules = normalize.Rules(child_tables=False, type_timestamps=False, keep_colliding=True)
-    layout = normalize.infer_layout(records, rules).restricted_to(paths)
+    layout = normalize.infer_layout(records, rules, only=paths)
     flat = normalize.normalize(
         normalize.parse_records(records, layout), layout, "records", lambda table: stored
     )["records"]

@@ -58,10 +58,9 @@ def validate_responses(responses: DataFrame, records_key: str = RECORDS_KEY, *,
     The other verdicts, of which the first that applies is given, are `no_answer`, `http_error`, `malformed`,
     `not_object`, `not_array` and `bad_element`. An absent key, `{}` and `""` all mean that there are no records.
     """
+    parsed = evaluate_once(responses, document=json.parse_structure("body"))
     # Reading the elements as structs without fields copies nothing, and gives null for each that is no object.
-    decoded = evaluate_once(
-        decode_json(responses, strict=False), objects=json.member("document", [records_key], "array<struct<>>")
-    )
+    decoded = evaluate_once(parsed, objects=json.member("document", [records_key], "array<struct<>>"))
     verdict = f"""
         coalesce({_STATUS_FAULT}, CASE
             WHEN document IS NULL THEN 'malformed'
@@ -78,11 +77,28 @@ def validate_responses(responses: DataFrame, records_key: str = RECORDS_KEY, *,
     return _fail_on(judged, "nullif(verdict, 'ok')") if strict else judged
 
 
+def _record_texts(records_key: str) -> str:
+    key = identifier(records_key)
+    schema = literal(f"{key} ARRAY<STRING>")
+    return json.keeping_numbers("body", lambda body: f"coalesce(from_json({body}, {schema}).{key}, array())")
+
+
 def extract_records(responses: DataFrame, records_key: str = RECORDS_KEY) -> DataFrame:
     """Replace the body of valid responses by `records`, the JSON text of each record. Other keys are dropped."""
-    key = identifier(records_key)
-    records = f"coalesce(from_json(body, {literal(f'{key} ARRAY<STRING>')}).{key}, array())"
-    return evaluate_once(responses, records=records).drop("body")
+    return evaluate_once(responses, records=_record_texts(records_key)).drop("body")
+
+
+def open_responses(responses: DataFrame, records_key: str = RECORDS_KEY, *, split_mixed: bool = False) -> DataFrame:
+    """Replace every body by its `verdict` and its `records`, in one pass. A bad response has its body as its one record.
+
+    With `split_mixed`, an array in which some elements are no objects is split all the same.
+    """
+    elements = json.keeping_numbers(
+        "body", lambda body: f"transform({json.elements(json.parse_valid(body), [records_key])}, item -> to_json(item))"
+    )
+    mixed = f"WHEN 'bad_element' THEN {elements}" if split_mixed else ""
+    records = f"CASE verdict WHEN 'ok' THEN {_record_texts(records_key)} {mixed} ELSE array(body) END"
+    return evaluate_once(validate_responses(responses, records_key), records=records).drop("body", "n_records")
 
 
 def explode_records(responses: DataFrame) -> DataFrame:
@@ -96,24 +112,20 @@ def valid_records(responses: DataFrame, records_key: str = RECORDS_KEY) -> DataF
     return explode_records(extract_records(valid, records_key))
 
 
-def judge_items(responses: DataFrame, record_fault: Callable[[str], str], records_key: str = RECORDS_KEY) -> DataFrame:
-    """One row per array element, or per response that has no array to read, with the `reason` to reject it or null.
+def judge_items(opened: DataFrame, record_fault: Callable[[str], str]) -> DataFrame:
+    """One row per record of `open_responses` with `split_mixed`, with the `reason` to reject it or null.
 
     The reasons are `bad_response` (with the body as `record`), `not_object`, and whatever the SQL gives that
     `record_fault` makes for a parsed record.
     """
-    judged = validate_responses(responses, records_key).withColumn("content", F.col("body"))
-    as_text = f"transform({json.elements(json.parse_valid('content'), [records_key])}, item -> to_json(item))"
-    items = f"CASE verdict WHEN 'ok' THEN valid WHEN 'bad_element' THEN {as_text} ELSE array(content) END"
-    extracted = extract_records(judged, records_key).withColumnRenamed("records", "valid")
     reason = f"""
         CASE
             WHEN verdict NOT IN ('ok', 'bad_element') THEN 'bad_response'
             WHEN NOT {json.is_object("parsed")} THEN 'not_object'
             ELSE {record_fault("parsed")}
         END"""
-    parsed = with_parsed(explode_records(evaluate_once(extracted, records=items)), "record", checked=True)
-    return parsed.withColumn("reason", F.expr(reason)).drop("content", "valid", "parsed", "n_records")
+    parsed = with_parsed(explode_records(opened), "record", checked=True)
+    return parsed.withColumn("reason", F.expr(reason)).drop("parsed")
 
 
 def tag_source(records: DataFrame, key: str = "site_id") -> DataFrame:
@@ -141,8 +153,12 @@ def add_lineage(records: DataFrame, place: Sequence[str] = ("request_id", "list_
 def embed_fields(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Write `columns` into the JSON text of `record`, replacing fields of exactly those names."""
     names = f"array({', '.join(map(literal, columns))})"
-    fields = f"CAST({json.parse_valid('record')} AS MAP<STRING, VARIANT>)"
-    without = f"to_json(map_filter({fields}, (key, item) -> NOT array_contains({names}, key)))"
+
+    def other_fields(record: str) -> str:
+        fields = f"CAST({json.parse_valid(record)} AS MAP<STRING, VARIANT>)"
+        return f"array(to_json(map_filter({fields}, (key, item) -> NOT array_contains({names}, key))))"
+
+    without = f"{json.keeping_numbers('record', other_fields)}[0]"
     payload = f"IF(arrays_overlap(json_object_keys(record), {names}), {without}, record)"
     payload_members = f"regexp_replace({payload}, {literal(r'\A\s*\{\s*|\}\s*\z')}, '')"
     added = f"substring(to_json(struct({', '.join(map(identifier, columns))})), 2)"

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from contextlib import nullcontext
 from datetime import date
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopboard.functions import names
 from stopboard.functions.quoting import identifier, literal
 from stopboard.operators import normalize
 from stopboard.operators.columns import column_types
@@ -20,7 +22,12 @@ from stopboard.storage.merge import partition_values
 from stopboard.storage.scratch import scratch_space
 from stopboard.storage.store import INGEST_DATE, STAGING, Store
 
-LINEAGE_COLUMNS = ("_row_id", "_load_id", "_parent_id", "_list_idx", INGEST_DATE)
+# The columns that `load_lines` adds to the root table, and to a child table.
+ROOT_LINEAGE = ("_row_id", "_load_id")
+LINEAGE_COLUMNS = (*ROOT_LINEAGE, "_parent_id", "_list_idx")
+
+# A scan holds a batch of values for each column that it reads, so a wide table is counted in several.
+_COLUMNS_PER_SCAN = 400
 
 
 def set_aside_table(table: str) -> str:
@@ -95,16 +102,27 @@ def append_daily(store: Store, records: DataFrame, table: str, rules: normalize.
     return added_on
 
 
-def describe_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per payload column of the given tables, with its `data_type`, `n_values` and `n_nulls`."""
-
-    def describe(table: str, rows: DataFrame) -> DataFrame:
-        described = [
-            f"({literal(table)} AS table_name, {literal(name)} AS column_name, '{kind}' AS data_type,"
-            f" count({identifier(name)}) AS n_values, count(*) - count({identifier(name)}) AS n_nulls)"
-            for name, kind in column_types(rows.schema).items()
-        ]
-        return rows.selectExpr(f"array({', '.join(described)}) AS described").selectExpr("inline(described)")
+def describe_columns(rows: DataFrame, metadata: Collection[str]) -> DataFrame:
+    """One row per payload `column_name` of a table, with its `stored_name`, `data_type`, `n_values` and `n_nulls`.
 
-    everything = union_all(describe(table, rows) for table, rows in tables.items())
-    return everything.where(~F.col("column_name").isin(*LINEAGE_COLUMNS))
+    The two names differ where one of the `metadata` columns has taken a field's own. A decimal column is counted
+    together with the digits that are kept beside it.
+    """
+    types = {name: kind for name, kind in column_types(rows.schema).items() if name not in metadata}
+    counts = {name: f"count({identifier(name)})" for name in types}
+    for name, kind in types.items():
+        if kind == "decimal" and types.get(digits := names.side_column(name, "digits")) == "string":
+            counts[name] += f" + {counts.pop(digits)}"
+
+    def describe(name: str) -> str:
+        owner = next((column for column in metadata if name.startswith(names.shadowed_column(column))), None)
+        shown = owner + name.removeprefix(names.shadowed_column(owner)) if owner else name
+        return f"({literal(shown)}, {literal(name)}, '{types[name]}', {counts[name]})"
+
+    described = "ARRAY<STRUCT<column_name: STRING, stored_name: STRING, data_type: STRING, n_values: BIGINT>>"
+    scans = (
+        rows.selectExpr(f"CAST(array({', '.join(map(describe, some))}) AS {described}) AS columns", "count(*) AS n_rows")
+        for some in list(batched(counts, _COLUMNS_PER_SCAN)) or [()]
+    )
+    listed = union_all(scans).selectExpr("inline(columns)", "n_rows")
+    return listed.selectExpr("* EXCEPT (n_rows)", "n_rows - n_values AS n_nulls")

@@ -6,7 +6,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Results depend on this: of two equal keys in a JSON object the last wins, as in most readers. By default Spark
+# rejects such a document, and it has no way to say otherwise for a single call.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 DEFAULT_SETTINGS = {
+    **REQUIRED_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -22,3 +27,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Without `master`, the choice is left to `spark-submit`."""
     builder = SparkSession.builder.appName("stopboard").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def require_settings(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the `REQUIRED_SETTINGS`. Jobs do this when they open their input."""
+    for key, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(key, value)

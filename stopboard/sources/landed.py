@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stopboard.operators.execution import spread
+from stopboard.session import require_settings
 
 COLUMNS = {
     "site_requests": "request_id BIGINT, load_id STRING, site_id BIGINT, requested_at TIMESTAMP_NTZ",
@@ -28,6 +29,7 @@ def path(folder: str, name: str) -> str:
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    require_settings(spark)
     return spark.read.schema(COLUMNS[name]).parquet(path(folder, name))
 
 

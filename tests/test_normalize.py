@@ -1,3 +1,4 @@
+import json
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
@@ -10,10 +11,11 @@ from pyspark.sql.types import StructType
 from stopboard.operators import census, normalize
 from stopboard.operators.columns import choose_columns, declared_columns, typed_columns
 from stopboard.operators.normalize import Rules
-from stopboard.plans import loading
+from stopboard.plans import loading, queries
 from stopboard.sources import landed
 from stopboard.storage.store import STAGING
-from tests.rows import frame, plan, records, values
+from tests import odd_tables
+from tests.rows import START, frame, plan, records, values
 
 KEYS = st.sampled_from(["a", "A", "b", "aB", "a_b", "value", "a/b", "[]", "é", '"', "1", "", "${x}`"])
 SCALARS = st.sampled_from(
@@ -114,10 +116,58 @@ def test_depth_is_not_limited(spark):
     assert census.infer_schema(records(spark, '{"a":' * 200 + "1" + "}" * 200)).count() == 200
 
 
-def test_a_feed_that_uses_data_as_keys_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(census, "MAX_FIELDS", 5)
-    with pytest.raises(ValueError, match="over 5 fields"):
-        normalize.infer_layout(records(spark, *({f"key{number}": 1} for number in range(9))), Rules())
+def test_an_open_path_is_stored_whole_in_one_column(spark):
+    rows = records(spark, *({"id": n, "by": {"stop": {f"key{n}": [n]}}} for n in range(2)), {"by": {"stop": 5}})
+    [flat] = tables_of(rows, Rules(open_paths=[("by", "stop")])).values()
+    assert flat.drop(*loading.LINEAGE_COLUMNS).dtypes == [("by__stop", "variant"), ("id", "bigint")]
+    assert values(flat, "to_json(by__stop)") == ["5", '{"key0":[0]}', '{"key1":[1]}']
+
+
+def test_only_the_wanted_paths_are_brought_back(spark):
+    layout = normalize.infer_layout(records(spark, {f"key{n}": n for n in range(500)}), Rules(), only=[("key7",)])
+    assert [field.keys for field in layout.fields[""]] == [(), ("key7",)]
+
+
+def test_integers_of_any_length_are_decimals_and_keep_their_digits(spark):
+    rows = records(spark, {"n": 10**38 - 1}, {"n": -(10**38) - 1, "alone": 10**50 + 1}, {"n": "1" * 40})
+    assert values(census.infer_schema(rows), "path", "json_type", "n_values") == [
+        ("/alone", "decimal", 1),
+        ("/n", "decimal", 2),
+        ("/n", "string", 1),
+    ]
+    flat = tables_of(rows)["t"]
+    assert values(flat, "n", "n__as_digits", "n__as_string", "alone__as_digits") == [
+        (None, None, "1" * 40, None),
+        (None, str(-(10**38) - 1), None, str(10**50 + 1)),
+        (Decimal(10**38 - 1), None, None, None),
+    ]
+    assert values(loading.describe_columns(flat, loading.ROOT_LINEAGE), "column_name", "data_type", "n_values") == [
+        ("alone", "decimal", 1),
+        ("n", "decimal", 2),
+        ("n__as_string", "string", 1),
+    ]
+
+
+def test_long_ids_share_one_outline_per_kind(spark):
+    numbers = [base + step for base in (7, 10**18, 2**63 - 30, 2**63, 10**37, 10**38, 10**60) for step in range(30)]
+    found = census.shape_values(records(spark, *({"id": n} for n in [*numbers, -(2**63), -(2**63) - 1])))
+    assert values(found.where("size(path) > 0"), "kind", "n_records") == [
+        ("decimal", 1),
+        ("decimal", 60),
+        ("digits", 60),
+        ("long", 1),
+        ("long", 90),
+    ]
+
+
+def test_fields_named_like_metadata_are_stored_and_listed_and_nulls_do_not_collide(spark, tmp_path):
+    named = ["_parent_id", "_list_idx", "_ingest_date", "_row_id"]
+    payloads = [json.dumps(dict.fromkeys(named, 1)), '{"id": 1, "ID": null, "Id": [], "x": 1}']
+    lines = [dict(record_id=n, load_id="1", extracted_at=START, payload=text) for n, text in enumerate(payloads)]
+    folder = odd_tables.write(str(tmp_path), {"departure_records": lines})
+    for job, columns in ((queries.normalize_records, named), (queries.evolve_schema, [*named, "id", "x"])):
+        listed = values(job(spark, folder), "column_name", "data_type", "n_values")
+        assert listed == [(name, "long", 1) for name in sorted(columns)]
 
 
 @pytest.mark.parametrize(
@@ -188,9 +238,9 @@ def test_arrays_become_linked_tables_and_siblings_do_not_multiply(spark):
     assert not any("Exchange" in plan(rows) for rows in tables.values())
 
 
-def test_a_kept_collision_goes_to_the_commoner_path(spark):
-    rows = records(spark, {"State": "rare", "state": "usual"}, {"state": "usual"})
-    assert values(tables_of(rows, Rules(keep_colliding=True))["t"], "state") == ["usual", "usual"]
+def test_a_kept_collision_goes_to_the_lower_case_path_whatever_else_the_batch_holds(spark):
+    rows = records(spark, {"State": "upper", "state": "lower"}, {"State": "other"})
+    assert values(tables_of(rows, Rules(keep_colliding=True))["t"], "state") == ["lower", "other"]
 
 
 def test_unreadable_and_colliding_lines_are_set_aside_with_the_reason(spark, store):

@@ -90,6 +90,14 @@ def test_stamped_records_keep_every_other_field_with_its_type(spark, odd_dir, od
         assert (row["_site_id"], row["_ingested_at"], row.n_fields) == (*stamps.values(), len(expected))
 
 
+@pytest.mark.parametrize("others", ["", '"_site_id": false, '])
+def test_numbers_pass_through_as_they_were_written(spark, others):
+    record = f'{{{others}"n": [1e400, -1E-400, {"1" * 40}, 0.{"3" * 30}, 2.0], "text": "1e400 \\" 2.0,"}}'
+    stamped = steps.tag_source(steps.valid_records(responses(spark, f'{{"departures": [{record}]}}')))
+    [found] = values(steps.embed_fields(stamped, ["_site_id"]), "record")
+    assert json.loads(found, parse_float=str.encode) == json.loads(record, parse_float=str.encode) | {"_site_id": 9}
+
+
 def test_records_are_extracted_without_shuffle_or_python_and_filters_reach_the_scan(spark, small_dir):
     physical = plan(steps.valid_records(landed.read(spark, small_dir, "site_responses")).where("site_id = 1001"))
     assert "Exchange" not in physical
