@@ -35,22 +35,16 @@ class Model:
     partition_by: str | None = None
 
 
-def _sql(store: Store, query: str) -> str:
-    for layer in LAYERS:
-        query = query.replace(f"{{{layer}}}", store.schema(layer))
-    return query
-
-
 def materialize_view(store: Store, model: Model) -> DataFrame:
     """Store the model's query, so that readers see later appends and new columns without a rebuild."""
     if not isinstance(model.query, str):
         raise TypeError(f"{model.name} is to be a view, so its query must be SQL")
-    return store.save_view(model.layer, model.name, _sql(store, model.query))
+    return store.save_view(model.layer, model.name, model.query)
 
 
 def materialize_table(store: Store, model: Model) -> DataFrame:
     """Store the model's result in place of all earlier rows. If that fails, the earlier rows stay."""
-    rows = store.spark.sql(_sql(store, model.query)) if isinstance(model.query, str) else model.query(store)
+    rows = store.spark.sql(store.with_schemas(model.query)) if isinstance(model.query, str) else model.query(store)
     return store.save(model.layer, model.name, rows, model.partition_by)
 
 

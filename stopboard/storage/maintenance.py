@@ -25,39 +25,42 @@ from stopboard.storage.table import Table
 ROWS_PER_FILE = 5_000_000
 
 
-def files_per_date(rows: DataFrame) -> DataFrame:
-    """`n_rows` and `n_files` per ingestion date of a stored table."""
-    per_file = with_ingest_date(rows).groupBy(INGEST_DATE, F.input_file_name()).agg(F.count("*").alias("n_rows"))
-    return per_file.groupBy(INGEST_DATE).agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_files"))
+def files_per_date(rows: DataFrame, day: str = INGEST_DATE) -> DataFrame:
+    """`n_rows` and `n_files` of a stored table, per value of the date column `day`."""
+    per_file = rows.groupBy(day, F.input_file_name()).agg(F.count("*").alias("n_rows"))
+    return per_file.groupBy(day).agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_files"))
 
 
 def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Rewrite the dates that have more files than they need. A table without partitions gets them by date."""
-    partitioned = table.partition_column() == INGEST_DATE
+    """Rewrite the dates that have more files than they need. A raw table without partitions gets them by date."""
+    partitioned, day = table.partition_column() is not None, table.partition_column() or INGEST_DATE
+    stored = table.read() if partitioned else with_ingest_date(table.read())
     n_files, n_rows = {}, {}
-    for day, rows, files in files_per_date(table.read()).collect():
+    for value, rows, files in files_per_date(stored, day).collect():
         needed = math.ceil(rows / rows_per_file)
         if files > needed or not partitioned:
-            n_files[day], n_rows[day] = needed, rows
+            n_files[value], n_rows[value] = needed, rows
 
     def check_counts(written: DataFrame) -> None:
-        if dict(written.groupBy(INGEST_DATE).count().collect()) != n_rows:
+        if dict(written.groupBy(day).count().collect()) != n_rows:
             raise RuntimeError(f"{table.name} changed while it was being compacted, and keeps its old files")
 
-    packed = _deal_out(with_ingest_date(table.read()).where(in_partitions(INGEST_DATE, n_files)), n_files)
+    packed = _deal_out(stored.where(in_partitions(day, n_files)), day, n_files)
     if not partitioned:
-        table.replace(packed, INGEST_DATE, check=check_counts)
+        table.replace(packed, day, check=check_counts)
     elif n_files:
-        table.replace_partitions(packed, INGEST_DATE, check=check_counts)
+        table.replace_partitions(packed, day, check=check_counts)
 
 
-def _deal_out(rows: DataFrame, n_files: Mapping[date | None, int]) -> DataFrame:
+def _deal_out(rows: DataFrame, day: str, n_files: Mapping[date | None, int]) -> DataFrame:
     """Give each date a task for each of its files, so that a large date never lands in one task."""
     firsts = accumulate(n_files.values(), initial=0)
-    entries = ", ".join(f"'{day or ''}', array({first}, {n})" for (day, n), first in zip(n_files.items(), firsts))
-    tasks = f"CAST(map({entries}) AS MAP<STRING, ARRAY<INT>>)[coalesce(CAST({INGEST_DATE} AS STRING), '')]"
-    dealt = rows.repartitionById(sum(n_files.values()) or 1, F.expr(f"{tasks}[0] + pmod(hash(_row_id), {tasks}[1])"))
-    return dealt.sortWithinPartitions(INGEST_DATE, "_load_id")
+    entries = ", ".join(f"'{value or ''}', array({first}, {n})" for (value, n), first in zip(n_files.items(), firsts))
+    tasks = f"CAST(map({entries}) AS MAP<STRING, ARRAY<INT>>)[coalesce(CAST({day} AS STRING), '')]"
+    identity, order = ("_row_id", "_load_id") if "_row_id" in rows.columns else ("*", rows.columns[0])
+    task = F.expr(f"{tasks}[0] + pmod(hash({identity}), {tasks}[1])")
+    dealt = rows.withColumn("_task", task).repartitionById(sum(n_files.values()) or 1, "_task").drop("_task")
+    return dealt.sortWithinPartitions(day, order)
 
 
 def purge_unfinished(tables: Mapping[str, Table], ledger: DataFrame) -> DataFrame:

@@ -1,15 +1,16 @@
-"""Upserts into a table that is partitioned by date."""
+"""Upserts that cost what their changes hold, and helpers for tables that are partitioned by date."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopboard.storage.scratch import scratch_space
-from stopboard.storage.table import Table
+from stopboard.storage.store import LAYERS, Store
+
+_CHANGES_SUFFIX = "_merge_log"
 
 
 def partition_values(rows: DataFrame, partition_by: str) -> list[Any]:
@@ -23,30 +24,41 @@ def in_partitions(partition_by: str, values: Collection[Any]) -> Column:
     return listed | F.col(partition_by).isNull() if None in values else listed
 
 
-def upsert(
-    table: Table,
-    changes: DataFrame,
-    keys: Sequence[str],
-    combine: Callable[[DataFrame], DataFrame],
-    partition_by: str,
-    progress: Mapping[str, Any] | None = None,
-) -> None:
-    """Merge `changes` into `table`, rewriting only the partitions that hold or receive one of their keys.
+def in_range_of(rows: DataFrame, column: str) -> Column:
+    """A filter that keeps all values of `column` in `rows`. Where ids rise with time, Parquet skips older files."""
+    return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())
+
 
-    `combine` reduces stored rows and changes together to one row per key, in the partition of any one of them.
-    Unless the partition column is a key, the key columns of the table are scanned to find those partitions. If the
-    merge fails, the table is as it was.
+class MergedTable:
+    """A table that is merged on reading: changes are appended to a log, and the view `name` resolves them.
+
+    `resolve` is SQL that reduces the rows of `{log}` to the current ones, with the same columns. The log is
+    partitioned by the date `partition_by`, and its files are sorted by `sort_by`. `fold_all` shrinks it.
     """
-    if not table.exists():
-        table.replace(combine(changes).hint("rebalance", partition_by), partition_by, progress=progress)
-        return
-    with scratch_space(table.spark) as keep:
-        stored, changes = table.read(), keep(changes)
-        homes = changes.select(partition_by)
-        if partition_by not in keys:
-            homes = homes.union(stored.join(changes.select(*keys), list(keys), "left_semi").select(partition_by))
-        touched = partition_values(homes, partition_by)
-        if not touched:
-            return
-        merged = combine(stored.where(in_partitions(partition_by, touched)).unionByName(changes))
-        table.replace_partitions(merged.hint("rebalance", partition_by), partition_by, touched, progress=progress)
+
+    def __init__(self, store: Store, layer: str, name: str, resolve: str, partition_by: str, sort_by: str) -> None:
+        self.log = store.table(layer, name + _CHANGES_SUFFIX)
+        self._store, self._layer, self._name = store, layer, name
+        self._resolve = resolve.replace("{log}", f"{{{layer}}}.{name}{_CHANGES_SUFFIX}")
+        self._partition_by, self._sort_by = partition_by, sort_by
+
+    def read(self) -> DataFrame:
+        return self._store.read(self._layer, self._name)
+
+    def upsert(self, changes: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
+        """Add `changes`, together with the `progress`. No stored row is read or rewritten, and a failure adds none."""
+        if not self._store.table(self._layer, self._name).exists():
+            # The view comes before the first rows, so that no stop can leave rows without it.
+            self.log.append(changes.limit(0), self._partition_by)
+            self._store.save_view(self._layer, self._name, self._resolve)
+        by_date = changes.hint("rebalance", self._partition_by).sortWithinPartitions(self._partition_by, self._sort_by)
+        self.log.append_with_progress(by_date, self._partition_by, progress or {})
+
+
+def fold_all(store: Store) -> None:
+    """Replace the log of every `MergedTable` by its resolved rows. Readers see no change. No writer may be running."""
+    for layer in LAYERS:
+        for name in store.table_names(layer):
+            view, log = store.table(layer, name), store.table(layer, name + _CHANGES_SUFFIX)
+            if view.definition() and (partition_by := log.partition_column()):
+                log.replace(view.read().hint("rebalance", partition_by), partition_by)

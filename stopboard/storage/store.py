@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
+import logging
 import re
+from urllib.parse import unquote
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stopboard.functions.names import SEPARATOR
 from stopboard.functions.quoting import literal
+from stopboard.session import require_settings
 from stopboard.storage.files import Files
 from stopboard.storage.scratch import fresh_folder
 from stopboard.storage.table import Table
 
+log = logging.getLogger(__name__)
+
 STAGING = "staging"
 WAREHOUSE = "warehouse"
 MART = "mart"
@@ -24,24 +31,29 @@ LAYERS = (STAGING, WAREHOUSE, MART)
 INGEST_DATE = "_ingest_date"
 
 _NAME = re.compile(r"[a-z0-9_]+")
+# Child tables are named after payload keys of any length, whereas metastores and file systems have limits.
+_LONGEST_NAME = 112
 
 
 class Store:
     """The schemas `<prefix>staging`, `<prefix>warehouse` and `<prefix>mart`, with their files under `root`.
 
-    Opening a store creates the schemas if they are missing and registers the tables that it finds in the folder.
-    The prefix keeps several stores apart in one catalog.
+    Opening a store creates the schemas if they are missing, and registers the tables and views that it finds in the
+    folder. The prefix keeps several stores apart in one catalog, and one that belongs to another folder is refused.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
+        require_settings(spark)
         self.spark = spark
         self.prefix = prefix
         self.files = Files(spark, root)
         self.root = self.files.absolute(root)
         for layer in LAYERS:
-            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema(layer)} LOCATION {literal(f'{self.root}/{layer}')}")
-            for name in self.table_names(layer):
-                self.table(layer, name).restore()
+            self._claim_schema(self.schema(layer), f"{self.root}/{layer}")
+        tables = self.tables()
+        for table in tables:
+            table.restore()
+        self._restore_definitions([table for table in tables if table.definition()])
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Store:
@@ -54,13 +66,22 @@ class Store:
             raise ValueError(f"unknown layer {layer!r}; the layers are {', '.join(LAYERS)}")
         return _checked_name(self.prefix + layer)
 
+    def with_schemas(self, sql: str) -> str:
+        """`sql` with the store's schemas in place of `{staging}`, `{warehouse}` and `{mart}`."""
+        return re.sub(rf"\{{({'|'.join(LAYERS)})\}}", lambda layer: self.schema(layer[1]), sql)
+
     def table(self, layer: str, name: str) -> Table:
-        catalog_name = f"{self.schema(layer)}.{_checked_name(name)}"
-        return Table(self.spark, self.files, catalog_name, f"{self.root}/{layer}/{name}")
+        short = _short_name(name)
+        return Table(self.spark, self.files, f"{self.schema(layer)}.{short}", f"{self.root}/{layer}/{short}", name)
 
     def table_names(self, layer: str) -> list[str]:
-        """The tables that have files in a layer."""
-        return [name for name in self.files.names(f"{self.root}/{layer}") if _NAME.fullmatch(name)]
+        """The tables and views that are saved in a layer."""
+        names = filter(_NAME.fullmatch, self.files.names(f"{self.root}/{layer}"))
+        return [name if len(name) < _LONGEST_NAME else self.table(layer, name).saved_title() or name for name in names]
+
+    def tables(self) -> list[Table]:
+        """The tables and views of all layers."""
+        return [self.table(layer, name) for layer in LAYERS for name in self.table_names(layer)]
 
     def family(self, layer: str, root: str) -> dict[str, Table]:
         """The table `root` and its child tables at any depth, by name."""
@@ -78,20 +99,49 @@ class Store:
         return table.read()
 
     def save_view(self, layer: str, name: str, query: str) -> DataFrame:
-        """Store a query over catalog tables. It holds no data, and shows rows and columns that they gain later."""
-        view = self.table(layer, name)
-        if view.kind() not in (None, "VIEW"):
-            # The table only gives way to a query that Spark can resolve.
-            self.spark.sql(query)
-            view.unregister()
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view.name} WITH SCHEMA EVOLUTION AS {query}")
-        return view.read()
+        """Store a query, written as for `with_schemas`. It holds no data, and shows later rows and columns too."""
+        self._define(layer, name, "CREATE OR REPLACE VIEW", f"WITH SCHEMA EVOLUTION AS {query}", check=query)
+        return self.read(layer, name)
 
     def link(self, layer: str, name: str, path: str, columns: str) -> None:
         """Show Parquet files that lie elsewhere as a read-only table, without copying them."""
-        table, location = self.table(layer, name).name, literal(self.files.absolute(path))
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION {location}")
-        self.spark.catalog.refreshTable(table)
+        table, location = self.table(layer, name), literal(self.files.absolute(path))
+        if not table.exists():
+            self._define(layer, name, "CREATE TABLE IF NOT EXISTS", f"({columns}) USING parquet LOCATION {location}")
+        self.spark.catalog.refreshTable(table.name)
+
+    def forget(self) -> None:
+        """Take all tables and views out of the catalog. Their files stay, and opening the store brings them back."""
+        for table in self.tables():
+            table.unregister()
+
+    def _claim_schema(self, schema: str, folder: str) -> None:
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {literal(folder)}")
+        if (owner := unquote(self.spark.catalog.getDatabase(schema).locationUri)) != folder:
+            raise ValueError(f"the schema {schema} belongs to {owner}; open {self.root} with another prefix")
+
+    def _define(self, layer: str, name: str, command: str, details: str, check: str | None = None) -> None:
+        table, statement = self.table(layer, name), f"{command} {{{layer}}}.{_short_name(name)} {details}"
+        if check and table.kind() not in (None, "VIEW"):
+            # A table only gives way to a query that Spark can resolve.
+            self.spark.sql(self.with_schemas(check))
+            table.unregister()
+        self.spark.sql(self.with_schemas(statement))
+        table.save_definition(statement)
+
+    def _restore_definitions(self, waiting: list[Table]) -> None:
+        """A view may read others, so those that fail are tried again for as long as any succeeds."""
+        failures = {}
+        for table in waiting:
+            try:
+                self.spark.sql(self.with_schemas(table.definition()))
+            except AnalysisException as error:
+                failures[table] = error
+        if len(failures) < len(waiting):
+            self._restore_definitions(list(failures))
+        else:
+            for table, error in failures.items():
+                log.warning("%s cannot be restored, and needs a new build: %s", table.name, error)
 
 
 def with_ingest_date(rows: DataFrame) -> DataFrame:
@@ -103,3 +153,9 @@ def _checked_name(name: str) -> str:
     if not _NAME.fullmatch(name):
         raise ValueError(f"{name!r} is not a valid name: use lower-case letters, digits and underscores")
     return name
+
+
+def _short_name(name: str) -> str:
+    if len(_checked_name(name)) <= _LONGEST_NAME:
+        return name
+    return f"{name[: _LONGEST_NAME - 33]}_{hashlib.sha256(name.encode()).hexdigest()[:32]}"

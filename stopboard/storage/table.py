@@ -40,16 +40,25 @@ class _Version:
     columns: str
     partition_by: str | None
     progress: dict[str, Any]
+    title: str | None = None
+    # For a view or a link, the statement that creates it.
+    definition: str | None = None
+    # For an append, whose files move from `folder` into the table: the last version before it that is no append.
+    appended_to: int | None = None
 
 
 class Table:
-    """The catalog table `name`, with its files under `folder`. It need not exist yet."""
+    """The catalog table `name`, with its files under `folder`. It need not exist yet.
 
-    def __init__(self, spark: SparkSession, files: Files, name: str, folder: str) -> None:
+    A `title` is saved with it, for a name that had to be shortened.
+    """
+
+    def __init__(self, spark: SparkSession, files: Files, name: str, folder: str, title: str | None = None) -> None:
         self.spark = spark
         self.name = name
         self.folder = folder
         self._files = files
+        self._title = title
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -65,6 +74,20 @@ class Table:
         latest = self._latest()
         return latest.partition_by if latest else None
 
+    def saved_title(self) -> str | None:
+        latest = self._latest()
+        return latest.title if latest else None
+
+    def definition(self) -> str | None:
+        """What `save_definition` saved, unless rows have been stored under this name since."""
+        latest = self._latest()
+        return latest.definition if latest else None
+
+    def save_definition(self, statement: str) -> None:
+        """Note that this name now stands for what `statement` creates, and has no files of its own."""
+        if statement != self.definition():
+            self._publish(self._latest(), None, T.StructType(), None, None, whole=True, definition=statement)
+
     def progress(self) -> dict[str, Any]:
         """The `progress` of the last write that gave one. It changes together with the rows, or not at all."""
         latest = self._latest()
@@ -77,8 +100,8 @@ class Table:
         missing ones are filled with null. Stored files are never touched, and a stored column keeps its type.
         """
         latest = self._latest()
-        if latest is None:
-            if self.exists():
+        if latest is None or latest.definition:
+            if latest or self.exists():
                 raise ValueError(f"{self.name} is a view or a linked table, and cannot be appended to")
             self.replace(rows, partition_by)
             return
@@ -90,6 +113,22 @@ class Table:
         aligned.write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
 
+    def append_with_progress(self, rows: DataFrame, partition_by: str, progress: Mapping[str, Any]) -> None:
+        """Add rows to their partitions. After a stop, the table has both the rows and the `progress`, or neither."""
+        previous = self._latest()
+        if previous is None:
+            self.replace(rows, partition_by, progress=progress)
+            return
+        if previous.partition_by != partition_by:
+            raise ValueError(f"{self.name} is not partitioned by {partition_by}")
+        self._move_in(previous)
+        previous = self._add_columns(previous, rows.schema)
+        folder, base = self._write(rows, partition_by, None), previous.appended_to or previous.number
+        schema = self.read().schema
+        version = self._publish(previous, folder, schema, partition_by, progress, whole=False, appended_to=base)
+        self._move_in(version)
+        self._mark_registered(version)
+
     def replace(
         self,
         rows: DataFrame,
@@ -145,11 +184,13 @@ class Table:
     def restore(self) -> None:
         """Bring the catalog up to date with the saved versions, after a new session or a stop half way."""
         latest = self._latest()
-        if latest is None or self.kind() == "VIEW":
+        if latest is None or latest.definition:
             return
         shown = f"SHOW TBLPROPERTIES {self.name} ({_VERSION_PROPERTY})"
         if not self.exists() or self.spark.sql(shown).first().value != str(latest.number):
             self._register(self._current_versions())
+        if self._move_in(latest):
+            self.spark.catalog.refreshTable(self.name)
 
     def unused_folders(self) -> list[str]:
         """Folders left by replaced versions and failed writes, for a retention job to delete once readers are done."""
@@ -178,15 +219,30 @@ class Table:
             check(self.spark.read.schema(rows.schema).parquet(path))
         return folder
 
+    def _move_in(self, version: _Version) -> bool:
+        """Move what is left of an append's files into their partitions, and tell whether there were any."""
+        sources = self._partition_folders(version.folder) if version.appended_to else {}
+        waiting = {value: names for value, source in sources.items() if (names := self._files.names(source))}
+        if waiting:
+            versions = self._current_versions()
+            current, base = self._current_partitions(versions), self._location(versions[0].folder)
+            homes = {value: current.get(value, f"{base}/{version.partition_by}={value}") for value in waiting}
+            self._add_partitions(self.name, version.partition_by, homes)
+            for value, names in waiting.items():
+                self._files.make_folder(homes[value])
+                for name in names:
+                    self._files.rename(f"{sources[value]}/{name}", f"{homes[value]}/{name}")
+        return bool(waiting)
+
     def _add_columns(self, latest: _Version, schema: T.StructType) -> _Version:
-        stored = self.read().schema
+        stored = {field.name: field for field in self.read().schema}
         for field in schema:
-            if field.name in stored.names and field.simpleString() != stored[field.name].simpleString():
+            if field.name in stored and field.simpleString() != stored[field.name].simpleString():
                 raise TypeError(f"{self.name} stores {stored[field.name].simpleString()}, not {field.simpleString()}")
-        added = T.StructType([field for field in schema if field.name not in stored.names])
+        added = T.StructType([field for field in schema if field.name not in stored])
         if not added.fields:
             return latest
-        widened = T.StructType([*stored, *added])
+        widened = T.StructType([*stored.values(), *added])
         version = self._publish(latest, None, widened, latest.partition_by, None, whole=False)
         self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toNullable().toDDL()})")
         self._mark_registered(version)
@@ -201,10 +257,12 @@ class Table:
         progress: Mapping[str, Any] | None,
         *,
         whole: bool,
+        **details: Any,
     ) -> _Version:
         number = previous.number + 1 if previous else 1
         progress = progress or (previous.progress if previous else {})
-        version = _Version(number, folder, whole, schema.toNullable().toDDL(), partition_by, dict(progress))
+        columns = schema.toNullable().toDDL()
+        version = _Version(number, folder, whole, columns, partition_by, dict(progress), self._title, **details)
         self._files.create_text(self._version_file(number), json.dumps(asdict(version)))
         return version
 
@@ -224,11 +282,11 @@ class Table:
         return self._version(last) if last else None
 
     def _current_versions(self) -> list[_Version]:
-        """The last version that replaced the whole table, and those after it."""
+        """The last version that replaced the whole table, and those after it, without runs of earlier appends."""
         latest = self._latest()
         versions = [latest] if latest else []
         while versions and not versions[-1].whole:
-            versions.append(self._version(versions[-1].number - 1))
+            versions.append(self._version(versions[-1].appended_to or versions[-1].number - 1))
         return versions[::-1]
 
     def _location(self, folder: str) -> str:
@@ -241,7 +299,7 @@ class Table:
     def _current_partitions(self, versions: list[_Version]) -> dict[str, str]:
         folders: dict[str, str] = {}
         for version in versions:
-            if version.folder:
+            if version.folder and not version.appended_to:
                 folders.update(self._partition_folders(version.folder))
         return folders
 

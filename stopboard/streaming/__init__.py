@@ -2,5 +2,5 @@
 
 Loads can land days late, and none of their rows may be dropped. A watermark could therefore never clear Spark's
 state store, which would grow with the whole history. So the jobs that have state keep it where it can grow:
-each micro-batch is reduced first and then merged into a stored table, touching only the partitions that it concerns.
+each micro-batch is reduced first and then appended to a stored table, and a view merges those changes on reading.
 """

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stopboard.functions.times import MINUTE
 from stopboard.operators.execution import lookup, union_all
-from stopboard.storage.merge import in_partitions, partition_values, upsert
+from stopboard.storage.merge import MergedTable, in_partitions, in_range_of, partition_values
+from stopboard.storage.scratch import scratch_space
 from stopboard.storage.store import MART, WAREHOUSE, Store
 from stopboard.streaming import runner
 from stopboard.warehouse.departures import KEY, delay, in_sighting_order, sightings
@@ -18,12 +19,24 @@ from stopboard.warehouse.departures import KEY, delay, in_sighting_order, sighti
 LATEST = "latest_departures"
 OBSERVATIONS = "distinct_observations"
 ALERTS = "delay_alerts"
-_RECOVERIES = "alert_recoveries"
+RECOVERIES = "alert_recoveries"
 
 ALERT_AFTER_S = 5 * MINUTE
 
 _SHOWN = ("scheduled", "expected", "state")
 
+_NEWEST = """
+    SELECT site_id, departure_id, last.*, n_sightings, CAST(last.seen_at AS DATE) AS seen_date
+    FROM (SELECT site_id, departure_id, max((seen_at, row_id, scheduled, expected, state)) AS last,
+                 sum(n_sightings) AS n_sightings
+          FROM {log} GROUP BY departure_id, site_id)"""
+
+# Whatever cleared an alert would also have cleared it had it been raised earlier, so both times only move back.
+_EARLIEST = """
+    SELECT site_id, departure_id, min(raised) AS raised, min(cleared_at) AS cleared_at, min(site_name) AS site_name,
+           min(raised_date) AS raised_date
+    FROM {log} GROUP BY departure_id, site_id"""
+
 
 def track_latest(store: Store, raw: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep `warehouse.latest_departures` at the newest sighting of each departure."""
@@ -31,15 +44,10 @@ def track_latest(store: Store, raw: DataFrame, every: str | None = None) -> Stre
 
 
 def merge_latest(store: Store, batch: DataFrame, batch_id: int) -> None:
-    def newest(rows: DataFrame) -> DataFrame:
-        merged = rows.groupBy(*KEY).agg(
-            F.max(in_sighting_order(*_SHOWN)).alias("last"), F.sum("n_sightings").alias("n_sightings")
-        )
-        return merged.selectExpr(*KEY, "last.*", "n_sightings", "CAST(last.seen_at AS DATE) AS seen_date")
-
-    table = store.table(WAREHOUSE, LATEST)
-    if not runner.is_applied(table, batch_id):
-        upsert(table, newest(batch.withColumn("n_sightings", F.lit(1))), KEY, newest, "seen_date", {"step": batch_id})
+    table = MergedTable(store, WAREHOUSE, LATEST, _NEWEST, "seen_date", "departure_id")
+    if not runner.is_applied(table.log, batch_id):
+        newest = batch.sparkSession.sql(_NEWEST, log=batch.withColumn("n_sightings", F.lit(1)))
+        table.upsert(newest, {"step": batch_id})
 
 
 def track_observations(store: Store, raw: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -68,30 +76,31 @@ def track_alerts(store: Store, raw: DataFrame, sites: DataFrame, every: str | No
 def merge_alerts(store: Store, sites: DataFrame, batch: DataFrame, batch_id: int) -> None:
     """A row that comes late can move an alert back, and a sighting that arrived long ago may then clear it.
 
-    So sightings that could clear an alert are kept by date. Only those from the batch's first date on are read,
-    since an alert that the batch does not move can only be cleared by the batch's own rows. Storing them twice
-    after a stop does no harm, because only the earliest counts.
+    So sightings that could clear an alert are kept, by date and in order of their ids. They are read only for the
+    alerts that a batch raises or moves, since any other can only be cleared by the batch's own rows.
     """
-    alerts, recoveries = store.table(MART, ALERTS), store.table(WAREHOUSE, _RECOVERIES)
-    if runner.is_applied(alerts, batch_id):
+    alerts = MergedTable(store, MART, ALERTS, _EARLIEST, "raised_date", "departure_id")
+    if runner.is_applied(alerts.log, batch_id):
         return
-    is_bad, seen_date = F.col("delay_s") > ALERT_AFTER_S, F.col("seen_at").cast("date")
-    recoveries.append(batch.where(~is_bad).select(*KEY, "seen_at", "row_id", seen_date.alias("seen_date")), "seen_date")
-
-    candidates = [batch.where(is_bad).select(*KEY, in_sighting_order("delay_s").alias("raised"))]
-    if alerts.exists():
-        candidates.append(alerts.read().join(batch.select(*KEY).distinct(), KEY, "left_semi").select(*KEY, "raised"))
-    raised = union_all(candidates).groupBy(*KEY).agg(F.min("raised").alias("raised"))
-    recent = recoveries.read().where(F.col("seen_date") >= batch.agg(F.min(seen_date)).first()[0])
-    clearing = lookup(recent, raised, KEY).where("(seen_at, row_id) > (raised.seen_at, raised.row_id)")
-    changes = _earliest(union_all([raised, clearing.selectExpr(*KEY, "seen_at AS cleared_at")]))
-    named = changes.join(sites.select("site_id", "site_name"), "site_id", "left")
-    upsert(alerts, named, KEY, _earliest, "raised_date", {"step": batch_id})
-
-
-def _earliest(alerts: DataFrame) -> DataFrame:
-    merged = alerts.groupBy(*KEY).agg(*(F.min(name).alias(name) for name in alerts.columns if name not in KEY))
-    return merged.withColumn("raised_date", F.col("raised.seen_at").cast("date"))
+    recoveries, is_bad = store.table(WAREHOUSE, RECOVERIES), F.col("delay_s") > ALERT_AFTER_S
+    clearing = batch.where(~is_bad).selectExpr(*KEY[::-1], "seen_at", "row_id", "CAST(seen_at AS DATE) AS seen_date")
+    runner.append_once(recoveries, clearing.sortWithinPartitions("seen_date", "departure_id"), "seen_date", batch_id)
+
+    known = [batch.where(is_bad).select(*KEY, in_sighting_order("delay_s").alias("raised"), F.lit(True).alias("is_new"))]
+    if alerts.log.exists():
+        stored = alerts.log.read().where(in_range_of(batch, "departure_id"))
+        known.append(stored.join(batch, KEY, "left_semi").selectExpr(*KEY, "raised", "false AS is_new"))
+    with scratch_space(store.spark) as keep:
+        first = union_all(known).groupBy(*KEY).agg(F.expr("min((raised, is_new)) AS first"))
+        raised = keep(first.selectExpr(*KEY, "first.*", "CAST(first.raised.seen_at AS DATE) AS raised_date"))
+        since, *ids = raised.where("is_new").selectExpr("min(raised_date)", "min(departure_id)", "max(departure_id)").first()
+        if since:
+            earlier = recoveries.read().where((F.col("seen_date") >= since) & F.col("departure_id").between(*ids))
+            clearing = clearing.unionByName(earlier)
+        cleared_at = "min(IF((seen_at, row_id) > (raised.seen_at, raised.row_id), seen_at, NULL)) AS cleared_at"
+        cleared = clearing.join(raised, KEY).groupBy(*KEY).agg(F.expr(cleared_at))
+        changes = raised.join(cleared, KEY, "left").where("is_new OR cleared_at IS NOT NULL").drop("is_new")
+        alerts.upsert(changes.join(sites.select("site_id", "site_name"), "site_id", "left"), {"step": batch_id})
 
 
 def current_alerts(store: Store) -> DataFrame:

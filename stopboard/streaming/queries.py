@@ -123,4 +123,4 @@ def stream_unanswered_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     asked = in_deliveries(landed.requests(spark, sf_dir), "requested_at")
     store = _replay(requests.track_requests, asked, in_deliveries(responses, "fetched_at"))
     requests.settle_requests(store)
-    return store.read(WAREHOUSE, requests.OUTCOMES).drop(runner.STEP)
+    return store.read(WAREHOUSE, requests.OUTCOMES).drop("last_event_at", "request_date")

@@ -10,15 +10,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stopboard.functions.times import MINUTE, milliseconds_between, seconds
 from stopboard.operators.execution import union_all
+from stopboard.storage.merge import MergedTable, in_range_of
 from stopboard.storage.scratch import scratch_space
 from stopboard.storage.store import WAREHOUSE, Store
 from stopboard.streaming import runner
 
 OUTCOMES = "request_outcomes"
 UNPAIRED = "unpaired_requests"
+OVERDUE = "overdue_requests"
 
 ANSWER_WITHIN_S = MINUTE
 
+_STILL_WAITING = f"SELECT DISTINCT * FROM {{log}} ANTI JOIN {{warehouse}}.{OUTCOMES} USING (request_id)"
+
+# The stream's clock is the latest time in any row that it has seen.
+_PAST_THEIR_TIME = f"""
+    WITH times AS (
+        SELECT coalesce(request.requested_at, response.fetched_at) AS time FROM {{warehouse}}.{UNPAIRED}
+        UNION ALL SELECT last_event_at FROM {{warehouse}}.{OUTCOMES}
+    )
+    SELECT request_id, request.* FROM {{warehouse}}.{UNPAIRED}
+    WHERE request.requested_at + INTERVAL {ANSWER_WITHIN_S} SECONDS < (SELECT max(time) FROM times)"""
+
 
 def halves(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Both inputs as one, in which a row has either a `request` or a `response`."""
@@ -31,31 +44,44 @@ def halves(requests: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def track_requests(store: Store, requests: DataFrame, responses: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append a request's outcome to `warehouse.request_outcomes` as soon as it and its response have both arrived."""
+    """Append a request's outcome to `warehouse.request_outcomes` as soon as it and its response have both arrived.
+
+    Meanwhile `warehouse.overdue_requests` shows those whose time is up. That is provisional, since a response that
+    came in time may still land late.
+    """
     return runner.start(store, OUTCOMES, halves(requests, responses), partial(pair_up, store), every)
 
 
+def _unpaired(store: Store) -> MergedTable:
+    return MergedTable(store, WAREHOUSE, UNPAIRED, _STILL_WAITING, "event_date", "request_id")
+
+
 def pair_up(store: Store, batch: DataFrame, batch_id: int) -> None:
-    """Only halves that still wait for the other are kept as state. Outcomes use even steps, and settling odd ones."""
-    state = store.table(WAREHOUSE, UNPAIRED)
-    if runner.is_applied(state, batch_id):
-        return
-    known = batch.unionByName(state.read()) if state.exists() else batch
-    is_paired = F.expr("request IS NOT NULL AND response IS NOT NULL")
-    with scratch_space(store.spark) as keep:
-        merged = keep(
-            known.groupBy("request_id").agg(F.max("request").alias("request"), F.max("response").alias("response"))
-        )
-        runner.append_once(store.table(WAREHOUSE, OUTCOMES), _outcomes(merged.where(is_paired)), 2 * batch_id)
-        state.replace(merged.where(~is_paired), progress={"step": batch_id})
+    """Only halves that still wait for the other are added to the state. Outcomes use even steps, settling odd ones."""
+    state, outcomes = _unpaired(store), store.table(WAREHOUSE, OUTCOMES)
+    if not runner.is_applied(state.log, batch_id):
+        known, nearby = batch.withColumn("is_stored", F.lit(False)), in_range_of(batch, "request_id")
+        if state.log.exists():
+            waiting = state.log.read().where(nearby).join(batch, "request_id", "left_semi")
+            known = union_all([known, waiting.withColumn("is_stored", F.lit(True))])
+            known = known.join(outcomes.read().where(nearby), "request_id", "left_anti")
+        is_paired = F.expr("request IS NOT NULL AND response IS NOT NULL")
+        event_date = "CAST(coalesce(request.requested_at, response.fetched_at) AS DATE) AS event_date"
+        with scratch_space(store.spark) as keep:
+            parts = (F.max(name).alias(name) for name in ("request", "response", "is_stored"))
+            merged = keep(known.groupBy("request_id").agg(*parts))
+            runner.append_once(outcomes, _outcomes(merged.where(is_paired)), "request_date", 2 * batch_id)
+            new_halves = merged.where(~is_paired & ~F.col("is_stored")).selectExpr(*batch.columns, event_date)
+            state.upsert(new_halves, {"step": batch_id})
+    if not store.table(WAREHOUSE, OVERDUE).exists():
+        store.save_view(WAREHOUSE, OVERDUE, _PAST_THEIR_TIME)
 
 
 def settle_requests(store: Store) -> None:
     """At the end of the input, record the requests that are still open as unanswered."""
-    state = store.table(WAREHOUSE, UNPAIRED)
+    state, outcomes = _unpaired(store), store.table(WAREHOUSE, OUTCOMES)
     still_open = state.read().where("request IS NOT NULL")
-    runner.append_once(store.table(WAREHOUSE, OUTCOMES), _outcomes(still_open), 2 * runner.last_step(state) + 1)
-    state.replace(state.read().where("false"))
+    runner.append_once(outcomes, _outcomes(still_open), "request_date", 2 * runner.last_step(state.log) + 1)
 
 
 def _outcomes(pairs: DataFrame) -> DataFrame:
@@ -68,4 +94,6 @@ def _outcomes(pairs: DataFrame) -> DataFrame:
         F.col("response").isNotNull().alias("answered"),
         "response.status",
         milliseconds_between("request.requested_at", "response.fetched_at").alias("wait_ms"),
+        F.greatest(asked, "response.fetched_at").alias("last_event_at"),
+        asked.cast("date").alias("request_date"),
     )

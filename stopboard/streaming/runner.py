@@ -10,14 +10,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stopboard.storage.store import Store
 from stopboard.storage.table import Table
 
-STEP = "_step"
-
 
 def _writer(store: Store, name: str, stream: DataFrame, every: str | None) -> DataStreamWriter:
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -66,7 +63,7 @@ def is_applied(table: Table, step: int) -> bool:
     return True
 
 
-def append_once(table: Table, rows: DataFrame, step: int) -> None:
-    """Add `rows` as the partition of a step, whole or not at all. Steps only rise, and a repeated one is ignored."""
+def append_once(table: Table, rows: DataFrame, day: str, step: int) -> None:
+    """Add `rows` to the partitions of their `day`, whole or not at all. Steps only rise, and a repeat is ignored."""
     if not is_applied(table, step):
-        table.replace_partitions(rows.withColumn(STEP, F.lit(step).cast("long")), STEP, progress={"step": step})
+        table.append_with_progress(rows, day, {"step": step})

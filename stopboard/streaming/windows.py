@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from stopboard.functions.times import HOUR, MINUTE, period_number, period_start, seconds, start_of_period
 from stopboard.operators.execution import run_together
 from stopboard.operators.ordered import label_sessions
-from stopboard.storage.merge import in_partitions, partition_values, upsert
+from stopboard.storage.merge import MergedTable, in_partitions, partition_values
 from stopboard.storage.scratch import scratch_space
-from stopboard.storage.store import MART, WAREHOUSE, Store
+from stopboard.storage.store import INGEST_DATE, MART, WAREHOUSE, Store, with_ingest_date
 from stopboard.storage.table import Table
 from stopboard.streaming import runner
 from stopboard.warehouse.departures import delay, is_cancelled, is_late
@@ -29,6 +29,12 @@ SLIDE_S = 5 * MINUTE
 HOURS_KEPT_OPEN = 2
 SESSION_GAP_S = 15 * MINUTE
 
+_ADDED_UP = """
+    SELECT window_start, transport_mode, sum(n_rows) AS n_rows, sum(n_cancelled) AS n_cancelled, sum(n_late) AS n_late,
+           sum(n_delays) AS n_delays, sum(total_delay_s) AS total_delay_s,
+           try_divide(sum(total_delay_s), sum(n_delays)) AS mean_delay_s, window_date
+    FROM {log} GROUP BY window_date, window_start, transport_mode"""
+
 
 def track_delay_windows(store: Store, raw: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep `mart.delay_windows`: rows, cancellations and delays per mode in sliding quarter hours."""
@@ -40,8 +46,8 @@ def track_delay_windows(store: Store, raw: DataFrame, every: str | None = None)
 
 def merge_delay_windows(store: Store, batch: DataFrame, batch_id: int) -> None:
     """Rows are summed per slide first, so it is those sums that are copied into three windows, and not the rows."""
-    table, keys = store.table(MART, DELAY_WINDOWS), ["window_date", "window_start", "transport_mode"]
-    if runner.is_applied(table, batch_id):
+    table = MergedTable(store, MART, DELAY_WINDOWS, _ADDED_UP, "window_date", "window_start")
+    if runner.is_applied(table.log, batch_id):
         return
     sums = {
         "n_rows": F.count("*"),
@@ -50,11 +56,6 @@ def merge_delay_windows(store: Store, batch: DataFrame, batch_id: int) -> None:
         "n_delays": F.count("delay_s"),
         "total_delay_s": F.sum("delay_s"),
     }
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sums))
-        return totals.withColumn("mean_delay_s", F.try_divide("total_delay_s", "n_delays"))
-
     starts = F.array(*(F.col("slide") - seconds(back) for back in range(0, WINDOW_S, SLIDE_S)))
     windows = (
         batch.groupBy(period_start("_ingested_at", SLIDE_S).alias("slide"), "transport_mode")
@@ -62,7 +63,7 @@ def merge_delay_windows(store: Store, batch: DataFrame, batch_id: int) -> None:
         .withColumn("window_start", F.explode(starts))
         .withColumn("window_date", F.col("window_start").cast("date"))
     )
-    upsert(table, add_up(windows), keys, add_up, "window_date", {"step": batch_id})
+    table.upsert(batch.sparkSession.sql(_ADDED_UP, log=windows), {"step": batch_id})
 
 
 def track_closed_hours(store: Store, raw: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -80,6 +81,7 @@ def close_hours(store: Store, batch: DataFrame, batch_id: int) -> None:
         return
     first_open = state.progress().get("first_open", 0)
     is_too_late = F.col("_ingested_at") < start_of_period(first_open, HOUR)
+    too_late = with_ingest_date(batch.where(is_too_late))
     counted = batch.where(~is_too_late).select(
         period_start("_ingested_at", HOUR).alias("hour_start"),
         F.col("line__transport_mode").alias("transport_mode"),
@@ -94,7 +96,7 @@ def close_hours(store: Store, batch: DataFrame, batch_id: int) -> None:
             [
                 partial(keep, totals),
                 batch.agg(F.max(period_number("_ingested_at", HOUR))).first,
-                partial(runner.append_once, store.table(WAREHOUSE, LATE_ROWS), batch.where(is_too_late), batch_id),
+                partial(runner.append_once, store.table(WAREHOUSE, LATE_ROWS), too_late, INGEST_DATE, batch_id),
             ],
         )
         first_open = max(first_open, (newest or 0) - HOURS_KEPT_OPEN)
@@ -112,7 +114,8 @@ def close_remaining_hours(store: Store) -> None:
 
 def _publish_before(store: Store, counts: DataFrame, first_open: int) -> None:
     closed = counts.where(period_number("hour_start", HOUR) < first_open)
-    runner.append_once(store.table(MART, CLOSED_HOURS), closed, first_open)
+    dated = closed.withColumn("hour_date", F.col("hour_start").cast("date"))
+    runner.append_once(store.table(MART, CLOSED_HOURS), dated, "hour_date", first_open)
 
 
 def _keep_from(state: Table, counts: DataFrame, first_open: int, batch_id: int) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stopboard.sources import landed
 from stopboard.storage import maintenance, scratch
-from stopboard.storage.merge import upsert
+from stopboard.storage.merge import MergedTable, fold_all
 from stopboard.storage.store import INGEST_DATE, MART, STAGING, Store
 from stopboard.storage.table import Table
 from tests.rows import frame, values
@@ -123,18 +123,52 @@ def test_bad_names_are_refused(store, layer, name):
         store.table(layer, name)
 
 
-def test_an_upsert_moves_a_key_between_partitions_and_skips_the_rest(store, dated):
-    def newest(rows):
-        return rows.groupBy("n").agg(F.max("day").alias("day"))
+def test_an_upsert_rewrites_nothing_and_folding_changes_no_result(store, dated):
+    table = MergedTable(store, MART, "t", "SELECT n, max(day) AS day FROM {log} GROUP BY n", "day", "n")
+    table.upsert(dated((1, MONDAY), (2, TUESDAY)))
+    first_files = set(table.log.read().inputFiles())
+    table.upsert(dated((2, WEDNESDAY), (3, WEDNESDAY)), {"step": 1})
+    with pytest.raises(Exception, match="broken model"):
+        table.upsert(failing(dated((1, WEDNESDAY))), {"step": 2})
+    expected = [(1, MONDAY), (2, WEDNESDAY), (3, WEDNESDAY)]
+    assert values(table.read()) == expected and first_files < set(table.log.read().inputFiles())
+    fold_all(store)
+    assert values(table.log.read()) == values(in_new_catalog(store).read(MART, "t")) == expected
+    assert table.log.progress() == {"step": 1}
+
 
+def test_an_append_with_progress_that_stops_half_way_is_completed_on_opening(store, dated, monkeypatch):
     table = store.table(MART, "t")
-    upsert(table, dated((1, MONDAY), (2, TUESDAY)), ["n"], newest, "day")
-    monday_files = table.read().where(F.col("day") == MONDAY).select("_metadata.file_path").collect()
-    upsert(table, dated((2, WEDNESDAY), (3, WEDNESDAY)), ["n"], newest, "day")
-    with pytest.raises(Exception, match="broken model"):
-        upsert(table, dated((1, WEDNESDAY)), ["n"], failing, "day")
-    assert values(table.read()) == [(1, MONDAY), (2, WEDNESDAY), (3, WEDNESDAY)]
-    assert table.read().where(F.col("day") == MONDAY).select("_metadata.file_path").collect() == monday_files
+    table.replace(dated((1, MONDAY)), "day")
+    table.replace_partitions(dated((2, TUESDAY)), "day")
+    table.append_with_progress(dated((3, TUESDAY), (4, None)), "day", {"step": 1})
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Table, "_add_partitions", lambda *arguments: 1 / 0)
+        table.append_with_progress(dated((5, TUESDAY), (6, WEDNESDAY)), "day", {"step": 2})
+    for reopened in (in_new_catalog(store), Store(store.spark, store.root, store.prefix)):
+        assert values(reopened.read(MART, "t"), "n") == [1, 2, 3, 4, 5, 6]
+
+
+def test_a_prefix_that_belongs_to_another_folder_is_refused(spark, store, dated, tmp_path):
+    store.save(MART, "t", dated((1, MONDAY)))
+    other = Store(spark, str(tmp_path / "another 100% store"), f"other_{store.prefix}")
+    other.table(MART, "t").append(dated((2, MONDAY)))
+    with pytest.raises(ValueError, match="another prefix"):
+        Store(spark, other.root, store.prefix)
+    assert [values(opened.read(MART, "t"), "n") for opened in (store, other)] == [[1], [2]]
+
+
+def test_views_and_links_come_back_in_a_new_catalog_in_any_order(store, dated):
+    dated((1, MONDAY)).write.parquet(f"{store.root}/elsewhere")
+    store.link(STAGING, "z", f"{store.root}/elsewhere", "n BIGINT, day DATE")
+    store.save(STAGING, "b", dated((9, MONDAY)))
+    store.save_view(STAGING, "b", "SELECT n + 1 AS n FROM {staging}.z")
+    store.save_view(STAGING, "a", "SELECT n + 1 AS n FROM {staging}.b")
+    store.save_view(MART, "t", "SELECT 0 AS n")
+    store.save(MART, "t", dated((4, MONDAY)))
+    store.forget()
+    assert not any(table.exists() for table in store.tables())
+    assert [values(table.read(), "n") for table in in_new_catalog(store).tables()] == [[3], [2], [1], [4]]
 
 
 def test_compaction_changes_no_row_and_splits_large_dates(spark, store, odd_dir):
@@ -156,7 +190,7 @@ def test_compaction_keeps_the_old_files_if_the_counts_differ(spark, store, odd_d
     table.append(landed.raw(spark, odd_dir))
     files, count = table.read().inputFiles(), maintenance.files_per_date
     monkeypatch.setattr(
-        maintenance, "files_per_date", lambda rows: count(rows).withColumn("n_rows", F.col("n_rows") + 1)
+        maintenance, "files_per_date", lambda *given: count(*given).withColumn("n_rows", F.col("n_rows") + 1)
     )
     with pytest.raises(RuntimeError, match="keeps its old files"):
         maintenance.compact(table)

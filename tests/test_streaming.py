@@ -4,6 +4,7 @@ from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from stopboard.sources import landed
 from stopboard.sources.departure_feed import RECORD_SCHEMA
 from stopboard.storage.store import MART, STAGING, WAREHOUSE, Store
 from stopboard.storage.table import Table
-from stopboard.streaming import duckdb_sql, ingest, queries, requests, runner, windows
+from stopboard.streaming import departures, duckdb_sql, ingest, queries, requests, runner, windows
 from stopboard.streaming.landing import DELIVERY, Landing
+from stopboard.warehouse.departures import sightings
 from tests.comparison import assert_matches_sql
 from tests.rows import at, board, frame, raw, responses, sighting, values
 
@@ -98,9 +100,9 @@ def test_a_late_poll_joins_two_sessions_across_midnight(spark, store):
 
 
 def test_only_unpaired_halves_are_kept_and_settling_ends_them(spark, store):
-    def batch(asked, answered):
+    def batch(asked, answered, minute=0):
         sent = frame(
-            spark, landed.COLUMNS["site_requests"], [{"request_id": number, "requested_at": at(0)} for number in asked]
+            spark, landed.COLUMNS["site_requests"], [{"request_id": n, "requested_at": at(minute)} for n in asked]
         )
         return requests.halves(
             sent, responses(spark, *({"request_id": number, "fetched_at": at(0.5)} for number in answered))
@@ -108,11 +110,25 @@ def test_only_unpaired_halves_are_kept_and_settling_ends_them(spark, store):
 
     requests.pair_up(store, batch([1, 3], [1, 2]), 0)
     assert values(store.read(WAREHOUSE, requests.UNPAIRED), "request_id") == [2, 3]
-    requests.pair_up(store, batch([2], []), 1)
+    requests.pair_up(store, batch([2], [1], 0), 1)
+    assert values(store.read(WAREHOUSE, requests.UNPAIRED), "request_id") == [3]
+    assert store.read(WAREHOUSE, requests.OVERDUE).isEmpty()
+    requests.pair_up(store, batch([4], [], 1.01), 2)
+    assert values(store.read(WAREHOUSE, requests.OVERDUE), "request_id") == [3]
     requests.settle_requests(store)
     requests.settle_requests(store)
     assert values(store.read(WAREHOUSE, requests.OUTCOMES), "request_id", "answered", "wait_ms") == [
         (1, True, 30_000),
         (2, True, 30_000),
         (3, False, None),
+        (4, False, None),
     ]
+
+
+def test_twenty_equal_batches_write_twenty_times_the_rows_into_one_partition(spark, store):
+    for batch_id in range(20):
+        rows = raw(spark, *(sighting(batch_id, departure_id=5 * batch_id + number) for number in range(10)))
+        departures.merge_latest(store, sightings(rows, "scheduled", "expected", "state"), batch_id)
+    files = list(Path(urlparse(store.root).path).rglob("*.parquet"))
+    assert sum(pq.read_metadata(file).num_rows for file in files) == 200 and len({file.parent for file in files}) == 1
+    assert values(store.read(WAREHOUSE, departures.LATEST), "count(*)", "sum(n_sightings)") == [(105, 200)]
