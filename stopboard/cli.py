@@ -14,26 +14,38 @@ from stopboard.learning import outlook, training
 from stopboard.monitoring import history
 from stopboard.plans import ingest, layers, project
 from stopboard.session import build_session
-from stopboard.sources import landed, record_files, service
-from stopboard.sources.departure_feed import RECORD_SCHEMA, STAMPED_RECORD_SCHEMA, departure_fault
-from stopboard.storage import maintenance
-from stopboard.storage.store import LAYERS, STAGING, Store
-from stopboard.streaming import departures, runner, windows
-from stopboard.streaming import ingest as streaming
+from stopboard.sources import landed, service
+from stopboard.sources.departure_feed import departure_fault
+from stopboard.storage import maintenance, merge
+from stopboard.storage.store import LAYERS, MART, STAGING, WAREHOUSE, Store
+from stopboard.streaming import departures, requests, runner, windows
 from stopboard.streaming.landing import Landing
-from stopboard.warehouse.departures import latest
+from stopboard.warehouse.departures import IS_STAMPED, latest
 
 _ROWS_SHOWN = 50
 _BYTES_PER_BATCH = 64 * 2**30
+_APPENDED_BY_STREAMS = (
+    (MART, windows.CLOSED_HOURS),
+    (WAREHOUSE, windows.LATE_ROWS),
+    (WAREHOUSE, requests.OUTCOMES),
+    (WAREHOUSE, departures.OBSERVATIONS),
+    (WAREHOUSE, departures.RECOVERIES),
+)
 
 
 def _feed(options: argparse.Namespace) -> ingest.Feed:
-    return replace(project.FEED, table=options.table, record_fault=departure_fault if options.quarantine else None)
+    open_paths = [tuple(path.split(".")) for path in options.open]
+    record_fault = departure_fault if options.quarantine else None
+    return replace(project.feed_into(options.table), record_fault=record_fault, open_paths=open_paths)
 
 
-def _stored_or_empty(store: Store, name: str) -> DataFrame:
+def _stored_or_empty(store: Store, name: str, like: str | None = None) -> DataFrame:
     table = store.table(STAGING, name)
-    return table.read() if table.exists() else store.spark.createDataFrame([], landed.COLUMNS[name])
+    return table.read() if table.exists() else store.spark.createDataFrame([], landed.COLUMNS[like or name])
+
+
+def _notices(store: Store, options: argparse.Namespace) -> DataFrame:
+    return _stored_or_empty(store, project.notices_table(_feed(options)), like=project.notices_table())
 
 
 def _show_loads(report: DataFrame) -> int:
@@ -58,9 +70,7 @@ def load(store: Store, options: argparse.Namespace) -> int:
 def stream(store: Store, options: argparse.Namespace) -> int:
     """Append the departures of the response files that have landed since the last run."""
     responses = Landing(store.spark, options.landing, landed.COLUMNS["site_responses"]).stream(_BYTES_PER_BATCH)
-    runner.wait(streaming.ingest_responses(store, responses, RECORD_SCHEMA, every=options.every))
-    table = store.table(STAGING, streaming.TABLE)
-    print(f"{table.name} holds {table.read().count()} rows")
+    runner.wait(ingest.ingest_stream(store, responses, _feed(options), options.every))
     return 0
 
 
@@ -80,15 +90,15 @@ def live(store: Store, options: argparse.Namespace) -> int:
 
 
 def backfill(store: Store, options: argparse.Namespace) -> int:
-    """Append extracted records from JSON-lines files, and keep the unreadable lines apart."""
-    records, rejected = store.table(STAGING, "departures_backfill"), store.table(STAGING, "rejected_lines")
-    record_files.load_record_files(options.folder, STAMPED_RECORD_SCHEMA, records, rejected)
+    """Append extracted records from the JSON-lines files that are new, and quarantine the unreadable lines."""
+    report = ingest.ingest_files(store, options.folder, _feed(options))
+    report.select("file_name", "n_bad", "row_counts").orderBy("file_name").show(_ROWS_SHOWN, False)
     return 0
 
 
 def adopt(store: Store, options: argparse.Namespace) -> int:
     """Take over a raw history that was stored elsewhere, with its notices and its ledger."""
-    project.adopt_history(store, options.folder)
+    project.adopt_history(store, options.folder, _feed(options))
     return 0
 
 
@@ -101,16 +111,17 @@ def sites(store: Store, options: argparse.Namespace) -> int:
 
 def build(store: Store, options: argparse.Namespace) -> int:
     """Build the staging views, the warehouse and the marts."""
-    reports = project.report_models(store) if options.reports else []
+    core = project.core_models(_feed(options))
+    reports = project.report_models(store, _feed(options)) if options.reports else []
     network = project.NETWORK_MODELS if options.network else []
-    print("built", ", ".join(layers.build_layers(store, [*project.CORE_MODELS, *reports, *network])))
+    print("built", ", ".join(layers.build_layers(store, [*core, *reports, *network])))
     return 0
 
 
 def learn(store: Store, options: argparse.Namespace) -> int:
     """Train the delay forecast, the cancellation risk and the site clusters on the finished loads."""
-    raw = ingest.finished_rows(store)
-    pairs = outlook.examples(raw, _stored_or_empty(store, project.NOTICES_TABLE))
+    raw = ingest.finished_rows(store, _feed(options)).where(IS_STAMPED)
+    pairs = outlook.examples(raw, _notices(store, options))
     training.delay_forecast(store, pairs)
     training.cancellation_risk(store, pairs)
     training.site_clusters(store, latest(raw, "scheduled", "expected"))
@@ -119,8 +130,8 @@ def learn(store: Store, options: argparse.Namespace) -> int:
 
 def test(store: Store, options: argparse.Namespace) -> int:
     """Run the data tests on the raw tables, and store the failing rows."""
-    raw, ledger = store.read(STAGING, project.FEED.table), store.read(STAGING, project.FEED.ledger)
-    notices = _stored_or_empty(store, project.NOTICES_TABLE)
+    raw, ledger = store.read(STAGING, options.table), store.read(STAGING, _feed(options).ledger)
+    notices = _notices(store, options)
     found = history.quality_failures(raw, notices, ledger, _stored_or_empty(store, project.SITES_TABLE))
     failures = store.save(STAGING, "quality_failures", found)
     history.quality_summary(failures, raw, notices).orderBy("test_name").show(truncate=False)
@@ -128,15 +139,16 @@ def test(store: Store, options: argparse.Namespace) -> int:
 
 
 def tidy(store: Store, options: argparse.Namespace) -> int:
-    """Purge unfinished loads, compact the raw tables, and print the folders that are no longer in use."""
-    tables = store.family(STAGING, options.table)
-    maintenance.purge_unfinished(tables, store.read(STAGING, ingest.Feed(options.table).ledger))
-    for table in tables.values():
-        maintenance.compact(table)
-    for layer in LAYERS:
-        for name in store.table_names(layer):
-            for folder in store.table(layer, name).unused_folders():
-                print(folder)
+    """Purge unfinished loads, fold and compact small files, and print the folders that are no longer in use."""
+    if tables := store.family(STAGING, options.table):
+        maintenance.purge_unfinished(tables, store.read(STAGING, _feed(options).ledger))
+    merge.fold_all(store)
+    for table in [*tables.values(), *(store.table(*name) for name in _APPENDED_BY_STREAMS)]:
+        if table.exists():
+            maintenance.compact(table)
+    for table in store.tables():
+        for folder in table.unused_folders():
+            print(folder)
     return 0
 
 
@@ -153,14 +165,21 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("stopboard", description="Ingest departure boards and build analytics tables.")
     parser.add_argument("--root", required=True, help="the folder that holds the tables")
     parser.add_argument("--prefix", default="", help="put in front of the three schema names")
+    parser.set_defaults(quarantine=False, open=[])
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
+    table = {"default": project.FEED.table, "help": "the raw table (default: %(default)s)"}
+    open_path = {"action": "append", "default": [], "metavar": "KEY.KEY", "help": "store this object in one column"}
+
     def command(run: Callable[[Store, argparse.Namespace], int]) -> Callable[..., object]:
         subparser = subparsers.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(command=run)
+        if run not in (live, sites, show):
+            subparser.add_argument("--table", **table)
+        if run in (fetch, load, stream, backfill):
+            subparser.add_argument("--open", **open_path)
         return subparser.add_argument
 
-    table = {"default": project.FEED.table, "help": "the raw table (default: %(default)s)"}
     every = {"help": "keep running, and look for files this often, such as '1 minute'"}
     quarantine = {"action": "store_true", "help": "set bad items aside instead of failing the load"}
 
@@ -169,12 +188,10 @@ def _parser() -> argparse.ArgumentParser:
     argument("sites", nargs="+", type=int, help="the site ids to ask for")
     argument("--template", default=service.PATH_TEMPLATE, help="default: %(default)s")
     argument("--parallelism", type=int, help="the most calls under way at once")
-    argument("--table", **table)
     argument("--quarantine", **quarantine)
 
     argument = command(load)
     argument("responses", help="a Parquet file or folder of responses")
-    argument("--table", **table)
     argument("--quarantine", **quarantine)
 
     argument = command(stream)
@@ -200,9 +217,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(learn)
     command(test)
-
-    argument = command(tidy)
-    argument("--table", **table)
+    command(tidy)
 
     argument = command(show)
     argument("layer", choices=LAYERS)

@@ -23,6 +23,16 @@ def by_site(departures: DataFrame) -> DataFrame:
     )
 
 
+def coverage_by_site(departures: DataFrame) -> DataFrame:
+    """Departures per site and transport mode, with the number of sightings that their figures rest on."""
+    return departures.groupBy("site_id", "transport_mode").agg(
+        F.count("*").alias("n_departures"),
+        F.sum("n_sightings").alias("n_sightings"),
+        F.count_if(is_cancelled()).alias("n_cancelled"),
+        F.count_if(is_late()).alias("n_late"),
+    )
+
+
 def cube(departures: DataFrame, sites: DataFrame) -> DataFrame:
     """Punctuality by area, mode and date with all subtotals. `rolled_up` adds 4, 2 and 1 for those left out."""
     dimensions = ["area_name", "transport_mode", "service_date"]

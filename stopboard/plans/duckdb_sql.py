@@ -106,7 +106,10 @@ NORMALIZED_COLUMNS = f"""
 
 EVOLVED_COLUMNS = f"""
     WITH {FLAT_VALUES},
-    loaded AS (SELECT record_id FROM objects EXCEPT SELECT record_id FROM flat_values WHERE clashes),
+    loaded AS (
+        SELECT record_id FROM objects
+        EXCEPT SELECT record_id FROM flat_values WHERE {_SCALAR} GROUP BY record_id, column_name HAVING count(*) > 1
+    ),
     cells AS (
         SELECT column_name, extract_date, json_type,
                if(json_type = 'long' AND extract_date = min(extract_date) OVER (PARTITION BY column_name)
@@ -159,3 +162,14 @@ FETCHED_SITE_PUNCTUALITY = f"""
         ) = 1
     )
     SELECT {_PUNCTUALITY} FROM newest GROUP BY 1, 2"""
+
+REOPENED_STORES = """
+    WITH marked AS (
+        SELECT _site_id AS site_id, _ingested_at, _load_id IN (SELECT load_id FROM load_ledger) AS finished,
+               if(_ingested_at < max(_ingested_at) OVER () - INTERVAL 72 HOURS, 'main', 'trial') AS built_in
+        FROM departures_raw
+    )
+    SELECT store_name, site_id, count(*) AS n_raw, count(*) FILTER (finished) AS n_staged,
+           max(_ingested_at) FILTER (finished) AS last_staged,
+           count(*) FILTER (finished AND built_in = store_name) AS n_mart
+    FROM (SELECT *, unnest(list_distinct(['main', built_in])) AS store_name FROM marked) GROUP BY ALL"""

@@ -1,4 +1,4 @@
-"""Ingestion: from key lists or landed responses to an append-only raw history.
+"""Ingestion: from key lists, landed responses, a stream or files of records to one append-only raw history.
 
 A load writes several tables, and Parquet has no transaction across them. So a load is entered in a ledger after
 everything else is written, and readers see only the loads that the ledger calls finished. Row ids do not change on
@@ -9,34 +9,38 @@ already stored. Any number of loads can go through one call, at the cost of the
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from stopboard.functions import json
 from stopboard.operators import responses as steps
-from stopboard.operators.execution import union_all
+from stopboard.operators.execution import lookup, union_all
 from stopboard.operators.normalize import Rules, infer_layout
+from stopboard.operators.parsing import line_fault, with_parsed
 from stopboard.plans.loading import append_records
+from stopboard.sources import record_files
 from stopboard.sources.service import Source
 from stopboard.storage.scratch import scratch_space
 from stopboard.storage.store import INGEST_DATE, STAGING, Store, with_ingest_date
+from stopboard.streaming import runner
 
 log = logging.getLogger(__name__)
 
-# Every record gets its row, and one stray fraction does not turn a column of ids into doubles.
-_RULES = Rules(widen_longs=False, keep_colliding=True)
-
 
 @dataclass(frozen=True)
 class Feed:
     """What is ingested, and where it goes.
 
     `column_types` fixes the types of columns that models rely on, by table suffix (empty for the root table); all
-    other fields are inferred.
+    other fields are inferred. A `pinned` path shares its column or table with no other spelling, and the value at each
+    of the `open_paths` is stored whole.
 
     By default one bad response fails its whole load. With `record_fault`, loads never fail, and bad responses and
     records go to a quarantine table instead. Given SQL for a parsed record, it returns SQL for its fault or null.
@@ -48,6 +52,14 @@ class Feed:
     records_key: str = steps.RECORDS_KEY
     column_types: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     record_fault: Callable[[str], str] | None = None
+    pinned: Collection[json.Path] = ()
+    open_paths: Collection[json.Path] = ()
+
+    @property
+    def rules(self) -> Rules:
+        """Every record gets its row, and one stray fraction does not turn a column of ids into doubles."""
+        paths = {"pinned": self.pinned, "open_paths": self.open_paths}
+        return Rules(widen_longs=False, keep_colliding=True, keep_shadowed=False, **paths)
 
     @property
     def ledger(self) -> str:
@@ -81,15 +93,51 @@ def ingest_responses(store: Store, responses: DataFrame, feed: Feed = Feed()) ->
         if ledger.exists():
             offered = responses.select("load_id").distinct()
             known = keep(ledger.read().select("load_id").join(offered, "load_id", "left_semi"))
-            responses = responses.join(known, "load_id", "left_anti")
-        batch = _Batch(store, feed, keep(_check_loads(responses, feed)))
-        # Even without loads, a first ingestion creates the tables and the ledger's columns.
-        if batch.n_loads or not ledger.exists() or "ingestion_id" not in ledger.read().columns:
-            tables = batch.append(keep(_items(batch.accepted_once(responses), feed)))
-            ledger.append(batch.report(tables))
-    if batch.n_failed:
-        log.warning("%d of %d loads failed; see %s", batch.n_failed, batch.n_loads, ledger.name)
-    return ledger.read().where(F.col("ingestion_id") == batch.ingestion_id)
+            if not known.isEmpty():
+                responses = responses.join(known, "load_id", "left_anti")
+        # This is the only pass over the bodies. Loads are then judged by the verdicts alone.
+        opened = keep(_open(responses, feed, split_mixed=feed.record_fault is not None))
+        batch = _Batch(store, feed, keep(_sum_up_loads(opened, feed, may_fail=not feed.record_fault)))
+        accepted = opened.join(keep(_left_out(opened, batch.loads)), "response_no", "left_anti")
+        items = steps.judge_items(accepted, feed.record_fault) if feed.record_fault else steps.explode_records(accepted)
+        return batch.finish(keep(_stamped(items, feed)))
+
+
+def ingest_stream(store: Store, responses: DataFrame, feed: Feed = Feed(), every: str | None = None) -> StreamingQuery:
+    """Store each micro-batch of a stream of response files as one load, exactly once across restarts.
+
+    Every landed row counts, copies too. A bad response stops nothing, and goes to the quarantine with its verdict.
+    """
+    placed = responses.selectExpr("*", "xxhash64(_metadata.file_path) AS file_no", "_metadata.row_index AS row_no")
+    return runner.start(store, feed.ledger, placed, partial(_ingest_micro_batch, store, feed), every)
+
+
+def ingest_files(store: Store, folder: str, feed: Feed = Feed()) -> DataFrame:
+    """Store each JSON-lines file in `folder` that the ledger does not name yet as one load; return the new entries.
+
+    The records were stamped when they were extracted. Lines that are no JSON objects go to the quarantine. After a
+    stop, the same files are loaded under new ids, and what the stop left behind stays invisible until it is purged.
+    """
+    ledger = store.table(feed.layer, feed.ledger)
+    stamps = {f"_{feed.key}": "long", steps.INGESTED_AT: "timestamp_ntz"}
+    load_id = F.concat(F.lit(f"file-{uuid4().hex[:8]}-"), F.md5("file_name"))
+    with scratch_space(store.spark) as keep:
+        files = keep(record_files.files_not_in(ledger, "file_name", folder))
+        lines = with_parsed(record_files.read_lines(files, folder), "line").withColumns(
+            {
+                **{name: F.expr(json.scalar("parsed", [name], kind)) for name, kind in stamps.items()},
+                "reason": F.expr(line_fault("parsed")),
+                "load_id": load_id,
+                "line_no": F.monotonically_increasing_id(),
+            }
+        )
+        dated = with_ingest_date(steps.add_lineage(lines, ["line_no"]))
+        items = keep(dated.selectExpr("_row_id", "_load_id", *stamps, INGEST_DATE, "line AS record", "reason"))
+        totals = items.groupBy(F.col("_load_id").alias("load_id")).agg(
+            F.count("reason").alias("n_bad"), *_date_range(INGEST_DATE)
+        )
+        loads = files.select(load_id.alias("load_id"), "file_name", F.lit("loaded").alias("outcome"))
+        return _Batch(store, feed, keep(loads.join(totals, "load_id", "left"))).finish(items)
 
 
 def rows_loaded(table: str) -> Column:
@@ -108,11 +156,30 @@ def finished_rows(store: Store, feed: Feed = Feed(), table: str | None = None) -
     return store.read(feed.layer, table or feed.table).join(finished, "_load_id", "left_semi")
 
 
-def _check_loads(responses: DataFrame, feed: Feed) -> DataFrame:
-    """One row per load. Bodies are judged where they are read, and only the verdicts are shuffled."""
+def _ingest_micro_batch(store: Store, feed: Feed, responses: DataFrame, batch_id: int) -> None:
+    ledger, load_id = store.table(feed.layer, feed.ledger), F.lit(f"stream-{batch_id:012}")
+    if ledger.exists() and not ledger.read().where(F.col("load_id") == load_id).isEmpty():
+        return
+    with scratch_space(store.spark) as keep:
+        opened = keep(_open(responses.withColumn("load_id", load_id), feed))
+        items = steps.explode_records(opened).withColumn("reason", F.nullif("verdict", F.lit("ok")))
+        batch = _Batch(store, feed, keep(_sum_up_loads(opened, feed, may_fail=False)))
+        batch.finish(_stamped(items, feed, "file_no", "row_no"))
+
+
+def _open(responses: DataFrame, feed: Feed, *, split_mixed: bool = False) -> DataFrame:
+    opened = steps.open_responses(responses, feed.records_key, split_mixed=split_mixed)
+    return opened.withColumn("response_no", F.monotonically_increasing_id())
+
+
+def _date_range(date: str) -> tuple[Column, Column]:
+    return F.min(date).alias("first_date"), F.max(date).alias("last_date")
+
+
+def _sum_up_loads(opened: DataFrame, feed: Feed, *, may_fail: bool) -> DataFrame:
+    """One row per load, with its `outcome`."""
     verdicts = (
-        steps.validate_responses(responses, feed.records_key)
-        .withColumn("verdict", F.when(F.col(feed.key).isNull(), "null_key").otherwise(F.col("verdict")))
+        opened.withColumn("verdict", F.when(F.col(feed.key).isNull(), "null_key").otherwise(F.col("verdict")))
         .groupBy("load_id", "request_id", feed.key, "verdict", F.col("fetched_at").cast("date").alias("date"))
         .agg(F.expr("count(*) - 1 AS n_copies"))
     )
@@ -124,21 +191,30 @@ def _check_loads(responses: DataFrame, feed: Feed) -> DataFrame:
         F.count(bad_request).alias("n_bad"),
         F.min(bad_request).alias("first_bad_request"),
         F.min_by("verdict", bad_request).alias("cause"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
+        *_date_range("date"),
     )
-    return loads.withColumn("outcome", F.expr("'loaded'" if feed.record_fault else "IF(n_bad = 0, 'loaded', 'failed')"))
+    return loads.withColumn("outcome", F.expr("IF(n_bad = 0, 'loaded', 'failed')" if may_fail else "'loaded'"))
 
 
-def _items(responses: DataFrame, feed: Feed) -> DataFrame:
-    """The stamped records. With a quarantine there is also a row per bad response, and each has a `reason` or null."""
-    if feed.record_fault:
-        items, about = steps.judge_items(responses, feed.record_fault, feed.records_key), ["list_pos", "reason"]
-    else:
-        items, about = steps.explode_records(steps.extract_records(responses, feed.records_key)), []
-    stamped = with_ingest_date(steps.add_lineage(steps.stamp_ingested_at(steps.tag_source(items, feed.key))))
+def _left_out(opened: DataFrame, loads: DataFrame) -> DataFrame:
+    """The `response_no` of the responses of failed loads, and of all but the first copy of any other."""
+    keys = opened.select("response_no", "load_id", "request_id")
+    copied = (
+        keys.groupBy("load_id", "request_id")
+        .agg(F.min("response_no").alias("first_no"), F.count("*").alias("n"))
+        .where("n > 1")
+    )
+    repeats = lookup(keys, copied, ["load_id", "request_id"]).where("response_no > first_no")
+    failed = keys.join(loads.where("outcome = 'failed'"), "load_id", "left_semi")
+    return union_all(rows.select("response_no") for rows in (repeats, failed))
+
+
+def _stamped(items: DataFrame, feed: Feed, *copy: str) -> DataFrame:
+    """Each `record` with its metadata, and its `reason` if it has one. The `copy` columns tell repeats apart."""
+    tagged = steps.stamp_ingested_at(steps.tag_source(items, feed.key))
+    stamped = with_ingest_date(steps.add_lineage(tagged, ["request_id", "list_pos", *copy]))
     metadata = ("_row_id", "_load_id", "request_id AS _request_id", f"_{feed.key}", steps.INGESTED_AT, INGEST_DATE)
-    return stamped.selectExpr(*metadata, "record", *about)
+    return stamped.selectExpr(*metadata, "record", *(["list_pos", "reason"] if "reason" in items.columns else []))
 
 
 class _Batch:
@@ -151,25 +227,29 @@ class _Batch:
         self.n_loads, self.n_failed, *self._dates = totals.first()
         self._accepted = loads.where("outcome = 'loaded'")
 
-    def accepted_once(self, responses: DataFrame) -> DataFrame:
-        """The responses of accepted loads, without copies. Bodies are only shuffled for the loads that have copies."""
-        plain = responses.join(self._accepted.where("n_copies = 0"), "load_id", "left_semi")
-        with_copies = responses.join(self._accepted.where("n_copies > 0"), "load_id", "left_semi")
-        return plain.unionByName(with_copies.dropDuplicates(["request_id"]))
+    def finish(self, items: DataFrame) -> DataFrame:
+        """Store the items, those with a `reason` in the quarantine, and then the ledger entries, which are returned."""
+        ledger = self.store.table(self.feed.layer, self.feed.ledger)
+        # Even without loads, a first ingestion creates the tables and the ledger's columns.
+        if self.n_loads or not ledger.exists() or not set(self.loads.columns) <= set(ledger.read().columns):
+            ledger.append(self._report(self._append(items)))
+        if self.n_failed:
+            log.warning("%d of %d loads failed; see %s", self.n_failed, self.n_loads, ledger.name)
+        return ledger.read().where(F.col("ingestion_id") == self.ingestion_id)
 
-    def append(self, items: DataFrame) -> list[str]:
+    def _append(self, items: DataFrame) -> list[str]:
         """Write the items that are not stored yet, and name the tables that hold any."""
         feed, tables = self.feed, []
-        if feed.record_fault:
+        if "reason" in items.columns:
             rejected = items.where("reason IS NOT NULL").withColumnRenamed("record", "content")
             self._append_missing(feed.quarantine, rejected)
             tables.append(feed.quarantine)
             items = items.where("reason IS NULL").drop("list_pos", "reason")
-        layout = infer_layout(items, _RULES)
+        layout = infer_layout(items, feed.rules)
         options = {"layer": feed.layer, "declared": feed.column_types, "append": self._append_missing}
         return tables + append_records(self.store, items, feed.table, layout, **options)
 
-    def report(self, tables: Sequence[str]) -> DataFrame:
+    def _report(self, tables: Sequence[str]) -> DataFrame:
         """The ledger entries, with row counts taken from the tables as they are stored."""
         stored = union_all(self._stored(name).selectExpr("_load_id AS load_id", f"'{name}' AS name") for name in tables)
         entries = ", ".join(f"'{name}', count_if(name = '{name}')" for name in tables)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -10,9 +11,11 @@ from stopboard.learning import causes
 from stopboard.marts import information, punctuality, service, summaries
 from stopboard.monitoring import history
 from stopboard.network import incidents, reach, structure
+from stopboard.operators.columns import declared_paths
 from stopboard.plans.ingest import Feed
 from stopboard.plans.layers import Model
 from stopboard.sources import landed
+from stopboard.sources.departure_feed import RECORD_SCHEMA
 from stopboard.storage.store import INGEST_DATE, MART, STAGING, WAREHOUSE, Store, with_ingest_date
 from stopboard.warehouse import boards, departures, dimensions, journeys, notices
 
@@ -34,33 +37,56 @@ _DEPARTURE_TYPES = {
 }
 _NOTICE_TYPES = {"level": "long", "message": "string"}
 
-FEED = Feed(column_types={"": _DEPARTURE_TYPES, "__notices": _NOTICE_TYPES})
-NOTICES_TABLE = f"{FEED.table}__notices"
-SITES_TABLE = "transit_sites"
-
-_OF_FINISHED_LOADS = f"WHERE _load_id IN (SELECT load_id FROM {{staging}}.{FEED.ledger} WHERE finished_at IS NOT NULL)"
-
-STAGED_DEPARTURES = Model(
-    "stg_departures",
-    STAGING,
-    f"SELECT *, CAST(expected - scheduled AS BIGINT) AS delay_s FROM {{staging}}.{FEED.table} {_OF_FINISHED_LOADS}",
+FEED = Feed(
+    column_types={"": _DEPARTURE_TYPES, "__notices": _NOTICE_TYPES}, pinned=frozenset(declared_paths(RECORD_SCHEMA))
 )
-STAGED_NOTICES = Model("stg_notices", STAGING, f"SELECT * FROM {{staging}}.{NOTICES_TABLE} {_OF_FINISHED_LOADS}")
+SITES_TABLE = "transit_sites"
 
-_RAW = (STAGING, STAGED_DEPARTURES.name)
-_NOTICES = (STAGING, STAGED_NOTICES.name)
+_STAGED = (STAGING, "stg_departures")
+_RAW = (STAGING, "stg_sightings")
+_NOTICES = (STAGING, "stg_notices")
 _SITES = (STAGING, SITES_TABLE)
 _FACTS = (WAREHOUSE, "departure_facts")
+_RECONCILED = (WAREHOUSE, "reconciled_departures")
+
+
+def feed_into(table: str) -> Feed:
+    """The departures feed, with `table` as its raw table."""
+    return replace(FEED, table=table)
+
+
+def notices_table(feed: Feed = FEED) -> str:
+    return f"{feed.table}__notices"
+
+
+def finished_view(name: str, feed: Feed, table: str, columns: str = "*") -> Model:
+    """A staging view of the rows of one of a feed's tables that belong to finished loads."""
+    finished = f"SELECT load_id FROM {{staging}}.{feed.ledger} WHERE finished_at IS NOT NULL"
+    return Model(name, STAGING, f"SELECT {columns} FROM {{staging}}.{table} WHERE _load_id IN ({finished})")
+
+
+def staged_departures(feed: Feed = FEED) -> Model:
+    return finished_view(_STAGED[1], feed, feed.table, "*, CAST(expected - scheduled AS BIGINT) AS delay_s")
 
 
 def _model(layer: str, name: str, build: Callable[..., DataFrame], *inputs: tuple[str, str]) -> Model:
     return Model(name, layer, lambda store: build(*(store.read(*table) for table in inputs)))
 
 
-CORE_MODELS = (
-    STAGED_DEPARTURES,
-    _model(*_FACTS, departures.facts, _RAW),
-    _model(MART, "site_punctuality", punctuality.by_site, _FACTS),
+def core_models(feed: Feed = FEED) -> list[Model]:
+    """From the feed's raw table to punctuality per site. Backfilled rows without a site or a time are no sightings."""
+    return [
+        staged_departures(feed),
+        Model(_RAW[1], STAGING, f"SELECT * FROM {{staging}}.{_STAGED[1]} WHERE {departures.IS_STAMPED}"),
+        _model(*_FACTS, departures.facts, _RAW),
+        _model(MART, "site_punctuality", punctuality.by_site, _FACTS),
+    ]
+
+
+# For a raw table that several feeds fill, in which row ids say nothing about which sighting is the later.
+RECONCILED_MODELS = (
+    _model(*_RECONCILED, departures.reconciled, _STAGED),
+    _model(MART, "site_coverage", punctuality.coverage_by_site, _RECONCILED),
 )
 
 _REPORT_MODELS = (
@@ -83,10 +109,9 @@ _REPORT_MODELS = (
     _model(MART, "cancellation_warning", information.cancellation_warning, _RAW),
     _model(MART, "vanished_departures", information.vanished_departures, _RAW),
     _model(MART, "platform_changes", information.platform_changes, _RAW),
-    _model(MART, "load_lateness", history.load_lateness, _RAW, (STAGING, FEED.ledger)),
+    *RECONCILED_MODELS,
 )
 _MODELS_WITH_NOTICES = (
-    STAGED_NOTICES,
     _model(WAREHOUSE, "notice_episodes", notices.episodes, _NOTICES, _RAW),
     _model(MART, "notice_impact", information.notice_impact, _RAW, _NOTICES),
     _model(MART, "notice_causes", causes.delays_by_cause, _NOTICES, _RAW),
@@ -108,7 +133,7 @@ NETWORK_MODELS = (
 )
 
 
-def adopt_history(store: Store, folder: str) -> None:
+def adopt_history(store: Store, folder: str, feed: Feed = FEED) -> None:
     """Append the landed raw history in `folder` to the store, with its notices and, last, its ledger.
 
     Rows that the store already has are skipped, so this can be run again after a stop.
@@ -117,16 +142,21 @@ def adopt_history(store: Store, folder: str) -> None:
     dates = raw.selectExpr("_row_id AS _parent_id", INGEST_DATE)
     children = landed.notices(store.spark, folder).join(dates, "_parent_id", "left").hint("rebalance", INGEST_DATE)
     for name, rows, key, partition_by in (
-        (FEED.table, raw, "_row_id", INGEST_DATE),
-        (NOTICES_TABLE, children, "_row_id", INGEST_DATE),
-        (FEED.ledger, landed.ledger(store.spark, folder), "load_id", None),
+        (feed.table, raw, "_row_id", INGEST_DATE),
+        (notices_table(feed), children, "_row_id", INGEST_DATE),
+        (feed.ledger, landed.ledger(store.spark, folder), "load_id", None),
     ):
         table = store.table(STAGING, name)
         table.append(rows.join(table.read(), key, "left_anti") if table.exists() else rows, partition_by)
 
 
-def report_models(store: Store) -> list[Model]:
-    """The models on top of `CORE_MODELS`, without those that need notices or a site catalogue that the store lacks."""
-    optional = {NOTICES_TABLE: _MODELS_WITH_NOTICES, SITES_TABLE: _MODELS_WITH_SITES}
+def report_models(store: Store, feed: Feed = FEED) -> list[Model]:
+    """The models on top of `core_models`, without those that need notices or a site catalogue that the store lacks."""
+    children = notices_table(feed)
+    optional = {
+        children: [finished_view(_NOTICES[1], feed, children), *_MODELS_WITH_NOTICES],
+        SITES_TABLE: _MODELS_WITH_SITES,
+    }
     available = (models for table, models in optional.items() if store.table(STAGING, table).exists())
-    return [*_REPORT_MODELS, *(model for models in available for model in models)]
+    lateness = _model(MART, "load_lateness", history.load_lateness, _RAW, (STAGING, feed.ledger))
+    return [*_REPORT_MODELS, lateness, *(model for models in available for model in models)]

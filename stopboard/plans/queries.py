@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopboard.operators.columns import typed_columns
-from stopboard.operators.execution import union_all
+from stopboard.operators.execution import run_together, union_all
 from stopboard.operators.normalize import Rules
 from stopboard.operators.parsing import object_records
 from stopboard.plans import ingest as ingestion
 from stopboard.plans import layers, loading, project
-from stopboard.plans.ingest import Feed
 from stopboard.sources import landed
 from stopboard.sources.departure_feed import departure_fault
 from stopboard.sources.service import recorded_source
+from stopboard.storage.scratch import SMALL_ROW_GROUPS
 from stopboard.storage.store import INGEST_DATE, MART, STAGING, Store, with_ingest_date
+from stopboard.streaming import runner
+from stopboard.streaming.landing import Landing
 
 _RAW_TABLE = project.FEED.table
+_INFERRED_FEED = replace(project.FEED, column_types={})
 
 
 def _link(store: Store, sf_dir: str, landed_name: str, name: str) -> None:
@@ -25,9 +32,8 @@ def _link(store: Store, sf_dir: str, landed_name: str, name: str) -> None:
 
 
 def _ingest_key_lists(store: Store, sf_dir: str) -> DataFrame:
-    return ingestion.ingest(
-        store, landed.requests(store.spark, sf_dir), recorded_source(landed.responses(store.spark, sf_dir))
-    )
+    source = recorded_source(landed.responses(store.spark, sf_dir))
+    return ingestion.ingest(store, landed.requests(store.spark, sf_dir), source, _INFERRED_FEED)
 
 
 def ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -42,7 +48,7 @@ def ingest_departures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run every key list against the recorded service, with no declared schema, and read the raw table back."""
     store = Store.fresh(spark)
     _ingest_key_lists(store, sf_dir)
-    raw, notices = store.read(STAGING, _RAW_TABLE), store.table(STAGING, project.NOTICES_TABLE)
+    raw, notices = store.read(STAGING, _RAW_TABLE), store.table(STAGING, project.notices_table())
     wanted = {
         "departure_id": "long",
         "scheduled": "timestamp_ntz",
@@ -63,7 +69,9 @@ def append_to_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     store = Store.fresh(spark)
     store.save(STAGING, _RAW_TABLE, with_ingest_date(landed.raw(spark, sf_dir)), INGEST_DATE)
     responses = landed.responses(spark, sf_dir)
-    reports = [ingestion.ingest_responses(store, ingestion.under_new_load_ids(responses)) for _ in range(2)]
+    reports = [
+        ingestion.ingest_responses(store, ingestion.under_new_load_ids(responses), _INFERRED_FEED) for _ in range(2)
+    ]
     loads = union_all(
         report.selectExpr("load_id AS _load_id", f"{number} AS ingestion") for number, report in enumerate(reports, 1)
     )
@@ -83,7 +91,7 @@ def append_to_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def load_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ingest the responses, and read from the ledger what became of each load."""
-    return ingestion.ingest_responses(Store.fresh(spark), landed.responses(spark, sf_dir)).select(
+    return ingestion.ingest_responses(Store.fresh(spark), landed.responses(spark, sf_dir), _INFERRED_FEED).select(
         "load_id",
         "outcome",
         "n_responses",
@@ -91,13 +99,13 @@ def load_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         "n_bad",
         "first_bad_request",
         ingestion.rows_loaded(_RAW_TABLE).alias("n_departure_rows"),
-        ingestion.rows_loaded(project.NOTICES_TABLE).alias("n_notice_rows"),
+        ingestion.rows_loaded(project.notices_table()).alias("n_notice_rows"),
     )
 
 
 def ingest_with_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ingest every usable departure and quarantine the rest; count per site what went where, from the two tables."""
-    store, feed = Store.fresh(spark), Feed(record_fault=departure_fault)
+    store, feed = Store.fresh(spark), replace(_INFERRED_FEED, record_fault=departure_fault)
     ingestion.ingest_responses(store, landed.responses(spark, sf_dir), feed)
     items = union_all(
         store.read(STAGING, table).selectExpr("_site_id AS site_id", f"{outcome} AS outcome", "_request_id")
@@ -112,7 +120,11 @@ def normalize_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the extracted records into relational tables, and list the columns that were stored."""
     store = Store.fresh(spark)
     tables = loading.load_lines(store, landed.record_lines(spark, sf_dir), "records")
-    return loading.describe_columns({name: store.read(STAGING, name) for name in tables}).drop("n_nulls")
+    lineage = dict.fromkeys(tables, loading.LINEAGE_COLUMNS) | {"records": loading.ROOT_LINEAGE}
+    return union_all(
+        loading.describe_columns(store.read(STAGING, name), added).selectExpr(f"'{name}' AS table_name", "*")
+        for name, added in lineage.items()
+    ).select("table_name", "column_name", "data_type", "n_values")
 
 
 def evolve_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -121,13 +133,12 @@ def evolve_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     records = object_records(landed.record_lines(spark, sf_dir)).selectExpr(
         "record", f"CAST(extracted_at AS DATE) AS {INGEST_DATE}"
     )
-    added_on = loading.append_daily(store, records, "records", Rules(child_tables=False, type_timestamps=False))
-    dates = F.map_from_arrays(
-        F.lit(list(added_on)).cast("array<string>"), F.lit(list(added_on.values())).cast("array<date>")
-    )
-    columns = loading.describe_columns({"records": store.read(STAGING, "records")})
-    return columns.select(
-        "column_name", "data_type", dates[F.col("column_name")].alias("added_on"), "n_values", "n_nulls"
+    rules = Rules(child_tables=False, type_timestamps=False, only_scalars_collide=True)
+    added_on = loading.append_daily(store, records, "records", rules)
+    dates = pa.table({"stored_name": list(added_on), "added_on": pa.array(added_on.values(), pa.date32())})
+    columns = loading.describe_columns(store.read(STAGING, "records"), [INGEST_DATE])
+    return columns.join(spark.createDataFrame(dates), "stored_name").select(
+        "column_name", "data_type", "added_on", "n_values", "n_nulls"
     )
 
 
@@ -148,20 +159,20 @@ def materialize_view(spark: SparkSession, sf_dir: str) -> DataFrame:
     _link(store, sf_dir, "departures_raw", _RAW_TABLE)
     ledger = store.table(STAGING, project.FEED.ledger)
     ledger.append(finished.where("false"))
-    layers.materialize_view(store, project.STAGED_DEPARTURES)
+    layers.materialize_view(store, project.staged_departures())
     ledger.append(finished)
-    by_site = store.read(STAGING, project.STAGED_DEPARTURES.name).groupBy(F.col("_site_id").alias("site_id"))
+    by_site = store.read(STAGING, project.staged_departures().name).groupBy(F.col("_site_id").alias("site_id"))
     return by_site.agg(F.count("*").alias("n_rows"), F.max("delay_s").alias("max_delay_s"))
 
 
 def materialize_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Build a SQL model of sightings per line and state twice. The second build replaces the rows of the first."""
+    """Build a SQL model of sightings per line, and then a revision that adds the state, which replaces it."""
     store = Store.fresh(spark)
     _link(store, sf_dir, "departures_raw", _RAW_TABLE)
-    query = f"SELECT line__id AS line_id, state, count(*) AS n_sightings FROM {{staging}}.{_RAW_TABLE} GROUP BY ALL"
-    model = layers.Model("line_states", MART, query)
-    layers.materialize_table(store, model)
-    return layers.materialize_table(store, model)
+    for keys in ("line__id AS line_id", "line__id AS line_id, state"):
+        query = f"SELECT {keys}, count(*) AS n_sightings FROM {{staging}}.{_RAW_TABLE} GROUP BY ALL"
+        layers.materialize_table(store, layers.Model("line_states", MART, query))
+    return store.read(MART, "line_states")
 
 
 def build_layers(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -169,11 +180,61 @@ def build_layers(spark: SparkSession, sf_dir: str) -> DataFrame:
     store = Store.fresh(spark)
     _link(store, sf_dir, "departures_raw", _RAW_TABLE)
     _link(store, sf_dir, "load_ledger", project.FEED.ledger)
-    return layers.build_layers(store, project.CORE_MODELS)["site_punctuality"]
+    return layers.build_layers(store, project.core_models())["site_punctuality"]
 
 
 def ingest_to_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """From an empty store: ingest the responses, build the layers, and return the punctuality mart."""
     store = Store.fresh(spark)
     ingestion.ingest_responses(store, landed.responses(spark, sf_dir), project.FEED)
-    return layers.build_layers(store, project.CORE_MODELS)["site_punctuality"]
+    return layers.build_layers(store, project.core_models())["site_punctuality"]
+
+
+def reopen_stores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Keep the last 72 hours in a trial store beside the main one, reopen both from their folders, and promote them.
+
+    Per store and site, the raw table and the staging view show the promoted rows, and the mart is as it was built.
+    """
+    raw, ledger = with_ingest_date(landed.raw(spark, sf_dir)), landed.ledger(spark, sf_dir)
+    is_old = F.col("_ingested_at") < raw.selectExpr("max(_ingested_at) - INTERVAL 72 HOURS").scalar()
+    view = project.staged_departures()
+    mart = layers.Model("site_rows", MART, f"SELECT _site_id, count(*) AS n FROM {{staging}}.{view.name} GROUP BY ALL")
+
+    def build_and_forget(rows: DataFrame) -> tuple[str, str]:
+        store = Store.fresh(spark)
+        store.table(STAGING, _RAW_TABLE).append(rows, INGEST_DATE)
+        store.table(STAGING, project.FEED.ledger).append(ledger)
+        layers.build_layers(store, [view, mart])
+        store.forget()
+        return store.root, store.prefix
+
+    places = run_together(spark, (partial(build_and_forget, raw.where(part)) for part in (is_old, ~is_old)))
+    main, trial = (Store(spark, *place) for place in places)
+    main.table(STAGING, _RAW_TABLE).append(trial.read(STAGING, _RAW_TABLE))
+    counted = union_all(
+        store.read(layer, name).selectExpr(f"'{store_name}' AS store_name", "_site_id AS site_id", value)
+        for store_name, store in (("main", main), ("trial", trial))
+        for layer, name, value in (
+            (STAGING, _RAW_TABLE, "true AS is_raw"),
+            (STAGING, view.name, "_ingested_at AS staged_at"),
+            (MART, mart.name, "n"),
+        )
+    )
+    return counted.groupBy("store_name", "site_id").agg(
+        F.count("is_raw").alias("n_raw"),
+        F.count("staged_at").alias("n_staged"),
+        F.max("staged_at").alias("last_staged"),
+        F.expr("coalesce(sum(n), 0) AS n_mart"),
+    )
+
+
+def mart_from_all_sources(responses: DataFrame, record_folder: str, table: str) -> DataFrame:
+    """Fill one raw `table` by a batch run, a stream and a backfill, rerun the last two, and build the mart."""
+    store, feed = Store.fresh(responses.sparkSession), project.feed_into(table)
+    landing = Landing(store.spark, f"{store.root}/landing", responses.schema)
+    responses.write.options(**SMALL_ROW_GROUPS).parquet(landing.folder)
+    ingestion.ingest_responses(store, responses, feed)
+    for _ in range(2):
+        runner.wait(ingestion.ingest_stream(store, landing.stream(), feed))
+        ingestion.ingest_files(store, record_folder, feed)
+    return layers.build_layers(store, [project.staged_departures(feed), *project.RECONCILED_MODELS])["site_coverage"]

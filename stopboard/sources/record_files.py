@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,9 +18,26 @@ from stopboard.storage.table import Table
 DATE_COLUMN = "extract_date"
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-blank lines of plain or compressed files under `folder/extract_date=YYYY-MM-DD/`, with date and file."""
-    text = spark.read.text(folder, lineSep="\n").where(F.col("value").rlike(r"\S"))
+def files_not_in(table: Table, column: str, folder: str) -> DataFrame:
+    """The `path` and `file_name` of the files under `folder` that `column` of `table` does not name. None is opened."""
+    files = table.spark.read.format("binaryFile").load(folder).selectExpr("path", "_metadata.file_path AS file_name")
+    return _not_in(files, table, column)
+
+
+def _not_in(rows: DataFrame, table: Table, column: str) -> DataFrame:
+    if not table.exists() or column not in table.read().columns:
+        return rows
+    return rows.join(table.read().selectExpr(f"{column} AS file_name").distinct(), "file_name", "left_anti")
+
+
+def read_lines(files: DataFrame, folder: str) -> DataFrame:
+    """The non-blank lines of plain or compressed `files` in `folder/extract_date=YYYY-MM-DD/`, with date and file."""
+    spark = files.sparkSession
+    # Spark plans any scan from the list of its files, and takes each path for a pattern.
+    paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for (path,) in files.select("path").collect()]
+    if not paths:
+        return spark.sql(f"SELECT '' AS line, DATE(NULL) AS {DATE_COLUMN}, '' AS file_name LIMIT 0")
+    text = spark.read.option("basePath", folder).text(paths, lineSep="\n").where(F.col("value").rlike(r"\S"))
     date = DATE_COLUMN if DATE_COLUMN in text.columns else "NULL"
     return text.selectExpr(
         "value AS line", f"CAST({date} AS DATE) AS {DATE_COLUMN}", "_metadata.file_path AS file_name"
@@ -30,12 +49,15 @@ def load_record_files(folder: str, schema: StructType, records: Table, rejected:
 
     A field of another type than declared becomes null. Lines that are no JSON objects go to `rejected`, unchanged.
     Spark's JSON source is not used because it coerces types, and reads a line that holds an array as many records.
+
+    Each table takes the lines of a file once, so this can be run again, for new files or after a stop.
     """
-    lines = with_parsed(read_lines(records.spark, folder), "line")
+    lines = with_parsed(read_lines(files_not_in(records, "_file_name", folder), folder), "line")
     fields = ", ".join(f"{sql} AS {identifier(name)}" for name, sql in declared_columns("parsed", schema).items())
     sorted_out = lines.selectExpr(
-        DATE_COLUMN, f"struct({fields}) AS record", f"IF({json.is_object('parsed')}, NULL, (file_name, line)) AS reject"
+        DATE_COLUMN, "file_name", f"struct({fields}) AS record", f"IF({json.is_object('parsed')}, NULL, line) AS line"
     )
     with cached(sorted_out):
-        records.append(sorted_out.where("reject IS NULL").select("record.*", DATE_COLUMN), DATE_COLUMN)
-        rejected.append(sorted_out.where("reject IS NOT NULL").select("reject.*", DATE_COLUMN))
+        rejected.append(_not_in(sorted_out.where("line IS NOT NULL").drop("record"), rejected, "file_name"))
+        objects = sorted_out.where("line IS NULL").selectExpr("record.*", "file_name AS _file_name", DATE_COLUMN)
+        records.append(objects, DATE_COLUMN)

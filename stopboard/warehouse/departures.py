@@ -16,6 +16,9 @@ from stopboard.operators.ordered import Series, collapse_runs
 
 KEY = ["site_id", "departure_id"]
 
+# Only a backfill can store a row without these, since it takes them from the record.
+IS_STAMPED = "_site_id IS NOT NULL AND _ingested_at IS NOT NULL"
+
 STATES = ("EXPECTED", "ATSTOP", "CANCELLED", "UNTRACKED")
 MODES = ("BUS", "METRO", "TRAM", "TRAIN", "SHIP")
 CROWDING = ("EMPTY", "LOW", "MEDIUM", "HIGH", "FULL")
@@ -111,6 +114,18 @@ def facts(raw: DataFrame) -> DataFrame:
     return latest(raw, *attributes).select(*KEY, *attributes, "delay_s", "first_seen", "last_seen", "n_sightings")
 
 
+def reconciled(raw: DataFrame) -> DataFrame:
+    """One row per departure of a known site. Sightings at one time are ranked by content, whichever feed stored them."""
+    shown = ("expected", "scheduled", "state", "transport_mode")
+    return (
+        sightings(raw.where("_site_id IS NOT NULL"), *shown)
+        .groupBy(*KEY)
+        .agg(F.max(F.struct("seen_at", *shown)).alias("last"), F.count("*").alias("n_sightings"))
+        .select(*KEY, "last.*", "n_sightings")
+        .withColumn("delay_s", delay())
+    )
+
+
 def versions(raw: DataFrame) -> DataFrame:
     """The change history of each departure's prediction, state and platform, with the time each version held."""
     tracked = ("expected", "state", "platform")

@@ -52,6 +52,7 @@ EQUIVALENT_SQL = {
     plans.materialize_view: plans_sql.FINISHED_ROWS_BY_SITE,
     plans.materialize_table: plans_sql.LINE_STATES,
     plans.build_layers: plans_sql.STORED_SITE_PUNCTUALITY,
+    plans.reopen_stores: plans_sql.REOPENED_STORES,
     plans.ingest_to_mart: plans_sql.FETCHED_SITE_PUNCTUALITY,
     storage.purge_unfinished_loads: storage_sql.PURGE_REPORT,
     monitoring.failed_request_recovery: monitoring_sql.FAILED_REQUESTS,

@@ -36,11 +36,25 @@ def test_fetch_asks_for_each_site(run, store, monkeypatch):
     ]
 
 
-def test_stream_takes_each_file_once(run, spark, store):
+def test_every_way_in_leads_through_a_table_of_any_name_to_the_mart(run, spark, store, tmp_path):
+    def built_after(*command):
+        assert run(*command, "--table", "mine") == run("build", "--table", "mine") == 0
+        return values(store.read(MART, "site_punctuality"), "site_id", "n_departures")
+
+    (tmp_path / "extract_date=2025-03-17").mkdir()
+    (tmp_path / "extract_date=2025-03-17" / "a.jsonl").write_text(
+        '{"departureId": 0, "_site_id": 9, "_ingested_at": "2025-03-17T08:00:00"}\n{"departureId": 0}'
+    )
+    assert built_after("backfill", str(tmp_path)) == built_after("backfill", str(tmp_path)) == [(9, 1)]
     for number in (1, 2):
         responses(spark, board({"departureId": number})).write.parquet(f"{store.root}/landing/{number}")
-        assert run("stream", f"{store.root}/landing") == 0
-    assert values(store.read(STAGING, "departures_live"), "departure_id") == [1, 2]
+        assert built_after("stream", f"{store.root}/landing") == [(9, 1 + number)]
+    responses(spark, board({"departureId": 3, "by": {"x": 1}})).write.parquet(f"{store.root}/fetched")
+    assert built_after("load", f"{store.root}/fetched", "--open", "by") == [(9, 4)]
+    assert values(store.read(STAGING, "mine"), "departure_id", "to_json(by)") == [
+        *((number, None) for number in (0, 0, 1, 2)),
+        (3, '{"x":1}'),
+    ]
 
 
 def test_an_adopted_history_is_stored_once_and_serves_the_other_commands(run, store, odd_dir, odd_rows):
@@ -56,19 +70,12 @@ def test_an_adopted_history_is_stored_once_and_serves_the_other_commands(run, st
 
 def test_live_keeps_all_its_tables_from_one_folder(run, spark, store):
     raw(spark, sighting(0, 400), sighting(200)).write.parquet(f"{store.root}/landing")
-    assert run("live", f"{store.root}/landing") == 0
+    assert run("live", f"{store.root}/landing") == run("tidy") == 0
     assert values(store.read(MART, "delay_alerts"), "raised.delay_s", "cleared_at") == [(400, at(200))]
     assert values(store.read(MART, "closed_hours"), "hour_start") == [at(0)]
     assert values(store.read(WAREHOUSE, "latest_departures"), "n_sightings") == [2]
 
 
-def test_backfill_reads_line_files(run, store, tmp_path):
-    (tmp_path / "extract_date=2025-03-17").mkdir()
-    (tmp_path / "extract_date=2025-03-17" / "a.jsonl").write_text('{"departureId": 1, "_site_id": 9}\n')
-    assert run("backfill", str(tmp_path)) == 0
-    assert values(store.read(STAGING, "departures_backfill"), "departure_id", "_site_id") == [(1, 9)]
-
-
 def test_showing_a_missing_table_says_so(run):
     with pytest.raises(SystemExit, match="there is no .*mart.absent"):
         run("show", "mart", "absent")

@@ -1,11 +1,17 @@
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from stopboard.plans import ingest, layers, project
 from stopboard.plans.ingest import Feed, finished_rows, ingest_responses
-from stopboard.sources import service
-from stopboard.sources.departure_feed import departure_fault
+from stopboard.sources import landed, service
+from stopboard.sources.departure_feed import RECORD_SCHEMA, departure_fault
+from stopboard.storage import maintenance
 from stopboard.storage.store import STAGING, Store
 from stopboard.storage.table import Table
+from stopboard.streaming import ingest as declared
+from stopboard.streaming import runner
+from stopboard.streaming.landing import Landing
 from tests.rows import START, board, frame, responses, values
 
 RAW, NOTICES, LEDGER = "departures_raw", "departures_raw__notices", "departures_raw_ledger"
@@ -47,7 +53,7 @@ def test_a_failed_load_stores_nothing_and_is_reported_with_its_cause(spark, stor
 
 def test_no_responses_give_empty_tables_that_the_models_can_read(spark, store):
     assert ingest_responses(store, responses(spark), project.FEED).isEmpty()
-    assert layers.build_layers(store, project.CORE_MODELS)["site_punctuality"].isEmpty()
+    assert layers.build_layers(store, project.core_models())["site_punctuality"].isEmpty()
 
 
 def test_loads_in_a_ledger_from_elsewhere_are_skipped(spark, store):
@@ -142,3 +148,89 @@ def test_another_feed_needs_only_other_names(spark, store):
     answers = responses(spark, '{"docks": [{"freeBikes": 3}]}').selectExpr("* EXCEPT (site_id)", "'north' AS district")
     ingest_responses(store, answers, Feed("docks", key="district", records_key="docks"))
     assert values(store.read(STAGING, "docks"), "_district", "free_bikes") == [("north", 3)]
+
+
+def test_no_single_record_stops_a_batch_or_loses_a_value(spark, store):
+    long_key, deep = "k" * 260, {"leaf": 4}
+    for _ in range(150):
+        deep = {"a": deep}
+    extreme = board({f"key{number}": number for number in range(10_001)}, {long_key: [{"inner": [5]}]}, deep)
+    answers = responses(spark, {"load_id": "extreme", "body": extreme}, board({"departureId": 1}))
+    assert values(ingest_responses(store, answers), "outcome", f"row_counts.{RAW}") == [("loaded", 1), ("loaded", 3)]
+    found = values(finished_rows(store), f"coalesce(departure_id, key10000, {'a__' * 150}leaf)")
+    assert found == [None, 1, 4, 10_000]
+
+    family = store.family(STAGING, f"{RAW}__{long_key}")
+    maintenance.purge_unfinished(family, store.read(STAGING, LEDGER))
+    assert values(family[f"{RAW}__{long_key}__inner"].read(), "value") == [5]
+
+
+def test_pinned_paths_are_read_exactly_as_by_a_declared_schema(spark, store):
+    other_spellings = {"DepartureId": 5, "State": "CANCELLED", "line": {"ID": 7}, "Notices": [{}], "line__id": 8}
+    answers = responses(spark, board({"line": {"id": 1, "ID": 7}, "notices": [{"Level": 2}]}, *[other_spellings] * 2))
+    assert values(ingest_responses(store, answers, project.FEED), f"row_counts.{NOTICES}") == [1]
+    landing = Landing(spark, f"{store.root}/landing", answers.schema)
+    answers.write.parquet(landing.folder)
+    runner.wait(declared.ingest_responses(store, landing.stream(), RECORD_SCHEMA))
+    for table in (RAW, declared.TABLE):
+        assert values(store.read(STAGING, table), "departure_id", "state", "line__id") == [
+            *[(None, None, None)] * 2,
+            (None, None, 1),
+        ]
+    raw = store.read(STAGING, RAW)
+    assert {*values(raw, *(name for name in raw.columns if "__alt_" in name))[-1]} == {5, "CANCELLED", 7, 8}
+
+
+def test_each_body_is_read_once_even_without_broadcasts(spark, store, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf
+    def counted(body):
+        reads.add(1)
+        return body
+
+    answers = responses(spark, board(WITH_NOTICES), {"load_id": "failing", "body": "{bad"})
+    report = ingest_responses(store, answers.union(answers).withColumn("body", counted("body")))
+    assert values(report, f"row_counts.{NOTICES}") == [None, 2] and reads.value == 4
+
+
+def stop_before_the_ledger(patch):
+    def append_or_stop(table, *arguments):
+        if table.name.endswith(LEDGER):
+            raise InterruptedError
+        append(table, *arguments)
+
+    append = Table.append
+    patch.setattr(Table, "append", append_or_stop)
+
+
+def test_a_stream_fills_the_raw_table_and_its_ledger_once_across_a_stop(spark, store, monkeypatch):
+    landing = Landing(spark, f"{store.root}/landing", landed.COLUMNS["site_responses"])
+    answers = responses(spark, board(WITH_NOTICES), board({}, 1))
+    answers.union(answers).write.parquet(landing.folder)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        stop_before_the_ledger(patch)
+        runner.wait(ingest.ingest_stream(store, landing.stream()))
+    for _ in range(2):
+        runner.wait(ingest.ingest_stream(store, landing.stream()))
+    assert values(store.read(STAGING, LEDGER), "n_bad", f"row_counts.{RAW}", f"row_counts.{NOTICES}") == [(1, 2, 4)]
+    assert len(set(values(finished_rows(store), "_row_id"))) == 2
+    assert values(store.read(STAGING, Feed().quarantine), "reason") == ["bad_element"] * 2
+
+
+def test_a_backfill_takes_each_file_once_across_a_stop(store, tmp_path, monkeypatch):
+    (tmp_path / "extract_date=2025-03-17").mkdir()
+    # Made-up lines, one of them broken on purpose.
+    lines = f'{{"departureId": 1, "_site_id": 9, "_ingested_at": "{START.isoformat()}"}}\n' * 2 + "{bad\n"
+    (tmp_path / "extract_date=2025-03-17" / "a [1].jsonl").write_text(lines)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_before_the_ledger(patch)
+        ingest.ingest_files(store, str(tmp_path))
+    assert values(ingest.ingest_files(store, str(tmp_path)), "n_bad", f"row_counts.{RAW}") == [(1, 2)]
+    (tmp_path / "extract_date=2025-03-17" / "b.jsonl").write_text('{"departureId": 2, "_site_id": "9"}')
+    assert [ingest.ingest_files(store, str(tmp_path)).count() for _ in range(2)] == [1, 0]
+    assert values(finished_rows(store), "departure_id", "_site_id", "_ingested_at") == [
+        *[(1, 9, START)] * 2,
+        (2, None, None),
+    ]

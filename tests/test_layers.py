@@ -59,7 +59,7 @@ def test_the_staging_view_follows_appends_new_columns_and_the_ledger(spark, stor
     history = store.table(STAGING, project.FEED.table)
     history.append(raw(spark, sighting(0, 61)).drop("note"))
     finish("001", "001")
-    build_layers(store, [project.STAGED_DEPARTURES])
+    build_layers(store, [project.staged_departures()])
     history.append(raw(spark, sighting(5, -2, _load_id="002", note="new")))
     assert values(store.read(STAGING, "stg_departures"), "delay_s", "note") == [(61, None)]
     finish("002")

@@ -26,7 +26,9 @@ def test_objects_are_loaded_by_folder_date_and_other_lines_are_kept_unchanged(st
         path.write_bytes(gzip.compress("\n".join(lines).encode()))
 
     records, rejected = store.table(STAGING, "records"), store.table(STAGING, "rejected")
-    load_record_files(str(tmp_path), RECORD_SCHEMA, records, rejected)
+    # The first call stands for a run that stopped after the rejected lines, and the last for a needless one.
+    for target in (store.table(STAGING, "lost"), records, records):
+        load_record_files(str(tmp_path), RECORD_SCHEMA, target, rejected)
     assert records.partition_column() == "extract_date"
     assert values(records.read(), "extract_date", "departure_id", "line__id", "destination") == [
         (date(2025, 3, 17), None, None, None),
