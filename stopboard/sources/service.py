@@ -7,14 +7,16 @@ from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stopboard.operators.ordered import Series, with_running_sum
+from stopboard.storage.scratch import scratch_space
 from stopboard.storage.table import Table
 
 PATH_TEMPLATE = "/sites/{key}/departures"
 TIMEOUT_SECONDS = 10
+CALLS_PER_TASK = 2_000
 
 # Takes an address and a timeout in seconds, and gives status and body. It raises OSError if no answer comes.
 Transport = Callable[[str, float], tuple[int, str]]
@@ -25,6 +27,10 @@ Source = Callable[[DataFrame], DataFrame]
 _REQUESTS_PER_CHUNK = 65_536
 
 
+class FetchError(RuntimeError):
+    """A call crashed. The answers to the other calls of its wave have been landed."""
+
+
 def key_list(spark: SparkSession, keys: Sequence[int | None], load_id: str | None = None) -> DataFrame:
     """The requests of one new load over the sites `keys`, in list order. The load is named after the clock."""
     now = time.time_ns()
@@ -78,30 +84,29 @@ def fetch_by_key(
 ) -> DataFrame:
     """Call `transport` once for each `url`, and add `status`, `body` and `fetched_at` (the UTC clock).
 
-    Status and body are null if no answer came. At most `parallelism` calls are under way at once, by default one
-    per core. Every action on the result calls the service again, so store it before reading it.
+    Status and body are null if no answer came, and `crash` has the error if the transport failed in any other way.
+    At most `parallelism` calls are under way at once, by default one per core. Every action on the result calls the
+    service again, so store it before reading it.
     """
+    added = pa.schema(dict(status=pa.int32(), body=pa.string(), fetched_at=pa.timestamp("us"), crash=pa.string()))
+
+    def call(url: str) -> dict[str, object]:
+        try:
+            answer = dict(zip(("status", "body"), transport(url, timeout)))
+        except OSError:
+            answer = {}
+        except Exception as error:
+            answer = {"crash": f"{url}: {error!r}"}
+        return answer | {"fetched_at": datetime.now(UTC).replace(tzinfo=None)}
 
     def call_service(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Bodies are far larger than requests, so they are handed back in small batches.
         for batch in (part for whole in batches for part in pa.table(whole).to_batches(max_chunksize=256)):
-            statuses, bodies, clocks = [], [], []
-            for url in batch["url"].to_pylist():
-                try:
-                    status, body = transport(url, timeout)
-                except OSError:
-                    status, body = None, None
-                statuses.append(status)
-                bodies.append(body)
-                clocks.append(datetime.now(UTC).replace(tzinfo=None))
-            yield (
-                batch.append_column("status", pa.array(statuses, pa.int32()))
-                .append_column("body", pa.array(bodies, pa.string()))
-                .append_column("fetched_at", pa.array(clocks, pa.timestamp("us")))
-            )
+            answers = pa.RecordBatch.from_pylist(list(map(call, batch["url"].to_pylist())), added)
+            yield pa.record_batch([*batch.columns, *answers.columns], [*batch.column_names, *added.names])
 
     tasks = parallelism or requests.sparkSession.sparkContext.defaultParallelism
-    columns = f"{requests.schema.toNullable().toDDL()}, status INT, body STRING, fetched_at TIMESTAMP_NTZ"
+    columns = f"{requests.schema.toNullable().toDDL()}, status INT, body STRING, fetched_at TIMESTAMP_NTZ, crash STRING"
     return requests.repartition(tasks, "request_id").mapInArrow(call_service, columns)
 
 
@@ -113,11 +118,21 @@ def live_source(
     template: str = PATH_TEMPLATE,
     key: str = "site_id",
     parallelism: int | None = None,
+    calls_per_task: int = CALLS_PER_TASK,
 ) -> Source:
     """A source that calls the service and lands its answers in `landing` before anything reads them.
 
-    A request that already has an answer there is not sent again, so a restarted load sees the same documents.
+    Requests go out in waves of about `calls_per_task` for each task, and every wave is landed before the next starts.
+    A request that already has an answer there is not sent again, so a restart goes on where the last run stopped.
     """
+    tasks = parallelism or landing.spark.sparkContext.defaultParallelism
+
+    def land(wave: DataFrame) -> None:
+        watch = Observation()
+        answers = fetch_by_key(wave, transport or http_transport(), parallelism=tasks)
+        landing.append(answers.observe(watch, F.max("crash").alias("crash")).where("crash IS NULL").drop("crash"))
+        if crash := watch.get["crash"]:
+            raise FetchError(crash)
 
     def answer(requests: DataFrame) -> DataFrame:
         # The range lets Parquet skip the answers of all other runs.
@@ -125,7 +140,11 @@ def live_source(
         if landing.exists():
             requests = requests.join(landing.read().where(in_range), "request_id", "left_anti")
         addressed = with_url(requests, base_url, template, key)
-        landing.append(fetch_by_key(addressed, transport or http_transport(), parallelism=parallelism))
+        n_waves = max(1, -(-addressed.count() // (tasks * calls_per_task)))
+        with scratch_space(landing.spark) as keep:
+            pending = keep(addressed.withColumn("_wave", F.pmod(F.xxhash64("request_id"), F.lit(n_waves))), "_wave")
+            for wave in range(n_waves):
+                land(pending.where(F.col("_wave") == wave).drop("_wave"))
         return landing.read().where(in_range)
 
     return answer

@@ -65,6 +65,19 @@ def test_answers_are_landed_once_and_reading_them_calls_nothing(spark, store, tm
     assert values(source(service.key_list(spark, [2])), "site_id") == [2]
 
 
+@pytest.mark.parametrize("calls_per_task", [10, service.CALLS_PER_TASK])
+def test_after_a_crash_only_the_requests_without_an_answer_are_sent(spark, store, tmp_path, calls_per_task):
+    def source(transport):
+        landing = store.table(STAGING, "responses")
+        return service.live_source(landing, BASE, transport, parallelism=2, calls_per_task=calls_per_task)
+
+    keys, noting = service.key_list(spark, range(60)), noting_transport(tmp_path)
+    with pytest.raises(service.FetchError, match="sites/41/.*ZeroDivisionError"):
+        source(lambda url, timeout: 1 / 0 if "/41/" in url else noting(url, timeout))(keys)
+    assert store.read(STAGING, "responses").count() == len(list(tmp_path.iterdir())) > 0
+    assert values(source(noting)(keys), "site_id") == list(range(60)) and len(list(tmp_path.iterdir())) == 60
+
+
 def test_parallelism_bounds_the_tasks_that_call(spark, tmp_path):
     addressed = service.with_url(service.key_list(spark, range(20)), BASE)
     fetched = service.fetch_by_key(addressed, noting_transport(tmp_path), parallelism=2)
