@@ -10,24 +10,35 @@ from pyspark.sql import functions as F
 from stopboard.functions import json
 from stopboard.operators.parsing import with_parsed
 from stopboard.operators.responses import valid_records
-from stopboard.storage.merge import in_partitions, partition_values, upsert
+from stopboard.storage.merge import MergedTable, in_partitions, in_range_of, partition_values
 from stopboard.storage.scratch import scratch_space
-from stopboard.storage.store import INGEST_DATE, with_ingest_date
+from stopboard.storage.store import INGEST_DATE, WAREHOUSE, Store, with_ingest_date
 from stopboard.storage.table import Table
 from stopboard.warehouse.departures import KEY, latest
 
 _STATE = ("scheduled", "expected", "state")
 _SEEN_DATE = "seen_date"
 
+_NEWEST = """
+    SELECT site_id, departure_id, newest.scheduled, newest.expected, newest.state, newest.seen_at, newest.origin,
+           newest.seen_date
+    FROM (SELECT site_id, departure_id, max((seen_at, scheduled, expected, state, origin, seen_date)) AS newest
+          FROM {log} GROUP BY departure_id, site_id)"""
+
+
+def fact_table(store: Store, name: str = "current_departures") -> MergedTable:
+    """The table for `start_facts` and `merge_facts`, with one row per departure."""
+    return MergedTable(store, WAREHOUSE, name, _NEWEST, _SEEN_DATE, "departure_id")
+
 
 def _dated(facts: DataFrame) -> DataFrame:
     return facts.withColumn(_SEEN_DATE, F.col("seen_at").cast("date"))
 
 
-def start_facts(table: Table, raw: DataFrame) -> None:
-    """Fill a table for `merge_facts` from the raw history. It is partitioned by the date of the last sighting."""
+def start_facts(table: MergedTable, raw: DataFrame) -> None:
+    """Fill a table for `merge_facts` from the raw history."""
     facts = latest(raw, *_STATE).selectExpr(*KEY, *_STATE, "last_seen AS seen_at", "'kept' AS origin")
-    table.replace(_dated(facts).hint("rebalance", _SEEN_DATE), _SEEN_DATE)
+    table.upsert(_dated(facts))
 
 
 def fetched_facts(responses: DataFrame) -> DataFrame:
@@ -47,34 +58,33 @@ def fetched_facts(responses: DataFrame) -> DataFrame:
     return facts.select(*KEY, *(f"last.{name}" for name in (*_STATE, "seen_at")))
 
 
-def merge_facts(table: Table, fetched: DataFrame) -> None:
+def merge_facts(table: MergedTable, fetched: DataFrame) -> None:
     """Insert new departures and replace those seen strictly later; `origin` tells which. A repeat changes nothing."""
-
-    def keep_newest(rows: DataFrame) -> DataFrame:
-        newest = F.max(F.struct("seen_at", *_STATE, "origin")).alias("newest")
-        columns = (f"newest.{name}" for name in (*_STATE, "seen_at", "origin"))
-        return _dated(rows.groupBy(*KEY).agg(newest).select(*KEY, *columns))
-
-    stored = table.read().selectExpr(*KEY, "seen_at AS stored_at")
+    nearby = table.log.read().where(in_range_of(fetched, "departure_id"))
+    stored = nearby.join(fetched, KEY, "left_semi").groupBy(*KEY).agg(F.max("seen_at").alias("stored_at"))
     news = fetched.join(stored, KEY, "left").where("stored_at IS NULL OR seen_at > stored_at")
-    changes = news.selectExpr("* EXCEPT (stored_at)", "IF(stored_at IS NULL, 'inserted', 'updated') AS origin")
-    upsert(table, _dated(changes), KEY, keep_newest, _SEEN_DATE)
+    with scratch_space(fetched.sparkSession) as keep:
+        changes = keep(news.selectExpr("* EXCEPT (stored_at)", "IF(stored_at IS NULL, 'inserted', 'updated') AS origin"))
+        if not changes.isEmpty():
+            table.upsert(_dated(changes))
 
 
 def refresh_daily_lines(mart: Table, included: Table, raw: DataFrame, finished: DataFrame) -> list[date]:
     """Bring a mart of rows and departures per day and line up to date, and return the dates that were rebuilt.
 
-    `finished` has the `load_id` of every finished load, and the table `included` remembers those already counted.
+    `finished` has the ledger entries of the finished loads, and the table `included` remembers those already counted.
     Only dates on which another load has rows are rebuilt; each is stamped with the number of this build. The loads
     are noted last, so after a stop the same dates are rebuilt once more.
     """
     # Going by the partition column, where there is one, lets Spark skip the other dates.
     dated = with_ingest_date(raw).withColumnRenamed(INGEST_DATE, "ingest_date")
+    spans = [name if name in finished.columns else f"DATE(NULL) AS {name}" for name in ("first_date", "last_date")]
     with scratch_space(mart.spark) as keep:
-        loads = keep(finished.selectExpr("load_id AS _load_id").distinct())
+        loads = keep(finished.selectExpr("load_id AS _load_id", *spans).distinct())
         new_loads = keep(loads.join(included.read(), "_load_id", "left_anti")) if included.exists() else loads
-        load_dates = dated.select("_load_id", "ingest_date").distinct()
-        dates = partition_values(load_dates.join(new_loads, "_load_id"), "ingest_date")
+        if new_loads.isEmpty() and mart.exists():
+            return []
+        dates = _dates_with_rows(dated, new_loads)
         if dates or not mart.exists():
             build_no = mart.progress().get("build_no", 0) + 1
             days = (
@@ -87,6 +97,14 @@ def refresh_daily_lines(mart: Table, included: Table, raw: DataFrame, finished:
             mart.replace_partitions(
                 days.hint("rebalance", "ingest_date"), "ingest_date", progress={"build_no": build_no}
             )
-        if not new_loads.isEmpty():
-            included.append(new_loads)
+        included.append(new_loads.select("_load_id"))
     return sorted(dates)
+
+
+def _dates_with_rows(dated: DataFrame, loads: DataFrame) -> list[date]:
+    """Only files in the range of the loads' ids are searched, and only within their dates if the ledger has those."""
+    first, last, all_known = loads.selectExpr("min(first_date)", "max(last_date)", "count(first_date) = count(*)").first()
+    searched = dated.where(in_range_of(loads, "_load_id"))
+    if all_known:
+        searched = searched.where(F.col("ingest_date").between(first, last))
+    return partition_values(searched.select("_load_id", "ingest_date").distinct().join(loads, "_load_id"), "ingest_date")

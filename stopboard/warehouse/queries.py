@@ -23,13 +23,13 @@ def departure_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def merge_departure_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the facts of the raw history and merge the fetched departures into them, twice to no further effect."""
-    table = Store.fresh(spark).table(WAREHOUSE, "current_departures")
+    table = incremental.fact_table(Store.fresh(spark))
     incremental.start_facts(table, landed.raw(spark, sf_dir))
     with scratch_space(spark) as keep:
         fetched = keep(incremental.fetched_facts(landed.responses(spark, sf_dir)))
         incremental.merge_facts(table, fetched)
         incremental.merge_facts(table, fetched)
-    return table.read().drop(table.partition_column())
+    return table.read().drop("seen_date")
 
 
 def refresh_late_days(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def export_board_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def reconstruct_timetable(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the inferred timetable as `warehouse.timetable_*`, and sum it up per line, direction and kind of day."""
+    """Store the inferred timetable as `warehouse.timetable_*`, and sum it up per pattern of stops and kind of day."""
     store = Store.fresh(spark)
     tables = timetable.reconstruct(landed.raw(spark, sf_dir), landed.sites(spark, sf_dir))
     run_together(spark, (partial(store.save, WAREHOUSE, f"timetable_{name}", rows) for name, rows in tables.items()))

@@ -1,14 +1,18 @@
 """The regular timetable, inferred from polls that each saw only a part of it.
 
-1. The most completely seen journey of a route (a line in one direction) gives first running times between stops.
-2. Those place every other journey in time, even if it was seen at one stop only. All journeys together then vote
-   on the running times, which adds the stops that the first one missed.
+1. The distinct stop sequences that were seen on a route (a line in one direction) are pieced together into
+   patterns. A sequence that contradicts a pattern, or shares no stop with it, starts another, so branches stay apart
+   and every journey has a pattern.
+2. That places each journey in time, even if it was seen at one stop only. All journeys of a pattern then vote on its
+   running times.
 3. Start times are pooled over the dates of each kind of day. A hole that is a whole number of the usual headway is
    filled with inferred trips, unless polls on several dates looked across it and found nothing. Trips in the small
    hours count to the day before, so the night's pause is no hole, and nothing is inferred beyond the first and
    last trip that were seen.
+4. A line runs on the days of the week on which it was seen, and not on those on which its stops were polled in its
+   hours without a sign of it. A day on which nobody looked is taken to be like the others of its kind.
 
-The tables follow GTFS, with times in seconds after the midnight that starts the service date. But a route's stops
+The tables follow GTFS, with times in seconds after the midnight that starts the service date. But a pattern's stops
 and running times are stored once, and not again for every trip.
 """
 
@@ -16,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,9 +28,14 @@ from stopboard.functions.times import DAY, HOUR, period_number
 from stopboard.operators.execution import lookup
 from stopboard.storage.scratch import materialize
 from stopboard.warehouse.departures import latest, sightings
+from stopboard.warehouse.patterns import assemble
 
 _ROUTE = ["line_id", "direction_code"]
-_SERVICE = [*_ROUTE, "day_type"]
+_PATTERN = [*_ROUTE, "pattern_no"]
+_SERVICE = [*_PATTERN, "day_type"]
+
+# Polls of a hub may show only some of its lines. A site speaks for a line if it shows it in this share of its hours.
+_RELIABLE_SHARE = 0.8
 
 # The kind of day that each day of the week is, from Monday.
 DAY_TYPES = {
@@ -46,23 +56,26 @@ def _commonest(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
 
 
 def reconstruct(raw: DataFrame, sites: DataFrame, day_starts_s: int = 3 * HOUR) -> dict[str, DataFrame]:
-    """The linked tables `lines`, `stops`, `route_stops`, `calendar` and `trips`."""
+    """The linked tables `lines`, `stops`, `route_stops`, `calendar` and `trips`, and where all `journeys` were placed."""
     calls = materialize(
         latest(raw, "journey_id", *_ROUTE, "scheduled")
         .dropna()
         .groupBy(*_ROUTE, "journey_id", "site_id")
         .agg(F.min(period_number("scheduled", 1)).alias("second"))
     )
-    origins = materialize(_journey_origins(calls))
-    timed = lookup(calls, origins, [*_ROUTE, "journey_id"]).withColumn("offset_s", F.expr("second - origin"))
-    offsets = materialize(_commonest(timed, [*_ROUTE, "site_id"], "offset_s"))
-    # From here on, times count from the route's first stop.
-    first_stops = offsets.groupBy(*_ROUTE).agg(F.min("offset_s").alias("first_s"))
-    starts = lookup(origins, first_stops, _ROUTE).withColumn("second", F.expr("origin + first_s"))
-    trips = materialize(_trips(materialize(_by_service_date(starts, day_starts_s))))
-    route_stops = lookup(offsets, first_stops, _ROUTE).select(
-        *_ROUTE,
-        F.row_number().over(Window.partitionBy(*_ROUTE).orderBy("offset_s", "site_id")).alias("stop_sequence"),
+    placed = materialize(_place_journeys(calls))
+    timed = placed.selectExpr("*", "inline(stops)").withColumn("offset_s", F.expr("lead_s + after_s"))
+    offsets = materialize(_commonest(timed, [*_PATTERN, "site_id"], "offset_s"))
+    # From here on, times count from the pattern's first stop.
+    first_stops = offsets.groupBy(*_PATTERN).agg(F.min("offset_s").alias("first_s"))
+    starts = lookup(placed, first_stops, _PATTERN).withColumn("second", F.expr("seen_from - lead_s + first_s"))
+    journeys = materialize(
+        _with_service_date(starts, day_starts_s).select(*_PATTERN, "journey_id", "date", "day_type", "start_s")
+    )
+    trips = materialize(_trips(journeys.drop("journey_id").distinct()))
+    route_stops = lookup(offsets, first_stops, _PATTERN).select(
+        *_PATTERN,
+        F.row_number().over(Window.partitionBy(*_PATTERN).orderBy("offset_s", "site_id")).alias("stop_sequence"),
         "site_id",
         F.expr("offset_s - first_s AS after_start_s"),
     )
@@ -70,8 +83,9 @@ def reconstruct(raw: DataFrame, sites: DataFrame, day_starts_s: int = 3 * HOUR)
         "lines": offsets.select("line_id").distinct().join(_line_names(raw), "line_id", "left"),
         "stops": offsets.select("site_id").distinct().join(sites, "site_id", "left"),
         "route_stops": route_stops,
-        "calendar": _calendar(trips),
-        "trips": trips.drop("day_type", "first_date", "last_date"),
+        "calendar": _calendar(journeys, _days_looked_at(raw, day_starts_s)),
+        "trips": trips.drop("day_type"),
+        "journeys": journeys.drop("day_type"),
     }
 
 
@@ -81,43 +95,45 @@ def _line_names(raw: DataFrame) -> DataFrame:
     return _commonest(named, ["line_id"], "name").select("line_id", "name.*")
 
 
-def _by_service_date(starts: DataFrame, day_starts_s: int) -> DataFrame:
-    """The distinct starts of each route, as a service `date` with its `day_type`, and `start_s` within it."""
+def _with_service_date(rows: DataFrame, day_starts_s: int) -> DataFrame:
+    """Add the service `date` of each row's `second`, with its `day_type`, and the second within it as `start_s`."""
     day_no = f"(second - {day_starts_s}) DIV {DAY}"
-    dated = starts.selectExpr(
-        *_ROUTE,
-        f"date_add(DATE '0001-01-01', CAST({day_no} AS INT)) AS date",
-        f"second - {DAY} * ({day_no}) AS start_s",
+    dated = rows.selectExpr(
+        "*", f"date_add(DATE '0001-01-01', CAST({day_no} AS INT)) AS date", f"second - {DAY} * ({day_no}) AS start_s"
     )
-    return dated.distinct().withColumn("day_type", F.lit(list(DAY_TYPES.values()))[F.weekday("date")])
-
-
-def _journey_origins(calls: DataFrame) -> DataFrame:
-    """When each journey passed, or would have passed, the first stop of its route's best-seen journey."""
-    journey = [*_ROUTE, "journey_id"]
-    best_seen = (
-        calls.groupBy(*journey)
-        .agg(F.count("*").alias("n_stops"), F.min("second").alias("origin"))
-        .groupBy(*_ROUTE)
-        .agg(F.max(F.struct("n_stops", "journey_id", "origin")).alias("best"))
-        .select(*_ROUTE, "best.journey_id", "best.origin")
+    return dated.withColumn("day_type", F.lit(list(DAY_TYPES.values()))[F.weekday("date")])
+
+
+def _place_journeys(calls: DataFrame) -> DataFrame:
+    """Each journey's `stops`, its `pattern_no`, and `lead_s`: how far into the pattern it was first seen.
+
+    Journeys are first reduced to their distinct shapes, whose number depends on a route's stops, not on its traffic.
+    """
+
+    def place(shapes: pa.Table) -> pa.Table:
+        stops = [{stop["site_id"]: stop["after_s"] for stop in shape} for shape in shapes["stops"].to_pylist()]
+        numbers, leads = zip(*assemble(stops, shapes["count"].to_pylist()))
+        return shapes.drop("count").append_column("pattern_no", [numbers]).append_column("lead_s", [leads])
+
+    journeys = materialize(
+        calls.groupBy(*_ROUTE, "journey_id")
+        .agg(F.min("second").alias("seen_from"), F.expr("sort_array(collect_list((second, site_id))) AS stops"))
+        .withColumn("stops", F.expr("transform(stops, stop -> (stop.site_id, stop.second - seen_from AS after_s))"))
     )
-    template = lookup(calls, best_seen, journey).selectExpr(*_ROUTE, "site_id", "second - origin AS offset_s")
-    placed = lookup(calls, template, [*_ROUTE, "site_id"]).withColumn("origin", F.expr("second - offset_s"))
-    return _commonest(placed, journey, "origin")
+    shapes = journeys.groupBy(*_ROUTE, "stops").count()
+    columns = f"{shapes.drop('count').schema.toNullable().toDDL()}, pattern_no BIGINT, lead_s BIGINT"
+    return lookup(journeys, shapes.groupBy(*_ROUTE).applyInArrow(place, columns), [*_ROUTE, "stops"])
 
 
 def _trips(starts: DataFrame) -> DataFrame:
-    """Observed and inferred trips, from the distinct start times of each route and date."""
+    """Observed and inferred trips, from the distinct start times of each pattern and date."""
     # Both windows run over the distinct seconds of one day.
-    same_date = Window.partitionBy(*_ROUTE, "date").orderBy("start_s")
+    same_date = Window.partitionBy(*_PATTERN, "date").orderBy("start_s")
     spaced = starts.withColumn("headway_s", F.lead("start_s").over(same_date) - F.col("start_s"))
     headways = _commonest(spaced.where(F.col("headway_s") <= HOUR), _SERVICE, "headway_s")
     observed = spaced.groupBy(*_SERVICE, "start_s").agg(
         F.count("*").alias("n_dates_seen"),
         F.expr(f"count_if(headway_s <= {HOUR}) AS n_dates_followed"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
     )
     hole = F.lead("start_s").over(Window.partitionBy(*_SERVICE).orderBy("start_s")) - F.col("start_s")
     fill = "hole_s % headway_s = 0 AND n_dates_followed < 2"
@@ -125,32 +141,55 @@ def _trips(starts: DataFrame) -> DataFrame:
         lookup(observed.withColumn("hole_s", hole), headways, _SERVICE, "left")
         .selectExpr("*", f"explode(IF({fill}, sequence(0L, hole_s - headway_s, headway_s), array(0L))) AS later_s")
         .selectExpr(
-            "concat_ws('-', line_id, direction_code, day_type, start_s + later_s) AS trip_id",
+            "concat_ws('-', line_id, direction_code, pattern_no, day_type, start_s + later_s) AS trip_id",
             "concat_ws('-', line_id, day_type) AS service_id",
             *_SERVICE,
             "start_s + later_s AS start_s",
             "headway_s",
             "IF(later_s = 0, n_dates_seen, 0) AS n_dates_seen",
-            "first_date",
-            "last_date",
         )
     )
 
 
-def _calendar(trips: DataFrame) -> DataFrame:
-    services = trips.groupBy("service_id", "day_type").agg(
-        F.min("first_date").alias("start_date"), F.max("last_date").alias("end_date")
+def _days_looked_at(raw: DataFrame, day_starts_s: int) -> DataFrame:
+    """The dates on which polls would have shown a line, had it run: those of its sites, in hours in which it calls."""
+    polls = raw.select(F.col("_site_id").alias("site_id"), "line__id", period_number("_ingested_at", 1).alias("second"))
+    shown = materialize(
+        _with_service_date(polls, day_starts_s)
+        .selectExpr("line__id AS line_id", "site_id", "day_type", "date", f"start_s DIV {HOUR} AS hour")
+        .distinct()
+    )
+    polled, stop = shown.drop("line_id").distinct(), ["line_id", "site_id"]
+    reliable = (
+        lookup(shown.select(*stop, "date").distinct(), polled, ["site_id", "date"])
+        .join(shown.withColumn("hit", F.lit(1)), shown.columns, "left")
+        .groupBy(*stop)
+        .agg(F.expr("count(hit) / count(*) AS share"))
+        .where(F.col("share") >= _RELIABLE_SHARE)
+    )
+    usual_hours = shown.drop("date").distinct().join(reliable, stop)
+    return lookup(usual_hours, polled, ["site_id", "day_type", "hour"]).select("line_id", "day_type", "date")
+
+
+def _calendar(journeys: DataFrame, looked_at: DataFrame) -> DataFrame:
+    days = journeys.selectExpr(*looked_at.columns, "true AS ran").union(looked_at.withColumn("ran", F.lit(False)))
+    runs_on = (
+        F.expr(f"coalesce(max(IF(weekday(date) = {number}, ran, NULL)), day_type = '{day_type}') AS {day}")
+        for number, (day, day_type) in enumerate(DAY_TYPES.items())
     )
-    return services.selectExpr("*", *(f"day_type = '{day_type}' AS {day}" for day, day_type in DAY_TYPES.items()))
+    service_id = F.concat_ws("-", "line_id", "day_type").alias("service_id")
+    span = F.expr("min(IF(ran, date, NULL)) AS start_date"), F.expr("max(IF(ran, date, NULL)) AS end_date")
+    return days.groupBy(service_id, "day_type").agg(*span, *runs_on).where("start_date IS NOT NULL")
 
 
 def overview(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per line, direction and kind of day: its stops, trips, headway and first and last start."""
-    routes = tables["route_stops"].groupBy(*_ROUTE)
+    """One row per line, direction, pattern and kind of day: its days, stops, trips, headway and span of starts."""
+    days = F.concat_ws(",", *(F.when(F.col(day), day[:3]) for day in DAY_TYPES)).alias("days")
+    routes = tables["route_stops"].groupBy(*_PATTERN)
     lengths = routes.agg(F.count("*").alias("n_stops"), F.max("after_start_s").alias("run_s"))
     return (
         tables["trips"]
-        .groupBy("service_id", *_ROUTE)
+        .groupBy("service_id", *_PATTERN)
         .agg(
             F.count("*").alias("n_trips"),
             F.expr("count_if(n_dates_seen = 0) AS n_inferred"),
@@ -158,8 +197,8 @@ def overview(tables: dict[str, DataFrame]) -> DataFrame:
             F.min("start_s").alias("first_start_s"),
             F.max("start_s").alias("last_start_s"),
         )
-        .join(tables["calendar"].select("service_id", "day_type"), "service_id")
-        .join(lengths, _ROUTE)
+        .join(tables["calendar"].select("service_id", "day_type", days), "service_id")
+        .join(lengths, _PATTERN)
         .join(tables["lines"], "line_id")
         .drop("service_id")
     )

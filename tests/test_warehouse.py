@@ -1,11 +1,13 @@
 import json
 from collections import defaultdict
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
 from stopboard.sources import landed
-from stopboard.storage.store import MART, WAREHOUSE
+from stopboard.storage.store import INGEST_DATE, MART, STAGING, WAREHOUSE, with_ingest_date
 from stopboard.warehouse import boards, departures, incremental, timetable
 from tests.rows import at, board, frame, raw, responses, sighting, values
 
@@ -62,7 +64,7 @@ def test_a_very_large_document_is_read_back_whole(spark, store):
 
 
 def test_a_merge_takes_only_strictly_later_sightings_and_a_repeat_writes_nothing(spark, store):
-    table = store.table(WAREHOUSE, "facts")
+    table = incremental.fact_table(store)
     incremental.start_facts(table, raw(spark, *(sighting(minute, departure_id=minute) for minute in (4, 5, 6))))
     answer = {"fetched_at": at(5), "body": board(*({"departureId": number} for number in (4, 5, 6, 7)))}
     fetched = incremental.fetched_facts(responses(spark, answer))
@@ -93,6 +95,25 @@ def test_a_refresh_rewrites_only_the_days_of_new_loads(spark, store):
     assert values(mart.read(), "day(ingest_date)", "n_rows", "n_departures", "build_no") == [(3, 2, 1, 2), (4, 1, 1, 1)]
 
 
+def test_a_refresh_reads_only_the_dates_that_the_ledger_gives_for_new_loads(spark, store):
+    def refresh(*loads):
+        entries = frame(spark, "load_id STRING, first_date DATE, last_date DATE", [(n, days[n], days[n]) for n in loads])
+        return incremental.refresh_daily_lines(store.table(MART, "daily"), store.table(MART, "in"), history, entries)
+
+    def spoil(load):
+        for file in Path(urlparse(store.root).path).glob(f"staging/raw/data/*/*={days[load]}/*.parquet"):
+            file.write_text("corrupted on purpose, so that reading it fails")
+
+    days = {"a": date(2025, 3, 3), "b": date(2025, 3, 4)}
+    rows = with_ingest_date(raw(spark, sighting(0, _load_id="a"), sighting(DAY, _load_id="b")))
+    history = store.save(STAGING, "raw", rows, INGEST_DATE)
+    assert refresh("a") == [days["a"]]
+    spoil("a")
+    assert refresh("a", "b") == [days["b"]]
+    spoil("b")
+    assert refresh("a", "b") == []
+
+
 def test_a_timetable_is_pieced_together_from_partial_journeys(spark):
     minutes_to = {10: 0, 11: 2, 12: 5, 13: 9}
     # Journeys as (start in minutes after 08:00 on Monday, the sites at which they were seen). None was seen whole.
@@ -140,20 +161,39 @@ def test_a_timetable_is_pieced_together_from_partial_journeys(spark):
     ]
 
 
-def test_a_timetable_predicts_days_that_it_has_not_seen(spark, medium_dir):
+def test_branches_stay_apart_and_a_line_runs_only_on_days_on_which_polls_found_it(spark):
+    def journey(number, line, start, sites):
+        line_and_trip = {"departure_id": number, "journey__id": number, "line__id": line, "direction_code": 1}
+        return [sighting(start, _site_id=site, scheduled=at(start + site), **line_and_trip) for site in sites]
+
+    branches = [[1, 2, 3, 4], [1, 2, 5], [7, 8, 9]]
+    on_monday = [call for number, sites in enumerate(branches) for call in journey(number, 4, 10 * number, sites)]
+    all_week = [call for day in range(5) for call in journey(10 + day, 5, day * DAY, [1])]
+    tables = timetable.reconstruct(raw(spark, *on_monday, *all_week), frame(spark, landed.COLUMNS["transit_sites"], []))
+    stops = values(tables["route_stops"].where("line_id = 4"), "pattern_no", "stop_sequence", "site_id")
+    assert [[site for pattern_no, _, site in stops if pattern_no == number] for number in (1, 2, 3)] == branches
+    assert values(tables["journeys"], "journey_id") == [0, 1, 2, *range(10, 15)]
+    assert set(values(timetable.overview(tables), "line_id", "days")) == {(4, "mon"), (5, "mon,tue,wed,thu,fri")}
+
+
+def test_a_timetable_has_the_calls_of_days_that_it_has_not_seen_and_few_others(spark, medium_dir):
+    def second(time):
+        return f"hour({time}) * 3600 + minute({time}) * 60 + second({time})"
+
     history = landed.raw(spark, medium_dir)
     held_out = F.expr("CAST(scheduled AS DATE) IN (DATE '2025-03-12', DATE '2025-03-13')")
     tables = timetable.reconstruct(history.where(~held_out), landed.sites(spark, medium_dir))
-    weekdays = tables["trips"].join(tables["calendar"].where("wednesday"), "service_id").join(
-        tables["route_stops"], ["line_id", "direction_code"]
-    )
-    planned = set(values(weekdays, "line_id", "direction_code", "site_id", "(start_s + after_start_s) % 86400"))
-    ran = departures.latest(history.where(held_out), "line_id", "direction_code", "scheduled").dropna()
-    calls = values(
-        ran,
-        "line_id",
-        "direction_code",
-        "site_id",
-        "hour(scheduled) * 3600 + minute(scheduled) * 60 + second(scheduled)",
-    )
-    assert sum(call in planned for call in calls) > 0.75 * len(calls) > 500
+    timed = tables["trips"].join(tables["route_stops"], ["line_id", "direction_code", "pattern_no"])
+    by_day = timed.join(tables["calendar"], "service_id").selectExpr("*", "explode(map(12, wednesday, 13, thursday))")
+    place = ("site_id", "line_id", "direction_code")
+    planned = set(values(by_day.where("value"), "key", *place, "(start_s + after_start_s) % 86400"))
+    seen = departures.sightings(history.where(held_out), "line_id", "direction_code", "scheduled").dropna()
+    ran = set(values(seen, "day(scheduled)", *place, second("scheduled")))
+    assert len(ran & planned) > 0.75 * len(ran) > 500
+
+    # A planned call can be judged if a poll showed its line at its site in the quarter of an hour before it.
+    polls = defaultdict(list)
+    for *stop, time in set(values(seen, "day(seen_at)", *place, second("seen_at"))):
+        polls[*stop].append(time)
+    judged = {call for call in planned if any(0 < call[-1] - time < 900 for time in polls[call[:-1]])}
+    assert len(judged & ran) > 0.9 * len(judged) > 400
