@@ -1,22 +1,28 @@
 """The causes that notices describe, and the delays that go with each.
 
-A message gets its cause in the first of three ways that works:
+The causes are learned from the notices:
 
-1. It has a keyword of a known cause, in English or Swedish.
-2. It states a cause in words of its own ("because of ...", "på grund av ..."), which then name a new cause.
-3. It only says that something is wrong. It then takes the cause that other notices on the same line state most
-   often within an hour or two, which is also how a vague message in one language meets a precise one in the other.
+1. A message is cut down to a *phrase*: what follows "because of", "på grund av" and the like, which *states* a cause,
+   or else all of it, without places and numbers.
+2. Two phrases are linked if they are spelt much alike, or if they nearly always appear together at the same line or
+   site. The latter is what joins wordings in different languages. A cause is a connected group of phrases, and is
+   named after its commonest stated one.
+3. A notice about a line whose group states no cause only says that something is wrong. It takes the cause that other
+   notices on the line state most often within an hour or two.
+
+A list of keywords, such as `KEYWORDS`, can seed the groups with known causes, but none is needed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopboard.functions.times import HOUR, period_number
 from stopboard.marts.information import outcomes
+from stopboard.operators.components import label_nodes
 from stopboard.operators.execution import lookup
 from stopboard.storage.scratch import materialize
 from stopboard.warehouse.departures import KEY, latest, sightings
@@ -42,31 +48,98 @@ KEYWORDS = {
 }
 UNEXPLAINED = "unexplained"
 
-_OWN_WORDS = (
-    r"(?U)\b(?:because of|caused by|due to|owing to|på grund av|pga) (?:(?:an?|the|en|ett) )?"
+# The least share of their letter triples, or of their occasions, that two phrases have in common if they are linked.
+MIN_SIMILARITY = 0.5
+MIN_OVERLAP = 0.6
+
+_STATED_CAUSE = (
+    r"(?U)\b(?:because of|caused by|due to|owing to|after|på grund av|pga|efter) (?:(?:an?|the|en|ett) )?"
     r"(.+?)(?: (?:at|near|vid) |[.,;:!]|$)"
 )
+_PLACES_AND_NUMBERS = r"(?U)\b(?:at|near|from|vid|från) \S+|\(.*?\)|\w*\d\w*"
+_PHRASE_WORDS = 12
+_HASH_BANDS = 24
+_LEADING_PHRASES = 3
 
 
-def stated_cause(message: Column, keywords: Mapping[str, str] = KEYWORDS) -> Column:
+def stated_cause(message: Column, keywords: Mapping[str, str]) -> Column:
     """The cause that a cleaned message names, or null."""
     known = (F.when(message.rlike(rf"(?U)\b(?:{words})"), cause) for cause, words in keywords.items())
-    return F.coalesce(*known, F.nullif(F.regexp_extract(message, _OWN_WORDS, 1), F.lit("")))
+    return F.coalesce(*known, F.nullif(F.regexp_extract(message, _STATED_CAUSE, 1), F.lit("")))
+
+
+def _gist(message: Column) -> Column:
+    """The opening words of a cleaned message, each once, without places and numbers."""
+    words = F.regexp_extract_all(F.regexp_replace(message, _PLACES_AND_NUMBERS, " "), F.lit(r"(\p{L}+)"))
+    return F.array_join(F.slice(F.array_distinct(words), 1, _PHRASE_WORDS), " ")
+
+
+def _spelt_alike(phrases: DataFrame) -> DataFrame:
+    """Links between similar phrases. Each is compared only with the commonest phrase in each of its MinHash buckets."""
+    spelt = phrases.selectExpr("n", "phrase", "concat('^', replace(phrase, ' ')) AS letters").selectExpr(
+        "n", "phrase", "array_distinct(regexp_extract_all(letters, '(?=(...))')) AS triples"
+    )
+    least_hash = "array_min(transform(triples, triple -> xxhash64(band, {}, triple)))".format
+    entries = spelt.selectExpr("*", f"explode(sequence(1, {_HASH_BANDS})) AS band").selectExpr(
+        "(n, phrase, triples) AS own", f"xxhash64(band, {least_hash(0)}, {least_hash(1)}) AS bucket"
+    )
+    shared, either = (F.size(both("own.triples", "leader.triples")) for both in (F.array_intersect, F.array_union))
+    pairs = lookup(entries, entries.groupBy("bucket").agg(F.max("own").alias("leader")), ["bucket"])
+    return pairs.where(shared >= MIN_SIMILARITY * either).selectExpr("own.phrase AS src", "leader.phrase AS dst")
+
+
+def _seen_together(occasions: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Links between phrases that share most occasions, on several days or places. Only leading phrases are paired."""
+    counted = occasions.join(phrases.select("phrase", "n"), "phrase")
+    rank = F.row_number().over(Window.partitionBy("place", "hour").orderBy(F.desc("n"), "phrase"))
+    leaders = counted.withColumn("rank", rank).where(F.col("rank") <= _LEADING_PHRASES)
+    return (
+        lookup(counted, leaders.selectExpr("place", "hour", "phrase AS dst", "n AS dst_n"), ["place", "hour"])
+        .groupBy(F.col("phrase").alias("src"), "dst", "n", "dst_n")
+        .agg(F.count("*").alias("together"), F.expr("min((place, hour DIV 24)) < max((place, hour DIV 24)) AS recurs"))
+        .where(f"recurs AND together >= {MIN_OVERLAP} * (n + dst_n - together)")
+        .select("src", "dst")
+    )
 
 
-def label_notices(notices: DataFrame, raw: DataFrame, keywords: Mapping[str, str] = KEYWORDS) -> DataFrame:
-    """The notices of each departure and hour, with a hash of the `wording`, and the `cause`, stated or `inferred`."""
+def _learn_causes(mentions: DataFrame, seeds: Collection[str]) -> DataFrame:
+    """For each `phrase`: the `name` of its group, whether that `states` a cause, and whether it `recurs` in places."""
+    place = "IF(on_line IS FALSE, (false AS is_line, site_id AS id), (true AS is_line, line_id AS id)) AS place"
+    occasions = materialize(
+        mentions.where("phrase <> ''").groupBy("phrase", F.expr(place), "hour").agg(F.max("states").alias("states"))
+    )
+    phrases = materialize(
+        occasions.groupBy("phrase").agg(
+            F.count("*").alias("n"), *map(F.expr, ("max(states) AS states", "min(place) AS low", "max(place) AS high"))
+        )
+    )
+    links = _spelt_alike(phrases).union(_seen_together(occasions.where("place.id IS NOT NULL"), phrases))
+    distinct_seeds = F.col("src").isin(*seeds) & F.col("dst").isin(*seeds)
+    grouped = label_nodes(phrases.withColumn("node", F.col("phrase")), links.where(~distinct_seeds))
+    groups = grouped.groupBy("component").agg(
+        F.max(F.struct(F.col("phrase").isin(*seeds), "states", "n", "phrase")).alias("best"),
+        F.expr("min(low) < max(high) AS recurs"),
+    )
+    return lookup(grouped, groups, ["component"]).selectExpr("phrase", "best.phrase AS name", "best.states", "recurs")
+
+
+def label_notices(notices: DataFrame, raw: DataFrame, keywords: Mapping[str, str] | None = None) -> DataFrame:
+    """The notices of each departure and hour, with a hash of the `wording`, and the `cause`, its own or `inferred`."""
     worded = notices.where("trim(message) <> ''").withColumn("digest", F.sha2("message", 256))
     # Each distinct message is cleaned and matched once, and only its hash travels further.
-    messages = materialize(
+    messages = (
         worded.select("digest", "message")
         .distinct()
         .withColumn("message", clean_message())
+        .withColumn("stated", stated_cause(F.col("message"), keywords or {}))
         .select(
-            "digest", F.xxhash64("message").alias("wording"), stated_cause(F.col("message"), keywords).alias("stated")
+            "digest",
+            F.xxhash64("message").alias("wording"),
+            F.coalesce("stated", _gist(F.col("message"))).alias("phrase"),
+            F.col("stated").isNotNull().alias("states"),
         )
     )
-    mentions = materialize(
+    phrased = materialize(
         worded.join(sightings(raw, "line_id"), F.col("_parent_id") == F.col("row_id"))
         .select(
             *KEY,
@@ -79,6 +152,9 @@ def label_notices(notices: DataFrame, raw: DataFrame, keywords: Mapping[str, str
         .join(messages, "digest")
         .drop("digest")
     )
+    # A notice about a site's facilities describes its own cause, once it has been seen at more than one site.
+    mentions = lookup(phrased.drop("states"), materialize(_learn_causes(phrased, keywords or ())), ["phrase"], "left")
+    mentions = mentions.withColumn("stated", F.expr("IF(states OR (on_line IS FALSE AND recurs), name, NULL)"))
     nearby = (
         mentions.where("on_line AND stated IS NOT NULL AND line_id IS NOT NULL")
         .selectExpr("line_id", "stated", "explode(array(hour - 1, hour, hour + 1)) AS hour")
@@ -96,7 +172,7 @@ def label_notices(notices: DataFrame, raw: DataFrame, keywords: Mapping[str, str
     )
 
 
-def delays_by_cause(notices: DataFrame, raw: DataFrame, keywords: Mapping[str, str] = KEYWORDS) -> DataFrame:
+def delays_by_cause(notices: DataFrame, raw: DataFrame, keywords: Mapping[str, str] | None = None) -> DataFrame:
     """Per cause: its distinct messages, and how the departures that carried one of them ended."""
     labelled = label_notices(notices, raw, keywords)
     wordings = labelled.groupBy("cause").agg(F.count_distinct("wording").alias("n_messages"))

@@ -1,3 +1,5 @@
+from itertools import combinations, product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -123,14 +125,36 @@ def test_causes_across_wordings_and_languages(spark):
         landed.COLUMNS["departures_raw__notices"],
         [*rows, *rows, {"_parent_id": "0"}, {"_parent_id": "gone", "message": "snow"}],
     )
-    assert values(causes.label_notices(notices, history), "departure_id", "cause", "inferred") == [
+    assert values(causes.label_notices(notices, history, causes.KEYWORDS), "departure_id", "cause", "inferred") == [
         (n, case[3], n == 2) for n, case in enumerate(cases)
     ]
     assert ("signal fault", 3, 3, 100.0) in values(
-        causes.delays_by_cause(notices, history), "cause", "n_messages", "n_departures", "mean_delay_s"
+        causes.delays_by_cause(notices, history, causes.KEYWORDS), "cause", "n_messages", "n_departures", "mean_delay_s"
     )
 
 
+def test_without_keywords_wordings_of_one_cause_fall_together_in_both_languages(spark):
+    # Made-up wordings by their true cause. Each incident carries one in English, one in Swedish and a vague one.
+    wordings = {
+        "moose": ("Delays because of a moose on the track", "Cancelled due to moose on the tracks", "Älg i spåret"),
+        "parade": ("Waits caused by a royal parade", "Detour after the royal parade", "Sena på grund av kortege"),
+        "flood": ("Closed because of a flooded tunnel", "Flooded tunnel", "Översvämning"),
+    }
+    labelled = [
+        (incident, cause, f"{text} vid Plats{incident}.")
+        for incident, (cause, english) in enumerate(product(wordings, (0, 0, 0, 1)))
+        for text in (wordings[cause][english], wordings[cause][2], f"Störning på linje {incident}")
+    ]
+    seen = (sighting(500 * case[0], _row_id=str(n), departure_id=n, line__id=case[0] % 2) for n, case in enumerate(labelled))
+    rows = [{"_parent_id": str(n), "level": 4, "message": message} for n, (*_, message) in enumerate(labelled)]
+    notices = frame(spark, landed.COLUMNS["departures_raw__notices"], rows)
+    found = dict(values(causes.label_notices(notices, raw(spark, *seen)), "departure_id", "cause"))
+    grouped = {(a, b) for a, b in combinations(found, 2) if found[a] == found[b]}
+    true = {(a, b) for a, b in combinations(found, 2) if labelled[a][1] == labelled[b][1]}
+    assert len(grouped & true) >= 0.95 * max(len(grouped), len(true)) and len(found) == len(labelled)
+
+
 def test_nearly_all_noticed_departures_get_a_cause(spark, medium_dir):
     affected = dict(values(queries.notice_causes(spark, medium_dir), "cause", "n_departures"))
     assert affected.get(causes.UNEXPLAINED, 0) < 0.1 * sum(affected.values())
+    assert max(affected.values()) < 0.3 * sum(affected.values()) and len(affected) < 30
