@@ -142,9 +142,9 @@ def _resolve(batches: Iterable[pa.RecordBatch], table_bytes: int, spill_folder:
         return [(record, keep_id, size, record == leader, digest) for record, _, _ in group.members]
 
     entries = (
-        Entry(content.as_py(), [tuple(member)])
+        Entry(content.as_py(), [(record.as_py(), top_id.as_py(), copies.as_py())])
         for batch in batches
-        for content, *member in zip(batch["content"], *batch.select(["record", "top_id", "copies"]).to_pydict().values())
+        for record, _, content, top_id, copies in zip(*batch.columns)
     )
     long = pa.int64()
     schema = pa.schema(dict(record=long, keep_id=long, group_size=long, leads=pa.bool_(), text_sha256=pa.string()))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopboard.llm import corpus
@@ -46,17 +46,14 @@ def draw_sample(docs: DataFrame, labels: DataFrame, rows_per_label: int, bytes_p
         )
         totals = dict(known.groupBy("label").count().collect())
         drawn = union_all(known.where(f"label = {label}").orderBy("draw").limit(rows_per_label) for label in (0, 1))
-        so_far = Window.partitionBy("label").orderBy("draw")
-        sample = (
-            texts.join(F.broadcast(drawn), "doc_id")
-            .groupBy("label", "draw")
-            .agg(F.max("text").alias("text"))
-            .where(F.octet_length("text") <= bytes_per_label)
-            .withColumn("bytes", F.sum(F.octet_length("text")).over(so_far))
-            .where(F.col("bytes") <= bytes_per_label)
-            .toArrow()
-            .sort_by("draw")
-        )
+        with_texts = texts.join(F.broadcast(drawn), "doc_id")
+        picked = keep(with_texts.groupBy("label", "draw").agg(F.max("text").alias("text")))
+        room, fitting = [bytes_per_label] * 2, ["NULL"]
+        for draw, label, size in sorted(picked.select("draw", "label", F.octet_length("text")).collect()):
+            if size <= room[label]:
+                room[label] -= size
+                fitting.append(f"{draw}L")
+        sample = picked.where(f"draw IN ({', '.join(fitting)})").toArrow().sort_by("draw")
     drawn_labels = sample["label"].to_numpy()
     weights = np.array([totals.get(0, 0), totals.get(1, 0)])[drawn_labels] / np.bincount(drawn_labels)[drawn_labels]
     return Sample(sample["text"].combine_chunks(), drawn_labels, weights * len(weights) / max(weights.sum(), 1))

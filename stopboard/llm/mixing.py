@@ -111,7 +111,7 @@ def _leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     depths = range(1, len(recipe.levels) + 1)
     wanted = F.array_min(F.array(*map(recipe.weight, depths))) > 0
     leaves = leaves.withColumn("supply", F.when(wanted, F.col("tokens") * recipe.max_epochs).otherwise(0))
-    asked = F.floor(F.sum("tokens") * recipe.corpus_share) if recipe.total_tokens is None else F.lit(recipe.total_tokens)
+    asked = F.coalesce(F.lit(recipe.total_tokens), F.floor(F.sum("tokens") * recipe.corpus_share))
     budgets = leaves.groupBy(F.slice("path", 1, 0).alias("path")).agg(F.least(asked, F.sum("supply")).alias("budget"))
     for depth in depths:
         nodes = (

@@ -127,8 +127,8 @@ def search(
     routed = materialize(quantiser.with_lists(usable(queries), quantiser.probes))
 
     def probe(asking: DataFrame, first: int, stop: int) -> DataFrame:
-        probes = asking.selectExpr("id", "vector", "floor", f"explode(slice(lists, {first + 1}, {stop - first})) AS list")
-        return _scan_lists(index, probes, k, shares, block_rows)
+        probed = F.explode(F.slice("lists", first + 1, stop - first)).alias("list")
+        return _scan_lists(index, asking.select("id", "vector", "floor", probed), k, shares, block_rows)
 
     no_floor = F.lit(-np.inf)
     closest = materialize(_best(probe(routed.withColumn("floor", no_floor), 0, n_first), k))

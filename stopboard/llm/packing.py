@@ -86,5 +86,6 @@ def _pack_group(group: pa.Table, capacity: int, max_fillings: int, n_labels: int
     by_length = np.argsort(sizes, kind="stable")
     number = np.repeat(np.arange(len(bins)), list(map(len, bins)))[by_length]
     offset = arrays.offsets_of(sizes)[by_length] - arrays.offsets_of(list(map(sum, bins)))[number]
-    places = {"sequence_id": number * n_labels + group["label"].to_numpy(), "offset": offset, "in_emptiest": number == 0}
+    sequence_ids = number * n_labels + group["label"].to_numpy()
+    places = {"sequence_id": sequence_ids, "offset": offset, "in_emptiest": number == 0}
     return pa.table({name: places.get(name, group[name]) for name in group.column_names})

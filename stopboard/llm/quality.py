@@ -80,7 +80,8 @@ class ByteNetwork:
     def gradients(self, texts: pa.Array, labels: np.ndarray) -> list[np.ndarray]:
         """The gradients of the sum of cross-entropies, in the order of `parameters`."""
         chunks, offsets = cut_chunks(texts)
-        peaks = [(top := some.max(axis=0), (some == top).argmax(axis=0)) for some in map(self._convolve, _in_steps(chunks))]
+        activations = map(self._convolve, _in_steps(chunks))
+        peaks = [(top := some.max(axis=0), (some == top).argmax(axis=0)) for some in activations]
         pooled, places = map(np.concatenate, zip(*peaks))
         described, summary, probability = self._combine(pooled, offsets)
 

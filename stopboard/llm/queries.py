@@ -158,5 +158,6 @@ def training_labels(labels: DataFrame, column: str) -> DataFrame:
 
 
 def _with_verdict(scores: DataFrame, threshold: float) -> DataFrame:
-    held_out, predicted = corpus.in_fold(*CLASSIFIER_HOLD_OUT), (F.col("score") >= threshold).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), *scores.columns[2:])
+    held_out = corpus.in_fold(*CLASSIFIER_HOLD_OUT).alias("held_out")
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out, "score", predicted, *scores.drop("doc_id", "score").columns)

@@ -133,7 +133,9 @@ def spanning_links(prints: DataFrame, max_distance: int, list_length: int = LIST
     # Linked fingerprints also agree in one of max_distance + 1 parts of the bits outside the segment.
     outside = [[bit for bit in range(64) if not mask >> bit & 1] for mask in masks.tolist()]
     parts = np.stack([_cut(bits, max_distance + 1) for bits in outside], axis=1)
-    return list_pairs.mapInArrow(lambda batches: _verify(batches, parts, max_distance), "src BIGINT, dst BIGINT")
+    forests = list_pairs.mapInArrow(lambda batches: _verify(batches, parts, max_distance), "src BIGINT, dst BIGINT")
+    # A task that is run again may choose another forest, so no shuffle may mix the rows of two attempts.
+    return materialize(forests)
 
 
 def _cut(bits: Iterable[int], n_parts: int) -> np.ndarray:
@@ -185,7 +187,8 @@ def _equal_keys(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarra
     starts, stops = (np.searchsorted(right[order], left, side) for side in ("left", "right"))
     counts = stops - starts
     for some in arrays.slices_by_size(counts, _CANDIDATES_PER_STEP):
-        yield np.repeat(np.arange(some.start, some.stop), counts[some]), order[arrays.ranges(starts[some], counts[some])]
+        partners = order[arrays.ranges(starts[some], counts[some])]
+        yield np.repeat(np.arange(some.start, some.stop), counts[some]), partners
 
 
 def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -63,7 +63,8 @@ class Sentences:
         stops, n_words = breaks[n_words > 0], n_words[n_words > 0]
         starts = word_starts[arrays.offsets_of(n_words)[:-1]]
         owners = np.searchsorted(offsets, starts, "right") - 1
-        return cls(data, offsets, starts, stops, owners, pc.utf8_lower(words), np.repeat(np.arange(len(stops)), n_words))
+        sentence_of_word = np.repeat(np.arange(len(stops)), n_words)
+        return cls(data, offsets, starts, stops, owners, pc.utf8_lower(words), sentence_of_word)
 
     def features(self) -> np.ndarray:
         """64-bit keys, one row per kind of feature and one column per word."""

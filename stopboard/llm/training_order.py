@@ -116,7 +116,7 @@ def write_shards(
         fragments = (
             places.repartition("file")
             .sortWithinPartitions("file", "row")
-            .mapInArrow(lambda batches: _cut_fragments(batches, staged, layout), "slot BIGINT, place BIGINT, ids BINARY")
+            .mapInArrow(lambda rows: _cut_fragments(rows, staged, layout), "slot BIGINT, place BIGINT, ids BINARY")
         )
         # Slots are dense, so the bounds of the range partitions are known without sampling.
         shard = F.expr(f"CAST(slot DIV {sequences_per_shard} AS INT)")

@@ -89,12 +89,14 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     options = {"header_columns": f"page={PAGE_ID_FIELD}", "least_partitions": spark.sparkContext.defaultParallelism}
     responses = read_records(spark, folder, "record_type = 'response'", verify_digests=True, **options)
     revisits = read_records(spark, folder, "record_type = 'revisit'", payloads=False, **options)
-    own = ["CAST(page AS BIGINT) AS page_id", "target_uri AS url", "substring(payload_digest, 6) AS payload_digest"]
-    responses = responses.selectExpr(*own, "record_type", "record_id", "payload", "length(payload) + 0L AS payload_bytes")
+    page = ["CAST(page AS BIGINT) AS page_id", "target_uri AS url", "record_type"]
+    digest = "substring_index(payload_digest, ':', -1) AS payload_digest"
+    responses = responses.selectExpr(*page, digest, "record_id", "payload", "bigint(length(payload)) AS payload_bytes")
+    revisits = revisits.selectExpr(*page, digest, "refers_to AS record_id")
     originals = responses.groupBy("record_id").agg(
         F.max("page_id").alias("refers_to"), *(F.max(name).alias(name) for name in ("payload", "payload_bytes"))
     )
-    restored = lookup(revisits.selectExpr(*own, "record_type", "refers_to AS record_id"), originals, ["record_id"], "left")
+    restored = lookup(revisits, originals, ["record_id"], "left")
     return responses.unionByName(restored, allowMissingColumns=True).select(
         "page_id", "url", "payload", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )

@@ -111,6 +111,7 @@ def _inflate_headers(member: bytes) -> Record:
     fields = _parse_fields(seen[: blank.start()])
 
     def block() -> bytes:
-        return _whole(seen[blank.end() :] + inflater.decompress(inflater.unconsumed_tail), int(fields["content-length"]))
+        rest = inflater.decompress(inflater.unconsumed_tail)
+        return _whole(seen[blank.end() :] + rest, int(fields["content-length"]))
 
     return fields, block

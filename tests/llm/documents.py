@@ -7,6 +7,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+import tests.rows
+
 SYLLABLES = ["ka", "lo", "mi", "ren", "ta", "vu", "sel", "no", "ä", "pri", "do", "é"]
 
 # Names that the operators use for their own columns.
@@ -48,8 +50,7 @@ def corpus_rows(n_rows: int, seed: int = 0, first_id: int = 100) -> list[tuple[i
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
-    """Rows as a DataFrame that no Python task has to decode."""
-    return spark.createDataFrame(spark.createDataFrame(spark.sparkContext.parallelize(list(rows), 1), columns).toArrow())
+    return tests.rows.frame(spark, columns, list(rows))
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 2) -> DataFrame:

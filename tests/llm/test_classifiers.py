@@ -116,7 +116,8 @@ def test_empty_tables_give_neutral_models_and_no_rows(spark):
 @pytest.mark.parametrize("job, column", [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")])
 def test_held_out_documents_of_both_labels_are_told_apart(spark, large_dir, job, column):
     labels = spark.read.parquet(f"{large_dir}/labels.parquet")
-    rates = dict(job(spark, large_dir).where("held_out").join(labels, "doc_id").groupBy(column).avg("predicted").collect())
+    held_out = job(spark, large_dir).where("held_out").join(labels, "doc_id")
+    rates = dict(held_out.groupBy(column).avg("predicted").collect())
     assert rates[0] < 0.05 and rates[1] > 0.85
 
 

@@ -42,7 +42,8 @@ def test_clustered_vectors_need_few_probes_also_with_a_crowd_of_copies(spark):
     index, asking = neighbours.build_index(rows, 10, block_rows=200), rows.where("vec_id % 20 = 0")
     assert index.quantiser.probes <= len(index.quantiser.centroids) / 3
     assert index.blocks.selectExpr("sum(length(ids) / 8) = 3000 AND max(length(ids) / 8) < 260").first()[0]
-    assert_same_rows(neighbours.exact_search(index, asking, 10).collect(), brute_force(vectors, range(0, 3_000, 20), 10))
+    exact = neighbours.exact_search(index, asking, 10).collect()
+    assert_same_rows(exact, brute_force(vectors, range(0, 3_000, 20), 10))
     assert neighbours.measure_recall(index, asking, 10) >= 0.9
 
 

@@ -25,7 +25,8 @@ PAGES = [
 ]
 RECORDS = [
     warc_format.format_record({"WARC-Type": "warcinfo"}, b"software: none"),
-    b"WARC/1.0\r\nwarc-type: resource\r\nX-Note: two\r\n lines\r\nContent-Length: 4000\r\n\r\n%b\r\n\r\n" % (b"ab" * 2000),
+    b"WARC/1.0\r\nwarc-type: resource\r\nX-Note: two\r\n lines\r\nContent-Length: 4000\r\n\r\n%b\r\n\r\n"
+    % (b"ab" * 2000),
     warc_format.format_record(
         {"WARC-Type": "response", "WARC-Target-URI": "https://b.example/", "Content-Type": "application/http"},
         b"HTTP/1.0 404 Not Found\r\nServer: x\r\n\r\ngone",
