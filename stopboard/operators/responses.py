@@ -89,7 +89,7 @@ def extract_records(responses: DataFrame, records_key: str = RECORDS_KEY) -> Dat
 
 
 def open_responses(responses: DataFrame, records_key: str = RECORDS_KEY, *, split_mixed: bool = False) -> DataFrame:
-    """Replace every body by its `verdict` and its `records`, in one pass. A bad response has its body as its one record.
+    """Replace every body by its `verdict` and its `records`. A bad response has its body as its one record.
 
     With `split_mixed`, an array in which some elements are no objects is split all the same.
     """

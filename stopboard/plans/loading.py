@@ -121,8 +121,8 @@ def describe_columns(rows: DataFrame, metadata: Collection[str]) -> DataFrame:
 
     described = "ARRAY<STRUCT<column_name: STRING, stored_name: STRING, data_type: STRING, n_values: BIGINT>>"
     scans = (
-        rows.selectExpr(f"CAST(array({', '.join(map(describe, some))}) AS {described}) AS columns", "count(*) AS n_rows")
+        rows.selectExpr(f"CAST(array({', '.join(map(describe, some))}) AS {described}) AS found", "count(*) AS n_rows")
         for some in list(batched(counts, _COLUMNS_PER_SCAN)) or [()]
     )
-    listed = union_all(scans).selectExpr("inline(columns)", "n_rows")
+    listed = union_all(scans).selectExpr("inline(found)", "n_rows")
     return listed.selectExpr("* EXCEPT (n_rows)", "n_rows - n_values AS n_nulls")

@@ -14,7 +14,7 @@ from stopboard.storage.merge import MergedTable, in_partitions, in_range_of, par
 from stopboard.storage.scratch import scratch_space
 from stopboard.storage.store import MART, WAREHOUSE, Store
 from stopboard.streaming import runner
-from stopboard.warehouse.departures import KEY, delay, in_sighting_order, sightings
+from stopboard.warehouse.departures import KEY, delay, sightings
 
 LATEST = "latest_departures"
 OBSERVATIONS = "distinct_observations"
@@ -86,14 +86,15 @@ def merge_alerts(store: Store, sites: DataFrame, batch: DataFrame, batch_id: int
     clearing = batch.where(~is_bad).selectExpr(*KEY[::-1], "seen_at", "row_id", "CAST(seen_at AS DATE) AS seen_date")
     runner.append_once(recoveries, clearing.sortWithinPartitions("seen_date", "departure_id"), "seen_date", batch_id)
 
-    known = [batch.where(is_bad).select(*KEY, in_sighting_order("delay_s").alias("raised"), F.lit(True).alias("is_new"))]
+    known = [batch.where(is_bad).selectExpr(*KEY, "(seen_at, row_id, delay_s) AS raised", "true AS is_new")]
     if alerts.log.exists():
         stored = alerts.log.read().where(in_range_of(batch, "departure_id"))
         known.append(stored.join(batch, KEY, "left_semi").selectExpr(*KEY, "raised", "false AS is_new"))
     with scratch_space(store.spark) as keep:
         first = union_all(known).groupBy(*KEY).agg(F.expr("min((raised, is_new)) AS first"))
         raised = keep(first.selectExpr(*KEY, "first.*", "CAST(first.raised.seen_at AS DATE) AS raised_date"))
-        since, *ids = raised.where("is_new").selectExpr("min(raised_date)", "min(departure_id)", "max(departure_id)").first()
+        moved = raised.where("is_new")
+        since, *ids = moved.selectExpr("min(raised_date)", "min(departure_id)", "max(departure_id)").first()
         if since:
             earlier = recoveries.read().where((F.col("seen_date") >= since) & F.col("departure_id").between(*ids))
             clearing = clearing.unionByName(earlier)

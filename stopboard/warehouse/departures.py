@@ -115,7 +115,7 @@ def facts(raw: DataFrame) -> DataFrame:
 
 
 def reconciled(raw: DataFrame) -> DataFrame:
-    """One row per departure of a known site. Sightings at one time are ranked by content, whichever feed stored them."""
+    """One row per departure of a known site. Sightings at one time are ranked by content, not by row id."""
     shown = ("expected", "scheduled", "state", "transport_mode")
     return (
         sightings(raw.where("_site_id IS NOT NULL"), *shown)

@@ -63,8 +63,9 @@ def merge_facts(table: MergedTable, fetched: DataFrame) -> None:
     nearby = table.log.read().where(in_range_of(fetched, "departure_id"))
     stored = nearby.join(fetched, KEY, "left_semi").groupBy(*KEY).agg(F.max("seen_at").alias("stored_at"))
     news = fetched.join(stored, KEY, "left").where("stored_at IS NULL OR seen_at > stored_at")
+    origin = "IF(stored_at IS NULL, 'inserted', 'updated') AS origin"
     with scratch_space(fetched.sparkSession) as keep:
-        changes = keep(news.selectExpr("* EXCEPT (stored_at)", "IF(stored_at IS NULL, 'inserted', 'updated') AS origin"))
+        changes = keep(news.selectExpr("* EXCEPT (stored_at)", origin))
         if not changes.isEmpty():
             table.upsert(_dated(changes))
 
@@ -103,8 +104,8 @@ def refresh_daily_lines(mart: Table, included: Table, raw: DataFrame, finished:
 
 def _dates_with_rows(dated: DataFrame, loads: DataFrame) -> list[date]:
     """Only files in the range of the loads' ids are searched, and only within their dates if the ledger has those."""
-    first, last, all_known = loads.selectExpr("min(first_date)", "max(last_date)", "count(first_date) = count(*)").first()
-    searched = dated.where(in_range_of(loads, "_load_id"))
+    *span, all_known = loads.selectExpr("min(first_date)", "max(last_date)", "count(first_date) = count(*)").first()
+    searched = dated.where(in_range_of(loads, "_load_id")).select("_load_id", "ingest_date").distinct()
     if all_known:
-        searched = searched.where(F.col("ingest_date").between(first, last))
-    return partition_values(searched.select("_load_id", "ingest_date").distinct().join(loads, "_load_id"), "ingest_date")
+        searched = searched.where(F.col("ingest_date").between(*span))
+    return partition_values(searched.join(loads, "_load_id"), "ingest_date")

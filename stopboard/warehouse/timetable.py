@@ -56,7 +56,7 @@ def _commonest(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
 
 
 def reconstruct(raw: DataFrame, sites: DataFrame, day_starts_s: int = 3 * HOUR) -> dict[str, DataFrame]:
-    """The linked tables `lines`, `stops`, `route_stops`, `calendar` and `trips`, and where all `journeys` were placed."""
+    """The linked tables `lines`, `stops`, `route_stops`, `calendar` and `trips`, and the placed `journeys`."""
     calls = materialize(
         latest(raw, "journey_id", *_ROUTE, "scheduled")
         .dropna()

@@ -145,7 +145,10 @@ def test_without_keywords_wordings_of_one_cause_fall_together_in_both_languages(
         for incident, (cause, english) in enumerate(product(wordings, (0, 0, 0, 1)))
         for text in (wordings[cause][english], wordings[cause][2], f"Störning på linje {incident}")
     ]
-    seen = (sighting(500 * case[0], _row_id=str(n), departure_id=n, line__id=case[0] % 2) for n, case in enumerate(labelled))
+    seen = (
+        sighting(500 * incident, _row_id=str(n), departure_id=n, line__id=incident % 2)
+        for n, (incident, *_) in enumerate(labelled)
+    )
     rows = [{"_parent_id": str(n), "level": 4, "message": message} for n, (*_, message) in enumerate(labelled)]
     notices = frame(spark, landed.COLUMNS["departures_raw__notices"], rows)
     found = dict(values(causes.label_notices(notices, raw(spark, *seen)), "departure_id", "cause"))

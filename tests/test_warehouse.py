@@ -97,7 +97,8 @@ def test_a_refresh_rewrites_only_the_days_of_new_loads(spark, store):
 
 def test_a_refresh_reads_only_the_dates_that_the_ledger_gives_for_new_loads(spark, store):
     def refresh(*loads):
-        entries = frame(spark, "load_id STRING, first_date DATE, last_date DATE", [(n, days[n], days[n]) for n in loads])
+        spans = [(load, days[load], days[load]) for load in loads]
+        entries = frame(spark, "load_id STRING, first_date DATE, last_date DATE", spans)
         return incremental.refresh_daily_lines(store.table(MART, "daily"), store.table(MART, "in"), history, entries)
 
     def spoil(load):
