@@ -1,3 +1,10 @@
 """Departure boards in, analytics tables out: ingestion and modelling of a transit feed on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the code that they need with them, so executors need only the third-party libraries.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"
