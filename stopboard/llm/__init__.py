@@ -1,8 +1 @@
 """Preparing a text corpus for language-model training: filtering, deduplication, scoring, mixing and output."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so executors need only its third-party libraries.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
