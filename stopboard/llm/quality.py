@@ -24,7 +24,7 @@ BYTES_PER_LABEL = 12 * 2**20
 TRAINING_STEPS = 240
 
 CHUNK_BYTES, CHUNK_STRIDE = 128, 120
-_FILTER_BYTES, _FILTERS, _HIDDEN = 5, 16, 16
+_FILTER_BYTES, _FILTERS, _HIDDEN = 3, 32, 16
 _TEXTS_PER_STEP, _LEARNING_RATE = 24, 0.02
 _BLOCK_BYTES = 4 * 2**20
 # So many chunks are convolved together that their activations stay in the processor's cache.
