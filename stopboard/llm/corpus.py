@@ -9,16 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stopboard.operators.execution import spread
-
 DOC_ID = "CAST(doc_id AS BIGINT)"
 TEXT = "coalesce(CAST(text AS STRING), '')"
 TEXT_HASH = f"xxhash64({TEXT})"
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table `<folder>/<name>.parquet`, with work for every core."""
-    return spread(spark.read.parquet(f"{folder}/{name}.parquet"))
+    """The table `<folder>/<name>.parquet`."""
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def texts(docs: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopboard.functions.quoting import identifier
 from stopboard.llm import arrays
 from stopboard.llm.bin_completion import complete_bins
 from stopboard.storage.scratch import materialize
@@ -39,9 +40,9 @@ def pack(
     """
     pieces = pieces.drop("sequence_id", "offset")
     fits = F.assert_true(F.col("length").between(1, capacity), f"a piece's length must be 1 to {capacity}").isNull()
-    items = materialize(
-        pieces.where(fits).selectExpr("struct(*) AS piece", "CAST(length AS BIGINT) AS length", "xxhash64(*) AS tie")
-    )
+    hashable = (identifier(name) for name, kind in pieces.dtypes if "map<" not in kind and "variant" not in kind)
+    sized = pieces.where(fits).select(F.struct("*"), F.col("length").cast("long"), F.xxhash64(*hashable))
+    items = materialize(sized.toDF("piece", "length", "tie"))
     n_groups = max(1, -(-items.count() // group_pieces))
     n_labels = n_groups + n_groups // _GROUPS_PER_POOL + 1
     unplaced = items.selectExpr(

@@ -24,6 +24,7 @@ from stopboard.llm import (
 )
 from stopboard.llm.mixing import ANY, Recipe
 from stopboard.llm.tokens import Vocabulary, tokenize
+from stopboard.operators.execution import spread
 from stopboard.storage.scratch import fresh_folder, materialize
 
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 1
@@ -73,13 +74,13 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of at most 4,096 tokens."""
-    return packing_plan(corpus.read(spark, sf_dir, "documents"))
+    return packing_plan(_spread_documents(spark, sf_dir))
 
 
 def training_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents as shards in training order, and list each sequence as it is read back from them."""
     folder = fresh_folder(spark, "shards")
-    docs = corpus.read(spark, sf_dir, "documents")
+    docs = _spread_documents(spark, sf_dir)
     training_order.write_shards(docs, Vocabulary.load(TOKENIZER_FILE, END_ID), folder, ORDER_KEY)
     sequences = training_order.scan_shards(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return sequences.join(training_order.documents_by_sequence(spark, folder), "sequence_no").select(
@@ -89,14 +90,14 @@ def training_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint, and its component among fingerprints at most four bits apart."""
-    return simhash.find_near_copies(corpus.read(spark, sf_dir, "documents")).selectExpr(
+    return simhash.find_near_copies(_spread_documents(spark, sf_dir)).selectExpr(
         "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id"
     )
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every text's log10 probability under a PPM model, beside that under a unigram baseline."""
-    docs, held_out = corpus.read(spark, sf_dir, "documents"), corpus.in_fold(*LANGUAGE_MODEL_HOLD_OUT)
+    docs, held_out = _spread_documents(spark, sf_dir), corpus.in_fold(*LANGUAGE_MODEL_HOLD_OUT)
     training = docs.where(~held_out)
     words = unigram.train(training)
     return scoring.score(docs, words=words, bytes=ppm.train(training)).select(
@@ -122,14 +123,14 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's probability of being good text, by a byte-level network trained on the labels."""
     docs = corpus.read(spark, sf_dir, "documents")
     network = quality.train(docs, training_labels(corpus.read(spark, sf_dir, "labels"), "quality"))
-    return _with_verdict(quality.score(docs, network), QUALITY_THRESHOLD)
+    return _with_verdict(quality.score(spread(docs), network), QUALITY_THRESHOLD)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's probability of being toxic, and the sentences that are to blame."""
     docs = corpus.read(spark, sf_dir, "documents")
     model = toxicity.train(docs, training_labels(corpus.read(spark, sf_dir, "labels"), "toxic"))
-    scores = toxicity.score(docs, model, TOXICITY_THRESHOLD).selectExpr(
+    scores = toxicity.score(spread(docs), model, TOXICITY_THRESHOLD).selectExpr(
         "doc_id",
         "score",
         "size(offending) AS n_offending",
@@ -157,6 +158,10 @@ def training_labels(labels: DataFrame, column: str) -> DataFrame:
     return labels.where(~corpus.in_fold(*CLASSIFIER_HOLD_OUT)).select("doc_id", F.col(column).alias("label"))
 
 
+def _spread_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return spread(corpus.read(spark, folder, "documents"))
+
+
 def _with_verdict(scores: DataFrame, threshold: float) -> DataFrame:
     held_out = corpus.in_fold(*CLASSIFIER_HOLD_OUT).alias("held_out")
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")

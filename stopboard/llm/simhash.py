@@ -28,7 +28,7 @@ from stopboard.storage.scratch import materialize
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-LIST_LENGTH = 1024
+LIST_LENGTH = 8192
 
 _HASH_SEED = 42
 _SHINGLES_PER_STEP = 2**15

@@ -119,9 +119,10 @@ def write_shards(
             .mapInArrow(lambda rows: _cut_fragments(rows, staged, layout), "slot BIGINT, place BIGINT, ids BINARY")
         )
         # Slots are dense, so the bounds of the range partitions are known without sampling.
-        shard = F.expr(f"CAST(slot DIV {sequences_per_shard} AS INT)")
+        n_ranges = max(1, min(layout.n_shards, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+        slot_range = F.expr(f"int(slot DIV {sequences_per_shard} * {n_ranges} DIV {max(layout.n_shards, 1)})")
         written = (
-            fragments.repartitionById(max(layout.n_shards, 1), shard)
+            fragments.repartitionById(n_ranges, slot_range)
             .sortWithinPartitions("slot", "place")
             .mapInArrow(lambda batches: _write_range(batches, folder, layout), "n_bytes BIGINT")
         )

@@ -12,7 +12,7 @@ from stopboard.llm import warc_format
 from stopboard.llm.warc_source import WarcSource
 from stopboard.operators.execution import lookup
 from stopboard.storage.files import Files
-from stopboard.storage.scratch import scratch_space
+from stopboard.storage.scratch import materialize, scratch_space
 
 PAGE_ID_FIELD = "X-Page-Id"
 
@@ -51,7 +51,7 @@ def write_pages(
         return pa.array([warc_format.payload_digest(payload.as_py()) for payload in payloads], pa.string())
 
     rows = pages.selectExpr(
-        "CAST(page_id AS BIGINT) AS page_id", "url", "CAST(coalesce(html, '') AS BINARY) AS payload"
+        "bigint(page_id) AS page_id", "string(url) AS url", "binary(coalesce(string(html), '')) AS payload"
     ).withColumn("content", F.unhex(F.sha2("payload", 256)))
     with scratch_space(pages.sparkSession) as keep:
         originals = keep(
@@ -92,8 +92,9 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     page = ["CAST(page AS BIGINT) AS page_id", "target_uri AS url", "record_type"]
     digest = "substring_index(payload_digest, ':', -1) AS payload_digest"
     responses = responses.selectExpr(*page, digest, "record_id", "payload", "bigint(length(payload)) AS payload_bytes")
-    revisits = revisits.selectExpr(*page, digest, "refers_to AS record_id")
-    originals = responses.groupBy("record_id").agg(
+    revisits = materialize(revisits.selectExpr(*page, digest, "refers_to AS record_id"))
+    revisited = responses.join(revisits.select("record_id").distinct(), "record_id", "left_semi")
+    originals = revisited.groupBy("record_id").agg(
         F.max("page_id").alias("refers_to"), *(F.max(name).alias(name) for name in ("payload", "payload_bytes"))
     )
     restored = lookup(revisits, originals, ["record_id"], "left")

@@ -62,7 +62,8 @@ def test_the_encoder_gives_the_tokenizer_s_ids_also_after_forgetting_its_words(f
     definition, rng = tokens.Vocabulary.load(file, 1).definition, random.Random(0)
     encoder, tokenizer = tokens.Encoder(definition, remembered_words=150), Tokenizer.from_str(definition)
     assert encoder.by_word == by_word
-    parts = [*"aAs'1.Σİ \t\n\x0b\x1c\x85  ́̌日🙂", "'ll", " the ", "<|endoftext|>"]
+    accents = "\N{COMBINING ACUTE ACCENT}\N{COMBINING CARON}"
+    parts = [*"aAJsÉßÿ'1.,!Σİ日🙂 \t\n\x01\x0b\x1c\x85\xa0\N{EM SPACE}", *accents, "'ll", " the ", "<|endoftext|>"]
     for _ in range(30):
         texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(10)]
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
@@ -90,7 +91,7 @@ def test_sequences_hold_exactly_the_ids_of_all_rows(spark, vocabulary, plain_ids
 def test_many_groups_waste_little_and_the_partitioning_changes_nothing(spark):
     rng = random.Random(2)
     rows = [(number, rng.randint(1, 400), "old", "mine") for number in range(3_000)]
-    pieces = frame(spark, rows, "id INT, length INT, offset STRING, label STRING")
+    pieces = frame(spark, rows, "id INT, length INT, offset STRING, label STRING").selectExpr("*", "map(id, 1) AS tags")
     first, second = (packing.pack(pieces.repartition(n), 1_000, group_pieces=100).collect() for n in (1, 5))
     assert unordered(first) == unordered(second) and {row.label for row in first} == {"mine"}
     assert len(first) == len(rows) and len(sequences_of(first, 1_000)) <= sum(row[1] for row in rows) / 1_000 + 4
