@@ -141,7 +141,9 @@ def test(store: Store, options: argparse.Namespace) -> int:
 def tidy(store: Store, options: argparse.Namespace) -> int:
     """Purge unfinished loads, fold and compact small files, and print the folders that are no longer in use."""
     if tables := store.family(STAGING, options.table):
-        maintenance.purge_unfinished(tables, store.read(STAGING, _feed(options).ledger))
+        ledger = store.table(STAGING, _feed(options).ledger)
+        ledger.replace(ledger.read().orderBy("load_id"))
+        maintenance.purge_unfinished(tables, ledger.read())
     merge.fold_all(store)
     for table in [*tables.values(), *(store.table(*name) for name in _APPENDED_BY_STREAMS)]:
         if table.exists():

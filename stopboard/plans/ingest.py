@@ -223,8 +223,9 @@ class _Batch:
     def __init__(self, store: Store, feed: Feed, loads: DataFrame) -> None:
         self.store, self.feed, self.loads = store, feed, loads
         self.ingestion_id = uuid4().hex
-        totals = loads.selectExpr("count(*)", "count_if(outcome = 'failed')", "min(first_date)", "max(last_date)")
-        self.n_loads, self.n_failed, *self._dates = totals.first()
+        spans = ("(min(first_date), max(last_date))", "(min(load_id), max(load_id))")
+        totals = loads.selectExpr("count(*)", "count_if(outcome = 'failed')", *spans)
+        self.n_loads, self.n_failed, self._dates, self._load_ids = totals.first()
         self._accepted = loads.where("outcome = 'loaded'")
 
     def finish(self, items: DataFrame) -> DataFrame:
@@ -264,9 +265,9 @@ class _Batch:
         )
 
     def _stored(self, table: str) -> DataFrame:
-        """The partitions of a table that can hold rows of these loads."""
-        date = F.col(INGEST_DATE)
-        return self.store.read(self.feed.layer, table).where(date.between(*self._dates) | date.isNull())
+        """The partitions and files of a table that can hold rows of these loads."""
+        date, in_range = F.col(INGEST_DATE), F.col("_load_id").between(*self._load_ids)
+        return self.store.read(self.feed.layer, table).where(in_range & (date.between(*self._dates) | date.isNull()))
 
     def _append_missing(self, name: str, rows: DataFrame) -> None:
         table = self.store.table(self.feed.layer, name)
