@@ -29,7 +29,7 @@ HEAD_GRAMS = 500_000
 
 _ALPHABET = 256
 _ESCAPE = -1
-_GRAMS_PER_STEP = 3_200_000
+_GRAMS_PER_STEP = 1_600_000
 
 
 def cut_grams(texts: pa.Array, order: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
@@ -60,10 +60,10 @@ def train(docs: DataFrame, order: int = ORDER, head_grams: int = HEAD_GRAMS) ->
         raise ValueError("order must be 0 to 6")
     cut = partial(cut_grams, order=order)
     trie = build_trie(scoring.count_keys(docs, cut, "BIGINT"), order)
-    leaves = trie.where(f"depth = {order} AND symbol <> {_ESCAPE}").withColumn("key", F.expr("256 * context + symbol"))
+    leaves = _leaves(trie, order)
     (n_bytes,) = leaves.selectExpr("coalesce(sum(n), 0)").first()
     head = scoring.most_frequent(leaves, head_grams)
-    return scoring.CountedModel(cut, n_bytes, head, partial(walk_trie, trie, order))
+    return scoring.CountedModel(cut, n_bytes, head, partial(look_up, trie, order))
 
 
 def build_trie(gram_counts: DataFrame, order: int) -> DataFrame:
@@ -89,8 +89,21 @@ def build_trie(gram_counts: DataFrame, order: int) -> DataFrame:
         return materialize(symbols.union(escapes))
 
 
-def walk_trie(trie: DataFrame, order: int, grams: DataFrame) -> DataFrame:
+def _leaves(trie: DataFrame, order: int) -> DataFrame:
+    """The grams that training saw whole, as `key`, `n` and `log10`."""
+    symbols = trie.where(f"depth = {order} AND symbol <> {_ESCAPE}")
+    return symbols.selectExpr(f"{_ALPHABET} * context + symbol AS key", "n", "log10")
+
+
+def look_up(trie: DataFrame, order: int, grams: DataFrame) -> DataFrame:
     """For each distinct `key`, the `log10` probability of its last byte, and whether the full context has seen it."""
+    found = grams.join(_leaves(trie, order), "key", "left").selectExpr("key", "log10", "log10 IS NOT NULL AS known")
+    escaped = _escape(trie, order, found.where("NOT known").select("key"))
+    return found.where("known").union(escaped.withColumn("known", F.lit(False)))
+
+
+def _escape(trie: DataFrame, order: int, grams: DataFrame) -> DataFrame:
+    """The `log10` of unseen grams: the escapes down to the first context that knows the byte, and the byte there."""
     asked = _at_every_depth(grams, order).withColumn("symbol", F.explode(F.array("symbol", F.lit(_ESCAPE))))
     place = ["depth", "context", "symbol"]
     # Every gram asks the few shortest contexts. They have at most 257 * 257 rows, so they go to the grams.
@@ -110,7 +123,7 @@ def walk_trie(trie: DataFrame, order: int, grams: DataFrame) -> DataFrame:
     cost = F.lit(-log10(_ALPHABET))
     for depth in range(order + 1):
         cost = F.coalesce(f"match_{depth}", F.coalesce(f"escape_{depth}", F.lit(0.0)) + cost)
-    return steps.select("key", cost.alias("log10"), F.col(f"match_{order}").isNotNull().alias("known"))
+    return steps.select("key", cost.alias("log10"))
 
 
 def _newest_bytes(value: str, count: str) -> str:

@@ -23,7 +23,7 @@ from stopboard.storage.scratch import materialize
 # Cuts texts into runs of keys, each key with the index of its text.
 Cutter = Callable[[pa.Array], Iterator[tuple[pa.Array, np.ndarray]]]
 
-_BLOCK_BYTES = 6 * 2**20
+_BLOCK_BYTES = 3 * 2**20
 _PENDING_COUNTS = 1_000_000
 
 
