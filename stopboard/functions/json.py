@@ -49,6 +49,7 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 # A number that Spark would change passes through it as a string with this prefix, a noncharacter and a word.
 _NUMBER_MARK = "\ufdd0number:"
 _DECIMAL_DIGITS = 38
+_BEFORE_DIGITS = r"[:,\[][\s-]*+"
 
 # Spark handles nested types by recursion, so members that lie deeper than this are read by their paths.
 _DEEPEST_STRUCT = 8
@@ -75,7 +76,7 @@ def keeping_numbers(text: str, rewrite: Callable[[str], str]) -> str:
 
     Spark writes numbers anew, which loses digits and turns `1e400` into the string `"Infinity"`.
     """
-    at_risk = literal(r"\d(?:[eE][-+]?\d|[\d.]{15})")
+    at_risk = literal(rf"{_BEFORE_DIGITS}(?:[\d.]{{16}}|[\d.]++[eE])")
     marked = f"IF({text} RLIKE {at_risk}, {_mark_numbers(text, r'[\d.]{1,15}+')}, {text})"
     unmarked = f"""regexp_replace(part, '"{_NUMBER_MARK}([-+.0-9eE]++)"', '$1')"""
     return f"transform({rewrite(marked)}, part -> IF(contains(part, '{_NUMBER_MARK}'), {unmarked}, part))"
@@ -87,11 +88,13 @@ def parse_valid(text: str) -> str:
     Spark would read `2.0` as an integer, and an integer of over 38 digits as a double. So in a document with such a
     number, fractions first get an exponent, and those integers a mark.
     """
-    misread = rf"\d(?:\.0++\s*+(?:[,}}\]]|\z)|\d{{{_DECIMAL_DIGITS}}})"
+    whole_fraction = literal(r"\.0++\s*+(?:[,}\]]|\z)")
+    long_integer = literal(rf"{_BEFORE_DIGITS}\d{{{_DECIMAL_DIGITS + 1}}}")
+    misread = f"(contains({text}, '.0') AND {text} RLIKE {whole_fraction}) OR {text} RLIKE {long_integer}"
     up_to_next_fraction = rf'\G(?:[^".]++|{_STRING}|\.\d++[eE])*+\.\d++'
     marked = _mark_numbers(text, rf"\d++[.eE][\d.eE+-]*+|\d{{1,{_DECIMAL_DIGITS}}}+")
     mended = f"regexp_replace({marked}, {literal(up_to_next_fraction)}, '$0e0')"
-    return f"try_parse_json(IF({text} RLIKE {literal(misread)}, {mended}, {text}))"
+    return f"try_parse_json(IF({misread}, {mended}, {text}))"
 
 
 def _if_one_value(text: str, parsed: str) -> str:

@@ -33,6 +33,9 @@ from stopboard.streaming import runner
 
 log = logging.getLogger(__name__)
 
+# Up to this many responses are left out by a broadcast of their numbers, and more by one shuffle.
+_MOST_IDS_BROADCAST = 1_000_000
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -98,9 +101,14 @@ def ingest_responses(store: Store, responses: DataFrame, feed: Feed = Feed()) ->
         # This is the only pass over the bodies. Loads are then judged by the verdicts alone.
         opened = keep(_open(responses, feed, split_mixed=feed.record_fault is not None))
         batch = _Batch(store, feed, keep(_sum_up_loads(opened, feed, may_fail=not feed.record_fault)))
-        accepted = opened.join(keep(_left_out(opened, batch.loads)), "response_no", "left_anti")
-        items = steps.judge_items(accepted, feed.record_fault) if feed.record_fault else steps.explode_records(accepted)
-        return batch.finish(keep(_stamped(items, feed)))
+        left_out = keep(_left_out(opened, batch.loads))
+        if left_out.count() <= _MOST_IDS_BROADCAST:
+            accepted = opened.join(F.broadcast(left_out), "response_no", "left_anti")
+        else:
+            accepted = keep(opened.join(left_out, "response_no", "left_anti"))
+        if feed.record_fault:
+            return batch.finish(keep(_stamped(steps.judge_items(accepted, feed.record_fault), feed)))
+        return batch.finish(_stamped(steps.explode_records(accepted), feed))
 
 
 def ingest_stream(store: Store, responses: DataFrame, feed: Feed = Feed(), every: str | None = None) -> StreamingQuery:

@@ -181,7 +181,8 @@ def test_pinned_paths_are_read_exactly_as_by_a_declared_schema(spark, store):
     assert {*values(raw, *(name for name in raw.columns if "__alt_" in name))[-1]} == {5, "CANCELLED", 7, 8}
 
 
-def test_each_body_is_read_once_even_without_broadcasts(spark, store, configure):
+def test_each_body_is_read_once_even_without_broadcasts(spark, store, configure, monkeypatch):
+    monkeypatch.setattr(ingest, "_MOST_IDS_BROADCAST", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     reads = spark.sparkContext.accumulator(0)
 
