@@ -1,13 +1,14 @@
 """Token ids of whole documents, by a tokenizer file of the `tokenizers` library.
 
-Most tokenizer time goes into words that it has seen before. If a tokenizer ignores white space, each Python worker
-therefore encodes a word once and looks it up afterwards, which gives the same ids several times faster.
+Most tokenizer time goes into words that it has seen before. If a tokenizer ignores white space and case, each
+Python worker therefore encodes a word once and looks it up afterwards, which gives the same ids much faster.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -25,7 +26,11 @@ REMEMBERED_WORDS = 2_000_000
 _BLOCK_BYTES = 6 * 2**20
 _BYTES_PER_CALL = 2**14
 # A tokenizer that looks at white space, or across it, encodes this differently word by word.
-_PROBE = "  One of the\tthings,\r\nit 's 1 2.5  %\x0b\x0c New York ́e ! ! \n\n end "
+_PROBE = "  One of the\tthings,\r\nit 's 1 2.5 \xa0%\x0b\x0c New YORK. Été!? \N{COMBINING ACUTE ACCENT}e ! ! \n\n end; "
+_CLOSING_MARKS = ".,;:!?"
+
+# The ids of some texts laid end to end, and how many each text has.
+_Encoded = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -55,28 +60,22 @@ class Encoder:
         self._tokenizer.no_padding()
         self._remembered_words = remembered_words
         self._forget()
-        whole, by_word = (self._encode_each(pa.array(texts))[0] for texts in ([_PROBE], _PROBE.split()))
+        parts = " ".join(_simplified(pa.array(_PROBE.split())).to_pylist()).split()
+        whole, by_word = (self._encode_each(pa.array(texts))[0] for texts in ([_PROBE], parts))
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        self.by_word = np.array_equal(whole, by_word) and all(content.split() == [content] for content in added)
+        self.by_word = np.array_equal(whole, by_word) and all(re.fullmatch(r"[<\[]\S+", token) for token in added)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts laid end to end, and how many each text has."""
+    def encode(self, texts: pa.Array) -> _Encoded:
         if not self.by_word:
             return self._encode_each(texts)
-        words, owners = arrays.split_words(texts)
-        words = words.dictionary_encode()
-        known = self._learn(words.dictionary.cast(pa.large_string()))
-        starts, occurrences = self._offsets[known], words.indices.to_numpy()
-        lengths = (self._offsets[known + 1] - starts)[occurrences]
-        ids = self._ids[arrays.ranges(starts[occurrences], lengths)]
-        return ids, np.bincount(owners, lengths, len(texts)).astype(np.int64)
+        return _word_by_word(texts, lambda words: _word_by_word(_simplified(words), self._recall))
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._ids, self._offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self._words = pa.array([], pa.string())
+        self._encoded = np.empty(0, np.uint32), np.empty(0, np.int64)
 
-    def _learn(self, words: pa.Array) -> np.ndarray:
-        """The place of each of these distinct words among the remembered ones, after adding the new ones."""
+    def _recall(self, words: pa.Array) -> _Encoded:
+        """Encode distinct words, asking the tokenizer only for those that are not remembered."""
         if max(len(self._words), self._words.nbytes // 32) > self._remembered_words:
             self._forget()
         wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
@@ -84,13 +83,11 @@ class Encoder:
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        ids, lengths = self._encode_each(new)
+        self._encoded = tuple(map(np.concatenate, zip(self._encoded, self._encode_each(new))))
         self._words = pa.concat_arrays([self._words, new])
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + np.cumsum(lengths)])
-        self._ids = np.concatenate([self._ids, ids])
-        return places
+        return _take(self._encoded, places)
 
-    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_each(self, texts: pa.Array) -> _Encoded:
         ids, lengths = [np.empty(0, np.uint32)], []
         for some in arrays.slices_by_size(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
             encodings = self._tokenizer.encode_batch_fast(texts[some].to_pylist(), add_special_tokens=False)
@@ -100,6 +97,28 @@ class Encoder:
         return np.concatenate(ids), np.array(lengths, np.int64)
 
 
+def _take(encoded: _Encoded, places: np.ndarray) -> _Encoded:
+    ids, lengths = encoded
+    taken = lengths[places]
+    return ids[arrays.ranges(arrays.offsets_of(lengths)[places], taken)], taken
+
+
+def _word_by_word(texts: pa.Array, encode_distinct: Callable[[pa.Array], _Encoded]) -> _Encoded:
+    words, owners = arrays.split_words(texts)
+    words = words.dictionary_encode()
+    ids, lengths = _take(encode_distinct(words.dictionary), words.indices.to_numpy())
+    return ids, np.bincount(owners, lengths, len(texts)).astype(np.int64)
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Plain Latin words in lower case and with a space before their closing marks, which halves the distinct ones."""
+    is_plain = pc.match_substring_regex(words, f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_CLOSING_MARKS}]*$")
+    data, offsets = arrays.flat_bytes(pc.if_else(is_plain, pc.utf8_lower(words), words))
+    cuts = pc.binary_length(pc.if_else(is_plain, pc.ascii_rtrim(words, _CLOSING_MARKS), words)).to_numpy()
+    spaced = np.insert(data, offsets[:-1] + cuts, ord(" "))
+    return arrays.binaries(spaced, offsets + np.arange(len(offsets))).view(pa.string())
+
+
 def tokenize(docs: DataFrame, vocabulary: Vocabulary, piece_tokens: int | None = None, id_bytes: int = 4) -> DataFrame:
     """Each document's ids, without special tokens but with the end id, cut into pieces of `piece_tokens` if given.
 
