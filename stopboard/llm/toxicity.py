@@ -140,23 +140,28 @@ def fit(sample: Sample, max_features: int = MAX_FEATURES) -> SentenceModel:
 
 def _suspects(blocks: list[tuple[int, Sentences]], labels: np.ndarray, max_features: int) -> np.ndarray:
     """The features that are most surely in more toxic texts than chance would put them, by a likelihood ratio."""
-    keys, toxic = [], []
+    counts = []
     for first, sentences in blocks:
-        features = sentences.features()
-        texts = np.tile(first + sentences.text_of_sentence[sentences.sentence_of_word], len(features))
-        once = pa.table({"key": features.ravel(), "text": texts}).group_by(["key", "text"], False).aggregate([])
-        keys.append(once["key"].to_numpy())
-        toxic.append(labels[once["text"].to_numpy()] == 1)
-    encoded, toxic = pa.array(np.concatenate(keys)).dictionary_encode(), np.concatenate(toxic)
-    keys, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-    observed = np.stack([np.bincount(places[toxic == side], minlength=len(keys)) for side in (True, False)])
-    share = (toxic.sum() + 1) / (len(toxic) + 2)
+        texts = first + sentences.text_of_sentence[sentences.sentence_of_word]
+        for keys in sentences.features():
+            once = pa.table({"key": keys, "text": texts}).group_by(["key", "text"], use_threads=False).aggregate([])
+            toxic = labels[once["text"].to_numpy()].astype(np.int64)
+            counts.append(_added_up([pa.table({"key": once["key"], "toxic": toxic, "clean": 1 - toxic})]))
+        counts = [_added_up(counts)]
+    keys, *columns = (column.to_numpy() for column in counts[0].columns)
+    share = (columns[0].sum() + 1) / (sum(map(np.sum, columns)) + 2)
+    keys, observed = keys[columns[0] >= 2], np.stack([column[columns[0] >= 2] for column in columns])
     expected = np.outer([share, 1 - share], observed.sum(axis=0))
     evidence = (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
-    candidates = np.flatnonzero((observed[0] >= 2) & (observed[0] > expected[0]))
+    candidates = np.flatnonzero(observed[0] > expected[0])
     return keys[candidates[np.lexsort((keys[candidates], -evidence[candidates]))[:max_features]]]
 
 
+def _added_up(counts: list[pa.Table]) -> pa.Table:
+    by_key = pa.concat_tables(counts).group_by("key", use_threads=False)
+    return by_key.aggregate([("toxic", "sum"), ("clean", "sum")]).rename_columns(["key", "toxic", "clean"])
+
+
 def train(
     docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_PER_LABEL, bytes_per_label: int = BYTES_PER_LABEL
 ) -> SentenceModel:
