@@ -117,8 +117,8 @@ def search(
     """For each `usable` query, the `k` indexed rows with other ids and the largest inner products that were found.
 
     The columns are `query_id`, `rank` (from 1), `vec_id` and `score`, the exact inner product in double precision.
-    Ties go to the smaller id. A query whose probes hold fewer than `k` rows reads all lists. Each test of the scan
-    loses a true neighbour with at most the probability `significance`. An empty index gives no rows, and a query
+    Ties go to the smaller id. A query whose closest lists hold fewer than `k` rows reads all lists. Each test of the
+    scan loses a true neighbour with at most the probability `significance`. An empty index gives no rows, and a query
     with more dimensions than the index has room for is an error.
     """
     quantiser, n_lists = index.quantiser, len(index.quantiser.centroids)
@@ -126,16 +126,16 @@ def search(
     n_first = -(-quantiser.probes // _FIRST_PROBES_SHARE)
     routed = materialize(quantiser.with_lists(usable(queries), quantiser.probes))
 
-    def probe(asking: DataFrame, first: int, stop: int) -> DataFrame:
-        probed = F.explode(F.slice("lists", first + 1, stop - first)).alias("list")
-        return _scan_lists(index, asking.select("id", "vector", "floor", probed), k, shares, block_rows)
+    def probe(asking: DataFrame, floor: Column, lists: Column) -> DataFrame:
+        probes = asking.select("id", "vector", floor.alias("floor"), F.explode(lists).alias("list"))
+        return _scan_lists(index, probes, k, shares, block_rows)
 
-    no_floor = F.lit(-np.inf)
-    closest = materialize(_best(probe(routed.withColumn("floor", no_floor), 0, n_first), k))
+    no_floor, first_lists = F.lit(-np.inf), F.slice("lists", 1, n_first)
+    closest = materialize(_best(probe(routed, no_floor, first_lists), k))
     floors = closest.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
-    unfilled = quantiser.with_lists(routed.drop("lists").join(floors, "id", "left_anti"), n_lists)
-    asking = materialize(routed.join(floors, "id").unionByName(unfilled.withColumn("floor", no_floor)))
-    return _best(closest.drop("rank").union(probe(asking, n_first, n_lists)), k)
+    other_lists = F.array_except(F.expr(f"IF(floor IS NULL, sequence(0L, {n_lists - 1}L), lists)"), first_lists)
+    further = probe(routed.join(floors, "id", "left"), F.coalesce("floor", no_floor), other_lists)
+    return _best(closest.drop("rank").union(further), k)
 
 
 def exact_search(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
