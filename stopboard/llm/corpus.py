@@ -31,12 +31,13 @@ def in_fold(fold: int, folds: int) -> Column:
 
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of `docs` that `chosen` names by `doc_id` and `text_hash`, unchanged. Repeats of one come once."""
-    identity = F.expr(f"named_struct('doc_id', {DOC_ID}, 'text_hash', {TEXT_HASH})")
+    # As text, the identity has one type on both sides, so the join can reuse the window's shuffle of the documents.
+    identity = "concat_ws(':', {}, {}) AS identity".format
     details = F.to_json(F.col("row").dropFields("text"))
     return (
-        docs.select(F.struct("*").alias("row"), identity.alias("identity"))
+        docs.selectExpr("struct(*) AS row", identity(DOC_ID, TEXT_HASH))
         .withColumn("repeat", F.row_number().over(Window.partitionBy("identity").orderBy(details)))
         .where("repeat = 1")
-        .join(chosen.select(F.struct("doc_id", "text_hash").alias("identity")).distinct(), "identity")
+        .join(chosen.selectExpr(identity("doc_id", "text_hash")).distinct(), "identity")
         .select("row.*")
     )

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from stopboard.llm import labelled, quality, queries, toxicity
-from tests.llm.documents import ODD_ROWS, corpus_rows, documents, frame, prose, unordered
+from tests.llm.documents import ODD_ROWS, corpus_rows, documents, frame, prose
 
 # Made-up insults.
 INSULTS = ["zorblat", "zorblats", "quxxer", "grumph"]

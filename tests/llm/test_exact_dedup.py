@@ -6,6 +6,7 @@ import pytest
 
 from stopboard.llm import duckdb_sql, exact_dedup, queries
 from tests.llm.documents import ODD_ROWS, corpus_rows, documents, unordered
+from tests.rows import plan
 
 
 def brute_force(rows):
@@ -56,6 +57,11 @@ def test_dropping_keeps_one_whole_row_of_each_text(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([2, 3, 4, 5, 6, 7, 7, None, -8, 2**62])
 
 
+def test_dropping_shuffles_the_documents_and_the_decisions_once_each(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert plan(exact_dedup.drop_copies(documents(spark, ODD_ROWS))).count("Exchange") == 2
+
+
 def test_an_empty_table(spark):
     assert exact_dedup.find_copies(documents(spark, [])).isEmpty()
 
