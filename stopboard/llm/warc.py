@@ -31,8 +31,8 @@ def read_records(spark: SparkSession, path: str, where: Column | str = "true", *
     Conditions on header columns are decided before a record's payload is touched. Spark keeps one planned reader
     for all queries on a loaded source, so each condition gets a source of its own, and later filters stay out of it.
     """
-    records = spark.read.format("warc").load(Files(spark, path).absolute(path), **options).where(where)
-    return records.selectExpr("inline(array(struct(*)))")
+    records = spark.read.format("warc").load(Files(spark, path).absolute(path), push_down=True, **options)
+    return records.where(where).selectExpr("inline(array(struct(*)))")
 
 
 def write_pages(

@@ -4,6 +4,8 @@ Options for reading, besides the path of a file or folder:
 
     header_columns    further columns from header fields, as `column=Field-Name,...`
     payloads          `false` reads headers only, and leaves `http_status` and `payload` null
+    push_down         `true` decides conditions on header columns before a payload is touched. Spark would apply them
+                      to later queries on the same DataFrame too, so leave this to `warc.read_records`
     verify_digests    `true` fails on a response whose payload does not have its stated SHA-1
     partition_bytes   files are gathered into partitions of up to this size; a file is never split
     least_partitions  makes partitions smaller if there would be fewer than this
@@ -100,6 +102,7 @@ class WarcReader(api.DataSourceReader):
         self._root = options["path"].rstrip("/")
         self._columns = _header_columns(options)
         self._payloads = options.get("payloads", "true").lower() == "true"
+        self._push_down = options.get("push_down", "false").lower() == "true"
         self._verify = options.get("verify_digests", "false").lower() == "true"
         self._partition_bytes = int(options.get("partition_bytes", FILE_BYTES))
         self._least_partitions = int(options.get("least_partitions", 1))
@@ -111,7 +114,7 @@ class WarcReader(api.DataSourceReader):
         decidable = {(column,) for column in [*self._columns, "content_length"]}
         for condition in filters:
             inner = condition.child if isinstance(condition, api.Not) else condition
-            if getattr(inner, "attribute", None) in decidable:
+            if self._push_down and getattr(inner, "attribute", None) in decidable:
                 self._conditions.append(condition)
             else:
                 yield condition

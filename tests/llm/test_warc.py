@@ -41,7 +41,7 @@ FILES = {
 
 
 def reader(spark, path, *conditions, **options):
-    source = warc_source.WarcSource({"path": str(path), **options})
+    source = warc_source.WarcSource({"path": str(path), "push_down": "true", **options})
     planned = source.reader(StructType.fromDDL(source.schema()))
     assert not list(planned.pushFilters(list(conditions)))
     return planned
@@ -81,6 +81,11 @@ def test_spark_pushes_header_conditions_and_later_filters_leave_no_trace(spark,
     assert records.where("target_uri = 'https://a.example/6'").count() == 2 and records.count() == 6
 
 
+def test_a_source_that_is_loaded_directly_can_be_queried_again_and_again(spark, archive):
+    records = spark.read.format("warc").load(str(archive))
+    assert records.where("record_type = 'revisit'").count() == 3 and records.count() == len(PAGES)
+
+
 def test_small_payloads_are_all_responses_and_no_pages_are_no_records(spark, archive, tmp_path):
     warc.write_pages(frame(spark, [], COLUMNS), str(tmp_path / "new"))
     assert rows_of(reader(spark, tmp_path / "new")) == []
