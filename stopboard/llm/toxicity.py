@@ -25,7 +25,7 @@ BYTES_PER_LABEL = 12 * 2**20
 MAX_FEATURES = 2048
 
 _STEM_BYTES = (4, 6, 8)
-_STEPS, _LEARNING_RATE, _PENALTY = 400, 0.3, 0.15
+_STEPS, _LEARNING_RATE, _PENALTY, _DROPOUT = 300, 0.3, 0.1, 0.5
 _BLOCK_BYTES = 2 * 2**20
 
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
@@ -77,11 +77,11 @@ class Sentences:
         return np.stack([arrays.scramble(head) ^ (tail + lengths.astype(np.uint64)), *stems])
 
     def occurrences(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each occurrence of a feature of `vocabulary`: its sentence, and its place in the vocabulary."""
+        """For each occurrence of a feature of `vocabulary`: its word, and its place in the vocabulary."""
         features = self.features()
         places = pc.index_in(features.ravel(), pa.array(vocabulary)).fill_null(-1).to_numpy().reshape(features.shape)
         kind, word = np.nonzero(places >= 0)
-        return self.sentence_of_word[word], places[kind, word]
+        return word, places[kind, word]
 
 
 @dataclass(frozen=True)
@@ -93,8 +93,8 @@ class SentenceModel:
     bias: float
 
     def logits(self, sentences: Sentences) -> np.ndarray:
-        sentence, feature = sentences.occurrences(self.vocabulary)
-        return self.bias + np.bincount(sentence, self.weights[feature], len(sentences.starts))
+        word, feature = sentences.occurrences(self.vocabulary)
+        return self.bias + np.bincount(sentences.sentence_of_word[word], self.weights[feature], len(sentences.starts))
 
 
 def noisy_or(logits: np.ndarray, bags: np.ndarray, n_bags: int) -> np.ndarray:
@@ -102,59 +102,95 @@ def noisy_or(logits: np.ndarray, bags: np.ndarray, n_bags: int) -> np.ndarray:
     return -np.expm1(-np.bincount(bags, np.logaddexp(0, logits), n_bags)) + 0.0
 
 
-def fit(sample: Sample, max_features: int = MAX_FEATURES) -> SentenceModel:
+@dataclass(frozen=True)
+class _Bags:
+    """Texts reduced to the occurrences of some features: each lies in a word, that in an instance, that in a text.
+
+    An instance is a sentence. A text's sentences without any of the features are alike, so they are one instance
+    with many `repeats`.
+    """
+
+    features: np.ndarray
+    word_of_feature: np.ndarray
+    instance_of_word: np.ndarray
+    text_of_instance: np.ndarray
+    repeats: np.ndarray
+
+    @classmethod
+    def of(cls, blocks: list[tuple[int, Sentences]], vocabulary: np.ndarray, n_texts: int) -> _Bags:
+        found, n_words, n_sentences = [], 0, 0
+        for _, some in blocks:
+            word, feature = some.occurrences(vocabulary)
+            found.append((feature, n_words + word, n_sentences + some.sentence_of_word[word]))
+            n_words, n_sentences = n_words + len(some.words), n_sentences + len(some.starts)
+        features, words, sentences = map(np.concatenate, zip(*found))
+        _, first_of_word, word_of_feature = np.unique(words, return_index=True, return_inverse=True)
+        marked, instance_of_word = np.unique(sentences[first_of_word], return_inverse=True)
+        owners = np.concatenate([first + some.text_of_sentence for first, some in blocks])
+        text_of_instance = np.concatenate([owners[marked], np.arange(n_texts)])
+        repeats = np.concatenate([np.ones(len(marked)), np.bincount(np.delete(owners, marked), None, n_texts)])
+        return cls(features, word_of_feature, instance_of_word, text_of_instance, repeats)
+
+
+def fit(sample: Sample, max_features: int = MAX_FEATURES, seed: int = 0) -> SentenceModel:
     """Maximise the noisy-or likelihood of the document labels, with a penalty that leaves few features a weight.
 
+    One insult explains a label, so another that always comes with it would never be learned. Each step therefore
+    hides a random half of the words of the toxic texts. A label that is left without evidence, by that or by mistake,
+    is explained by a leak: a chance of being toxic that all texts have during training.
+
     Weights are not negative, so harmless words cannot hide an offending one.
     """
     blocks = [
         (rows.start, Sentences.of(sample.texts[rows]))
         for rows in arrays.slices_by_size(pc.binary_length(sample.texts).to_numpy(), _BLOCK_BYTES)
     ] or [(0, Sentences.of(sample.texts))]
-    vocabulary = _suspects(blocks, sample.labels, max_features)
-    before = arrays.offsets_of([len(some.starts) for _, some in blocks])
-    found = [np.stack(some.occurrences(vocabulary)) + [[n], [0]] for n, (_, some) in zip(before, blocks)]
-    sentence, feature = np.hstack(found)
-    text_of_sentence = np.concatenate([first + some.text_of_sentence for first, some in blocks])
-
-    # A text's sentences without any of the features are alike, so they are one instance that counts many times.
-    marked, instance = np.unique(sentence, return_inverse=True)
-    n_texts = len(sample.labels)
-    bags = np.concatenate([text_of_sentence[marked], np.arange(n_texts)])
-    repeats = np.concatenate([np.ones(len(marked)), np.bincount(np.delete(text_of_sentence, marked), None, n_texts)])
-
-    weights, bias = np.zeros(len(vocabulary)), np.array([-6.0])
-    optimiser = Adam([weights, bias])
-    # The more toxic texts there are, the more features fit a few of them by chance.
-    penalty = _PENALTY * np.log1p(sample.labels.sum())
+    (vocabulary, doubt), n_texts = _suspects(blocks, sample.labels, max_features), len(sample.labels)
+    bags = _Bags.of(blocks, vocabulary, n_texts)
+    instance, texts = bags.instance_of_word[bags.word_of_feature], bags.text_of_instance
+    dropout = _DROPOUT * sample.labels[texts[bags.instance_of_word]]
+
+    weights, bias, log_leak = np.zeros(len(vocabulary)), np.array([-6.0]), np.array([-4.0])
+    optimiser, random = Adam([weights, bias, log_leak]), np.random.default_rng(seed)
+    # Labels that lose their evidence are easily fitted by chance, so doubtful features pay much more for a weight.
+    penalty = _PENALTY + doubt**4
     for step in range(_STEPS):
-        logits = bias + np.bincount(instance, weights[feature], len(bags))
-        hazard = np.bincount(bags, repeats * np.logaddexp(0, logits), n_texts).clip(1e-9, 50)
+        shown, leak = (random.random(len(dropout)) >= dropout)[bags.word_of_feature], np.exp(log_leak)
+        logits = bias + np.bincount(instance, shown * weights[bags.features], len(texts))
+        hazard = (leak + np.bincount(texts, bags.repeats * np.logaddexp(0, logits), n_texts)).clip(1e-9, 50)
         at_hazard = sample.weights * np.where(sample.labels, -1 / np.expm1(hazard), 1)
-        at_logits = at_hazard[bags] * repeats * sigmoid(logits)
-        at_weights = np.bincount(feature, at_logits[instance], len(weights)) + penalty / (1 + weights)
-        optimiser.step([at_weights, at_logits.sum(keepdims=True)], _LEARNING_RATE * min(1, 2 * (1 - step / _STEPS)))
+        at_logits = at_hazard[texts] * bags.repeats * sigmoid(logits)
+        at_weights = np.bincount(bags.features, shown * at_logits[instance], len(weights)) + penalty / (1 + weights)
+        gradients = [at_weights, at_logits.sum(keepdims=True), at_hazard.sum() * leak]
+        optimiser.step(gradients, _LEARNING_RATE * min(1, 2 * (1 - step / _STEPS)))
         weights.clip(0, out=weights)
     return SentenceModel(vocabulary[weights > 0], weights[weights > 0], float(bias[0]))
 
 
-def _suspects(blocks: list[tuple[int, Sentences]], labels: np.ndarray, max_features: int) -> np.ndarray:
-    """The features that are most surely in more toxic texts than chance would put them, by a likelihood ratio."""
+def _suspects(
+    blocks: list[tuple[int, Sentences]], labels: np.ndarray, max_features: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features that are most surely in more toxic texts than chance would put them, and the doubt about each.
+
+    The evidence is a log likelihood ratio, for which each word counts once per text. Among n features, chance alone
+    gives the luckiest about log(n) of it, and the doubt is that amount over a feature's own.
+    """
     counts = []
     for first, sentences in blocks:
         texts = first + sentences.text_of_sentence[sentences.sentence_of_word]
-        for keys in sentences.features():
-            once = pa.table({"key": keys, "text": texts}).group_by(["key", "text"], use_threads=False).aggregate([])
-            toxic = labels[once["text"].to_numpy()].astype(np.int64)
-            counts.append(_added_up([pa.table({"key": once["key"], "toxic": toxic, "clean": 1 - toxic})]))
-        counts = [_added_up(counts)]
+        features = sentences.features()
+        _, once = np.unique(features[0] ^ arrays.scramble(texts.astype(np.uint64)), return_index=True)
+        toxic = np.tile(labels[texts[once]].astype(np.int64), len(features))
+        seen = pa.table({"key": features[:, once].ravel(), "toxic": toxic, "clean": 1 - toxic})
+        counts = [_added_up([*counts, seen])]
     keys, *columns = (column.to_numpy() for column in counts[0].columns)
     share = (columns[0].sum() + 1) / (sum(map(np.sum, columns)) + 2)
     keys, observed = keys[columns[0] >= 2], np.stack([column[columns[0] >= 2] for column in columns])
     expected = np.outer([share, 1 - share], observed.sum(axis=0))
     evidence = (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
-    candidates = np.flatnonzero(observed[0] > expected[0])
-    return keys[candidates[np.lexsort((keys[candidates], -evidence[candidates]))[:max_features]]]
+    candidates = np.flatnonzero((observed[0] > expected[0]) & (evidence > 1))
+    chosen = candidates[np.lexsort((keys[candidates], -evidence[candidates]))[:max_features]]
+    return keys[chosen], np.log1p(len(keys)) / evidence[chosen]
 
 
 def _added_up(counts: list[pa.Table]) -> pa.Table:

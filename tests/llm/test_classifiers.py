@@ -93,6 +93,23 @@ def test_document_labels_are_enough_to_find_the_offending_sentences(spark, sente
     assert all(planted.encode()[span.start : span.stop].decode() == span.sentence for span in toxic.offending)
 
 
+def test_an_insult_is_learned_even_if_another_always_comes_with_it():
+    rng = random.Random(4)
+    texts = [prose(rng, 6) for _ in range(600)]
+    for number in range(0, 600, 3):
+        texts[number] += f" Zorblat. {prose(rng, 2)} {'Grumph.' if number % 2 else ''}"
+    model = toxicity.fit(sample_of(texts, [1, 0, 0] * 200))
+    rare, common, clean = model.logits(toxicity.Sentences.of(pa.array(["Kalo grumph.", "Mi zorblat.", "Kalo mi."])))
+    assert rare > 0 and common > 0 > clean
+
+
+def test_wrong_labels_do_not_put_the_blame_on_harmless_words():
+    rng = random.Random(5)
+    texts = [f"{prose(rng, 6)} {'' if number % 6 else 'Zorblat.'}" for number in range(900)]
+    model = toxicity.fit(sample_of(texts, [number % 6 == 0 or number % 45 == 1 for number in range(900)]))
+    assert model.logits(toxicity.Sentences.of(pa.array([prose(rng, 2_000)]))).max() < 0
+
+
 def test_a_document_s_toxicity_is_the_noisy_or_of_its_sentences(spark, sentence_model):
     parts = ["Kalo mi.", "Zorb ta.", "Vu sel."]
     docs = documents(spark, enumerate([*parts, " ".join(parts)]))
