@@ -19,10 +19,12 @@ from stopboard.warehouse.departures import KEY, latest
 _STATE = ("scheduled", "expected", "state")
 _SEEN_DATE = "seen_date"
 
+# Of equally late sightings, that of the earliest merge counts. If an earlier merge had the key, it was an update.
 _NEWEST = """
-    SELECT site_id, departure_id, newest.scheduled, newest.expected, newest.state, newest.seen_at, newest.origin,
-           newest.seen_date
-    FROM (SELECT site_id, departure_id, max((seen_at, scheduled, expected, state, origin, seen_date)) AS newest
+    SELECT site_id, departure_id, newest.scheduled, newest.expected, newest.state, newest.seen_at,
+           IF(newest.merge_no = first_merge_no, newest.origin, 'updated') AS origin, newest.merge_no, newest.seen_date
+    FROM (SELECT site_id, departure_id, min(merge_no) AS first_merge_no,
+                 max((seen_at, -merge_no, merge_no, scheduled, expected, state, origin, seen_date)) AS newest
           FROM {log} GROUP BY departure_id, site_id)"""
 
 
@@ -31,14 +33,14 @@ def fact_table(store: Store, name: str = "current_departures") -> MergedTable:
     return MergedTable(store, WAREHOUSE, name, _NEWEST, _SEEN_DATE, "departure_id")
 
 
-def _dated(facts: DataFrame) -> DataFrame:
-    return facts.withColumn(_SEEN_DATE, F.col("seen_at").cast("date"))
+def _as_changes(facts: DataFrame, origin: str, merge_no: int) -> DataFrame:
+    stamps = f"'{origin}' AS origin", f"{merge_no}L AS merge_no", f"CAST(seen_at AS DATE) AS {_SEEN_DATE}"
+    return facts.selectExpr(*KEY, *_STATE, "seen_at", *stamps)
 
 
 def start_facts(table: MergedTable, raw: DataFrame) -> None:
     """Fill a table for `merge_facts` from the raw history."""
-    facts = latest(raw, *_STATE).selectExpr(*KEY, *_STATE, "last_seen AS seen_at", "'kept' AS origin")
-    table.upsert(_dated(facts))
+    table.upsert(_as_changes(latest(raw, *_STATE).withColumn("seen_at", F.col("last_seen")), "kept", 0))
 
 
 def fetched_facts(responses: DataFrame) -> DataFrame:
@@ -59,15 +61,19 @@ def fetched_facts(responses: DataFrame) -> DataFrame:
 
 
 def merge_facts(table: MergedTable, fetched: DataFrame) -> None:
-    """Insert new departures and replace those seen strictly later; `origin` tells which. A repeat changes nothing."""
-    nearby = table.log.read().where(in_range_of(fetched, "departure_id"))
-    stored = nearby.join(fetched, KEY, "left_semi").groupBy(*KEY).agg(F.max("seen_at").alias("stored_at"))
-    news = fetched.join(stored, KEY, "left").where("stored_at IS NULL OR seen_at > stored_at")
-    origin = "IF(stored_at IS NULL, 'inserted', 'updated') AS origin"
-    with scratch_space(fetched.sparkSession) as keep:
-        changes = keep(news.selectExpr("* EXCEPT (stored_at)", origin))
-        if not changes.isEmpty():
-            table.upsert(_dated(changes))
+    """Insert new departures and replace those seen strictly later; `origin` tells which. A repeat changes nothing.
+
+    No stored row is read: the sightings are logged under the number of this merge, and the table's view decides
+    between them. A retry of the last merge is known by its checksum, and is not even logged.
+    """
+    total = f"string(sum(CAST(xxhash64({', '.join(KEY)}, seen_at) AS DECIMAL(38))))"
+    (checksum,), last = fetched.selectExpr(total).first(), table.log.progress()
+    if checksum not in (None, last.get("checksum")):
+        merge_no = last.get("merge_no", 0) + 1
+        table.upsert(_as_changes(fetched, "inserted", merge_no), {"merge_no": merge_no, "checksum": checksum})
+    else:
+        # The first attempt may have stopped between saving its rows and telling the catalog.
+        table.log.restore()
 
 
 def refresh_daily_lines(mart: Table, included: Table, raw: DataFrame, finished: DataFrame) -> list[date]:

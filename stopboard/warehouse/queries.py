@@ -29,7 +29,7 @@ def merge_departure_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
         fetched = keep(incremental.fetched_facts(landed.responses(spark, sf_dir)))
         incremental.merge_facts(table, fetched)
         incremental.merge_facts(table, fetched)
-    return table.read().drop("seen_date")
+    return table.read().drop("merge_no", "seen_date")
 
 
 def refresh_late_days(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -68,3 +72,20 @@ def values(rows: DataFrame, *columns: str) -> list:
 def plan(rows: DataFrame) -> str:
     """The physical plan, as it was run if `rows` has been collected."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def unreadable(stored: DataFrame) -> Iterator[None]:
+    """For the block, corrupt all but the footers of a table's files on purpose, so that reading any row fails."""
+    saved = {}
+    for file in (Path(urlparse(name).path) for name in stored.inputFiles()):
+        checksums = file.with_name(f".{file.name}.crc")
+        saved |= {path: path.read_bytes() for path in (file, checksums)}
+        footer = saved[file][-8 - int.from_bytes(saved[file][-8:-4], "little") :]
+        file.write_bytes(footer.rjust(len(saved[file]), b"\0"))
+        checksums.unlink()
+    try:
+        yield
+    finally:
+        for path, content in saved.items():
+            path.write_bytes(content)

@@ -7,9 +7,10 @@ from urllib.parse import urlparse
 from pyspark.sql import functions as F
 
 from stopboard.sources import landed
+from stopboard.storage.merge import fold_all
 from stopboard.storage.store import INGEST_DATE, MART, STAGING, WAREHOUSE, with_ingest_date
 from stopboard.warehouse import boards, departures, incremental, timetable
-from tests.rows import at, board, frame, raw, responses, sighting, values
+from tests.rows import at, board, frame, raw, responses, sighting, unreadable, values
 
 DAY = 24 * 60
 
@@ -80,6 +81,26 @@ def test_a_merge_takes_only_strictly_later_sightings_and_a_repeat_writes_nothing
     assert table.read().inputFiles() == files
 
 
+def test_a_merge_reads_no_stored_row_and_origins_outlast_a_fold(spark, store):
+    def merge(minute, *numbers):
+        answer = {"fetched_at": at(minute), "body": board(*({"departureId": number} for number in numbers))}
+        with unreadable(table.log.read()):
+            incremental.merge_facts(table, incremental.fetched_facts(responses(spark, answer)))
+
+    table = incremental.fact_table(store)
+    incremental.start_facts(table, raw(spark, *(sighting(5, departure_id=number) for number in (2, 3))))
+    merge(6, 1, 3, 4)
+    fold_all(store)
+    merge(7, 4)
+    merge(4, 1, 2, 3, 4)
+    assert values(table.read(), "departure_id", "minute(seen_at)", "origin") == [
+        (1, 6, "inserted"),
+        (2, 5, "kept"),
+        (3, 6, "updated"),
+        (4, 7, "updated"),
+    ]
+
+
 def test_a_refresh_rewrites_only_the_days_of_new_loads(spark, store):
     def refresh(*loads):
         finished = frame(spark, "load_id STRING", [(load,) for load in loads])
