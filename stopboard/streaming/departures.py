@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stopboard.functions.times import MINUTE
+from stopboard.functions.times import MINUTE, period_number
 from stopboard.operators.execution import lookup, union_all
 from stopboard.storage.merge import MergedTable, in_partitions, in_range_of, partition_values
 from stopboard.storage.scratch import scratch_space
@@ -76,15 +76,17 @@ def track_alerts(store: Store, raw: DataFrame, sites: DataFrame, every: str | No
 def merge_alerts(store: Store, sites: DataFrame, batch: DataFrame, batch_id: int) -> None:
     """A row that comes late can move an alert back, and a sighting that arrived long ago may then clear it.
 
-    So sightings that could clear an alert are kept, by date and in order of their ids. They are read only for the
-    alerts that a batch raises or moves, since any other can only be cleared by the batch's own rows.
+    So sightings that could clear an alert are kept, in order of time. They are read only from the earliest alert on
+    that a batch raises or moves, since any other can only be cleared by the batch's own rows. A batch without late
+    rows thus skips the files of all earlier ones.
     """
     alerts = MergedTable(store, MART, ALERTS, _EARLIEST, "raised_date", "departure_id")
     if runner.is_applied(alerts.log, batch_id):
         return
     recoveries, is_bad = store.table(WAREHOUSE, RECOVERIES), F.col("delay_s") > ALERT_AFTER_S
-    clearing = batch.where(~is_bad).selectExpr(*KEY[::-1], "seen_at", "row_id", "CAST(seen_at AS DATE) AS seen_date")
-    runner.append_once(recoveries, clearing.sortWithinPartitions("seen_date", "departure_id"), "seen_date", batch_id)
+    when = period_number("seen_at", 1).alias("seen_second"), F.col("seen_at").cast("date").alias("seen_date")
+    clearing = batch.where(~is_bad).select(*when, *KEY, "seen_at", "row_id")
+    runner.append_once(recoveries, clearing.sortWithinPartitions("seen_date", "seen_second"), "seen_date", batch_id)
 
     known = [batch.where(is_bad).selectExpr(*KEY, "(seen_at, row_id, delay_s) AS raised", "true AS is_new")]
     if alerts.log.exists():
@@ -94,9 +96,9 @@ def merge_alerts(store: Store, sites: DataFrame, batch: DataFrame, batch_id: int
         first = union_all(known).groupBy(*KEY).agg(F.expr("min((raised, is_new)) AS first"))
         raised = keep(first.selectExpr(*KEY, "first.*", "CAST(first.raised.seen_at AS DATE) AS raised_date"))
         moved = raised.where("is_new")
-        since, *ids = moved.selectExpr("min(raised_date)", "min(departure_id)", "max(departure_id)").first()
-        if since:
-            earlier = recoveries.read().where((F.col("seen_date") >= since) & F.col("departure_id").between(*ids))
+        date, second = moved.agg(F.min("raised_date"), F.min(period_number("raised.seen_at", 1))).first()
+        if date:
+            earlier = recoveries.read().where((F.col("seen_date") >= date) & (F.col("seen_second") >= second))
             clearing = clearing.unionByName(earlier)
         cleared_at = "min(IF((seen_at, row_id) > (raised.seen_at, raised.row_id), seen_at, NULL)) AS cleared_at"
         cleared = clearing.join(raised, KEY).groupBy(*KEY).agg(F.expr(cleared_at))

@@ -15,9 +15,9 @@ from stopboard.storage.store import MART, STAGING, WAREHOUSE, Store
 from stopboard.storage.table import Table
 from stopboard.streaming import departures, duckdb_sql, ingest, queries, requests, runner, windows
 from stopboard.streaming.landing import DELIVERY, Landing
-from stopboard.warehouse.departures import sightings
+from stopboard.warehouse.departures import delay, sightings
 from tests.comparison import assert_matches_sql
-from tests.rows import at, board, frame, raw, responses, sighting, values
+from tests.rows import at, board, frame, raw, responses, sighting, unreadable, values
 
 ORDER_FREE = {
     queries.stream_latest_departures: duckdb_sql.LATEST_DEPARTURES,
@@ -132,3 +132,16 @@ def test_twenty_equal_batches_write_twenty_times_the_rows_into_one_partition(spa
     files = list(Path(urlparse(store.root).path).rglob("*.parquet"))
     assert sum(pq.read_metadata(file).num_rows for file in files) == 200 and len({file.parent for file in files}) == 1
     assert values(store.read(WAREHOUSE, departures.LATEST), "count(*)", "sum(n_sightings)") == [(105, 200)]
+
+
+def test_earlier_sightings_are_read_only_for_an_alert_that_comes_late(spark, store):
+    def merge(batch_id, *rows):
+        delays = sightings(raw(spark, *rows), "scheduled", "expected").withColumn("delay_s", delay())
+        departures.merge_alerts(store, frame(spark, "site_id BIGINT, site_name STRING", []), delays, batch_id)
+
+    merge(0, sighting(5))
+    with unreadable(store.read(WAREHOUSE, departures.RECOVERIES)):
+        merge(1, sighting(10, 400), sighting(15))
+    assert values(departures.current_alerts(store), "raised_at", "cleared_at") == [(at(10), at(15))]
+    merge(2, sighting(0, 400))
+    assert values(departures.current_alerts(store), "raised_at", "cleared_at") == [(at(0), at(5))]
