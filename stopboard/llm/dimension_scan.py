@@ -8,12 +8,14 @@ Candidates that pass every test get their exact inner product.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 
 COLUMNS_PER_BLOCK = 16
 
+_QUERIES_PER_STEP = 1024
 # With more than this share of pairs left, one matrix product over all pairs is cheaper than picking them out.
 _DENSE_SHARE = 0.05
 # Allows for single precision in the rotated directions.
@@ -37,13 +39,20 @@ class Vectors:
         blocks = directions.reshape(len(ids), len(rotation) // COLUMNS_PER_BLOCK, COLUMNS_PER_BLOCK)
         return cls(ids, originals, (scale * lengths).ravel(), np.ascontiguousarray(blocks.transpose(1, 0, 2)))
 
-    def __getitem__(self, rows: slice) -> Vectors:
+    def __getitem__(self, rows: slice | np.ndarray) -> Vectors:
         return Vectors(self.ids[rows], self.originals[rows], self.norms[rows], self.columns[:, rows])
 
     @property
     def directions(self) -> np.ndarray:
         return np.hstack(self.columns)
 
+    def first_copies(self, n_copies: int) -> Vectors:
+        """Of equal vectors, only the `n_copies` with the smallest ids."""
+        whole = np.ascontiguousarray(self.originals).view(f"V{self.originals.itemsize * self.originals.shape[1]}")
+        _, kinds = np.unique(whole.ravel(), return_inverse=True)
+        order = np.lexsort((self.ids, kinds))
+        return self[np.sort(order[_places_in_runs(kinds[order]) < n_copies])]
+
 
 def critical_shares(n_blocks: int, significance: float) -> np.ndarray:
     """After each block, the share of a squared distance that is exceeded with the probability `significance`."""
@@ -80,25 +89,49 @@ def surviving_pairs(
 
 
 def scan(
-    queries: Vectors, block: Vectors, k: int, floors: np.ndarray, shares: np.ndarray
+    queries: Vectors, visits: Iterable[tuple[np.ndarray, Vectors]], k: int, floors: np.ndarray, shares: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query ids, candidate ids and scores: each query's `k` best in `block` that reach its floor, but for itself.
+    """Query ids, candidate ids and scores: each query's `k` best candidates that reach its floor, but for itself.
 
-    The block is taken in growing parts, and each part raises the floors for the next.
+    A visit is the places of some queries and a block that they read. What a block yields raises the floors for the
+    next, and queries without a floor take a block in growing parts.
     """
-    floors = floors.copy()
-    query, ids, scores = np.empty(0, np.intp), np.empty(0, np.int64), np.empty(0)
-    start = 0
-    while start < len(block.ids):
-        part = block[start : (start := 4 * start + 2 * k)]
-        left, right = surviving_pairs(queries, part, floors, shares)
-        # Adding dimension by dimension gives equal vectors equal scores, wherever they are stored.
-        exact = sum(ours[left] * theirs[right] for ours, theirs in zip(queries.originals.T, part.originals.T))
-        good = (exact >= floors[left]) & (queries.ids[left] != part.ids[right])
-        found = left[good], part.ids[right[good]], exact[good]
-        query, ids, scores = map(np.concatenate, zip((query, ids, scores), found))
+    best = _Best(floors, k)
+    for visitors, block in visits:
+        for first in range(0, len(visitors), _QUERIES_PER_STEP):
+            places = visitors[first : first + _QUERIES_PER_STEP]
+            least_rows = 2 * k if np.isneginf(best.floors[places]).any() else len(block.ids)
+            asking, start = queries[places], 0
+            while start < len(block.ids):
+                part = block[start : (start := 4 * start + least_rows)]
+                left, right = surviving_pairs(asking, part, best.floors[places], shares)
+                # Adding dimension by dimension gives equal vectors equal scores, wherever they are stored.
+                exact = sum(ours[left] * theirs[right] for ours, theirs in zip(asking.originals.T, part.originals.T))
+                good = (exact >= best.floors[places[left]]) & (asking.ids[left] != part.ids[right])
+                best.add(places[left[good]], part.ids[right[good]], exact[good])
+    return queries.ids[np.nonzero(best.filled)[0]], best.ids[best.filled], best.scores[best.filled]
+
+
+class _Best:
+    """For each query, the `ids` and `scores` of its best candidates so far, and the floor that others must reach."""
+
+    def __init__(self, floors: np.ndarray, k: int) -> None:
+        self.floors, self._k = floors.copy(), k
+        self.ids, self.scores, self.filled = (np.zeros((len(floors), k), kind) for kind in (np.int64, float, bool))
+
+    def add(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        touched = np.unique(query)
+        row, rank = np.nonzero(self.filled[touched])
+        held = touched[row], self.ids[touched[row], rank], self.scores[touched[row], rank]
+        query, ids, scores = map(np.concatenate, zip(held, (query, ids, scores)))
         order = np.lexsort((ids, -scores, query))
-        rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-        floors[query[order[rank == k - 1]]] = scores[order[rank == k - 1]]
-        query, ids, scores = (values[order[rank < k]] for values in (query, ids, scores))
-    return queries.ids[query], ids, scores
+        rank = _places_in_runs(query[order])
+        top, last = order[rank < self._k], order[rank == self._k - 1]
+        cells = query[top], rank[rank < self._k]
+        self.ids[cells], self.scores[cells], self.filled[cells] = ids[top], scores[top], True
+        self.floors[query[last]] = scores[last]
+
+
+def _places_in_runs(ascending: np.ndarray) -> np.ndarray:
+    """For each value, how many equal ones come before it."""
+    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)

@@ -1,9 +1,11 @@
 """Approximate search for the largest inner products: inverted lists, each read by an adaptive dimension scan.
 
 Every vector goes to the list of its nearest centroid. A query first scans its closest lists, which yields a floor
-for its k-th best score, and then tests the candidates of its other lists against that floor. Both the vectors of a
-list and the queries that probe it are split by hash into parts of bounded size, so neither a crowded list nor a
-popular one makes a large task.
+for its k-th best score, and then tests the candidates of its other lists against that floor.
+
+The lists are laid end to end and cut into shards of equal size, and a query travels once to each shard that it needs,
+however many lists it probes there. The queries of a shard are split by hash into parts of bounded size, so neither a
+crowded list nor a popular one makes a large task.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from math import isqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +28,7 @@ SAMPLE_ROWS = 20_000
 TARGET_RECALL = 0.97
 SIGNIFICANCE = 0.002
 BLOCK_ROWS = 1024
+SHARD_BYTES = 32 * 2**20
 
 _SAMPLE_ROWS_PER_LIST = 32
 _CLUSTERING_PASSES = 10
@@ -43,6 +47,10 @@ class Quantiser:
     def vectors(self, rows: pa.Table | pa.RecordBatch) -> Vectors:
         return _rotated(rows, self.rotation)
 
+    def rows_in(self, n_bytes: int) -> int:
+        """How many vectors in double precision fit into `n_bytes`, or else 1."""
+        return max(1, n_bytes // self.rotation[0].nbytes)
+
     def with_lists(self, rows: DataFrame, n_lists: int) -> DataFrame:
         """Add the `lists` whose centroids are nearest to each `vector`, nearest first."""
 
@@ -59,10 +67,15 @@ class Quantiser:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """`blocks` has one row for each `block` of each `list`, with the arrays of its `Vectors` as bytes."""
+    """`blocks` has one row for each `block` of each `list` in each `shard`, with the arrays of its `Vectors` as bytes.
+
+    The list n lies in the shards from `first_shards[n]` to `last_shards[n]`.
+    """
 
     quantiser: Quantiser
     blocks: DataFrame
+    first_shards: np.ndarray
+    last_shards: np.ndarray
 
 
 def usable(rows: DataFrame) -> DataFrame:
@@ -85,14 +98,16 @@ def build_index(
     target_recall: float = TARGET_RECALL,
     sample_rows: int = SAMPLE_ROWS,
     block_rows: int = BLOCK_ROWS,
+    shard_bytes: int = SHARD_BYTES,
     seed: int = 0,
 ) -> VectorIndex:
     """Index every `usable` row. Shorter vectors count as padded with zeros.
 
     Only the centroids and the number of probes come from a sample, of at most `sample_rows`. The probes are as many
     as it takes there to find `target_recall` of the `k` nearest: few for clustered vectors, most lists for noise.
+    A shard holds about `shard_bytes` of vectors, or less where that gives every core one.
     """
-    with scratch_space(rows.sparkSession) as keep:
+    with scratch_space(spark := rows.sparkSession) as keep:
         vectors = keep(usable(rows))
         n_rows, width = vectors.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
         draw = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(max(n_rows, 1)))
@@ -103,23 +118,32 @@ def build_index(
         def lay_out(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
             block = quantiser.vectors(members.sort_by("id"))
             fields = {name: [values.tobytes()] for name, values in vars(block).items()}
-            return pa.table({"list": [key[0]], "block": [key[1]], **fields})
+            return pa.table({"shard": [key[0]], "list": [key[1]], "block": [key[2]], **fields})
 
         assigned = keep(quantiser.with_lists(vectors, 1).selectExpr("id", "vector", "lists[0] AS list"))
-        schema = "list BIGINT, block BIGINT, ids BINARY, originals BINARY, norms BINARY, columns BINARY"
-        split = assigned.join(F.broadcast(_parts_per_list(assigned, block_rows)), "list").withColumn("block", _part())
-        return VectorIndex(quantiser, materialize(split.groupBy("list", "block").applyInArrow(lay_out, schema)))
+        counts = dict(assigned.groupBy("list").count().collect())
+        sizes = np.array([counts.get(number, 0) for number in range(len(quantiser.centroids))])
+        starts, rows_per_core = arrays.offsets_of(sizes)[:-1], -(-n_rows // spark.sparkContext.defaultParallelism)
+        shard_rows = max(block_rows, min(quantiser.rows_in(shard_bytes), rows_per_core))
+        place = f"pmod(xxhash64(id), {_array(sizes)}[list])"
+        split = assigned.selectExpr(
+            "*", f"({_array(starts)}[list] + {place}) DIV {shard_rows} AS shard", f"{place} DIV {block_rows} AS block"
+        )
+        schema = "shard BIGINT, list BIGINT, block BIGINT, ids BINARY, originals BINARY, norms BINARY, columns BINARY"
+        blocks = materialize(split.groupBy("shard", "list", "block").applyInArrow(lay_out, schema))
+    return VectorIndex(quantiser, blocks, starts // shard_rows, (starts + np.maximum(sizes - 1, 0)) // shard_rows)
 
 
 def search(
-    index: VectorIndex, queries: DataFrame, k: int, significance: float = SIGNIFICANCE, block_rows: int = BLOCK_ROWS
+    index: VectorIndex, queries: DataFrame, k: int, significance: float = SIGNIFICANCE, part_rows: int | None = None
 ) -> DataFrame:
     """For each `usable` query, the `k` indexed rows with other ids and the largest inner products that were found.
 
     The columns are `query_id`, `rank` (from 1), `vec_id` and `score`, the exact inner product in double precision.
     Ties go to the smaller id. A query whose closest lists hold fewer than `k` rows reads all lists. Each test of the
     scan loses a true neighbour with at most the probability `significance`. An empty index gives no rows, and a query
-    with more dimensions than the index has room for is an error.
+    with more dimensions than the index has room for is an error. A task takes about `part_rows` queries at a time, by
+    default as many as fill `SHARD_BYTES`.
     """
     quantiser, n_lists = index.quantiser, len(index.quantiser.centroids)
     shares = critical_shares(len(quantiser.rotation) // COLUMNS_PER_BLOCK, significance)
@@ -127,8 +151,8 @@ def search(
     routed = materialize(quantiser.with_lists(usable(queries), quantiser.probes))
 
     def probe(asking: DataFrame, floor: Column, lists: Column) -> DataFrame:
-        probes = asking.select("id", "vector", floor.alias("floor"), F.explode(lists).alias("list"))
-        return _scan_lists(index, probes, k, shares, block_rows)
+        probes = asking.select("id", "vector", floor.alias("floor"), lists.alias("lists"))
+        return _scan_shards(index, probes, k, shares, part_rows or quantiser.rows_in(SHARD_BYTES))
 
     no_floor, first_lists = F.lit(-np.inf), F.slice("lists", 1, n_first)
     closest = materialize(_best(probe(routed, no_floor, first_lists), k))
@@ -184,41 +208,49 @@ def _fit(
     return Quantiser(rotation, centroids, int(np.quantile(turns, target_recall, method="higher")) + 1)
 
 
-def _parts_per_list(rows: DataFrame, part_rows: int) -> DataFrame:
-    """One row per `list`, so at most one per centroid, with the `n_parts` that its rows need."""
-    return rows.groupBy("list").agg(F.ceil(F.count("*") / part_rows).alias("n_parts"))
+def _array(numbers: np.ndarray) -> str:
+    return f"array({', '.join(f'{number}L' for number in numbers)})"
 
 
-def _part() -> Column:
-    return F.pmod(F.xxhash64("id"), "n_parts")
+def _scan_shards(index: VectorIndex, probes: DataFrame, k: int, shares: np.ndarray, part_rows: int) -> DataFrame:
+    """Bring every part of a shard's queries together with that shard, and let each scan its own `lists` there."""
+    quantiser, first, last = index.quantiser, _array(index.first_shards), _array(index.last_shards)
 
-
-def _scan_lists(index: VectorIndex, probes: DataFrame, k: int, shares: np.ndarray, part_rows: int) -> DataFrame:
-    """Bring every part of a list's probes together with every block of that list, and scan the block."""
-    quantiser = index.quantiser
-
-    def scan_block(asking: pa.Table, stored: pa.Table) -> pa.Table:
-        (row,) = stored.to_pylist()
-        ids = np.frombuffer(row["ids"], np.int64)
-        block = Vectors(
-            ids,
-            np.frombuffer(row["originals"]).reshape(len(ids), -1),
-            np.frombuffer(row["norms"]),
-            np.frombuffer(row["columns"], np.float32).reshape(-1, len(ids), COLUMNS_PER_BLOCK),
-        )
-        found = scan(quantiser.vectors(asking), block if asking else block[:0], k, asking["floor"].to_numpy(), shares)
+    def scan_shard(asking: pa.Table, stored: pa.Table) -> pa.Table:
+        visits = _visits(asking["lists"].combine_chunks(), stored, k)
+        found = scan(quantiser.vectors(asking), visits, k, asking["floor"].to_numpy(), shares)
         return pa.table(list(found), ["query_id", "vec_id", "score"])
 
-    parts = F.broadcast(_parts_per_list(probes, part_rows))
-    block_numbers = index.blocks.groupBy("list").agg(F.collect_list("block").alias("blocks"))
-    asking = (
-        probes.join(parts, "list")
-        .join(block_numbers, "list")
-        .select("list", F.explode("blocks").alias("block"), _part().alias("part"), "id", "vector", "floor")
+    shards = F.expr(f"array_distinct(flatten(transform(lists, n -> sequence({first}[n], {last}[n]))))")
+    lists_there = F.expr(f"filter(lists, n -> {first}[n] <= shard AND shard <= {last}[n])")
+    by_shard = probes.withColumn("shard", F.explode(shards)).withColumn("lists", lists_there)
+    parts = materialize(by_shard.groupBy("shard").agg(F.ceil(F.count("*") / part_rows).alias("n_parts")))
+    asking, stored = (
+        rows.join(parts, "shard").selectExpr("* EXCEPT (n_parts)", f"{part} AS part").groupBy("shard", "part")
+        for rows, part in (
+            (by_shard, "pmod(xxhash64(id), n_parts)"),
+            (index.blocks, "explode(sequence(0L, n_parts - 1))"),
+        )
     )
-    stored = index.blocks.join(parts, "list").withColumn("part", F.expr("explode(sequence(0L, n_parts - 1))"))
-    tiles = asking.groupBy("list", "block", "part").cogroup(stored.groupBy("list", "block", "part"))
-    return tiles.applyInArrow(scan_block, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
+    return asking.cogroup(stored).applyInArrow(scan_shard, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
+
+
+def _visits(lists: pa.ListArray, stored: pa.Table, k: int) -> Iterator[tuple[np.ndarray, Vectors]]:
+    """Each `stored` block that is probed, after the places of the queries that have it among their `lists`."""
+    probed, askers = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
+    for place in np.lexsort((stored["block"].to_numpy(), stored["list"].to_numpy())):
+        visitors = askers[probed == stored["list"][place].as_py()]
+        if len(visitors):
+            (row,) = stored.slice(place, 1).to_pylist()
+            ids = np.frombuffer(row["ids"], np.int64)
+            block = Vectors(
+                ids,
+                np.frombuffer(row["originals"]).reshape(len(ids), -1),
+                np.frombuffer(row["norms"]),
+                np.frombuffer(row["columns"], np.float32).reshape(-1, len(ids), COLUMNS_PER_BLOCK),
+            )
+            # Further copies of a vector lose the tie to k others, even if the query is one of the first.
+            yield visitors, block.first_copies(k + 1)
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:

@@ -34,14 +34,29 @@ def test_partial_distances_reject_most_candidates_and_hardly_any_neighbour():
     assert len(after_one_block) < 0.1 * scores.size and (scores[query, candidate] >= floors[query]).sum() > 0.99 * 2_000
 
 
+def test_a_scan_carries_the_best_candidates_from_block_to_block():
+    points = clustered(1_500, 32)
+    points[::2] = points[0]
+    vectors = dimension_scan.Vectors.rotate(np.arange(len(points)), points, np.eye(32))
+    everyone, shares = np.arange(1_100), dimension_scan.critical_shares(2, 0)
+    visits = [(everyone, vectors[start::3].first_copies(6)) for start in (2, 0, 1)]
+    assert [len(block.ids) for _, block in visits] == [256] * 3
+    found = dimension_scan.scan(vectors[everyone], visits, 5, np.full(len(everyone), -np.inf), shares)
+    expected = brute_force(dict(enumerate(points)), everyone, 5)
+    assert list(zip(*found)) == [(query, other, score) for query, _, other, score in expected]
+
+
 def test_clustered_vectors_need_few_probes_also_with_a_crowd_of_copies(spark):
     points = clustered(3_000, 40)
     points[::3] = points[0]
     vectors = dict(enumerate(points.tolist()))
     rows = frame(spark, vectors.items(), COLUMNS)
-    index, asking = neighbours.build_index(rows, 10, block_rows=200), rows.where("vec_id % 20 = 0")
+    index = neighbours.build_index(rows, 10, block_rows=200, shard_bytes=300 * 48 * 8)
+    asking = rows.where("vec_id % 20 = 0")
     assert index.quantiser.probes <= len(index.quantiser.centroids) / 3
     assert index.blocks.selectExpr("sum(length(ids) / 8) = 3000 AND max(length(ids) / 8) < 260").first()[0]
+    shard_sizes = index.blocks.selectExpr("shard", "length(ids) / 8 AS n").groupBy("shard").sum("n").collect()
+    assert max(size for _, size in shard_sizes) < 360 and (index.last_shards - index.first_shards).max() >= 3
     exact = neighbours.exact_search(index, asking, 10).collect()
     assert_same_rows(exact, brute_force(vectors, range(0, 3_000, 20), 10))
     assert neighbours.measure_recall(index, asking, 10) >= 0.9
@@ -52,7 +67,7 @@ def test_odd_vectors_ties_and_fewer_candidates_than_asked_for(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
     rows = [*(vectors | {6: [2.0]}).items(), (2, vectors[2]), (None, [9.0, 9.0]), *enumerate(unusable, 10)]
     table = frame(spark, rows, COLUMNS).selectExpr("*", "0 AS id", "0 AS vector", "0 AS score")
-    found = neighbours.search(neighbours.build_index(table, 20), table, 20, block_rows=2)
+    found = neighbours.search(neighbours.build_index(table, 20), table, 20, part_rows=2)
     assert_same_rows(found.collect(), brute_force(vectors, vectors, 20))
 
 
