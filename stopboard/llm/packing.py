@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from stopboard.functions.quoting import identifier
 from stopboard.llm import arrays
 from stopboard.llm.bin_completion import complete_bins
+from stopboard.llm.draws import with_own_draws
 from stopboard.storage.scratch import materialize
 
 GROUP_PIECES = 4096
@@ -33,7 +34,8 @@ def pack(
 
     `pieces` has a `length` of 1 to `capacity`, as from `tokens.tokenize`; any other length is an error. Its other
     columns pass through, apart from two of the added names, which are replaced. Leave out large ones that you do not
-    need, since they are shuffled. Repeated rows are each packed, and an empty table gives no rows.
+    need, since they are shuffled. Repeated rows are each packed, and are dealt to the groups like any others. An empty
+    table gives no rows.
 
     The search in a group ends after `max_fillings` fillings, with all pieces placed and never in more sequences than
     best fit decreasing takes. Ties go by a hash of the row, so the result does not depend on the partitioning.
@@ -45,7 +47,7 @@ def pack(
     items = materialize(sized.toDF("piece", "length", "tie"))
     n_groups = max(1, -(-items.count() // group_pieces))
     n_labels = n_groups + n_groups // _GROUPS_PER_POOL + 1
-    unplaced = items.selectExpr(
+    unplaced = with_own_draws(items, "tie").drop("file", "row").selectExpr(
         "*", f"pmod(tie, {n_groups}L) AS label", "-1L AS sequence_id", "0L AS offset", "false AS in_emptiest"
     )
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopboard.llm import arrays, shared_files
+from stopboard.llm.draws import with_own_draws
 from stopboard.llm.feistel import Permutation
 from stopboard.llm.tokens import Vocabulary, tokenize
 from stopboard.operators.ordered import Series, with_running_sum
@@ -91,8 +92,8 @@ def write_shards(
     """Tokenize `docs` into the new `folder`. Equal documents and keys give equal bytes, however they are partitioned.
 
     Documents follow each other in the order of a keyed hash of their id and tokens. A null or empty text is just the
-    end id, and every row is written, also one with a null or repeated id. An empty table gives a layout without
-    shards. Other columns are ignored.
+    end id, and every row is written, also one with a null or repeated id; repeats of a row are scattered like other
+    documents. An empty table gives a layout without shards. Other columns are ignored.
     """
     spark = docs.sparkSession
     target = Files(spark, folder)
@@ -179,7 +180,7 @@ def documents_by_sequence(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stream_places(staged: DataFrame) -> DataFrame:
     """The `first_token` of each staged `row` of each `file`, by a running sum that no single task computes."""
-    sizes = staged.selectExpr("doc_id", "length", "rank", "_metadata.file_name AS file", "_metadata.row_index AS row")
+    sizes = with_own_draws(staged, "rank").drop("ids")
     stream = Series([], ["rank", "file", "row"], F.shiftright("rank", 64 - _ORDER_CHUNK_BITS))
     summed = with_running_sum(sizes, stream, F.col("length"), "stop")
     return summed.selectExpr("file", "row", "doc_id", "stop - length AS first_token", "length")

@@ -97,6 +97,18 @@ def test_many_groups_waste_little_and_the_partitioning_changes_nothing(spark):
     assert len(first) == len(rows) and len(sequences_of(first, 1_000)) <= sum(row[1] for row in rows) / 1_000 + 4
 
 
+def test_a_crowd_of_equal_rows_is_spread_over_the_groups(spark, monkeypatch):
+    def small_groups_only(sizes, *rest):
+        if len(sizes) > 400:
+            raise MemoryError(len(sizes))
+        return complete_bins(sizes, *rest)
+
+    monkeypatch.setattr(packing, "complete_bins", small_groups_only)
+    crowds = (spark.range(0, 3_000, 1, partitions).selectExpr("100 AS length") for partitions in (1, 5))
+    first, second = (packing.pack(crowd, 1_000, group_pieces=100).collect() for crowd in crowds)
+    assert unordered(first) == unordered(second) and len(first) == 3_000 and len(sequences_of(first, 1_000)) == 300
+
+
 @pytest.mark.parametrize("length", [None, 0, 11])
 def test_a_piece_that_cannot_be_placed_is_an_error(spark, length):
     with pytest.raises(Exception, match="must be 1 to 10"):

@@ -60,6 +60,13 @@ def test_the_partitioning_changes_no_byte(spark, vocabulary, folder, tmp_path):
     assert all(path.read_bytes() == (tmp_path / path.name).read_bytes() for path in folder.glob("shard-*"))
 
 
+def test_repeats_of_one_row_are_scattered_over_the_stream(spark, vocabulary, tmp_path):
+    rows = corpus_rows(200) + [(None, "the same row")] * 100
+    training_order.write_shards(documents(spark, rows), vocabulary, str(tmp_path), 7, **SHAPE)
+    in_order = spark.read.parquet(f"{tmp_path}/documents").orderBy("first_token").collect()
+    assert np.reshape([row.doc_id is None for row in in_order], (3, 100)).sum(axis=1).min() > 20
+
+
 def test_a_folder_in_use_is_refused(spark, vocabulary, folder):
     with pytest.raises(FileExistsError):
         training_order.write_shards(documents(spark, []), vocabulary, str(folder), 7)
