@@ -57,14 +57,16 @@ def track_observations(store: Store, raw: DataFrame, every: str | None = None) -
 
 
 def append_unseen(store: Store, batch: DataFrame) -> None:
-    """Only the batch's own service dates are searched. A batch that comes again finds all its rows there."""
-    table = store.table(WAREHOUSE, OBSERVATIONS)
-    dated = batch.withColumn("service_date", F.col("scheduled").cast("date"))
+    """Only the batch's own span of scheduled times is searched. A batch that comes again finds all its rows there."""
+    table, second = store.table(WAREHOUSE, OBSERVATIONS), period_number("scheduled", 1).alias("scheduled_second")
+    dated = batch.select(second, "*", F.col("scheduled").cast("date").alias("service_date"))
     unseen = dated.distinct()
     if table.exists():
         known = table.read().where(in_partitions("service_date", partition_values(dated, "service_date")))
-        unseen = lookup(unseen, known, batch.columns, "left_anti")
-    table.append(unseen.hint("rebalance", "service_date"), "service_date")
+        nearby = in_range_of(dated, "scheduled_second") | F.col("scheduled_second").isNull()
+        unseen = lookup(unseen, known.where(nearby), batch.columns, "left_anti")
+    by_date = unseen.hint("rebalance", "service_date").sortWithinPartitions("service_date", "scheduled_second")
+    table.append(by_date, "service_date")
 
 
 def track_alerts(store: Store, raw: DataFrame, sites: DataFrame, every: str | None = None) -> StreamingQuery:

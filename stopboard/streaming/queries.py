@@ -74,7 +74,7 @@ def stream_latest_departures(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_distinct_observations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every distinct prediction for a departure, once."""
     store = _replay(departures.track_observations, _raw(spark, sf_dir, *_SIGHTING))
-    return store.read(WAREHOUSE, departures.OBSERVATIONS).drop("service_date")
+    return store.read(WAREHOUSE, departures.OBSERVATIONS).drop("scheduled_second", "service_date")
 
 
 def stream_delay_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:

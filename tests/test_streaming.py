@@ -145,3 +145,16 @@ def test_earlier_sightings_are_read_only_for_an_alert_that_comes_late(spark, sto
     assert values(departures.current_alerts(store), "raised_at", "cleared_at") == [(at(10), at(15))]
     merge(2, sighting(0, 400))
     assert values(departures.current_alerts(store), "raised_at", "cleared_at") == [(at(0), at(5))]
+
+
+def test_observations_of_other_hours_of_the_day_are_not_read(spark, store):
+    def append(*times):
+        rows = raw(spark, *(sighting(0, scheduled=time) for time in times))
+        departures.append_unseen(store, sightings(rows, "scheduled", "expected", "state").drop("seen_at", "row_id"))
+
+    append(at(0), None)
+    with unreadable(store.read(WAREHOUSE, departures.OBSERVATIONS)):
+        append(at(60))
+    append(at(0), at(60), None)
+    append(None)
+    assert values(store.read(WAREHOUSE, departures.OBSERVATIONS), "scheduled") == [None, at(0), at(60)]
