@@ -28,7 +28,7 @@ def register(spark: SparkSession) -> None:
 def read_records(spark: SparkSession, path: str, where: Column | str = "true", **options: object) -> DataFrame:
     """The records under `path` that meet `where`, after `register`. See `warc_source` for the options.
 
-    Conditions on header columns are decided before a record's payload is touched. Spark keeps one planned reader
+    Conditions on WARC and HTTP headers are decided before a payload is touched. Spark keeps one planned reader
     for all queries on a loaded source, so each condition gets a source of its own, and later filters stay out of it.
     """
     records = spark.read.format("warc").load(Files(spark, path).absolute(path), push_down=True, **options)

@@ -16,16 +16,37 @@ from collections.abc import Callable, Iterator, Mapping
 from hashlib import sha1
 from typing import BinaryIO
 
-# Field names are in lower case. Calling the function, before the next record is asked for, reads the block.
-Record = tuple[dict[str, str], Callable[[], bytes]]
+RECORD_MARK = b"WARC/"
+BLANK_LINE = re.compile(rb"\r?\n\r?\n")
+GZIP_WINDOW = 16 + zlib.MAX_WBITS
 
-_BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _FOLDED_LINE = re.compile(r"\r?\n[ \t]+")
 _GZIP_MAGIC = b"\x1f\x8b"
 # A gzip header without a time, whose extra field has just the 8-byte subfield "sl": the member's and the record's size.
 _SIZED_HEADER = b"\x1f\x8b\x08\x04\x00\x00\x00\x00\x00\xff\x0c\x00sl\x08\x00"
 _SIZED_HEADER_BYTES = len(_SIZED_HEADER) + 8
-_INFLATE_STEP = 512
+_INFLATE_STEP = 1024
+
+
+class Record:
+    """A record's `fields`, with names in lower case, and its block of `length` bytes, which is read on demand.
+
+    `seen` is the start of the block, and `read(n)` gives at least its next n bytes until the reader moves on.
+    """
+
+    def __init__(self, head: bytes, read: Callable[[int], bytes], seen: bytes = b"") -> None:
+        _, self.fields = parse_head(head)
+        if not head.lstrip().startswith(RECORD_MARK) or not self.fields.get("content-length", "").isdecimal():
+            raise ValueError(f"not the start of a WARC record: {head[:40]!r}")
+        self.length = int(self.fields["content-length"])
+        self._read, self._seen = read, seen
+
+    def block(self, n_bytes: int | None = None) -> bytes:
+        """The whole block, or at most its first `n_bytes`."""
+        wanted = self.length if n_bytes is None else min(n_bytes, self.length)
+        if len(self._seen) < wanted or wanted == self.length:
+            self._seen += self._read(max(wanted - len(self._seen), 0))
+        return _whole(self._seen, wanted)
 
 
 def payload_digest(payload: bytes) -> str:
@@ -44,12 +65,11 @@ def gzip_member(record: bytes, level: int) -> bytes:
     return _SIZED_HEADER + struct.pack("<II", _SIZED_HEADER_BYTES + len(body), len(record)) + body
 
 
-def split_http(fields: Mapping[str, str], block: bytes) -> tuple[int | None, bytes]:
-    """The HTTP status, if the block is a response, and the payload: what follows any HTTP headers, as stored."""
-    if not fields.get("content-type", "").lower().startswith("application/http"):
-        return None, block
-    status, blank = re.match(rb"HTTP/\S+ +(\d{3})", block), _BLANK_LINE.search(block)
-    return status and int(status[1]), block[blank.end() :] if blank else b""
+def parse_head(head: bytes) -> tuple[str, dict[str, str]]:
+    """The first line of a WARC or HTTP head, and the fields after it, with names in lower case."""
+    first_line, *lines = _FOLDED_LINE.sub(" ", head.decode(errors="replace")).strip().split("\n")
+    fields = (line.partition(":") for line in lines)
+    return first_line, {name.strip().lower(): value.strip() for name, _, value in fields}
 
 
 def read_records(stream: io.BufferedReader) -> Iterator[Record]:
@@ -59,14 +79,6 @@ def read_records(stream: io.BufferedReader) -> Iterator[Record]:
     yield from _plain_records(gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(_GZIP_MAGIC) else stream)
 
 
-def _parse_fields(head: bytes) -> dict[str, str]:
-    version, *lines = _FOLDED_LINE.sub(" ", head.decode(errors="replace")).strip().split("\n")
-    fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
-    if not version.startswith("WARC/") or not fields.get("content-length", "").isdecimal():
-        raise ValueError(f"not the start of a WARC record: {head[:40]!r}")
-    return fields
-
-
 def _whole(block: bytes, length: int) -> bytes:
     if len(block) < length:
         raise ValueError("a WARC record is cut off")
@@ -78,12 +90,11 @@ def _plain_records(stream: BinaryIO) -> Iterator[Record]:
         if not line.strip():
             continue
         lines = [line]
-        while line.startswith(b"WARC/") and lines[-1].strip():
+        while line.startswith(RECORD_MARK) and lines[-1].strip():
             lines.append(stream.readline())
-        fields = _parse_fields(b"".join(lines))
-        length = int(fields["content-length"])
-        stop = stream.tell() + length
-        yield fields, lambda length=length: _whole(stream.read(length), length)
+        record = Record(b"".join(lines), stream.read)
+        stop = stream.tell() + record.length
+        yield record
         stream.seek(stop)
         _whole(stream.read(2), 2)
 
@@ -102,16 +113,14 @@ def _sized_member(stream: BinaryIO) -> bytes | None:
 
 
 def _inflate_headers(member: bytes) -> Record:
-    inflater, seen = zlib.decompressobj(16 + zlib.MAX_WBITS), b""
-    while not (blank := _BLANK_LINE.search(seen)):
-        more = inflater.decompress(inflater.unconsumed_tail if seen else member, _INFLATE_STEP + len(seen))
-        if not more:
-            raise ValueError("a WARC record is cut off")
-        seen += more
-    fields = _parse_fields(seen[: blank.start()])
+    inflater, seen = zlib.decompressobj(GZIP_WINDOW), b""
 
-    def block() -> bytes:
-        rest = inflater.decompress(inflater.unconsumed_tail)
-        return _whole(seen[blank.end() :] + rest, int(fields["content-length"]))
+    def inflate(n_bytes: int) -> bytes:
+        # Going a step beyond the end of the block reaches the member's checksum.
+        return inflater.decompress(inflater.unconsumed_tail if seen else member, n_bytes + _INFLATE_STEP)
 
-    return fields, block
+    while not (blank := BLANK_LINE.search(seen)):
+        if not (more := inflate(len(seen))):
+            raise ValueError("a WARC record is cut off")
+        seen += more
+    return Record(seen[: blank.start()], inflate, seen[blank.end() :])

@@ -3,13 +3,18 @@
 Options for reading, besides the path of a file or folder:
 
     header_columns    further columns from header fields, as `column=Field-Name,...`
-    payloads          `false` reads headers only, and leaves `http_status` and `payload` null
-    push_down         `true` decides conditions on header columns before a payload is touched. Spark would apply them
-                      to later queries on the same DataFrame too, so leave this to `warc.read_records`
-    verify_digests    `true` fails on a response whose payload does not have its stated SHA-1
-    partition_bytes   files are gathered into partitions of up to this size; a file is never split
+    payloads          `false` reads WARC and HTTP headers only, and leaves `payload` null
+    decode_payloads   `true` undoes chunking and compression. Either way, `codings` names what still applies
+    push_down         `true` decides conditions on header columns, `http_status` and `media_type` before a payload is
+                      touched. Spark would apply them to later queries on the same DataFrame too, so leave this to
+                      `warc.read_records`
+    verify_digests    `true` fails on a response whose stored payload does not have its stated SHA-1
+    partition_bytes   files are gathered into partitions of up to this size, and larger `.gz` files are split. A plain
+                      file is not, since a record that a payload quotes cannot be told from a true one
     least_partitions  makes partitions smaller if there would be fewer than this
 
+The records of a `path` are in the order of `split_start`, a byte of the file, and then `record_no`.
+
 Options for writing: `compression_level` (0 gives plain files) and `file_bytes`, after which a task starts a new file.
 """
 
@@ -19,7 +24,7 @@ import io
 import operator
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 from uuid import uuid4
 
 import pyarrow as pa
@@ -28,7 +33,7 @@ from pyspark.sql import datasource as api
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stopboard.llm import shared_files, warc_format
+from stopboard.llm import shared_files, warc_format, warc_http, warc_splits
 
 FILE_BYTES = 128 * 2**20
 
@@ -43,6 +48,8 @@ HEADER_COLUMNS = {
     "content_type": "Content-Type",
 }
 
+_HTTP_COLUMNS = ("http_status", "media_type")
+_LEAST_SPLIT_BYTES = 8 * 2**20
 _BATCH_ROWS, _BATCH_BYTES = 4096, 8 * 2**20
 _COMPARISONS = {
     api.EqualTo: operator.eq,
@@ -63,8 +70,8 @@ class WarcSource(api.DataSource):
 
     def schema(self) -> str:
         fields = ", ".join(f"`{column}` STRING" for column in _header_columns(self.options))
-        return f"""path STRING, record_no BIGINT, {fields}, content_length BIGINT, headers MAP<STRING, STRING>,
-                   http_status INT, payload BINARY"""
+        return f"""path STRING, split_start BIGINT, record_no BIGINT, {fields}, content_length BIGINT,
+                   headers MAP<STRING, STRING>, http_status INT, media_type STRING, codings STRING, payload BINARY"""
 
     def reader(self, schema: StructType) -> WarcReader:
         return WarcReader(self.options, schema)
@@ -97,44 +104,59 @@ def holds(condition: api.Filter, values: Mapping[str, object]) -> bool | None:
     return _COMPARISONS[type(condition)](value, condition.value)
 
 
+@dataclass(frozen=True)
+class Split:
+    """The bytes of a file from `start` up to `stop`."""
+
+    path: str
+    start: int
+    stop: int
+
+
 class WarcReader(api.DataSourceReader):
     def __init__(self, options: Mapping[str, str], schema: StructType) -> None:
         self._root = options["path"].rstrip("/")
         self._columns = _header_columns(options)
         self._payloads = options.get("payloads", "true").lower() == "true"
+        self._decode = options.get("decode_payloads", "false").lower() == "true"
         self._push_down = options.get("push_down", "false").lower() == "true"
         self._verify = options.get("verify_digests", "false").lower() == "true"
         self._partition_bytes = int(options.get("partition_bytes", FILE_BYTES))
         self._least_partitions = int(options.get("least_partitions", 1))
         self._schema = to_arrow_schema(schema)
-        self._conditions: list[api.Filter] = []
+        self._warc_conditions: list[api.Filter] = []
+        self._http_conditions: list[api.Filter] = []
 
     def pushFilters(self, filters: list[api.Filter]) -> Iterator[api.Filter]:
         """Take over every condition on a header column, and leave the others to Spark."""
-        decidable = {(column,) for column in [*self._columns, "content_length"]}
+        lists = {(column,): self._warc_conditions for column in [*self._columns, "content_length"]}
+        lists |= {(column,): self._http_conditions for column in _HTTP_COLUMNS}
         for condition in filters:
             inner = condition.child if isinstance(condition, api.Not) else condition
-            if self._push_down and getattr(inner, "attribute", None) in decidable:
-                self._conditions.append(condition)
+            if self._push_down and getattr(inner, "attribute", None) in lists:
+                lists[inner.attribute].append(condition)
             else:
                 yield condition
 
     def partitions(self) -> list[api.InputPartition]:
-        """Whole files, largest first. Names that start with `_` or `.` are hidden, as everywhere in Spark."""
+        """Lists of splits, largest files first. Names that start with `_` or `.` are hidden, as always in Spark."""
         system, root = shared_files.locate(self._root)
         top = system.get_file_info(root)
         found = [top] if top.is_file else system.get_file_info(fs.FileSelector(root, recursive=True))
         files = sorted(((info.size, info.path.removeprefix(root)) for info in found if info.is_file), reverse=True)
         files = [(size, name) for size, name in files if "/_" not in name and "/." not in name]
         limit = min(self._partition_bytes, sum(size for size, _ in files) // self._least_partitions)
+        split_bytes = min(self._partition_bytes, max(limit, _LEAST_SPLIT_BYTES))
         groups, filled = [[]], 0
         for size, name in files:
-            if filled and filled + size > limit:
-                groups.append([])
-                filled = 0
-            groups[-1].append(self._root + name)
-            filled += size
-        return [api.InputPartition(paths) for paths in groups]
+            n_splits = max(1, -(-size // split_bytes)) if (self._root + name).endswith(".gz") else 1
+            for start, stop in pairwise(size * number // n_splits for number in range(n_splits + 1)):
+                if filled and filled + stop - start > limit:
+                    groups.append([])
+                    filled = 0
+                groups[-1].append(Split(self._root + name, start, stop))
+                filled += stop - start
+        return [api.InputPartition(splits) for splits in groups]
 
     def read(self, partition: api.InputPartition) -> Iterator[pa.RecordBatch]:
         rows, n_bytes = [], 0
@@ -147,21 +169,35 @@ class WarcReader(api.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, self._schema)
 
-    def _rows(self, path: str) -> Iterator[dict]:
-        with io.BufferedReader(shared_files.open_file(path), shared_files.BUFFER_BYTES) as stream:
+    def _rows(self, split: Split) -> Iterator[dict]:
+        with shared_files.open_file(split.path) as file:
             try:
-                for number, (fields, read_block) in enumerate(warc_format.read_records(stream)):
-                    row = {column: fields.get(field) for column, field in self._columns.items()}
-                    row["content_length"] = int(fields["content-length"])
-                    if all(holds(condition, row) for condition in self._conditions):
-                        if self._payloads:
-                            row["http_status"], row["payload"] = warc_format.split_http(fields, read_block())
-                            self._check_digest(row)
-                        yield row | {"path": path, "record_no": number, "headers": fields}
+                records = warc_format.read_records(warc_splits.open_range(file, split.start, split.stop))
+                for number, record in enumerate(records):
+                    if row := self._wanted(record):
+                        yield row | {"path": split.path, "split_start": split.start, "record_no": number}
             except Exception as error:
-                error.add_note(f"while reading {path}")
+                error.add_note(f"while reading {split}")
                 raise
 
+    def _wanted(self, record: warc_format.Record) -> dict | None:
+        """A record's row if it meets the conditions: first those on its WARC headers, then those on its HTTP head."""
+        row = {column: record.fields.get(field) for column, field in self._columns.items()}
+        row |= {"content_length": record.length, "headers": record.fields}
+        if not all(holds(condition, row) for condition in self._warc_conditions):
+            return None
+        head = warc_http.Head.of(record)
+        row |= {"http_status": head.status, "media_type": head.media_type}
+        if not all(holds(condition, row) for condition in self._http_conditions):
+            return None
+        codings = head.codings
+        if self._payloads:
+            row["payload"] = record.block()[head.length :]
+            self._check_digest(row)
+            if self._decode:
+                row["payload"], codings = warc_http.decode(row["payload"], codings)
+        return row | {"codings": ", ".join(codings) or None}
+
     def _check_digest(self, row: dict) -> None:
         stated = (row["payload_digest"] or "").lower()
         if self._verify and row["record_type"] == "response" and stated.startswith("sha1:"):
@@ -177,7 +213,7 @@ class _Written(api.WriterCommitMessage):
 class WarcWriter(api.DataSourceArrowWriter):
     """Writes rows with any of `HEADER_COLUMNS`, further `headers` and a `payload`.
 
-    A row with an `http_status` gets an HTTP head before its payload, with `media_type` if it has one. Tasks write
+    A row with an `http_status` gets an HTTP head before its payload, with any `media_type` and `codings`. Tasks write
     hidden files, and only those of the attempts that Spark accepts are revealed, when all have succeeded.
     """
 
@@ -217,7 +253,6 @@ class WarcWriter(api.DataSourceArrowWriter):
         fields |= {name: value for name, value in row.get("headers") or [] if name.lower() not in taken}
         block = row["payload"] or b""
         if row.get("http_status") is not None:
-            media_type = f"Content-Type: {' '.join(row['media_type'].split())}\r\n" if row.get("media_type") else ""
-            block = f"HTTP/1.1 {row['http_status']} \r\n{media_type}\r\n".encode() + block
+            block = warc_http.format_head(row["http_status"], row.get("media_type"), row.get("codings")) + block
         record = warc_format.format_record(fields, block)
         return warc_format.gzip_member(record, self._level) if self._level else record

@@ -1,12 +1,14 @@
 import base64
 import gzip
 import hashlib
+import random
+import zlib
 
 import pytest
 from pyspark.sql import datasource as api
 from pyspark.sql.types import StructType
 
-from stopboard.llm import warc, warc_format, warc_source
+from stopboard.llm import warc, warc_format, warc_http, warc_source
 from tests.llm.documents import frame, unordered
 
 COLUMNS = "page_id BIGINT, url STRING, html STRING"
@@ -47,6 +49,15 @@ def reader(spark, path, *conditions, **options):
     return planned
 
 
+def response(head, payload):
+    fields = {"WARC-Type": "response", "Content-Type": "application/http"}
+    return warc_format.format_record(fields, f"HTTP/1.1 {head}\r\n\r\n".encode() + payload)
+
+
+def chunked(data):
+    return b"3;note=x\r\n%b\r\n%X\r\n%b\r\n0\r\n\r\n" % (data[:3], len(data) - 3, data[3:])
+
+
 def rows_of(planned):
     return [row for part in planned.partitions() for batch in planned.read(part) for row in batch.to_pylist()]
 
@@ -150,4 +161,76 @@ def test_files_are_gathered_into_partitions_and_unfinished_ones_stay_hidden(spar
     for name, size in {"a": 150, "b": 60, "c": 30, "d": 30, "_attempt": 10, ".crc": 10}.items():
         (tmp_path / name).write_bytes(bytes(size))
     parts = reader(spark, tmp_path, partition_bytes="100").partitions()
-    assert ["".join(path[-1] for path in part.value) for part in parts] == ["a", "bd", "c"]
+    assert ["".join(split.path[-1] for split in part.value) for part in parts] == ["a", "bd", "c"]
+
+
+@pytest.mark.parametrize("partition_bytes", [997, 20_000, 150_000])
+@pytest.mark.parametrize("kind", ["sized members", "members", "one member", "members that cut records"])
+def test_a_large_file_is_split_and_every_record_is_read_once(spark, tmp_path, kind, partition_bytes):
+    # Made-up payloads. Some are compressed archives themselves, whose members show through in the outer file.
+    rng = random.Random(0)
+    inner = [gzip.compress(response("500", rng.randbytes(900))) for _ in range(150)]
+    payloads = [rng.randbytes(rng.randrange(3_000)) for _ in range(120)]
+    payloads[40], payloads[80], payloads[-1] = b"".join(inner), b"".join(inner[:20]), b"".join(inner[:5])
+    records = [response("200", payload) for payload in payloads]
+    whole = b"".join(records)
+    members = {
+        "sized members": (warc_format.gzip_member(record, 1) for record in records),
+        "members": (gzip.compress(record, 0) for record in records),
+        "one member": [gzip.compress(whole, 0)],
+        "members that cut records": (gzip.compress(whole[at : at + 5_000]) for at in range(0, len(whole), 5_000)),
+    }
+    (tmp_path / "large.warc.gz").write_bytes(b"".join(members[kind]))
+    found = rows_of(reader(spark, tmp_path, partition_bytes=str(partition_bytes)))
+    assert [row["payload"] for row in found] == payloads
+    assert found == sorted(found, key=lambda row: (row["split_start"], row["record_no"]))
+    if kind in ("sized members", "members"):
+        assert len({row["split_start"] for row in found}) >= 3
+
+
+def test_spark_reads_one_file_in_many_tasks_and_pushes_http_conditions(spark, archive, tmp_path, capsys):
+    heads = ["200\r\nContent-Type: text/html; charset=utf-8", "200\r\nContent-Type: image/png", "404"]
+    records = (response(heads[number % 3], b"%d" % number) for number in range(300))
+    (tmp_path / "large.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    wanted = "http_status = 200 AND media_type LIKE 'text/html%'"
+    pages = warc.read_records(spark, str(tmp_path), wanted, partition_bytes=10_000)
+    pages.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "EqualTo(http_status,200)" in plan and "StringStartsWith(media_type,text/html)" in plan
+    numbers, tasks = zip(*pages.selectExpr("int(string(payload))", "spark_partition_id()").collect())
+    assert sorted(numbers) == list(range(0, 300, 3)) and len(set(tasks)) >= 3
+
+
+def test_a_payload_is_not_inflated_if_its_http_head_is_unwanted(spark, tmp_path):
+    # The checksum is corrupted on purpose, and the head is longer than the first step that is read of it.
+    head = f"200\r\nX-Padding: {'x' * 3_000}\r\nContent-Type: video/mp4"
+    damaged = bytearray(warc_format.gzip_member(response(head, bytes(100_000)), 6))
+    damaged[-8] ^= 1
+    (tmp_path / "archive").write_bytes(damaged + warc_format.gzip_member(RECORDS[2], 6))
+    assert [row["payload"] for row in rows_of(reader(spark, tmp_path, api.IsNull(("media_type",))))] == [b"gone"]
+    assert [row["media_type"] for row in rows_of(reader(spark, tmp_path, payloads="false"))] == ["video/mp4", None]
+    with pytest.raises(Exception, match="incorrect data check"):
+        rows_of(reader(spark, tmp_path, api.EqualTo(("http_status",), 200)))
+
+
+def test_coded_payloads_are_decoded_on_request_also_after_being_written_again(spark, archive, tmp_path):
+    stored = chunked(gzip.compress(b"<p>page</p>"))
+    (tmp_path / "first").write_bytes(response("200\r\nTransfer-Encoding: chunked\r\nContent-Encoding: GZIP", stored))
+    warc.read_records(spark, str(tmp_path / "first")).write.format("warc").mode("append").save(str(tmp_path / "copy"))
+    for name in ("first", "copy"):
+        for decode, expected in {"false": (stored, "gzip, chunked"), "true": (b"<p>page</p>", None)}.items():
+            (row,) = rows_of(reader(spark, tmp_path / name, decode_payloads=decode))
+            assert (row["payload"], row["codings"]) == expected
+
+
+def test_decoding_stops_without_loss_where_it_cannot_go_on():
+    page = b"a page " * 10
+    for window in (zlib.MAX_WBITS, -zlib.MAX_WBITS):
+        assert warc_http.decode(zlib.compress(page, wbits=window), ("deflate",)) == (page, ())
+    assert warc_http.decode(chunked(page), ("br", "chunked")) == (page, ("br",))
+    # Payloads that are made up to be mislabelled, cut off or too large.
+    coders = {"gzip": gzip.compress, "deflate": zlib.compress, "chunked": chunked}
+    cut_off = [(coding, encode(page)[:-9]) for coding, encode in coders.items()]
+    too_large = [("gzip", gzip.compress(bytes(101))), ("deflate", zlib.compress(bytes(5_000)))]
+    for coding, payload in [("gzip", page), ("chunked", page), *cut_off, *too_large]:
+        assert warc_http.decode(payload, (coding,), max_bytes=100) == (payload, (coding,))
