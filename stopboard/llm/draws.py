@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from stopboard.operators.ordered import Series, with_running_sum
 
+_CHUNK_BITS = 12
+
 
 def with_own_draws(stored: DataFrame, draw: str) -> DataFrame:
     """The rows of a Parquet scan with their `file` and `row`, and with a new hash `draw` wherever one is repeated.
@@ -19,3 +21,8 @@ def with_own_draws(stored: DataFrame, draw: str) -> DataFrame:
         return rows
     numbered = with_running_sum(rows, Series([draw], ["file", "row"], F.col("file")), F.lit(1), "_repeat")
     return numbered.withColumn(draw, F.expr(f"IF(_repeat = 1, {draw}, xxhash64({draw}, _repeat))")).select(rows.columns)
+
+
+def in_draw_order(keys: list[str], draw: str) -> Series:
+    """The rows of `with_own_draws` by their draw, in chunks of about equal size."""
+    return Series(keys, [draw, "file", "row"], F.shiftright(draw, 64 - _CHUNK_BITS))

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopboard.llm import corpus
+from stopboard.llm.draws import in_draw_order, with_own_draws
+from stopboard.operators.ordered import with_running_sum
 from stopboard.storage.scratch import materialize, scratch_space
 
 ANY = "*"
@@ -72,23 +74,34 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     If the whole tree cannot supply the budget, it gives all it has. The partitioning plays no part.
 
     A null name is a node like any other, and a null or negative size counts as 0. Rows with one `doc_id`, or with
-    none, tie in every order and are taken together. An empty table gives no rows. A column `epoch` is replaced.
+    none, follow each other in the order of a hash of their content, and a budget may end among them. An empty table
+    gives no rows. A column `epoch` is replaced.
     """
-    rows = docs.drop("epoch").select(F.struct("*").alias("row"), _path(recipe), F.expr(corpus.DOC_ID).alias("doc_id"))
-    in_last_epoch = F.coalesce(_rank(recipe) <= F.col("last_rank"), F.lit(False))
+    leaves = plan(docs, recipe)
+    placed = (
+        docs.drop("epoch")
+        .select(F.struct("*").alias("document"), *_measures(recipe))
+        .join(leaves.drop("n_docs", "tokens", "budget"), "path")
+        .withColumn("rank", _rank(recipe))
+    )
+    decided = placed.selectExpr("document", "full_epochs", "rank <= last_rank AS once_more")
+    if not leaves.where("n_last > 1").isEmpty():
+        is_tied = F.expr("rank <=> last_rank AND n_last > 1")
+        decided = decided.where(~is_tied).union(_break_ties(placed.where(is_tied), recipe.seed))
     return (
-        rows.join(plan(docs, recipe), "path")
-        .withColumn("n_epochs", F.col("full_epochs") + in_last_epoch.cast("int"))
+        decided.withColumn("n_epochs", F.expr("full_epochs + IF(once_more, 1, 0)"))
         .where("n_epochs > 0")
-        .selectExpr("row.*", "explode(sequence(0, n_epochs - 1)) AS epoch")
+        .selectExpr("document.*", "explode(sequence(0, n_epochs - 1)) AS epoch")
     )
 
 
 def plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """One row per leaf: its `path`, `n_docs`, `tokens` and `budget`, its `full_epochs`, and where the next one ends."""
-    size = F.expr(f"greatest(CAST({recipe.tokens} AS BIGINT), 0) AS tokens")
+    """One row per leaf: its `path`, `n_docs`, `tokens` and `budget`, and its `full_epochs`.
+
+    If the budget ends within the next epoch, `n_last` rows have the `last_rank` there, and owe it `last_tokens`.
+    """
     with scratch_space(docs.sparkSession) as keep:
-        sized = keep(docs.select(_path(recipe), F.expr(corpus.DOC_ID).alias("doc_id"), size))
+        sized = keep(docs.select(*_measures(recipe)))
         totals = keep(sized.groupBy("path").agg(F.count("*").alias("n_docs"), F.sum("tokens").alias("tokens")))
         leaves = keep(
             totals.join(_leaf_budgets(totals, recipe), "path").withColumn(
@@ -98,8 +111,13 @@ def plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
         return materialize(leaves.join(_last_ranks(sized, leaves, recipe), "path", "left"))
 
 
-def _path(recipe: Recipe) -> Column:
-    return F.array(*(F.expr(level).cast("string") for level in recipe.levels)).alias("path")
+def _measures(recipe: Recipe) -> list[Column]:
+    """A document's `path`, `doc_id` and `tokens`."""
+    return [
+        F.array(*(F.expr(level).cast("string") for level in recipe.levels)).alias("path"),
+        F.expr(corpus.DOC_ID).alias("doc_id"),
+        F.expr(f"greatest(CAST({recipe.tokens} AS BIGINT), 0) AS tokens"),
+    ]
 
 
 def _rank(recipe: Recipe) -> Column:
@@ -145,13 +163,13 @@ def _share_among_siblings(nodes: DataFrame) -> DataFrame:
 
 
 def _last_ranks(sized: DataFrame, leaves: DataFrame, recipe: Recipe) -> DataFrame:
-    """For each leaf whose budget ends within an epoch, the `last_rank` that it takes there."""
+    """For each leaf whose budget ends within an epoch, its `last_rank`, `n_last` and `last_tokens`."""
 
     def where_budget_ends(rows: DataFrame, step: str) -> DataFrame:
         before = F.sum("tokens").over(Window.partitionBy("path").orderBy(step)) - F.col("tokens")
         return (
             rows.groupBy("path", "missing", step)
-            .agg(F.sum("tokens").alias("tokens"))
+            .agg(F.sum("tokens").alias("tokens"), F.count("*").alias("n_last"))
             .withColumn("missing", F.col("missing") - before)
             .where("missing > 0 AND missing <= tokens")
             .drop("tokens")
@@ -164,4 +182,12 @@ def _last_ranks(sized: DataFrame, leaves: DataFrame, recipe: Recipe) -> DataFram
         .withColumn("bucket", F.expr("shiftright(rank, 63 - CAST(ceil(log2(n_docs) / 2) AS INT))"))
     )
     last_buckets = ranked.drop("missing").join(where_budget_ends(ranked, "bucket"), ["path", "bucket"])
-    return where_budget_ends(last_buckets, "rank").selectExpr("path", "rank AS last_rank")
+    ends = where_budget_ends(last_buckets, "rank")
+    return ends.selectExpr("path", "rank AS last_rank", "n_last", "missing AS last_tokens")
+
+
+def _break_ties(tied: DataFrame, seed: int) -> DataFrame:
+    """Which rows of their leaf's last rank are read `once_more`. They may be most of a corpus, so no task has all."""
+    drawn = with_own_draws(materialize(tied.withColumn("draw", F.xxhash64(F.lit(seed), F.to_json("document")))), "draw")
+    summed = with_running_sum(drawn, in_draw_order(["path"], "draw"), F.col("tokens"), "so_far")
+    return summed.selectExpr("document", "full_epochs", "so_far - tokens < last_tokens AS once_more")

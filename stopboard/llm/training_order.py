@@ -25,10 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopboard.llm import arrays, shared_files
-from stopboard.llm.draws import with_own_draws
+from stopboard.llm.draws import in_draw_order, with_own_draws
 from stopboard.llm.feistel import Permutation
 from stopboard.llm.tokens import Vocabulary, tokenize
-from stopboard.operators.ordered import Series, with_running_sum
+from stopboard.operators.ordered import with_running_sum
 from stopboard.storage.files import Files
 from stopboard.storage.scratch import SMALL_ROW_GROUPS, shared_folder
 
@@ -36,7 +36,6 @@ SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_SHARD = 4096
 
 _ROWS_PER_BATCH = 512
-_ORDER_CHUNK_BITS = 12
 
 
 @dataclass(frozen=True)
@@ -181,8 +180,7 @@ def documents_by_sequence(spark: SparkSession, folder: str) -> DataFrame:
 def _stream_places(staged: DataFrame) -> DataFrame:
     """The `first_token` of each staged `row` of each `file`, by a running sum that no single task computes."""
     sizes = with_own_draws(staged, "rank").drop("ids")
-    stream = Series([], ["rank", "file", "row"], F.shiftright("rank", 64 - _ORDER_CHUNK_BITS))
-    summed = with_running_sum(sizes, stream, F.col("length"), "stop")
+    summed = with_running_sum(sizes, in_draw_order([], "rank"), F.col("length"), "stop")
     return summed.selectExpr("file", "row", "doc_id", "stop - length AS first_token", "length")
 
 

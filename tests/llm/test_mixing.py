@@ -53,6 +53,19 @@ def test_each_leaf_takes_the_shortest_prefix_of_its_seeded_epochs(spark):
     assert set(mixing.mix(docs, replace(recipe, seed=6)).select("doc_id", "epoch").collect()) != set(found)
 
 
+def test_a_budget_ends_among_rows_with_one_id_or_with_none(spark):
+    repeated = [(7, "a", "e", "x", 10)] * 300
+    unnamed = [(None, "b", "e", "x", 1 + number % 10) for number in range(300)]
+    plain = [(number, "c", "e", "x", 10) for number in range(300)]
+    docs = frame(spark, repeated + unnamed + plain, COLUMNS).selectExpr("*", "map(1, 2) AS draw", "1 AS file")
+    recipe, tokens = Recipe(total_tokens=6_015, max_epochs=2, tokens="size"), Counter()
+    found = mixing.mix(docs, recipe).collect()
+    for row in found:
+        tokens[row.domain] += row.size
+    assert tokens["a"] == tokens["c"] == 2_010 and 2_005 <= tokens["b"] < 2_015
+    assert unordered(mixing.mix(docs.repartition(5), recipe).collect()) == unordered(found)
+
+
 def test_odd_rows_pass_through_whole(spark):
     docs = documents(spark, ODD_ROWS).selectExpr("*", "'old' AS epoch", "IF(doc_id > 3, 's', NULL) AS source")
     mixed = mixing.mix(docs, Recipe(levels=["source"], corpus_share=2, max_epochs=2))
