@@ -2,7 +2,8 @@
 
 Best fit decreasing gives the first incumbent. The search then fills one bin at a time around the largest item left,
 tries only fillings that no other one dominates, and backs up as soon as the space wasted so far rules out a packing
-with fewer bins than the incumbent. Sets of sums are held as the bits of an integer.
+with fewer bins than the incumbent. It ends when the waste that no packing can avoid rules that out too. Sets of sums
+are held as the bits of an integer.
 """
 
 from __future__ import annotations
@@ -29,6 +30,18 @@ def best_fit_decreasing(sizes: Iterable[int], capacity: int) -> Bins:
     return bins
 
 
+def least_waste(sizes: Iterable[int], capacity: int) -> int:
+    """The room beside items of over half a bin that stays empty even if all items that fit there could be poured in."""
+    ascending = sorted(sizes)
+    waste = spare = n_poured = 0
+    for size in reversed(ascending[bisect_right(ascending, capacity // 2) :]):
+        room = capacity - size
+        n_fitting = bisect_right(ascending, room)
+        spare += sum(ascending[n_poured:n_fitting])
+        waste, spare, n_poured = waste + max(room - spare, 0), max(spare - room, 0), n_fitting
+    return waste
+
+
 def complete_bins(sizes: Sequence[int], capacity: int, max_fillings: int, incumbent: Bins | None = None) -> Bins:
     """Pack items of 1 to `capacity`. The result is optimal unless the search ends after `max_fillings` fillings.
 
@@ -37,7 +50,7 @@ def complete_bins(sizes: Sequence[int], capacity: int, max_fillings: int, incumb
     best = best_fit_decreasing(sizes, capacity)
     best = min(best, incumbent or best, key=len)
     total = sum(sizes)
-    fewest = max(-(-total // capacity), sum(2 * size > capacity for size in sizes))
+    fewest = -(-(total + least_waste(sizes, capacity)) // capacity)
     stock = _Stock(sizes)
     bins: Bins = []
     branches: list[Iterator[list[int]]] = []

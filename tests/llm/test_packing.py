@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from stopboard.llm import packing, queries, tokens
-from stopboard.llm.bin_completion import best_fit_decreasing, complete_bins
+from stopboard.llm.bin_completion import best_fit_decreasing, complete_bins, least_waste
 from tests.llm.documents import ODD_ROWS, corpus_rows, documents, frame, unordered
 
 
@@ -51,6 +51,19 @@ def test_bin_completion_is_optimal_where_best_fit_is_not():
     assert sum(found) < sum(len(best_fit_decreasing(sizes, 100)) for sizes in hard) - 20
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.integers(1, 31), max_size=9))
+def test_no_packing_wastes_less_than_the_bound(sizes):
+    assert least_waste(sizes, 31) <= 31 * fewest_bins(sizes, 31) - sum(sizes)
+
+
+def test_the_waste_bound_proves_an_incumbent_optimal_without_a_search(monkeypatch):
+    # Nothing fits beside the sevens, so this takes 15 bins, although the sizes add up to 12 and only 10 are large.
+    sizes = [7] * 10 + [5] * 10
+    monkeypatch.delattr("stopboard.llm.bin_completion._Stock.fillings")
+    assert least_waste(sizes, 10) == 30 and len(complete_bins(sizes, 10, 10**6)) == 15
+
+
 def test_a_search_that_ends_early_keeps_the_incumbent():
     sizes = [5, 4, 4, 3, 2, 2]
     assert complete_bins(sizes, 10, 0) == best_fit_decreasing(sizes, 10)
