@@ -107,22 +107,26 @@ def _with_service_date(rows: DataFrame, day_starts_s: int) -> DataFrame:
 def _place_journeys(calls: DataFrame) -> DataFrame:
     """Each journey's `stops`, its `pattern_no`, and `lead_s`: how far into the pattern it was first seen.
 
-    Journeys are first reduced to their distinct shapes, whose number depends on a route's stops, not on its traffic.
+    Journeys are first reduced to shapes: the distinct sequences of sites, each with its commonest running times. So
+    what a route's task gets depends on the route's stops, not on its traffic or on how much its times vary.
     """
+    shape_key = [*_ROUTE, "sites"]
 
     def place(shapes: pa.Table) -> pa.Table:
         stops = [{stop["site_id"]: stop["after_s"] for stop in shape} for shape in shapes["stops"].to_pylist()]
         numbers, leads = zip(*assemble(stops, shapes["count"].to_pylist()))
-        return shapes.drop("count").append_column("pattern_no", [numbers]).append_column("lead_s", [leads])
+        return shapes.select(shape_key).append_column("pattern_no", [numbers]).append_column("lead_s", [leads])
 
     journeys = materialize(
         calls.groupBy(*_ROUTE, "journey_id")
         .agg(F.min("second").alias("seen_from"), F.expr("sort_array(collect_list((second, site_id))) AS stops"))
         .withColumn("stops", F.expr("transform(stops, stop -> (stop.site_id, stop.second - seen_from AS after_s))"))
+        .withColumn("sites", F.col("stops.site_id"))
     )
-    shapes = journeys.groupBy(*_ROUTE, "stops").count()
-    columns = f"{shapes.drop('count').schema.toNullable().toDDL()}, pattern_no BIGINT, lead_s BIGINT"
-    return lookup(journeys, shapes.groupBy(*_ROUTE).applyInArrow(place, columns), [*_ROUTE, "stops"])
+    timings = journeys.groupBy(*shape_key, "stops").agg(F.count("*").alias("n"))
+    shapes = timings.groupBy(*shape_key).agg(F.expr("min(struct(-n, stops)).stops AS stops"), F.sum("n").alias("count"))
+    columns = f"{shapes.select(shape_key).schema.toNullable().toDDL()}, pattern_no BIGINT, lead_s BIGINT"
+    return lookup(journeys, shapes.groupBy(*_ROUTE).applyInArrow(place, columns), shape_key).drop("sites")
 
 
 def _trips(starts: DataFrame) -> DataFrame:

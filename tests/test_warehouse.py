@@ -198,6 +198,25 @@ def test_branches_stay_apart_and_a_line_runs_only_on_days_on_which_polls_found_i
     assert set(values(timetable.overview(tables), "line_id", "days")) == {(4, "mon"), (5, "mon,tue,wed,thu,fri")}
 
 
+def test_journeys_that_differ_only_in_running_times_are_assembled_as_one_shape(spark, monkeypatch):
+    def assemble_one(shapes, counts):
+        if (shapes, counts) != ([{1: 0, 2: 300}], [30]):
+            raise ValueError(f"expected the commonest timing alone, not {shapes}")
+        return [(1, 0)]
+
+    def call(number, site, minute):
+        line_and_trip = {"departure_id": number, "journey__id": number, "line__id": 4, "direction_code": 1}
+        return sighting(minute - 1, _site_id=site, scheduled=at(minute), **line_and_trip)
+
+    running_minutes = [5] * 10 + list(range(6, 26))
+    starts = [call(number, 1, 10 * number) for number in range(30)]
+    ends = [call(number, 2, 10 * number + minutes) for number, minutes in enumerate(running_minutes)]
+    monkeypatch.setattr(timetable, "assemble", assemble_one)
+    tables = timetable.reconstruct(raw(spark, *starts, *ends), frame(spark, landed.COLUMNS["transit_sites"], []))
+    assert values(tables["route_stops"], "site_id", "after_start_s") == [(1, 0), (2, 300)]
+    assert values(tables["journeys"], "journey_id") == list(range(30))
+
+
 def test_a_timetable_has_the_calls_of_days_that_it_has_not_seen_and_few_others(spark, medium_dir):
     def second(time):
         return f"hour({time}) * 3600 + minute({time}) * 60 + second({time})"
