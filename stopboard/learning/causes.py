@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from stopboard.functions.times import HOUR, period_number
 from stopboard.marts.information import outcomes
 from stopboard.operators.components import label_nodes
-from stopboard.operators.execution import lookup
+from stopboard.operators.execution import lookup, spread
 from stopboard.storage.scratch import materialize
 from stopboard.warehouse.departures import KEY, latest, sightings
 from stopboard.warehouse.notices import LINE_LEVEL, clean_message
@@ -59,7 +59,8 @@ _STATED_CAUSE = (
 _PLACES_AND_NUMBERS = r"(?U)\b(?:at|near|from|vid|från) \S+|\(.*?\)|\w*\d\w*"
 _PHRASE_WORDS = 12
 _HASH_BANDS = 24
-_LEADING_PHRASES = 3
+_SEVERAL_DAYS_OR_PLACES = "min((place, hour DIV 24)) < max((place, hour DIV 24))"
+_TIERS_PER_FREQUENCY = 64
 
 
 def stated_cause(message: Column, keywords: Mapping[str, str]) -> Column:
@@ -74,6 +75,37 @@ def _gist(message: Column) -> Column:
     return F.array_join(F.slice(F.array_distinct(words), 1, _PHRASE_WORDS), " ")
 
 
+def _reaches(shared: str, least_share: float) -> str:
+    """SQL for whether `shared` items are `least_share` of the union of two sets of `src_n` and `dst_n` items."""
+    return f"{shared} >= {least_share} * (src_n + dst_n - {shared})"
+
+
+def _candidates(members: DataFrame, least_share: float) -> DataFrame:
+    """Every pair of phrases (`src`, `dst`, of sizes `src_n` <= `dst_n`) that can have `least_share` in common.
+
+    `members` has a row for each `item` of a `phrase` with `n` items. With the rarest items first, a pair shares at
+    most what either has left from its first common item on. So items with too little left, which are the common ones,
+    need not be joined, and no pair is lost by that.
+    """
+    # Ordering tiers in place of single items keeps the window small for a phrase that is seen everywhere.
+    tier = f"count * {_TIERS_PER_FREQUENCY} + pmod(xxhash64(item), {_TIERS_PER_FREQUENCY}) AS tier"
+    tiered = lookup(members, members.groupBy("item").count().where("count > 1").selectExpr("item", tier), ["item"])
+    n_left = F.sum("count").over(Window.partitionBy("phrase").orderBy(F.desc("tier")))
+    tiers = tiered.groupBy("phrase", "tier").count().select("phrase", "tier", n_left.alias("n_left"))
+    rarest = materialize(lookup(tiered, tiers, ["phrase", "tier"]).where(f"n_left >= {least_share} * n"))
+    src, dst = (
+        rarest.selectExpr("item", f"phrase AS {end}", f"n AS {end}_n", f"n_left AS {end}_left")
+        for end in ("src", "dst")
+    )
+    return (
+        lookup(spread(src), dst, ["item"])
+        .where("src_n < dst_n OR (src_n = dst_n AND src < dst)")
+        .where(_reaches("least(src_left, dst_left)", least_share))
+        .select("src", "dst", "src_n", "dst_n")
+        .distinct()
+    )
+
+
 def _spelt_alike(phrases: DataFrame) -> DataFrame:
     """Links between similar phrases. Each is compared only with the commonest phrase in each of its MinHash buckets."""
     spelt = phrases.selectExpr("n", "phrase", "concat('^', replace(phrase, ' ')) AS letters").selectExpr(
@@ -89,15 +121,16 @@ def _spelt_alike(phrases: DataFrame) -> DataFrame:
 
 
 def _seen_together(occasions: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Links between phrases that share most occasions, on several days or places. Only leading phrases are paired."""
-    counted = occasions.join(phrases.select("phrase", "n"), "phrase")
-    rank = F.row_number().over(Window.partitionBy("place", "hour").orderBy(F.desc("n"), "phrase"))
-    leaders = counted.withColumn("rank", rank).where(F.col("rank") <= _LEADING_PHRASES)
+    """Links between all phrases that share most occasions, on several days or places."""
+    counted = lookup(occasions, phrases.where("repeats").select("phrase", "n"), ["phrase"])
+    pairs = _candidates(counted.selectExpr("phrase", "n", "(place, hour) AS item"), MIN_OVERLAP)
+    src, dst = (occasions.selectExpr(f"phrase AS {end}", "place", "hour") for end in ("src", "dst"))
     return (
-        lookup(counted, leaders.selectExpr("place", "hour", "phrase AS dst", "n AS dst_n"), ["place", "hour"])
-        .groupBy(F.col("phrase").alias("src"), "dst", "n", "dst_n")
-        .agg(F.count("*").alias("together"), F.expr("min((place, hour DIV 24)) < max((place, hour DIV 24)) AS recurs"))
-        .where(f"recurs AND together >= {MIN_OVERLAP} * (n + dst_n - together)")
+        lookup(src, pairs, ["src"])
+        .join(dst, ["dst", "place", "hour"])
+        .groupBy(*pairs.columns)
+        .agg(F.count("*").alias("together"), F.expr(f"{_SEVERAL_DAYS_OR_PLACES} AS repeats"))
+        .where(f"repeats AND {_reaches('together', MIN_OVERLAP)}")
         .select("src", "dst")
     )
 
@@ -110,7 +143,9 @@ def _learn_causes(mentions: DataFrame, seeds: Collection[str]) -> DataFrame:
     )
     phrases = materialize(
         occasions.groupBy("phrase").agg(
-            F.count("*").alias("n"), *map(F.expr, ("max(states) AS states", "min(place) AS low", "max(place) AS high"))
+            F.count("*").alias("n"),
+            F.expr(f"{_SEVERAL_DAYS_OR_PLACES} AS repeats"),
+            *map(F.expr, ("max(states) AS states", "min(place) AS low", "max(place) AS high")),
         )
     )
     links = _spelt_alike(phrases).union(_seen_together(occasions.where("place.id IS NOT NULL"), phrases))

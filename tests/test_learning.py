@@ -157,6 +157,29 @@ def test_without_keywords_wordings_of_one_cause_fall_together_in_both_languages(
     assert len(grouped & true) >= 0.95 * max(len(grouped), len(true)) and len(found) == len(labelled)
 
 
+def causes_by_message(spark, posted):
+    """The cause of each message, given as (day, message) on one line."""
+    seen = (sighting(1440 * day, _row_id=str(n), departure_id=n, line__id=1) for n, (day, _) in enumerate(posted))
+    rows = [{"_parent_id": str(n), "level": 4, "message": message} for n, (_, message) in enumerate(posted)]
+    labelled = causes.label_notices(frame(spark, landed.COLUMNS["departures_raw__notices"], rows), raw(spark, *seen))
+    return {posted[n][1]: cause for n, cause in values(labelled, "departure_id", "cause")}
+
+
+def test_two_languages_are_linked_on_a_line_that_has_three_commoner_notices(spark):
+    # Made-up notices with their days. The two about a moose share three days of five, which is just enough.
+    days = {
+        "Slow due to leaves": range(20),
+        "Full due to a concert": range(20),
+        "Detour due to paving": range(20),
+        "Late because of a moose": (0, 1, 2, 3),
+        "Sena på grund av älg": (1, 2, 3, 4),
+        "Held because of smoke": (2, 3, 5, 6),
+    }
+    found = causes_by_message(spark, [(day, message) for message in days for day in days[message]])
+    assert found["Late because of a moose"] == found["Sena på grund av älg"]
+    assert len(set(found.values())) == 3
+
+
 def test_nearly_all_noticed_departures_get_a_cause(spark, medium_dir):
     affected = dict(values(queries.notice_causes(spark, medium_dir), "cause", "n_departures"))
     assert affected.get(causes.UNEXPLAINED, 0) < 0.1 * sum(affected.values())
