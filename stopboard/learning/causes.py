@@ -57,7 +57,6 @@ _STATED_CAUSE = (
     r"(.+?)(?: (?:at|near|vid) |[.,;:!]|$)"
 )
 _PLACES_AND_NUMBERS = r"(?U)\b(?:at|near|from|vid|från) \S+|\(.*?\)|\w*\d\w*"
-_PHRASE_WORDS = 12
 _HASH_BANDS = 24
 _SEVERAL_DAYS_OR_PLACES = "min((place, hour DIV 24)) < max((place, hour DIV 24))"
 _TIERS_PER_FREQUENCY = 64
@@ -70,9 +69,9 @@ def stated_cause(message: Column, keywords: Mapping[str, str]) -> Column:
 
 
 def _gist(message: Column) -> Column:
-    """The opening words of a cleaned message, each once, without places and numbers."""
+    """All words of a cleaned message, each once, without places and numbers."""
     words = F.regexp_extract_all(F.regexp_replace(message, _PLACES_AND_NUMBERS, " "), F.lit(r"(\p{L}+)"))
-    return F.array_join(F.slice(F.array_distinct(words), 1, _PHRASE_WORDS), " ")
+    return F.array_join(F.array_distinct(words), " ")
 
 
 def _reaches(shared: str, least_share: float) -> str:
@@ -108,7 +107,7 @@ def _candidates(members: DataFrame, least_share: float) -> DataFrame:
 
 def _spelt_alike(phrases: DataFrame) -> DataFrame:
     """Links between similar phrases. Each is compared only with the commonest phrase in each of its MinHash buckets."""
-    spelt = phrases.selectExpr("n", "phrase", "concat('^', replace(phrase, ' ')) AS letters").selectExpr(
+    spelt = phrases.selectExpr("n", "phrase", "concat('^', replace(text, ' ')) AS letters").selectExpr(
         "n", "phrase", "array_distinct(regexp_extract_all(letters, '(?=(...))')) AS triples"
     )
     least_hash = "array_min(transform(triples, triple -> xxhash64(band, {}, triple)))".format
@@ -135,42 +134,46 @@ def _seen_together(occasions: DataFrame, phrases: DataFrame) -> DataFrame:
     )
 
 
-def _learn_causes(mentions: DataFrame, seeds: Collection[str]) -> DataFrame:
-    """For each `phrase`: the `name` of its group, whether that `states` a cause, and whether it `recurs` in places."""
+def _learn_causes(mentions: DataFrame, texts: DataFrame, seeds: Collection[str]) -> DataFrame:
+    """For each `phrase`: the `name` of its group, whether that `states` a cause, and whether it `recurs` in places.
+
+    A `phrase` is the hash of a `text` of any length, which `texts` holds once.
+    """
     place = "IF(on_line IS FALSE, (false AS is_line, site_id AS id), (true AS is_line, line_id AS id)) AS place"
-    occasions = materialize(
-        mentions.where("phrase <> ''").groupBy("phrase", F.expr(place), "hour").agg(F.max("states").alias("states"))
-    )
-    phrases = materialize(
-        occasions.groupBy("phrase").agg(
-            F.count("*").alias("n"),
-            F.expr(f"{_SEVERAL_DAYS_OR_PLACES} AS repeats"),
-            *map(F.expr, ("max(states) AS states", "min(place) AS low", "max(place) AS high")),
-        )
+    phrased = mentions.where("phrase IS NOT NULL")
+    occasions = materialize(phrased.groupBy("phrase", F.expr(place), "hour").agg(F.max("states").alias("states")))
+    counted = occasions.groupBy("phrase").agg(
+        F.count("*").alias("n"),
+        F.expr(f"{_SEVERAL_DAYS_OR_PLACES} AS repeats"),
+        *map(F.expr, ("max(states) AS states", "min(place) AS low", "max(place) AS high")),
     )
+    phrases = materialize(counted.join(texts, "phrase"))
     links = _spelt_alike(phrases).union(_seen_together(occasions.where("place.id IS NOT NULL"), phrases))
-    distinct_seeds = F.col("src").isin(*seeds) & F.col("dst").isin(*seeds)
+    seeded = [F.xxhash64(F.lit(seed)) for seed in seeds]
+    distinct_seeds = F.col("src").isin(*seeded) & F.col("dst").isin(*seeded)
     grouped = label_nodes(phrases.withColumn("node", F.col("phrase")), links.where(~distinct_seeds))
     groups = grouped.groupBy("component").agg(
-        F.max(F.struct(F.col("phrase").isin(*seeds), "states", "n", "phrase")).alias("best"),
+        F.max(F.struct(F.col("text").isin(*seeds), "states", "n", "text")).alias("best"),
         F.expr("min(low) < max(high) AS recurs"),
     )
-    return lookup(grouped, groups, ["component"]).selectExpr("phrase", "best.phrase AS name", "best.states", "recurs")
+    return lookup(grouped, groups, ["component"]).selectExpr("phrase", "best.text AS name", "best.states", "recurs")
 
 
 def label_notices(notices: DataFrame, raw: DataFrame, keywords: Mapping[str, str] | None = None) -> DataFrame:
     """The notices of each departure and hour, with a hash of the `wording`, and the `cause`, its own or `inferred`."""
     worded = notices.where("trim(message) <> ''").withColumn("digest", F.sha2("message", 256))
-    # Each distinct message is cleaned and matched once, and only its hash travels further.
-    messages = (
+    # Each distinct message is cleaned and matched once, and only hashes of it and its phrase travel further.
+    messages = materialize(
         worded.select("digest", "message")
         .distinct()
         .withColumn("message", clean_message())
         .withColumn("stated", stated_cause(F.col("message"), keywords or {}))
+        .withColumn("text", F.coalesce("stated", _gist(F.col("message"))))
         .select(
             "digest",
             F.xxhash64("message").alias("wording"),
-            F.coalesce("stated", _gist(F.col("message"))).alias("phrase"),
+            "text",
+            F.expr("IF(text <> '', xxhash64(text), NULL) AS phrase"),
             F.col("stated").isNotNull().alias("states"),
         )
     )
@@ -184,11 +187,12 @@ def label_notices(notices: DataFrame, raw: DataFrame, keywords: Mapping[str, str
             (F.col("level") >= LINE_LEVEL).alias("on_line"),
         )
         .distinct()
-        .join(messages, "digest")
+        .join(messages.drop("text"), "digest")
         .drop("digest")
     )
+    learned = materialize(_learn_causes(phrased, messages.select("phrase", "text").distinct(), keywords or ()))
     # A notice about a site's facilities describes its own cause, once it has been seen at more than one site.
-    mentions = lookup(phrased.drop("states"), materialize(_learn_causes(phrased, keywords or ())), ["phrase"], "left")
+    mentions = lookup(phrased.drop("states"), learned, ["phrase"], "left")
     mentions = mentions.withColumn("stated", F.expr("IF(states OR (on_line IS FALSE AND recurs), name, NULL)"))
     nearby = (
         mentions.where("on_line AND stated IS NOT NULL AND line_id IS NOT NULL")

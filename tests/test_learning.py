@@ -180,6 +180,18 @@ def test_two_languages_are_linked_on_a_line_that_has_three_commoner_notices(spar
     assert len(set(found.values())) == 3
 
 
+def test_notices_that_differ_only_after_a_long_opening_get_their_own_causes(spark):
+    # Made-up notices, each on a day of its own, so that only their spelling can link them.
+    opening = "We are sorry to say that your trip may be late today"
+    reasons = (
+        "fallen branches blocking both northbound tunnel portals completely",
+        "swimming reindeer herds crossing the ferry channel unexpectedly",
+    )
+    messages = [message for reason in reasons for message in (f"{opening}: {reason}", f"Late due to {reason}")]
+    found = causes_by_message(spark, list(enumerate(messages)))
+    assert tuple(found[f"{opening}: {reason}"] for reason in reasons) == reasons
+
+
 def test_nearly_all_noticed_departures_get_a_cause(spark, medium_dir):
     affected = dict(values(queries.notice_causes(spark, medium_dir), "cause", "n_departures"))
     assert affected.get(causes.UNEXPLAINED, 0) < 0.1 * sum(affected.values())
