@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from stopboard.functions.times import HOUR, period_number
 from stopboard.marts.information import outcomes
 from stopboard.operators.components import label_nodes
-from stopboard.operators.execution import lookup, spread
+from stopboard.operators.execution import evaluate_once, lookup, spread
 from stopboard.storage.scratch import materialize
 from stopboard.warehouse.departures import KEY, latest, sightings
 from stopboard.warehouse.notices import LINE_LEVEL, clean_message
@@ -57,7 +57,6 @@ _STATED_CAUSE = (
     r"(.+?)(?: (?:at|near|vid) |[.,;:!]|$)"
 )
 _PLACES_AND_NUMBERS = r"(?U)\b(?:at|near|from|vid|från) \S+|\(.*?\)|\w*\d\w*"
-_HASH_BANDS = 24
 _SEVERAL_DAYS_OR_PLACES = "min((place, hour DIV 24)) < max((place, hour DIV 24))"
 _TIERS_PER_FREQUENCY = 64
 
@@ -106,17 +105,16 @@ def _candidates(members: DataFrame, least_share: float) -> DataFrame:
 
 
 def _spelt_alike(phrases: DataFrame) -> DataFrame:
-    """Links between similar phrases. Each is compared only with the commonest phrase in each of its MinHash buckets."""
-    spelt = phrases.selectExpr("n", "phrase", "concat('^', replace(text, ' ')) AS letters").selectExpr(
-        "n", "phrase", "array_distinct(regexp_extract_all(letters, '(?=(...))')) AS triples"
+    """Links between all phrases that share enough of their letter triples."""
+    spelt = phrases.selectExpr("phrase", "concat('^', replace(text, ' ')) AS letters").selectExpr(
+        "phrase", "array_distinct(regexp_extract_all(letters, '(?=(...))')) AS triples"
     )
-    least_hash = "array_min(transform(triples, triple -> xxhash64(band, {}, triple)))".format
-    entries = spelt.selectExpr("*", f"explode(sequence(1, {_HASH_BANDS})) AS band").selectExpr(
-        "(n, phrase, triples) AS own", f"xxhash64(band, {least_hash(0)}, {least_hash(1)}) AS bucket"
-    )
-    shared, either = (F.size(both("own.triples", "leader.triples")) for both in (F.array_intersect, F.array_union))
-    pairs = lookup(entries, entries.groupBy("bucket").agg(F.max("own").alias("leader")), ["bucket"])
-    return pairs.where(shared >= MIN_SIMILARITY * either).selectExpr("own.phrase AS src", "leader.phrase AS dst")
+    sized = spelt.withColumn("n", F.size("triples"))
+    pairs = _candidates(sized.selectExpr("phrase", "n", "explode(triples) AS item"), MIN_SIMILARITY)
+    for end in ("src", "dst"):
+        pairs = lookup(pairs, spelt.toDF(end, f"{end}_triples"), [end])
+    compared = evaluate_once(pairs, shared="size(array_intersect(src_triples, dst_triples))")
+    return compared.where(_reaches("shared", MIN_SIMILARITY)).select("src", "dst")
 
 
 def _seen_together(occasions: DataFrame, phrases: DataFrame) -> DataFrame:

@@ -192,6 +192,14 @@ def test_notices_that_differ_only_after_a_long_opening_get_their_own_causes(spar
     assert tuple(found[f"{opening}: {reason}"] for reason in reasons) == reasons
 
 
+def test_two_rare_spellings_are_linked_among_commoner_phrases_that_resemble_both(spark):
+    # Made-up causes with one stem. The rare two share exactly half of their triples, and all other pairs just less.
+    rare = [f"Late due to abcdefghi{ending}" for ending in ("jklm", "nopq")]
+    commoner = [f"Late due to abcdefghi{letter}j{letter}k{letter}" for letter in "rstuvwxyz"]
+    found = causes_by_message(spark, list(enumerate(rare + 2 * commoner)))
+    assert found[rare[0]] == found[rare[1]] and len(set(found.values())) == 1 + len(commoner)
+
+
 def test_nearly_all_noticed_departures_get_a_cause(spark, medium_dir):
     affected = dict(values(queries.notice_causes(spark, medium_dir), "cause", "n_departures"))
     assert affected.get(causes.UNEXPLAINED, 0) < 0.1 * sum(affected.values())
