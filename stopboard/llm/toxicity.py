@@ -22,7 +22,6 @@ from stopboard.llm.labelled import Adam, Sample, draw_sample, sigmoid
 
 ROWS_PER_LABEL = 4000
 BYTES_PER_LABEL = 12 * 2**20
-MAX_FEATURES = 2048
 
 _STEM_BYTES = (4, 6, 8)
 _STEPS, _LEARNING_RATE, _PENALTY, _DROPOUT = 300, 0.3, 0.1, 0.5
@@ -132,7 +131,7 @@ class _Bags:
         return cls(features, word_of_feature, instance_of_word, text_of_instance, repeats)
 
 
-def fit(sample: Sample, max_features: int = MAX_FEATURES, seed: int = 0) -> SentenceModel:
+def fit(sample: Sample, seed: int = 0) -> SentenceModel:
     """Maximise the noisy-or likelihood of the document labels, with a penalty that leaves few features a weight.
 
     One insult explains a label, so another that always comes with it would never be learned. Each step therefore
@@ -145,7 +144,7 @@ def fit(sample: Sample, max_features: int = MAX_FEATURES, seed: int = 0) -> Sent
         (rows.start, Sentences.of(sample.texts[rows]))
         for rows in arrays.slices_by_size(pc.binary_length(sample.texts).to_numpy(), _BLOCK_BYTES)
     ] or [(0, Sentences.of(sample.texts))]
-    (vocabulary, doubt), n_texts = _suspects(blocks, sample.labels, max_features), len(sample.labels)
+    (vocabulary, doubt), n_texts = _suspects(blocks, sample.labels), len(sample.labels)
     bags = _Bags.of(blocks, vocabulary, n_texts)
     instance, texts = bags.instance_of_word[bags.word_of_feature], bags.text_of_instance
     dropout = _DROPOUT * sample.labels[texts[bags.instance_of_word]]
@@ -167,10 +166,8 @@ def fit(sample: Sample, max_features: int = MAX_FEATURES, seed: int = 0) -> Sent
     return SentenceModel(vocabulary[weights > 0], weights[weights > 0], float(bias[0]))
 
 
-def _suspects(
-    blocks: list[tuple[int, Sentences]], labels: np.ndarray, max_features: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The features that are most surely in more toxic texts than chance would put them, and the doubt about each.
+def _suspects(blocks: list[tuple[int, Sentences]], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All features that are in more toxic texts than chance would put them, and the doubt about each.
 
     The evidence is a log likelihood ratio, for which each word counts once per text. Among n features, chance alone
     gives the luckiest about log(n) of it, and the doubt is that amount over a feature's own.
@@ -189,7 +186,7 @@ def _suspects(
     expected = np.outer([share, 1 - share], observed.sum(axis=0))
     evidence = (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
     candidates = np.flatnonzero((observed[0] > expected[0]) & (evidence > 1))
-    chosen = candidates[np.lexsort((keys[candidates], -evidence[candidates]))[:max_features]]
+    chosen = candidates[np.lexsort((keys[candidates], -evidence[candidates]))]
     return keys[chosen], np.log1p(len(keys)) / evidence[chosen]
 
 

@@ -103,6 +103,15 @@ def test_an_insult_is_learned_even_if_another_always_comes_with_it():
     assert rare > 0 and common > 0 > clean
 
 
+def test_every_one_of_thousands_of_insults_is_learned():
+    # Made-up insults without common stems, so that each needs a feature of its own.
+    insults = [f"{number:04d}zorblat" for number in range(2_500)]
+    texts = [f"Kalo {insult}." for insult in insults] * 8 + ["Kalo mi ren ta vu sel no pri."] * 20_000
+    model = toxicity.fit(sample_of(texts, [1] * 20_000 + [0] * 20_000))
+    clean, *toxic = model.logits(toxicity.Sentences.of(pa.array([f"Kalo {word}." for word in ["mi", *insults]])))
+    assert min(toxic) > 0 > clean
+
+
 def test_wrong_labels_do_not_put_the_blame_on_harmless_words():
     rng = random.Random(5)
     texts = [f"{prose(rng, 6)} {'' if number % 6 else 'Zorblat.'}" for number in range(900)]
