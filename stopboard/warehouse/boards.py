@@ -6,10 +6,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopboard.functions.times import MINUTE, iso_text, period_start, seconds
-from stopboard.operators.execution import lookup
+from stopboard.operators.execution import lookup, tasks_to_hold, union_all
 from stopboard.warehouse.departures import due, sightings
 
 _BOARD = ["_load_id", "_site_id", "_ingested_at"]
+_EXPORTED = [
+    "departure_id",
+    "scheduled",
+    "expected",
+    "state",
+    "platform",
+    "platform__as_string",
+    "line__id",
+    "line__designation",
+    "line__transport_mode",
+]
 _JSON_LINES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "lineSep": "\n",
@@ -40,14 +51,30 @@ def snapshots(raw: DataFrame, every_seconds: int = 15 * MINUTE, slots: int = 3)
     return ranked.where(F.col("slot") <= slots)
 
 
-def documents(raw: DataFrame, notices: DataFrame) -> DataFrame:
-    """One row per stored poll, with its departures and their notices as one JSON document in `body`.
+def _gather_boards(raw: DataFrame, notices: DataFrame) -> DataFrame:
+    """The raw rows with their `notices`, in partitions that each hold the whole boards of a span of time.
 
-    A document is as large as the response that it came from, and is held in one row just as that was.
+    Notices find their board by the keys alone and meet their departure there, so whole rows are shuffled only once.
     """
     nested = notices.groupBy(F.col("_parent_id").alias("_row_id")).agg(
-        F.expr("sort_array(collect_list((_list_idx, _row_id, (level, message) AS notice))).notice AS notices")
+        F.expr("sort_array(collect_list((_list_idx, _row_id, (level, message) AS notice))).notice AS children")
+    )
+    by_time = _BOARD[::-1]
+    keys = [*by_time, "_row_id"]
+    return (
+        union_all([raw.select(*keys, *_EXPORTED), raw.select(*keys).join(nested, "_row_id")])
+        .repartitionByRange(tasks_to_hold(raw), *by_time)
+        .withColumn("notices", F.first("children", ignorenulls=True).over(Window.partitionBy(*keys)))
+        .where("children IS NULL")
     )
+
+
+def documents(raw: DataFrame, notices: DataFrame) -> DataFrame:
+    """One row per stored poll, with its departures and their notices as one JSON document in `body`.
+
+    A document is as large as the response that it came from, and is held in one row just as that was. The text is
+    several times the size of the columns, so it is only made after the last shuffle.
+    """
     # The platform is a number or text, so it is written through a variant.
     departure = F.struct(
         F.col("departure_id").alias("departureId"),
@@ -66,7 +93,7 @@ def documents(raw: DataFrame, notices: DataFrame) -> DataFrame:
         F.to_json(departure, {"ignoreNullFields": "true"}).alias("text"),
     )
     return (
-        raw.join(nested, "_row_id", "left")
+        _gather_boards(raw, notices)
         .groupBy(*_BOARD)
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"), F.sum(F.array_size("notices")).alias("n_notices"))
         .selectExpr(
@@ -79,8 +106,11 @@ def documents(raw: DataFrame, notices: DataFrame) -> DataFrame:
     )
 
 
-def export_documents(boards: DataFrame, folder: str) -> DataFrame:
-    """Write `documents` as JSON lines to a new `folder`, with a subfolder per ingestion date, and read them back."""
+def export_documents(boards: DataFrame, folder: str, compression: str = "gzip") -> DataFrame:
+    """Write `documents` as JSON lines to a new `folder`, with a subfolder per ingestion date, and read them back.
+
+    They come partitioned by time, so each task writes few files. With `compression="none"` those are plain text.
+    """
     dated = boards.withColumn("ingest_date", F.col("_ingested_at").cast("date"))
-    dated.hint("rebalance", "ingest_date").write.options(**_JSON_LINES).partitionBy("ingest_date").json(folder)
+    dated.write.options(**_JSON_LINES).partitionBy("ingest_date").json(folder, compression=compression)
     return boards.sparkSession.read.schema(dated.schema).options(**_JSON_LINES).json(folder).drop("ingest_date")

@@ -1,3 +1,4 @@
+import gzip
 import json
 from collections import defaultdict
 from datetime import date
@@ -10,7 +11,7 @@ from stopboard.sources import landed
 from stopboard.storage.merge import fold_all
 from stopboard.storage.store import INGEST_DATE, MART, STAGING, WAREHOUSE, with_ingest_date
 from stopboard.warehouse import boards, departures, incremental, timetable
-from tests.rows import at, board, frame, raw, responses, sighting, unreadable, values
+from tests.rows import at, board, frame, plan, raw, responses, sighting, unreadable, values
 
 DAY = 24 * 60
 
@@ -58,6 +59,24 @@ def test_exported_documents_hold_the_stored_rows_exactly(spark, store, odd_dir,
     assert {f"ingest_date={key[2].date()}" for key in expected} == set(store.files.names(folder)) - {"_SUCCESS"}
 
 
+def test_exported_files_are_compressed_json_lines(spark, tmp_path):
+    history = raw(spark, *(sighting(0, departure_id=number) for number in range(200)))
+    documents = boards.documents(history, frame(spark, landed.COLUMNS["departures_raw__notices"], []))
+    [body] = values(boards.export_documents(documents, str(tmp_path / "export")), "body")
+    [file] = tmp_path.glob("export/ingest_date=2025-03-03/part-*")
+    assert file.stat().st_size < len(body) / 5
+    assert json.loads(gzip.decompress(file.read_bytes()))["body"] == body
+
+
+def test_document_text_is_never_shuffled_and_repeated_rows_keep_their_notices(spark):
+    history = raw(spark, *(sighting(minute, _row_id="a") for minute in (0, 0, 1)), sighting(1, _row_id=None))
+    notices = frame(spark, landed.COLUMNS["departures_raw__notices"], [{"_parent_id": "a"}, {"_parent_id": None}])
+    documents = boards.documents(history, notices)
+    above, _, below = plan(documents).partition("Exchange")
+    assert "departureId" in above and "departureId" not in below
+    assert values(documents, "_ingested_at", "n_departures", "n_notices") == [(at(0), 2, 2), (at(1), 2, 1)]
+
+
 def test_a_very_large_document_is_read_back_whole(spark, store):
     history = raw(spark, sighting(0)).withColumn("state", F.expr("repeat(state, 3000000)"))
     documents = boards.documents(history, frame(spark, landed.COLUMNS["departures_raw__notices"], []))
