@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -62,6 +63,19 @@ def raw(spark: SparkSession, *sightings: dict) -> DataFrame:
     return frame(spark, landed.COLUMNS["departures_raw"], rows)
 
 
+def watching_files(spark: SparkSession, folder: Path, column: str) -> DataFrame:
+    """One task's rows, with 0 and 1 by turns in `column`. The last has in `n_begun` the files in `folder` by then."""
+
+    def generate(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from [pa.record_batch({column: [0, 1] * 10_000, "n_begun": [0] * 20_000})] * 2
+        deadline = time.monotonic() + 20
+        while (n_begun := len(list(folder.rglob("part-*")))) < 2 and time.monotonic() < deadline:
+            time.sleep(0.05)
+        yield pa.record_batch({column: [0], "n_begun": [n_begun]})
+
+    return spark.range(1, numPartitions=1).mapInArrow(generate, f"{column} BIGINT, n_begun BIGINT")
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted rows as tuples, or the plain values of a single column. Nulls come first."""
     chosen = rows.selectExpr(*(columns or ["*"]))

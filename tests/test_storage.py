@@ -6,12 +6,13 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from stopboard.session import WRITER_SETTINGS
 from stopboard.sources import landed
 from stopboard.storage import maintenance, scratch
 from stopboard.storage.merge import MergedTable, fold_all
 from stopboard.storage.store import INGEST_DATE, MART, STAGING, Store
 from stopboard.storage.table import Table
-from tests.rows import frame, values
+from tests.rows import frame, values, watching_files
 
 MONDAY, TUESDAY, WEDNESDAY = date(2025, 3, 3), date(2025, 3, 4), date(2025, 3, 5)
 
@@ -171,6 +172,21 @@ def test_views_and_links_come_back_in_a_new_catalog_in_any_order(store, dated):
     assert [values(table.read(), "n") for table in in_new_catalog(store).tables()] == [[3], [2], [1], [4]]
 
 
+def test_a_partitioned_append_writes_rows_as_they_come(spark, tmp_path):
+    store = Store(spark.newSession(), str(tmp_path), "as_they_come_")
+    table = store.table(STAGING, "raw")
+    table.append(watching_files(store.spark, tmp_path, "day"), "day")
+    assert values(table.read(), "count(*)", "max(n_begun)") == [(40_001, 2)]
+
+
+def test_a_session_keeps_its_own_writer_settings(spark):
+    session = spark.newSession()
+    for key in WRITER_SETTINGS:
+        session.conf.set(key, "0")
+    Store.fresh(session)
+    assert {session.conf.get(key) for key in WRITER_SETTINGS} == {"0"}
+
+
 def test_compaction_changes_no_row_and_splits_large_dates(spark, store, odd_dir):
     raw, table = landed.raw(spark, odd_dir), store.table(STAGING, "raw")
     table.append(raw.repartition(12))
