@@ -18,12 +18,13 @@ from stopboard.functions import json, names
 from stopboard.functions.quoting import literal
 from stopboard.operators import census
 from stopboard.operators.columns import Field, flatten
-from stopboard.operators.execution import union_all
-from stopboard.operators.parsing import with_parsed
+from stopboard.operators.execution import evaluate_once, union_all
 
-# Working columns: the JSON value that a row stands for, and the paths of a record that collide.
+# Working columns: the JSON value that a row stands for, the paths of a record that collide, and whether it can
+# have child rows.
 VALUE = "_json"
 COLLIDING = "_colliding"
+NESTED = "_nested"
 
 
 @dataclass(frozen=True)
@@ -61,6 +62,8 @@ class Layout:
     arrays: Mapping[json.Path, str]
     # Sets of paths that give one name and meet in some record.
     collisions: Sequence[Sequence[json.Path]]
+    # Whether any value may be an integer too long for a decimal.
+    long_integers: bool = True
 
 
 def infer_layout(records: DataFrame, rules: Rules, only: Collection[json.Path] | None = None) -> Layout:
@@ -86,8 +89,10 @@ def infer_layout(records: DataFrame, rules: Rules, only: Collection[json.Path] |
         .withColumn("loaded", loaded)
         .groupBy("name", "path", "kind")
         .agg(F.expr("sum(IF(loaded, n_records, 0)) AS n_values"), F.max("clashes").alias("clashes"))
+        .collect()
     )
-    return _describe(found.collect(), rules)
+    saw_all = only is None and not rules.open_paths and rules.child_tables
+    return replace(_describe(found, rules), long_integers=not saw_all or any(row.kind == "digits" for row in found))
 
 
 def _path_literal(path: json.Path) -> str:
@@ -137,8 +142,13 @@ def _split_at_last_array(path: json.Path) -> tuple[json.Path, tuple[str, ...]]:
 
 
 def parse_records(records: DataFrame, layout: Layout) -> DataFrame:
-    """Add the parsed `record`, and the paths in it that collide."""
-    return with_parsed(records, "record", VALUE, checked=True).withColumn(COLLIDING, _colliding_paths(layout))
+    """Add the parsed `record`, the paths in it that collide, and whether it can have child rows.
+
+    That is told from the text, so that a job for a child table parses no record that has nothing for it.
+    """
+    marked = records.withColumn(NESTED, F.expr(json.may_have_elements("record")))
+    parsed = evaluate_once(marked, **{VALUE: json.parse_valid("record", long_integers=layout.long_integers)})
+    return parsed.withColumn(COLLIDING, _colliding_paths(layout))
 
 
 def _colliding_paths(layout: Layout) -> Column:
@@ -157,13 +167,13 @@ def _colliding_paths(layout: Layout) -> Column:
 
 def colliding_records(parsed: DataFrame) -> DataFrame:
     """The records in which two paths give one name, whole, with those `paths`."""
-    colliding = parsed.where(F.size(COLLIDING) > 0).drop(VALUE)
+    colliding = parsed.where(F.size(COLLIDING) > 0).drop(VALUE, NESTED)
     return colliding.withColumnRenamed(COLLIDING, "paths").withColumn("reason", F.lit("name_collision"))
 
 
 def _loaded_records(parsed: DataFrame, layout: Layout) -> DataFrame:
     loaded = parsed if layout.rules.keep_colliding else parsed.where(F.size(COLLIDING) == 0)
-    return loaded.drop("record", COLLIDING)
+    return loaded.drop("record", COLLIDING, NESTED)
 
 
 def explode_arrays(parsed: DataFrame, layout: Layout, inherited: Sequence[str]) -> dict[json.Path, DataFrame]:
@@ -171,7 +181,8 @@ def explode_arrays(parsed: DataFrame, layout: Layout, inherited: Sequence[str])
 
     `_list_path` has the positions in all arrays from the record down to the element.
     """
-    root = _loaded_records(parsed, layout).withColumn("_list_path", F.expr("CAST(array() AS ARRAY<INT>)"))
+    nested = _loaded_records(parsed.where(NESTED), layout)
+    root = nested.withColumn("_list_path", F.expr("CAST(array() AS ARRAY<INT>)"))
     elements: dict[json.Path, DataFrame] = {}
     for path in layout.arrays:
         around, keys = _split_at_last_array(path)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopboard.operators.columns import typed_columns
-from stopboard.operators.execution import run_together, union_all
+from stopboard.operators.execution import run_together, tasks_to_hold, union_all
 from stopboard.operators.normalize import Rules
 from stopboard.operators.parsing import object_records
 from stopboard.plans import ingest as ingestion
@@ -75,9 +75,11 @@ def append_to_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     loads = union_all(
         report.selectExpr("load_id AS _load_id", f"{number} AS ingestion") for number, report in enumerate(reports, 1)
     )
+    history = store.read(STAGING, _RAW_TABLE)
     return (
-        store.read(STAGING, _RAW_TABLE)
-        .join(loads, "_load_id", "left")
+        history.join(loads, "_load_id", "left")
+        # Row ids do not repeat, so gathering them before the shuffle would only fill each task's memory.
+        .repartition(tasks_to_hold(history), "_site_id", INGEST_DATE)
         .groupBy(F.col("_site_id").alias("site_id"), F.col(INGEST_DATE).alias("ingest_date"))
         .agg(
             F.expr("count_if(ingestion IS NULL) AS n_old"),

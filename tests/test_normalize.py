@@ -269,3 +269,22 @@ def test_fields_are_read_by_type_whatever_the_inference_chose(spark):
 def test_a_declared_schema_with_colliding_names_is_refused(spark):
     with pytest.raises(ValueError, match="line.id and line.ID"):
         declared_columns("value", StructType.fromDDL("line STRUCT<id: BIGINT, ID: STRING>"))
+
+
+def test_a_child_table_parses_only_the_records_that_have_elements(spark):
+    batch = records(spark, '{"a":[]}', '{"a":[ ]}', '{"b":"[x]"}', '{"a":[[]]}', '{"a":["[]",null]}', '{"b":"c"}')
+    layout = normalize.infer_layout(batch, Rules())
+    children = normalize.normalize(normalize.parse_records(batch.localCheckpoint(), layout), layout, "t")["t__a"]
+    assert "Filter" in plan(children).rpartition("parseJson")[2]
+    assert values(children, "_parent_id", "_list_idx", "value") == [("3", 0, None), ("4", 0, "[]"), ("4", 1, None)]
+
+
+def test_long_integers_are_searched_for_only_where_the_census_leaves_room_for_them(spark):
+    plain, hidden = records(spark, {"a": 1}, {"a": 2.0}), records(spark, {"a": 1, "b": [10**40]})
+    assert not normalize.infer_layout(plain, Rules()).long_integers
+    for rules in (Rules(), Rules(open_paths=[("b",)])):
+        assert normalize.infer_layout(hidden, rules).long_integers
+
+    repeated = records(spark, f'{{"a":{"9" * 2000},"a":7}}')
+    layout = normalize.infer_layout(repeated, Rules())
+    assert values(normalize.normalize(normalize.parse_records(repeated, layout), layout, "t")["t"], "a") == [7]
