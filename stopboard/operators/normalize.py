@@ -2,13 +2,15 @@
 
 Nested objects become columns, arrays become child tables, and values of an unexpected type go to side columns.
 `infer_layout` takes one pass over the records and brings back a description of their fields. Everything after
-that is projections and generators, with no shuffle.
+that is projections and generators, with no shuffle unless a large batch is cached.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -18,7 +20,7 @@ from stopboard.functions import json, names
 from stopboard.functions.quoting import literal
 from stopboard.operators import census
 from stopboard.operators.columns import Field, flatten
-from stopboard.operators.execution import evaluate_once, union_all
+from stopboard.operators.execution import cached, evaluate_once, union_all
 
 # Working columns: the JSON value that a row stands for, the paths of a record that collide, and whether it can
 # have child rows.
@@ -26,6 +28,9 @@ VALUE = "_json"
 COLLIDING = "_colliding"
 NESTED = "_nested"
 
+# The JSON text that one task parses into the cache.
+CACHED_BYTES_PER_TASK = 32 * 2**20
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -64,6 +69,8 @@ class Layout:
     collisions: Sequence[Sequence[json.Path]]
     # Whether any value may be an integer too long for a decimal.
     long_integers: bool = True
+    # The size of the records' text.
+    n_bytes: int = 0
 
 
 def infer_layout(records: DataFrame, rules: Rules, only: Collection[json.Path] | None = None) -> Layout:
@@ -71,7 +78,7 @@ def infer_layout(records: DataFrame, rules: Rules, only: Collection[json.Path] |
 
     One row comes back for each path and kind, and so about one for each column of the tables.
     """
-    values = census.shape_values(records)
+    values = census.shape_values(records, extra=[F.sum(F.octet_length("record")).alias("n_bytes")])
     if only is not None:
         values = values.where(f"path IN ({', '.join(map(_path_literal, [(), *only]))})")
     if not rules.type_timestamps:
@@ -88,11 +95,19 @@ def infer_layout(records: DataFrame, rules: Rules, only: Collection[json.Path] |
         census.with_names(values, inside_arrays=rules.child_tables)
         .withColumn("loaded", loaded)
         .groupBy("name", "path", "kind")
-        .agg(F.expr("sum(IF(loaded, n_records, 0)) AS n_values"), F.max("clashes").alias("clashes"))
+        .agg(
+            F.expr("sum(IF(loaded, n_records, 0)) AS n_values"),
+            F.max("clashes").alias("clashes"),
+            F.expr("sum(IF(size(path) = 0, n_bytes, 0)) AS n_bytes"),
+        )
         .collect()
     )
     saw_all = only is None and not rules.open_paths and rules.child_tables
-    return replace(_describe(found, rules), long_integers=not saw_all or any(row.kind == "digits" for row in found))
+    return replace(
+        _describe(found, rules),
+        long_integers=not saw_all or any(row.kind == "digits" for row in found),
+        n_bytes=sum(row.n_bytes or 0 for row in found),
+    )
 
 
 def _path_literal(path: json.Path) -> str:
@@ -151,6 +166,19 @@ def parse_records(records: DataFrame, layout: Layout) -> DataFrame:
     return parsed.withColumn(COLLIDING, _colliding_paths(layout))
 
 
+def cached_records(records: DataFrame, layout: Layout) -> AbstractContextManager[DataFrame]:
+    """`parse_records`, kept on the executors for the block. The records need a `_row_id`.
+
+    JSON compresses so well that one split of a file can fill gigabytes of cache. So a large batch is first cut by
+    the size of its text, into ranges of row ids. Those rise with time, so a task that writes by date needs few files.
+    """
+    if (pieces := math.ceil(layout.n_bytes / CACHED_BYTES_PER_TASK)) > 1:
+        cores = records.sparkSession.sparkContext.defaultParallelism
+        records = records.repartitionByRange(max(pieces, cores), "_row_id")
+    # Only records that are set aside need their text again.
+    return cached(parse_records(records, layout).withColumn("record", F.when(F.size(COLLIDING) > 0, F.col("record"))))
+
+
 def _colliding_paths(layout: Layout) -> Column:
     harmless = "'object', 'array', 'null'" if layout.rules.only_scalars_collide else "'object'"
     counts = f"item -> {json.type_of('item')} NOT IN ({harmless})"

@@ -15,7 +15,7 @@ from stopboard.functions import names
 from stopboard.functions.quoting import identifier, literal
 from stopboard.operators import normalize
 from stopboard.operators.columns import column_types
-from stopboard.operators.execution import cached, run_together, spread, union_all
+from stopboard.operators.execution import run_together, spread, union_all
 from stopboard.operators.parsing import with_line_fault
 from stopboard.operators.responses import add_lineage
 from stopboard.storage.merge import partition_values
@@ -59,13 +59,17 @@ def append_records(
     def append_all(name: str, rows: DataFrame) -> None:
         store.table(layer, name).append(rows)
 
-    parsed = normalize.parse_records(records, layout)
     inherited = [name for name in ("_load_id", INGEST_DATE) if name in records.columns]
-    tables = normalize.normalize(parsed, layout, table, stored_types, inherited)
-    if layout.collisions:
-        tables[set_aside_table(table)] = normalize.colliding_records(parsed)
+    n_tables = 1 + len(set(layout.arrays.values())) + bool(layout.collisions)
     # Parsing twice is cheaper than caching; parsing for many tables is not.
-    with cached(parsed) if len(tables) > 2 else nullcontext():
+    if n_tables > 2:
+        parsing = normalize.cached_records(records, layout)
+    else:
+        parsing = nullcontext(normalize.parse_records(records, layout))
+    with parsing as parsed:
+        tables = normalize.normalize(parsed, layout, table, stored_types, inherited)
+        if layout.collisions:
+            tables[set_aside_table(table)] = normalize.colliding_records(parsed)
         run_together(store.spark, (partial(append or append_all, name, rows) for name, rows in tables.items()))
     return list(tables)
 

@@ -1,5 +1,6 @@
 import json
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from stopboard.operators import census, normalize
 from stopboard.operators.columns import choose_columns, declared_columns, typed_columns
+from stopboard.operators.execution import cached
 from stopboard.operators.normalize import Rules
 from stopboard.plans import loading, queries
 from stopboard.sources import landed
@@ -288,3 +290,35 @@ def test_long_integers_are_searched_for_only_where_the_census_leaves_room_for_th
     repeated = records(spark, f'{{"a":{"9" * 2000},"a":7}}')
     layout = normalize.infer_layout(repeated, Rules())
     assert values(normalize.normalize(normalize.parse_records(repeated, layout), layout, "t")["t"], "a") == [7]
+
+
+@pytest.fixture
+def cached_per_task(monkeypatch):
+    """The number of records that each task caches, when it may take 10,000 bytes of text."""
+    counts = Counter()
+
+    @contextmanager
+    def counting(rows):
+        with cached(rows):
+            counts.update(values(rows, "spark_partition_id()"))
+            yield rows
+
+    monkeypatch.setattr(normalize, "CACHED_BYTES_PER_TASK", 10_000)
+    monkeypatch.setattr(normalize, "cached", counting)
+    return counts
+
+
+def land_kilobyte_records(spark, folder, n_records):
+    payload = json.dumps({"a": [1], "b": [2, 3], "text": "x" * 965})
+    lines = frame(spark, landed.COLUMNS["departure_records"], [(n, "001", START, payload) for n in range(n_records)])
+    lines.coalesce(1).write.parquet(landed.path(str(folder), "departure_records"))
+    return str(folder)
+
+
+@pytest.mark.parametrize("n_records", [100, 400])
+def test_a_larger_load_is_cached_in_more_tasks_and_not_larger_ones(spark, tmp_path, cached_per_task, n_records):
+    stored = queries.normalize_records(spark, land_kilobyte_records(spark, tmp_path, n_records))
+    expected = [("records", n_records), ("records__a", n_records), ("records__b", 2 * n_records)]
+    assert values(stored, "table_name", "n_values") == expected
+    assert cached_per_task.total() == n_records
+    assert max(cached_per_task.values()) <= 15
