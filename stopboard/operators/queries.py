@@ -11,11 +11,11 @@ from stopboard.functions import json
 from stopboard.operators import census, normalize
 from stopboard.operators import responses as steps
 from stopboard.operators.columns import typed_columns
-from stopboard.operators.execution import cached, lookup, run_together
+from stopboard.operators.execution import lookup, run_together
 from stopboard.operators.parsing import object_records
 from stopboard.sources import landed
 from stopboard.sources.departure_feed import ENVELOPE_SCHEMA
-from stopboard.storage.scratch import materialize
+from stopboard.storage.scratch import materialize, scratch_space
 from stopboard.storage.store import STAGING, Store
 
 
@@ -188,13 +188,13 @@ def split_type_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def split_child_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the extracted records with a child table for every nested array, and list the elements of them all."""
-    records = steps.add_lineage(_records(spark, sf_dir), ["record_id"]).select(
-        "record_id", "_row_id", "_load_id", "record"
-    )
-    layout = normalize.infer_layout(records, normalize.Rules(keep_colliding=True))
-    store = Store.fresh(spark)
-    with cached(normalize.parse_records(records, layout)) as parsed:
-        tables = normalize.normalize(parsed, layout, "records")
-        tables["elements"] = normalize.list_elements(parsed, layout, "records", ["record_id"])
-        run_together(spark, (partial(store.save, STAGING, name, rows) for name, rows in tables.items()))
+    store, stamped = Store.fresh(spark), steps.add_lineage(_records(spark, sf_dir), ["record_id"])
+    with scratch_space(spark) as keep:
+        # Stored first, because every pass over the records would otherwise check the lines again.
+        records = keep(stamped.select("record_id", "_row_id", "_load_id", "record"))
+        layout = normalize.infer_layout(records, normalize.Rules(keep_colliding=True))
+        with normalize.cached_records(records, layout) as parsed:
+            tables = normalize.normalize(parsed, layout, "records")
+            tables["elements"] = normalize.list_elements(parsed, layout, "records", ["record_id"])
+            run_together(spark, (partial(store.save, STAGING, name, rows) for name, rows in tables.items()))
     return store.read(STAGING, "elements")

@@ -13,6 +13,7 @@ from stopboard.operators import census, normalize
 from stopboard.operators.columns import choose_columns, declared_columns, typed_columns
 from stopboard.operators.execution import cached
 from stopboard.operators.normalize import Rules
+from stopboard.operators.queries import split_child_tables
 from stopboard.plans import loading, queries
 from stopboard.sources import landed
 from stopboard.storage.store import STAGING
@@ -322,3 +323,10 @@ def test_a_larger_load_is_cached_in_more_tasks_and_not_larger_ones(spark, tmp_pa
     assert values(stored, "table_name", "n_values") == expected
     assert cached_per_task.total() == n_records
     assert max(cached_per_task.values()) <= 15
+
+
+def test_child_tables_are_split_from_cached_pieces_of_bounded_size(spark, tmp_path, cached_per_task):
+    elements = split_child_tables(spark, land_kilobyte_records(spark, tmp_path, 400))
+    assert values(elements, "record_id", "long_value") == [(n, value) for n in range(400) for value in (1, 2, 3)]
+    assert cached_per_task.total() == 400
+    assert max(cached_per_task.values()) <= 15
