@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stopboard.functions.times import period_number
+from stopboard.session import require_settings
 from stopboard.storage.files import Files
 from stopboard.storage.scratch import SMALL_ROW_GROUPS
 
@@ -36,7 +37,9 @@ class Landing:
         """Land `rows` in the order of their date or integer column `delivery`, pausing after each value of it.
 
         All files are written in one pass to a folder that the stream does not see, and then moved into view.
+        A task holds one small row group for each delivery that it has a file open for, and not all its rows.
         """
+        require_settings(rows.sparkSession)
         files, name = Files(self.spark, self.folder), uuid4().hex
         hidden = f"{self.folder}/_{name}"
         rows.write.options(**SMALL_ROW_GROUPS).partitionBy(DELIVERY).parquet(hidden)

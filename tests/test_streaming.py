@@ -17,7 +17,7 @@ from stopboard.streaming import departures, duckdb_sql, ingest, queries, request
 from stopboard.streaming.landing import DELIVERY, Landing
 from stopboard.warehouse.departures import delay, sightings
 from tests.comparison import assert_matches_sql
-from tests.rows import at, board, frame, raw, responses, sighting, unreadable, values
+from tests.rows import at, board, frame, raw, responses, sighting, unreadable, values, watching_files
 
 ORDER_FREE = {
     queries.stream_latest_departures: duckdb_sql.LATEST_DEPARTURES,
@@ -158,3 +158,13 @@ def test_observations_of_other_hours_of_the_day_are_not_read(spark, store):
     append(at(0), at(60), None)
     append(None)
     assert values(store.read(WAREHOUSE, departures.OBSERVATIONS), "scheduled") == [None, at(0), at(60)]
+
+
+def test_a_replay_lands_rows_as_they_come(spark, tmp_path):
+    session = spark.newSession()
+    landing = Landing(session, str(tmp_path), "n_begun BIGINT")
+    in_view = [
+        values(session.read.parquet(landing.folder, recursiveFileLookup=True), "count(*)", "max(n_begun)")
+        for _ in landing.replay(watching_files(session, tmp_path, DELIVERY))
+    ]
+    assert in_view == [[(20_001, 2)], [(40_001, 2)]]
